@@ -109,9 +109,8 @@ class Element:
         return "".join(self.pieces())
 
     def opening_text(self) -> str | None:
-        """The text before the first child element."""
-        end = next((child.start for child in self.descendants()), self.end)
-        return "".join(map(unescape, self.page.pieces[self.start : end])) or None
+        """The text that directly follows the element's own tag."""
+        return unescape(self.page.pieces[self.start]) or None if self.end > self.start else None
 
     def sole_text(self) -> str | None:
         """The element's content if that is a single piece of text, directly or through only children."""

@@ -83,4 +83,6 @@ def find_themes(texts: DataFrame, keep: Sequence[str], themes: int, words_per_th
     names = constant([" ".join(words[index] for index in topic.termIndices) for topic in topics], "array<string>")
     shares = F.posexplode(vector_to_array(F.col("topicDistribution"))).alias("index", "share")
     mixed = model.transform(vectors).select(*keep, shares)
-    return mixed.select(*keep, (F.col("index") + 1).alias("theme"), F.get(names, "index").alias("mots"), "share")
+    # A text made only of rare words gets no share at all from the model, and so favours no theme.
+    share = F.coalesce(F.nullifzero("share"), F.lit(1 / themes)).alias("share")
+    return mixed.select(*keep, (F.col("index") + 1).alias("theme"), F.get(names, "index").alias("mots"), share)

@@ -19,7 +19,7 @@ TEXT = FileFormat("text", {"maxRecordsPerFile": 0, "lineSep": "\n"})
 def metadata_record() -> Column:
     """A descriptive metadata row as unquoted text. Backslashes make separators and line breaks reversible."""
     fields = ("type_fichier", "colonne", F.coalesce("valeur", F.lit(NULL_WORD)))
-    return F.concat_ws(";", "object_id", *(F.regexp_replace(field, r"[\;\n\r]", r"\\$0") for field in fields))
+    return F.concat_ws(";", "object_id", *(F.regexp_replace(field, r"[;\\\n\r]", r"\\$0") for field in fields))
 
 
 def fact_line(fields: Sequence[str]) -> Column:

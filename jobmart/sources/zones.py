@@ -1,20 +1,24 @@
 """Zones: folders of tables named ``<table>.parquet``, which can be published together as one release."""
 
+import logging
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from jobmart.schemas import SCHEMAS
 from jobmart.sources.history import Commit, History
 from jobmart.sources.tables import Table
 from jobmart.sources.workspace import run_folder
 
+log = logging.getLogger(__name__)
+
 
 class Zone:
     """The tables in a folder or, if it holds releases, in its latest one (or the one given).
 
-    ``cleaned`` tells whether they have been through the cleaning jobs already.
+    A release knows the ``counts`` of its tables' rows, and whether they have been ``cleaned`` already.
     """
 
     def __init__(self, spark: SparkSession, location: str, release: Commit | None = None):
@@ -34,10 +38,11 @@ class Zone:
         return self.table(name).read()
 
     def add(self, name: str, rows: DataFrame) -> DataFrame:
-        """Write a table that the zone does not have yet as plain Parquet, and return it as stored."""
+        """Write a table that the zone does not have yet as plain Parquet, count its rows and return it as stored."""
         self.schemas[name] = rows.schema.toNullable().toDDL()
-        table = self.table(name)
-        rows.write.parquet(table.location)
+        table, written = self.table(name), Observation()
+        rows.observe(written, F.count("*").alias("rows")).write.parquet(table.location)
+        self.counts[name] = written.get["rows"]
         return table.read()
 
 
@@ -54,3 +59,4 @@ def new_release(spark: SparkSession, location: str, label: str = "", cleaned: bo
     release = Zone(spark, commit.folder)
     yield release
     history.finish(commit, schemas=release.schemas, counts=release.counts, cleaned=cleaned)
+    log.info("published %s %s", commit.folder, release.counts)

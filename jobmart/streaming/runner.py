@@ -1,5 +1,6 @@
 """What all streams share: reading a table as a stream, and applying each micro-batch exactly once."""
 
+import threading
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from typing import NamedTuple
@@ -16,6 +17,8 @@ _STATE_ON_DISK = {
     f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_starting = threading.Lock()
+
 
 class Pace(NamedTuple):
     """How many files make a micro-batch at most, and how often to look for more, like '5 minutes'.
@@ -58,7 +61,7 @@ def run_batches(
 
     writer = stream.writeStream.outputMode(mode).foreachBatch(apply_once)
     writer = writer.trigger(processingTime=pace.interval) if pace.interval else writer.trigger(availableNow=True)
-    with _state_on_disk(stream.sparkSession):
+    with _starting, _state_on_disk(stream.sparkSession):
         query = writer.start(checkpointLocation=f"{target.location}/_stream")
     try:
         query.awaitTermination()
