@@ -4,8 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from jobmart.functions.literals import look_up
-from jobmart.functions.numbers import parse_id
-from jobmart.functions.text import UNKNOWN, UNKNOWN_WORDS, Text, or_empty, squeeze, trim
+from jobmart.functions.text import UNKNOWN, UNKNOWN_WORDS, Text, captured, or_empty, squeeze, trim
 
 # The member of the sector dimension that takes companies without a sector.
 DEFAULT_SECTOR_ID = 42
@@ -27,8 +26,8 @@ OTHER_CATEGORY = "Autre"
 
 def sector_id(written: Column, default: int = DEFAULT_SECTOR_ID) -> Column:
     """A sector id that went through a float column ('7.0') as a number. Blank gives the default, junk gives null."""
-    digits = F.regexp_replace(trim(or_empty(written.cast("string"))), r"\.0\z", "")
-    return F.when(digits == "", F.lit(default).cast("bigint")).otherwise(parse_id(digits))
+    digits = captured(or_empty(written.cast("string")), r"(?U)^\s*+([0-9]{0,18})(?:\.0)?\s*+\z")
+    return F.when(digits == "", default).otherwise(digits.cast("bigint"))
 
 
 def size_category(size: Text) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from jobmart.functions.literals import constant, look_up
 from jobmart.functions.numbers import cast_match
-from jobmart.functions.text import Text
+from jobmart.functions.text import Text, captured
 
 # The reporting calendar runs from its start up to, but not including, its end.
 CALENDAR_START = date(2010, 1, 1)
@@ -17,9 +17,16 @@ FRENCH_WEEKDAYS = "lundi mardi mercredi jeudi vendredi samedi dimanche".split()
 FRENCH_MONTHS = "janvier février mars avril mai juin juillet août septembre octobre novembre décembre".split()
 FRENCH_SHORT_MONTHS = "janv févr mars avr mai juin juil août sept oct nov déc".split()
 ENGLISH_MONTHS = "january february march april may june july august september october november december".split()
+ENGLISH_SHORT_MONTHS = [name[:3] for name in ENGLISH_MONTHS]
 
 YEAR = r"(?!0000)[0-9]{4}"
 _ISO_DAY = rf"{YEAR}-[0-9]{{2}}-[0-9]{{2}}"
+_REVIEW_DATE_SHAPES = {
+    "english": rf"[a-z]{{3}} [0-9]{{1,2}} {YEAR}",
+    "french": rf"[0-9]{{1,2}} \p{{L}}+\.? {YEAR}",
+    "numeric": rf"[0-9]{{1,2}}/[0-9]{{1,2}}/{YEAR}",
+    "iso": rf"{_ISO_DAY}(?:[t ].*)?",
+}
 
 
 def month_numbers(*spellings: list[str]) -> dict[str, int]:
@@ -69,7 +76,7 @@ def parse_utc_timestamp(text: Text) -> Column:
 
 def parse_french_day(text: Text) -> Column:
     """Exactly ``dd/MM/yyyy``."""
-    parts = _parts(text, rf"[0-9]{{2}}/[0-9]{{2}}/{YEAR}", "/")
+    parts = F.split(captured(text, rf"^([0-9]{{2}}/[0-9]{{2}}/{YEAR})\z"), "/")
     return F.array_join(F.reverse(parts), "-").try_cast("date")
 
 
@@ -77,21 +84,23 @@ def format_french_day(day: Column | str) -> Column:
     return F.date_format(day, "dd/MM/yyyy")
 
 
-def review_date_readings(lowered: Text) -> dict[str, Column]:
-    """A cleaned, lower-cased date text read in each accepted form. At most one reading is not null."""
-    numeric = _parts(lowered, rf"[0-9]{{1,2}}/[0-9]{{1,2}}/{YEAR}", "/")
-    english = _parts(lowered, rf"[a-z]{{3}} [0-9]{{1,2}} {YEAR}", " ")
-    french = _parts(lowered, rf"[0-9]{{1,2}} \p{{L}}+\.? {YEAR}", " ")
-    english_month = look_up(english[0], month_numbers([name[:3] for name in ENGLISH_MONTHS]), "int")
-    french_month = look_up(F.rtrim(french[1], F.lit(".")), month_numbers(FRENCH_MONTHS, FRENCH_SHORT_MONTHS), "int")
-    return {
-        "iso": cast_match(lowered, rf"^({_ISO_DAY})(?:[t ]|\z)", "date"),
-        "numeric": month_first_date(numeric[0], numeric[1], numeric[2]),
-        "english": try_make_date(english[2], english_month, english[1]),
-        "french": try_make_date(french[2], french_month, french[0]),
-    }
-
-
-def _parts(text: Text, shape: str, separator: str) -> Column:
-    """The text split at ``separator`` if all of it has this shape, else null."""
-    return F.split(F.regexp_substr(text, F.lit(rf"^{shape}\z")), separator)
+def review_date_form(lowered: Column) -> Column:
+    """The accepted form that a cleaned, lower-cased date text is written in; null if none."""
+    return F.coalesce(*(F.when(lowered.rlike(rf"^{shape}\z"), form) for form, shape in _REVIEW_DATE_SHAPES.items()))
+
+
+def review_date_parts(lowered: Column) -> Column:
+    return F.split(F.replace(lowered, F.lit("/"), F.lit(" ")), " ")
+
+
+def review_day(form: Column, parts: Column) -> Column:
+    """The day that the ``review_date_parts`` of a text in this form spell; null for an unknown month or no real day."""
+    first, second, year = parts[0], parts[1], parts[2]
+    english_month = look_up(first, month_numbers(ENGLISH_SHORT_MONTHS), "int")
+    french_month = look_up(F.rtrim(second, F.lit(".")), month_numbers(FRENCH_MONTHS, FRENCH_SHORT_MONTHS), "int")
+    return (
+        F.when(form == "english", try_make_date(year, english_month, second))
+        .when(form == "french", try_make_date(year, french_month, first))
+        .when(form == "numeric", month_first_date(first, second, year))
+        .when(form == "iso", F.substring(first, 1, 10).try_cast("date"))
+    )

@@ -5,8 +5,10 @@ Spark's XML functions and plain regular expressions. Any string can be read, in
 """
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from html import unescape
+from itertools import chain
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?)?)*+"""
 _MARKUP = re.compile(
@@ -23,100 +25,99 @@ _ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*
 
 # The HTML elements that never have content.
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+# How the attributes of a tag like <br /> end. After an unquoted value, a slash belongs to that value.
+_SELF_CLOSING = frozenset(["/", " /", "\t/", "\n/", '"/', "'/"])
 
 
 class Page:
-    """A page as flat lists: ``pieces[i]`` is the text that follows its i-th tag, and ``opened[i]`` the element
-    which that tag starts, if any. ``hidden`` holds the content of comments and scripts, by the same index."""
+    """A page as flat lists with one place per tag, which costs far less than a tree of objects.
+
+    ``tags`` holds its lower-case name, ``markup`` the text of its attributes and ``pieces`` the text that follows it.
+    ``ends`` gives the place where the element it opens ends, and ``hidden`` the content of a comment or script.
+    """
 
     def __init__(self, html: str):
-        parts = _MARKUP.split(html)
-        self.pieces: list[str] = parts[::7]
-        self.opened: list[Element | None] = [None] * len(self.pieces)
-        self.hidden: dict[int, str] = {}
-        stack: list[Element] = []
-        open_tags: dict[str, int] = {}
-        for index, tag in enumerate(parts[4::7], 1):
+        parts = _MARKUP.split(f"<page:>{html}")
+        raw_tags, raw_markup, code, tags, self.markup, self.hidden, self.pieces = (parts[at::7] for at in range(1, 8))
+        self.tags = tags = [tag and tag.lower() for tag in tags]
+        self.ends = ends = [len(tags)] * len(tags)
+        stack: list[int] = []
+        open_tags: dict[str, int] = defaultdict(int)
+        for place, tag in enumerate(tags):
             if tag is None:
-                raw_tag, attributes, code, _, _, comment = parts[7 * index - 6 : 7 * index]
-                self.hidden[index] = code or comment or ""
-                if raw_tag:
-                    self.opened[index] = Element(self, raw_tag.lower(), attributes, index, index)
-            elif tag[0] != "/":
-                tag, attributes = tag.lower(), parts[7 * index - 2]
-                self.opened[index] = element = Element(self, tag, attributes, index, index)
-                if tag not in _VOID_TAGS and not _closes_itself(attributes):
-                    element.end = len(self.pieces)
-                    stack.append(element)
-                    open_tags[tag] = open_tags.get(tag, 0) + 1
-            elif open_tags.get(tag := tag[1:].lower()):
-                # An end tag also ends whatever was left open inside its element.
-                while True:
-                    element = stack.pop()
-                    element.end = index
-                    open_tags[element.tag] -= 1
-                    if element.tag == tag:
-                        break
+                ends[place] = place
+                if raw_tags[place]:
+                    tags[place], self.markup[place], self.hidden[place] = raw_tags[place].lower(), raw_markup[place], code[place]
+            elif tag[0] == "/":
+                # An end tag also ends whatever was left open inside its element. A stray one ends nothing.
+                depth = open_tags[tag := tag[1:]]
+                while depth and open_tags[tag] == depth:
+                    ends[opened := stack.pop()] = place
+                    open_tags[tags[opened]] -= 1
+            elif tag in _VOID_TAGS or self.markup[place][-2:] in _SELF_CLOSING:
+                ends[place] = place
+            else:
+                stack.append(place)
+                open_tags[tag] += 1
 
     def root(self) -> "Element":
-        return Element(self, "", "", 0, len(self.pieces))
+        return Element(self, 0)
 
     def all_text(self) -> Iterator[str]:
         """Every piece of the page in order, those of comments and scripts included."""
-        for index, piece in enumerate(self.pieces):
-            yield self.hidden.get(index, "")
-            yield unescape(piece)
-
-
-def _closes_itself(attributes: str) -> bool:
-    return attributes.endswith("/") and attributes[-2:-1] in "\"' \t\r\n"
+        return map(unescape, filter(None, chain.from_iterable(zip(self.hidden, self.pieces))))
 
 
 class Element:
-    """An element, which spans the page's pieces from ``start`` up to ``end``."""
+    """The element that the tag at ``start`` opens. It spans the page's pieces from there up to ``end``."""
 
-    __slots__ = ("page", "tag", "markup", "start", "end")
+    __slots__ = ("page", "start", "end")
 
-    def __init__(self, page: Page, tag: str, markup: str, start: int, end: int):
-        self.page, self.tag, self.markup, self.start, self.end = page, tag, markup, start, end
+    def __init__(self, page: Page, start: int):
+        self.page, self.start, self.end = page, start, page.ends[start]
 
     def attribute(self, name: str) -> str | None:
-        for found, *value in _ATTRIBUTE.findall(self.markup):
+        for found, *value in _ATTRIBUTE.findall(self.page.markup[self.start]):
             if found.lower() == name:
                 return unescape("".join(value))
         return None
 
-    def descendants(self) -> Iterator["Element"]:
-        return filter(None, self.page.opened[self.start + 1 : self.end])
-
-    def select(self, tag: str, classes: str = "") -> Iterator["Element"]:
+    def select(self, tag: str, classes: str = "") -> list["Element"]:
         """Descendants in page order. One class name may be among others; several must be the whole class list."""
-        wanted = classes.split()
-        for element in self.descendants():
-            if element.tag == tag and (not wanted or element._has_classes(wanted)):
-                yield element
-
-    def _has_classes(self, wanted: list[str]) -> bool:
-        if wanted[-1] not in self.markup and "&" not in self.markup:
-            return False
-        classes = (self.attribute("class") or "").split()
-        return wanted[0] in classes if len(wanted) == 1 else classes == wanted
-
-    def pieces(self) -> list[str]:
-        return [unescape(piece) for piece in self.page.pieces[self.start : self.end]]
+        page, hint, usual = self.page, classes.rpartition(" ")[2], f' class="{classes}"'
+        found, place = [], self.start
+        for _ in range(page.tags[self.start + 1 : self.end].count(tag)):
+            place = page.tags.index(tag, place + 1)
+            if hint in page.markup[place]:
+                element = Element(page, place)
+                if not classes or page.markup[place] == usual or element._has_classes(classes):
+                    found.append(element)
+        return found
+
+    def _has_classes(self, classes: str) -> bool:
+        own = (self.attribute("class") or "").split()
+        return classes in own or classes == " ".join(own)
+
+    def pieces(self) -> Iterator[str]:
+        return map(unescape, filter(None, self.page.pieces[self.start : self.end]))
 
     def text(self) -> str:
         return "".join(self.pieces())
 
+    def _descendant_places(self) -> list[int]:
+        return [place for place in range(self.start + 1, self.end) if (self.page.tags[place] or "/")[0] != "/"]
+
     def opening_text(self) -> str | None:
-        """The text that directly follows the element's own tag."""
-        return unescape(self.page.pieces[self.start]) or None if self.end > self.start else None
+        """The text before the first child element."""
+        end = min(self._descendant_places(), default=self.end)
+        return "".join(map(unescape, self.page.pieces[self.start : end])) or None
 
     def sole_text(self) -> str | None:
         """The element's content if that is a single piece of text, directly or through only children."""
-        filled = [index for index in range(self.start, self.end) if self.page.pieces[index]]
-        if len(filled) == 1 and all(child.start <= filled[0] < child.end for child in self.descendants()):
-            return unescape(self.page.pieces[filled[0]])
+        page = self.page
+        filled = [place for place in range(self.start, self.end) if page.pieces[place]]
+        if len(filled) == 1 and all(child <= filled[0] < page.ends[child] for child in self._descendant_places()):
+            return unescape(page.pieces[filled[0]])
         return None
 
     def code(self) -> str:

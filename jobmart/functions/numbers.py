@@ -3,14 +3,14 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from jobmart.functions.text import Text, replace_each, trim
+from jobmart.functions.text import Text, captured, replace_each, trim
 
 STAR = "⭐"
 
 
 def cast_match(text: Text, pattern: str, data_type: str) -> Column:
     """The pattern's first group cast to ``data_type``; null without a match."""
-    return F.nullif(F.regexp_extract(text, pattern, 1), F.lit("")).try_cast(data_type)
+    return captured(text, pattern).try_cast(data_type)
 
 
 def parse_id(text: Text) -> Column:

@@ -2,7 +2,6 @@
 
 import re
 from collections.abc import Callable
-from itertools import islice
 
 from jobmart.functions.markup import Element
 from jobmart.functions.review_json import pack_reviews, parse_object, storable
@@ -27,8 +26,8 @@ def inside(tag: str, classes: str = "", nth: int = 1, take: Rule = Element.text)
     """The rule that applies ``take`` to the nth such element, and finds nothing if there are fewer."""
 
     def rule(scope: Element) -> str | None:
-        element = next(islice(scope.select(tag, classes), nth - 1, None), None)
-        return element and take(element)
+        found = scope.select(tag, classes)
+        return take(found[nth - 1]) if len(found) >= nth else None
 
     return rule
 

@@ -43,6 +43,11 @@ def is_blank(text: Text) -> Column:
     return ~or_empty(text).rlike(r"(?U)\S")
 
 
+def captured(text: Text, pattern: str) -> Column:
+    """The first group of an anchored pattern. Unlike ``regexp_extract``, it is null where the pattern does not match."""
+    return F.get(F.regexp_extract_all(text, F.lit(pattern)), 0)
+
+
 def replace_each(text: Text, targets: Iterable[str], replacement: str) -> Column:
     """Replace literal strings, one after the other."""
     for target in targets:

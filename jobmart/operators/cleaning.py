@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from jobmart.functions import places
 from jobmart.functions.companies import DEFAULT_SECTOR, DEFAULT_SECTOR_ID, sector_id, size_category
-from jobmart.functions.dates import offer_day, review_date_readings
+from jobmart.functions.dates import offer_day, review_date_form, review_date_parts, review_day
 from jobmart.functions.literals import look_up
 from jobmart.functions.text import UNKNOWN, clean_offer_text, clean_review_text, fold, is_blank, trim
 from jobmart.operators.facts import OFFER_COLUMNS
@@ -80,15 +80,15 @@ def has_content() -> Column:
 
 def read_review_dates(reviews: DataFrame) -> DataFrame:
     """Add ``date_texte``, the cleaned ``date_publication``; ``jour``, the day it gives; and its ``form``."""
-    readings = {f"_{form}": day for form, day in review_date_readings("_lowered").items()}
-    read_as = [F.when(F.isnotnull(column), column[1:]) for column in readings]
-    form = F.coalesce(*read_as, F.when(F.isnull("date_texte"), "missing"), F.lit("unreadable"))
+    lowered, shape = F.col("_lowered"), F.col("_shape")
+    form = F.when(F.isnotnull("jour"), shape).when(F.isnull("date_texte"), "missing").otherwise("unreadable")
     return (
         reviews.withColumn("date_texte", clean_review_text("date_publication"))
         .withColumn("_lowered", F.lower("date_texte"))
-        .withColumns(readings)
-        .withColumns({"jour": F.coalesce(*readings), "form": form})
-        .drop("_lowered", *readings)
+        .withColumns({"_shape": review_date_form(lowered), "_parts": review_date_parts(lowered)})
+        .withColumn("jour", review_day(shape, F.col("_parts")))
+        .withColumn("form", form)
+        .drop("_lowered", "_shape", "_parts")
     )
 
 

@@ -17,7 +17,7 @@ _ACCENTED, _PLAIN = "àâéèêîôû’", "aaeeeiou'"
 _MONTHS = {
     name.translate(str.maketrans(_ACCENTED, _PLAIN)): number
     for name, number in dates.month_numbers(
-        dates.FRENCH_MONTHS, dates.FRENCH_SHORT_MONTHS, dates.ENGLISH_MONTHS, [m[:3] for m in dates.ENGLISH_MONTHS]
+        dates.FRENCH_MONTHS, dates.FRENCH_SHORT_MONTHS, dates.ENGLISH_MONTHS, dates.ENGLISH_SHORT_MONTHS
     ).items()
 } | {"fev": 2}
 # Days before the load that a word stands for.

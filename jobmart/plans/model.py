@@ -43,8 +43,8 @@ class Star:
 
     @cached_property
     def company_sectors(self) -> DataFrame:
-        """``id_entreprise`` and the ``secteur`` label of each company that has one."""
-        return self.companies.join(self.sectors, "id_secteur").select("id_entreprise", "secteur")
+        """``id_entreprise`` and the ``secteur`` label of each company, null if its sector is not known."""
+        return self.companies.join(self.sectors, "id_secteur", "left").select("id_entreprise", "secteur")
 
     @cached_property
     def cities(self) -> DataFrame:

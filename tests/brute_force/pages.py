@@ -5,6 +5,7 @@ import re
 from collections import Counter
 from fnmatch import fnmatchcase
 from html.parser import HTMLParser
+from itertools import takewhile
 
 ROUTES = [("*INFO-EMP*.html", "LINKEDIN/EMP"), ("*INFO-SOC*.html", "GLASSDOOR/SOC"), ("*AVIS-SOC*.html", "GLASSDOOR/AVI")]
 COMPANY, REVIEW, JOB = "*INFO-SOC-GLASSDOOR*.html", "*AVIS-SOC-GLASSDOOR*.html", "*INFO-EMP-LINKEDIN*.html"
@@ -94,8 +95,8 @@ def job_fields(html):
 
 def company_fields(html):
     def value(node):
-        opening = pick(node.find_all("span"), read=lambda span: span.children[:1])
-        return opening[0] if opening and isinstance(opening[0], str) else None
+        children = pick(node.find_all("span"), read=lambda span: span.children) or []
+        return "".join(takewhile(lambda child: isinstance(child, str), children)) or None
 
     root = Tree(html).root
     blocks = root.find_all("div", "infoEntity")
