@@ -13,11 +13,11 @@ from itertools import chain
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?)?)*+"""
 _MARKUP = re.compile(
     rf"""<(?:
-        (script|style)(?![^\s/>])({_ATTRIBUTES})>(.*?)(?:</\1\s*+>|\Z)
-      | (/?[a-z][^\s/>]*+)({_ATTRIBUTES})>
-      | !--(.*?)(?:-->|\Z)
-      | [!?][^>]*+>?
-      | /?[a-z].*
+        (script|style)(?![^\s/>])({_ATTRIBUTES})>(.*?)(?:</\1\s*+>|\Z)  # an element whose content is not markup
+      | (/?[a-z][^\s/>]*+)({_ATTRIBUTES})>                              # a start or end tag
+      | !--(.*?)(?:-->|\Z)                                              # a comment
+      | [!?][^>]*+>?                                                    # a declaration
+      | /?[a-z].*                                                       # a tag that the end of the file cut off
     )""",
     re.VERBOSE | re.DOTALL | re.IGNORECASE | re.ASCII,
 )
@@ -37,6 +37,7 @@ class Page:
     """
 
     def __init__(self, html: str):
+        # The made-up first tag opens the root. Splitting gives six groups and one piece of text for each tag.
         parts = _MARKUP.split(f"<page:>{html}")
         raw_tags, raw_markup, code, tags, self.markup, self.hidden, self.pieces = (parts[at::7] for at in range(1, 8))
         self.tags = tags = [tag and tag.lower() for tag in tags]
@@ -47,7 +48,8 @@ class Page:
             if tag is None:
                 ends[place] = place
                 if raw_tags[place]:
-                    tags[place], self.markup[place], self.hidden[place] = raw_tags[place].lower(), raw_markup[place], code[place]
+                    tags[place] = raw_tags[place].lower()
+                    self.markup[place], self.hidden[place] = raw_markup[place], code[place]
             elif tag[0] == "/":
                 # An end tag also ends whatever was left open inside its element. A stray one ends nothing.
                 depth = open_tags[tag := tag[1:]]

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 Text = Column | str
 
 # The characters with the Unicode property White_Space.
-WHITE_SPACE = "".join(
-    map(chr, [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000])
+WHITE_SPACE = (
+    "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
 )
 
 # How text files spell a missing value.
@@ -25,6 +26,18 @@ UNKNOWN_WORDS = ("inconnu", "none", "nan")
 _UNTIDY_GAP = r"(?U)[\s,](?:[\s,]++|(?<! ))"
 
 
+def decode_utf8(content: str) -> Column:
+    """Each stray byte or cut-short sequence becomes one U+FFFD."""
+    return F.make_valid_utf8(F.col(content).cast("string"))
+
+
+def decode_windows_1252(content: str) -> Column:
+    """The code page is Latin-1, which Spark knows, but for 32 bytes. Undefined ones become U+FFFD."""
+    differing = bytes(range(0x80, 0xA0))
+    as_latin_1 = F.decode(content, "ISO-8859-1")
+    return F.translate(as_latin_1, differing.decode("latin-1"), differing.decode("cp1252", "replace"))
+
+
 def trim(text: Text) -> Column:
     return F.btrim(text, F.lit(WHITE_SPACE))
 
@@ -44,7 +57,7 @@ def is_blank(text: Text) -> Column:
 
 
 def captured(text: Text, pattern: str) -> Column:
-    """The first group of an anchored pattern. Unlike ``regexp_extract``, it is null where the pattern does not match."""
+    """The first group of an anchored pattern. Unlike ``regexp_extract``, it is null without a match."""
     return F.get(F.regexp_extract_all(text, F.lit(pattern)), 0)
 
 

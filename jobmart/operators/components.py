@@ -50,7 +50,8 @@ def _large_star(links: DataFrame) -> DataFrame:
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Leave each node its lowest root, and point its other roots there too."""
-    return links.join(_lowest_roots(links), "node").selectExpr("if(root = lowest, node, root) AS node", "lowest AS root")
+    with_lowest = links.join(_lowest_roots(links), "node")
+    return with_lowest.selectExpr("if(root = lowest, node, root) AS node", "lowest AS root")
 
 
 def _merge_within_partitions(links: DataFrame, links_per_merge: int) -> DataFrame:

@@ -14,35 +14,37 @@ from jobmart.operators.cleaning import read_review_dates
 
 _ACCENTED, _PLAIN = "àâéèêîôû’", "aaeeeiou'"
 
-_MONTHS = {
-    name.translate(str.maketrans(_ACCENTED, _PLAIN)): number
-    for name, number in dates.month_numbers(
-        dates.FRENCH_MONTHS, dates.FRENCH_SHORT_MONTHS, dates.ENGLISH_MONTHS, dates.ENGLISH_SHORT_MONTHS
-    ).items()
-} | {"fev": 2}
-# Days before the load that a word stands for.
+_SPELLINGS = (dates.FRENCH_MONTHS, dates.FRENCH_SHORT_MONTHS, dates.ENGLISH_MONTHS, dates.ENGLISH_SHORT_MONTHS)
+_MONTHS = {"fev": 2} | {
+    name.translate(str.maketrans(_ACCENTED, _PLAIN)): month for name, month in dates.month_numbers(*_SPELLINGS).items()
+}
+# Words that stand for a number of days, weeks, months or years before the load.
 _NAMED_DAYS = {"aujourd'hui": 0, "today": 0, "avant-hier": 2, "hier": 1, "yesterday": 1}
+_ARTICLES = {"un": 1, "une": 1, "a": 1}
 # The units of "il y a 3 jours" and "3 days ago".
 _UNITS = {"jour": "day", "semaine": "week", "mois": "month", "an": "year", "annee": "year"}
 _UNITS |= {unit: unit for unit in _UNITS.values()}
 
-_MONTH = rf"(?<![a-z])({'|'.join(_MONTHS)})(?![a-z])"
-_DAY = r"(?<![0-9:])([0-9]{1,2})(?![0-9:])"
-_YEAR = r"(?<![0-9])((?:19|20)[0-9]{2})(?![0-9])"
-_WORDS = r"(?:[^0-9]|[0-9]{1,2}(?::[0-9]{2}){1,2}){0,40}?"
+_MONTH = f"(?<![a-z])({'|'.join(_MONTHS)})(?![a-z])"
+_DAY = "(?<![0-9:])([0-9]{1,2})(?![0-9:])"
+_YEAR = "(?<![0-9])((?:19|20)[0-9]{2})(?![0-9])"
+_COUNT = f"([0-9]{{1,3}}|{'|'.join(_ARTICLES)})"
+# What may stand between the parts of a date: a few words, or a time of day.
+_FILLER = "(?:[^0-9]|[0-9]{1,2}(?::[0-9]{2}){1,2}){0,40}?"
 
-# What to look for, from the most telling shape to the least. The first shape that a text has decides.
+# What to look for, from the most telling shape to the least; the first that a text has decides. Each pattern comes
+# with what it says: a precision and then either year, month and day, or how many such periods ago.
 _SHAPES = {
-    "year_first": rf"{_YEAR}[-/.]([0-9]{{1,2}})[-/.]([0-9]{{1,2}})(?![0-9])",
-    "numeric": rf"{_DAY}[-/. ]([0-9]{{1,2}})[-/. ]([0-9]{{4}}|[0-9]{{2}})(?![0-9:])",
-    "compact": r"(?<![0-9])((?:19|20)[0-9]{2})([01][0-9])([0-3][0-9])(?![0-9])",
-    "month_day": _MONTH + _WORDS + _DAY + _WORDS + _YEAR,
-    "day_month": _DAY + _WORDS + _MONTH + _WORDS + _YEAR,
-    "ago": rf"(?:il y a |\b(?=\w+ \w+ ago))([0-9]{{1,3}}|une?|an?) ({'|'.join(_UNITS)})s?\b()",
-    "named_day": rf"\b({'|'.join(_NAMED_DAYS)})\b()()",
-    "month": _MONTH + _WORDS + _YEAR + "()",
-    "numeric_month": rf"{_DAY}[-/.]{_YEAR}()",
-    "year": _YEAR + "()()",
+    "year_first": (f"{_YEAR}[-/.]{_DAY}[-/.]{_DAY}", "day $1 $2 $3"),
+    "numbers": (f"{_DAY}[-/. ]{_DAY}[-/. ]({dates.YEAR}|[0-9]{{2}})(?![0-9:])", "day $3 $1 $2"),
+    "compact": ("(?<![0-9])((?:19|20)[0-9]{2})([01][0-9])([0-3][0-9])(?![0-9])", "day $1 $2 $3"),
+    "month_day": (_MONTH + _FILLER + _DAY + _FILLER + _YEAR, "day $3 $1 $2"),
+    "day_month": (_DAY + _FILLER + _MONTH + _FILLER + _YEAR, "day $3 $2 $1"),
+    "ago": (rf"(?:il y a |\b(?=\w+ \w+ ago)){_COUNT} ({'|'.join(_UNITS)})s?\b", "$2 $1"),
+    "named_day": (rf"\b({'|'.join(_NAMED_DAYS)})\b", "day $1"),
+    "month": (_MONTH + _FILLER + _YEAR, "month $2 $1 1"),
+    "month_number": (f"{_DAY}[-/.]{_YEAR}", "month $2 $1 1"),
+    "year": (_YEAR, "year $1 1 1"),
 }
 
 
@@ -51,50 +53,39 @@ def guess_review_dates(reviews: DataFrame) -> DataFrame:
 
     The method is an accepted form, one of the free-text shapes, 'missing' or 'unreadable'.
     """
-    shape, text = F.col("_shape"), F.col("_text")
-    parts = {f"_{group}": F.call_function("regexp_extract", text, look_up(shape, _SHAPES), F.lit(group)) for group in (1, 2, 3)}
-    readings = _readings(*map(F.col, parts), loaded=dates.utc_day("date_ingestion"))
-    precision = (
-        F.when(shape == "ago", look_up("_2", _UNITS))
-        .when(shape.isin("month", "numeric_month"), "month")
-        .when(shape == "year", "year")
-        .otherwise("day")
+    text, said = F.col("_text"), F.col("_said")
+    readings = (
+        F.when(text.rlike(pattern), F.regexp_replace(text, f"^.*?{pattern}.*", f"{shape} {meaning}"))
+        for shape, (pattern, meaning) in _SHAPES.items()
     )
+    shape, precision, loaded = said[0], look_up(said[1], _UNITS), dates.utc_day("date_ingestion")
+    guess = F.when(F.size(said) == 3, _periods_before(loaded, precision, said[2]))
+    guess = guess.otherwise(_spelled_day(shape, said[2], said[3], said[4], loaded))
     return (
         read_review_dates(reviews)
         .withColumn("_text", F.when(F.isnull("jour"), F.translate(F.lower("date_texte"), _ACCENTED, _PLAIN)))
-        .withColumn("_shape", F.coalesce(*(F.when(text.rlike(pattern), name) for name, pattern in _SHAPES.items())))
-        .withColumns(parts)
-        .withColumn("_guess", F.coalesce(*(F.when(shape == name, day) for name, day in readings.items())))
-        .withColumn("jour", F.coalesce("jour", "_guess"))
-        .withColumn("method", F.when(F.isnull("_guess"), F.col("form")).otherwise(shape))
-        .withColumn("precision", F.when(F.isnotnull("jour"), precision))
-        .drop("form", "_text", "_shape", "_guess", *parts)
+        .withColumn("_said", F.split(F.coalesce(*readings), " "))
+        .withColumn("jour", F.coalesce("jour", guess))
+        .withColumn("method", F.coalesce(F.when(F.isnotnull("jour"), shape), "form"))
+        .withColumn("precision", F.when(F.isnotnull("jour"), F.coalesce(precision, F.lit("day"))))
+        .drop("form", "_text", "_said")
+    )
+
+
+def _number(text: Column, words: dict[str, int]) -> Column:
+    return F.coalesce(look_up(text, words, "int"), text.try_cast("int"))
+
+
+def _spelled_day(shape: Column, year: Column, month: Column, day: Column, loaded: Column) -> Column:
+    """A two-digit year is the latest such year that is not after the load."""
+    latest = F.year(loaded) - F.pmod(F.year(loaded) - year.cast("int"), F.lit(100))
+    full_year = F.when(F.length(year) == 2, latest.cast("string")).otherwise(year)
+    return F.when(shape == "numbers", dates.month_first_date(month, day, full_year)).otherwise(
+        dates.try_make_date(full_year, _number(month, _MONTHS), day)
     )
 
 
-def _readings(first: Column, second: Column, third: Column, loaded: Column) -> dict[str, Column]:
-    """The date that each shape gives, from the three parts that its pattern captures."""
-    one = F.lit(1)
-
-    def month(name: Column) -> Column:
-        return look_up(name, _MONTHS, "int")
-
-    # A two-digit year is the latest such year that is not after the load.
-    short_year = F.year(loaded) - F.pmod(F.year(loaded) - third.try_cast("int"), F.lit(100))
-    year = F.when(F.length(third) == 2, short_year).otherwise(F.nullifzero(third.try_cast("int")))
-    count, unit = F.coalesce(first.try_cast("int"), one), look_up(second, _UNITS)
-    days_back = F.date_sub(loaded, count * look_up(unit, {"day": 1, "week": 7}, "int"))
-    months_back = F.add_months(loaded, -count * look_up(unit, {"month": 1, "year": 12}, "int"))
-    return {
-        "year_first": dates.try_make_date(first, second, third),
-        "numeric": dates.month_first_date(first, second, year),
-        "compact": dates.try_make_date(first, second, third),
-        "month_day": dates.try_make_date(third, month(first), second),
-        "day_month": dates.try_make_date(third, month(second), first),
-        "ago": F.coalesce(days_back, months_back),
-        "named_day": F.date_sub(loaded, look_up(first, _NAMED_DAYS, "int")),
-        "month": dates.try_make_date(second, month(first), one),
-        "numeric_month": dates.try_make_date(second, first, one),
-        "year": dates.try_make_date(first, one, one),
-    }
+def _periods_before(loaded: Column, period: Column, how_many: Column) -> Column:
+    count = _number(how_many, _NAMED_DAYS | _ARTICLES)
+    days_back = F.date_sub(loaded, count * look_up(period, {"day": 1, "week": 7}, "int"))
+    return F.coalesce(days_back, F.add_months(loaded, -count * look_up(period, {"month": 1, "year": 12}, "int")))

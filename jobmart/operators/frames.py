@@ -10,6 +10,8 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from jobmart.schemas import column_names
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name. A column that a frame lacks is null in its rows."""
@@ -18,8 +20,8 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 def small_frame(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
     """A handful of literal rows. Going through Arrow keeps them in the plan, with no Python task to run."""
-    names = [column.split()[0] for column in schema.split(",")]
-    return spark.createDataFrame(pa.table({name: [row[index] for row in rows] for index, name in enumerate(names)}), schema)
+    columns = {name: [row[index] for row in rows] for index, name in enumerate(column_names(schema))}
+    return spark.createDataFrame(pa.table(columns), schema)
 
 
 def one_row_each(*variants: dict[str, Column]) -> Column:

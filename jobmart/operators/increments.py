@@ -67,6 +67,11 @@ def latest_versions(offers: DataFrame, columns: Sequence[str]) -> DataFrame:
     return versions.select("id_offre", "latest.*", "first_ingestion")
 
 
+def concerned(stored: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """The stored offers that some deliveries are about. For a small load this spares the stored table a shuffle."""
+    return stored.join(deliveries.select("id_offre").distinct(), "id_offre", "left_semi")
+
+
 def offer_changes(stored: DataFrame, load: DataFrame) -> DataFrame:
     """The current offers that a load of ``latest_versions`` changes, with the ``action`` that it takes on each.
 

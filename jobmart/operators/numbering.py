@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 from jobmart.functions.literals import constant, look_up
 from jobmart.sources.workspace import checkpoint
 
-# monotonically_increasing_id() holds the partition above this many bits, and the row's index in it below.
-ROW_INDEX_BITS = 33
+
+def index_in_partition() -> Column:
+    """A row's index in its partition, which is the lower 33 bits of Spark's increasing id."""
+    return F.monotonically_increasing_id() % (1 << 33)
 
 
 def number_rows(
@@ -24,19 +26,19 @@ def number_rows(
     ``within`` names a non-null string column with a few distinct values, for each of which counting starts anew.
     """
     groups = [within] if within else []
-    placed = checkpoint(rows.orderBy(*groups, *order).withColumn(name, F.monotonically_increasing_id()))
-    partition = F.shiftright(name, ROW_INDEX_BITS).cast("int")
-    partition_sizes, group_sizes = Counter(), Counter()
-    for index, group, size in placed.groupBy(partition, within or F.lit("")).count().collect():
-        partition_sizes[index] += size
-        group_sizes[group] += size
-
-    offsets = _sizes_before(partition_sizes, range(max(partition_sizes, default=0) + 1))
-    number = F.get(constant(list(offsets.values()), "array<bigint>"), partition)
-    number += F.col(name) % (1 << ROW_INDEX_BITS) + (after + 1)
-    if within:
-        number -= look_up(within, _sizes_before(group_sizes, sorted(group_sizes)), "bigint")
-    return placed.withColumn(name, number)
+    place = {"_partition": F.spark_partition_id(), name: index_in_partition()}
+    placed = checkpoint(rows.orderBy(*groups, *order).withColumns(place))
+    number, partitions = F.col(name) + (after + 1), placed.rdd.getNumPartitions()
+    if partitions > 1 or within:
+        partition_sizes, group_sizes = Counter(), Counter()
+        for index, group, size in placed.groupBy("_partition", within or F.lit("")).count().collect():
+            partition_sizes[index] += size
+            group_sizes[group] += size
+        offsets = _sizes_before(partition_sizes, range(partitions))
+        number += F.get(constant(list(offsets.values()), "array<bigint>"), "_partition")
+        if within:
+            number -= look_up(within, _sizes_before(group_sizes, sorted(group_sizes)), "bigint")
+    return placed.withColumn(name, number).drop("_partition")
 
 
 def _sizes_before(sizes: Counter, keys: Sequence) -> dict:
@@ -52,26 +54,30 @@ def largest_id(rows: DataFrame, column: str) -> int:
     return rows.agg(F.max(column)).first()[0] or 0
 
 
-def rank_by_count(groups: DataFrame, count: str) -> DataFrame:
+def rank_few(groups: DataFrame, count: str, tied: Column | None = None) -> DataFrame:
     """Add each group's ``rank`` by descending count, ties sharing one, and the ``total`` and ``largest`` count.
 
-    The window runs over the distinct counts, not over the groups. Counts that add up to N take at most
-    sqrt(2N) distinct values, so it stays small however many groups there are.
+    All rows meet in one task, so this is for the members of a small dimension. A row may stand for ``tied`` groups.
     """
+    tied = F.lit(1) if tied is None else tied
     descending = Window.orderBy(F.desc(count))
     everything = descending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    tied = F.col("_tied")
-    ranks = (
-        groups.groupBy(count)
-        .agg(F.count("*").alias("_tied"))
-        .select(
-            count,
-            (F.sum(tied).over(descending) - tied + 1).alias("rank"),
-            F.sum(tied * F.col(count)).over(everything).alias("total"),
-            F.max(count).over(everything).alias("largest"),
-        )
-    )
-    return groups.join(F.broadcast(ranks), count)
+    return groups.select(
+        "*",
+        (F.sum(tied).over(descending.rangeBetween(Window.unboundedPreceding, -1)) + 1).alias("rank"),
+        F.sum(tied * F.col(count)).over(everything).alias("total"),
+        F.max(count).over(everything).alias("largest"),
+    ).fillna(1, ["rank"])
+
+
+def rank_many(groups: DataFrame, count: str) -> DataFrame:
+    """``rank_few`` for any number of groups.
+
+    Only the distinct counts are ranked. Counts that add up to N take at most sqrt(2N) distinct values, which bounds
+    both the window and the broadcast.
+    """
+    ranks = rank_few(groups.groupBy(count).agg(F.count("*").alias("_tied")), count, F.col("_tied"))
+    return groups.join(F.broadcast(ranks.drop("_tied")), count)
 
 
 def top_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], limit: int) -> DataFrame:

@@ -31,7 +31,7 @@ class CompanyMatcher:
     """
 
     def __init__(self, companies: DataFrame):
-        self.companies = with_match_keys(companies)
+        self.companies = checkpoint(with_match_keys(companies))
         self.members = self.companies.withColumnRenamed("nom_normalise", "name").where("name != ''")
         self.names = checkpoint(
             self.members.groupBy("name").agg(
@@ -136,7 +136,7 @@ def survivors(companies: DataFrame, clusters: DataFrame) -> DataFrame:
 
 
 def remap_companies(fact: DataFrame, clusters: DataFrame) -> DataFrame:
-    """Point ``id_entreprise`` at the kept company, and add the ``old_id_entreprise`` and whether it was ``replaced``."""
+    """Point ``id_entreprise`` at the kept company; add the ``old_id_entreprise`` and whether it was ``replaced``."""
     mapping = clusters.where("removed").select("id_entreprise", "kept_id")
     changes = {
         "old_id_entreprise": F.col("id_entreprise"),

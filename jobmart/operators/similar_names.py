@@ -115,21 +115,24 @@ def _segment_signature(side: str) -> Column:
     return F.expr(f"xxhash64({side}, long_size, part, {segment}) AS signature")
 
 
+def _on_all_cores(rows: DataFrame, *keys: str) -> DataFrame:
+    """Names are few in bytes but costly to work on, so Spark must not merge their partitions by size."""
+    spark = rows.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return rows.repartition(tasks, *keys)
+
+
 def _with_letter_masks(names: DataFrame) -> DataFrame:
-    """Add each name's ``size`` and a 128-bit mask, in two halves, with a bit for each letter's first to fourth use.
+    """Add each name's ``size`` and a 128-bit mask in two halves.
 
-    The names are also dealt out to all cores, since each one is about to become dozens of rows.
+    Characters fall into 32 classes, of which a to z each have their own. A class has a bit for its first use in the
+    name, one for its second, and so on up to the fourth.
     """
-    spark = names.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    bits = "transform(letters, (letter, i) -> ascii(letter) % 32 + (i + 1 - array_position(letters, letter)) % 4 * 32)"
-    half = "aggregate(bits, 0L, (mask, bit) -> if(bit div 64 = {0}, mask | shiftleft(1L, bit % 64), mask)) AS mask{0}"
-    return (
-        names.repartition(tasks, "name")
-        .selectExpr("*", "sort_array(split(name, '')) AS letters")
-        .selectExpr("*", f"{bits} AS bits")
-        .selectExpr(*names.columns, "length(name) AS size", half.format(0), half.format(1))
-    )
+    letters = _on_all_cores(names, "name").selectExpr("*", "explode(split(name, '')) AS letter")
+    uses = letters.groupBy(*names.columns, F.expr("ascii(letter) % 32 AS class")).count()
+    bits = "shiftleft(shiftleft(1L, int(least(count, 4))) - 1, class % 16 * 4)"
+    halves = (F.expr(f"bit_or(if(class div 16 = {half}, {bits}, 0)) AS mask{half}") for half in (0, 1))
+    return uses.groupBy(names.columns).agg(F.length("name").alias("size"), *halves)
 
 
 def _described_as(role: str) -> list[Column]:
@@ -150,5 +153,6 @@ def _can_match(matching: Column) -> Column:
 def _score(candidates: DataFrame, threshold: float) -> DataFrame:
     """Score each distinct pair. The generator keeps Spark from running the scorer again inside the filter."""
     scores = similarity_both_ways("name_a", "name_b", threshold)
-    scored = candidates.toDF("name_a", "name_b").distinct().select("*", F.inline(F.array(scores)))
+    pairs = _on_all_cores(candidates.toDF("name_a", "name_b"), "name_a", "name_b").distinct()
+    scored = pairs.select("*", F.inline(F.array(scores)))
     return scored.where(F.greatest("score_ab", "score_ba") >= threshold)

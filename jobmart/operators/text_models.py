@@ -1,10 +1,6 @@
 """Bag-of-words models on Spark ML. Their vocabulary is bounded, so a model's size does not grow with the data."""
 
-from collections.abc import Sequence
-
-from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
@@ -12,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobmart.functions.literals import constant
+from jobmart.sources.workspace import checkpoint
 
 VOCABULARY_SIZE = 1 << 15
 # A word must occur in this many texts to be learned from.
@@ -19,6 +16,8 @@ FEWEST_TEXTS_PER_WORD = 10
 # One labelled row in this many is held out of training, so that a model's accuracy can be measured.
 HOLD_OUT_EVERY = 5
 
+_TRAINING = "split = 'train'"
+
 
 def data_split(row_id: str, label: str) -> Column:
     """'unlabelled', 'test' or 'train'. It follows from the id, so a row never changes sides between runs."""
@@ -30,59 +29,43 @@ def words_of(*texts: str) -> Column:
     return F.split(F.lower(F.concat_ws(" ", F.lit(""), *texts)), r"[^\p{L}\p{M}]++")
 
 
-def _word_presence(texts: int) -> CountVectorizer:
-    """Whether a word occurs rather than how often, so that one very long text does not outvote the rest."""
-    fewest = min(FEWEST_TEXTS_PER_WORD, max(texts // FEWEST_TEXTS_PER_WORD, 1))
-    return CountVectorizer(inputCol="words", outputCol="features", vocabSize=VOCABULARY_SIZE, minDF=fewest, binary=True)
+def _vectorised(rows: DataFrame, training_size: int) -> DataFrame:
+    """``words`` turned into ``features`` that say whether a word occurs, so that a long text cannot outvote the rest.
+
+    Among a mere handful of training texts, rare words are all there is to learn from, and are kept.
+    """
+    fewest = min(FEWEST_TEXTS_PER_WORD, max(training_size // FEWEST_TEXTS_PER_WORD, 1))
+    counter = CountVectorizer(inputCol="words", outputCol="features", vocabSize=VOCABULARY_SIZE, binary=True)
+    return checkpoint(counter.setMinDF(fewest).fit(rows.where(_TRAINING)).transform(rows).drop("words"))
 
 
-def classify(rows: DataFrame, label: str) -> DataFrame:
-    """Add ``chances``: for each label of the 'train' split, a struct of its ``chance`` given the row's ``words``
-    and the ``label``. Without training rows the array is null.
+def classify(rows: DataFrame, label: str) -> tuple[DataFrame, Column]:
+    """The rows with ``chances`` in place of ``words``, and the array of labels that those chances are for.
 
-    The model is naive Bayes, which is learned in a single aggregation. Labels must come from a small dimension.
+    The model is naive Bayes, learned from the 'train' split in a single aggregation. Labels must come from a small
+    dimension. Without training rows there are neither chances nor labels.
     """
-    training, label_type = rows.where("split = 'train'"), rows.schema[label].dataType.simpleString()
-    sizes = dict(training.groupBy(label).count().collect())
+    sizes = dict(rows.where(_TRAINING).groupBy(label).count().collect())
+    labels = constant(sorted(sizes), f"array<{rows.schema[label].dataType.simpleString()}>")
+    known = rows.drop("words")
     if not sizes:
-        return rows.withColumn("chances", F.lit(None).cast(f"array<struct<chance: double, label: {label_type}>>"))
-    labels = constant(sorted(sizes), f"array<{label_type}>")
-    indexed = training.withColumn("_index", (F.array_position(labels, F.col(label)) - 1).cast("double"))
-    bayes = NaiveBayes(labelCol="_index", rawPredictionCol="", predictionCol="", smoothing=0.5)
-    scored = Pipeline(stages=[_word_presence(sum(sizes.values())), bayes]).fit(indexed).transform(rows)
-    chances = F.arrays_zip(vector_to_array(F.col("probability")).alias("chance"), labels.alias("label"))
-    return scored.select(*rows.columns, chances.alias("chances"))
+        return known.withColumn("chances", F.lit(None).cast("array<double>")), labels
+    vectors = _vectorised(rows, sum(sizes.values()))
+    training = vectors.where(_TRAINING).withColumn("label", F.array_position(labels, F.col(label)) - 1)
+    model = NaiveBayes(rawPredictionCol="", predictionCol="", smoothing=0.5).fit(training)
+    return model.transform(vectors).select(*known.columns, vector_to_array("probability").alias("chances")), labels
 
 
 def regress(rows: DataFrame, target: str, iterations: int = 15) -> DataFrame:
-    """Add ``predicted``: the target from the row's ``words``, by ridge regression on the 'train' split.
+    """The rows with ``predicted`` in place of ``words``: the target by ridge regression on the 'train' split.
 
     It stays within the range of the training targets, and is null if there are none.
     """
-    training = rows.where("split = 'train'")
-    size, lowest, highest = training.agg(F.count("*"), F.min(target), F.max(target)).first()
+    size, lowest, highest = rows.where(_TRAINING).agg(F.count("*"), F.min(target), F.max(target)).first()
+    known = rows.drop("words")
     if lowest == highest:
-        return rows.withColumn("predicted", F.lit(lowest).cast("double"))
+        return known.withColumn("predicted", F.lit(lowest).cast("double"))
+    vectors = _vectorised(rows, size)
     ridge = LinearRegression(labelCol=target, solver="l-bfgs", regParam=0.05, maxIter=iterations, tol=1e-4)
-    scored = Pipeline(stages=[_word_presence(size), ridge]).fit(training).transform(rows)
-    return scored.select(*rows.columns, F.greatest(F.lit(lowest), F.least(F.lit(highest), "prediction")).alias("predicted"))
-
-
-def find_themes(texts: DataFrame, keep: Sequence[str], themes: int, words_per_theme: int) -> DataFrame:
-    """Each text once per ``theme`` that latent Dirichlet allocation finds in the ``words`` of all texts, with the
-    theme's most telling words (``mots``) and the ``share`` of the text that it accounts for."""
-    vocabulary = _word_presence(texts.count()).fit(texts)
-    if not vocabulary.vocabulary:
-        return texts.limit(0).selectExpr(*keep, "0 AS theme", "'' AS mots", "0d AS share")
-    vectors = vocabulary.transform(texts)
-    # Each step learns from a random part of the texts; the steps together see as many texts as there are.
-    steps = 10
-    model = LDA(k=themes, maxIter=steps, subsamplingRate=1 / steps, learningOffset=1.0, seed=0, checkpointInterval=-1).fit(vectors)
-    words = vocabulary.vocabulary
-    topics = sorted(model.describeTopics(words_per_theme).collect())
-    names = constant([" ".join(words[index] for index in topic.termIndices) for topic in topics], "array<string>")
-    shares = F.posexplode(vector_to_array(F.col("topicDistribution"))).alias("index", "share")
-    mixed = model.transform(vectors).select(*keep, shares)
-    # A text made only of rare words gets no share at all from the model, and so favours no theme.
-    share = F.coalesce(F.nullifzero("share"), F.lit(1 / themes)).alias("share")
-    return mixed.select(*keep, (F.col("index") + 1).alias("theme"), F.get(names, "index").alias("mots"), share)
+    predicted = F.greatest(F.lit(lowest), F.least(F.lit(highest), "prediction")).alias("predicted")
+    return ridge.fit(vectors.where(_TRAINING)).transform(vectors).select(*known.columns, predicted)

@@ -3,15 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from jobmart.functions.text import UNKNOWN
+from jobmart.functions.text import UNKNOWN, trim
 from jobmart.operators.frames import union_all
-from jobmart.operators.numbering import number_rows, rank_by_count
+from jobmart.operators.numbering import number_rows, rank_few
 from jobmart.operators.ratings import rating_measures, score_tally, with_score_stars
 from jobmart.operators.resolution import find_clusters, remap_companies
 from jobmart.operators.similar_names import DEFAULT_THRESHOLD
-from jobmart.operators.words import CLOUD_SIZE, commonest_words
 from jobmart.plans.model import Star
 from jobmart.plans.offer_reports import count_offers
+from jobmart.plans.star_build import company_headquarters
+from jobmart.sources.workspace import checkpoint
+
+_NAMED = ("id_entreprise", "nom_entreprise")
 
 
 def _with_attractiveness(companies: DataFrame, offers: DataFrame, reviews: DataFrame) -> DataFrame:
@@ -38,7 +41,7 @@ def headline_totals(spark: SparkSession, folder: str) -> DataFrame:
 def companies_by_category(spark: SparkSession, folder: str) -> DataFrame:
     """Companies per size category, with shares and ranks, leaving out those of unknown size."""
     sized = Star(spark, folder).companies.where(F.col("categorie") != UNKNOWN)
-    ranked = rank_by_count(sized.groupBy("categorie").agg(F.count("*").alias("nb_entreprises")), "nb_entreprises")
+    ranked = rank_few(sized.groupBy("categorie").agg(F.count("*").alias("nb_entreprises")), "nb_entreprises")
     return ranked.selectExpr("categorie", "nb_entreprises", "nb_entreprises / total AS share", "rank")
 
 
@@ -46,7 +49,7 @@ def company_attractiveness(spark: SparkSession, folder: str) -> DataFrame:
     """Each company's number of offers times its number of reviews, without merging similar names."""
     star = Star(spark, folder)
     reviews = star.reviews.groupBy("id_entreprise").agg(F.count_distinct("id_avis").alias("nb_avis"))
-    return _with_attractiveness(star.zone.read("d_entreprise").select("id_entreprise", "nom_entreprise"), star.offers, reviews)
+    return _with_attractiveness(star.zone.read("d_entreprise").select(*_NAMED), star.offers, reviews)
 
 
 def resolved_company_scorecard(spark: SparkSession, folder: str, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
@@ -57,7 +60,7 @@ def resolved_company_scorecard(spark: SparkSession, folder: str, threshold: floa
     kept = members.where("removed IS NOT TRUE").withColumn("n_members", F.coalesce("cluster_size", F.lit(1)))
     ratings = rating_measures(remap_companies(score_tally(star.reviews), clusters), star.notes, ["id_entreprise"])
     return _with_attractiveness(kept, remap_companies(star.offers, clusters), ratings).select(
-        "id_entreprise", "nom_entreprise", "n_members", "nb_offres", "nb_avis", "note_distincte", "note_ponderee", "attractivite"
+        *_NAMED, "n_members", "nb_offres", "nb_avis", "note_distincte", "note_ponderee", "attractivite"
     )
 
 
@@ -72,10 +75,25 @@ def company_ratings(spark: SparkSession, folder: str) -> DataFrame:
     return rated.select("id_entreprise", "note_entreprise", "note_secteur", "note", "arrondi_note", "etoiles")
 
 
+def company_profiles(spark: SparkSession, folder: str, metadata: str | None = None) -> DataFrame:
+    """Everything known about each company: its sector, size, head office, rating and stars.
+
+    Head offices come from the company pages in the descriptive metadata, which may lie in another folder.
+    """
+    star = Star(spark, folder)
+    offices = checkpoint(company_headquarters(spark, metadata or folder).withColumnRenamed("nom_entreprise", "name"))
+    return (
+        star.rated_companies.join(star.sectors, "id_secteur", "left")
+        .join(offices, trim("nom_entreprise") == F.col("name"), "left")
+        .fillna(UNKNOWN, ["siege_social", "pays"])
+        .select(*_NAMED, "secteur", "taille", "categorie", "siege_social", "pays", "note", "etoiles")
+    )
+
+
 def sector_ratings(spark: SparkSession, folder: str) -> DataFrame:
     """Every sector's rating, next to the mean of all sectors' ratings."""
     star = Star(spark, folder)
-    ratings = rating_measures(score_tally(star.reviews).join(star.company_sectors, "id_entreprise"), star.notes, ["secteur"])
+    ratings = rating_measures(star.with_sector(score_tally(star.reviews)), star.notes, ["secteur"])
     sectors = star.sectors.select("secteur").distinct().join(ratings, "secteur", "left")
     return sectors.select(
         "secteur",
@@ -90,7 +108,8 @@ def sector_ratings(spark: SparkSession, folder: str) -> DataFrame:
 def reviews_by_year_and_stars(spark: SparkSession, folder: str) -> DataFrame:
     """Reviews and reviewed companies by publication year and star label."""
     star = Star(spark, folder)
-    reviews = star.dated_reviews().join(with_score_stars(star.notes), "id_note", "left").withColumn("annee", F.year("jour"))
+    dated = star.dated_reviews().withColumn("annee", F.year("jour"))
+    reviews = dated.join(with_score_stars(star.notes), "id_note", "left")
     # One pass yields a row per company and a row per score of each group, so neither needs a distinct count.
     by_company, by_score = ["annee", "etoile", "id_entreprise"], ["annee", "etoile", "id_note", "note"]
     members = reviews.groupingSets([by_company, by_score], *by_score, "id_entreprise").agg(
@@ -101,14 +120,3 @@ def reviews_by_year_and_stars(spark: SparkSession, folder: str) -> DataFrame:
         F.count("id_entreprise").alias("nb_entreprises"),
         F.avg("note").alias("avg_note"),
     )
-
-
-def top_words(spark: SparkSession, folder: str, limit: int = CLOUD_SIZE) -> DataFrame:
-    """The commonest words of the pros and of the cons, for the two word clouds."""
-    return commonest_words(Star(spark, folder).opinion_words(), ["colonne"], limit)
-
-
-def top_words_by_company(spark: SparkSession, folder: str, limit: int = CLOUD_SIZE) -> DataFrame:
-    """Both word clouds of every company, as shown when it is clicked."""
-    words = Star(spark, folder).opinion_words(keep=["id_entreprise"]).where(F.isnotnull("id_entreprise"))
-    return commonest_words(words, ["id_entreprise", "colonne"], limit)

@@ -1,19 +1,25 @@
 """CSV hand-offs, in and out. Readers take a folder of the files themselves, or one with the table ``csv_files``."""
 
+from collections.abc import Sequence
+from datetime import UTC, datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from jobmart.functions.dates import format_french_day
 from jobmart.operators.facts import OFFER_COLUMNS, REVIEW_COLUMNS
-from jobmart.operators.frames import concurrently, union_all
+from jobmart.operators.frames import concurrently, small_frame, union_all
+from jobmart.operators.numbering import number_rows
 from jobmart.plans.model import Star
+from jobmart.schemas import SCHEMAS, STAR_KEYS, column_types
 from jobmart.sources import handoff
+from jobmart.sources.csv_tables import CSV, find_csv_table, read_csv_table
 from jobmart.sources.exports import METADATA_HEADER, export_lines, fact_line, metadata_record
 from jobmart.sources.files import read_files, read_lines
+from jobmart.sources.tables import Table
 from jobmart.sources.workspace import run_folder
-from jobmart.sources.zones import Zone, output_zone
+from jobmart.sources.zones import Zone, new_release, output_zone
 
 
 def eav_lines_read(spark: SparkSession, folder: str, file_name: str = "metadata_descriptives.csv") -> DataFrame:
@@ -21,6 +27,21 @@ def eav_lines_read(spark: SparkSession, folder: str, file_name: str = "metadata_
     return handoff.metadata_rows(read_lines(spark, folder, file_name, lone_cr_ends_line=True))
 
 
+def eav_csv_import(
+    spark: SparkSession, folder: str, output: str | None = None, file_name: str = "metadata_descriptives.csv"
+) -> DataFrame:
+    """Load descriptive metadata files into a table that a star can be built from: the reverse of their export.
+
+    Escapes are undone, so a value that spans lines or holds semicolons arrives whole. The release in ``output``
+    has ``metadata_descriptives``, which is returned, and the ``rejected_records`` that are no metadata.
+    """
+    records = handoff.metadata_records(read_files(spark, folder, file_name))
+    accepted = number_rows(records.where("well_formed").drop("record"), ["file_path", "record_no"], "line_no")
+    with new_release(spark, output or run_folder(spark, "curated")) as curated:
+        curated.add("rejected_records", records.where("NOT well_formed").select("file_path", "record_no", "record"))
+        return curated.add("metadata_descriptives", accepted.select(*column_types("metadata_descriptives")))
+
+
 def offers_csv_typed_load(spark: SparkSession, folder: str, file_name: str = "F_offres.csv") -> DataFrame:
     """Load published offer files into typed columns. Values that do not convert become null and are counted."""
     return handoff.offer_rows(read_lines(spark, folder, file_name))
@@ -40,16 +61,12 @@ def reviews_csv_read(
     """
     files = handoff.review_files(read_files(spark, folder, file_name))
     records = handoff.review_records(files)
-    findings = union_all(
-        [
-            files.select("file_path", F.isnull("content_column").alias("lacks_content")),
-            records.select("file_path", "overlong"),
-        ]
-    )
+    findings = union_all([files.select("file_path", "content_column"), records.select("file_path", "overlong")])
     by_file = findings.groupBy("file_path").agg(
-        F.bool_or("lacks_content").alias("lacks_content"), F.count_if("overlong").alias("n_skipped")
+        (F.count("content_column") == 0).alias("lacks_content"), F.count_if("overlong").alias("n_skipped")
     )
-    output_zone(spark, output, "handoff").table("review_file_problems").replace(by_file.where("lacks_content OR n_skipped > 0"))
+    problems = by_file.where("lacks_content OR n_skipped > 0")
+    output_zone(spark, output, "handoff").table("review_file_problems").replace(problems)
     return records.where("NOT overlong").drop("overlong")
 
 
@@ -77,14 +94,51 @@ def eav_csv_export(spark: SparkSession, folder: str, output: str | None = None)
 def facts_csv_export(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Export both cleaned facts as the CSV files that a reporting tool reads. Returns the lines as written."""
     star, root = Star(spark, folder), output or run_folder(spark, "export")
-    review_date = F.coalesce(format_french_day("date_publication"), "date_texte")
-    facts = {
-        "f_offres": star.clean_offers.withColumn("date_posted", format_french_day("date_posted")).select(*OFFER_COLUMNS),
-        "f_avis": star.clean_reviews.withColumn("date_publication", review_date).select(*REVIEW_COLUMNS),
-    }
-
-    def export(name: str, rows: DataFrame) -> DataFrame:
-        lines = export_lines(rows.select(fact_line(rows.columns).alias("line")), f"{root}/{name}.csv", ",".join(rows.columns))
+    offers = star.clean_offers.withColumn("date_posted", format_french_day("date_posted"))
+    written_date = F.coalesce(format_french_day("date_publication"), "date_texte")
+    reviews = star.clean_reviews.withColumn("date_publication", written_date)
+
+    def export(name: str, fact: DataFrame, columns: Sequence[str]) -> DataFrame:
+        lines = export_lines(fact.select(fact_line(columns).alias("line")), f"{root}/{name}.csv", ",".join(columns))
         return lines.selectExpr(f"'{name}' AS fact", "substring_index(line, ',', 1) :: bigint AS fact_id", "line")
 
-    return union_all(concurrently(spark, *(partial(export, *fact) for fact in facts.items())))
+    exports = [partial(export, "f_offres", offers, OFFER_COLUMNS), partial(export, "f_avis", reviews, REVIEW_COLUMNS)]
+    return union_all(concurrently(spark, *exports))
+
+
+def star_csv_export(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Export the seven tables of a star, as they are, as quoted CSV. Returns how many rows each export has."""
+    star, root = Zone(spark, folder), output or run_folder(spark, "export")
+
+    def export(name: str) -> tuple[str, int]:
+        written = Observation()
+        rows = star.read(name).observe(written, F.count("*").alias("rows_written"))
+        Table(spark, f"{root}/{name}.csv", file_format=CSV).replace(rows, counts=lambda: written.get)
+        return name, written.get["rows_written"]
+
+    sizes = concurrently(spark, *(partial(export, name) for name in STAR_KEYS))
+    return small_frame(spark, sizes, "table_name string, rows_written bigint")
+
+
+def star_csv_import(
+    spark: SparkSession, folder: str, output: str | None = None, missing: Sequence[str] = ()
+) -> DataFrame:
+    """Load a raw star kept as ``<table>.csv`` files into a release. Returns the rows written and skipped per table.
+
+    Texts among ``missing`` become null, records with too many fields are skipped, and an absent table is empty.
+    """
+    now = datetime.now(UTC)
+
+    def load(release: Zone, name: str) -> tuple[str, int, int]:
+        location = find_csv_table(spark, folder, name)
+        if location is None:
+            release.add(name, small_frame(spark, [], SCHEMAS[name]))
+            return name, 0, 0
+        seen = Observation()
+        rows = read_csv_table(spark, location, name, missing, now).observe(seen, F.count_if("overlong").alias("n"))
+        release.add(name, rows.where("NOT overlong").drop("overlong"))
+        return name, release.counts[name], seen.get["n"]
+
+    with new_release(spark, output or run_folder(spark, "star")) as star:
+        sizes = concurrently(spark, *(partial(load, star, name) for name in STAR_KEYS))
+    return small_frame(spark, sizes, "table_name string, rows_written bigint, rows_skipped bigint")

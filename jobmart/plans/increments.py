@@ -14,7 +14,7 @@ from jobmart.functions.page_layouts import COMPANY_PAGE
 from jobmart.operators.dimensions import COMPANY_FIELDS, LABEL_COLUMNS, as_label_members, label_dimension
 from jobmart.operators.facts import OFFER_COLUMNS
 from jobmart.operators.frames import concurrently, union_all
-from jobmart.operators.increments import company_changes, latest_versions, new_label_members, offer_changes
+from jobmart.operators.increments import company_changes, concerned, latest_versions, new_label_members, offer_changes
 from jobmart.operators.numbering import largest_id
 from jobmart.operators.records import pivot_records
 from jobmart.plans.model import Star
@@ -50,9 +50,10 @@ def company_dimension_upsert(spark: SparkSession, folder: str, output: str | Non
     table = output_zone(spark, output, "companies").table("d_entreprise")
     stored = _working_copy(table, lambda: star.companies)
     # Facts may still point to rows that the cleaning dropped, so those ids are not handed out again either.
-    used_ids = union_all(rows.select("id_entreprise") for rows in (stored, star.zone.table("d_entreprise").read_or_empty()))
+    raw = star.zone.table("d_entreprise").read_or_empty()
+    last_id = largest_id(union_all(rows.select("id_entreprise") for rows in (stored, raw)), "id_entreprise")
     pages = pivot_records(star.zone.read("metadata_descriptives"), COMPANY_FIELDS, COMPANY_PAGE, keep_empty=False)
-    changes = checkpoint(company_changes(stored, pages, star.zone.read("d_secteur"), largest_id(used_ids, "id_entreprise")))
+    changes = checkpoint(company_changes(stored, pages, star.zone.read("d_secteur"), last_id))
     table.upsert(changes.drop("action"), ["id_entreprise"])
     actions = changes.select("id_entreprise", "action")
     return table.read().join(actions, "id_entreprise", "left").fillna("unchanged", ["action"])
@@ -64,7 +65,7 @@ def upsert_offers(table: Table, deliveries: DataFrame) -> dict[str, int]:
     Loads may come in any order, and may come again.
     """
     load = latest_versions(deliveries, OFFER_COLUMNS[1:])
-    changes = offer_changes(table.read() if table.exists() else load.limit(0), load)
+    changes = offer_changes(concerned(table.read(), deliveries) if table.exists() else load.limit(0), load)
     seen = Observation()
     counts = (F.count_if(F.col("action") == action).alias(f"rows_{action}") for action in ("inserted", "updated"))
     table.upsert(changes.observe(seen, *counts).drop("action"), ["id_offre"], counts=lambda: seen.get)

@@ -32,12 +32,17 @@ def landing_zone_ingest(
     return landing.land(read_saved_pages(spark, folder), routes)
 
 
-def curated_zone_extract(spark: SparkSession, folder: str, output: str | None = None, label: str = "") -> DataFrame:
+def curated_zone_extract(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Turn every page in the ledger into entity-attribute-value rows, numbered by kind of page and landing.
 
     ``folder`` is a landing zone, or holds the tables ``metadata_technique`` and ``web_files``. The release written
     to ``output`` has ``metadata_descriptives`` and ``absent_pages``, the ledger paths whose file is gone.
     """
+    return extract_pages(spark, folder, output or run_folder(spark, "curated")).drop("line_no")
+
+
+def extract_pages(spark: SparkSession, folder: str, location: str, label: str = "") -> DataFrame:
+    """Write the curated release and return its descriptive metadata."""
     landing = LandingZone(spark, folder)
     if landing.ledger.exists():
         ledger, pages, key = landing.ledger.read(), content_as_html(landing.pages()), "fichier_cible"
@@ -46,13 +51,13 @@ def curated_zone_extract(spark: SparkSession, folder: str, output: str | None =
         ledger, pages, key = source.read("metadata_technique"), source.read("web_files"), "file_name"
     listed = ledger_values(ledger, "fichier_cible").withColumn("file_name", base_name("fichier_cible"))
     absent = listed.join(pages, key, "left_anti").select("object_id", "fichier_cible")
-    with new_release(spark, output or run_folder(spark, "curated"), label) as curated:
+    with new_release(spark, location, label) as curated:
         metadata, _ = concurrently(
             spark,
             lambda: curated.add("metadata_descriptives", _describe_pages(listed, pages.select(key, "html"), key)),
             lambda: curated.add("absent_pages", absent),
         )
-    return metadata.drop("line_no")
+    return metadata
 
 
 def _describe_pages(listed: DataFrame, pages: DataFrame, key: str) -> DataFrame:

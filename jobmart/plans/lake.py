@@ -3,17 +3,15 @@
 import logging
 from collections.abc import Callable
 
-from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobmart.functions.companies import DEFAULT_SECTOR_ID
-from jobmart.operators.frames import small_frame
 from jobmart.operators.similar_names import DEFAULT_THRESHOLD
-from jobmart.plans.ingestion import curated_zone_extract
-from jobmart.plans.model import Star
+from jobmart.plans.ingestion import extract_pages
+from jobmart.plans.model import Star, stop_words_of
 from jobmart.plans.publishing import publish
-from jobmart.plans.star_build import star_schema_build
+from jobmart.plans.star_build import build_star
 from jobmart.sources.files import read_saved_pages
 from jobmart.sources.history import Commit, History
 from jobmart.sources.landing_zone import LandingZone
@@ -22,7 +20,8 @@ from jobmart.sources.zones import Zone
 
 log = logging.getLogger(__name__)
 
-CURATED_FOLDER, RAW_STAR_FOLDER, PRODUCTION_FOLDER = "curated", "raw_star", "production"
+# The folders of the zones that follow the landing zone, below the lake's root.
+ZONE_FOLDERS = ("curated", "raw_star", "production")
 
 
 def pages_to_warehouse(
@@ -34,18 +33,23 @@ def pages_to_warehouse(
     run resumes at the stage it was in, and a run that finds no new page changes nothing.
     """
     root = output or run_folder(spark, "lake")
-    curated, raw_star, production = (f"{root}/{name}" for name in (CURATED_FOLDER, RAW_STAR_FOLDER, PRODUCTION_FOLDER))
+    curated, raw_star, production = (f"{root}/{zone}" for zone in ZONE_FOLDERS)
 
-    def publish_star(label: str) -> None:
+    def extract(label: str) -> None:
+        extract_pages(spark, root, curated, label)
+
+    def build(label: str) -> None:
+        build_star(Zone(spark, curated).read("metadata_descriptives"), raw_star, label)
+
+    def release(label: str) -> None:
         raw = Zone(spark, raw_star)
-        publish(raw, _stop_words(spark, folder), production, threshold, _free_sector_id(raw), label)
+        publish(raw, stop_words_of(Zone(spark, folder)), production, threshold, _free_sector_id(raw), label)
 
     landing = LandingZone(spark, root)
     landing.land(read_saved_pages(spark, folder))
-    done = landing.ledger.history.latest()
-    done = _run_stage(History(spark, curated), done.token, lambda label: curated_zone_extract(spark, root, curated, label))
-    done = _run_stage(History(spark, raw_star), done.token, lambda label: star_schema_build(spark, curated, raw_star, label))
-    _run_stage(History(spark, production), f"{done.token}_at_{threshold:f}".replace(".", "_"), publish_star)
+    extracted = _run_stage(History(spark, curated), landing.ledger.history.latest().token, extract)
+    built = _run_stage(History(spark, raw_star), extracted.token, build)
+    _run_stage(History(spark, production), f"{built.token}_at_{threshold:f}".replace(".", "_"), release)
     return _company_overview(Star(spark, production))
 
 
@@ -58,14 +62,6 @@ def _run_stage(history: History, made_from: str, build: Callable[[str], object])
     return history.latest()
 
 
-def _stop_words(spark: SparkSession, folder: str) -> DataFrame:
-    """The source's own list if it has one, else the French list that comes with Spark."""
-    table = Zone(spark, folder).table("stop_words")
-    if table.exists():
-        return table.read()
-    return small_frame(spark, [(word,) for word in StopWordsRemover.loadDefaultStopWords("french")], "mot string")
-
-
 def _free_sector_id(raw: Zone) -> int:
     """The id of the default sector: its usual one, unless a built sector has taken it."""
     taken = F.count_if(F.col("id_secteur") == DEFAULT_SECTOR_ID)
@@ -74,7 +70,9 @@ def _free_sector_id(raw: Zone) -> int:
 
 
 def _company_overview(star: Star) -> DataFrame:
-    offers = star.offers.groupBy("id_entreprise").agg(F.count("*").alias("nb_offres"), F.max("date_posted").alias("last_offer"))
+    offers = star.offers.groupBy("id_entreprise").agg(
+        F.count("*").alias("nb_offres"), F.max("date_posted").alias("last_offer")
+    )
     reviews = star.reviews.groupBy("id_entreprise").agg(F.count("*").alias("nb_avis"))
     return (
         star.companies.join(star.sectors, "id_secteur", "left")

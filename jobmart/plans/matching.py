@@ -15,7 +15,7 @@ from jobmart.operators.records import pivot_records
 from jobmart.operators.resolution import CompanyMatcher, find_clusters, remap_companies, survivors, with_match_keys
 from jobmart.operators.similar_names import DEFAULT_THRESHOLD, likely_similar_names
 from jobmart.plans.model import Star
-from jobmart.schemas import FACT_KEYS
+from jobmart.schemas import FACT_KEYS, column_names
 from jobmart.sources.tables import Table
 from jobmart.sources.workspace import checkpoint
 from jobmart.sources.zones import output_zone
@@ -62,8 +62,9 @@ def company_dedupe(
         lambda: matcher.pair_counts(links).where(F.col("score") >= threshold).agg(F.sum("n_pairs")).first(),
     )
     merged = clusters.selectExpr("count_if(NOT removed) AS clusters", "count_if(removed) AS rows_removed").first()
+    counts = {"pairs": pairs or 0} | merged.asDict()
     target = output_zone(spark, output, "companies").table("d_entreprise")
-    return target.replace(survivors(matcher.companies, clusters), counts=lambda: {"pairs": pairs or 0} | merged.asDict())
+    return target.replace(survivors(matcher.companies, clusters), counts=lambda: counts)
 
 
 def facts_company_remap(
@@ -81,34 +82,31 @@ def facts_company_remap(
     star = Star(spark, folder)
     clusters = find_clusters(star.companies, threshold)
     copies = output_zone(spark, output, "remap")
-    facts = {name: star.zone.table(name) for name in FACT_KEYS}
-    usable = [name for name, fact in facts.items() if fact.exists() and "id_entreprise" in fact.stored_columns()]
-    for name in facts.keys() - usable:
-        log.warning("%s is missing or has no id_entreprise: skipped", facts[name].location)
-
-    remapped = {name: remap_companies(Table(spark, facts[name].location).read(), clusters) for name in usable}
-    targets = {name: facts[name] if in_place else copies.table(f"{name}_updated") for name in usable}
-    replaced = concurrently(spark, *(partial(_write_remapped, remapped[name], targets[name]) for name in usable))
-    log.info("%d company ids replaced in all", sum(replaced))
-    changes = (
-        rows.selectExpr(f"'{name}' AS fact", f"{FACT_KEYS[name]} AS fact_id", "old_id_entreprise", "id_entreprise", "replaced")
-        for name, rows in remapped.items()
-    )
-    return union_all(changes) if remapped else small_frame(spark, [], _REMAP_SCHEMA)
 
-
-def _write_remapped(rows: DataFrame, target: Table) -> int:
-    seen = Observation()
-    observed = rows.observe(seen, F.count_if("replaced").alias("ids_replaced"))
-    target.replace(observed.drop("old_id_entreprise", "replaced"), counts=lambda: seen.get)
-    return seen.get["ids_replaced"]
+    def remap(name: str) -> tuple[DataFrame, int]:
+        # Read without a declared schema, so that columns which the lake does not know are kept too.
+        source = Table(spark, star.zone.table(name).location)
+        if not (source.exists() and "id_entreprise" in (fact := source.read()).columns):
+            log.warning("%s is missing or has no id_entreprise: skipped", source.location)
+            return small_frame(spark, [], _REMAP_SCHEMA), 0
+        rows, seen = remap_companies(fact, clusters), Observation()
+        observed = rows.observe(seen, F.count_if("replaced").alias("ids_replaced"))
+        target = source if in_place else copies.table(f"{name}_updated")
+        target.replace(observed.select(fact.columns), counts=lambda: seen.get)
+        changes = rows.withColumns({"fact": F.lit(name), "fact_id": F.col(FACT_KEYS[name])})
+        return changes.select(column_names(_REMAP_SCHEMA)), seen.get["ids_replaced"]
+
+    changes, replaced = zip(*concurrently(spark, *(partial(remap, name) for name in FACT_KEYS)))
+    log.info("%d company ids replaced in all", sum(replaced))
+    return union_all(changes)
 
 
 def company_match_across_sources(spark: SparkSession, folder: str, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """Link the employer names of newly extracted job pages to the most similar known company."""
     star = Star(spark, folder)
     pages = pivot_records(star.zone.read("metadata_descriptives"), ["entreprise"], JOB_PAGE, keep_empty=False)
-    counted = pages.groupBy("entreprise").agg(F.count("*").alias("n_pages")).withColumn("name", matching_name("entreprise"))
+    counted = pages.groupBy("entreprise").agg(F.count("*").alias("n_pages"))
+    counted = counted.withColumn("name", matching_name("entreprise"))
     employers, matcher = concurrently(spark, lambda: checkpoint(counted), lambda: CompanyMatcher(star.companies))
     matched = employers.join(matcher.best_matches(employers, threshold), "name", "left")
     return matched.select("entreprise", "n_pages", "id_entreprise", "score")

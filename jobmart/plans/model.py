@@ -3,17 +3,27 @@
 from collections.abc import Callable, Sequence
 from functools import cached_property
 
+from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobmart.functions.dates import in_calendar, offer_day
 from jobmart.operators import cleaning
-from jobmart.operators.frames import spread
+from jobmart.operators.frames import small_frame, spread
 from jobmart.operators.ratings import rate_companies
-from jobmart.operators.words import OPINIONS, cloud_words, reduce_opinions, split_words, unwanted_words
+from jobmart.operators.words import OPINIONS, cloud_words, split_words, unwanted_words
 from jobmart.sources.zones import Zone
 
 
+def stop_words_of(zone: Zone) -> DataFrame:
+    """The zone's own list if it has one, else the French list that comes with Spark."""
+    table = zone.table("stop_words")
+    if table.exists():
+        table.require_columns(["mot"])
+        return table.read()
+    return small_frame(zone.spark, [(word,) for word in StopWordsRemover.loadDefaultStopWords("french")], "mot string")
+
+
 class Star:
     """The star in a folder. A raw one is cleaned as it is read; a published release is taken as it is.
 
@@ -41,11 +51,6 @@ class Star:
     def sectors(self) -> DataFrame:
         return self.cleaned(self.zone.read("d_secteur"), cleaning.with_default_sector)
 
-    @cached_property
-    def company_sectors(self) -> DataFrame:
-        """``id_entreprise`` and the ``secteur`` label of each company, null if its sector is not known."""
-        return self.companies.join(self.sectors, "id_secteur", "left").select("id_entreprise", "secteur")
-
     @cached_property
     def cities(self) -> DataFrame:
         return self.cleaned(self.zone.read("d_ville"), cleaning.clean_places)
@@ -77,38 +82,40 @@ class Star:
         return self.cleaned(spread(self.reviews), cleaning.clean_reviews)
 
     def offers_with(self, *attributes: str, offers: DataFrame | None = None) -> DataFrame:
-        """Offers with any of ``type_poste``, ``ville``, ``secteur`` and ``jour``, their day in the calendar."""
+        """Offers with any of ``type_poste``, ``ville``, ``pays``, ``secteur`` and ``jour``, their calendar day."""
         rows = self.offers if offers is None else offers
         if "jour" in attributes:
             rows = rows.withColumn("jour", offer_day("date_posted")).withColumn("jour", in_calendar(F.col("jour")))
         if "type_poste" in attributes:
             rows = rows.join(self.levels, "id_type_poste", "left")
-        if "ville" in attributes:
-            rows = rows.join(self.cities.select("id_ville", "ville"), "id_ville", "left")
+        if "ville" in attributes or "pays" in attributes:
+            rows = rows.join(self.cities, "id_ville", "left")
         if "secteur" in attributes:
-            rows = rows.join(self.company_sectors, "id_entreprise", "left")
+            rows = self.with_sector(rows)
         return rows
 
+    def with_sector(self, rows: DataFrame) -> DataFrame:
+        """Add the ``secteur`` label of each row's company."""
+        linked = rows.join(self.companies.select("id_entreprise", "id_secteur"), "id_entreprise", "left")
+        return linked.join(self.sectors, "id_secteur", "left").drop("id_secteur")
+
     def dated_reviews(self) -> DataFrame:
         """Each review once, with its keys and ``jour``, its day in the calendar."""
         once = self.reviews.select("id_avis", "id_entreprise", "id_note", "date_publication").distinct()
-        dated = once.withColumnRenamed("date_publication", "jour") if self.zone.cleaned else cleaning.read_review_dates(once)
-        return dated.withColumn("jour", in_calendar(F.col("jour")))
-
-    def reduced_opinions(self) -> DataFrame:
-        """Each review that has content once, with its company and its pros and cons reduced to telling words."""
-        reviews = self.cleaned(self.reviews, lambda rows: rows.where(cleaning.has_content()))
-        return self.cleaned(
-            reviews.select("id_avis", "id_entreprise", *OPINIONS).distinct(),
-            lambda rows: reduce_opinions(cleaning.clean_review_texts(rows, OPINIONS), self.zone.read("stop_words")),
-        )
-
-    def opinion_words(self, companies: DataFrame | None = None, keep: Sequence[str] = ()) -> DataFrame:
-        """One row per ``mot`` in the pros or cons (``colonne``) of each distinct review, optionally of some companies."""
-        reviews = self.reviews if companies is None else self.reviews.join(companies, "id_entreprise", "left_semi")
-        reviews = reviews if self.zone.cleaned else reviews.where(cleaning.has_content())
-        texts = reviews.select("id_avis", *keep, *OPINIONS).distinct().unpivot(list(keep), OPINIONS, "colonne", "texte")
+        day = F.col("date_publication" if self.zone.cleaned else "jour")
+        return self.cleaned(once, cleaning.read_review_dates).withColumn("jour", in_calendar(day))
+
+    def opinions(self, reviews: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+        """The cleaned ``texte`` of the pros and of the cons (``colonne``), once for each review that has content."""
+        with_content = self.cleaned(reviews, lambda rows: rows.where(cleaning.has_content()))
+        once = with_content.select("id_avis", *keep, *OPINIONS).distinct()
+        texts = once.unpivot(list(keep), OPINIONS, "colonne", "texte")
+        return self.cleaned(texts, lambda rows: cleaning.clean_review_texts(rows, ["texte"]))
+
+    def opinion_words(self, reviews: DataFrame | None = None, keep: Sequence[str] = ()) -> DataFrame:
+        """One row for each ``mot`` that the word clouds count in the ``opinions`` of all or some reviews."""
+        texts = self.opinions(self.reviews if reviews is None else reviews, keep)
         if self.zone.cleaned:
             return texts.select(*keep, "colonne", F.explode(split_words("texte")).alias("mot")).where("mot != ''")
-        words = cleaning.clean_review_texts(texts, ["texte"]).withColumn("mot", F.explode(cloud_words("texte")))
-        return words.drop("texte").join(unwanted_words(self.zone.read("stop_words")), "mot", "left_anti")
+        words = texts.select(*keep, "colonne", F.explode(cloud_words("texte")).alias("mot"))
+        return words.join(unwanted_words(stop_words_of(self.zone)), "mot", "left_anti")

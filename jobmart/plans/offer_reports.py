@@ -17,7 +17,7 @@ from jobmart.functions.text import fold, is_blank
 from jobmart.operators.cleaning import clean_offers
 from jobmart.operators.distinct_counts import count_distinct_by_sets, fan_out
 from jobmart.operators.frames import one_row_each, small_frame, union_all
-from jobmart.operators.numbering import number_rows, rank_by_count
+from jobmart.operators.numbering import number_rows, rank_few, rank_many
 from jobmart.operators.periods import calendar, year_on_year
 from jobmart.plans.model import Star
 
@@ -36,6 +36,18 @@ def other_than(column: str, values: Sequence[str]) -> Column:
     return F.isnull(column) | ~F.col(column).isin(*values)
 
 
+def busiest(counts: DataFrame, label: str, among: Column) -> str | None:
+    """From ``count_offers``, the eligible label with the most offers, and the smallest among equals."""
+    return counts.agg(F.min(F.when(among, F.struct(-F.col("nb_offres"), label)))[label]).first()[0]
+
+
+def with_total_row(counts: DataFrame, kind: str) -> DataFrame:
+    """Make sure that offer counts have the row whose ``kind`` is 'total', even if there is no offer at all."""
+    zero = small_frame(counts.sparkSession, [("total", 0)], f"{kind} string, nb_offres bigint")
+    keys = counts.drop("nb_offres").columns
+    return union_all([counts, zero]).groupBy(keys).agg(F.sum("nb_offres").alias("nb_offres"))
+
+
 def offers_by_city(spark: SparkSession, folder: str) -> DataFrame:
     """Offers per cleaned city, for the map."""
     return count_offers(Star(spark, folder).offers_with("ville"), "ville")
@@ -43,14 +55,14 @@ def offers_by_city(spark: SparkSession, folder: str) -> DataFrame:
 
 def offers_by_sector(spark: SparkSession, folder: str) -> DataFrame:
     """Offers per sector of the hiring company, with each sector's share and rank."""
-    ranked = rank_by_count(count_offers(Star(spark, folder).offers_with("secteur"), "secteur"), "nb_offres")
+    ranked = rank_few(count_offers(Star(spark, folder).offers_with("secteur"), "secteur"), "nb_offres")
     return ranked.selectExpr("secteur", "nb_offres", "nb_offres / total AS share", "rank")
 
 
 def offers_by_level(spark: SparkSession, folder: str) -> DataFrame:
     """Offers per job level for the funnel: without the irrelevant level, but with offers of unknown level."""
     offers = Star(spark, folder).offers_with("type_poste").where(other_than("type_poste", [IRRELEVANT_LEVEL]))
-    ranked = rank_by_count(count_offers(offers, "type_poste"), "nb_offres")
+    ranked = rank_few(count_offers(offers, "type_poste"), "nb_offres")
     return ranked.selectExpr("type_poste", "nb_offres", "nb_offres / largest AS share_of_first", "rank")
 
 
@@ -59,7 +71,7 @@ def offers_by_company(spark: SparkSession, folder: str, excluded: Sequence[str]
     star = Star(spark, folder)
     offers = star.offers.join(star.zone.read("d_entreprise"), "id_entreprise", "left")
     counts = count_offers(offers.where(other_than("nom_entreprise", excluded)), "nom_entreprise")
-    return rank_by_count(counts, "nb_offres").select("nom_entreprise", "nb_offres", "rank")
+    return rank_many(counts, "nb_offres").select("nom_entreprise", "nb_offres", "rank")
 
 
 def offer_details_drillthrough(spark: SparkSession, folder: str, company: str | None = None) -> DataFrame:
@@ -67,20 +79,15 @@ def offer_details_drillthrough(spark: SparkSession, folder: str, company: str |
     star = Star(spark, folder)
     names = star.zone.read("d_entreprise").select("id_entreprise", "nom_entreprise")
     if company is None:
-        named = star.offers.join(names.where(~is_blank("nom_entreprise")), "id_entreprise")
-        company = busiest(named, "nom_entreprise")
+        by_name = count_offers(star.offers.join(names, "id_entreprise", "left"), "nom_entreprise")
+        company = busiest(by_name, "nom_entreprise", among=~is_blank("nom_entreprise"))
     own = star.offers.join(names.where(F.col("nom_entreprise") == company), "id_entreprise", "left_semi")
     details = star.offers_with("type_poste", "ville", offers=star.cleaned(own, clean_offers))
     name = F.lit(company).cast("string").alias("nom_entreprise")
     listed = details.select("libelle_emploi", name, "type_poste", "ville", "date_posted").distinct()
     order = ["_title", "libelle_emploi", "date_posted", "ville", "type_poste"]
-    return number_rows(listed.withColumn("_title", fold("libelle_emploi")), order, "position").select("position", *listed.columns)
-
-
-def busiest(offers: DataFrame, label: str) -> str | None:
-    """The label with the most offers, the smallest among equals."""
-    top = count_offers(offers, label).orderBy(F.desc("nb_offres"), label).first()
-    return top and top[label]
+    numbered = number_rows(listed.withColumn("_title", fold("libelle_emploi")), order, "position")
+    return numbered.select("position", *listed.columns)
 
 
 def calendar_dimension(
@@ -108,14 +115,7 @@ def offers_calendar_drill(spark: SparkSession, folder: str) -> DataFrame:
     levels = {name: list(parts)[:depth] for depth, name in enumerate(["total", *parts])}
     offers = Star(spark, folder).offers_with("jour").withColumns({name: part("jour") for name, part in parts.items()})
     counts = count_distinct_by_sets(offers, "id_offre", levels, "niveau", "nb_offres")
-    shown = counts.where("niveau = 'total' OR annee IS NOT NULL")
-    return with_zero_rows(shown, "nb_offres", small_frame(spark, [("total",)], "niveau string"))
-
-
-def with_zero_rows(counts: DataFrame, count: str, groups: DataFrame) -> DataFrame:
-    """Make sure that some groups are in a report even if nothing falls into them. Their other keys are null."""
-    keys = [column for column in counts.columns if column != count]
-    return union_all([counts, groups.withColumn(count, F.lit(0))]).groupBy(keys).agg(F.sum(count).alias(count))
+    return with_total_row(counts.where("niveau = 'total' OR annee IS NOT NULL"), "niveau")
 
 
 def offers_growth_yearly(spark: SparkSession, folder: str) -> DataFrame:

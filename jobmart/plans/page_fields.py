@@ -1,4 +1,7 @@
-"""The fields of each kind of saved page in ``web_files``, as plain tables. A bad page gives nulls, never an error."""
+"""The fields of each kind of saved page, as plain tables. A bad page gives nulls, never an error.
+
+The folder holds the pages themselves, or the table ``web_files``.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,12 +10,12 @@ from jobmart.functions.page_layouts import COMPANY_PAGE, JOB_PAGE, PAGE_PATTERNS
 from jobmart.functions.paths import matches_glob
 from jobmart.operators.frames import spread
 from jobmart.operators.pages import field_columns, review_rows
-from jobmart.sources.zones import Zone
+from jobmart.sources.files import content_as_html, read_saved_pages
 
 
 def _pages(spark: SparkSession, folder: str, kind: str) -> DataFrame:
-    files = Zone(spark, folder).read("web_files")
-    return spread(files.where(matches_glob("file_name", PAGE_PATTERNS[kind])).select("file_name", "html"))
+    pages = read_saved_pages(spark, folder).where(matches_glob("file_name", PAGE_PATTERNS[kind]))
+    return content_as_html(spread(pages))
 
 
 def job_page_fields(spark: SparkSession, folder: str) -> DataFrame:

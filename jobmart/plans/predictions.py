@@ -1,20 +1,16 @@
-"""What the texts say about the values that the star lacks, and about the themes of the reviews.
+"""What the texts say about the values that the star lacks.
 
 Each prediction is returned for every row, next to the known value and the row's ``split``. The 'test' rows have a
 known value that the model has not seen, so comparing the two there measures how far predictions can be trusted.
 """
 
-from functools import partial
-
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobmart.functions.companies import DEFAULT_SECTOR_ID
 from jobmart.operators.cleaning import REVIEW_TEXTS, has_content
-from jobmart.operators.frames import concurrently, union_all
 from jobmart.operators.increments import latest_versions
-from jobmart.operators.text_models import classify, data_split, find_themes, regress, words_of
-from jobmart.operators.words import OPINIONS, split_words
+from jobmart.operators.text_models import classify, data_split, regress, words_of
 from jobmart.plans.model import Star
 from jobmart.sources.workspace import checkpoint
 
@@ -29,8 +25,9 @@ def offer_level_predict(spark: SparkSession, folder: str) -> DataFrame:
         "type_poste",
         words_of("libelle_emploi", "contenu").alias("words"),
     )
-    classified = classify(checkpoint(examples), "type_poste")
-    return classified.select("id_offre", "split", "type_poste", F.array_max("chances")["label"].alias("predicted"))
+    classified, levels = classify(checkpoint(examples), "type_poste")
+    likeliest = F.array_position("chances", F.array_max("chances")).cast("int")
+    return classified.withColumn("predicted", F.get(levels, likeliest - 1)).drop("chances")
 
 
 def review_note_predict(spark: SparkSession, folder: str) -> DataFrame:
@@ -40,7 +37,7 @@ def review_note_predict(spark: SparkSession, folder: str) -> DataFrame:
     examples = reviews.join(star.notes, "id_note", "left").select(
         "id_avis", data_split("id_avis", "note").alias("split"), "note", words_of(*REVIEW_TEXTS).alias("words")
     )
-    return regress(checkpoint(examples), "note").drop("words")
+    return regress(checkpoint(examples), "note")
 
 
 def company_sector_predict(spark: SparkSession, folder: str) -> DataFrame:
@@ -49,34 +46,18 @@ def company_sector_predict(spark: SparkSession, folder: str) -> DataFrame:
     Every offer is classified by itself and then votes with its chances, so no company's texts are ever gathered.
     """
     star = Star(spark, folder)
-    real_sectors = star.sectors.where(F.col("id_secteur") != DEFAULT_SECTOR_ID).selectExpr("id_secteur", "id_secteur AS known")
-    companies = star.companies.join(real_sectors, "id_secteur", "left").select(
-        "id_entreprise", data_split("id_entreprise", "known").alias("split"), F.col("known").alias("id_secteur")
+    real_sectors = star.sectors.select("id_secteur", F.nullif("id_secteur", F.lit(DEFAULT_SECTOR_ID)).alias("known"))
+    # The labels are attached first, so that the texts end up spread by offer and not by company.
+    labelled = star.offers.join(star.companies.withColumn("listed", F.lit(True)), "id_entreprise", "left")
+    labelled = labelled.join(real_sectors, "id_secteur", "left")
+    company = ["id_entreprise", "split", "id_secteur"]
+    offers = (
+        latest_versions(labelled, ["id_entreprise", "listed", "known", "contenu"])
+        .where("listed")
+        .select("id_entreprise", data_split("id_entreprise", "known"), "known", words_of("contenu"))
+        .toDF(*company, "words")
     )
-    offers = latest_versions(star.offers, ["id_entreprise", "contenu"]).join(companies, "id_entreprise")
-    classified = classify(checkpoint(offers.select(*companies.columns, words_of("contenu").alias("words"))), "id_secteur")
-    votes = classified.select(*companies.columns, F.inline_outer("chances"))
-    totals = votes.groupBy(*companies.columns, "label").agg(F.sum("chance").alias("votes"))
-    return totals.groupBy(companies.columns).agg(F.max(F.struct("votes", "label"))["label"].alias("predicted"))
-
-
-def review_themes(spark: SparkSession, folder: str, themes: int = 8, words_per_theme: int = 6) -> DataFrame:
-    """The recurring themes of the pros and of the cons, and how much each weighs in each sector.
-
-    One row per ``colonne``, ``theme`` and ``secteur``. ``mots`` names the theme by its most telling words,
-    ``nb_avis`` counts the sector's reviews with such a text, and ``poids`` is the theme's mean share of those texts.
-    ``indice`` compares that with the theme's share over all sectors: above 1, the sector raises it more than most.
-    """
-    star = Star(spark, folder)
-    reviews = checkpoint(star.reduced_opinions().join(star.company_sectors, "id_entreprise", "left"))
-
-    def weights(column: str) -> DataFrame:
-        texts = reviews.where(F.col(column) != "").select("secteur", split_words(column).alias("words"))
-        shares = find_themes(texts, ["secteur"], themes, words_per_theme)
-        by_sector = shares.groupBy(F.lit(column).alias("colonne"), "theme", "mots", "secteur")
-        return by_sector.agg(F.count("*").alias("nb_avis"), F.avg("share").alias("poids"))
-
-    same_theme = Window.partitionBy("colonne", "theme")
-    overall = F.sum(F.expr("nb_avis * poids")).over(same_theme) / F.sum("nb_avis").over(same_theme)
-    found = union_all(concurrently(spark, *(partial(weights, column) for column in OPINIONS)))
-    return found.withColumn("indice", F.try_divide("poids", overall))
+    classified, sectors = classify(checkpoint(offers), "id_secteur")
+    votes = classified.select(*company, F.posexplode_outer("chances").alias("index", "chance"))
+    totals = votes.groupBy(*company, "index").agg(F.sum("chance").alias("votes"))
+    return totals.groupBy(company).agg(F.get(sectors, F.max(F.struct("votes", "index"))["index"]).alias("predicted"))

@@ -13,7 +13,7 @@ from jobmart.operators.ratings import with_score_stars
 from jobmart.operators.resolution import find_clusters, remap_companies, survivors, with_match_keys
 from jobmart.operators.similar_names import DEFAULT_THRESHOLD
 from jobmart.operators.words import reduce_opinions
-from jobmart.plans.model import Star
+from jobmart.plans.model import Star, stop_words_of
 from jobmart.schemas import DIMENSION_KEYS, LINKS, STAR_KEYS, column_types
 from jobmart.sources.workspace import run_folder
 from jobmart.sources.zones import Zone, new_release
@@ -35,8 +35,7 @@ def production_zone_publish(
 ) -> DataFrame:
     """Clean the raw star, merge similar companies and publish the seven tables. Returns a row about each."""
     raw = Zone(spark, folder)
-    raw.table("stop_words").require_columns(["mot"])
-    return publish(raw, raw.read("stop_words"), output or run_folder(spark, "production"), threshold)
+    return publish(raw, stop_words_of(raw), output or run_folder(spark, "production"), threshold)
 
 
 def publish(
@@ -47,54 +46,49 @@ def publish(
     default_sector_id: int = DEFAULT_SECTOR_ID,
     label: str = "",
 ) -> DataFrame:
+    """Write the production release of a raw star, and describe its tables."""
     spark = raw.spark
     needed = {name: [column for column in column_types(name) if column != "date_ingestion"] for name in STAR_KEYS}
     concurrently(spark, *(partial(raw.table(name).require_columns, columns) for name, columns in needed.items()))
-    companies = cleaning.clean_companies(raw.read("d_entreprise"), default_sector_id)
-
-    with new_release(spark, location, label, cleaned=True) as release:
-
-        def add_lookup(name: str, clean=lambda rows: rows) -> tuple:
-            rows = raw.read(name)
-            return name, rows.count(), release.add(name, clean(rows)).count(), 0, None
-
-        def add_companies(name: str) -> tuple:
-            written = release.add(name, survivors(with_match_keys(companies), clusters)).count()
-            return name, raw.read(name).count(), written, 0, written
+    given = {name: raw.read(name) for name in STAR_KEYS}
+    companies = cleaning.clean_companies(given["d_entreprise"], default_sector_id)
+    lookups = {
+        "d_ville": cleaning.clean_places(given["d_ville"]),
+        "d_secteur": cleaning.with_default_sector(given["d_secteur"], default_sector_id),
+        "d_type_poste": given["d_type_poste"],
+        "d_note": given["d_note"],
+    }
+    sizes = union_all(rows.selectExpr(f"'{name}' AS name", "count(*)") for name, rows in given.items())
 
-        def add_fact(name: str, clean) -> tuple:
-            rows = raw.read(name)
-            return name, rows.count(), *_add_remapped(release, name, clean(spread(rows)), clusters)
+    def clean_facts() -> dict[str, DataFrame]:
+        reviews = reduce_opinions(cleaning.clean_reviews(spread(given["f_avis"])), stop_words)
+        return {"f_avis": reviews, "f_offres": cleaning.clean_offers(spread(given["f_offres"]))}
 
-        clusters, *described = concurrently(
-            spark,
-            partial(find_clusters, companies, threshold),
-            partial(add_lookup, "d_ville", cleaning.clean_places),
-            partial(add_lookup, "d_secteur", partial(cleaning.with_default_sector, default_sector_id=default_sector_id)),
-            partial(add_lookup, "d_type_poste"),
-            partial(add_lookup, "d_note"),
-        )
-        described += concurrently(
+    with new_release(spark, location, label, cleaned=True) as release:
+        small_writes = (partial(release.add, *table) for table in lookups.items())
+        matching = partial(find_clusters, companies, threshold)
+        clusters, facts, rows_read, *_ = concurrently(spark, matching, clean_facts, sizes.collect, *small_writes)
+        *fact_figures, _ = concurrently(
             spark,
-            partial(add_companies, "d_entreprise"),
-            partial(add_fact, "f_offres", cleaning.clean_offers),
-            partial(add_fact, "f_avis", lambda reviews: reduce_opinions(cleaning.clean_reviews(reviews), stop_words)),
+            *(partial(_add_remapped, release, name, fact, clusters) for name, fact in facts.items()),
+            partial(release.add, "d_entreprise", survivors(with_match_keys(companies), clusters)),
         )
-        release.counts = {name: written for name, _, written, *_ in described}
+    figures = dict(zip(facts, fact_figures)) | {"d_entreprise": (0, release.counts["d_entreprise"])}
+    described = [(name, read, release.counts[name], *figures.get(name, (0, None))) for name, read in rows_read]
     schema = "table_name string, rows_read bigint, rows_written bigint, n_remapped bigint, n_companies bigint"
     return small_frame(spark, described, schema)
 
 
-def _add_remapped(release: Zone, name: str, fact: DataFrame, clusters: DataFrame) -> tuple[int, int, int]:
-    """Write a fact with merged companies and check it as stored. Returns its rows, remapped rows and companies."""
+def _add_remapped(release: Zone, name: str, fact: DataFrame, clusters: DataFrame) -> tuple[int, int]:
+    """Write a fact with merged companies and check it as stored. Counts its remapped rows and its companies."""
     seen = Observation()
     remapped = remap_companies(fact, clusters).observe(seen, F.count_if("replaced").alias("replaced"))
-    by_company = release.add(name, remapped.select(fact.columns)).groupBy("id_entreprise").count()
-    checked = by_company.join(clusters.select("id_entreprise", "removed"), "id_entreprise", "left")
-    rows, companies, stale = checked.selectExpr("sum(count)", "count(id_entreprise)", "count_if(removed)").first()
+    used = release.add(name, remapped.select(fact.columns)).select("id_entreprise").distinct()
+    checked = used.join(clusters.select("id_entreprise", "removed"), "id_entreprise", "left")
+    companies, stale = checked.selectExpr("count(id_entreprise)", "count_if(removed)").first()
     if stale:
         raise IntegrityError(f"{name} still points to {stale} removed companies")
-    return rows or 0, seen.get["replaced"], companies
+    return seen.get["replaced"], companies
 
 
 def semantic_model_refresh(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -120,7 +114,8 @@ def semantic_model_refresh(spark: SparkSession, folder: str, output: str | None
             raise IntegrityError(f"the dimensions behind {', '.join(sorted(repeated))} have repeated keys")
     names = [".".join(relationship) for relationship in RELATIONSHIPS]
     figures = [found[name][:-1] if name in found else (name, 0, 0, 0, 0) for name in names]
-    return small_frame(spark, figures, "relationship string, n_rows bigint, n_null bigint, n_unmatched bigint, n_unused bigint")
+    schema = "relationship string, n_rows bigint, n_null bigint, n_unmatched bigint, n_unused bigint"
+    return small_frame(spark, figures, schema)
 
 
 def _relationship_figures(model: Zone) -> DataFrame:

@@ -4,20 +4,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobmart.functions.dates import parse_utc_timestamp, utc_day
+from jobmart.functions.page_layouts import PAGE_PATTERNS
 from jobmart.functions.paths import base_name, matches_glob
 from jobmart.functions.text import NULL_WORD, UNKNOWN_WORDS, is_blank
 from jobmart.operators.frames import one_row_each, spread, union_all
 from jobmart.operators.pages import field_rows
-from jobmart.functions.page_layouts import PAGE_PATTERNS
 from jobmart.schemas import DIMENSION_KEYS, FACT_KEYS, LINKS, column_types
-from jobmart.sources.landing_zone import ROUTES, ledger_values
+from jobmart.sources.files import read_saved_pages
+from jobmart.sources.landing_zone import ROUTES, LandingZone, ledger_values
 from jobmart.sources.zones import Zone
 
 
-def landing_ledger_audit(spark: SparkSession, folder: str) -> DataFrame:
-    """Reconcile the source files with the ledger: each is gone, repeated, landed, interrupted, pending or ignored."""
-    zone = Zone(spark, folder)
-    ledger = zone.read("metadata_technique")
+def landing_ledger_audit(spark: SparkSession, folder: str, lake: str | None = None) -> DataFrame:
+    """Reconcile the source files with the ledger: each is gone, repeated, landed, interrupted, pending or ignored.
+
+    The ledger is that of the landing zone below ``lake``, or else the table ``metadata_technique`` in the folder.
+    """
+    ledger = LandingZone(spark, lake).ledger.read() if lake else Zone(spark, folder).read("metadata_technique")
+    sources = ledger_values(ledger, "fichier_source")
     landings = ledger_values(ledger, "fichier_cible").join(ledger_values(ledger, "date_ingestion"), "object_id", "left")
     targets = landings.groupBy("fichier_cible").agg(
         F.count("*").alias("landings"), F.max(parse_utc_timestamp("date_ingestion")).alias("ingestion")
@@ -25,8 +29,8 @@ def landing_ledger_audit(spark: SparkSession, folder: str) -> DataFrame:
     mentions = union_all(
         [
             targets.select(base_name("fichier_cible").alias("file_name"), "landings", "ingestion"),
-            ledger_values(ledger, "fichier_source").select(base_name("fichier_source").alias("file_name"), F.lit(1).alias("begun")),
-            zone.read("web_files").select("file_name", F.lit(1).alias("present")),
+            sources.select(base_name("fichier_source").alias("file_name"), F.lit(1).alias("begun")),
+            read_saved_pages(spark, folder).select("file_name", F.lit(1).alias("present")),
         ]
     )
     has_route = F.array_contains(F.array(*(matches_glob("file_name", pattern) for pattern in ROUTES)), True)
@@ -66,7 +70,7 @@ def star_orphan_keys(spark: SparkSession, folder: str) -> DataFrame:
     def orphans(fact: str, dimension: str) -> DataFrame:
         key = DIMENSION_KEYS[dimension]
         dangling = zone.read(fact).where(F.isnotnull(key)).join(zone.read(dimension), key, "left_anti")
-        return dangling.selectExpr(f"'{fact}.{key}' AS relationship", f"{key} AS missing_id", f"{FACT_KEYS[fact]} AS id")
+        return dangling.select(F.lit(f"{fact}.{key}"), key, FACT_KEYS[fact]).toDF("relationship", "missing_id", "id")
 
     return (
         union_all(orphans(fact, dimension) for fact in FACT_KEYS for dimension in LINKS[fact])
@@ -84,6 +88,7 @@ def missing_value_profile(spark: SparkSession, folder: str) -> DataFrame:
     def counts(column: str) -> dict:
         word = F.get(column, 0)
         return {
+            "n_rows": F.count("*"),
             "n_null": F.count_if(F.isnull(column)),
             "n_blank": F.count_if(word == ""),
             "n_null_word": F.count_if(word == NULL_WORD),
@@ -93,8 +98,7 @@ def missing_value_profile(spark: SparkSession, folder: str) -> DataFrame:
     def profile(table: str) -> DataFrame:
         columns = [column for column, data_type in column_types(table).items() if data_type == "string"]
         words = zone.read(table).select([F.regexp_extract_all(column, lone_word).alias(column) for column in columns])
-        shared = {"table_name": F.lit(table)}
-        variants = (shared | {"column_name": F.lit(column), "n_rows": F.count("*")} | counts(column) for column in columns)
+        variants = ({"table_name": F.lit(table), "column_name": F.lit(column)} | counts(column) for column in columns)
         return words.select(one_row_each(*variants))
 
     profiles = union_all(map(profile, ("f_offres", "f_avis", "d_entreprise", "d_ville")))

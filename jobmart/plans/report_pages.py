@@ -18,7 +18,7 @@ from jobmart.plans.offer_reports import (
     busiest,
     count_offers,
     other_than,
-    with_zero_rows,
+    with_total_row,
 )
 from jobmart.sources.workspace import stage
 
@@ -45,26 +45,35 @@ def slicer_values(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def offers_page_report(
-    spark: SparkSession, folder: str, sectors: Sequence[str] | None = None, levels: Sequence[str] = ("Premier emploi",)
+    spark: SparkSession,
+    folder: str,
+    sectors: Sequence[str] | None = None,
+    levels: Sequence[str] = ("Premier emploi",),
+    cities: Sequence[str] = (),
+    years: Sequence[int] = (),
 ) -> DataFrame:
     """The offers page: the total, and offers by city, level, year and month.
 
     The page opens on first jobs in the sector with the most offers, which is what ``sectors=None`` selects.
+    ``cities`` and ``years`` stand for clicks on the map and on the bars, which filter the other visuals.
     """
     star = Star(spark, folder)
     if sectors is None:
-        sectors = [busiest(star.offers_with("secteur").where(F.col("secteur") != DEFAULT_SECTOR), "secteur")]
-    offers = star.offers_with("jour", "type_poste", "ville", "secteur")
+        by_sector = count_offers(star.offers_with("secteur"), "secteur")
+        sectors = [busiest(by_sector, "secteur", among=F.col("secteur") != DEFAULT_SECTOR)]
+    offers = star.offers_with("jour", "type_poste", "ville", "secteur").withColumn("annee", F.year("jour"))
+    for column, values in {"secteur": sectors, "type_poste": levels, "ville": cities, "annee": years}.items():
+        offers = offers.where(_selected(column, values))
     labels = {
         "total": F.lit(None),
         "ville": F.col("ville"),
         "type_poste": F.col("type_poste"),
-        "annee": F.year("jour"),
+        "annee": F.col("annee"),
         "mois": month_name(F.month("jour")),
     }
     visuals = one_row_each(*({"visual": F.lit(name), "label": label.cast("string")} for name, label in labels.items()))
-    shown = offers.where(_selected("secteur", sectors) & _selected("type_poste", levels)).select("id_offre", visuals)
-    return with_zero_rows(count_offers(shown, "visual", "label"), "nb_offres", small_frame(spark, [("total",)], "visual string"))
+    counts = count_offers(offers.select("id_offre", visuals), "visual", "label")
+    return with_total_row(counts, "visual")
 
 
 def company_page_report(
@@ -76,11 +85,12 @@ def company_page_report(
     chosen = rated.where(_selected("etoiles", stars) & _selected("secteur", sectors))
     companies = stage(chosen.select("id_entreprise", "nom_entreprise", "categorie"))
     offers = star.offers.join(companies.where(other_than("nom_entreprise", PLACEHOLDER_NAMES)), "id_entreprise")
+    reviews = star.reviews.join(companies, "id_entreprise", "left_semi")
     visuals = [
         companies.agg(F.lit("entreprises"), F.lit(None).cast("string"), F.count("*")),
         companies.where(F.col("categorie") != UNKNOWN).groupBy(F.lit("categorie"), "categorie").count(),
         count_offers(offers, F.lit("offres"), "nom_entreprise"),
-        commonest_words(star.opinion_words(companies), ["colonne"]).drop("position"),
+        commonest_words(star.opinion_words(reviews), ["colonne"]).drop("position"),
     ]
     return union_all(visual.toDF("visual", "label", "n") for visual in visuals)
 

@@ -8,7 +8,9 @@ WITH stored AS (
 SELECT *, false AS is_new FROM stored
 UNION ALL
 SELECT dimension,
-    greatest(coalesce(last_id, 0), if(dimension = 'd_secteur', 42, NULL)) + row_number() OVER (PARTITION BY dimension ORDER BY id),
+    greatest(coalesce(last_id, 0), if(dimension = 'd_secteur', 42, NULL))
+        + row_number() OVER (PARTITION BY dimension ORDER BY id),
     label, true
 FROM label_dimensions_build batch LEFT JOIN last_ids USING (dimension)
-WHERE NOT EXISTS (SELECT 1 FROM stored WHERE stored.dimension = batch.dimension AND trim(stored.label, $SPACES) = batch.label)
+WHERE NOT EXISTS (SELECT 1 FROM stored WHERE stored.dimension = batch.dimension
+    AND trim(stored.label, $SPACES) = batch.label)

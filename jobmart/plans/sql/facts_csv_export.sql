@@ -12,6 +12,7 @@ WITH facts AS (
     FROM reviews_clean
 )
 SELECT fact, fact_id, array_to_string(list_transform(fields, lambda field:
-    CASE WHEN field IS NULL THEN 'NULL' WHEN contains(field, '"') THEN '"' || replace(field, '"', '""') || '"' ELSE field END
+    CASE WHEN field IS NULL THEN 'NULL' WHEN contains(field, '"') THEN '"' || replace(field, '"', '""') || '"'
+        ELSE field END
 ), ',') AS line
 FROM facts

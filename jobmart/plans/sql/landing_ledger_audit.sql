@@ -3,11 +3,13 @@ WITH ledger AS (
 ), landings AS (
     SELECT target.file_name, count(*) AS landings, count(DISTINCT target.valeur) AS paths,
         max(try_strptime(moment.valeur, '%Y-%m-%d %H:%M:%S')) AS last_ingestion
-    FROM ledger target LEFT JOIN ledger moment ON moment.object_id = target.object_id AND moment.colonne = 'date_ingestion'
+    FROM ledger target LEFT JOIN ledger moment ON moment.object_id = target.object_id
+        AND moment.colonne = 'date_ingestion'
         AND regexp_full_match(moment.valeur, '\d{4}-\d\d-\d\d \d\d:\d\d:\d\d')
     WHERE target.colonne = 'fichier_cible' GROUP BY ALL
 ), names AS (
-    SELECT file_name FROM web_files UNION SELECT file_name FROM ledger WHERE colonne IN ('fichier_source', 'fichier_cible')
+    SELECT file_name FROM web_files UNION SELECT file_name
+    FROM ledger WHERE colonne IN ('fichier_source', 'fichier_cible')
 )
 SELECT file_name,
     CASE WHEN file_name NOT IN (SELECT file_name FROM web_files) THEN 'gone'

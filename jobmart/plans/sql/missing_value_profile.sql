@@ -7,7 +7,8 @@ WITH text_columns(table_name, names) AS (
     SELECT name, text FROM f_offres UNPIVOT INCLUDE NULLS (text FOR name IN (libelle_emploi, contenu, date_posted))
     UNION ALL SELECT name, text
     FROM f_avis UNPIVOT INCLUDE NULLS (text FOR name IN (date_publication, contenu_avis, inconvenient, avantage))
-    UNION ALL SELECT name, text FROM d_entreprise UNPIVOT INCLUDE NULLS (text FOR name IN (id_secteur, nom_entreprise, taille))
+    UNION ALL SELECT name, text
+    FROM d_entreprise UNPIVOT INCLUDE NULLS (text FOR name IN (id_secteur, nom_entreprise, taille))
     UNION ALL SELECT 'ville', ville FROM d_ville
 )
 SELECT table_name, column_name, count(name) AS n_rows, count(name) - count(text) AS n_null,

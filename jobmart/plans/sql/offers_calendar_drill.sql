@@ -1,5 +1,6 @@
 WITH days AS (
-    SELECT id_offre, year(jour)::INT AS annee, quarter(jour)::INT AS trimestre, month(jour)::INT AS mois, day(jour)::INT AS jour
+    SELECT id_offre, year(jour)::INT AS annee, quarter(jour)::INT AS trimestre, month(jour)::INT AS mois,
+        day(jour)::INT AS jour
     FROM offer_days WHERE jour IS NOT NULL
 )
 SELECT ['jour', 'mois', 'trimestre', 'annee'][1 + bit_count(grouping(trimestre, mois, jour))] AS niveau,

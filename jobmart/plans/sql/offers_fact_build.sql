@@ -6,7 +6,8 @@ WITH offers AS (
 )
 SELECT row_number() OVER (ORDER BY place) AS id_offre,
     coalesce(
-        (SELECT max(latest) FROM companies c WHERE c.nom_entreprise = employer AND c.taille IS NOT DISTINCT FROM offers.taille),
+        (SELECT max(latest) FROM companies c WHERE c.nom_entreprise = employer
+            AND c.taille IS NOT DISTINCT FROM offers.taille),
         (SELECT arg_min(latest, id_entreprise) FROM companies c WHERE c.nom_entreprise = employer)
     ) AS id_entreprise,
     (SELECT id FROM label_dimensions_build WHERE dimension = 'd_ville' AND label = ville) AS id_ville,

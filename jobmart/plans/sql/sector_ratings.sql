@@ -5,5 +5,6 @@ WITH reviews AS (
 ), scores AS (
     SELECT secteur, avg(note) AS avg_note FROM (SELECT DISTINCT secteur, id_note, note FROM reviews) GROUP BY ALL
 )
-SELECT secteur, count(id_avis) AS nb_avis, avg_note, avg(note) AS avg_note_ponderee, avg(avg_note) OVER () AS avg_note_secteur
+SELECT secteur, count(id_avis) AS nb_avis, avg_note, avg(note) AS avg_note_ponderee,
+    avg(avg_note) OVER () AS avg_note_secteur
 FROM reviews JOIN scores USING (secteur) GROUP BY secteur, avg_note

@@ -13,7 +13,8 @@ WITH relationships(relationship, dimension) AS (
     SELECT 'f_avis.' || unnest(['id_entreprise', 'id_note', 'date_publication']),
         unnest([id_entreprise::VARCHAR, id_note::VARCHAR, date_publication::VARCHAR]) FROM reviews_clean
     UNION ALL SELECT 'f_offres.' || unnest(['id_entreprise', 'id_ville', 'id_type_poste', 'date_posted']),
-        unnest([id_entreprise::VARCHAR, id_ville::VARCHAR, id_type_poste::VARCHAR, date_posted::VARCHAR]) FROM offers_clean
+        unnest([id_entreprise::VARCHAR, id_ville::VARCHAR, id_type_poste::VARCHAR, date_posted::VARCHAR])
+        FROM offers_clean
     UNION ALL SELECT 'd_entreprise.id_secteur', id_secteur FROM company_dimension_clean
 ), offered AS (
     SELECT relationship, id FROM relationships JOIN members USING (dimension)
@@ -21,6 +22,8 @@ WITH relationships(relationship, dimension) AS (
 SELECT relationship,
     (SELECT count(*) FROM uses WHERE relationship = r.relationship) AS n_rows,
     (SELECT count(*) FROM uses WHERE relationship = r.relationship AND id IS NULL) AS n_null,
-    (SELECT count(id) FROM uses ANTI JOIN offered USING (relationship, id) WHERE relationship = r.relationship) AS n_unmatched,
-    (SELECT count(*) FROM offered ANTI JOIN uses USING (relationship, id) WHERE relationship = r.relationship) AS n_unused
+    (SELECT count(id) FROM uses ANTI JOIN offered USING (relationship, id)
+        WHERE relationship = r.relationship) AS n_unmatched,
+    (SELECT count(*) FROM offered ANTI JOIN uses USING (relationship, id)
+        WHERE relationship = r.relationship) AS n_unused
 FROM relationships r

@@ -5,4 +5,5 @@ WITH choices(slicer, value) AS (
     WHERE type_poste IN ('Confirmé', 'Manager', 'Premier emploi', 'Stagiaire')
     UNION SELECT 'etoiles', etoiles FROM company_ratings
 )
-SELECT *, row_number() OVER (PARTITION BY slicer ORDER BY strip_accents(lower(value)), value)::INT AS position FROM choices
+SELECT *, row_number() OVER (PARTITION BY slicer ORDER BY strip_accents(lower(value)), value)::INT AS position
+FROM choices

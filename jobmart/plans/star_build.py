@@ -22,12 +22,19 @@ def _metadata(spark: SparkSession, folder: str) -> DataFrame:
     return Zone(spark, folder).read("metadata_descriptives")
 
 
-def star_schema_build(spark: SparkSession, folder: str, output: str | None = None, label: str = "") -> DataFrame:
+def star_schema_build(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Build the five dimensions and two facts and write them as one release. Returns a row about each table.
 
     The same metadata always gives the same ids, in whatever order its rows are stored.
     """
-    records = stage(with_reviews(pivot_records(_metadata(spark, folder))))
+    tables = build_star(_metadata(spark, folder), output or run_folder(spark, "star"))
+    return union_all(_describe(name, rows) for name, rows in tables.items())
+
+
+def build_star(metadata: DataFrame, location: str, label: str = "") -> dict[str, DataFrame]:
+    """Write the raw star's release and return its tables."""
+    spark = metadata.sparkSession
+    records = stage(with_reviews(pivot_records(metadata)))
     builders = (dimensions.label_members, dimensions.note_dimension, dimensions.company_members)
     labels, notes, companies, offers, reviews = concurrently(
         spark, *(partial(build, records) for build in (*builders, facts.number_offers, facts.number_reviews))
@@ -35,7 +42,7 @@ def star_schema_build(spark: SparkSession, folder: str, output: str | None = Non
     built = {name: label_dimension(labels, name) for name in LABEL_COLUMNS}
     built |= {"d_note": notes, "d_entreprise": dimensions.company_dimension(companies, built["d_secteur"])}
 
-    with new_release(spark, output or run_folder(spark, "star"), label) as star:
+    with new_release(spark, location, label) as star:
         # The facts are joined with the dimensions as stored, whose real sizes tell Spark what it may broadcast.
         stored = dict(zip(built, concurrently(spark, *(partial(star.add, *table) for table in built.items()))))
         companies, cities, levels = stored["d_entreprise"], stored["d_ville"], stored["d_type_poste"]
@@ -44,7 +51,7 @@ def star_schema_build(spark: SparkSession, folder: str, output: str | None = Non
             lambda: star.add("f_offres", facts.offer_fact(offers, records, companies, cities, levels)),
             lambda: star.add("f_avis", facts.review_fact(reviews, records, companies, stored["d_note"])),
         )
-    return union_all(_describe(name, rows) for name, rows in stored.items())
+    return stored
 
 
 def _describe(name: str, rows: DataFrame) -> DataFrame:
@@ -90,7 +97,8 @@ def company_dimension_build(spark: SparkSession, folder: str) -> DataFrame:
 
 def offers_fact_build(spark: SparkSession, folder: str) -> DataFrame:
     """The offer fact, with company, place and level resolved to their keys."""
-    records = stage(pivot_records(_metadata(spark, folder), [name for name in RECORD_FIELDS if name not in NOTE_FIELDS]))
+    fields = [field for field in RECORD_FIELDS if field not in NOTE_FIELDS]
+    records = stage(pivot_records(_metadata(spark, folder), fields))
     builders = (facts.number_offers, dimensions.company_members, dimensions.label_members)
     offers, companies, labels = concurrently(spark, *(partial(build, records) for build in builders))
     cities, levels = label_dimension(labels, "d_ville"), label_dimension(labels, "d_type_poste")
@@ -110,7 +118,8 @@ def company_headquarters(spark: SparkSession, folder: str) -> DataFrame:
     """Each company's head office city and country, from the latest of its company pages that gives a place."""
     pages = pivot_records(_metadata(spark, folder), ["nom_entreprise", "ville"], COMPANY_PAGE, keep_empty=False)
     latest = F.expr("max_by(ville, object_id) FILTER (WHERE ville IS NOT NULL) AS ville")
-    places = pages.where(F.isnotnull("nom_entreprise")).groupBy("nom_entreprise").agg(latest, F.count("*").alias("n_pages"))
+    named = pages.where(F.isnotnull("nom_entreprise"))
+    places = named.groupBy("nom_entreprise").agg(latest, F.count("*").alias("n_pages"))
     return clean_places(places).selectExpr("nom_entreprise", "ville AS siege_social", "pays", "n_pages")
 
 

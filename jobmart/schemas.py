@@ -40,6 +40,11 @@ LINKS = {
 }
 
 
+def column_names(schema: str) -> list[str]:
+    """The names in a flat schema like 'id bigint, label string'."""
+    return [column.split()[0] for column in schema.split(",")]
+
+
 def column_types(table: str) -> dict[str, str]:
     """The declared columns of a table, in order, with their types."""
     return dict(column.split() for column in SCHEMAS[table].split(","))

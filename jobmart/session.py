@@ -15,6 +15,10 @@ SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the call site of every column expression makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A run through the lake generates far more than the default hundred classes, and would compile them repeatedly.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # No job adds jars of its own, and with isolation each stream would compile its code anew.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 

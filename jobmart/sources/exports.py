@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from jobmart.functions.text import NULL_WORD, Text
 from jobmart.operators.frames import union_all
-from jobmart.operators.numbering import ROW_INDEX_BITS
+from jobmart.operators.numbering import index_in_partition
 from jobmart.sources.tables import FileFormat, Table
 
 METADATA_HEADER = "OBJECT_ID;TYPE_FICHIER;colonne;valeur"
@@ -45,6 +45,6 @@ def export_lines(rows: DataFrame, location: str, header: str, order: Sequence[st
     # A row without a line sorts first and gives even an empty export its header.
     rows = union_all([spark.range(1, numPartitions=1).drop("id"), rows])
     rows = rows.orderBy(*order) if order else rows
-    opens_file = F.monotonically_increasing_id() % (1 << ROW_INDEX_BITS) == 0
+    opens_file = index_in_partition() == 0
     text = rows.select(F.concat_ws("\n", F.when(opens_file, header), "line").alias("line"))
     return Table(spark, location, file_format=TEXT).replace(text).where(F.col("line") != header)

@@ -1,18 +1,19 @@
 """Files as rows, whether they lie in a folder or are packed into a table of paths and contents."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 
 from jobmart.functions.paths import base_name
+from jobmart.functions.text import decode_utf8
 from jobmart.operators.frames import small_frame
-from jobmart.operators.numbering import ROW_INDEX_BITS
+from jobmart.operators.numbering import index_in_partition
 from jobmart.sources import filesystem
 from jobmart.sources.tables import MissingTableError
 from jobmart.sources.workspace import checkpoint
 from jobmart.sources.zones import Zone
 
 
-def _folder_reader(spark: SparkSession, name_pattern: str):
+def _folder_reader(spark: SparkSession, name_pattern: str) -> DataFrameReader:
     return spark.read.options(pathGlobFilter=name_pattern, recursiveFileLookup=True)
 
 
@@ -53,12 +54,13 @@ def _lines_in_splits(spark: SparkSession, folder: str, name: str, lone_cr_ends_l
     """A line's number is its place in its split plus the number of lines in the file's earlier splits."""
     text = _folder_reader(spark, name).text(filesystem.literal(folder), lineSep=None if lone_cr_ends_line else "\n")
     line = F.col("value").cast("binary")
+    without_cr = F.when(F.endswith(line, F.lit(b"\r")), F.substring(line, 1, F.length(line) - 1)).otherwise(line)
     lines = checkpoint(
         text.select(
             _below(spark, folder, F.col("_metadata.file_path")).alias("file_path"),
             F.col("_metadata.file_block_start").alias("split"),
-            (F.monotonically_increasing_id() % (1 << ROW_INDEX_BITS)).alias("index"),
-            F.when(F.endswith(line, F.lit(b"\r")), F.substring(line, 1, F.length(line) - 1)).otherwise(line).alias("line"),
+            index_in_partition().alias("index"),
+            without_cr.alias("line"),
         )
     )
     splits = lines.groupBy("file_path", "split").agg(F.count("*").alias("size"), F.max("index").alias("last"))
@@ -81,8 +83,8 @@ def read_saved_pages(spark: SparkSession, folder: str) -> DataFrame:
     filled = files.select(base_name("path").alias("file_name"), "content")
     # Spark lists empty files but gives them no row, and an empty page is a page too.
     listed = small_frame(spark, [(path,) for path in files.inputFiles()], "path string")
-    empty = listed.select(_below(spark, folder, F.col("path")).alias("file_name")).join(filled, "file_name", "left_anti")
-    return filled.union(empty.withColumn("content", F.lit(b"")))
+    names = listed.select(_below(spark, folder, F.col("path")).alias("file_name"))
+    return filled.union(names.join(filled, "file_name", "left_anti").withColumn("content", F.lit(b"")))
 
 
 def html_as_content(web_files: DataFrame) -> DataFrame:
@@ -91,4 +93,4 @@ def html_as_content(web_files: DataFrame) -> DataFrame:
 
 def content_as_html(pages: DataFrame) -> DataFrame:
     """Decode ``content`` as UTF-8, with U+FFFD for bytes that are not."""
-    return pages.withColumn("html", F.make_valid_utf8(F.col("content").cast("string"))).drop("content")
+    return pages.withColumn("html", decode_utf8("content")).drop("content")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from jobmart.functions.dates import parse_french_day
 from jobmart.functions.numbers import cast_match, parse_id
-from jobmart.functions.text import Text, null_if_missing, or_empty, trim
+from jobmart.functions.text import NULL_WORD, Text, decode_utf8, decode_windows_1252, null_if_missing, or_empty, trim
 
 METADATA_FIELDS = ("object_id", "type_fichier", "colonne", "valeur")
 
@@ -31,22 +31,14 @@ REVIEW_FIELDS = ("id_avis", "id_note", "date_publication", "inconvenient", "avan
 CONTENT_NAMES = ("contenu_avis", "contenu", "texte", "contenu_avis_fr")
 CONTENT_HINTS = "conten|avis|texte"
 
+_ESCAPED_RECORD = r"(?s)(?:[^\r\n\\]++|\\.?+)++"
+_ESCAPED_FIELDS = r"(?s)^([0-9]{1,18});((?:[^;\\]++|\\.)*+);((?:[^;\\]++|\\.)*+);(.*)"
+
 _QUOTED = r'(?:[^"]++|"")*+'
 _FIELD = rf'(?:"{_QUOTED}"?+)?+[^,\r\n]*+'
 _RECORD = rf"(?=[^\r\n]){_FIELD}(?:,{_FIELD})*+"
 
 
-def decode_utf8(content: Text) -> Column:
-    """Each stray byte or cut-short sequence becomes one U+FFFD."""
-    return F.make_valid_utf8(F.concat(content).cast("string"))
-
-
-def decode_windows_1252(content: Text) -> Column:
-    """The code page is Latin-1, which Spark knows, but for 32 bytes. Undefined ones become U+FFFD."""
-    differing = bytes(range(0x80, 0xA0))
-    return F.translate(F.decode(content, "ISO-8859-1"), differing.decode("latin-1"), differing.decode("cp1252", "replace"))
-
-
 def metadata_rows(lines: DataFrame) -> DataFrame:
     """Descriptive metadata lines cut at their first three semicolons. No line is rejected; short ones are padded."""
     text = lines.withColumn("text", decode_utf8("line")).where(F.rlike("text", F.lit(r"(?U)\S")))
@@ -56,6 +48,21 @@ def metadata_rows(lines: DataFrame) -> DataFrame:
     return parsed.select("file_path", "line_no", *METADATA_FIELDS, well_formed.alias("well_formed"))
 
 
+def metadata_records(files: DataFrame) -> DataFrame:
+    """Descriptive metadata files cut at the line ends and semicolons that no backslash escapes, with escapes undone.
+
+    A ``record`` is ``well_formed`` if it has all four fields and a numeric id. Further semicolons belong to the value.
+    """
+    records = F.regexp_extract_all(decode_utf8("file_bytes"), F.lit(_ESCAPED_RECORD), 0)
+    fields = {
+        name: F.regexp_replace(F.regexp_extract("record", _ESCAPED_FIELDS, group), r"(?s)\\(.)", "$1")
+        for group, name in enumerate(METADATA_FIELDS, 1)
+    }
+    fields |= {"object_id": parse_id(fields["object_id"]), "valeur": F.nullif(fields["valeur"], F.lit(NULL_WORD))}
+    numbered = files.select("file_path", F.posexplode(records).alias("record_no", "record")).where("record_no > 0")
+    return numbered.withColumns(fields | {"well_formed": F.rlike("record", F.lit(_ESCAPED_FIELDS))})
+
+
 def offer_rows(lines: DataFrame) -> DataFrame:
     """Unquoted offer lines as typed columns. A value that does not convert is null and counts in ``n_errors``."""
     texts = {f"_{name}": null_if_missing(F.get("fields", index)) for index, name in enumerate(OFFER_FIELDS)}

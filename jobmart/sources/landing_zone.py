@@ -16,10 +16,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobmart.functions.paths import matches_glob
-from jobmart.operators.frames import one_row_each
+from jobmart.operators.frames import one_row_each, small_frame
 from jobmart.operators.numbering import largest_id, number_rows
 from jobmart.schemas import SCHEMAS
 from jobmart.sources import filesystem
+from jobmart.sources.csv_tables import CSV
 from jobmart.sources.history import APPEND
 from jobmart.sources.tables import FileFormat, Table
 from jobmart.sources.workspace import stage
@@ -34,21 +35,7 @@ ROUTES = {
 }
 
 LEDGER_ENTRIES = ("fichier_source", "fichier_cible", "date_ingestion")
-LEDGER_FORMAT = FileFormat(
-    "csv",
-    {
-        "header": True,
-        "sep": ";",
-        "quoteAll": True,
-        "escape": '"',
-        "lineSep": "\n",
-        "multiLine": True,
-        "ignoreLeadingWhiteSpace": False,
-        "ignoreTrailingWhiteSpace": False,
-        # Files with quoted line breaks cannot be read in splits, so none may grow large.
-        "maxRecordsPerFile": 1_000_000,
-    },
-)
+LEDGER_FORMAT = FileFormat("csv", {**CSV.options, "sep": ";", "quoteAll": True, "lineSep": "\n"})
 
 _PAGES_SCHEMA = (
     "file_name string, fichier_cible string, route_no int, n_bytes bigint, content binary, "
@@ -78,7 +65,18 @@ def route_files(files: DataFrame, routes: Mapping[str, str]) -> DataFrame:
     return routed.withColumn("fichier_cible", F.concat_ws("/", F.lit(LANDING_FOLDER), "site", "kind", "file_name"))
 
 
+def _not_yet_landed(routed: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Settled on paths alone, in joins whose right side is small whenever there is little to land. So a small batch
+    shuffles neither a large ledger nor the content of a large source."""
+    paths = routed.select("fichier_cible")
+    landed = ledger_values(ledger, "fichier_cible").join(paths, "fichier_cible", "left_semi")
+    new = paths.join(landed.select("fichier_cible").distinct(), "fichier_cible", "left_anti")
+    return routed.join(stage(new), "fichier_cible", "left_semi")
+
+
 class LandingZone:
+    """The landed pages and the ledger below one root folder."""
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.folder = f"{root}/{LANDING_FOLDER}"
@@ -94,9 +92,7 @@ class LandingZone:
         pending, last_id, has_ledger = route_files(files, routes), 0, self.ledger.exists()
         if has_ledger:
             ledger = self.ledger.read()
-            # Settled on names alone, so that a small new batch is picked from a large source without moving content.
-            new = pending.select("fichier_cible").join(ledger_values(ledger, "fichier_cible"), "fichier_cible", "anti")
-            pending, last_id = pending.join(stage(new), "fichier_cible", "left_semi"), largest_id(ledger, "object_id")
+            pending, last_id = _not_yet_landed(pending, ledger), largest_id(ledger, "object_id")
 
         run = self.ledger.history.begin(APPEND)
         n_bytes = F.coalesce(F.length("content"), F.lit(0)).cast("bigint")
@@ -117,6 +113,6 @@ class LandingZone:
 
     def _pages_of(self, runs: list[str]) -> DataFrame:
         if not filesystem.exists(self.spark, self.folder):
-            return self.spark.createDataFrame([], _PAGES_SCHEMA)
+            return small_frame(self.spark, [], _PAGES_SCHEMA)
         stored = self.spark.read.schema(_PAGES_SCHEMA).parquet(filesystem.literal(self.folder))
         return stored.where(F.col("run").isin(runs))

@@ -35,7 +35,9 @@ class Table:
     ``schema`` is the declared schema of plain files. Tables written through this class remember their own.
     """
 
-    def __init__(self, spark: SparkSession, location: str, schema: str | None = None, file_format: FileFormat = PARQUET):
+    def __init__(
+        self, spark: SparkSession, location: str, schema: str | None = None, file_format: FileFormat = PARQUET
+    ):
         self.spark = spark
         self.location = location
         self.schema = schema

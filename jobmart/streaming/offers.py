@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobmart.functions.dates import offer_day, utc_day
-from jobmart.operators.increments import latest_versions
+from jobmart.operators.increments import concerned, latest_versions
 from jobmart.plans.model import Star
 from jobmart.sources.tables import Table
 from jobmart.sources.zones import output_zone
@@ -48,7 +48,8 @@ def stream_offers_current_by_city(
 
     def apply(batch: DataFrame, label: str) -> None:
         if not placed.history.find(label):
-            before = placed.read_or_empty().selectExpr("id_offre", "ville AS old_ville", "date_ingestion AS old_ingestion")
+            known = concerned(placed.read_or_empty(), batch)
+            before = known.selectExpr("id_offre", "ville AS old_ville", "date_ingestion AS old_ingestion")
             arrived = latest_versions(batch, ["id_ville"]).join(before, "id_offre", "left")
             newer = arrived.where("old_ingestion IS NULL OR date_ingestion > old_ingestion")
             placed.upsert(newer.join(cities, "id_ville", "left").drop("first_ingestion"), ["id_offre"], label)

@@ -13,7 +13,9 @@ from jobmart.sources.zones import output_zone
 from jobmart.streaming.runner import Pace, append_to, read_stream, run_batches, upsert_into
 
 
-def stream_landing_ingest(spark: SparkSession, folder: str, output: str | None = None, pace: Pace = Pace()) -> DataFrame:
+def stream_landing_ingest(
+    spark: SparkSession, folder: str, output: str | None = None, pace: Pace = Pace()
+) -> DataFrame:
     """Land source files as they arrive. The ledger itself keeps a replayed batch from landing twice."""
     landing = LandingZone(spark, output or run_folder(spark, "landing"))
     files = html_as_content(read_stream(spark, folder, "web_files", pace))

@@ -24,7 +24,9 @@ def stream_reviews_clean(spark: SparkSession, folder: str, output: str | None =
     return append_to(reviews, output_zone(spark, output, "reviews").table("reviews"), pace, finish)
 
 
-def stream_company_ratings(spark: SparkSession, folder: str, output: str | None = None, pace: Pace = Pace()) -> DataFrame:
+def stream_company_ratings(
+    spark: SparkSession, folder: str, output: str | None = None, pace: Pace = Pace()
+) -> DataFrame:
     """Keep each company's review count, rating and stars current in the table ``company_ratings``."""
     reviews = read_stream(spark, folder, "f_avis", pace).where(F.isnotnull("id_entreprise"))
     once = reviews.select("id_avis", "id_entreprise", "id_note").dropDuplicates(["id_avis"])

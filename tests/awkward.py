@@ -9,7 +9,9 @@ from tests.support import utc
 
 NBSP, WIDE_SPACE, ACUTE = "\N{NO-BREAK SPACE}", "\N{IDEOGRAPHIC SPACE}", "\N{COMBINING ACUTE ACCENT}"
 
-MISSING = [None, "", " ", "\t", NBSP, "NULL", " NULL ", '"NULL"', "nan", "None", "N/A", "null", "<NA>", " Inconnu", '"', "-"]
+MISSING = [
+    None, "", " ", "\t", NBSP, "NULL", " NULL ", '"NULL"', "nan", "None", "N/A", "null", "<NA>", " Inconnu", '"', "-"
+]
 FRAGMENTS = [
     *"Salaire ÉQUIPE équipe télétravail de la les assez Être chez l'ambiance L'air l’eau 35h ٣ 🙃 食堂 R&D".split(),
     *[" "] * 12,
@@ -19,36 +21,72 @@ FRAGMENTS = [
 
 PLACES = [
     *MISSING,
-    *"Lyon|Lyon 03, FR|Lyon Area, France|Lyon AREA 3|Lyon 3 Area|Lyon 1 2|Lyon 123|lyon,|, France|()|(Suisse)|Area".split("|"),
-    *"75009, Paris, Italie|69230|12345, France|123456|Oslo (Norvège)|Bâle ( SUISSE ) |A (b) (c)|A (b (c)|A (b) c".split("|"),
-    *"Leeds, Angleterre (Royaume-Uni)|Kyiv, Ukraine|Le Cap, Afrique|Boston, U.S.|Boston, us a|Colmar, Alsace".split("|"),
+    *"Lyon|Lyon 03, FR|Lyon Area, France|Lyon AREA 3|Lyon 3 Area|Lyon 1 2".split("|"),
+    *"Lyon 123|lyon,|, France|()|(Suisse)|Area".split("|"),
+    *"75009, Paris, Italie|69230|12345, France|123456".split("|"),
+    *"Oslo (Norvège)|Bâle ( SUISSE ) |A (b) (c)|A (b (c)|A (b) c".split("|"),
+    *"Leeds, Angleterre (Royaume-Uni)|Kyiv, Ukraine|Le Cap, Afrique".split("|"),
+    *"Boston, U.S.|Boston, us a|Colmar, Alsace".split("|"),
     *"De 1 à 50 employés|Entre-Deux|Entre deux|plus de rien|Nice, 3 EMPLOYÉS|Austin (États Unis, France)".split("|"),
-    *['"Metz, FR"', '"De Panne"', '""', f"Lund, Sue\N{COMBINING GRAVE ACCENT}de", f" Aix{NBSP}en\nProvence ,{NBSP}Rhône"],
+    *[
+        '"Metz, FR"',
+        '"De Panne"',
+        '""',
+        f"Lund, Sue\N{COMBINING GRAVE ACCENT}de",
+        f" Aix{NBSP}en\nProvence ,{NBSP}Rhône",
+    ],
 ]
 NAMES = [
     *[None, "", " ", "?", "---", "nan", "CONFIDENTIEL", "CONFIDENTIEL", "Confidentiel", "A", "a", "ab", "食堂 🙃", "食堂"],
-    *["Vertelune", "VERTELUNE", " Vertelune ", "Verte-Lune", "Vertelune SA", "Vertalune SA", "Vertalune SAS", "Ver_telune"],
+    *[
+        "Vertelune",
+        "VERTELUNE",
+        " Vertelune ",
+        "Verte-Lune",
+        "Vertelune SA",
+        "Vertalune SA",
+        "Vertalune SAS",
+        "Ver_telune",
+    ],
     *[f"Cafe{ACUTE} du Port", "Café du Port", "Cafe du Port", "abcdefghijklmnopqrst", "abcdefghijklmnopqxyz"],
     *["aabbabaaab", "abababaaab", "aabbabaaab", "abbaabaaab", "abababaaab", "babbababba", "bababbabba", "babbababba"],
     *["Union des " + "ateliers réunis " * 15 + ending for ending in ("du Nord", "du Sud")],
 ]
 SIZES = [
     *MISSING,
-    *["De 1 à 50 employés", " De  51 à 200 employés\t", f"De 1{NBSP}001 à 5{NBSP}000 employés", "Plus de 10 000 employés"],
+    *[
+        "De 1 à 50 employés",
+        " De  51 à 200 employés\t",
+        f"De 1{NBSP}001 à 5{NBSP}000 employés",
+        "Plus de 10 000 employés",
+    ],
     *["de 1 à 50 employés", "2004", "0 salarié", "PME", "PME de 0", "TPE 2 500", "9" + " 999" * 7, "1 0000"],
 ]
-SECTOR_IDS = [None, "", " ", "1.0", "1", " 2.0 ", "3.0", "3", "4.0", "42.0", "99.0", "nan", "1.00", ".0", "-1", "1" * 19]
+SECTOR_IDS = [
+    None, "", " ", "1.0", "1", " 2.0 ", "3.0", "3", "4.0", "42.0", "99.0", "nan", "1.00", ".0", "-1", "1" * 19
+]
 REVIEW_DATES = [
     *MISSING,
-    *"2021-03-04|2021-03-04t10:00|2021-03-04 x|2021-03-04x|2021-3-4|2021-02-30|0000-01-01|2099-12-31|2009-12-31".split("|"),
-    *"3/4/2021|13/04/2021|04/31/2021|13/13/2021|0/5/2021|1/2/21|Feb 29, 2020|FEB 29, 2021|Sept 1, 2020|Mar. 3 2020".split("|"),
-    *"1 août 2020|1 AOÛT. 2020|1 aout 2020|02 févr. 2019|2 fév. 2019|31 avril 2020|1 mai.. 2020|1er mai 2020|hier".split("|"),
+    *"2021-03-04|2021-03-04t10:00|2021-03-04 x|2021-03-04x".split("|"),
+    *"2021-3-4|2021-02-30|0000-01-01|2099-12-31|2009-12-31".split("|"),
+    *"3/4/2021|13/04/2021|04/31/2021|13/13/2021|0/5/2021".split("|"),
+    *"1/2/21|Feb 29, 2020|FEB 29, 2021|Sept 1, 2020|Mar. 3 2020".split("|"),
+    *"1 août 2020|1 AOÛT. 2020|1 aout 2020|02 févr. 2019".split("|"),
+    *"2 fév. 2019|31 avril 2020|1 mai.. 2020|1er mai 2020|hier".split("|"),
     *['"Jun 9, 2021"', " - 2020-01-02 03:04:05\n", f"5{NBSP}déc{NBSP}2021"],
 ]
 OFFER_DATES = [
     *MISSING[:6],
-    *["2021-03-04", "2020-03-04T23:59:59-11:00", "2020-03-09 08:00", " 2021-12-31\n", "2021-05-05\t10:00", "2021-05-05x"] * 2,
-    *"2021-02-29|2021-3-4|0000-01-01|1970-01-01|2009-12-31|2010-01-01|2014-06-01|2099-12-30|2099-12-31|04/03/2021".split("|"),
+    *[
+        "2021-03-04",
+        "2020-03-04T23:59:59-11:00",
+        "2020-03-09 08:00",
+        " 2021-12-31\n",
+        "2021-05-05\t10:00",
+        "2021-05-05x",
+    ] * 2,
+    *"2021-02-29|2021-3-4|0000-01-01|1970-01-01|2009-12-31".split("|"),
+    *"2010-01-01|2014-06-01|2099-12-30|2099-12-31|04/03/2021".split("|"),
 ]
 SCORES = ["4", "4,0", " 4.00 ", "3.5", ".5", "5.", "+2", "-1,5", "17", "1e3", "1.2.3", ".", "٣", "quatre", "NULL", ""]
 PACKED_REVIEWS = [
@@ -69,20 +107,64 @@ MARKUP = [
     *['<h1 class="topcard__title big">', '<H1 CLASS=" strong  tightAll">', '<h1 class="tightAll strong">', "</h1>"],
     *["<span class=topcard__flavor>", "<span class='topcard__flavor topcard__flavor--bullet'>", "<span/>"],
     *['<span title="a > b"class="job-criteria__text job-criteria__text--criteria">', '<span class="authorLocation">'],
-    *['<span id="DivisionsDropdownComponent">', '<span class="value-title" title="4&#46;0">', '<span class="value-title">'],
-    *['<span class="authorJobTitle middle reviewer">', '<span class="mini-rating">3</span>', '<span data-class="topcard__flavor">'],
-    *['<div class="description__text description__text--rich">', '<div class="rating">', '<div class="x__ratingNum"><b> 4.5 </b>'],
-    *['<div class="infoEntity"><span>', '<li class="empReview cf">', f"{OPINION}<p>Titre</p><p>", "</span>", "</div>"] * 4,
-    *['<time class="date subtle small">', "</time>", '<p class="mainText mb-0">', "</p>", "</LI>", "<br>", "<br/>", "<b>", "</i>"],
-    *['<!-- <h1 class="topcard__title">old 1.5</h1> -->', "<script>if (a<b) x = '<div class=\"rating\">2.5</div>'</script>"],
+    *[
+        '<span id="DivisionsDropdownComponent">',
+        '<span class="value-title" title="4&#46;0">',
+        '<span class="value-title">',
+    ],
+    *[
+        '<span class="authorJobTitle middle reviewer">',
+        '<span class="mini-rating">3</span>',
+        '<span data-class="topcard__flavor">',
+    ],
+    *[
+        '<div class="description__text description__text--rich">',
+        '<div class="rating">',
+        '<div class="x__ratingNum"><b> 4.5 </b>',
+    ],
+    *[
+        '<div class="infoEntity"><span>', '<li class="empReview cf">', f"{OPINION}<p>Titre</p><p>", "</span>", "</div>"
+    ] * 4,
+    *[
+        '<time class="date subtle small">',
+        "</time>",
+        '<p class="mainText mb-0">',
+        "</p>",
+        "</LI>",
+        "<br>",
+        "<br/>",
+        "<b>",
+        "</i>",
+    ],
+    *[
+        '<!-- <h1 class="topcard__title">old 1.5</h1> -->',
+        "<script>if (a<b) x = '<div class=\"rating\">2.5</div>'</script>",
+    ],
     '<script type="application/ld+json">{"a": {"datePosted": "inner"}, "datePosted": "2020-01-02T03:04:05Z"}</script>',
     '<script type="application/ld+json">{"datePosted": "2020-01-02"} trailing</script>',
     '<SCRIPT type="application/ld+json">{"datePosted": 2020}</SCRIPT>',
 ]
-PAGE_TEXTS = ["", "", " ", "4", "4,5", " 3.25\n", "R&amp;D &eacute;t&#233;&nbsp;", 'say "hi"\\\t', "Vertelune", "Verte-Lune", "Lyon 03, FR"]
+PAGE_TEXTS = [
+    "",
+    "",
+    " ",
+    "4",
+    "4,5",
+    " 3.25\n",
+    "R&amp;D &eacute;t&#233;&nbsp;",
+    'say "hi"\\\t',
+    "Vertelune",
+    "Verte-Lune",
+    "Lyon 03, FR",
+]
 PAGE_NAMES = [
     *["INFO-EMP-LINKEDIN-FR.html", "INFO-SOC-GLASSDOOR.html", "AVIS-SOC-GLASSDOOR (copie é).html"] * 5,
-    *["INFO-EMP-LINKEDIN-AVIS-SOC-GLASSDOOR.html", 'INFO-EMP;"a"\\ +%20.html', "info-emp-linkedin.html", "INFO-SOC.html.tmp"],
+    *[
+        "INFO-EMP-LINKEDIN-AVIS-SOC-GLASSDOOR.html",
+        'INFO-EMP;"a"\\ +%20.html',
+        "info-emp-linkedin.html",
+        "INFO-SOC.html.tmp",
+    ],
 ]
 
 CSV_FILES = {
@@ -91,7 +173,8 @@ CSV_FILES = {
         b"\n7;A;b;first line was empty\n",
     ],
     "F_avis.csv": [
-        b'id_avis,texte,contenu,avantage\r\n1,a,"b, ""c""\r\n\r\nd", NULL \r\n\r\n2\r\n3,a,b,c,\r\n""\r\n,,,\r\n4,5" disk,"x"y,""',
+        b'id_avis,texte,contenu,avantage\r\n1,a,"b, ""c""\r\n\r\nd", NULL \r\n\r\n'
+        b'2\r\n3,a,b,c,\r\n""\r\n,,,\r\n4,5" disk,"x"y,""',
         b"numero,remarque\n1,a\n",
         b'\nid_note,"Mon AVIS",id_avis\n \n1,"cut off',
     ],
@@ -102,7 +185,8 @@ CSV_FILES = {
         b"id_ville\n1\n",
     ],
     "F_offres.csv": [
-        b'h\r\n1,2,NULL,,"a,b",01/02/2020,x\r\n\r\n12.0, 2,-3,1234567890123456789,t,c,31/02/2020\n \n7,7,7,7,a\rb,c,29/02/2020\n',
+        b'h\r\n1,2,NULL,,"a,b",01/02/2020,x\r\n\r\n12.0, 2,-3,1234567890123456789,t,c,31/02/2020\n'
+        b" \n7,7,7,7,a\rb,c,29/02/2020\n",
         b"h\n1,1,1,1,t,c,1/2/2020\n1,1,1,1,t,c,01/01/0000",
     ],
     "d_note.csv": [b"h\r\n1,4.5\r\n2,\xa04\xa0\r\n3,4,5\r\nx\r\n5,\r\n\r\n6,\x80\x81\x9c\xe9\r\n7,4.\r\n8,-1"],
@@ -131,15 +215,21 @@ def _facts(random, companies):
     offers = {}
     for day in OFFER_DATES * 16:
         number, loaded = random.randrange(300), _moment(random)
-        offers[number, loaded] = (number, key(companies), key(len(PLACES)), key(6), _text(random), _text(random), day, loaded)
-    on_the_edge = [(900 + hour, 1, 1, 1, "t", "c", "2020-01-01", utc(2020, 1, 31, 22) + timedelta(hours=hour)) for hour in range(4)]
+        offers[number, loaded] = (
+            number, key(companies), key(len(PLACES)), key(6), _text(random), _text(random), day, loaded
+        )
+    on_the_edge = [
+        (900 + hour, 1, 1, 1, "t", "c", "2020-01-01", utc(2020, 1, 31, 22) + timedelta(hours=hour)) for hour in range(4)
+    ]
     offers = [*offers.values(), *on_the_edge]
     return {"f_avis": reviews + random.choices(reviews, k=60), "f_offres": offers + random.choices(offers, k=40)}
 
 
 def _metadata(random):
     def packed():
-        fields = {"date_avis": REVIEW_DATES, "note_avis": SCORES, "texte_avis": MISSING + FRAGMENTS, "avantages": FRAGMENTS}
+        fields = {
+            "date_avis": REVIEW_DATES, "note_avis": SCORES, "texte_avis": MISSING + FRAGMENTS, "avantages": FRAGMENTS
+        }
         members = {f"avis_{n}": {key: random.choice(values) for key, values in fields.items()} for n in range(12)}
         return random.choice([json.dumps(members), *PACKED_REVIEWS])
 
@@ -159,9 +249,15 @@ def _metadata(random):
     lines = []
     for page in range(1, 260):
         kind = random.choice(["GLASSDOOR_SOC", "LINKEDIN_EMP", "GLASSDOOR_AVIS"])
-        values = {field: random.choice(options) for field, options in choices.items()} | {"texte": _text(random), "avis": packed()}
-        for field in random.sample(sorted(values), random.randint(1, 9)) + random.choices(["texte", "ville"], k=page % 3):
-            lines.append((page % 240, kind + random.choice(["", " "]), random.choice(["", NBSP]) + field, values[field]))
+        values = {
+            field: random.choice(options) for field, options in choices.items()
+        } | {"texte": _text(random), "avis": packed()}
+        for field in random.sample(
+            sorted(values), random.randint(1, 9)
+        ) + random.choices(["texte", "ville"], k=page % 3):
+            lines.append(
+                (page % 240, kind + random.choice(["", " "]), random.choice(["", NBSP]) + field, values[field])
+            )
     return [(number, *line) for number, line in zip(random.sample(range(10**6), len(lines)), lines)]
 
 
@@ -178,7 +274,10 @@ def _pages(random):
         entries = [
             ("fichier_source", f"0_SOURCE_WEB/{name}"),
             ("fichier_cible", f"1_LANDING_ZONE/{random.choice(['LINKEDIN/EMP', 'GLASSDOOR/SOC'])}/{name}"),
-            ("date_ingestion", random.choice([f"{_moment(random):%F %T}", "2021-02-30 00:00:00", "2021-01-01", "hier"])),
+            (
+                "date_ingestion",
+                random.choice([f"{_moment(random):%F %T}", "2021-02-30 00:00:00", "2021-01-01", "hier"]),
+            ),
         ]
         ledger += [(landing, *entry) for entry in entries[: random.choice([1, 2, 3, 3, 3])]]
     return {"web_files": files, "metadata_technique": ledger}
@@ -194,7 +293,9 @@ def tables(seed=0):
         "d_entreprise": companies,
         "d_ville": list(enumerate(PLACES, 1)),
         "d_secteur": [(1, "Banque"), (2, "Édition"), (3, "Banque"), (4, "eau"), (7, " Nouveau")],
-        "d_type_poste": list(enumerate(["Premier emploi", "Manager", "Non pertinent", "Premier emploi", "Confirmé", "Élu"], 1)),
+        "d_type_poste": list(
+            enumerate(["Premier emploi", "Manager", "Non pertinent", "Premier emploi", "Confirmé", "Élu"], 1)
+        ),
         "d_note": list(enumerate([0.0, 0.5, 2.5, 3.5, 4.5, 4.5, 3.9, 4.1, 5.0, 6.5], 1)),
         "stop_words": [("de",), ("la",), ("les",), ("de",)],
         "csv_files": [(f"lot_{n}/{name}", data) for name, files in contents.items() for n, data in enumerate(files)]

@@ -80,3 +80,19 @@ def cities(files):
             for number, row in enumerate(rows, 1):
                 values = dict(zip(["id_ville", "ville"] if renamed else header, row))
                 yield path, number, values.get("id_ville", ""), values.get("ville", ""), renamed
+
+
+def escaped_metadata(files):
+    """Each record in file order, or None for one that is no metadata."""
+    for _, text in sorted(texts(files, "metadata_descriptives.csv")):
+        records, characters = [[""]], iter(text)
+        for character in characters:
+            if character in "\r\n":
+                records.append([""])
+            elif character == ";" and len(records[-1]) < 4:
+                records[-1].append("")
+            else:
+                records[-1][-1] += next(characters, character) if character == "\\" else character
+        for key, *fields in [record for record in records if record != [""]][1:]:
+            is_metadata = len(fields) == 3 and as_id(key) is not None
+            yield (int(key), *fields[:2], None if fields[2] == "NULL" else fields[2]) if is_metadata else None

@@ -7,7 +7,9 @@ from fnmatch import fnmatchcase
 from html.parser import HTMLParser
 from itertools import takewhile
 
-ROUTES = [("*INFO-EMP*.html", "LINKEDIN/EMP"), ("*INFO-SOC*.html", "GLASSDOOR/SOC"), ("*AVIS-SOC*.html", "GLASSDOOR/AVI")]
+ROUTES = [
+    ("*INFO-EMP*.html", "LINKEDIN/EMP"), ("*INFO-SOC*.html", "GLASSDOOR/SOC"), ("*AVIS-SOC*.html", "GLASSDOOR/AVI")
+]
 COMPANY, REVIEW, JOB = "*INFO-SOC-GLASSDOOR*.html", "*AVIS-SOC-GLASSDOOR*.html", "*INFO-EMP-LINKEDIN*.html"
 KINDS = {COMPANY: "GLASSDOOR_SOC", REVIEW: "GLASSDOOR_AVIS", JOB: "LINKEDIN_EMP"}
 
@@ -101,7 +103,9 @@ def company_fields(html):
     root = Tree(html).root
     blocks = root.find_all("div", "infoEntity")
     name = pick(root.find_all("h1", "strong tightAll"), 0, value)
-    return {"nom_entreprise": name} | {field: pick(blocks, at, value) for field, at in [("ville", 1), ("taille", 2), ("secteur", 5)]}
+    return {"nom_entreprise": name} | {
+        field: pick(blocks, at, value) for field, at in [("ville", 1), ("taille", 2), ("secteur", 5)]
+    }
 
 
 def review_page_fields(html):
@@ -140,7 +144,10 @@ def review_items(html):
 
 def review_json(html):
     kept = ["date_avis", "note_avis", "texte_avis", "avantages", "inconvenients"]
-    items = [{key: "NULL" if item[key] is None else item[key].replace('"', "") for key in kept} for item in review_items(html)]
+    items = [
+        {key: "NULL" if item[key] is None else item[key].replace('"', "") for key in kept}
+        for item in review_items(html)
+    ]
     return json.dumps({f"avis_{index + 1}": item for index, item in enumerate(items)}, ensure_ascii=False)
 
 
@@ -163,7 +170,11 @@ def described(path, html):
 def landings(files):
     """The target path, source path and size of each landing, in the order of their ids."""
     return [
-        (f"1_LANDING_ZONE/{folder}/{file['file_name']}", f"0_SOURCE_WEB/{file['file_name']}", len((file["html"] or "").encode()))
+        (
+            f"1_LANDING_ZONE/{folder}/{file['file_name']}",
+            f"0_SOURCE_WEB/{file['file_name']}",
+            len((file["html"] or "").encode()),
+        )
         for pattern, folder in ROUTES
         for file in sorted(matching(files, pattern), key=lambda file: file["file_name"])
     ]
@@ -172,7 +183,9 @@ def landings(files):
 def curated_rows(paths, files):
     html = {file["file_name"]: file["html"] for file in files}
     pages = [described(path, html[path.split("/")[-1]]) for path in paths if path.split("/")[-1] in html]
-    pages = sorted(filter(None, pages), key=lambda rows: ["GLASSDOOR_SOC", "LINKEDIN_EMP", "GLASSDOOR_AVIS"].index(rows[0][0]))
+    pages = sorted(
+        filter(None, pages), key=lambda rows: ["GLASSDOOR_SOC", "LINKEDIN_EMP", "GLASSDOOR_AVIS"].index(rows[0][0])
+    )
     return [(number, *row) for number, rows in enumerate(pages, 1) for row in rows]
 
 

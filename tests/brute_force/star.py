@@ -56,7 +56,8 @@ def build(all_records):
     """The seven tables as lists of tuples."""
     cities = numbered(record["ville"] for record in all_records)
     sectors = numbered(record["secteur"] for record in all_records)
-    levels = numbered(record["niveau_hierarchique"] for record in all_records) or numbered(map(title_start, all_records))
+    levels = numbered(record["niveau_hierarchique"] for record in all_records)
+    levels = levels or numbered(map(title_start, all_records))
     companies = numbered((record["nom_entreprise"], record["taille"], record["secteur"]) for record in all_records)
     single = [(record, review) for record in all_records for review in nested_reviews(record)]
     texts = [record[field] for field in ("note_moy_entreprise", "note") for record in all_records]
@@ -92,7 +93,9 @@ def build(all_records):
 
     labelled = {"d_ville": cities, "d_secteur": sectors, "d_type_poste": levels, "d_note": notes}
     return {name: [(number, label) for label, number in members.items()] for name, members in labelled.items()} | {
-        "d_entreprise": [(number, sectors.get(sector), name, size) for (name, size, sector), number in companies.items()],
+        "d_entreprise": [
+            (number, sectors.get(sector), name, size) for (name, size, sector), number in companies.items()
+        ],
         "f_offres": [(number, *row) for number, row in enumerate(offers, 1)],
         "f_avis": [(number, *row) for number, row in enumerate(reviews, 1)],
     }

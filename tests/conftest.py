@@ -42,7 +42,9 @@ def open_lake(tmp_path_factory):
     def create(name):
         kind, _, seed = name.partition("-")
         if kind in ("awkward", "empty"):
-            return Lake.of(tmp_path_factory.mktemp(kind), **(awkward.tables(int(seed or 0)) if kind == "awkward" else {}))
+            return Lake.of(
+                tmp_path_factory.mktemp(kind), **(awkward.tables(int(seed or 0)) if kind == "awkward" else {})
+            )
         return Lake(os.path.join(os.environ["TEST_DATA_DIR"], name))
 
     def open_once(name):

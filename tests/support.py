@@ -37,7 +37,8 @@ def write_table(path, name, rows):
     """Write tuples in the declared schema of the table ``name``."""
     schema = pa.schema({column: ARROW_TYPES[data_type] for column, data_type in column_types(name).items()})
     Path(path).parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema), path)
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    pq.write_table(pa.Table.from_pylist(records, schema), path, row_group_size=2000)
 
 
 def tuples(table):

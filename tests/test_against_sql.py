@@ -11,11 +11,13 @@ from jobmart.plans import (
     handoff,
     increments,
     matching,
+    measures,
     offer_reports,
     publishing,
     quality,
     report_pages,
     star_build,
+    word_reports,
 )
 from jobmart.streaming import offers, pages, reviews
 from tests.support import assert_rows, tuples
@@ -64,8 +66,10 @@ QUERIES = [
     company_reports.company_ratings,
     company_reports.sector_ratings,
     company_reports.reviews_by_year_and_stars,
-    company_reports.top_words,
-    company_reports.top_words_by_company,
+    word_reports.top_words,
+    word_reports.top_words_by_company,
+    company_reports.company_profiles,
+    measures.market_measures,
     report_pages.slicer_values,
     report_pages.offers_page_report,
     report_pages.company_page_report,

@@ -55,27 +55,43 @@ def test_places(spark, tmp_path):
 
 
 def test_free_text_dates(spark, tmp_path):
-    reviews = [(number, None, text, None, None, None, None, utc(2021, 3, 31, 23)) for number, text in enumerate(FREE_DATES)]
+    reviews = [
+        (number, None, text, None, None, None, None, utc(2021, 3, 31, 23)) for number, text in enumerate(FREE_DATES)
+    ]
     guessed = cleaning.review_dates_free_text(spark, Lake.of(tmp_path, f_avis=reviews * 2).folder)
-    assert_rows(guessed.select("id_avis", "jour", "precision"), [(n, *guess) for n, guess in enumerate(FREE_DATES.values())])
+    assert_rows(
+        guessed.select("id_avis", "jour", "precision"), [(n, *guess) for n, guess in enumerate(FREE_DATES.values())]
+    )
 
 
 def test_guessing_never_contradicts_an_accepted_form(spark, lake):
     guessed = {row.id_avis: row for row in cleaning.review_dates_free_text(spark, lake.folder).collect()}
     strict = lake.expected("review_dates_parse")
     assert len(guessed) == len(strict)
-    assert all((guessed[review].jour, guessed[review].method) == (day, form) for review, day, form in strict if form != "unreadable")
+    assert all(
+        (guessed[review].jour, guessed[review].method) == (day, form)
+        for review, day, form in strict
+        if form != "unreadable"
+    )
 
 
-@pytest.mark.parametrize(("job", "name"), [(cleaning.reviews_drop_blank, "f_avis"), (cleaning.company_dimension_clean, "d_entreprise")])
+@pytest.mark.parametrize(
+    ("job", "name"), [(cleaning.reviews_drop_blank, "f_avis"), (cleaning.company_dimension_clean, "d_entreprise")]
+)
 def test_dropped_rows_are_reported(spark, lake, output, job, name):
     read, written = len(lake.rows(name)), job(spark, lake.folder, output).count()
-    assert Zone(spark, output).table(name).counts() == {"rows_read": read, "rows_dropped": read - written, "rows_written": written}
+    assert Zone(spark, output).table(name).counts() == {
+        "rows_read": read, "rows_dropped": read - written, "rows_written": written
+    }
 
 
 def test_missing_company_columns_are_blank_and_missing_sectors_give_the_default(spark, tmp_path, output):
-    spark.sql("SELECT 1L AS id_entreprise, 'Vertelune' AS nom_entreprise").write.parquet(f"{tmp_path}/d_entreprise.parquet")
-    assert_rows(cleaning.company_dimension_clean(spark, str(tmp_path), output), [(1, 42, "Vertelune", "Inconnu", "Inconnu")])
+    spark.sql(
+        "SELECT 1L AS id_entreprise, 'Vertelune' AS nom_entreprise"
+    ).write.parquet(f"{tmp_path}/d_entreprise.parquet")
+    assert_rows(
+        cleaning.company_dimension_clean(spark, str(tmp_path), output), [(1, 42, "Vertelune", "Inconnu", "Inconnu")]
+    )
     assert_rows(cleaning.sector_default_member(spark, output), [(42, "sans secteur")])
 
 
@@ -84,7 +100,9 @@ def test_a_sector_that_has_the_default_id_keeps_it(spark, tmp_path):
 
 
 @pytest.mark.parametrize(("job", "name"), [(cleaning.offers_clean, "f_offres"), (cleaning.reviews_clean, "f_avis")])
-def test_neither_a_missing_input_nor_a_stop_harms_the_cleaned_table(spark, awkward_lake, open_lake, tmp_path, output, job, name):
+def test_neither_a_missing_input_nor_a_stop_harms_the_cleaned_table(
+    spark, awkward_lake, open_lake, tmp_path, output, job, name
+):
     before = job(spark, awkward_lake.folder, output).count()
     with pytest.raises(MissingTableError, match=name):
         job(spark, str(tmp_path / "nowhere"), output)

@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 
 from jobmart.plans import handoff
+from jobmart.schemas import STAR_KEYS
 from jobmart.sources.history import History
 from jobmart.sources.zones import Zone
 from tests.brute_force import handoff as plainly
@@ -63,7 +64,8 @@ def test_problem_files_are_reported(spark, awkward_lake, output):
 def test_the_metadata_export_can_be_undone(spark, lake, output):
     handoff.eav_csv_export(spark, lake.folder, output)
 
-    files, header = exported_files(spark, f"{output}/metadata_descriptives.csv"), "OBJECT_ID;TYPE_FICHIER;colonne;valeur\n"
+    files = exported_files(spark, f"{output}/metadata_descriptives.csv")
+    header = "OBJECT_ID;TYPE_FICHIER;colonne;valeur\n"
     assert files and all(text.startswith(header) for text in files)
     fields = re.findall(r"(?s)((?:\\.|[^;\\\n])*)[;\n]", "".join(text.removeprefix(header) for text in files))
     rows = sorted(lake.rows("metadata_descriptives"))
@@ -80,3 +82,35 @@ def test_exported_facts_are_csv_with_headers_and_the_previous_export_stays(spark
     titles = [(row[4],) for rows in tables for row in rows[1:]]
     assert_rows(titles, [(row[4] or "NULL",) for row in awkward_lake.expected("offers_clean")])
     assert len(History(spark, f"{output}/f_offres.csv").commits()) == 2
+
+
+def test_escaped_metadata_files_are_imported(spark, lake, output):
+    records = list(plainly.escaped_metadata(lake.dicts("csv_files")))
+    accepted = [(line_no, *record) for line_no, record in enumerate(filter(None, records), 1)]
+    assert_rows(handoff.eav_csv_import(spark, lake.folder, output), accepted)
+    assert Zone(spark, output).counts["rejected_records"] == records.count(None)
+
+
+def test_exported_metadata_is_imported_as_it_was(spark, awkward_lake, output):
+    handoff.eav_csv_export(spark, awkward_lake.folder, output)
+    rows = enumerate(sorted(awkward_lake.rows("metadata_descriptives")), 1)
+    wanted = [(line_no, *row[1:4], None if row[4] == "NULL" else row[4]) for line_no, row in rows]
+    assert_rows(handoff.eav_csv_import(spark, output, file_name="part-*"), wanted)
+
+
+def test_an_exported_star_is_imported_as_it_was(spark, lake, tmp_path, output):
+    sizes = [(name, len(lake.rows(name))) for name in STAR_KEYS]
+    assert_rows(handoff.star_csv_export(spark, lake.folder, f"{tmp_path}/csv"), sizes)
+    assert_rows(handoff.star_csv_import(spark, f"{tmp_path}/csv", output), [(*size, 0) for size in sizes])
+    for name in STAR_KEYS:
+        assert_rows(Zone(spark, output).read(name), lake.rows(name))
+
+
+def test_a_star_from_another_tool_is_imported(spark, tmp_path, output):
+    records = [' id_note,id_avis ,avantage,source', '3.0,1,"a, b",x', 'N/A,2,NULL', 'x,3,c,x,one too many', '?,4,"",x']
+    (tmp_path / "F_avis.csv").write_text("\r\n".join(records))
+    summary = handoff.star_csv_import(spark, str(tmp_path), output, missing=["NULL", "N/A"])
+
+    assert_rows(summary.where("rows_written > 0"), [("f_avis", 3, 1)])
+    reviews = Zone(spark, output).read("f_avis").where("date_ingestion IS NOT NULL AND inconvenient IS NULL")
+    assert_rows(reviews.select("id_avis", "id_note", "avantage"), [(1, 3, "a, b"), (2, None, None), (4, None, "")])

@@ -9,17 +9,23 @@ from tests.support import Lake, assert_rows, stopping_at, utc
 def upserted_companies(lake):
     """The companies after the upsert, without their category."""
     sectors = {label: number for number, label in sorted(lake.rows("d_secteur"), reverse=True)}
-    pages = sorted((record for record in lake.records if record["key"][1] == "GLASSDOOR_SOC"), key=lambda record: record["key"])
+    pages = sorted(
+        (record for record in lake.records if record["key"][1] == "GLASSDOOR_SOC"), key=lambda record: record["key"]
+    )
     latest = {page["nom_entreprise"]: page for page in pages if page["nom_entreprise"]}
     companies, known = [], set()
     for number, sector, name, size, _ in lake.expected("company_dimension_clean"):
         known.add((name or "").strip())
         page = latest.get((name or "").strip(), {})
         new_sector, new_size = sectors.get(page.get("secteur"), sector), page.get("taille") or size
-        companies.append((number, new_sector, name, new_size, "unchanged" if (new_sector, new_size) == (sector, size) else "updated"))
+        companies.append(
+            (number, new_sector, name, new_size, "unchanged" if (new_sector, new_size) == (sector, size) else "updated")
+        )
     new = sorted((page for name, page in latest.items() if name not in known), key=lambda page: page["key"])
     for number, page in enumerate(new, max((row[0] for row in lake.rows("d_entreprise")), default=0) + 1):
-        companies.append((number, sectors.get(page["secteur"], 42), page["nom_entreprise"], page["taille"] or "Inconnu", "inserted"))
+        companies.append(
+            (number, sectors.get(page["secteur"], 42), page["nom_entreprise"], page["taille"] or "Inconnu", "inserted")
+        )
     return companies
 
 
@@ -49,12 +55,16 @@ def test_a_merge_stopped_between_dimensions_is_finished_without_doubles(spark, a
 
     resumed = increments.dimension_members_merge(spark, awkward_lake.folder, output)
     assert_rows(resumed, [(*row[:3], row[3] and row[0] == "d_secteur") for row in wanted])
-    assert_rows(increments.dimension_members_merge(spark, awkward_lake.folder, output), [(*row[:3], False) for row in wanted])
+    assert_rows(
+        increments.dimension_members_merge(spark, awkward_lake.folder, output), [(*row[:3], False) for row in wanted]
+    )
 
 
 def test_offer_loads_may_come_in_any_order_and_again(spark, awkward_lake, output):
     deliveries, table = Zone(spark, awkward_lake.folder).read("f_offres"), Table(spark, output)
-    years = {year: F.col("date_ingestion").between(utc(year, 1, 1), utc(year, 12, 31, 23, 59)) for year in (2020, 2021, 2022)}
+    years = {
+        year: F.col("date_ingestion").between(utc(year, 1, 1), utc(year, 12, 31, 23, 59)) for year in (2020, 2021, 2022)
+    }
     ids = {year: {row[0] for row in awkward_lake.rows("f_offres") if row[-1].year == year} for year in years}
 
     reports = [increments.upsert_offers(table, deliveries.where(years[year])) for year in (2021, 2022, 2020, 2022)]

@@ -13,7 +13,9 @@ from tests.support import assert_rows, stopping_at
 
 
 def landed_paths(lake):
-    return [(number, path) for number, entry, path in sorted(lake.rows("metadata_technique")) if entry == "fichier_cible"]
+    return [
+        (number, path) for number, entry, path in sorted(lake.rows("metadata_technique")) if entry == "fichier_cible"
+    ]
 
 
 @pytest.fixture
@@ -54,7 +56,9 @@ def test_a_folder_of_files_lands_byte_for_byte_with_a_quoted_ledger(spark, sourc
     landing_zone_ingest(spark, str(source), output)
 
     stored = LandingZone(spark, output).pages().collect()
-    assert sorted((page.file_name[0], page.kind) for page in stored) == [("1", "EMP"), ("2", "SOC"), ("3", "AVI"), ("3", "EMP")]
+    assert sorted((page.file_name[0], page.kind) for page in stored) == [
+        ("1", "EMP"), ("2", "SOC"), ("3", "AVI"), ("3", "EMP")
+    ]
     assert all(bytes(page.content) == (source / page.file_name).read_bytes() for page in stored)
     (ledger,) = Path(output).glob("metadata_technique.csv/*/*.csv")
     lines = ledger.read_text("utf-8").splitlines()
@@ -87,7 +91,9 @@ def test_a_missing_source_is_an_error(spark, tmp_path):
 
 def test_every_landed_page_is_described_and_absent_ones_are_listed(spark, lake, output):
     files, listed = lake.dicts("web_files"), landed_paths(lake)
-    assert_rows(curated_zone_extract(spark, lake.folder, output), pages.curated_rows([path for _, path in listed], files))
+    assert_rows(
+        curated_zone_extract(spark, lake.folder, output), pages.curated_rows([path for _, path in listed], files)
+    )
 
     curated, names = Zone(spark, output), {file["file_name"] for file in files}
     assert_rows(curated.read("absent_pages"), [row for row in listed if row[1].split("/")[-1] not in names])

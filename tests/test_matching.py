@@ -29,7 +29,9 @@ def test_clusters(spark, lake):
     resolution = lake.resolution
     name = {company: row[2] for company, row in resolution.companies.items()}
     members = [(company, cluster, resolution.kept(company)) for company, cluster in resolution.cluster_of.items()]
-    wanted = [(own, name[own], min(cluster), len(cluster), kept, name[kept], own != kept) for own, cluster, kept in members]
+    wanted = [
+        (own, name[own], min(cluster), len(cluster), kept, name[kept], own != kept) for own, cluster, kept in members
+    ]
     assert_rows(matching.company_clusters(spark, lake.folder), wanted)
 
 
@@ -97,7 +99,9 @@ def test_remapped_facts_differ_only_in_their_company(spark, lake, output):
 
 
 def test_remapping_in_place_is_repeatable_and_skips_a_missing_fact(spark, tmp_path):
-    write_table(tmp_path / "d_entreprise.parquet", "d_entreprise", [(1, None, "Vertelune", None), (2, None, "VERTELUNE", "2")])
+    write_table(
+        tmp_path / "d_entreprise.parquet", "d_entreprise", [(1, None, "Vertelune", None), (2, None, "VERTELUNE", "2")]
+    )
     write_table(tmp_path / "f_avis.parquet/part.parquet", "f_avis", [(7, 1, None, "a", "b", "c", 1, utc(2020, 1, 1))])
 
     assert_rows(matching.facts_company_remap(spark, str(tmp_path), in_place=True), [("f_avis", 7, 1, 2, True)])
@@ -116,7 +120,9 @@ def test_scorecard(spark, lake):
         scores = [score for score in reviews[company].values() if score in notes]
         means = [fmean(notes[score] for score in given) if scores else None for given in (set(scores), scores)]
         counts = len(offers[company]), len(reviews[company])
-        return company, name, len(resolution.cluster_of.get(company, [company])), *counts, *means, math.prod(counts) or None
+        return company, name, len(
+            resolution.cluster_of.get(company, [company])
+        ), *counts, *means, math.prod(counts) or None
 
     wanted = [card(row[0], row[2]) for row in resolution.survivors()]
     assert_rows(company_reports.resolved_company_scorecard(spark, lake.folder), wanted)

@@ -8,7 +8,7 @@ from jobmart.operators.cleaning import clean_reviews
 from jobmart.operators.components import connected_components
 from jobmart.operators.frames import concurrently, small_frame
 from jobmart.operators.joins import tiled_join
-from jobmart.operators.numbering import number_rows, rank_by_count
+from jobmart.operators.numbering import number_rows, rank_few, rank_many
 from jobmart.operators.words import reduce_opinions
 from jobmart.sources.zones import Zone
 from tests.brute_force.matching import components
@@ -32,9 +32,10 @@ def test_numbers_have_no_gaps_across_partitions_and_restart_in_each_group(spark,
     assert_rows(number_rows(frame, ["value"], "number", within="kind"), by_kind)
 
 
-def test_ties_share_a_rank(spark):
+@pytest.mark.parametrize("rank", [rank_few, rank_many])
+def test_ties_share_a_rank(spark, rank):
     groups = small_frame(spark, [("a", 5), ("b", 9), ("c", 5), (None, 1)], "label string, n bigint")
-    ranked = rank_by_count(groups, "n").select("label", "rank", "total", "largest")
+    ranked = rank(groups, "n").select("label", "rank", "total", "largest")
     assert_rows(ranked, [("b", 1, 20, 9), ("a", 2, 20, 9), ("c", 2, 20, 9), (None, 4, 20, 9)])
 
 
@@ -66,7 +67,9 @@ def test_a_long_stop_word_list_is_joined_with_the_same_result(spark, awkward_lak
 
 
 def test_percentages_round_exact_halves_away_from_zero(spark):
-    cases = [(1, 200, "1 %"), (-1, 200, "-1 %"), (29, 200, "15 %"), (-1, 201, "0 %"), (-7, 7, "-100 %"), (1, None, None)]
+    cases = [
+        (1, 200, "1 %"), (-1, 200, "-1 %"), (29, 200, "15 %"), (-1, 201, "0 %"), (-7, 7, "-100 %"), (1, None, None)
+    ]
     frame = small_frame(spark, cases, "part bigint, whole bigint")
     assert_rows(frame.withColumn("text", percent_text(F.col("part"), F.col("whole"))), cases)
 

@@ -68,7 +68,8 @@ def test_no_text_makes_the_reader_fail(html):
 
 
 def test_a_page_cut_off_inside_a_tag_keeps_the_text_before_it():
-    assert read(JOB_PAGE, '<h1 class="topcard__title">Chef <b>de</b> rang<a href="x>y')["libelle_emploi"] == "Chef de rang"
+    html = '<h1 class="topcard__title">Chef <b>de</b> rang<a href="x>y'
+    assert read(JOB_PAGE, html)["libelle_emploi"] == "Chef de rang"
 
 
 def test_a_score_with_a_comma_gives_way_to_the_next_layout():

@@ -1,12 +1,10 @@
 import math
-from collections import Counter, defaultdict
 from random import Random
 from statistics import fmean, mode
 
 import pytest
 
-from jobmart.plain_sql import statement
-from jobmart.plans.predictions import company_sector_predict, offer_level_predict, review_note_predict, review_themes
+from jobmart.plans.predictions import company_sector_predict, offer_level_predict, review_note_predict
 from tests.support import Lake, assert_rows, utc
 
 TOPICS = [
@@ -18,7 +16,10 @@ LOADED = utc(2022, 1, 1)
 
 
 def with_splits(labelled):
-    return [(row_id, "unlabelled" if label is None else "train" if row_id % 5 else "test", label) for row_id, label in labelled]
+    return [
+        (row_id, "unlabelled" if label is None else "train" if row_id % 5 else "test", label)
+        for row_id, label in labelled
+    ]
 
 
 def known(rows, split):
@@ -38,12 +39,14 @@ def assert_classifies(rows, labelled):
 
 
 def test_offer_levels(spark, lake):
-    levels = f"SELECT id_offre, type_poste FROM ({statement('offers_upsert_latest')}) LEFT JOIN d_type_poste USING (id_type_poste)"
-    assert_classifies(offer_level_predict(spark, lake.folder).collect(), lake.query(levels))
+    levels = dict(lake.rows("d_type_poste"))
+    labelled = [(row[0], levels.get(row[3])) for row in lake.expected("offers_upsert_latest")]
+    assert_classifies(offer_level_predict(spark, lake.folder).collect(), labelled)
 
 
 def test_company_sectors(spark, lake):
-    hiring, sectors = {row[1] for row in lake.expected("offers_upsert_latest")}, dict(lake.rows("d_secteur")).keys() - {42}
+    hiring = {row[1] for row in lake.expected("offers_upsert_latest")}
+    sectors = dict(lake.rows("d_secteur")).keys() - {42}
     companies = [row[:2] for row in lake.expected("company_dimension_clean") if row[0] in hiring]
     labelled = [(company, sector if sector in sectors else None) for company, sector in companies]
     assert_classifies(company_sector_predict(spark, lake.folder).collect(), labelled)
@@ -51,7 +54,9 @@ def test_company_sectors(spark, lake):
 
 def test_review_scores(spark, lake):
     rows = review_note_predict(spark, lake.folder).collect()
-    assert_rows([row[:3] for row in rows], with_splits((row[0], row[3]) for row in lake.expected("stream_reviews_clean")))
+    assert_rows(
+        [row[:3] for row in rows], with_splits((row[0], row[3]) for row in lake.expected("stream_reviews_clean"))
+    )
     training = known(rows, "train")
     lowest, highest = min(training, default=None), max(training, default=None)
     assert all(lowest <= row.predicted <= highest for row in rows)
@@ -89,31 +94,3 @@ def test_with_no_training_row_or_a_single_one_without_text(spark, tmp_path, row_
     )
     models = (offer_level_predict, review_note_predict, company_sector_predict)
     assert [model(spark, lake.folder).first().predicted for model in models] == wanted
-
-
-def test_theme_weights_add_up_in_every_sector(spark, lake):
-    sectors, totals, sizes = dict(lake.expected("sector_default_member")), defaultdict(float), {}
-    for row in review_themes(spark, lake.folder).collect():
-        totals[row.colonne, row.secteur] += row.poids
-        sizes[row.colonne, row.secteur] = row.nb_avis
-    assert all(math.isclose(total, 1) for total in totals.values())
-
-    sector_of = {row[0]: sectors.get(row[1]) for row in lake.expected("company_dimension_clean")}
-    company_of = {row[0]: row[6] for row in lake.rows("f_avis")}
-    texts = [
-        (column, sector_of.get(company_of[review]))
-        for review, *opinions in set(lake.expected("reviews_wordcloud_text"))
-        for column, text in zip(("avantage", "inconvenient"), opinions)
-        if text
-    ]
-    assert sizes == Counter(texts)
-
-
-def test_planted_themes_are_found_in_their_sectors(spark, tmp_path):
-    random = Random(0)
-    reviews = [(n, 1, None, "avis", None, " ".join(random.sample(TOPICS[n % 3], 4)), n % 3, LOADED) for n in range(900)]
-    companies = [(n, str(n), "x", None) for n in range(3)]
-    lake = Lake.of(tmp_path, f_avis=reviews, d_entreprise=companies, d_secteur=enumerate("012"))
-    leading = review_themes(spark, lake.folder, themes=3).where("poids > 0.7").collect()
-    assert {int(row.secteur): sorted(row.mots.split()) for row in leading} == dict(enumerate(map(sorted, TOPICS)))
-    assert all(row.indice > 2 for row in leading)

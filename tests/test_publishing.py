@@ -3,7 +3,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from jobmart.plans import company_reports, offer_reports, publishing
+from jobmart.plans import offer_reports, publishing, word_reports
 from jobmart.plans.lake import pages_to_warehouse
 from jobmart.plans.publishing import IntegrityError, production_zone_publish, semantic_model_refresh
 from jobmart.sources.history import History
@@ -21,7 +21,9 @@ def published(lake):
         "d_secteur": lake.expected("sector_default_member"),
         "d_type_poste": lake.rows("d_type_poste"),
         "d_note": lake.rows("d_note"),
-        "d_entreprise": [(*row, resolution.names[row[0]], resolution.unknowns[row[0]]) for row in resolution.survivors()],
+        "d_entreprise": [
+            (*row, resolution.names[row[0]], resolution.unknowns[row[0]]) for row in resolution.survivors()
+        ],
         "f_offres": [(row[0], kept(row[1]), *row[2:]) for row in lake.expected("offers_clean")],
         "f_avis": [(*row[:5], *opinions[row[0]], kept(row[7])) for row in lake.expected("reviews_clean")],
     }
@@ -31,7 +33,9 @@ def warehouse_companies(files, folder):
     """The whole way from saved pages to the overview of published companies."""
     raw = star.build(star.records(pages.curated_rows([path for path, *_ in pages.landings(files)], files)))
     default = len(raw["d_secteur"]) + 1 if len(raw["d_secteur"]) >= 42 else 42
-    raw["d_entreprise"] = [(number, str(sector or ""), name, size) for number, sector, name, size in raw["d_entreprise"]]
+    raw["d_entreprise"] = [
+        (number, str(sector or ""), name, size) for number, sector, name, size in raw["d_entreprise"]
+    ]
     facts = {name: [(*row, utc(2020, 1, 1)) for row in raw[name]] for name in ("f_offres", "f_avis")}
     tables = published(Lake.of(folder, **raw | facts))
     labels = dict(raw["d_secteur"]) | {default: "sans secteur"}
@@ -39,11 +43,15 @@ def warehouse_companies(files, folder):
     reviews = Counter(row[7] for row in tables["f_avis"])
     for company, _, name, _, category, *_ in tables["d_entreprise"]:
         days = [row[6] for row in tables["f_offres"] if row[1] == company]
-        yield company, name, category, sectors[company], len(days), reviews[company], max(filter(None, days), default=None)
+        yield company, name, category, sectors[company], len(days), reviews[company], max(
+            filter(None, days), default=None
+        )
 
 
 def company_page(name, sector):
-    blocks = "".join(f'<div class="infoEntity"><span>{value}</span></div>' for value in ["", "Lyon", "9", "", "", sector])
+    blocks = "".join(
+        f'<div class="infoEntity"><span>{value}</span></div>' for value in ["", "Lyon", "9", "", "", sector]
+    )
     return f'<h1 class="strong tightAll"><span>{name}</span></h1>{blocks}'
 
 
@@ -58,7 +66,9 @@ def test_the_production_zone(spark, lake, output):
     def described(name):
         before = [row[company_at[name]] for row in cleaned.get(name, [])]
         companies = len({row[company_at[name]] for row in tables[name]} - {None}) if name in company_at else None
-        return name, len(lake.rows(name)), len(tables[name]), sum(lake.resolution.kept(old) != old for old in before), companies
+        return name, len(lake.rows(name)), len(tables[name]), sum(
+            lake.resolution.kept(old) != old for old in before
+        ), companies
 
     assert_rows(summary, map(described, tables))
 
@@ -70,7 +80,7 @@ def test_reports_run_on_a_release_and_a_failed_check_leaves_it_in_place(spark, a
         production_zone_publish(spark, awkward_lake.folder, output)
 
     assert len(History(spark, output).commits()) == 1
-    for report in (offer_reports.offers_by_city, offer_reports.offers_growth_yearly, company_reports.top_words):
+    for report in (offer_reports.offers_by_city, offer_reports.offers_growth_yearly, word_reports.top_words):
         assert_rows(report(spark, output), awkward_lake.expected(report.__name__))
     assert semantic_model_refresh(spark, output).count() == 8
 

@@ -5,6 +5,7 @@ from datetime import date
 import pytest
 
 from jobmart.plans import offer_reports, report_pages
+from jobmart.plans.measures import market_measures
 from tests.support import Lake, assert_rows, utc
 
 LOADED = utc(2022, 1, 1)
@@ -25,7 +26,9 @@ def folder(tmp_path_factory):
             (3, 2, 1, 1, "Caissier", "", "2020-04-01", LOADED),
             (4, None, 1, 1, "Divers", "", "2020-04-02", LOADED),
         ],
-        f_avis=[(1, 1, None, "bien", "froid", "calme calme", 1, LOADED), (2, 2, None, "bof", "stress", "prime", 2, LOADED)],
+        f_avis=[
+            (1, 1, None, "bien", "froid", "calme calme", 1, LOADED), (2, 2, None, "bof", "stress", "prime", 2, LOADED)
+        ],
     ).folder
 
 
@@ -39,7 +42,10 @@ def test_offers_page(spark, folder, sectors, levels, total):
 
 def test_company_page_of_a_sector(spark, folder):
     page = report_pages.company_page_report(spark, folder, stars=[], sectors=["Banque"])
-    assert_rows(page, [("entreprises", None, 2), ("offres", "Coffre", 1), ("avantage", "prime", 1), ("inconvenient", "stress", 1)])
+    assert_rows(
+        page,
+        [("entreprises", None, 2), ("offres", "Coffre", 1), ("avantage", "prime", 1), ("inconvenient", "stress", 1)],
+    )
 
 
 def test_a_half_rounds_up_to_five_stars_for_a_company(spark, folder):
@@ -67,3 +73,28 @@ def test_a_calendar_ends_before_its_end(spark, folder):
         days.select("mois_calendrier", "nom_jour_semaine", "fin_semaine", "nb_offres"),
         [("fév 2020", "samedi", date(2020, 3, 1), 0), ("mar 2020", "dimanche", date(2020, 3, 1), 1)],
     )
+
+
+def test_clicks_on_the_map_and_the_bars_filter_the_offers_page(spark, folder):
+    page = report_pages.offers_page_report(spark, folder, sectors=[], levels=[], cities=["Lyon"], years=[2020])
+    assert_rows(page.where("visual = 'mois'"), [("mois", "avril", 2)])
+
+
+@pytest.mark.parametrize(
+    ("by", "where", "wanted"),
+    [
+        ([], {}, [(4, 2, 3.25, 8)]),
+        ([], {"secteur": ["Banque", None]}, [(2, 1, 2.0, 2)]),
+        (["categorie"], {"type_poste": ["Stagiaire"]}, [("TPE", 1, 1, 4.5, 1), ("Inconnu", 0, 1, 2.0, None)]),
+        (["pays"], {"etoile": ["⭐"]}, [("France", 3, None, None, None), (None, 1, None, None, None)]),
+        (["etoile"], {"etoiles": ["⭐" * 5]}, [("⭐" * 4, None, 1, 4.5, None)]),
+    ],
+)
+def test_filters_and_groups_reach_only_their_own_facts(spark, folder, by, where, wanted):
+    assert_rows(market_measures(spark, folder, by, where), wanted)
+
+
+@pytest.mark.parametrize("by", [["salaire"], ["ville", "etoile"]])
+def test_an_impossible_grouping_is_refused(spark, folder, by):
+    with pytest.raises(ValueError, match=by[0]):
+        market_measures(spark, folder, by)

@@ -27,7 +27,9 @@ def misspellings(seed, alphabet, lengths, variants=6):
     return sorted(names - {""})
 
 
-NAMES = misspellings(1, "abcdé 𠀋", [*range(1, 24), 12, 12, 20, 20, 20, 70]) + ["a" * size for size in (1, 9, 10, 300, 301)]
+NAMES = misspellings(
+    1, "abcdé 𠀋", [*range(1, 24), 12, 12, 20, 20, 20, 70]
+) + ["a" * size for size in (1, 9, 10, 300, 301)]
 
 
 def frame(spark, names):
@@ -35,7 +37,9 @@ def frame(spark, names):
 
 
 def qualifying(pairs, threshold):
-    reaching = [(a, b) for a, b in pairs if a != b and any(matching.score_if_similar(*p, threshold) for p in ((a, b), (b, a)))]
+    reaching = [
+        (a, b) for a, b in pairs if a != b and any(matching.score_if_similar(*p, threshold) for p in ((a, b), (b, a)))
+    ]
     return [(a, b, matching.similarity(a, b), matching.similarity(b, a)) for a, b in reaching]
 
 
@@ -54,7 +58,9 @@ def test_no_pair_scores_above_its_ceiling(pairs):
     assert all(max(similarity(a, b), similarity(b, a)) <= ceiling <= 1 for (a, b), ceiling in zip(pairs, ceilings))
 
 
-@pytest.mark.parametrize(("threshold", "tile_rows"), [(0.3, 2000), (0.6, 3), (0.8, 2), (0.85, 2000), (0.95, 2000), (1, 2000)])
+@pytest.mark.parametrize(
+    ("threshold", "tile_rows"), [(0.3, 2000), (0.6, 3), (0.8, 2), (0.85, 2000), (0.95, 2000), (1, 2000)]
+)
 def test_the_join_loses_no_pair(spark, threshold, tile_rows):
     assert_rows(similar_names(frame(spark, NAMES), threshold, tile_rows), qualifying(shorter_first(NAMES), threshold))
 

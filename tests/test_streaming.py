@@ -76,7 +76,9 @@ def test_landing_with_stops(spark, run_with_stops, awkward_lake, output):
     assert_all_landed(ledger, awkward_lake)
     landing, html = LandingZone(spark, output), {name: html for name, _, html in awkward_lake.rows("web_files")}
     assert landing.ledger.read().count() == 3 * ledger.count()
-    assert all(html[name] == text for name, text in landing.pages().selectExpr("file_name", "string(content)").collect())
+    assert all(
+        html[name] == text for name, text in landing.pages().selectExpr("file_name", "string(content)").collect()
+    )
 
 
 def test_a_stream_to_which_nothing_has_arrived_gives_an_empty_table(spark, tmp_path):
