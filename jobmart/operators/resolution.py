@@ -12,7 +12,7 @@ from jobmart.operators.components import connected_components
 from jobmart.operators.frames import union_all
 from jobmart.operators.joins import tiled_join
 from jobmart.operators.numbering import number_rows
-from jobmart.operators.similar_names import DEFAULT_THRESHOLD, similar_names, similar_names_between
+from jobmart.operators.similar_names import likely_similar_names, similar_names, similar_names_between
 from jobmart.sources.workspace import checkpoint, stage
 
 
@@ -42,8 +42,10 @@ class CompanyMatcher:
             )
         )
 
-    def links(self, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
-        return checkpoint(similar_names(self.names.select("name"), threshold))
+    def links(self, threshold: float, approximate: bool = False) -> DataFrame:
+        """The similar pairs of names: all of them or, for far less work on a large dimension, nearly all."""
+        search = likely_similar_names if approximate else similar_names
+        return checkpoint(search(self.names.select("name"), threshold))
 
     def company_pairs(self, links: DataFrame, threshold: float) -> DataFrame:
         """Every ``id_a`` below an ``id_b`` whose names, in that order, ``score`` at least the threshold."""
@@ -102,7 +104,7 @@ class CompanyMatcher:
             )
         )
 
-    def best_matches(self, names: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
+    def best_matches(self, names: DataFrame, threshold: float) -> DataFrame:
         """For each normalised ``name`` that resembles a company, the closest one's ``id_entreprise`` and ``score``."""
         sought = names.select("name").where("name != ''").distinct()
         equal = self.names.join(sought, "name", "left_semi").selectExpr("name", "1d AS score", "best")
@@ -125,10 +127,10 @@ def _directed(links: DataFrame, threshold: float) -> DataFrame:
     return both.where(F.col("score") >= threshold)
 
 
-def find_clusters(companies: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
+def find_clusters(companies: DataFrame, threshold: float, approximate: bool = False) -> DataFrame:
     """``CompanyMatcher.clusters`` for cleaned companies."""
     matcher = CompanyMatcher(companies)
-    return matcher.clusters(matcher.links(threshold), threshold)
+    return matcher.clusters(matcher.links(threshold, approximate), threshold)
 
 
 def survivors(companies: DataFrame, clusters: DataFrame) -> DataFrame:

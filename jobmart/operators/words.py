@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobmart.functions.literals import constant
 from jobmart.functions.text import Text, or_empty, replace_each
+from jobmart.operators.frames import small_frame
 from jobmart.operators.numbering import top_per_group
 
 OPINIONS = ("avantage", "inconvenient")
@@ -38,17 +38,18 @@ def split_words(text: Text) -> Column:
 
 def unwanted_words(stop_words: DataFrame) -> DataFrame:
     """Every ``mot`` to leave out: the stop words, the extra ones and the empty string."""
-    extra = stop_words.sparkSession.range(1, numPartitions=1)
-    return stop_words.select("mot").union(extra.select(F.explode(constant(["", *EXTRA_STOP_WORDS], "array<string>"))))
+    extra = small_frame(stop_words.sparkSession, [(word,) for word in ("", *EXTRA_STOP_WORDS)], "mot string")
+    return stop_words.select("mot").dropna().union(extra)
 
 
 def reduce_opinions(reviews: DataFrame, stop_words: DataFrame, inline_limit: int = INLINE_STOP_WORDS) -> DataFrame:
     """Cleaned reviews with pros and cons reduced to their telling words, in order. The other columns are kept."""
     unwanted = unwanted_words(stop_words)
-    listed = [row.mot for row in unwanted.coalesce(1).take(inline_limit + 1)]
+    listed = unwanted.coalesce(1).take(inline_limit + 1)
     if len(listed) > inline_limit:
         return _reduce_by_join(reviews, unwanted)
-    kept = {column: F.filter(cloud_words(column), lambda word: ~word.isin(listed)) for column in OPINIONS}
+    literals = [F.lit(row.mot) for row in listed]
+    kept = {column: F.filter(cloud_words(column), lambda word: ~word.isin(literals)) for column in OPINIONS}
     return reviews.withColumns({column: F.array_join(words, " ") for column, words in kept.items()})
 
 

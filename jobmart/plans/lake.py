@@ -25,7 +25,11 @@ ZONE_FOLDERS = ("curated", "raw_star", "production")
 
 
 def pages_to_warehouse(
-    spark: SparkSession, folder: str, output: str | None = None, threshold: float = DEFAULT_THRESHOLD
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    threshold: float = DEFAULT_THRESHOLD,
+    approximate: bool = False,
 ) -> DataFrame:
     """Bring the lake rooted at ``output`` up to date with the saved pages in ``folder``. Returns its companies.
 
@@ -42,14 +46,15 @@ def pages_to_warehouse(
         build_star(Zone(spark, curated).read("metadata_descriptives"), raw_star, label)
 
     def release(label: str) -> None:
-        raw = Zone(spark, raw_star)
-        publish(raw, stop_words_of(Zone(spark, folder)), production, threshold, _free_sector_id(raw), label)
+        raw, stop_words = Zone(spark, raw_star), stop_words_of(Zone(spark, folder))
+        publish(raw, stop_words, production, threshold, approximate, _free_sector_id(raw), label)
 
     landing = LandingZone(spark, root)
     landing.land(read_saved_pages(spark, folder))
     extracted = _run_stage(History(spark, curated), landing.ledger.history.latest().token, extract)
     built = _run_stage(History(spark, raw_star), extracted.token, build)
-    _run_stage(History(spark, production), f"{built.token}_at_{threshold:f}".replace(".", "_"), release)
+    matched_at = f"{'about' if approximate else 'at'}_{threshold:f}".replace(".", "_")
+    _run_stage(History(spark, production), f"{built.token}_{matched_at}", release)
     return _company_overview(Star(spark, production))
 
 

@@ -1,4 +1,7 @@
-"""Finding and merging companies whose names are nearly the same."""
+"""Finding and merging companies whose names are nearly the same.
+
+The search is exact. Jobs that merge can be told to use the ``approximate`` one, which may leave a few pairs apart.
+"""
 
 import logging
 from collections.abc import Sequence
@@ -13,7 +16,7 @@ from jobmart.operators.frames import concurrently, small_frame, union_all
 from jobmart.operators.numbering import number_rows
 from jobmart.operators.records import pivot_records
 from jobmart.operators.resolution import CompanyMatcher, find_clusters, remap_companies, survivors, with_match_keys
-from jobmart.operators.similar_names import DEFAULT_THRESHOLD, likely_similar_names
+from jobmart.operators.similar_names import DEFAULT_THRESHOLD
 from jobmart.plans.model import Star
 from jobmart.schemas import FACT_KEYS, column_names
 from jobmart.sources.tables import Table
@@ -40,7 +43,7 @@ def company_similar_pairs(spark: SparkSession, folder: str, threshold: float = D
 def approx_company_similar_pairs(spark: SparkSession, folder: str, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """Nearly all similar pairs, with exact scores, for dimensions too large for the exhaustive search."""
     matcher = CompanyMatcher(Star(spark, folder).companies)
-    return matcher.company_pairs(checkpoint(likely_similar_names(matcher.names.select("name"), threshold)), threshold)
+    return matcher.company_pairs(matcher.links(threshold, approximate=True), threshold)
 
 
 def company_clusters(spark: SparkSession, folder: str, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
@@ -49,13 +52,17 @@ def company_clusters(spark: SparkSession, folder: str, threshold: float = DEFAUL
 
 
 def company_dedupe(
-    spark: SparkSession, folder: str, output: str | None = None, threshold: float = DEFAULT_THRESHOLD
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    threshold: float = DEFAULT_THRESHOLD,
+    approximate: bool = False,
 ) -> DataFrame:
     """Write the company dimension with only the best-documented row of each cluster, and report what was merged."""
     star = Star(spark, folder)
     star.zone.table("d_entreprise").require_columns(["id_entreprise", "nom_entreprise"])
     matcher = CompanyMatcher(star.companies)
-    links = matcher.links(threshold)
+    links = matcher.links(threshold, approximate)
     clusters, (pairs,) = concurrently(
         spark,
         lambda: matcher.clusters(links, threshold),
@@ -73,6 +80,7 @@ def facts_company_remap(
     output: str | None = None,
     threshold: float = DEFAULT_THRESHOLD,
     in_place: bool = False,
+    approximate: bool = False,
 ) -> DataFrame:
     """Point both facts at the kept company of each cluster. Returns every fact row's old and new company.
 
@@ -80,7 +88,7 @@ def facts_company_remap(
     A fact that is missing, or has no company column, is skipped.
     """
     star = Star(spark, folder)
-    clusters = find_clusters(star.companies, threshold)
+    clusters = find_clusters(star.companies, threshold, approximate)
     copies = output_zone(spark, output, "remap")
 
     def remap(name: str) -> tuple[DataFrame, int]:

@@ -31,18 +31,23 @@ class IntegrityError(ValueError):
 
 
 def production_zone_publish(
-    spark: SparkSession, folder: str, output: str | None = None, threshold: float = DEFAULT_THRESHOLD
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    threshold: float = DEFAULT_THRESHOLD,
+    approximate: bool = False,
 ) -> DataFrame:
     """Clean the raw star, merge similar companies and publish the seven tables. Returns a row about each."""
     raw = Zone(spark, folder)
-    return publish(raw, stop_words_of(raw), output or run_folder(spark, "production"), threshold)
+    return publish(raw, stop_words_of(raw), output or run_folder(spark, "production"), threshold, approximate)
 
 
 def publish(
     raw: Zone,
     stop_words: DataFrame,
     location: str,
-    threshold: float = DEFAULT_THRESHOLD,
+    threshold: float,
+    approximate: bool,
     default_sector_id: int = DEFAULT_SECTOR_ID,
     label: str = "",
 ) -> DataFrame:
@@ -66,7 +71,7 @@ def publish(
 
     with new_release(spark, location, label, cleaned=True) as release:
         small_writes = (partial(release.add, *table) for table in lookups.items())
-        matching = partial(find_clusters, companies, threshold)
+        matching = partial(find_clusters, companies, threshold, approximate)
         clusters, facts, rows_read, *_ = concurrently(spark, matching, clean_facts, sizes.collect, *small_writes)
         *fact_figures, _ = concurrently(
             spark,

@@ -5,9 +5,11 @@ from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
+_PATH_CLASS = "org.apache.hadoop.fs.Path"
+
 
 def _resolve(spark: SparkSession, location: str):
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    path = getattr(spark._jvm, _PATH_CLASS)(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 

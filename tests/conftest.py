@@ -1,10 +1,13 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
+from inspect import signature
 
 import pytest
 
 from jobmart.session import build_session
+from jobmart.sources.zones import Zone
 from tests import awkward
-from tests.support import Lake
+from tests.support import Lake, Result
 
 
 def pytest_addoption(parser):
@@ -61,6 +64,33 @@ def lake(request, open_lake):
     return open_lake(request.param)
 
 
+def _job_of(test):
+    """The job that a test is parametrised or marked with."""
+    return test.callspec.params.get("job") or test.get_closest_marker("result_of").kwargs["job"]
+
+
+@pytest.fixture(scope="session")
+def all_results(request, spark, open_lake, tmp_path_factory):
+    """Jobs on small lakes mostly wait for their own stages, so those of all selected tests run several at a time."""
+
+    def run(job, folder, output):
+        rows = job(spark, folder, **({"output": output} if "output" in signature(job).parameters else {}))
+        return Result(rows.toArrow(), Zone(spark, output))
+
+    tests = [test for test in request.session.items if "result" in test.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        return {
+            (job, lake): pool.submit(run, job, open_lake(lake).folder, str(tmp_path_factory.mktemp(job.__name__)))
+            for job, lake in dict.fromkeys((_job_of(test), test.callspec.params["lake"]) for test in tests)
+        }
+
+
+@pytest.fixture
+def result(request, lake, all_results):
+    """What the test's job returned and wrote for the lake."""
+    return all_results[_job_of(request.node), request.node.callspec.params["lake"]].result()
+
+
 @pytest.fixture
 def awkward_lake(open_lake):
     return open_lake("awkward")

@@ -2,6 +2,7 @@
 
 import math
 import re
+from collections import namedtuple
 from contextlib import contextmanager
 from datetime import UTC, datetime
 from functools import cached_property
@@ -45,6 +46,19 @@ def tuples(table):
     return list(zip(*(column.to_pylist() for column in table.columns)))
 
 
+def result_of(job):
+    """Marks a test with the job whose ``result`` it examines."""
+    return pytest.mark.result_of(job=job)
+
+
+class Result(list):
+    """The rows that a job returned, and the ``zone`` that it wrote to."""
+
+    def __init__(self, table, zone):
+        self.columns, self.zone = table.column_names, zone
+        super().__init__(map(namedtuple("Row", self.columns)._make, tuples(table)))
+
+
 class Lake:
     """A folder with all input tables."""
 

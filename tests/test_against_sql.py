@@ -1,7 +1,5 @@
 """Every job and report that plain SQL can state returns what that SQL returns."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
 from jobmart.plain_sql import statement
@@ -20,7 +18,7 @@ from jobmart.plans import (
     word_reports,
 )
 from jobmart.streaming import offers, pages, reviews
-from tests.support import assert_rows, tuples
+from tests.support import assert_rows
 
 QUERIES = [
     handoff.eav_csv_export,
@@ -82,23 +80,8 @@ QUERIES = [
 ]
 
 
-@pytest.fixture(scope="module")
-def results(request, spark, open_lake):
-    """The results of the selected tests. Small queries mostly wait for each other's stages, so several run at once."""
-
-    def run(query, folder):
-        return query(spark, folder).toArrow()
-
-    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
-    with ThreadPoolExecutor(4) as pool:
-        runs = [(chosen["query"], open_lake(chosen["lake"]).folder) for chosen in selected]
-        yield {arguments: pool.submit(run, *arguments) for arguments in runs}
-        pool.shutdown(cancel_futures=True)
-
-
-@pytest.mark.parametrize("query", QUERIES, ids=lambda query: query.__name__)
-def test_result_equals_its_sql(results, lake, query):
-    wanted = lake.database.sql(statement(query.__name__))
-    found = results[query, lake.folder].result()
-    assert found.column_names == wanted.columns
-    assert_rows(tuples(found), wanted.fetchall())
+@pytest.mark.parametrize("job", QUERIES, ids=lambda job: job.__name__)
+def test_result_equals_its_sql(result, lake, job):
+    wanted = lake.database.sql(statement(job.__name__))
+    assert result.columns == wanted.columns
+    assert_rows(result, wanted.fetchall())

@@ -5,7 +5,7 @@ import pytest
 from jobmart.plans import cleaning
 from jobmart.sources.tables import MissingTableError
 from jobmart.sources.zones import Zone
-from tests.support import Lake, assert_rows, stopping_at, utc
+from tests.support import Lake, assert_rows, result_of, stopping_at, utc
 
 PLACES = {
     "Leeds, Angleterre (Royaume-Uni)": ("Leeds", "Royaume-Uni"),
@@ -64,8 +64,9 @@ def test_free_text_dates(spark, tmp_path):
     )
 
 
-def test_guessing_never_contradicts_an_accepted_form(spark, lake):
-    guessed = {row.id_avis: row for row in cleaning.review_dates_free_text(spark, lake.folder).collect()}
+@result_of(cleaning.review_dates_free_text)
+def test_guessing_never_contradicts_an_accepted_form(result, lake):
+    guessed = {row.id_avis: row for row in result}
     strict = lake.expected("review_dates_parse")
     assert len(guessed) == len(strict)
     assert all(
@@ -78,9 +79,9 @@ def test_guessing_never_contradicts_an_accepted_form(spark, lake):
 @pytest.mark.parametrize(
     ("job", "name"), [(cleaning.reviews_drop_blank, "f_avis"), (cleaning.company_dimension_clean, "d_entreprise")]
 )
-def test_dropped_rows_are_reported(spark, lake, output, job, name):
-    read, written = len(lake.rows(name)), job(spark, lake.folder, output).count()
-    assert Zone(spark, output).table(name).counts() == {
+def test_dropped_rows_are_reported(result, lake, job, name):
+    read, written = len(lake.rows(name)), len(result)
+    assert result.zone.table(name).counts() == {
         "rows_read": read, "rows_dropped": read - written, "rows_written": written
     }
 

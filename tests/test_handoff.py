@@ -9,7 +9,7 @@ from jobmart.schemas import STAR_KEYS
 from jobmart.sources.history import History
 from jobmart.sources.zones import Zone
 from tests.brute_force import handoff as plainly
-from tests.support import assert_rows
+from tests.support import assert_rows, result_of
 
 READERS = {
     handoff.eav_lines_read: plainly.metadata_lines,
@@ -18,7 +18,7 @@ READERS = {
     handoff.reviews_csv_read: plainly.reviews,
     handoff.city_csv_read: plainly.cities,
 }
-each_reader = pytest.mark.parametrize("reader", READERS, ids=lambda reader: reader.__name__)
+each_reader = pytest.mark.parametrize("job", READERS, ids=lambda job: job.__name__)
 
 
 def exported_files(spark, location):
@@ -27,18 +27,18 @@ def exported_files(spark, location):
 
 
 @each_reader
-def test_files_packed_in_a_table(spark, lake, reader):
-    assert_rows(reader(spark, lake.folder), READERS[reader](lake.dicts("csv_files")))
+def test_files_packed_in_a_table(result, lake, job):
+    assert_rows(result, READERS[job](lake.dicts("csv_files")))
 
 
 @each_reader
-def test_files_in_a_folder_read_alike_even_in_tiny_splits(spark, settings, awkward_lake, tmp_path, reader):
+def test_files_in_a_folder_read_alike_even_in_tiny_splits(spark, settings, awkward_lake, tmp_path, job):
     files, folder = awkward_lake.dicts("csv_files"), tmp_path / "hand-off é+"
     for file in files:
         (folder / file["file_path"]).parent.mkdir(parents=True, exist_ok=True)
         (folder / file["file_path"]).write_bytes(file["file_bytes"] or b"")
     settings({"spark.sql.files.maxPartitionBytes": "23", "spark.sql.files.openCostInBytes": "1"})
-    assert_rows(reader(spark, str(folder)), READERS[reader](files))
+    assert_rows(job(spark, str(folder)), READERS[job](files))
 
 
 def test_no_input_gives_an_empty_typed_table(spark, awkward_lake, tmp_path):
@@ -84,11 +84,12 @@ def test_exported_facts_are_csv_with_headers_and_the_previous_export_stays(spark
     assert len(History(spark, f"{output}/f_offres.csv").commits()) == 2
 
 
-def test_escaped_metadata_files_are_imported(spark, lake, output):
+@result_of(handoff.eav_csv_import)
+def test_escaped_metadata_files_are_imported(result, lake):
     records = list(plainly.escaped_metadata(lake.dicts("csv_files")))
     accepted = [(line_no, *record) for line_no, record in enumerate(filter(None, records), 1)]
-    assert_rows(handoff.eav_csv_import(spark, lake.folder, output), accepted)
-    assert Zone(spark, output).counts["rejected_records"] == records.count(None)
+    assert_rows(result, accepted)
+    assert result.zone.counts["rejected_records"] == records.count(None)
 
 
 def test_exported_metadata_is_imported_as_it_was(spark, awkward_lake, output):

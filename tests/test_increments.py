@@ -3,7 +3,7 @@ from pyspark.sql import functions as F
 from jobmart.plans import increments
 from jobmart.sources.tables import Table
 from jobmart.sources.zones import Zone
-from tests.support import Lake, assert_rows, stopping_at, utc
+from tests.support import Lake, assert_rows, result_of, stopping_at, utc
 
 
 def upserted_companies(lake):
@@ -29,12 +29,12 @@ def upserted_companies(lake):
     return companies
 
 
-def test_companies_are_updated_and_inserted(spark, lake, tmp_path):
+@result_of(increments.company_dimension_upsert)
+def test_companies_are_updated_and_inserted(result, lake, tmp_path):
     wanted = upserted_companies(lake)
     sizes = Lake.of(tmp_path, d_entreprise=[(row[0], None, None, row[3]) for row in wanted])
     category = {row[0]: row[4] for row in sizes.expected("company_dimension_clean")}
-    found = increments.company_dimension_upsert(spark, lake.folder)
-    assert_rows(found, [(*row[:4], category[row[0]], row[4]) for row in wanted])
+    assert_rows(result, [(*row[:4], category[row[0]], row[4]) for row in wanted])
 
 
 def test_a_company_batch_survives_a_stop_and_changes_nothing_the_second_time(spark, awkward_lake, output):

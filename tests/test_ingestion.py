@@ -9,7 +9,7 @@ from jobmart.sources.landing_zone import LandingZone
 from jobmart.sources.tables import MissingTableError
 from jobmart.sources.zones import Zone
 from tests.brute_force import pages
-from tests.support import assert_rows, stopping_at
+from tests.support import assert_rows, result_of, stopping_at
 
 
 def landed_paths(lake):
@@ -89,12 +89,13 @@ def test_a_missing_source_is_an_error(spark, tmp_path):
         landing_zone_ingest(spark, str(tmp_path / "nowhere"))
 
 
-def test_every_landed_page_is_described_and_absent_ones_are_listed(spark, lake, output):
+@result_of(curated_zone_extract)
+def test_every_landed_page_is_described_and_absent_ones_are_listed(result, lake):
     files, listed = lake.dicts("web_files"), landed_paths(lake)
     assert_rows(
-        curated_zone_extract(spark, lake.folder, output), pages.curated_rows([path for _, path in listed], files)
+        result, pages.curated_rows([path for _, path in listed], files)
     )
 
-    curated, names = Zone(spark, output), {file["file_name"] for file in files}
+    curated, names = result.zone, {file["file_name"] for file in files}
     assert_rows(curated.read("absent_pages"), [row for row in listed if row[1].split("/")[-1] not in names])
     assert curated.read("metadata_descriptives").groupBy("line_no").count().where("count > 1").isEmpty()

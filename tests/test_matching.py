@@ -8,16 +8,18 @@ import pytest
 from jobmart.plans import company_reports, matching
 from jobmart.sources.zones import Zone
 from tests.brute_force.matching import components, score_if_similar
-from tests.support import Lake, assert_rows, utc, write_table
+from tests.support import Lake, assert_rows, result_of, utc, write_table
 
 
-def test_similar_pairs(spark, lake):
+@result_of(matching.company_similar_pairs)
+def test_similar_pairs(result, lake):
     wanted = [(*pair, position) for position, pair in enumerate(lake.resolution.pairs(0.85), 1)]
-    assert_rows(matching.company_similar_pairs(spark, lake.folder), wanted)
+    assert_rows(result, wanted)
 
 
-def test_approximate_pairs_are_exact_pairs_and_nearly_all_of_them(spark, lake):
-    found = [tuple(row) for row in matching.approx_company_similar_pairs(spark, lake.folder).collect()]
+@result_of(matching.approx_company_similar_pairs)
+def test_approximate_pairs_are_exact_pairs_and_nearly_all_of_them(result, lake):
+    found = list(map(tuple, result))
     wanted = set(lake.resolution.pairs(0.85))
     missed = wanted - set(found)
     assert len(found) == len(set(found)) and set(found) <= wanted
@@ -25,21 +27,23 @@ def test_approximate_pairs_are_exact_pairs_and_nearly_all_of_them(spark, lake):
     assert len(missed) <= math.ceil(0.05 * sum(score < 1 for *_, score in wanted))
 
 
-def test_clusters(spark, lake):
+@result_of(matching.company_clusters)
+def test_clusters(result, lake):
     resolution = lake.resolution
     name = {company: row[2] for company, row in resolution.companies.items()}
     members = [(company, cluster, resolution.kept(company)) for company, cluster in resolution.cluster_of.items()]
     wanted = [
         (own, name[own], min(cluster), len(cluster), kept, name[kept], own != kept) for own, cluster, kept in members
     ]
-    assert_rows(matching.company_clusters(spark, lake.folder), wanted)
+    assert_rows(result, wanted)
 
 
-def test_dedupe_keeps_one_company_per_cluster_and_reports_it(spark, lake, output):
+@result_of(matching.company_dedupe)
+def test_dedupe_keeps_one_company_per_cluster_and_reports_it(result, lake):
     resolution = lake.resolution
     wanted = [(*row, resolution.names[row[0]], resolution.unknowns[row[0]]) for row in resolution.survivors()]
-    assert_rows(matching.company_dedupe(spark, lake.folder, output), wanted)
-    assert Zone(spark, output).table("d_entreprise").counts() == {
+    assert_rows(result, wanted)
+    assert result.zone.table("d_entreprise").counts() == {
         "pairs": len(resolution.pairs(0.85)),
         "clusters": len(set(resolution.cluster_of.values())),
         "rows_removed": len(resolution.companies) - len(wanted),
@@ -63,16 +67,18 @@ def test_the_order_of_ids_decides_whether_two_names_link(spark, tmp_path):
     assert_rows(clusters.select("id_entreprise", "cluster_id"), [(3, 3), (4, 3)])
 
 
-def test_threshold_sweep(spark, lake):
+@result_of(matching.company_threshold_sweep)
+def test_threshold_sweep(result, lake):
     def figures(percentage):
         pairs = lake.resolution.pairs(percentage / 100)
         sizes = [len(cluster) for cluster in components(pairs)]
         return percentage, len(pairs), len(sizes), sum(sizes) - len(sizes), max(sizes, default=0)
 
-    assert_rows(matching.company_threshold_sweep(spark, lake.folder), map(figures, (80, 85, 90, 95, 100)))
+    assert_rows(result, map(figures, (80, 85, 90, 95, 100)))
 
 
-def test_employers_match_known_companies(spark, lake):
+@result_of(matching.company_match_across_sources)
+def test_employers_match_known_companies(result, lake):
     resolution = lake.resolution
     pages = Counter(record["entreprise"] for record in lake.records if record["key"][1] == "LINKEDIN_EMP")
 
@@ -83,19 +89,19 @@ def test_employers_match_known_companies(spark, lake):
         return (best, scores[best]) if scores.get(best) else (None, None)
 
     wanted = [(employer, count, *closest(employer)) for employer, count in pages.items() if employer]
-    assert_rows(matching.company_match_across_sources(spark, lake.folder), wanted)
+    assert_rows(result, wanted)
 
 
-def test_remapped_facts_differ_only_in_their_company(spark, lake, output):
+@result_of(matching.facts_company_remap)
+def test_remapped_facts_differ_only_in_their_company(result, lake):
     kept, wanted = lake.resolution.kept, []
-    found = matching.facts_company_remap(spark, lake.folder, output)
     for fact, key in (("f_offres", "id_offre"), ("f_avis", "id_avis")):
-        rows, copy = lake.dicts(fact), Zone(spark, output).table(f"{fact}_updated")
+        rows, copy = lake.dicts(fact), result.zone.table(f"{fact}_updated")
         changes = [(fact, row[key], row["id_entreprise"], kept(row["id_entreprise"])) for row in rows]
         wanted += [(*change, change[2] != change[3]) for change in changes]
         assert_rows(copy.read(), [(row | {"id_entreprise": kept(row["id_entreprise"])}).values() for row in rows])
         assert copy.counts() == {"ids_replaced": sum(change[2] != change[3] for change in changes)}
-    assert_rows(found, wanted)
+    assert_rows(result, wanted)
 
 
 def test_remapping_in_place_is_repeatable_and_skips_a_missing_fact(spark, tmp_path):
@@ -108,7 +114,8 @@ def test_remapping_in_place_is_repeatable_and_skips_a_missing_fact(spark, tmp_pa
     assert_rows(matching.facts_company_remap(spark, str(tmp_path), in_place=True), [("f_avis", 7, 2, 2, False)])
 
 
-def test_scorecard(spark, lake):
+@result_of(company_reports.resolved_company_scorecard)
+def test_scorecard(result, lake):
     resolution, notes = lake.resolution, dict(lake.rows("d_note"))
     offers, reviews = defaultdict(set), defaultdict(dict)
     for row in lake.dicts("f_offres"):
@@ -125,4 +132,4 @@ def test_scorecard(spark, lake):
         ), *counts, *means, math.prod(counts) or None
 
     wanted = [card(row[0], row[2]) for row in resolution.survivors()]
-    assert_rows(company_reports.resolved_company_scorecard(spark, lake.folder), wanted)
+    assert_rows(result, wanted)

@@ -9,7 +9,7 @@ from jobmart.functions.page_layouts import JOB_PAGE, PAGE_RULES, REVIEW_PAGE
 from jobmart.plans import page_fields, quality
 from tests import awkward
 from tests.brute_force import pages
-from tests.support import assert_rows
+from tests.support import assert_rows, result_of
 
 
 def read(kind, html):
@@ -21,38 +21,44 @@ def saved(lake, pattern):
     return [(file["file_name"], file["html"]) for file in pages.matching(lake.dicts("web_files"), pattern)]
 
 
-def test_job_pages(spark, lake):
+@result_of(page_fields.job_page_fields)
+def test_job_pages(result, lake):
     wanted = [(name, *pages.job_fields(html).values()) for name, html in saved(lake, pages.JOB)]
-    assert_rows(page_fields.job_page_fields(spark, lake.folder), wanted)
+    assert_rows(result, wanted)
 
 
-def test_company_pages(spark, lake):
+@result_of(page_fields.company_page_fields)
+def test_company_pages(result, lake):
     wanted = [(name, *pages.company_fields(html).values()) for name, html in saved(lake, pages.COMPANY)]
-    assert_rows(page_fields.company_page_fields(spark, lake.folder), [(*row, None in row) for row in wanted])
+    assert_rows(result, [(*row, None in row) for row in wanted])
 
 
-def test_review_pages(spark, lake):
+@result_of(page_fields.review_page_fields)
+def test_review_pages(result, lake):
     wanted = [(name, *pages.review_page_fields(html).values()) for name, html in saved(lake, pages.REVIEW)]
-    assert_rows(page_fields.review_page_fields(spark, lake.folder), wanted)
+    assert_rows(result, wanted)
 
 
-def test_single_reviews(spark, lake):
+@result_of(page_fields.review_page_items)
+def test_single_reviews(result, lake):
     wanted = [
         (name, position, *item.values())
         for name, html in saved(lake, pages.REVIEW)
         for position, item in enumerate(pages.review_items(html), 1)
     ]
-    assert_rows(page_fields.review_page_items(spark, lake.folder), wanted)
+    assert_rows(result, wanted)
 
 
-def test_packed_reviews(spark, lake):
+@result_of(page_fields.review_page_json)
+def test_packed_reviews(result, lake):
     files = saved(lake, pages.REVIEW)
     wanted = [(name, len(list(pages.review_items(html))), pages.review_json(html)) for name, html in files]
-    assert_rows(page_fields.review_page_json(spark, lake.folder), wanted)
+    assert_rows(result, wanted)
 
 
-def test_extraction_coverage(spark, lake):
-    assert_rows(quality.extraction_coverage(spark, lake.folder), pages.coverage(lake.dicts("web_files")))
+@result_of(quality.extraction_coverage)
+def test_extraction_coverage(result, lake):
+    assert_rows(result, pages.coverage(lake.dicts("web_files")))
 
 
 @given(st.lists(st.sampled_from(awkward.MARKUP + awkward.PAGE_TEXTS), max_size=60).map("".join))

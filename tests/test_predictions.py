@@ -5,7 +5,7 @@ from statistics import fmean, mode
 import pytest
 
 from jobmart.plans.predictions import company_sector_predict, offer_level_predict, review_note_predict
-from tests.support import Lake, assert_rows, utc
+from tests.support import Lake, assert_rows, result_of, utc
 
 TOPICS = [
     "salaire prime bonus paie augmentation rémunération".split(),
@@ -38,22 +38,25 @@ def assert_classifies(rows, labelled):
         assert accuracy_gain(rows) >= 0.2
 
 
-def test_offer_levels(spark, lake):
+@result_of(offer_level_predict)
+def test_offer_levels(result, lake):
     levels = dict(lake.rows("d_type_poste"))
     labelled = [(row[0], levels.get(row[3])) for row in lake.expected("offers_upsert_latest")]
-    assert_classifies(offer_level_predict(spark, lake.folder).collect(), labelled)
+    assert_classifies(result, labelled)
 
 
-def test_company_sectors(spark, lake):
+@result_of(company_sector_predict)
+def test_company_sectors(result, lake):
     hiring = {row[1] for row in lake.expected("offers_upsert_latest")}
     sectors = dict(lake.rows("d_secteur")).keys() - {42}
     companies = [row[:2] for row in lake.expected("company_dimension_clean") if row[0] in hiring]
     labelled = [(company, sector if sector in sectors else None) for company, sector in companies]
-    assert_classifies(company_sector_predict(spark, lake.folder).collect(), labelled)
+    assert_classifies(result, labelled)
 
 
-def test_review_scores(spark, lake):
-    rows = review_note_predict(spark, lake.folder).collect()
+@result_of(review_note_predict)
+def test_review_scores(result, lake):
+    rows = result
     assert_rows(
         [row[:3] for row in rows], with_splits((row[0], row[3]) for row in lake.expected("stream_reviews_clean"))
     )

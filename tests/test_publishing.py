@@ -9,7 +9,7 @@ from jobmart.plans.publishing import IntegrityError, production_zone_publish, se
 from jobmart.sources.history import History
 from jobmart.sources.zones import Zone
 from tests.brute_force import pages, star
-from tests.support import Lake, assert_rows, stopping_at, utc
+from tests.support import Lake, assert_rows, result_of, stopping_at, utc
 
 
 def published(lake):
@@ -55,10 +55,11 @@ def company_page(name, sector):
     return f'<h1 class="strong tightAll"><span>{name}</span></h1>{blocks}'
 
 
-def test_the_production_zone(spark, lake, output):
-    tables, summary = published(lake), production_zone_publish(spark, lake.folder, output)
+@result_of(production_zone_publish)
+def test_the_production_zone(result, lake):
+    tables = published(lake)
     for name, rows in tables.items():
-        assert_rows(Zone(spark, output).read(name), rows)
+        assert_rows(result.zone.read(name), rows)
 
     company_at = {"d_entreprise": 0, "f_offres": 1, "f_avis": 7}
     cleaned = {"f_offres": lake.expected("offers_clean"), "f_avis": lake.expected("reviews_clean")}
@@ -70,7 +71,7 @@ def test_the_production_zone(spark, lake, output):
             lake.resolution.kept(old) != old for old in before
         ), companies
 
-    assert_rows(summary, map(described, tables))
+    assert_rows(result, map(described, tables))
 
 
 def test_reports_run_on_a_release_and_a_failed_check_leaves_it_in_place(spark, awkward_lake, output, monkeypatch):
@@ -104,8 +105,9 @@ def test_the_model_has_ratings_and_a_repeated_key_leaves_it_in_place(spark, awkw
     assert_rows(model.read("d_note"), [row[:-1] for row in awkward_lake.expected("note_stars")])
 
 
-def test_from_pages_to_the_warehouse(spark, lake, tmp_path):
-    assert_rows(pages_to_warehouse(spark, lake.folder), warehouse_companies(lake.dicts("web_files"), tmp_path))
+@result_of(pages_to_warehouse)
+def test_from_pages_to_the_warehouse(result, lake, tmp_path):
+    assert_rows(result, warehouse_companies(lake.dicts("web_files"), tmp_path))
 
 
 def test_the_lake_resumes_after_a_stop_and_takes_in_new_pages(spark, tmp_path, output):

@@ -10,7 +10,7 @@ from jobmart.streaming import offers, reviews
 from jobmart.streaming.pages import stream_eav_assemble, stream_landing_ingest, stream_page_extract
 from jobmart.streaming.runner import Pace
 from tests.brute_force import pages
-from tests.support import assert_rows, stopping_at, write_table
+from tests.support import assert_rows, result_of, stopping_at, write_table
 
 SOURCES = {
     stream_eav_assemble: "metadata_descriptives",
@@ -59,8 +59,9 @@ def test_batch_cuts_and_stops_change_nothing(run_with_stops, awkward_lake, strea
     assert_rows(run_with_stops(stream, SOURCES[stream]), awkward_lake.expected(stream.__name__))
 
 
-def test_extraction(spark, lake):
-    assert_rows(stream_page_extract(spark, lake.folder), page_rows(lake))
+@result_of(stream_page_extract)
+def test_extraction(result, lake):
+    assert_rows(result, page_rows(lake))
 
 
 def test_extraction_with_stops(run_with_stops, awkward_lake):

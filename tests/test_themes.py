@@ -4,14 +4,14 @@ from random import Random
 
 from jobmart.operators.words import NO_VALUE_TEXTS
 from jobmart.plans.word_reports import review_themes
-from tests.support import Lake, assert_rows, utc
+from tests.support import Lake, assert_rows, result_of, utc
 
 SAID_ABOUT = {"Le salaire": ["bas", "gelé"], "La cantine": ["chère", "fade"], "L'ambiance": ["froide", "tendue"]}
 
 
-def test_weights_count_the_reviews_that_raise_each_theme(spark, lake):
-    found = review_themes(spark, lake.folder).drop("mots").collect()
-    themes = {(row.colonne, row.theme) for row in found}
+@result_of(review_themes)
+def test_weights_count_the_reviews_that_raise_each_theme(result, lake):
+    themes = {(row.colonne, row.theme) for row in result}
     sectors = dict(lake.expected("sector_default_member"))
     sector_of = {row[0]: sectors.get(row[1]) for row in lake.expected("company_dimension_clean")}
     texts, mentions = Counter(), Counter()
@@ -28,8 +28,8 @@ def test_weights_count_the_reviews_that_raise_each_theme(spark, lake):
         all_texts = sum(count for key, count in texts.items() if key[0] == column)
         return column, theme, sector, mentions[column, theme, sector], weight, weight * all_texts / everywhere
 
-    assert_rows(found, [weighed(*key) for key in mentions])
-    assert bool(found) == bool(texts)
+    assert_rows([row[:2] + row[3:] for row in result], [weighed(*key) for key in mentions])
+    assert bool(result) == bool(texts)
 
 
 def test_planted_themes_are_found_with_their_words_and_sectors(spark, tmp_path):
