@@ -45,8 +45,8 @@ def company_changes(stored: DataFrame, pages: DataFrame, sectors: DataFrame, las
         .where(~(size.eqNullSafe(F.col("taille")) & sector.eqNullSafe(F.col("id_secteur"))))
         .withColumns({"taille": size, "id_secteur": sector, "action": F.lit("updated")})
     )
-    inserted = number_rows(news.join(stored, "name", "left_anti"), ["object_id"], "id_entreprise", after=last_id)
-    inserted = inserted.withColumns(
+    unknown = news.join(stored.select("name").distinct(), "name", "left_anti")
+    inserted = number_rows(unknown, ["object_id"], "id_entreprise", after=last_id).withColumns(
         {
             "nom_entreprise": F.col("name"),
             "taille": F.coalesce("size", F.lit(UNKNOWN)),

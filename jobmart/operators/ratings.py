@@ -36,7 +36,7 @@ def rating_measures(tally: DataFrame, notes: DataFrame, by: Sequence[str]) -> Da
 
 def rate_companies(companies: DataFrame, reviews: DataFrame, notes: DataFrame) -> DataFrame:
     """Add to cleaned companies their rating, their sector's, the one of the two that applies, and its stars."""
-    given = reviews.select("id_entreprise", "id_note").distinct().join(notes.select("id_note", "note"), "id_note")
+    given = checkpoint(reviews.select("id_entreprise", "id_note").distinct()).join(notes, "id_note")
     by_company = given.groupBy("id_entreprise").agg(F.avg("note").alias("note_entreprise"))
     in_sector = given.join(companies, "id_entreprise").select("id_secteur", "id_note", "note").distinct()
     # Staged so that Spark knows its size: companies crowd into few sectors, and should not be shuffled by them.

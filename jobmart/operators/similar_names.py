@@ -140,7 +140,7 @@ def _described_as(role: str) -> list[Column]:
 
 
 def _can_match(matching: Column) -> Column:
-    """Whether both names have enough letters in common, and are the right way round so that a pair comes once."""
+    """Whether both names have enough letters in common, and stand in the one order in which a pair is listed."""
 
     def most_matching(own: str, other: str) -> Column:
         surplus = " + ".join(f"bit_count({own}_mask{half} & ~{other}_mask{half})" for half in (0, 1))

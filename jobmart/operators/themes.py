@@ -12,7 +12,9 @@ from jobmart.functions.literals import look_up
 from jobmart.operators.numbering import top_per_group
 from jobmart.sources.workspace import checkpoint
 
-_AFTER_ARTICLE = r"(?U)\b(?:(?:les?|la|une?|des|du) |l['’])(\p{L}[\p{L}\p{M}]++)"
+ARTICLES = ("le", "la", "les", "un", "une", "du", "des")
+
+_AFTER_ARTICLE = rf"(?U)\b(?:(?:{'|'.join(ARTICLES)}) |l['’])(\p{{L}}[\p{{L}}\p{{M}}]++)"
 _SENTENCE_END = "[.!?;]"
 _BETWEEN_WORDS = r"[^\p{L}\p{M}]++"
 
@@ -51,7 +53,9 @@ def theme_descriptions(texts: DataFrame, subjects: Column, unwanted: DataFrame,
     """Per ``theme``, as ``mots``, the words whose count in its sentences most exceeds what chance would give."""
     sentences = texts.withColumn("sentence", F.explode(F.split("texte", _SENTENCE_END)))
     words = _with_themes(sentences, "sentence", subjects).select("colonne", "theme", F.explode("words").alias("mot"))
-    counts = checkpoint(words.join(unwanted, "mot", "left_anti").groupBy("colonne", "theme", "mot").count())
+    # A single letter is what remains of an elided word like l' or d'.
+    telling = words.where((F.length("mot") > 1) & ~F.col("mot").isin(*ARTICLES)).join(unwanted, "mot", "left_anti")
+    counts = checkpoint(telling.groupBy("colonne", "theme", "mot").count())
     sizes = counts.groupBy("colonne", "theme").agg(F.sum("count").alias("count"))
     shares = sizes.select("colonne", "theme", (F.col("count") / _overall()).alias("share"))
     companions = counts.withColumn("uses", _overall("mot")).where("mot != theme").join(shares, ["colonne", "theme"])

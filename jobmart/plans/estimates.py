@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobmart.operators.distinct_counts import fan_out
-from jobmart.operators.frames import small_frame, union_all
 from jobmart.operators.numbering import top_per_group
 from jobmart.operators.words import CLOUD_SIZE, OPINIONS
 from jobmart.plans.model import Star
@@ -33,11 +32,10 @@ def approx_distinct_counts(spark: SparkSession, folder: str, output: str | None
 
 def roll_up_sketches(summaries: DataFrame) -> DataFrame:
     """Estimates at every level. Summaries of several loads may be stacked: an offer in two of them counts once."""
-    total = small_frame(summaries.sparkSession, [("total",)], "niveau string")
     estimates = (
         F.theta_sketch_estimate(F.theta_union_agg(name, SKETCH_SIZE_LOG2)).alias(f"approx_{name}") for name in _SKETCHED
     )
-    levels = union_all([fan_out(summaries, _ROLLUPS, "niveau", list(_SKETCHED)), total])
+    levels = fan_out(summaries, _ROLLUPS, "niveau", list(_SKETCHED))
     return levels.groupBy("niveau", "secteur", "annee").agg(*estimates)
 
 

@@ -18,7 +18,7 @@ from jobmart.sources.csv_tables import CSV, find_csv_table, read_csv_table
 from jobmart.sources.exports import METADATA_HEADER, export_lines, fact_line, metadata_record
 from jobmart.sources.files import read_files, read_lines
 from jobmart.sources.tables import Table
-from jobmart.sources.workspace import run_folder
+from jobmart.sources.workspace import checkpoint, run_folder
 from jobmart.sources.zones import Zone, new_release, output_zone
 
 
@@ -35,7 +35,7 @@ def eav_csv_import(
     Escapes are undone, so a value that spans lines or holds semicolons arrives whole. The release in ``output``
     has ``metadata_descriptives``, which is returned, and the ``rejected_records`` that are no metadata.
     """
-    records = handoff.metadata_records(read_files(spark, folder, file_name))
+    records = checkpoint(handoff.metadata_records(read_files(spark, folder, file_name)))
     accepted = number_rows(records.where("well_formed").drop("record"), ["file_path", "record_no"], "line_no")
     with new_release(spark, output or run_folder(spark, "curated")) as curated:
         curated.add("rejected_records", records.where("NOT well_formed").select("file_path", "record_no", "record"))
@@ -60,7 +60,7 @@ def reviews_csv_read(
     The table ``review_file_problems`` in ``output`` lists the files without a content column or with skipped records.
     """
     files = handoff.review_files(read_files(spark, folder, file_name))
-    records = handoff.review_records(files)
+    records = checkpoint(handoff.review_records(files))
     findings = union_all([files.select("file_path", "content_column"), records.select("file_path", "overlong")])
     by_file = findings.groupBy("file_path").agg(
         (F.count("content_column") == 0).alias("lacks_content"), F.count_if("overlong").alias("n_skipped")

@@ -1,5 +1,6 @@
 """The star as reports see it: cleaned tables and the relationships between them."""
 
+import logging
 from collections.abc import Callable, Sequence
 from functools import cached_property
 
@@ -14,13 +15,15 @@ from jobmart.operators.ratings import rate_companies
 from jobmart.operators.words import OPINIONS, cloud_words, split_words, unwanted_words
 from jobmart.sources.zones import Zone
 
+log = logging.getLogger(__name__)
+
 
 def stop_words_of(zone: Zone) -> DataFrame:
     """The zone's own list if it has one, else the French list that comes with Spark."""
     table = zone.table("stop_words")
     if table.exists():
-        table.require_columns(["mot"])
         return table.read()
+    log.warning("%s is missing: using Spark's French stop words", table.location)
     return small_frame(zone.spark, [(word,) for word in StopWordsRemover.loadDefaultStopWords("french")], "mot string")
 
 

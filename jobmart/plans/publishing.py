@@ -1,5 +1,6 @@
 """The production zone and the reporting model. Each is a release: all its tables change together, or none does."""
 
+from collections import defaultdict
 from functools import partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -13,15 +14,21 @@ from jobmart.operators.ratings import with_score_stars
 from jobmart.operators.resolution import find_clusters, remap_companies, survivors, with_match_keys
 from jobmart.operators.similar_names import DEFAULT_THRESHOLD
 from jobmart.operators.words import reduce_opinions
-from jobmart.plans.model import Star, stop_words_of
-from jobmart.schemas import DIMENSION_KEYS, LINKS, STAR_KEYS, column_types
+from jobmart.plans.model import Star
+from jobmart.schemas import DIMENSION_KEYS, STAR_KEYS, column_types
 from jobmart.sources.workspace import run_folder
 from jobmart.sources.zones import Zone, new_release
 
 # The model's many-to-one relationships: a table and column, and the dimension that it points to.
-RELATIONSHIPS = {(table, DIMENSION_KEYS[target]): target for table, targets in LINKS.items() for target in targets} | {
-    ("f_offres", "date_posted"): "d_calendrier",
+RELATIONSHIPS = {
+    ("f_avis", "id_entreprise"): "d_entreprise",
+    ("f_avis", "id_note"): "d_note",
     ("f_avis", "date_publication"): "d_calendrier",
+    ("f_offres", "id_entreprise"): "d_entreprise",
+    ("f_offres", "id_ville"): "d_ville",
+    ("f_offres", "id_type_poste"): "d_type_poste",
+    ("f_offres", "date_posted"): "d_calendrier",
+    ("d_entreprise", "id_secteur"): "d_secteur",
 }
 MODEL_KEYS = DIMENSION_KEYS | {"d_calendrier": "date_jour"}
 
@@ -36,10 +43,17 @@ def production_zone_publish(
     output: str | None = None,
     threshold: float = DEFAULT_THRESHOLD,
     approximate: bool = False,
+    stop_words_folder: str | None = None,
 ) -> DataFrame:
-    """Clean the raw star, merge similar companies and publish the seven tables. Returns a row about each."""
-    raw = Zone(spark, folder)
-    return publish(raw, stop_words_of(raw), output or run_folder(spark, "production"), threshold, approximate)
+    """Clean the raw star, merge similar companies and publish the seven tables. Returns a row about each.
+
+    Nothing is written unless every input exists with its columns; ``stop_words`` may lie in another folder.
+    The previous release stays, and remains the current one if this run stops or fails its check.
+    """
+    stop_words = Zone(spark, stop_words_folder or folder).table("stop_words")
+    stop_words.require_columns(["mot"])
+    location = output or run_folder(spark, "production")
+    return publish(Zone(spark, folder), stop_words.read(), location, threshold, approximate)
 
 
 def publish(
@@ -70,6 +84,7 @@ def publish(
         return {"f_avis": reviews, "f_offres": cleaning.clean_offers(spread(given["f_offres"]))}
 
     with new_release(spark, location, label, cleaned=True) as release:
+        # Matching is a long chain of small stages, so everything that does not need its result runs meanwhile.
         small_writes = (partial(release.add, *table) for table in lookups.items())
         matching = partial(find_clusters, companies, threshold, approximate)
         clusters, facts, rows_read, *_ = concurrently(spark, matching, clean_facts, sizes.collect, *small_writes)
@@ -112,8 +127,12 @@ def semantic_model_refresh(spark: SparkSession, folder: str, output: str | None
         "d_note": lambda: with_score_stars(star.notes),
         "d_calendrier": lambda: calendar(spark),
     }
+
+    def add(model: Zone, name: str) -> None:
+        model.add(name, tables[name]())
+
     with new_release(spark, output or run_folder(spark, "model"), cleaned=True) as model:
-        concurrently(spark, *(lambda name=name: model.add(name, tables[name]()) for name in tables))
+        concurrently(spark, *(partial(add, model, name) for name in tables))
         found = {row.relationship: row for row in _relationship_figures(model).collect()}
         if repeated := [name for name, row in found.items() if row.repeated_keys]:
             raise IntegrityError(f"the dimensions behind {', '.join(sorted(repeated))} have repeated keys")
@@ -125,7 +144,7 @@ def semantic_model_refresh(spark: SparkSession, folder: str, output: str | None
 
 def _relationship_figures(model: Zone) -> DataFrame:
     """Both ends of all relationships are counted by key in one aggregation, which needs no join."""
-    ends = {table: [] for table in (*LINKS, *MODEL_KEYS)}
+    ends = defaultdict(list)
     for (table, column), dimension in RELATIONSHIPS.items():
         as_number = F.unix_date if dimension == "d_calendrier" else F.col
         for source, key, is_member in ((table, column, False), (dimension, MODEL_KEYS[dimension], True)):

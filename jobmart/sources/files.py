@@ -39,12 +39,13 @@ def read_files(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def read_lines(spark: SparkSession, folder: str, name: str, lone_cr_ends_line: bool = False) -> DataFrame:
     """The non-empty lines of ``read_files`` after the header: ``file_path``, ``line_no`` from 1 and the ``line``'s
-    bytes. Files in a folder are read in splits, so they can be of any size."""
+    bytes. Packed files have their lines dealt out evenly; files in a folder are read in splits, at any size."""
     if Zone(spark, folder).table("csv_files").exists() or not filesystem.exists(spark, folder):
         # Latin-1 maps bytes to characters one to one, so the lines can be cut before their encoding is known.
         pieces = F.split(F.decode("file_bytes", "ISO-8859-1"), r"\r\n?|\n" if lone_cr_ends_line else r"\r?\n")
         lines = read_files(spark, folder, name).select("file_path", F.posexplode(pieces).alias("index", "line"))
         lines = lines.selectExpr("file_path", "index + 1L AS line_no", "encode(line, 'ISO-8859-1') AS line")
+        lines = lines.hint("rebalance")
     else:
         lines = _lines_in_splits(spark, folder, name, lone_cr_ends_line)
     return lines.where("line_no > 1 AND length(line) > 0")

@@ -2,6 +2,7 @@
 
 Spark's CSV source applies one header to all files and cannot number records, while these files each have a header
 of their own and must be traceable to the line. They are therefore cut up with string expressions, in the JVM.
+Records are dealt out evenly before their fields are parsed, so that one large file does not keep one task busy.
 """
 
 from collections.abc import Sequence
@@ -60,7 +61,7 @@ def metadata_records(files: DataFrame) -> DataFrame:
     }
     fields |= {"object_id": parse_id(fields["object_id"]), "valeur": F.nullif(fields["valeur"], F.lit(NULL_WORD))}
     numbered = files.select("file_path", F.posexplode(records).alias("record_no", "record")).where("record_no > 0")
-    return numbered.withColumns(fields | {"well_formed": F.rlike("record", F.lit(_ESCAPED_FIELDS))})
+    return numbered.hint("rebalance").withColumns(fields | {"well_formed": F.rlike("record", F.lit(_ESCAPED_FIELDS))})
 
 
 def offer_rows(lines: DataFrame) -> DataFrame:
@@ -116,6 +117,7 @@ def _records(files: DataFrame, columns: dict[str, Column]) -> DataFrame:
     return (
         located.select("*", record)
         .where("record_no > 0")
+        .hint("rebalance")
         .withColumn("values", _fields("record"))
         .withColumns(values | {"fields": F.size("values"), "record_no": F.col("record_no").cast("bigint")})
     )

@@ -5,9 +5,9 @@ from pathlib import Path
 import pytest
 
 from jobmart.plans.ingestion import curated_zone_extract, landing_zone_ingest
+from jobmart.plans.quality import landing_ledger_audit
 from jobmart.sources.landing_zone import LandingZone
 from jobmart.sources.tables import MissingTableError
-from jobmart.sources.zones import Zone
 from tests.brute_force import pages
 from tests.support import assert_rows, result_of, stopping_at
 
@@ -70,6 +70,13 @@ def test_a_folder_of_files_lands_byte_for_byte_with_a_quoted_ledger(spark, sourc
     assert_rows(titles, [(2, "LINKEDIN_EMP", "libelle_emploi", "Caf\N{REPLACEMENT CHARACTER}")])
 
 
+def test_a_landing_zone_is_audited_against_its_source(spark, source, output):
+    landing_zone_ingest(spark, str(source), output)
+    (source / "4-INFO-SOC.html").write_text("saved later")
+    statuses = landing_ledger_audit(spark, str(source), lake=output).selectExpr("left(file_name, 1)", "status")
+    assert_rows(statuses, [("1", "landed"), ("2", "landed"), ("3", "landed"), ("4", "pending"), ("n", "ignored")])
+
+
 def test_routes_can_be_chosen(spark, source):
     landings = landing_zone_ingest(spark, str(source), routes={"*.tx?": "OFFICE/NOTES"})
     assert_rows(landings.select("fichier_cible"), [("1_LANDING_ZONE/OFFICE/NOTES/notes.txt",)])

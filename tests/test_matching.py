@@ -6,7 +6,6 @@ from statistics import fmean
 import pytest
 
 from jobmart.plans import company_reports, matching
-from jobmart.sources.zones import Zone
 from tests.brute_force.matching import components, score_if_similar
 from tests.support import Lake, assert_rows, result_of, utc, write_table
 
@@ -55,6 +54,11 @@ def test_a_second_dedupe_removes_nothing(spark, awkward_lake, output):
     assert_rows(matching.company_dedupe(spark, output).select("id_entreprise"), once.select("id_entreprise"))
 
 
+def test_dedupe_with_the_approximate_search(spark, awkward_lake):
+    kept = matching.company_dedupe(spark, awkward_lake.folder, approximate=True).select("id_entreprise")
+    assert_rows(kept, [row[:1] for row in awkward_lake.resolution.survivors()])
+
+
 def test_dedupe_rejects_a_table_without_names(spark, tmp_path):
     spark.range(3).toDF("id_entreprise").write.parquet(f"{tmp_path}/d_entreprise.parquet")
     with pytest.raises(ValueError, match="lacks the columns nom_entreprise"):

@@ -4,7 +4,10 @@ import re
 
 import pytest
 
+from jobmart.operators.resolution import remap_companies
 from jobmart.plans import company_reports, offer_reports, page_fields, quality, star_build, word_reports
+from jobmart.sources.workspace import stage
+from jobmart.sources.zones import Zone
 from tests.support import Lake, assert_rows, utc
 
 
@@ -28,6 +31,21 @@ def lopsided_lake(tmp_path_factory):
     )
 
 
+@pytest.fixture
+def as_if_large(settings):
+    """Scales Spark's size limits down to these tables, and otherwise leaves its skew handling at the defaults."""
+    settings(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.files.maxPartitionBytes": "40k",
+            "spark.sql.shuffle.partitions": "64",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
+            "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+        }
+    )
+
+
 @pytest.mark.parametrize(
     "report",
     [
@@ -38,21 +56,19 @@ def lopsided_lake(tmp_path_factory):
     ],
     ids=lambda report: report.__name__,
 )
-def test_hot_keys_are_split_once_dimensions_are_too_large_to_broadcast(spark, settings, lopsided_lake, report):
-    settings(
-        {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.files.maxPartitionBytes": "40k",
-            "spark.sql.shuffle.partitions": "64",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
-        }
-    )
+def test_hot_keys_are_split_once_dimensions_are_too_large_to_broadcast(spark, as_if_large, lopsided_lake, report):
     result = report(spark, lopsided_lake.folder)
     assert_rows(result.collect(), lopsided_lake.expected(report.__name__))
     assert "skew=true" in plan_of(result)
 
 
+def test_a_hot_company_is_split_when_facts_are_remapped(spark, as_if_large, lopsided_lake):
+    clusters = stage(spark.range(500).selectExpr("id AS id_entreprise", "499L AS kept_id", "id < 499 AS removed"))
+    remapped = remap_companies(Zone(spark, lopsided_lake.folder).read("f_offres"), clusters)
+    assert min(row.id_entreprise for row in remapped.collect()) == 499
+    assert "skew=true" in plan_of(remapped)
+
+
 @pytest.mark.parametrize(
     ("query", "python_steps"),
     [

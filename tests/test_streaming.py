@@ -1,11 +1,14 @@
 """Each stream gets its table shuffled and cut into deliveries, and is stopped at the worst moments on the way."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from random import Random
 from shutil import copytree, ignore_patterns
 
 import pytest
 
 from jobmart.sources.landing_zone import LandingZone
+from jobmart.sources.zones import Zone
 from jobmart.streaming import offers, reviews
 from jobmart.streaming.pages import stream_eav_assemble, stream_landing_ingest, stream_page_extract
 from jobmart.streaming.runner import Pace
@@ -86,3 +89,15 @@ def test_a_stream_to_which_nothing_has_arrived_gives_an_empty_table(spark, tmp_p
     (tmp_path / "web_files.parquet").mkdir()
     assert stream_page_extract(spark, str(tmp_path)).isEmpty()
     assert stream_landing_ingest(spark, str(tmp_path)).isEmpty()
+
+
+def test_a_stream_with_an_interval_runs_until_it_is_stopped(spark, awkward_lake, output):
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(offers.stream_offers_daily, spark, awkward_lake.folder, output, Pace(interval="1 second"))
+        while not (running.done() or any(query.lastProgress for query in spark.streams.active)):
+            time.sleep(0.2)
+        was_running, had_written = not running.done(), Zone(spark, output).table("daily_offers").exists()
+        for query in spark.streams.active:
+            query.stop()
+    assert_rows(running.result(), awkward_lake.expected("stream_offers_daily"))
+    assert was_running and had_written
