@@ -11,8 +11,8 @@ from jobmart.plans.model import Star
 from jobmart.plans.offer_reports import count_offers
 
 PERIODS = {"annee": F.year, "trimestre": F.quarter, "mois": F.month}
-COMPANY_ATTRIBUTES = ("nom_entreprise", "categorie", "etoiles")
-SHARED_ATTRIBUTES = {*PERIODS, *COMPANY_ATTRIBUTES, "secteur"}
+COMPANY_ATTRIBUTES = {"nom_entreprise", "categorie", "etoiles", "secteur"}
+SHARED_ATTRIBUTES = COMPANY_ATTRIBUTES | PERIODS.keys()
 OFFER_ATTRIBUTES = SHARED_ATTRIBUTES | {"ville", "pays", "type_poste"}
 REVIEW_ATTRIBUTES = SHARED_ATTRIBUTES | {"etoile"}
 
@@ -37,11 +37,10 @@ def market_measures(
     def selected(fact: DataFrame, reaching: set[str]) -> DataFrame:
         if used & PERIODS.keys():
             fact = fact.withColumns({name: part("jour") for name, part in PERIODS.items()})
-        if described := used.intersection(COMPANY_ATTRIBUTES):
-            companies = star.rated_companies if "etoiles" in used else star.companies
-            fact = fact.join(companies.select("id_entreprise", *described), "id_entreprise", "left")
+        if used & COMPANY_ATTRIBUTES:
+            fact = fact.join(star.rated_companies if "etoiles" in used else star.companies, "id_entreprise", "left")
         if "secteur" in used:
-            fact = star.with_sector(fact)
+            fact = fact.join(star.sectors, "id_secteur", "left")
         for attribute in reaching & where.keys():
             chosen = F.col(attribute).isin(*where[attribute])
             fact = fact.where(chosen | F.isnull(attribute) if None in where[attribute] else chosen)

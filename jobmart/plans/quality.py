@@ -74,6 +74,8 @@ def star_orphan_keys(spark: SparkSession, folder: str) -> DataFrame:
 
     return (
         union_all(orphans(fact, dimension) for fact in FACT_KEYS for dimension in LINKS[fact])
+        # Otherwise the counts would rely on the joins' partitions by key, and Spark could not split a hot one.
+        .repartition("id")
         .groupBy("relationship", "missing_id")
         .agg(F.count("*").alias("n_rows"), F.count_distinct("id").alias("n_facts"), F.min("id").alias("first_fact_id"))
     )
