@@ -77,10 +77,12 @@ def first_two_words(text: Text) -> Column:
     return F.substring_index(squeeze(text), " ", 2)
 
 
-def clean_review_text(text: Text) -> Column:
+def clean_review_text(column: str) -> Column:
     """A review text on one line, without double quotes, commas or a leading dash. Null if nothing is left."""
-    unquoted = replace_each(text, ['"'], "")
-    one_line = replace_each(unquoted, [r"\n", r"\t"], " ")
+    text = F.col(column)
+    unescaped = replace_each(replace_each(text, ['"'], ""), [r"\n", r"\t"], " ")
+    # Most texts need none of these replacements, and looking is several times cheaper than replacing.
+    one_line = F.when(text.contains('"') | text.contains("\\"), unescaped).otherwise(text)
     return _close_gaps(F.ltrim(F.ltrim(one_line, F.lit(WHITE_SPACE)), F.lit("-–—")))
 
 

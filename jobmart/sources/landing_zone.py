@@ -89,10 +89,10 @@ class LandingZone:
     def land(self, files: DataFrame, routes: Mapping[str, str] = ROUTES, now: datetime | None = None) -> DataFrame:
         """Land the files (``file_name``, ``content``) that the ledger does not list yet; return the new landings."""
         self.ledger.prepare_for(APPEND)
-        pending, last_id, has_ledger = route_files(files, routes), 0, self.ledger.exists()
+        pending, has_ledger = route_files(files, routes), self.ledger.exists()
         if has_ledger:
-            ledger = self.ledger.read()
-            pending, last_id = _not_yet_landed(pending, ledger), largest_id(ledger, "object_id")
+            pending = _not_yet_landed(pending, self.ledger.read())
+        last_id = self._last_id() if has_ledger else 0
 
         run = self.ledger.history.begin(APPEND)
         n_bytes = F.coalesce(F.length("content"), F.lit(0)).cast("bigint")
@@ -107,10 +107,16 @@ class LandingZone:
             "n_bytes",
             F.lit(f"{now or datetime.now(UTC):%Y-%m-%d %H:%M:%S}").alias("date_ingestion"),
         )
-        if not (has_ledger and landings.isEmpty()):
-            self.ledger.store(landings.unpivot("object_id", LEDGER_ENTRIES, "colonne", "valeur"), run)
+        counts = {"landings": landings.count()}
+        if counts["landings"] or not has_ledger:
+            counts["last_id"] = last_id + counts["landings"]
+            self.ledger.store(landings.unpivot("object_id", LEDGER_ENTRIES, "colonne", "valeur"), run, lambda: counts)
         return landings
 
+    def _last_id(self) -> int:
+        """As noted by the previous run; only a ledger that came from elsewhere has to be searched."""
+        return self.ledger.counts().get("last_id") or largest_id(self.ledger.read(), "object_id")
+
     def _pages_of(self, runs: list[str]) -> DataFrame:
         if not filesystem.exists(self.spark, self.folder):
             return small_frame(self.spark, [], _PAGES_SCHEMA)

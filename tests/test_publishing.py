@@ -7,6 +7,7 @@ from jobmart.plans import offer_reports, publishing, word_reports
 from jobmart.plans.lake import pages_to_warehouse
 from jobmart.plans.publishing import IntegrityError, production_zone_publish, semantic_model_refresh
 from jobmart.sources.history import History
+from jobmart.sources.landing_zone import LandingZone
 from jobmart.sources.zones import Zone
 from tests.brute_force import pages, star
 from tests.support import Lake, assert_rows, result_of, stopping_at, utc
@@ -133,6 +134,7 @@ def test_the_lake_resumes_after_a_stop_and_takes_in_new_pages(spark, tmp_path, o
     save([f"Secteur {number}" for number in range(45)])
     assert_rows(pages_to_warehouse(spark, str(source), output), warehouse_companies(files, tmp_path / "second"))
     assert releases() == [2, 2, 2]
+    assert LandingZone(spark, output).ledger.counts() == {"landings": 45, "last_id": 47}
     assert Zone(spark, f"{output}/curated").counts == {"metadata_descriptives": 47 * 4, "absent_pages": 0}
     assert Zone(spark, f"{output}/raw_star").counts["d_secteur"] == 46
     assert Zone(spark, f"{output}/production").counts["d_secteur"] == 47
