@@ -23,6 +23,11 @@ def pytest_generate_tests(metafunc):
         metafunc.parametrize("lake", metafunc.config.getoption("lakes").split(","), indirect=True)
 
 
+def pytest_collection_modifyitems(items):
+    """Tests of shared results come first, so that no job is still running when later ones change the session."""
+    items.sort(key=lambda test: "result" not in test.fixturenames)
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
@@ -79,10 +84,11 @@ def all_results(request, spark, open_lake, tmp_path_factory):
 
     tests = [test for test in request.session.items if "result" in test.fixturenames]
     with ThreadPoolExecutor(4) as pool:
-        return {
+        yield {
             (job, lake): pool.submit(run, job, open_lake(lake).folder, str(tmp_path_factory.mktemp(job.__name__)))
             for job, lake in dict.fromkeys((_job_of(test), test.callspec.params["lake"]) for test in tests)
         }
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.fixture
