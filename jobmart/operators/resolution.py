@@ -108,7 +108,7 @@ class CompanyMatcher:
         """For each normalised ``name`` that resembles a company, the closest one's ``id_entreprise`` and ``score``."""
         sought = names.select("name").where("name != ''").distinct()
         equal = self.names.join(sought, "name", "left_semi").selectExpr("name", "1d AS score", "best")
-        links = similar_names_between(self.names, sought.join(self.names, "name", "left_anti"), threshold)
+        links = checkpoint(similar_names_between(self.names, sought.join(self.names, "name", "left_anti"), threshold))
         similar = links.where(F.col("score_ab") >= threshold).join(self.names, F.expr("name = name_a"))
         matches = equal.union(similar.select("name_b", "score_ab", "best"))
         closest = F.expr("min_by(best.id_entreprise, struct(-score, best)) AS id_entreprise")

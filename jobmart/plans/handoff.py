@@ -17,7 +17,7 @@ from jobmart.sources import handoff
 from jobmart.sources.csv_tables import CSV, find_csv_table, read_csv_table
 from jobmart.sources.exports import METADATA_HEADER, export_lines, fact_line, metadata_record
 from jobmart.sources.files import read_files, read_lines
-from jobmart.sources.tables import Table
+from jobmart.sources.tables import MissingTableError, Table
 from jobmart.sources.workspace import checkpoint, run_folder
 from jobmart.sources.zones import Zone, new_release, output_zone
 
@@ -127,10 +127,12 @@ def star_csv_import(
 
     Texts among ``missing`` become null, records with too many fields are skipped, and an absent table is empty.
     """
-    now = datetime.now(UTC)
+    now, locations = datetime.now(UTC), {name: find_csv_table(spark, folder, name) for name in STAR_KEYS}
+    if not any(locations.values()):
+        raise MissingTableError(f"there is no CSV table of a star at {folder}")
 
     def load(release: Zone, name: str) -> tuple[str, int, int]:
-        location = find_csv_table(spark, folder, name)
+        location = locations[name]
         if location is None:
             release.add(name, small_frame(spark, [], SCHEMAS[name]))
             return name, 0, 0

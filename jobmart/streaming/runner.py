@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from jobmart.sources import filesystem
-from jobmart.sources.tables import Table
+from jobmart.sources.tables import MissingTableError, Table
 from jobmart.sources.zones import Zone
 
 _STATE_STORE = "spark.sql.streaming.stateStore"
@@ -31,15 +31,16 @@ class Pace(NamedTuple):
 
 
 def read_stream(spark: SparkSession, folder: str, name: str, pace: Pace) -> DataFrame:
-    """The table as a stream, in its declared schema."""
+    """The files that are delivered into a table's folder as a stream, in the table's declared schema."""
     table = Zone(spark, folder).table(name)
+    if not filesystem.exists(spark, table.location):
+        raise MissingTableError(f"there is no table at {table.location}")
+    if table.history.commits():
+        raise ValueError(f"{table.location} is kept in versions, but a stream needs a folder of plain files")
     parent, _, leaf = filesystem.literal(table.location).rpartition("/")
+    limit = {"maxFilesPerTrigger": pace.files_per_batch} if pace.files_per_batch else {}
     # As a pattern, the path may name a single file as well as a folder.
-    return spark.readStream.load(f"{parent}/{{{leaf}}}", "parquet", table.schema, **_batch_limit(pace))
-
-
-def _batch_limit(pace: Pace) -> dict[str, int]:
-    return {"maxFilesPerTrigger": pace.files_per_batch} if pace.files_per_batch else {}
+    return spark.readStream.load(f"{parent}/{{{leaf}}}", "parquet", table.schema, **limit)
 
 
 def run_batches(

@@ -7,6 +7,7 @@ import pytest
 from jobmart.plans import handoff
 from jobmart.schemas import STAR_KEYS
 from jobmart.sources.history import History
+from jobmart.sources.tables import MissingTableError
 from jobmart.sources.zones import Zone
 from tests.brute_force import handoff as plainly
 from tests.support import assert_rows, result_of
@@ -115,3 +116,8 @@ def test_a_star_from_another_tool_is_imported(spark, tmp_path, output):
     assert_rows(summary.where("rows_written > 0"), [("f_avis", 3, 1)])
     reviews = Zone(spark, output).read("f_avis").where("date_ingestion IS NOT NULL AND inconvenient IS NULL")
     assert_rows(reviews.select("id_avis", "id_note", "avantage"), [(1, 3, "a, b"), (2, None, None), (4, None, "")])
+
+
+def test_a_folder_without_any_star_table_is_not_imported(spark, tmp_path):
+    with pytest.raises(MissingTableError):
+        handoff.star_csv_import(spark, str(tmp_path))

@@ -8,6 +8,7 @@ from shutil import copytree, ignore_patterns
 import pytest
 
 from jobmart.sources.landing_zone import LandingZone
+from jobmart.sources.tables import MissingTableError
 from jobmart.sources.zones import Zone
 from jobmart.streaming import offers, reviews
 from jobmart.streaming.pages import stream_eav_assemble, stream_landing_ingest, stream_page_extract
@@ -91,6 +92,14 @@ def test_a_stream_to_which_nothing_has_arrived_gives_an_empty_table(spark, tmp_p
     assert stream_landing_ingest(spark, str(tmp_path)).isEmpty()
 
 
+def test_a_source_that_could_never_deliver_is_refused(spark, awkward_lake, output):
+    with pytest.raises(MissingTableError):
+        stream_page_extract(spark, output)
+    Zone(spark, output).table("web_files").replace(Zone(spark, awkward_lake.folder).read("web_files"))
+    with pytest.raises(ValueError, match="plain files"):
+        stream_page_extract(spark, output)
+
+
 def test_a_stream_with_an_interval_runs_until_it_is_stopped(spark, awkward_lake, output):
     with ThreadPoolExecutor(1) as pool:
         running = pool.submit(offers.stream_offers_daily, spark, awkward_lake.folder, output, Pace(interval="1 second"))
