@@ -60,14 +60,14 @@ def _merge_within_partitions(links: DataFrame, links_per_merge: int) -> DataFram
         for batch in batches:
             held = pa.concat_tables([held, pa.table(batch.columns, schema=held.schema)])
             while held.num_rows >= links_per_merge:
-                yield _as_stars(held[:links_per_merge])
+                yield as_stars(held[:links_per_merge])
                 held = held[links_per_merge:]
-        yield _as_stars(held)
+        yield as_stars(held)
 
     return links.mapInArrow(merge, "node bigint, root bigint")
 
 
-def _as_stars(links: pa.Table) -> pa.RecordBatch:
+def as_stars(links: pa.Table) -> pa.RecordBatch:
     """Links that connect the same nodes, each straight to the smallest node it can reach."""
     nodes, ends = np.unique(np.concatenate([column.to_numpy() for column in links.columns]), return_inverse=True)
     ends, root = ends.reshape(2, -1), np.arange(len(nodes))
