@@ -10,13 +10,13 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobmart.llm.batches import as_rows, from_lists, over_texts
-from jobmart.llm.bounded import broadcast_if_few, labelled_sample, share, without_keys
+from jobmart.llm.bounded import broadcast_if_few, labelled_sample, without_keys
 from jobmart.llm.learners import base_rate, log_odds, logistic_weights
-from jobmart.llm.words import WordMemo, Words
+from jobmart.llm.words import Characters, Words
 from jobmart.sources.workspace import stage
 
 FEATURES = (
@@ -37,22 +37,22 @@ FEATURES = (
 _LEAST_STRENGTH, _MOST_STRENGTH = 1.0, 1e6
 # No site makes a document more certain than this before its text is read.
 _SUREST_PRIOR = 0.99
-_PROSE_MARKS = frozenset(".,;:'’\"()-")
+_PROSE_MARKS = ".,;:'’\"()-"
 
 
-def _word_statistics(words: list[str]) -> np.ndarray:
-    def of(word: str) -> tuple:
-        letters, digits = sum(map(str.isalpha, word)), sum(map(str.isdigit, word))
-        symbols = len(word) - letters - digits - sum(map(_PROSE_MARKS.__contains__, word))
-        return len(word), letters, sum(map(str.isupper, word)), digits, symbols, symbols > 0, not letters, 0 < letters < 4
+def _word_statistics(words: pa.Array) -> list[np.ndarray]:
+    """Per word: its length, then what it adds to each of the first seven FEATURES."""
+    characters, tests = Characters(words), (np.strings.isalpha, np.strings.isupper, np.strings.isdigit)
+    letters, capitals, digits = (characters.count(test(characters.all)) for test in tests)
+    symbols = characters.lengths - letters - digits - characters.count(characters.among(_PROSE_MARKS))
+    short = (letters > 0) & (letters < 4)
+    return [characters.lengths, letters, capitals, digits, symbols, symbols > 0, letters == 0, short]
 
-    return np.array([of(word) for word in words], np.float32).reshape(-1, 8)
 
-
-def text_features(memo: WordMemo, texts: pa.Array) -> np.ndarray:
+def text_features(texts: pa.Array) -> np.ndarray:
     """A row of FEATURES per text, each roughly between 0 and 1. Only a text without words has a length of 0."""
     words = Words.of(texts)
-    characters, *totals = (words.sums(column[words.codes]) for column in memo(words.distinct).T)
+    characters, *totals = (words.sums(values[words.codes]) for values in _word_statistics(words.distinct))
     count, owners = np.maximum(words.counts, 1), words.owners()
     stutters = (words.codes == np.roll(words.codes, -1)) & (words.remaining() > 1)
     trigrams = np.sort(owners.view(np.uint64) << 40 | words.ngram_hashes(words.codes.view(np.uint64) + 1, 3) >> 24)
@@ -79,18 +79,17 @@ class TextClassifier(NamedTuple):
         cls, docs: DataFrame, labels: DataFrame, label: str = "quality", max_training_rows: int = 50_000
     ) -> "TextClassifier":
         """Learn from at most ``max_training_rows`` labelled documents. Without any, no text gives evidence."""
-        memo = WordMemo(_word_statistics)
-        features = over_texts(lambda texts: as_rows(text_features(memo, texts)), "array<double>", "text")
+        features = over_texts(lambda texts: as_rows(text_features(texts)), "array<double>", "text")
         sample = labelled_sample(docs, labels, label, max_training_rows).select(features, "label").toArrow()
         rows, good = from_lists(sample[0])[0].reshape(-1, len(FEATURES)), sample[1].to_numpy()
         return cls(logistic_weights(rows, good), base_rate(good))
 
-    def evidence(self, spark: SparkSession, text: Column | str = "text") -> Column:
+    def evidence(self, text: Column | str = "text") -> Column:
         """The log likelihood ratio of good against bad for a whole text; null if it is null or has no words."""
-        memo, weights = share(spark, WordMemo(_word_statistics)), self.weights
+        weights = self.weights
 
         def weigh(texts: pa.Array) -> pa.Array:
-            features = text_features(memo.value, texts)
+            features = text_features(texts)
             return pa.array((features * weights[:-1]).sum(axis=1) + weights[-1], mask=features[:, -1] == 0)
 
         return over_texts(weigh, "double", text)
@@ -113,7 +112,7 @@ def score_quality(docs: DataFrame, classifier: TextClassifier, url: Column | str
     are scored alike, and a score equal to the threshold is kept.
     """
     host, path = site_of(url)
-    evidence = classifier.evidence(docs.sparkSession).alias("evidence")
+    evidence = classifier.evidence().alias("evidence")
     rows = stage(docs.select("doc_id", F.xxhash64(host).alias("host"), F.xxhash64(path).alias("path"), evidence))
     scored = with_site_priors(rows, classifier.base_rate)
     details = ["evidence", "text_score", "host_quality", "path_quality", "prior"]

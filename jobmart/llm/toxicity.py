@@ -8,18 +8,19 @@ and the isotonic calibration sees only margins from trees that were not fitted t
 import re
 import unicodedata
 from collections.abc import Iterator
-from functools import partial
+from string import punctuation
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobmart.llm.batches import as_rows, from_lists, over_texts, strings, text_slices
 from jobmart.llm.bounded import labelled_sample, share
 from jobmart.llm.learners import BoostedTrees, Isotonic
-from jobmart.llm.words import WordMemo, Words
+from jobmart.llm.words import Characters, Words
 from jobmart.sources.workspace import stage
 
 FEATURES = (
@@ -73,32 +74,49 @@ def plain_word(word: str) -> tuple[str, bool]:
     return word if word.isalpha() else "".join(filter(str.isalpha, word)), disguised
 
 
-def terms_of(plain: str) -> list[str]:
-    """The lexicon entries that would cover a word: itself, and its beginnings with a star."""
-    return [plain] * bool(plain) + [f"{plain[:length]}*" for length in _STEM_LENGTHS if length <= len(plain)]
+def plain_words(words: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """``plain_word`` for many words. Most are letters followed by punctuation, and need no closer look."""
+    plain = pc.ascii_rtrim(pc.utf8_lower(words), punctuation.replace("_", ""))
+    characters = Characters(pc.utf8_lower(words))
+    codes = characters.all.view(np.uint32)
+    tripled = (codes == np.roll(codes, 1)) & (codes == np.roll(codes, -1)) & (codes >= ord("a"))
+    odd = ~pc.utf8_is_alpha(plain).to_numpy(zero_copy_only=False) | (characters.count(tripled | (codes >= 0x1D00)) > 0)
+    undone, disguised = [plain_word(word) for word in strings(words.filter(odd))], np.zeros(len(words), bool)
+    disguised[odd] = [flag for _, flag in undone]
+    return pc.replace_with_mask(plain, pa.array(odd), pa.array([word for word, _ in undone], plain.type)), disguised
 
 
-def _word_statistics(lexicon: dict[str, list[int]], words: list[str]) -> np.ndarray:
-    """Per word: eight counts, then its grade in the lexicon that leaves out each fold and in the whole lexicon."""
+class Lexicon(NamedTuple):
+    """``terms`` are words, and word beginnings with a star. ``grades`` has a row for each and a last one of zeros.
 
-    def of(word: str) -> tuple:
-        plain, disguised = plain_word(word)
-        listed, shouted = plain in INSULTS, len(plain) > 1 and word.isupper()
-        grades = [_SURE * listed] * (FOLDS + 1)
-        for learned in filter(None, map(lexicon.get, terms_of(plain))):
-            grades = map(max, grades, learned)
-        marks = word.count("!") + word.count("?"), len(word) - sum(map(str.isalnum, word))
-        return len(word), sum(map(str.isupper, word)), *marks, shouted, disguised, listed, plain in SECOND_PERSON, *grades
+    Column k holds the grades learned without fold k, and column FOLDS those learned from all folds.
+    """
 
-    return np.array([of(word) for word in words], np.int32).reshape(-1, 9 + FOLDS)
+    terms: pa.Array
+    grades: np.ndarray
 
+    @classmethod
+    def of(cls, grades: dict[str, list[int]]) -> "Lexicon":
+        return cls(pa.array(list(grades), pa.string()), np.array([*grades.values(), [0] * (FOLDS + 1)], np.int8))
+
+    def grades_of(self, plain: pa.Array) -> np.ndarray:
+        """For each word, the highest grades of the terms that cover it."""
+        stems = pc.if_else(pc.ends_with(self.terms, "*"), pc.ascii_rtrim(self.terms, "*"), None)
+        found = [pc.index_in(pc.utf8_slice_codeunits(plain, 0, length), stems) for length in _STEM_LENGTHS]
+        rows = [index.fill_null(-1).to_numpy() for index in (pc.index_in(plain, self.terms), *found)]
+        return np.maximum.reduce([self.grades.take(index, axis=0) for index in rows])
 
-def text_features(memo: WordMemo, texts: pa.Array, folds: np.ndarray) -> np.ndarray:
+
+def text_features(lexicon: Lexicon, texts: pa.Array, folds: np.ndarray) -> np.ndarray:
     """A row of FEATURES per text, under the lexicon that leaves out its fold. Fold FOLDS leaves out nothing."""
     words = Words.of(texts)
-    known, count = memo(words.distinct), np.maximum(words.counts, 1)
-    lengths, capitals, exclamations, marks, shouted, disguised, listed, you = (row[words.codes] for row in known.T[:8])
-    grades = known[words.codes, 8 + np.repeat(folds, words.counts)]
+    (plain, disguised), spelled, count = plain_words(words.distinct), Characters(words.distinct), np.maximum(words.counts, 1)
+    lengths, disguised = spelled.lengths[words.codes], disguised[words.codes]
+    kinds = np.strings.isupper(spelled.all), spelled.among("!?"), ~np.strings.isalnum(spelled.all)
+    capitals, exclamations, marks = (spelled.count(kind)[words.codes] for kind in kinds)
+    shouted = (capitals > 1) & (capitals + marks == lengths)
+    listed, you = (np.asarray(pc.is_in(plain, pa.array(known)))[words.codes] for known in (INSULTS, SECOND_PERSON))
+    grades = np.maximum(lexicon.grades_of(plain)[words.codes, np.repeat(folds, words.counts)], _SURE * listed)
     characters = np.maximum(words.sums(lengths), 1)
     sure, likely = words.sums(grades >= _SURE), words.sums(grades >= _LIKELY)
 
@@ -128,7 +146,7 @@ def text_features(memo: WordMemo, texts: pa.Array, folds: np.ndarray) -> np.ndar
 
 
 class ToxicityModel(NamedTuple):
-    lexicon: dict[str, list[int]]
+    lexicon: Lexicon
     trees: BoostedTrees
     calibration: Isotonic
 
@@ -143,10 +161,10 @@ class ToxicityModel(NamedTuple):
         sample = labelled_sample(docs, labels, label, max_training_rows).withColumn("key", F.xxhash64("text"))
         sample = stage(sample.withColumn("fold", F.pmod("key", F.lit(FOLDS))))
         lexicon = _learn_lexicon(sample)
-        memo = share(docs.sparkSession, WordMemo(partial(_word_statistics, lexicon)))
+        shared = share(docs.sparkSession, lexicon)
 
         def describe(texts: pa.Array, folds: pa.Array) -> pa.Array:
-            return as_rows(text_features(memo.value, texts, folds.to_numpy()))
+            return as_rows(text_features(shared.value, texts, folds.to_numpy()))
 
         table = sample.withColumn("text", over_texts(describe, "array<double>", "text", F.col("fold"))).toArrow()
         # Copies of a text count once, and a fixed order makes the fit repeatable.
@@ -160,11 +178,11 @@ class ToxicityModel(NamedTuple):
 
     def score(self, spark: SparkSession, text: Column | str = "text") -> Column:
         """The calibrated probability for a whole text. Null is scored as empty, and equal texts score alike."""
-        memo = share(spark, WordMemo(partial(_word_statistics, self.lexicon)))
-        trees, calibration = self.trees, self.calibration
+        shared = share(spark, self)
 
         def score(texts: pa.Array) -> pa.Array:
-            features = text_features(memo.value, texts, np.full(len(texts), FOLDS))
+            lexicon, trees, calibration = shared.value
+            features = text_features(lexicon, texts, np.full(len(texts), FOLDS))
             return pa.array(calibration.probabilities(trees.margins(features)))
 
         return over_texts(score, "double", text)
@@ -178,10 +196,11 @@ def _count_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codes, owners = np.divmod(uses[np.diff(uses, prepend=-1) > 0], len(batch))
         cells = 2 * batch["fold"].to_numpy() + batch["label"].to_numpy(zero_copy_only=False)
         keys, counts = np.unique(codes * 2 * FOLDS + cells[owners], return_counts=True)
-        yield pa.record_batch({"word": words.distinct.take(keys // (2 * FOLDS)), "cell": keys % (2 * FOLDS), "n": counts})
+        codes, cells = np.divmod(keys, 2 * FOLDS)
+        yield pa.record_batch({"word": plain_words(words.distinct)[0].take(codes), "cell": cells, "n": counts})
 
 
-def _learn_lexicon(sample: DataFrame) -> dict[str, list[int]]:
+def _learn_lexicon(sample: DataFrame) -> Lexicon:
     """The terms that lean clearly towards toxic texts, each with its grade without each fold and with all."""
     cells = [f"cell_{cell}" for cell in range(2 * FOLDS)]
     uses = sample.mapInArrow(_count_uses, "word string, cell bigint, n bigint").groupBy("word")
@@ -198,9 +217,7 @@ def _learn_lexicon(sample: DataFrame) -> dict[str, list[int]]:
         level = (evidence >= _LIKELY_EVIDENCE).cast("int") + (evidence >= _SURE_EVIDENCE).cast("int")
         return F.when(share >= max(_TOXIC_SHARE, (1 + rate) / 2), level).otherwise(0)
 
-    def terms(words: pa.Array) -> pa.Array:
-        return pa.array([terms_of(plain_word(word)[0]) for word in strings(words)], pa.list_(pa.string()))
-
-    by_term = uses.withColumn("term", F.explode(over_texts(terms, "array<string>", "word"))).groupBy("term").agg(*sums)
+    stems = [F.expr(f"if(length(word) >= {length}, left(word, {length}) || '*', NULL)") for length in _STEM_LENGTHS]
+    by_term = uses.withColumn("term", F.explode(F.array("word", *stems))).where("term != ''").groupBy("term").agg(*sums)
     graded = by_term.select("term", F.array(*map(grade, range(FOLDS + 1))).alias("grades"))
-    return dict(graded.where(F.array_max("grades") > 0).collect())
+    return Lexicon.of(dict(graded.where(F.array_max("grades") > 0).collect()))

@@ -64,6 +64,22 @@ class Words(NamedTuple):
         return scrambled(hashes[places])
 
 
+class Characters:
+    """The characters of some words, none of them empty, in one array for numpy's string functions."""
+
+    def __init__(self, words: pa.Array):
+        self.lengths = pc.utf8_length(words).to_numpy()
+        joined = pc.binary_join(pa.ListArray.from_arrays([0, len(words)], words.cast(pa.string())), "")[0].as_py()
+        self.all = np.frombuffer(joined.encode("utf-32-le"), "<U1")
+
+    def count(self, marked: np.ndarray) -> np.ndarray:
+        """How many marked characters each word has."""
+        return np.diff(np.cumsum(marked, dtype=np.int32)[np.cumsum(self.lengths) - 1], prepend=0)
+
+    def among(self, wanted: str) -> np.ndarray:
+        return np.isin(self.all.view(np.uint32), list(map(ord, wanted)), kind="sort")
+
+
 def hashes_of(words: pa.Array) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, strings(words.cast(pa.binary()))), np.uint64, len(words))
 
