@@ -15,6 +15,7 @@ from string import ascii_letters, digits
 from typing import NamedTuple
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -56,6 +57,12 @@ _DISGUISED_AT = (
     rf" (?:{_BRACKETED_AT}|(?:arobase|arroba) |(at|@) (?=({_SPOKEN_DOMAIN})))|{_BRACKETED_AT}|_at_(?={_SPOKEN_DOMAIN})"
     rf"|%40(?={_SPOKEN_DOMAIN})"
 )
+# Without one of these signs no transducer can reveal anything, and Arrow finds them a hundred times faster.
+_SIGNS_OF_DISGUISE = (
+    r"[^\x00-\x7f\xc0-\xff]|(?i:&(?:#|commat|period)|[\[({<] ?(?:[@.]|a[tr]|dot|p[ou])|%40|_(?:at|dot)_"
+    r"| (?:[@.]|dot|point|punkt|punto|arobase|arroba) | at [\w-]+\.\w|plus [0-9]"
+    rf"|\b(?:{_DIGIT_NAME})\W*(?:[0-9]|(?:{_DIGIT_NAME})\b)|[0-9]\W*(?:{_DIGIT_NAME})\b)"
+)
 _ENDS_LIKE_A_MAILBOX = re.compile(r"[A-Za-z][._0-9][A-Za-z0-9._]*(?<!\.)$")
 
 
@@ -128,7 +135,7 @@ class Detector:
     def __init__(self):
         forms, flags = _ascii_forms(), re.IGNORECASE
         # One range for the characters beyond 16 bits keeps the class a fast table.
-        foreign = "".join(character for character in forms if character <= "￿") + "\U00010000-\U0001ffff"
+        foreign = "".join(character for character in forms if character <= "\uffff") + "\U00010000-\U0001ffff"
         spelled = rf"\b(?:({_DIGIT_NAME})\b(?:(?:-|,? )(?=(?:{_DIGIT_NAME})\b))?|plus (?=[0-9]|(?:{_DIGIT_NAME})\b))"
         self.transducers = [
             Transducer(re.compile(r"&(?:#[0-9]{2,7}|#x[0-9a-fA-F]{2,6}|commat|period);"), lambda m: html.unescape(m[0])),
@@ -138,10 +145,13 @@ class Detector:
             Transducer(re.compile(_DISGUISED_DOT, flags), lambda m: "."),
         ]
 
-    def spans(self, text: str) -> list[Span]:
+    def spans_in(self, texts: pa.Array) -> Iterator[list[Span]]:
+        return map(self.spans, strings(texts), strings(pc.match_substring_regex(texts, _SIGNS_OF_DISGUISE)))
+
+    def spans(self, text: str, may_be_disguised: bool = True) -> list[Span]:
         """All plain identifiers and the disguised ones that add to them, by start and then in the order of KINDS."""
         rewrites, normalised, found = [], text, list(plain_spans(text))
-        for transducer in self.transducers:
+        for transducer in self.transducers if may_be_disguised else ():
             rewrites.append(transducer.rewrite(normalised))
             normalised = rewrites[-1].text
         if normalised != text:
@@ -153,13 +163,14 @@ class Detector:
                     found.append(span)
         return sorted(found, key=lambda span: (span.start, KINDS.index(span.kind), span.end))
 
-    def redacted(self, text: str) -> str:
-        parts, covered = [], 0
-        for span in self.spans(text):
-            if span.start >= covered:
-                parts += [text[covered : span.start], f"<{span.kind.upper()}>"]
-            covered = max(covered, span.end)
-        return "".join(parts) + text[covered:]
+
+def _masked(text: str, spans: list[Span]) -> str:
+    parts, covered = [], 0
+    for span in spans:
+        if span.start >= covered:
+            parts += [text[covered : span.start], f"<{span.kind.upper()}>"]
+        covered = max(covered, span.end)
+    return "".join(parts) + text[covered:]
 
 
 def _is_known(span: Span, plain: list[Span]) -> bool:
@@ -206,7 +217,7 @@ def personal_data(text: Column | str) -> Column:
 
     def find(texts: pa.Array) -> pa.Array:
         span = pa.struct(zip(Span._fields, (pa.string(), pa.int64(), pa.int64(), pa.bool_())))
-        return pa.array([detector.spans(text) for text in strings(texts)], pa.list_(span))
+        return pa.array(list(detector.spans_in(texts)), pa.list_(span))
 
     return over_texts(find, "array<struct<kind: string, start: bigint, end: bigint, disguised: boolean>>", text)
 
@@ -214,5 +225,8 @@ def personal_data(text: Column | str) -> Column:
 def redacted(text: Column | str) -> Column:
     """The text with a mark like ``<EMAIL>`` for each identifier, or for each run of overlapping ones. Null stays null."""
     detector = Detector()
-    masked = over_texts(lambda texts: pa.array(map(detector.redacted, strings(texts)), pa.string()), "string", text)
-    return F.when(F.isnotnull(text), masked)
+
+    def mask(texts: pa.Array) -> pa.Array:
+        return pa.array(list(map(_masked, strings(texts), detector.spans_in(texts))), pa.string())
+
+    return F.when(F.isnotnull(text), over_texts(mask, "string", text))
