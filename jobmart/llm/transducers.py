@@ -12,6 +12,7 @@ import unicodedata
 from array import array
 from collections.abc import Sequence
 
+import regex
 from tokenizers import Tokenizer
 
 # In byte-level vocabularies these bytes are spelled as themselves, and the others from U+0100 on.
@@ -19,9 +20,13 @@ _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 _OTHER_BYTES = [byte for byte in range(256) if byte not in _PRINTABLE]
 _BYTE_OF = {chr(byte): byte for byte in _PRINTABLE} | {chr(256 + n): byte for n, byte in enumerate(_OTHER_BYTES)}
 
-# A word with the white space before it. Neither normalising nor splitting looks beyond one.
-_SPACED_WORD = re.compile(r"\s*+[^ \n]*[^\s]|\s+")
-_LONGEST_WORD, _CACHED_WORDS = 256, 400_000
+# What a byte-level pre-tokenizer splits by if the file gives no pattern of its own.
+_DEFAULT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+_SQUEEZE_SPACES = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
+# Latin letters and common punctuation are in composed form already, and alike in all versions of Unicode.
+_BEYOND_LATIN = re.compile("[^\x00-\u024f\u2010-\u2027]")
+
+_SHORT_PIECE, _CACHE_BYTES, _BYTES_PER_ENTRY = 48, 80 << 20, 150
 # So many characters of a run are split again with what follows, more than any contraction has.
 _RUN_CONTEXT = 4
 
@@ -45,7 +50,7 @@ def sufficient_lookahead(merges: Sequence[tuple[int, int, int]], lengths: Sequen
 class Vocabulary:
     """A byte-level BPE model in the JSON format of the tokenizers library, with or without word-end marks.
 
-    That library supplies only the file's normaliser and word splitter, whose Unicode tables must be the same.
+    That library is asked only to normalise and split text beyond the Latin script, where Unicode versions differ.
     """
 
     def __init__(self, description: str):
@@ -63,39 +68,45 @@ class Vocabulary:
         self.inner, self.final = ([ids[character + end] for character in characters] for end in ("", self.suffix))
         pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"])
         merges = [(ids[left], ids[right], ids[left + right]) for left, right in pairs]
-        self.merges = {(left, right): (rank, result) for rank, (left, right, result) in enumerate(merges)}
+        self.ranks, self.results = [{} for _ in self.spellings], [result for _, _, result in merges]
+        for rank, (left, right, _) in enumerate(merges):
+            self.ranks[left][right] = rank
         self.lookahead = sufficient_lookahead(merges, self.lengths)
         self.window = 4 * (self.lookahead + max(self.lengths))
         rules = Tokenizer.from_str(json.dumps(settings | {"model": model | {"vocab": {}, "merges": []}}))
         self.normalizer, self.splitter = rules.normalizer, rules.pre_tokenizer
+        self.lower_case = {"type": "Lowercase"} in _steps(settings["normalizer"])
+        split = _steps(settings["pre_tokenizer"])[0]
+        self.pattern = regex.compile(split["pattern"]["Regex"] if "pattern" in split else _DEFAULT_PATTERN)
         self.special_pattern = re.compile("|".join(map(re.escape, sorted(self.special, key=len)[::-1])) or "(?!)")
 
     def normalised(self, text: str) -> str:
-        return text if self.normalizer is None else self.normalizer.normalize_str(text)
+        if self.normalizer is not None and _BEYOND_LATIN.search(text):
+            return self.normalizer.normalize_str(text)
+        return text.lower() if self.lower_case else text
 
-    def pieces(self, normalised: str) -> list[tuple[int, int]]:
-        """The spans within which bytes merge."""
-        return [span for _, span in self.splitter.pre_tokenize_str(normalised)]
+    def pieces(self, normalised: str) -> list[str]:
+        """The stretches of text within which bytes merge. Only white space may be missing between them."""
+        if _BEYOND_LATIN.search(normalised):
+            return [normalised[start:end] for _, (start, end) in self.splitter.pre_tokenize_str(normalised)]
+        return self.pattern.findall(normalised)
 
     def merged(self, data: bytes, ends_word: bool = True) -> list[int]:
-        """The tokens of one piece: the lowest-ranked merge is applied again and again, leftmost first."""
-        merges, size = self.merges, len(data)
-        tokens = [self.inner[byte] for byte in data] + [None]
+        """The tokens of at most one window of bytes: the lowest-ranked merge again and again, leftmost first."""
+        table, results, none = self.ranks, self.results, len(self.results)
+        tokens = list(map(self.inner.__getitem__, data))
         if ends_word:
-            tokens[-2] = self.final[data[-1]]
-        after, before = list(range(1, size + 2)), list(range(-1, size))
-        heap = [(merges[pair], at) for at, pair in enumerate(zip(tokens, tokens[1:])) if pair in merges]
-        heapq.heapify(heap)
-        while heap:
-            merge, at = heapq.heappop(heap)
-            right = after[at]
-            if merges.get((tokens[at], tokens[right])) is merge:
-                tokens[at], tokens[right] = merge[1], None
-                after[at], before[after[right]] = after[right], at
-                for left, right in ((before[at], at), (at, after[at])):
-                    if new := merges.get((tokens[left], tokens[right])):
-                        heapq.heappush(heap, (new, left))
-        return [token for token in tokens if token is not None]
+            tokens[-1] = self.final[data[-1]]
+        ranks = [table[left].get(right, none) for left, right in zip(tokens, tokens[1:])]
+        while ranks and (rank := min(ranks)) < none:
+            at = ranks.index(rank)
+            tokens[at] = token = results[rank]
+            del tokens[at + 1], ranks[at]
+            if at:
+                ranks[at - 1] = table[tokens[at - 1]].get(token, none)
+            if at < len(ranks):
+                ranks[at] = table[token].get(tokens[at + 1], none)
+        return tokens
 
     def token_bytes(self, as_text: bool) -> list[bytes]:
         """What each id decodes to: its bytes, with a space for a word end, or else its spelling and a space."""
@@ -109,44 +120,50 @@ class Vocabulary:
         ]
 
 
+def _steps(setting: dict | None) -> list[dict]:
+    return setting.get("normalizers", setting.get("pretokenizers", [setting])) if setting else []
+
+
 def _require_supported(settings: dict) -> None:
-    model, splitter = settings["model"], settings["pre_tokenizer"] or {}
-    last_step = splitter.get("pretokenizers", [splitter])[-1]
-    options = [model.get(name) for name in ("dropout", "continuing_subword_prefix", "ignore_merges")]
+    """Two layouts are known: the default split into bytes, or a pattern that drops white space and then bytes."""
+    model, splits = settings["model"], _steps(settings["pre_tokenizer"])
+    layout = [(step["type"], step.get("behavior", step.get("use_regex"))) for step in splits]
+    drops_spaces = layout == [("Split", "Removed"), ("ByteLevel", False)]
+    known = [{"type": "NFC"}, {"type": "Lowercase"}] + [_SQUEEZE_SPACES] * drops_spaces
+    options = [step not in known for step in _steps(settings["normalizer"])]
+    options += [step.get("add_prefix_space") for step in splits]
+    options += [model.get(name) for name in ("dropout", "continuing_subword_prefix", "ignore_merges")]
     options += [token[name] for token in settings["added_tokens"] for name in ("single_word", "lstrip", "rstrip")]
-    if model["type"] != "BPE" or last_step.get("type") != "ByteLevel" or last_step["add_prefix_space"] or any(options):
+    if model["type"] != "BPE" or not (drops_spaces or layout == [("ByteLevel", True)]) or any(options):
         raise ValueError("only plain byte-level BPE vocabularies are supported")
 
 
-class _WordCache(dict):
-    """The packed tokens of recent words."""
+class _PieceCache(dict):
+    """The packed tokens of recent pieces."""
 
     def __init__(self, vocabulary: Vocabulary):
-        self.vocabulary = vocabulary
+        self.vocabulary, self.size = vocabulary, 0
 
-    def __missing__(self, word: str) -> bytes:
-        if len(self) >= _CACHED_WORDS:
+    def __missing__(self, piece: str) -> bytes:
+        if self.size > _CACHE_BYTES:
             self.clear()
-        tokens, text = array("i"), self.vocabulary.normalised(word)
-        for start, end in self.vocabulary.pieces(text):
-            tokens.extend(self.vocabulary.merged(text[start:end].encode()))
-        packed = tokens.tobytes()
-        if len(word) <= 32:
-            self[word] = packed
+            self.size = 0
+        self[piece] = packed = array("i", self.vocabulary.merged(piece.encode())).tobytes()
+        self.size += len(packed) + _BYTES_PER_ENTRY
         return packed
 
 
 class Encoder:
     """Turns text into token ids. However the text is cut into calls of ``feed``, the tokens are the same.
 
-    Between calls it holds an unfinished word or, of an overlong one, a few characters and the lookahead's bytes.
+    Between calls it holds a few characters and at most one window of bytes, which is a multiple of the lookahead.
     Only an unbroken run of combining marks is held whole, since normalising may reorder it.
     """
 
     def __init__(self, vocabulary: Vocabulary):
-        self.vocabulary, self._words = vocabulary, _WordCache(vocabulary)
+        self.vocabulary, self._cache = vocabulary, _PieceCache(vocabulary)
         self._special_length = max(map(len, vocabulary.special), default=0)
-        self._raw, self._normalised, self._unmerged, self._in_long_word = "", "", b"", False
+        self._raw, self._normalised, self._unmerged = "", "", b""
 
     def held(self) -> int:
         """The characters and bytes that wait for more input."""
@@ -158,45 +175,40 @@ class Encoder:
         settled = len(text) if final else len(text) - self._special_length
         for special in self.vocabulary.special_pattern.finditer(text):
             if special.start() <= settled:
-                self._read_words(text[start : special.start()], tokens, final=True)
+                self._read_text(text[start : special.start()], tokens, final=True)
                 tokens.append(self.vocabulary.special[special[0]])
                 start = special.end()
         settled = max(settled, start)
-        self._raw = self._read_words(text[start:settled], tokens, final) + text[settled:]
+        self._raw = self._read_text(text[start:settled], tokens, final) + text[settled:]
         return tokens
 
-    def _read_words(self, text: str, tokens: array, final: bool) -> str:
-        """Encode the finished words, and return the text that has to wait."""
-        words = _SPACED_WORD.findall(text) or [""]
-        # White space at the end may yet turn out to lie within the word before it.
-        last = "" if final else words.pop()
-        if words and last.isspace():
-            last = words.pop() + last
-        if self._in_long_word or max(map(len, words), default=0) > _LONGEST_WORD:
-            for word in words:
-                if self._in_long_word or len(word) > _LONGEST_WORD:
-                    self._read_long_word(word, tokens, final=True)
-                else:
-                    tokens.frombytes(self._words[word])
-        else:
-            tokens.frombytes(b"".join(map(self._words.__getitem__, words)))
-        return self._read_long_word(last, tokens, final=False) if len(last) > _LONGEST_WORD else last
-
-    def _read_long_word(self, text: str, tokens: array, final: bool) -> str:
-        """Encode as much of an overlong word as is stable, and return the text that cannot be normalised yet."""
+    def _read_text(self, text: str, tokens: array, final: bool) -> str:
+        """Encode the pieces that are finished and the stable start of the next. Returns what cannot be normalised yet."""
         cut = len(text) if final else next((at for at in reversed(range(len(text))) if _stands_alone(text[at])), 0)
         normalised = self._normalised + self.vocabulary.normalised(text[:cut])
-        stable = len(normalised) if final else len(normalised) - _RUN_CONTEXT
-        self._normalised, self._in_long_word = "", not final
-        for start, end in self.vocabulary.pieces(normalised):
-            if end > stable:
-                end = max(start, stable - _RUN_CONTEXT)
-                self._read_bytes(normalised[start:end].encode(), tokens, final=False)
-                self._normalised = normalised[end:]
+        pieces, start = self.vocabulary.pieces(normalised), len(normalised)
+        while not final and pieces and start > len(normalised) - _RUN_CONTEXT:
+            at = normalised.rindex(pieces[-1], 0, start)
+            if at + len(pieces[-1]) <= len(normalised) - _RUN_CONTEXT:
                 break
-            self._read_bytes(normalised[start:end].encode(), tokens, final=True)
+            start = at
+            pieces.pop()
+        self._read_pieces(pieces, tokens)
+        certain = max(start, len(normalised) - 2 * _RUN_CONTEXT)
+        self._read_bytes(normalised[start:certain].encode(), tokens, final=False)
+        self._normalised = normalised[certain:]
         return text[cut:]
 
+    def _read_pieces(self, pieces: list[str], tokens: array) -> None:
+        """The end of a piece makes all its tokens stable, so a short piece always gives the same ones."""
+        if not self._unmerged and max(map(len, pieces), default=0) <= _SHORT_PIECE:
+            return tokens.frombytes(b"".join(map(self._cache.__getitem__, pieces)))
+        for piece in pieces:
+            if self._unmerged or len(piece) > _SHORT_PIECE:
+                self._read_bytes(piece.encode(), tokens, final=True)
+            else:
+                tokens.frombytes(self._cache[piece])
+
     def _read_bytes(self, data: bytes, tokens: array, final: bool) -> None:
         """Merge a piece in windows, emitting the tokens that end more than the lookahead before a window does."""
         vocabulary, data, start = self.vocabulary, self._unmerged + data, 0
@@ -215,7 +227,7 @@ class Encoder:
 
 def _stands_alone(character: str) -> bool:
     """Whether normalising never joins a character to what precedes it, as it does marks and Hangul jamo."""
-    return unicodedata.category(character)[0] != "M" and not "ᅠ" <= character <= "ᇿ"
+    return unicodedata.category(character)[0] != "M" and not "\u1160" <= character <= "\u11ff"
 
 
 class Decoder:
