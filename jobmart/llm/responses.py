@@ -72,7 +72,7 @@ def content_of(response: Message) -> tuple[str | None, bool]:
         text = body.decode(declared[1] if declared else "utf-8", "replace")
     except (LookupError, UnicodeError):
         text = body.decode("utf-8", "replace")
-    return text.removeprefix("﻿"), is_html
+    return text.removeprefix("\ufeff"), is_html
 
 
 def _without_chunk_sizes(body: bytes) -> bytes:
