@@ -143,24 +143,27 @@ def with_site_priors(rows: DataFrame, rate: float) -> DataFrame:
     hosts = stage(paths.groupBy("host").agg(F.sum("weight").alias("host_weight"), F.sum("credit").alias("host_credit")))
     overall, host_strength = _variation_of_hosts(hosts, noise, rate)
 
-    def shrunk(good: str, count: str, towards: Column | float, strength: float) -> Column:
+    def shrunk(good: str, count: str, towards: Column | float, strength: Column | float) -> Column:
         return (F.expr(good) + strength * towards) / (F.expr(count) + strength)
 
     sites = paths.join(broadcast_if_few(hosts), "host").select(
         *("host", "path", "n", "good"),
         shrunk("host_credit", "host_weight", overall, host_strength).alias("host_quality"),
         shrunk("host_credit - credit", "host_weight - weight", overall, host_strength).alias("other_paths"),
+        # A path varies around its host, and the host is itself only known so well: the two variances add up.
+        (1 / (1 / path_strength + 1 / (F.expr("host_weight - weight") + host_strength))).alias("strength"),
     )
-    prior = shrunk("good - nvl(text_score, 0)", "n - int(text_score IS NOT NULL)", F.col("other_paths"), path_strength)
+    parent = F.col("other_paths"), F.col("strength")
+    prior = shrunk("good - nvl(text_score, 0)", "n - int(text_score IS NOT NULL)", *parent)
     rows = rows.join(broadcast_if_few(stage(sites)), ["host", "path"], "left").withColumns(
         {
-            "path_quality": shrunk("good", "n", F.col("other_paths"), path_strength),
+            "path_quality": shrunk("good", "n", *parent),
             "prior": F.least(F.greatest(F.nvl(prior, F.lit(overall)), F.lit(1 - _SUREST_PRIOR)), F.lit(_SUREST_PRIOR)),
         }
     )
     # Rounding hides the last bits of the sums, which depend on how the rows were partitioned.
     score = F.round(_sigmoid(F.expr("evidence + ln(prior / (1 - prior))")), 9)
-    return rows.withColumn("score", F.nvl(score, F.lit(0.0))).drop("n", "good", "other_paths")
+    return rows.withColumn("score", F.nvl(score, F.lit(0.0))).drop("n", "good", "other_paths", "strength")
 
 
 def _sigmoid(margin: Column) -> Column:
