@@ -107,7 +107,7 @@ def _lattices(pieces: Pieces, words: list[str], width: int = 1) -> Iterator[tupl
     """Lattices of bounded size, each with the index in ``words`` of the words that it holds."""
     parts = [f" {word[at : at + WORD_LETTERS]}".encode() for word in words for at in range(0, len(word), WORD_LETTERS)]
     owners = np.repeat(np.arange(len(words)), [-(-len(word) // WORD_LETTERS) for word in words])
-    for some in slices(np.array([len(part) for part in parts]), _LATTICE_CELLS // width):
+    for some in slices(np.array([len(part) for part in parts]), _LATTICE_CELLS // max(width, 1)):
         yield owners[some], Lattice(pieces, parts[some])
 
 

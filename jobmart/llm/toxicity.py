@@ -178,7 +178,7 @@ class ToxicityModel(NamedTuple):
 
     def score(self, spark: SparkSession, text: Column | str = "text") -> Column:
         """The calibrated probability for a whole text. Null is scored as empty, and equal texts score alike."""
-        shared = share(spark, self)
+        shared = share(spark, tuple(self))
 
         def score(texts: pa.Array) -> pa.Array:
             lexicon, trees, calibration = shared.value
