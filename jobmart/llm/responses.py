@@ -2,6 +2,7 @@
 
 import re
 import zlib
+from contextlib import suppress
 from html import unescape
 
 from jobmart.functions.markup import Element, Page
@@ -89,10 +90,11 @@ def _unpacked(body: bytes, encoding: str) -> bytes:
         return body
     if encoding not in ("gzip", "x-gzip", "deflate"):
         raise ValueError("unknown content encoding")
-    try:
-        content = zlib.decompressobj(zlib.MAX_WBITS | 32).decompress(body, _MOST_UNPACKED_BYTES)
-    except zlib.error as error:
-        raise ValueError("damaged compressed content") from error
+    unpacker, content = zlib.decompressobj(zlib.MAX_WBITS | 32), b""
+    with suppress(zlib.error):
+        content = unpacker.decompress(body, _MOST_UNPACKED_BYTES)
+    if body and not content and not unpacker.eof:
+        raise ValueError("damaged compressed content")
     if len(content) == _MOST_UNPACKED_BYTES:
         raise ValueError("oversized compressed content")
     return content
