@@ -10,6 +10,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from jobmart.llm.batches import starts_of
 from jobmart.llm.bounded import broadcast_if_few, share
@@ -54,17 +56,16 @@ def write_shards(
     counts[counted["bucket"].to_numpy()] = counted["count"].to_numpy()
     bucket_starts = share(rows.sparkSession, starts_of(counts))
     shard_starts = starts_of(counts.sum() // shards + (np.arange(shards) < counts.sum() % shards))
+    stored = StructType.fromDDL("shard int, slot bigint, first_slot bigint").add(records.schema["record"]).toNullable()
 
     def shuffle(bucket: pa.Table) -> pa.Table:
         number = bucket["bucket"][0].as_py()
         order = np.argsort(bucket["key"].to_numpy())[fisher_yates(len(bucket), (seed % 2**64, number))]
         positions = bucket_starts.value[number] + np.arange(len(bucket))
         shard = np.searchsorted(shard_starts, positions, "right") - 1
-        placed = {"shard": shard.astype(np.int32), "slot": positions - shard_starts[shard]}
-        first_slot = np.maximum(positions[0] - shard_starts[shard], 0)
-        return pa.table(placed | {"first_slot": first_slot, "record": bucket["record"].take(order)})
+        slot, first_slot = positions - shard_starts[shard], np.maximum(positions[0] - shard_starts[shard], 0)
+        return pa.table([shard, slot, first_slot, bucket["record"].take(order)], schema=to_arrow_schema(stored))
 
-    stored = f"shard int, slot bigint, first_slot bigint, record struct<{rows.schema.toNullable().toDDL()}>"
     shuffled = records.select("*", bucket).groupBy("bucket").applyInArrow(shuffle, stored)
     named = shuffled.withColumn("first_slot", F.format_string("%013d", "first_slot"))
     named.sortWithinPartitions("shard", "first_slot", "slot").write.partitionBy("shard", "first_slot").parquet(location)
@@ -82,8 +83,8 @@ def fisher_yates(length: int, seed: tuple[int, ...]) -> list[int]:
 def _content_hash(rows: DataFrame, seed: int) -> Column:
     """Spark hashes no maps or variants, so those are hashed as text."""
     columns = [
-        rows[index].cast("string") if "map<" in data_type or "variant" in data_type else rows[index]
-        for index, (_, data_type) in enumerate(rows.dtypes)
+        F.struct("*")[name].cast("string") if "map<" in kind or "variant" in kind else F.struct("*")[name]
+        for name, kind in rows.dtypes
     ]
     return F.xxhash64(F.lit(seed), *columns)
 
