@@ -67,9 +67,13 @@ def latest_versions(offers: DataFrame, columns: Sequence[str]) -> DataFrame:
     return versions.select("id_offre", "latest.*", "first_ingestion")
 
 
-def concerned(stored: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """The stored offers that some deliveries are about. For a small load this spares the stored table a shuffle."""
-    return stored.join(deliveries.select("id_offre").distinct(), "id_offre", "left_semi")
+def concerned(stored: DataFrame, deliveries: DataFrame, key: str = "id_offre") -> DataFrame:
+    """The stored rows that some deliveries are about. For a small load this spares the stored table a shuffle.
+
+    Ids mostly grow with time, so the range of the delivered ones also lets the scan skip older files.
+    """
+    lowest, highest = deliveries.agg(F.min(key), F.max(key)).first()
+    return stored.where(F.col(key).between(lowest, highest)).join(deliveries.select(key).distinct(), key, "left_semi")
 
 
 def offer_changes(stored: DataFrame, load: DataFrame) -> DataFrame:

@@ -19,8 +19,7 @@ from jobmart.operators.resolution import CompanyMatcher, find_clusters, remap_co
 from jobmart.operators.similar_names import DEFAULT_THRESHOLD
 from jobmart.plans.model import Star
 from jobmart.schemas import FACT_KEYS, column_names
-from jobmart.sources.tables import Table
-from jobmart.sources.workspace import checkpoint
+from jobmart.sources.workspace import checkpoint, stage
 from jobmart.sources.zones import output_zone
 
 log = logging.getLogger(__name__)
@@ -84,8 +83,8 @@ def facts_company_remap(
 ) -> DataFrame:
     """Point both facts at the kept company of each cluster. Returns every fact row's old and new company.
 
-    The facts are written to ``output`` as ``<fact>_updated`` or, ``in_place``, replace those in ``folder``.
-    A fact that is missing, or has no company column, is skipped.
+    The facts are written to ``output`` as ``<fact>_updated`` or, ``in_place``, replace those in ``folder``,
+    which stay beside them as backups. A fact that is missing, or has no company column, is skipped.
     """
     star = Star(spark, folder)
     clusters = find_clusters(star.companies, threshold, approximate)
@@ -93,16 +92,20 @@ def facts_company_remap(
 
     def remap(name: str) -> tuple[DataFrame, int]:
         # Read without a declared schema, so that columns which the lake does not know are kept too.
-        source = Table(spark, star.zone.table(name).location)
-        if not (source.exists() and "id_entreprise" in (fact := source.read()).columns):
+        source = star.zone.table(name)
+        if not (source.exists() and "id_entreprise" in (fact := source.read_as_stored()).columns):
             log.warning("%s is missing or has no id_entreprise: skipped", source.location)
             return small_frame(spark, [], _REMAP_SCHEMA), 0
         rows, seen = remap_companies(fact, clusters), Observation()
         observed = rows.observe(seen, F.count_if("replaced").alias("ids_replaced"))
-        target = source if in_place else copies.table(f"{name}_updated")
-        target.replace(observed.select(fact.columns), counts=lambda: seen.get)
         changes = rows.withColumns({"fact": F.lit(name), "fact_id": F.col(FACT_KEYS[name])})
-        return changes.select(column_names(_REMAP_SCHEMA)), seen.get["ids_replaced"]
+        changes = changes.select(column_names(_REMAP_SCHEMA))
+        if in_place:
+            changes = stage(changes)
+            source.replace_in_place(observed.select(fact.columns), counts=lambda: seen.get)
+        else:
+            copies.table(f"{name}_updated").replace(observed.select(fact.columns), counts=lambda: seen.get)
+        return changes, seen.get["ids_replaced"]
 
     changes, replaced = zip(*concurrently(spark, *(partial(remap, name) for name in FACT_KEYS)))
     log.info("%d company ids replaced in all", sum(replaced))

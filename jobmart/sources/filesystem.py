@@ -3,7 +3,7 @@
 import re
 from collections.abc import Iterator
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _PATH_CLASS = "org.apache.hadoop.fs.Path"
 
@@ -23,6 +23,11 @@ def exists(spark: SparkSession, location: str) -> bool:
     return system.exists(path)
 
 
+def is_folder(spark: SparkSession, location: str) -> bool:
+    system, path = _resolve(spark, location)
+    return system.isDirectory(path)
+
+
 def qualified(spark: SparkSession, location: str) -> str:
     """The location as Spark spells it in file listings: absolute and with its scheme."""
     system, path = _resolve(spark, location)
@@ -42,11 +47,20 @@ def entry_names(spark: SparkSession, location: str) -> Iterator[str]:
             yield status.getPath().getName()
 
 
-def read_text(spark: SparkSession, location: str) -> str:
+def listed_files(scan: DataFrame) -> DataFrame:
+    """The percent-encoded ``path`` of every file in Spark's own listing for a scan. None passes through Python."""
+    spark = scan.sparkSession
+    listing = getattr(spark._jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(scan._jdf.inputFiles())
+    text, context = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING(), spark._jsc.sc()
+    paths = context.parallelize(listing, context.defaultParallelism(), text.clsTag())
+    return DataFrame(spark._jsparkSession.createDataset(paths, text).toDF(), spark).toDF("path")
+
+
+def read_bytes(spark: SparkSession, location: str) -> bytes:
     system, path = _resolve(spark, location)
     stream = system.open(path)
     try:
-        return bytes(stream.readAllBytes()).decode()
+        return bytes(stream.readAllBytes())
     finally:
         stream.close()
 
@@ -59,5 +73,11 @@ def write_text(spark: SparkSession, location: str, text: str) -> None:
         stream.write(text.encode())
     finally:
         stream.close()
-    if not system.rename(draft, _resolve(spark, location)[1]):
-        raise OSError(f"could not create {location}")
+    rename(spark, f"{location}.draft", location)
+
+
+def rename(spark: SparkSession, location: str, new_location: str) -> None:
+    """Give a file or folder a name that is not in use."""
+    (system, path), target = _resolve(spark, location), _resolve(spark, new_location)[1]
+    if system.exists(target) or not system.rename(path, target):
+        raise OSError(f"could not rename {location} to {new_location}")

@@ -6,7 +6,8 @@ Each write goes to a new numbered folder, which counts only once its marker file
     <location>/v000002-append-batch_7-b41d07aa/_COMMIT.json
     <location>/v000003-full--90c2e6d1/          no marker: a run that stopped, invisible to readers
 
-Earlier folders stay as backups. A location has one writer at a time.
+A write labelled ``merged_<n>`` holds the rows of the last n live writes and takes their place. Earlier folders stay as
+backups. A location has one writer at a time.
 """
 
 import json
@@ -19,9 +20,10 @@ from pyspark.sql import SparkSession
 from jobmart.sources import filesystem
 
 FULL, APPEND, UPSERT = "full", "append", "upsert"
+MERGED = "merged_"
 
 _MARKER = "_COMMIT.json"
-_FOLDER_NAME = re.compile(rf"v(\d+)-({FULL}|{APPEND}|{UPSERT})-(\w*)-(\w+)")
+FOLDER_NAME = re.compile(rf"v(\d+)-({FULL}|{APPEND}|{UPSERT})-(\w*)-(\w+)")
 
 
 class Commit(NamedTuple):
@@ -46,10 +48,28 @@ class History:
         commits = []
         for marker in filesystem.glob(self.spark, f"{filesystem.literal(self.location)}/v*/{_MARKER}"):
             folder = marker.removesuffix(f"/{_MARKER}")
-            if name := _FOLDER_NAME.fullmatch(folder.rpartition("/")[2]):
+            if name := FOLDER_NAME.fullmatch(folder.rpartition("/")[2]):
                 commits.append(Commit(int(name[1]), name[2], name[3], name[4], folder))
         return sorted(commits)
 
+    def writes(self) -> list[Commit]:
+        """The commits that brought new rows, as opposed to merging earlier ones."""
+        return [commit for commit in self.commits() if not commit.label.startswith(MERGED)]
+
+    def live(self, as_of: Commit | None = None) -> dict[Commit, int]:
+        """The commits that make up the current or an earlier state, oldest first, and the partial writes in each."""
+        live = {}
+        for commit in self.commits():
+            if as_of and commit.number > as_of.number:
+                break
+            if commit.kind == FULL:
+                live = {commit: 0}
+            elif commit.label.startswith(MERGED):
+                live[commit] = sum(live.popitem()[1] for _ in range(int(commit.label.removeprefix(MERGED))))
+            else:
+                live[commit] = 1
+        return live
+
     def latest(self) -> Commit | None:
         return max(self.commits(), default=None)
 
@@ -61,7 +81,7 @@ class History:
         latest = self.latest()
         number, token = latest.number + 1 if latest else 1, uuid.uuid4().hex[:12]
         name = f"v{number:06d}-{kind}-{label}-{token}"
-        if not _FOLDER_NAME.fullmatch(name):
+        if not FOLDER_NAME.fullmatch(name):
             raise ValueError(f"a label may hold only letters, digits and underscores: {label!r}")
         return Commit(number, kind, label, token, f"{self.location}/{name}")
 
@@ -70,9 +90,9 @@ class History:
         filesystem.write_text(self.spark, f"{commit.folder}/{_MARKER}", json.dumps(notes))
 
     def notes(self, commit: Commit) -> dict[str, Any]:
-        return json.loads(filesystem.read_text(self.spark, f"{commit.folder}/{_MARKER}"))
+        return json.loads(filesystem.read_bytes(self.spark, f"{commit.folder}/{_MARKER}"))
 
     def holds_plain_files(self) -> bool:
         """Whether the location is, or directly holds, data that some other tool wrote."""
         names = filesystem.entry_names(self.spark, self.location)
-        return any(not name.startswith(("_", ".")) and not _FOLDER_NAME.fullmatch(name) for name in names)
+        return any(not name.startswith(("_", ".")) and not FOLDER_NAME.fullmatch(name) for name in names)

@@ -1,6 +1,7 @@
 """Tables that can be replaced, appended to and upserted without a reader ever seeing half a write."""
 
 import logging
+import uuid
 from collections.abc import Callable, Mapping, Sequence
 from typing import Any, NamedTuple
 
@@ -9,12 +10,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from jobmart.sources import filesystem
-from jobmart.sources.history import APPEND, FULL, UPSERT, Commit, History
+from jobmart.sources.history import APPEND, FULL, MERGED, UPSERT, Commit, History
 
 log = logging.getLogger(__name__)
 
-# Upserts are stored as their changed rows. After this many the table is rewritten whole, to keep reads cheap.
-UPSERTS_BEFORE_REWRITE = 16
+# This many partial writes are merged into one, and as many such merges again, and so on. So a read opens few folders,
+# while a row is rewritten only a logarithmic number of times.
+WRITES_PER_MERGE = 16
 
 
 class FileFormat(NamedTuple):
@@ -33,58 +35,62 @@ class Table:
     """A table at one location: plain files, or the writes recorded in its history.
 
     ``schema`` is the declared schema of plain files. Tables written through this class remember their own.
+    ``earlier`` names further locations of plain files, to which those at this one were added.
     """
 
     def __init__(
-        self, spark: SparkSession, location: str, schema: str | None = None, file_format: FileFormat = PARQUET
+        self,
+        spark: SparkSession,
+        location: str,
+        schema: str | None = None,
+        file_format: FileFormat = PARQUET,
+        earlier: Sequence[str] = (),
     ):
         self.spark = spark
         self.location = location
         self.schema = schema
         self.file_format = file_format
+        self.earlier = earlier
         self.history = History(spark, location)
+        self._successor = f"{self.history.location}.next"
 
     def exists(self) -> bool:
-        return bool(self.history.commits()) or self.history.holds_plain_files()
+        return bool(self.history.commits() or self._plain_location())
 
     def read(self, as_of: Commit | None = None) -> DataFrame:
         """The current rows, or those just after an earlier write."""
-        commits = [commit for commit in self.history.commits() if as_of is None or commit.number <= as_of.number]
-        if not commits:
-            return self._read_plain(self.schema)
-        start = max((index for index, commit in enumerate(commits) if commit.kind == FULL), default=0)
-        folders = [commit.folder for commit in commits[start:]]
-        notes = self.history.notes(commits[-1])
-        schema = StructType.fromJson(notes["schema"])
-        if commits[-1].kind == UPSERT and len(folders) > 1:
-            return _apply_changes(self._load(folders[:1], schema), self._load(folders[1:], schema), notes["key"])
-        return self._load(folders, schema)
+        live = list(self.history.live(as_of))
+        return self.read_commits(*live) if live else self._read_plain(self.schema)
+
+    def read_as_stored(self) -> DataFrame:
+        """The current rows with the columns that the files really have, whatever the declared schema says."""
+        return self.read() if self.history.commits() else self._read_plain(None)
 
     def read_or_empty(self) -> DataFrame:
         """The current rows; a missing table has none, in its declared schema."""
         return self.read() if self.exists() else self.spark.createDataFrame([], self.schema).limit(0)
 
-    def read_commit(self, commit: Commit) -> DataFrame:
-        """Only the rows that one write stored."""
-        return self._load([commit.folder], StructType.fromJson(self.history.notes(commit)["schema"]))
+    def read_commits(self, *commits: Commit) -> DataFrame:
+        """Only the rows that some successive writes stored."""
+        notes, folders = self.history.notes(commits[-1]), [commit.folder for commit in commits]
+        schema = StructType.fromJson(notes["schema"])
+        if commits[-1].kind == UPSERT and len(folders) > 1:
+            return _apply_changes(self._load(folders[:1], schema), self._load(folders[1:], schema), notes["key"])
+        return self._load(folders, schema)
 
     def read_backup(self) -> DataFrame:
         """The rows as they were before the latest write."""
         commits = self.history.commits()
         return self.read(as_of=commits[-2]) if len(commits) > 1 else self._read_plain(self.schema)
 
-    def stored_columns(self) -> list[str]:
-        """The columns that the files really have, whatever the declared schema says."""
-        return (self.read() if self.history.commits() else self._read_plain(None)).columns
-
     def require_columns(self, columns: Sequence[str]) -> None:
-        stored = self.stored_columns()
+        stored = self.read_as_stored().columns
         if missing := [column for column in columns if column not in stored]:
             raise ValueError(f"{self.location} lacks the columns {', '.join(missing)}")
 
     def counts(self) -> dict[str, int]:
         """What the job behind the latest write reported about it."""
-        return self.history.notes(self.history.latest())["counts"]
+        return self.history.notes(self.history.writes()[-1])["counts"]
 
     def replace(self, rows: DataFrame, label: str = "", counts: Callable[[], dict] = dict) -> DataFrame:
         """Make ``rows`` the whole table and return them as stored. ``counts`` is asked once they are written."""
@@ -99,13 +105,48 @@ class Table:
         self.prepare_for(UPSERT)
         self._write(rows, UPSERT, label, counts, key=list(key))
 
+    def catch_up(self, source: History, derive: Callable[[list[Commit]], DataFrame]) -> DataFrame:
+        """Append what ``derive`` makes of the source's writes that this table has not seen yet. Returns all rows."""
+        own = self.history.writes()
+        seen = int(own[-1].label.removeprefix("up_to_")) if own else 0
+        if unseen := [commit for commit in source.writes() if commit.number > seen]:
+            self.append(derive(unseen), f"up_to_{unseen[-1].number}")
+        return self.read()
+
+    def replace_in_place(self, rows: DataFrame, counts: Callable[[], dict] = dict) -> None:
+        """``replace``, except that plain files stay plain, so that any other reader sees the new rows too.
+
+        These are written beside the table and then exchanged with it. The old file or folder stays as a backup.
+        """
+        if self.earlier:
+            raise ValueError(f"{self.location} continues an earlier release and cannot be replaced in place")
+        if self.history.commits():
+            self.replace(rows, counts=counts)
+            return
+        draft = f"{self.history.location}.draft-{uuid.uuid4().hex[:12]}"
+        rows.write.format(self.file_format.name).options(**self.file_format.options).save(draft)
+        self._finish_exchange()
+        filesystem.rename(self.spark, draft, self._successor)
+        self._finish_exchange()
+        log.info("wrote %s %s", self.location, counts() or "")
+
+    def _finish_exchange(self) -> None:
+        """After a stop between the two steps, readers take the successor, and the next writer finishes."""
+        if filesystem.exists(self.spark, self._successor):
+            if filesystem.exists(self.spark, self.location):
+                filesystem.rename(self.spark, self.location, f"{self.history.location}.backup-{uuid.uuid4().hex[:12]}")
+            filesystem.rename(self.spark, self._successor, self.location)
+
     def prepare_for(self, kind: str) -> None:
-        """Rewrite the table whole where partial writes of this kind cannot simply be stacked on it."""
-        kinds = [commit.kind for commit in reversed(self.history.commits())]
-        stacked = kinds[: kinds.index(FULL)] if FULL in kinds else kinds
-        adopts_plain_files = not kinds and self.history.holds_plain_files()
-        if adopts_plain_files or set(stacked) - {kind} or stacked.count(UPSERT) >= UPSERTS_BEFORE_REWRITE:
+        """Merge the latest partial writes if that is due. Rewrite the table whole if this kind cannot follow them."""
+        live = self.history.live()
+        if {commit.kind for commit in live} - {FULL, kind} or not live and self._plain_location():
             self.replace(self.read())
+            return
+        while len(due := list(live)[-WRITES_PER_MERGE:]) == WRITES_PER_MERGE and live[due[0]] == live[due[-1]]:
+            key = self.history.notes(due[-1]).get("key")
+            self._write(self.read_commits(*due), kind, f"{MERGED}{len(due)}", dict, key=key)
+            live = self.history.live()
 
     def store(self, rows: DataFrame, commit: Commit, counts: Callable[[], dict] = dict, **notes: Any) -> DataFrame:
         """Write the rows of a commit that has begun, finish it and return them as stored."""
@@ -118,10 +159,15 @@ class Table:
     def _write(self, rows: DataFrame, kind: str, label: str, counts: Callable[[], dict], **notes: Any) -> DataFrame:
         return self.store(rows, self.history.begin(kind, label), counts, **notes)
 
+    def _plain_location(self) -> str | None:
+        if self.history.holds_plain_files():
+            return self.location
+        return self._successor if filesystem.exists(self.spark, self._successor) else None
+
     def _read_plain(self, schema: str | None) -> DataFrame:
-        if not self.history.holds_plain_files():
+        if not (location := self._plain_location()):
             raise MissingTableError(f"there is no table at {self.location}")
-        return self._load([self.location], schema)
+        return self._load([*self.earlier, location], schema)
 
     def _load(self, folders: list[str], schema: StructType | str | None) -> DataFrame:
         paths = [filesystem.literal(folder) for folder in folders]
@@ -132,6 +178,8 @@ def _apply_changes(base: DataFrame, changes: DataFrame, key: list[str]) -> DataF
     """Each key's row from the latest upsert that has it, else from the base. Null key values equal each other."""
     commit_number = F.regexp_extract("_metadata.file_path", r"/v([0-9]+)-[^/]*/[^/]*$", 1).cast("bigint")
     newest = changes.withColumn("_commit", commit_number).groupBy(*key)
-    newest = newest.agg(F.max_by(F.struct(*changes.columns), "_commit").alias("_row")).select("_row.*")
+    newest = newest.agg(F.max_by(F.struct(*changes.columns), "_commit").alias("_row"))
+    # The key is taken from the grouping, so that a filter on it reaches the files.
+    newest = newest.select(*(column if column in key else f"_row.{column}" for column in changes.columns))
     untouched = base.join(changes, [base[column].eqNullSafe(changes[column]) for column in key], "left_anti")
     return untouched.unionByName(newest)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from jobmart.schemas import SCHEMAS
-from jobmart.sources.history import Commit, History
+from jobmart.sources.history import FULL, Commit, History
 from jobmart.sources.tables import Table
 from jobmart.sources.workspace import run_folder
 
@@ -19,20 +19,23 @@ class Zone:
     """The tables in a folder or, if it holds releases, in its latest one (or the one given).
 
     A release knows the ``counts`` of its tables' rows, and whether they have been ``cleaned`` already.
+    One that was appended holds only its new rows, and is read together with the releases before it.
     """
 
     def __init__(self, spark: SparkSession, location: str, release: Commit | None = None):
         history = History(spark, location)
-        release = release or history.latest()
+        *earlier, release = history.live(release) or [None]
         notes = history.notes(release) if release else {}
         self.spark = spark
         self.folder = release.folder if release else history.location
+        self.earlier = [commit.folder for commit in earlier]
         self.schemas: dict[str, str] = notes.get("schemas", {})
         self.counts: dict[str, int] = notes.get("counts", {})
         self.cleaned: bool = notes.get("cleaned", False)
 
     def table(self, name: str) -> Table:
-        return Table(self.spark, f"{self.folder}/{name}.parquet", self.schemas.get(name) or SCHEMAS.get(name))
+        *earlier, location = (f"{folder}/{name}.parquet" for folder in (*self.earlier, self.folder))
+        return Table(self.spark, location, self.schemas.get(name) or SCHEMAS.get(name), earlier=earlier)
 
     def read(self, name: str) -> DataFrame:
         return self.table(name).read()
@@ -52,10 +55,12 @@ def output_zone(spark: SparkSession, output: str | None, job: str) -> Zone:
 
 
 @contextmanager
-def new_release(spark: SparkSession, location: str, label: str = "", cleaned: bool = False) -> Iterator[Zone]:
-    """An empty zone that replaces the one at ``location`` if, and only if, the block ends without an error."""
+def new_release(
+    spark: SparkSession, location: str, label: str = "", cleaned: bool = False, kind: str = FULL
+) -> Iterator[Zone]:
+    """An empty zone that replaces or extends the one at ``location`` if, and only if, the block ends without error."""
     history = History(spark, location)
-    commit = history.begin(label=label)
+    commit = history.begin(kind, label)
     release = Zone(spark, commit.folder)
     yield release
     history.finish(commit, schemas=release.schemas, counts=release.counts, cleaned=cleaned)

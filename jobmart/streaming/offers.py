@@ -52,8 +52,9 @@ def stream_offers_current_by_city(
             before = known.selectExpr("id_offre", "ville AS old_ville", "date_ingestion AS old_ingestion")
             arrived = latest_versions(batch, ["id_ville"]).join(before, "id_offre", "left")
             newer = arrived.where("old_ingestion IS NULL OR date_ingestion > old_ingestion")
-            placed.upsert(newer.join(cities, "id_ville", "left").drop("first_ingestion"), ["id_offre"], label)
-        moves = placed.read_commit(placed.history.find(label))
+            moved = newer.join(cities, "id_ville", "left").drop("first_ingestion")
+            placed.upsert(moved.sortWithinPartitions("id_offre"), ["id_offre"], label)
+        moves = placed.read_commits(placed.history.find(label))
         steps = moves.selectExpr("stack(2, ville, 1L, old_ville, if(old_ingestion IS NULL, 0L, -1L))")
         totals = counts.read_or_empty().union(steps).groupBy("ville").agg(F.sum("nb_offres").alias("nb_offres"))
         counts.replace(totals.where("nb_offres > 0"), label)

@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobmart.operators.frames import spread
+from jobmart.operators.increments import concerned
 from jobmart.operators.pages import field_rows, page_kind
 from jobmart.operators.records import RECORD_KEY, pivot_records
 from jobmart.sources.files import html_as_content
 from jobmart.sources.landing_zone import LandingZone, ledger_values, source_path
 from jobmart.sources.workspace import run_folder
 from jobmart.sources.zones import output_zone
-from jobmart.streaming.runner import Pace, append_to, read_stream, run_batches, upsert_into
+from jobmart.streaming.runner import Pace, append_to, read_stream, run_batches
 
 
 def stream_landing_ingest(
@@ -34,6 +35,19 @@ def stream_page_extract(spark: SparkSession, folder: str, output: str | None = N
 
 
 def stream_eav_assemble(spark: SparkSession, folder: str, output: str | None = None, pace: Pace = Pace()) -> DataFrame:
-    """Keep the table ``page_records`` current while each page's attribute rows arrive scattered over time."""
-    records = pivot_records(read_stream(spark, folder, "metadata_descriptives", pace))
-    return upsert_into(records, output_zone(spark, output, "records").table("page_records"), RECORD_KEY, pace)
+    """Keep the table ``page_records`` current while each page's attribute rows arrive scattered over time.
+
+    The stream has no state. Each batch is appended to the table ``page_pieces``, from which the records that it
+    touches are then rebuilt.
+    """
+    pieces, records = map(output_zone(spark, output, "records").table, ("page_pieces", "page_records"))
+
+    def apply(batch: DataFrame, label: str) -> None:
+        if not pieces.history.find(label):
+            pieces.append(batch.sortWithinPartitions("object_id"), label)
+        arrived = pieces.read_commits(pieces.history.find(label))
+        records.upsert(pivot_records(concerned(pieces.read(), arrived, "object_id")), RECORD_KEY, label)
+
+    lines = read_stream(spark, folder, "metadata_descriptives", pace)
+    run_batches(lines, records, apply, pace)
+    return records.read() if records.exists() else pivot_records(spark.createDataFrame([], lines.schema))

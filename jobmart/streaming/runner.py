@@ -35,7 +35,7 @@ def read_stream(spark: SparkSession, folder: str, name: str, pace: Pace) -> Data
     table = Zone(spark, folder).table(name)
     if not filesystem.exists(spark, table.location):
         raise MissingTableError(f"there is no table at {table.location}")
-    if table.history.commits():
+    if table.earlier or table.history.commits():
         raise ValueError(f"{table.location} is kept in versions, but a stream needs a folder of plain files")
     parent, _, leaf = filesystem.literal(table.location).rpartition("/")
     limit = {"maxFilesPerTrigger": pace.files_per_batch} if pace.files_per_batch else {}

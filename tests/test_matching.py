@@ -108,13 +108,15 @@ def test_remapped_facts_differ_only_in_their_company(result, lake):
     assert_rows(result, wanted)
 
 
-def test_remapping_in_place_is_repeatable_and_skips_a_missing_fact(spark, tmp_path):
+@pytest.mark.parametrize("file", ["f_avis.parquet", "f_avis.parquet/part.parquet"])
+def test_remapping_in_place_is_repeatable_and_skips_a_missing_fact(spark, tmp_path, file):
     write_table(
         tmp_path / "d_entreprise.parquet", "d_entreprise", [(1, None, "Vertelune", None), (2, None, "VERTELUNE", "2")]
     )
-    write_table(tmp_path / "f_avis.parquet/part.parquet", "f_avis", [(7, 1, None, "a", "b", "c", 1, utc(2020, 1, 1))])
+    write_table(tmp_path / file, "f_avis", [(7, 1, None, "a", "b", "c", 1, utc(2020, 1, 1))])
 
     assert_rows(matching.facts_company_remap(spark, str(tmp_path), in_place=True), [("f_avis", 7, 1, 2, True)])
+    assert_rows(spark.read.parquet(f"{tmp_path}/f_avis.parquet").select("id_entreprise"), [(2,)])
     assert_rows(matching.facts_company_remap(spark, str(tmp_path), in_place=True), [("f_avis", 7, 2, 2, False)])
 
 

@@ -63,6 +63,11 @@ def test_batch_cuts_and_stops_change_nothing(run_with_stops, awkward_lake, strea
     assert_rows(run_with_stops(stream, SOURCES[stream]), awkward_lake.expected(stream.__name__))
 
 
+def test_assembling_keeps_no_text_in_stream_state(spark, awkward_lake, tmp_path):
+    stream_eav_assemble(spark, awkward_lake.folder, str(tmp_path))
+    assert list(tmp_path.glob("*/_stream/commits")) and not list(tmp_path.glob("*/_stream/state"))
+
+
 @result_of(stream_page_extract)
 def test_extraction(result, lake):
     assert_rows(result, page_rows(lake))

@@ -3,8 +3,7 @@ from types import SimpleNamespace
 import pytest
 
 from jobmart.operators.frames import small_frame
-from jobmart.sources import tables, workspace
-from jobmart.sources.history import FULL
+from jobmart.sources import filesystem, tables, workspace
 from jobmart.sources.tables import MissingTableError, Table
 from jobmart.sources.zones import Zone, new_release
 from tests.support import Stopped, assert_rows, stopping_at
@@ -50,15 +49,38 @@ def test_plain_files_are_carried_into_the_history(table, rows):
     assert_rows(table.read(), [(1, "a"), (2, "b")])
 
 
-def test_upserts_replace_by_key_and_are_folded_in_now_and_then(table, rows, monkeypatch):
-    monkeypatch.setattr(tables, "UPSERTS_BEFORE_REWRITE", 2)
+def test_upserts_replace_by_key_and_are_merged_without_rewriting_the_table(table, rows, monkeypatch):
+    monkeypatch.setattr(tables, "WRITES_PER_MERGE", 2)
     table.append(rows((1, "a"), (None, "no key"), (9, "kept")))
     wanted = {1: "a", None: "no key", 9: "kept"}
     for changes in ({1: "b", 2: "c"}, {None: "changed", 1: None}, {3: "d"}):
         table.upsert(rows(*changes.items()), ["id"])
         wanted |= changes
         assert_rows(table.read(), wanted.items())
-    assert table.history.commits()[-2].kind == FULL
+    assert list(table.history.live().values()) == [0, 2, 1]
+
+
+def test_appends_are_merged_in_tiers_and_a_follower_sees_each_once(spark, table, rows, output, monkeypatch):
+    monkeypatch.setattr(tables, "WRITES_PER_MERGE", 2)
+    for number in range(6):
+        table.append(rows((number, "a")))
+        if number % 3 == 2:
+            followed = Table(spark, output).catch_up(table.history, lambda writes: table.read_commits(*writes))
+    assert list(table.history.live().values()) == [4, 1, 1]
+    assert_rows(table.read(), [(number, "a") for number in range(6)])
+    assert_rows(followed, table.read())
+
+
+@pytest.mark.parametrize(("renames", "label"), [(0, "old"), (1, "old"), (2, "new")])
+def test_a_replacement_in_place_that_stops_leaves_a_whole_table(table, rows, monkeypatch, renames, label):
+    rows((1, "old")).write.parquet(table.location)
+    steps = [filesystem.rename] * renames
+    with monkeypatch.context() as patch, pytest.raises(IndexError):
+        patch.setattr(filesystem, "rename", lambda *arguments: steps.pop()(*arguments))
+        table.replace_in_place(rows((1, "new")))
+    assert_rows(table.read(), [(1, label)])
+    table.replace_in_place(table.read().selectExpr("id + 1 AS id", "label"))
+    assert_rows(table.read(), [(2, label)])
 
 
 def test_a_release_appears_whole_or_not_at_all(spark, rows, output):
