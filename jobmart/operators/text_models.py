@@ -1,7 +1,7 @@
-"""Bag-of-words models on Spark ML. Their vocabulary is bounded, so a model's size does not grow with the data."""
+"""Bag-of-words models on Spark ML. Every word counts, by its hash, so a model's size does not grow with the data."""
 
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
@@ -10,9 +10,7 @@ from pyspark.sql import functions as F
 from jobmart.functions.literals import constant
 from jobmart.sources.workspace import checkpoint
 
-VOCABULARY_SIZE = 1 << 15
-# A word must occur in this many texts to be learned from.
-FEWEST_TEXTS_PER_WORD = 10
+HASH_BUCKETS = 1 << 16
 # One labelled row in this many is held out of training, so that a model's accuracy can be measured.
 HOLD_OUT_EVERY = 5
 
@@ -25,18 +23,14 @@ def data_split(row_id: str, label: str) -> Column:
 
 
 def words_of(*texts: str) -> Column:
-    """The lower-case words of the texts. All rows also share the empty word, so no vocabulary is ever empty."""
+    """The lower-case words of the texts. All rows also share the empty word, so no vector is ever empty."""
     return F.split(F.lower(F.concat_ws(" ", F.lit(""), *texts)), r"[^\p{L}\p{M}]++")
 
 
-def _vectorised(rows: DataFrame, training_size: int) -> DataFrame:
-    """``words`` turned into ``features`` that say whether a word occurs, so that a long text cannot outvote the rest.
-
-    Among a mere handful of training texts, rare words are all there is to learn from, and are kept.
-    """
-    fewest = min(FEWEST_TEXTS_PER_WORD, max(training_size // FEWEST_TEXTS_PER_WORD, 1))
-    counter = CountVectorizer(inputCol="words", outputCol="features", vocabSize=VOCABULARY_SIZE, binary=True)
-    return checkpoint(counter.setMinDF(fewest).fit(rows.where(_TRAINING)).transform(rows).drop("words"))
+def _vectorised(rows: DataFrame) -> DataFrame:
+    """``words`` turned into ``features`` that say whether a word occurs, so that no long text outvotes the rest."""
+    hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=HASH_BUCKETS, binary=True)
+    return checkpoint(hashing.transform(rows).drop("words"))
 
 
 def classify(rows: DataFrame, label: str) -> tuple[DataFrame, Column]:
@@ -45,15 +39,15 @@ def classify(rows: DataFrame, label: str) -> tuple[DataFrame, Column]:
     The model is naive Bayes, learned from the 'train' split in a single aggregation. Labels must come from a small
     dimension. Without training rows there are neither chances nor labels.
     """
-    sizes = dict(rows.where(_TRAINING).groupBy(label).count().collect())
+    vectors, known = _vectorised(rows), rows.drop("words").columns
+    sizes = dict(vectors.where(_TRAINING).groupBy(label).count().collect())
     labels = constant(sorted(sizes), f"array<{rows.schema[label].dataType.simpleString()}>")
-    known = rows.drop("words")
     if not sizes:
-        return known.withColumn("chances", F.lit(None).cast("array<double>")), labels
-    vectors = _vectorised(rows, sum(sizes.values()))
+        return vectors.select(*known, F.lit(None).cast("array<double>").alias("chances")), labels
     training = vectors.where(_TRAINING).withColumn("label", F.array_position(labels, F.col(label)) - 1)
-    model = NaiveBayes(rawPredictionCol="", predictionCol="", smoothing=0.5).fit(training)
-    return model.transform(vectors).select(*known.columns, vector_to_array("probability").alias("chances")), labels
+    # Most buckets are empty, so the usual smoothing would outweigh all that is known of a small class.
+    model = NaiveBayes(rawPredictionCol="", predictionCol="", smoothing=0.02).fit(training)
+    return model.transform(vectors).select(*known, vector_to_array("probability").alias("chances")), labels
 
 
 def regress(rows: DataFrame, target: str, iterations: int = 15) -> DataFrame:
@@ -61,11 +55,10 @@ def regress(rows: DataFrame, target: str, iterations: int = 15) -> DataFrame:
 
     It stays within the range of the training targets, and is null if there are none.
     """
-    size, lowest, highest = rows.where(_TRAINING).agg(F.count("*"), F.min(target), F.max(target)).first()
-    known = rows.drop("words")
+    vectors, known = _vectorised(rows), rows.drop("words").columns
+    lowest, highest = vectors.where(_TRAINING).agg(F.min(target), F.max(target)).first()
     if lowest == highest:
-        return known.withColumn("predicted", F.lit(lowest).cast("double"))
-    vectors = _vectorised(rows, size)
+        return vectors.select(*known, F.lit(lowest).cast("double").alias("predicted"))
     ridge = LinearRegression(labelCol=target, solver="l-bfgs", regParam=0.05, maxIter=iterations, tol=1e-4)
     predicted = F.greatest(F.lit(lowest), F.least(F.lit(highest), "prediction")).alias("predicted")
-    return ridge.fit(vectors.where(_TRAINING)).transform(vectors).select(*known.columns, predicted)
+    return ridge.fit(vectors.where(_TRAINING)).transform(vectors).select(*known, predicted)

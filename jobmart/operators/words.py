@@ -1,6 +1,6 @@
 """The words of the pros and cons, as the word clouds count them."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,8 +19,8 @@ FILLER_PHRASES = ("il y a", "l'")
 # Words that say nothing in a review, on top of the stop word table.
 EXTRA_STOP_WORDS = ("telques", "telque", "assez", "être", "chez")
 
-# A stop word list up to this long becomes part of the plan; a longer one is joined.
-INLINE_STOP_WORDS = 5000
+# Stop words become part of the plan. A language has a few hundred, so a table this long is something else.
+MOST_STOP_WORDS = 50_000
 
 
 def cloud_words(cleaned: str) -> Column:
@@ -42,27 +42,19 @@ def unwanted_words(stop_words: DataFrame) -> DataFrame:
     return stop_words.select("mot").dropna().union(extra)
 
 
-def reduce_opinions(reviews: DataFrame, stop_words: DataFrame, inline_limit: int = INLINE_STOP_WORDS) -> DataFrame:
-    """Cleaned reviews with pros and cons reduced to their telling words, in order. The other columns are kept."""
-    unwanted = unwanted_words(stop_words)
-    listed = unwanted.coalesce(1).take(inline_limit + 1)
-    if len(listed) > inline_limit:
-        return _reduce_by_join(reviews, unwanted)
-    literals = [F.lit(row.mot) for row in listed]
-    kept = {column: F.filter(cloud_words(column), lambda word: ~word.isin(literals)) for column in OPINIONS}
-    return reviews.withColumns({column: F.array_join(words, " ") for column, words in kept.items()})
-
+def is_telling(stop_words: DataFrame) -> Callable[[Column], Column]:
+    """A test that a word is not among the ``unwanted_words``, for filtering arrays in place."""
+    listed = unwanted_words(stop_words).coalesce(1).take(MOST_STOP_WORDS + 1)
+    if len(listed) > MOST_STOP_WORDS:
+        raise ValueError(f"a list of stop words may have at most {MOST_STOP_WORDS} rows")
+    literals = [F.lit(word) for word in sorted({row.mot for row in listed})]
+    return lambda word: ~word.isin(literals)
 
-def _reduce_by_join(reviews: DataFrame, unwanted: DataFrame) -> DataFrame:
-    texts = reviews.select("id_avis", *OPINIONS).distinct().unpivot("id_avis", OPINIONS, "colonne", "texte")
-    words = texts.select("id_avis", "colonne", F.posexplode(cloud_words("texte")).alias("index", "mot"))
 
-    def rejoined(column: str) -> Column:
-        own = F.collect_list(F.when(F.col("colonne") == column, F.struct("index", "mot")))
-        return F.array_join(F.sort_array(own)["mot"], " ").alias(column)
-
-    reduced = words.join(unwanted, "mot", "left_anti").groupBy("id_avis").agg(*map(rejoined, OPINIONS))
-    return reviews.drop(*OPINIONS).join(reduced, "id_avis", "left").fillna("", OPINIONS).select(reviews.columns)
+def reduce_opinions(reviews: DataFrame, stop_words: DataFrame) -> DataFrame:
+    """Cleaned reviews with pros and cons reduced to their telling words, in order. The other columns are kept."""
+    telling = is_telling(stop_words)
+    return reviews.withColumns({name: F.array_join(F.filter(cloud_words(name), telling), " ") for name in OPINIONS})
 
 
 def commonest_words(words: DataFrame, group: Sequence[str], limit: int = CLOUD_SIZE) -> DataFrame:

@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobmart.operators.distinct_counts import fan_out
-from jobmart.operators.numbering import top_per_group
-from jobmart.operators.words import CLOUD_SIZE, OPINIONS
+from jobmart.operators.words import CLOUD_SIZE, commonest_words
 from jobmart.plans.model import Star
-from jobmart.sources.workspace import checkpoint
+from jobmart.sources.workspace import stage
 from jobmart.sources.zones import output_zone
 
 # A theta sketch keeps the 2^13 smallest hashes: exact up to that many values, with 1.1 % standard error beyond.
@@ -40,19 +39,20 @@ def roll_up_sketches(summaries: DataFrame) -> DataFrame:
 
 
 def approx_top_words(spark: SparkSession, folder: str, limit: int = CLOUD_SIZE) -> DataFrame:
-    """Estimate the word clouds in fixed memory, without ever counting or shuffling the whole vocabulary."""
-    words = Star(spark, folder).opinion_words()
+    """Find the word clouds in fixed memory, without ever counting or shuffling the whole vocabulary.
+
+    A first pass nominates a bounded number of words, and a second counts just those. So the counts are true, and
+    only the choice among words of nearly equal frequency is approximate.
+    """
+    star = Star(spark, folder)
+    words = star.words_of(stage(star.opinions(star.reviews)))
     # The tasks' sketches are merged in two steps, so that no single task has to merge them all.
     sketches = words.withColumn("share", F.spark_partition_id() % 256).groupBy("colonne", "share")
     sketches = sketches.agg(F.expr(f"approx_top_k_accumulate(mot, {TRACKED_WORDS}) AS sketch"))
     merged = sketches.groupBy("colonne").agg(F.expr(f"approx_top_k_combine(sketch, {TRACKED_WORDS}) AS sketch"))
-    found = merged.select("colonne", F.inline(F.expr(f"approx_top_k_estimate(sketch, {limit:d})")))
-    found = checkpoint(found.toDF("colonne", "mot", "approx_n"))
-    if found.count() == limit * len(OPINIONS):
-        return found
-
-    # A sketch reports only words that stand out from its error. All others are equally rare, and any may fill up.
-    others = words.groupBy("colonne", F.pmod(F.hash("mot"), F.lit(TRACKED_WORDS))).agg(F.min("mot").alias("mot"))
-    filled = found.union(others.select("colonne", "mot", F.lit(1))).groupBy("colonne", "mot")
-    best = filled.agg(F.max("approx_n").alias("approx_n"))
-    return top_per_group(best, ["colonne"], [F.desc("approx_n"), "mot"], limit).drop("position")
+    frequent = merged.selectExpr("colonne", f"explode(approx_top_k_estimate(sketch, {limit:d}).item) AS mot")
+    # A sketch names only words that stand out from its error. One word per hash bucket stands for all the others.
+    others = words.groupBy("colonne", F.pmod(F.hash("mot"), F.lit(20 * limit))).agg(F.min("mot").alias("mot"))
+    nominees = F.broadcast(frequent.union(others.select("colonne", "mot")))
+    counted = commonest_words(words.join(nominees, ["colonne", "mot"], "left_semi"), ["colonne"], limit)
+    return counted.select("colonne", "mot", F.col("n").alias("approx_n"))

@@ -117,7 +117,10 @@ class Star:
 
     def opinion_words(self, reviews: DataFrame | None = None, keep: Sequence[str] = ()) -> DataFrame:
         """One row for each ``mot`` that the word clouds count in the ``opinions`` of all or some reviews."""
-        texts = self.opinions(self.reviews if reviews is None else reviews, keep)
+        return self.words_of(self.opinions(self.reviews if reviews is None else reviews, keep), keep)
+
+    def words_of(self, texts: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+        """``opinion_words`` for ``opinions`` that are at hand already."""
         if self.zone.cleaned:
             return texts.select(*keep, "colonne", F.explode(split_words("texte")).alias("mot")).where("mot != ''")
         words = texts.select(*keep, "colonne", F.explode(cloud_words("texte")).alias("mot"))

@@ -12,7 +12,7 @@ from jobmart.operators.cleaning import REVIEW_TEXTS, has_content
 from jobmart.operators.increments import latest_versions
 from jobmart.operators.text_models import classify, data_split, regress, words_of
 from jobmart.plans.model import Star
-from jobmart.sources.workspace import checkpoint
+from jobmart.sources.workspace import stage
 
 
 def offer_level_predict(spark: SparkSession, folder: str) -> DataFrame:
@@ -25,7 +25,7 @@ def offer_level_predict(spark: SparkSession, folder: str) -> DataFrame:
         "type_poste",
         words_of("libelle_emploi", "contenu").alias("words"),
     )
-    classified, levels = classify(checkpoint(examples), "type_poste")
+    classified, levels = classify(examples, "type_poste")
     likeliest = F.array_position("chances", F.array_max("chances")).cast("int")
     return classified.withColumn("predicted", F.get(levels, likeliest - 1)).drop("chances")
 
@@ -37,7 +37,7 @@ def review_note_predict(spark: SparkSession, folder: str) -> DataFrame:
     examples = reviews.join(star.notes, "id_note", "left").select(
         "id_avis", data_split("id_avis", "note").alias("split"), "note", words_of(*REVIEW_TEXTS).alias("words")
     )
-    return regress(checkpoint(examples), "note")
+    return regress(examples, "note")
 
 
 def company_sector_predict(spark: SparkSession, folder: str) -> DataFrame:
@@ -47,17 +47,13 @@ def company_sector_predict(spark: SparkSession, folder: str) -> DataFrame:
     """
     star = Star(spark, folder)
     real_sectors = star.sectors.select("id_secteur", F.nullif("id_secteur", F.lit(DEFAULT_SECTOR_ID)).alias("known"))
-    # The labels are attached first, so that the texts end up spread by offer and not by company.
-    labelled = star.offers.join(star.companies.withColumn("listed", F.lit(True)), "id_entreprise", "left")
-    labelled = labelled.join(real_sectors, "id_secteur", "left")
     company = ["id_entreprise", "split", "id_secteur"]
-    offers = (
-        latest_versions(labelled, ["id_entreprise", "listed", "known", "contenu"])
-        .where("listed")
-        .select("id_entreprise", data_split("id_entreprise", "known"), "known", words_of("contenu"))
-        .toDF(*company, "words")
-    )
-    classified, sectors = classify(checkpoint(offers), "id_secteur")
+    labels = star.companies.join(real_sectors, "id_secteur", "left")
+    labels = stage(labels.select("id_entreprise", data_split("id_entreprise", "known"), "known").toDF(*company))
+    # Only ids pass through the join on the company, so the texts are never spread by anything but their offer.
+    labelled = latest_versions(star.offers, ["id_entreprise"]).join(labels, "id_entreprise")
+    offers = latest_versions(star.offers, ["contenu"]).join(labelled, "id_offre")
+    classified, sectors = classify(offers.select(*company, words_of("contenu").alias("words")), "id_secteur")
     votes = classified.select(*company, F.posexplode_outer("chances").alias("index", "chance"))
     totals = votes.groupBy(*company, "index").agg(F.sum("chance").alias("votes"))
     return totals.groupBy(company).agg(F.get(sectors, F.max(F.struct("votes", "index"))["index"]).alias("predicted"))

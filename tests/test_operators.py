@@ -4,13 +4,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from jobmart.functions.numbers import percent_text
-from jobmart.operators.cleaning import clean_reviews
 from jobmart.operators.components import connected_components
 from jobmart.operators.frames import concurrently, small_frame
 from jobmart.operators.joins import tiled_join
 from jobmart.operators.numbering import number_rows, rank_few, rank_many
-from jobmart.operators.words import reduce_opinions
-from jobmart.sources.zones import Zone
+from jobmart.operators.words import MOST_STOP_WORDS, is_telling
 from tests.brute_force.matching import components
 from tests.support import assert_rows
 
@@ -60,10 +58,9 @@ def test_a_crowded_key_is_joined_in_many_tasks(spark, many_partitions):
     assert largest_task < len(wanted) / 2
 
 
-def test_a_long_stop_word_list_is_joined_with_the_same_result(spark, awkward_lake):
-    zone = Zone(spark, awkward_lake.folder)
-    reviews, stop_words = clean_reviews(zone.read("f_avis")), zone.read("stop_words")
-    assert_rows(reduce_opinions(reviews, stop_words, inline_limit=2), reduce_opinions(reviews, stop_words))
+def test_a_table_too_long_to_be_stop_words_is_refused(spark):
+    with pytest.raises(ValueError, match="stop words"):
+        is_telling(spark.range(MOST_STOP_WORDS + 1).selectExpr("string(id) AS mot"))
 
 
 def test_percentages_round_exact_halves_away_from_zero(spark):

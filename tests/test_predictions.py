@@ -84,6 +84,14 @@ def test_held_out_sectors_are_found_and_influence_no_prediction(spark, tmp_path)
     assert {row[0]: row.predicted for row in honest} == {row[0]: row.predicted for row in altered}
 
 
+def test_a_word_from_a_single_training_text_decides(spark, tmp_path):
+    offers = [(n, 1, 1, n % 2, "poste", None, None, LOADED) for n in range(1, 400)]
+    rare = {401: (0, "vigneron"), 402: (1, "luthier"), 403: (None, "vigneron"), 404: (None, "luthier")}
+    offers += [(n, 1, 1, level, "poste", word, None, LOADED) for n, (level, word) in rare.items()]
+    predicted = offer_level_predict(spark, Lake.of(tmp_path, f_offres=offers, d_type_poste=enumerate("ab")).folder)
+    assert_rows(predicted.where("split = 'unlabelled'").select("id_offre", "predicted"), [(403, "a"), (404, "b")])
+
+
 @pytest.mark.parametrize(("row_id", "wanted"), [(5, [None, None, None]), (1, ["Manager", 4.0, 1])])
 def test_with_no_training_row_or_a_single_one_without_text(spark, tmp_path, row_id, wanted):
     lake = Lake.of(
