@@ -1,24 +1,22 @@
 """CSV hand-offs, in and out. Readers take a folder of the files themselves, or one with the table ``csv_files``."""
 
 from collections.abc import Sequence
-from datetime import UTC, datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobmart.functions.dates import format_french_day
 from jobmart.operators.facts import OFFER_COLUMNS, REVIEW_COLUMNS
-from jobmart.operators.frames import concurrently, small_frame, union_all
+from jobmart.operators.frames import concurrently, union_all
 from jobmart.operators.numbering import number_rows
 from jobmart.plans.model import Star
-from jobmart.schemas import SCHEMAS, STAR_KEYS, column_types
+from jobmart.schemas import column_types
 from jobmart.sources import handoff
-from jobmart.sources.csv_tables import CSV, find_csv_table, read_csv_table
 from jobmart.sources.exports import METADATA_HEADER, export_lines, fact_line, metadata_record
-from jobmart.sources.files import read_files, read_lines
-from jobmart.sources.tables import MissingTableError, Table
-from jobmart.sources.workspace import checkpoint, run_folder
+from jobmart.sources.files import handed_over, read_lines
+from jobmart.sources.tables import MissingTableError
+from jobmart.sources.workspace import checkpoint, run_folder, stage
 from jobmart.sources.zones import Zone, new_release, output_zone
 
 
@@ -34,8 +32,12 @@ def eav_csv_import(
 
     Escapes are undone, so a value that spans lines or holds semicolons arrives whole. The release in ``output``
     has ``metadata_descriptives``, which is returned, and the ``rejected_records`` that are no metadata.
+    Of several exports the latest is read. Without any file the job fails and changes nothing.
     """
-    records = checkpoint(handoff.metadata_records(read_files(spark, folder, file_name)))
+    files = handed_over(spark, folder, file_name)
+    if files.is_empty():
+        raise MissingTableError(f"there is no file {file_name} at {folder}")
+    records = checkpoint(handoff.metadata_records(files.records(handoff.ESCAPED)))
     accepted = number_rows(records.where("well_formed").drop("record"), ["file_path", "record_no"], "line_no")
     with new_release(spark, output or run_folder(spark, "curated")) as curated:
         curated.add("rejected_records", records.where("NOT well_formed").select("file_path", "record_no", "record"))
@@ -52,6 +54,10 @@ def note_csv_load(spark: SparkSession, folder: str, file_name: str = "d_note.csv
     return handoff.note_rows(read_lines(spark, folder, file_name))
 
 
+def _quoted_records(spark: SparkSession, folder: str, file_name: str) -> DataFrame:
+    return checkpoint(handed_over(spark, folder, file_name).records(handoff.QUOTED).hint("rebalance"))
+
+
 def reviews_csv_read(
     spark: SparkSession, folder: str, output: str | None = None, file_name: str = "F_avis.csv"
 ) -> DataFrame:
@@ -59,8 +65,9 @@ def reviews_csv_read(
 
     The table ``review_file_problems`` in ``output`` lists the files without a content column or with skipped records.
     """
-    files = handoff.review_files(read_files(spark, folder, file_name))
-    records = checkpoint(handoff.review_records(files))
+    texts = _quoted_records(spark, folder, file_name)
+    files = stage(handoff.review_files(texts))
+    records = checkpoint(handoff.review_records(texts, files))
     findings = union_all([files.select("file_path", "content_column"), records.select("file_path", "overlong")])
     by_file = findings.groupBy("file_path").agg(
         (F.count("content_column") == 0).alias("lacks_content"), F.count_if("overlong").alias("n_skipped")
@@ -77,10 +84,11 @@ def city_csv_read(
 
     The table ``rejected_city_files`` in ``output`` lists the files whose shape allows no reading.
     """
-    files = handoff.city_files(read_files(spark, folder, file_name))
+    texts = _quoted_records(spark, folder, file_name)
+    files = stage(handoff.city_files(texts))
     rejected = files.where("rejected").select("file_path", "header")
     output_zone(spark, output, "handoff").table("rejected_city_files").replace(rejected)
-    return handoff.city_records(files)
+    return handoff.city_records(texts, files)
 
 
 def eav_csv_export(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -104,43 +112,3 @@ def facts_csv_export(spark: SparkSession, folder: str, output: str | None = None
 
     exports = [partial(export, "f_offres", offers, OFFER_COLUMNS), partial(export, "f_avis", reviews, REVIEW_COLUMNS)]
     return union_all(concurrently(spark, *exports))
-
-
-def star_csv_export(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Export the seven tables of a star, as they are, as quoted CSV. Returns how many rows each export has."""
-    star, root = Zone(spark, folder), output or run_folder(spark, "export")
-
-    def export(name: str) -> tuple[str, int]:
-        written = Observation()
-        rows = star.read(name).observe(written, F.count("*").alias("rows_written"))
-        Table(spark, f"{root}/{name}.csv", file_format=CSV).replace(rows, counts=lambda: written.get)
-        return name, written.get["rows_written"]
-
-    sizes = concurrently(spark, *(partial(export, name) for name in STAR_KEYS))
-    return small_frame(spark, sizes, "table_name string, rows_written bigint")
-
-
-def star_csv_import(
-    spark: SparkSession, folder: str, output: str | None = None, missing: Sequence[str] = ()
-) -> DataFrame:
-    """Load a raw star kept as ``<table>.csv`` files into a release. Returns the rows written and skipped per table.
-
-    Texts among ``missing`` become null, records with too many fields are skipped, and an absent table is empty.
-    """
-    now, locations = datetime.now(UTC), {name: find_csv_table(spark, folder, name) for name in STAR_KEYS}
-    if not any(locations.values()):
-        raise MissingTableError(f"there is no CSV table of a star at {folder}")
-
-    def load(release: Zone, name: str) -> tuple[str, int, int]:
-        location = locations[name]
-        if location is None:
-            release.add(name, small_frame(spark, [], SCHEMAS[name]))
-            return name, 0, 0
-        seen = Observation()
-        rows = read_csv_table(spark, location, name, missing, now).observe(seen, F.count_if("overlong").alias("n"))
-        release.add(name, rows.where("NOT overlong").drop("overlong"))
-        return name, release.counts[name], seen.get["n"]
-
-    with new_release(spark, output or run_folder(spark, "star")) as star:
-        sizes = concurrently(spark, *(partial(load, star, name) for name in STAR_KEYS))
-    return small_frame(spark, sizes, "table_name string, rows_written bigint, rows_skipped bigint")

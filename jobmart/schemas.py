@@ -20,6 +20,28 @@ SCHEMAS = {
     "d_note": "id_note bigint, note double",
     "stop_words": "mot string",
 }
+SCHEMAS |= {
+    "f_avis_libres": SCHEMAS["f_avis"],
+    "new_companies": f"{SCHEMAS['d_entreprise']}, lot bigint",
+    "star_csv_files": SCHEMAS["csv_files"],
+}
+
+# The cleaned star as reporting tools get it.
+PUBLISHED_SCHEMAS = {name: SCHEMAS[name] for name in ("d_secteur", "d_type_poste", "d_note")} | {
+    "f_offres": (
+        "id_offre bigint, id_entreprise bigint, id_ville bigint, id_type_poste bigint, "
+        "libelle_emploi string, contenu string, date_posted date"
+    ),
+    "f_avis": (
+        "id_avis bigint, id_note bigint, date_publication date, contenu_avis string, "
+        "inconvenient string, avantage string, id_entreprise bigint"
+    ),
+    "d_entreprise": (
+        "id_entreprise bigint, id_secteur bigint, nom_entreprise string, taille string, categorie string, "
+        "siege_social string, pays string"
+    ),
+    "d_ville": "id_ville bigint, ville string, pays string",
+}
 
 # The tables of the star, each with the column that holds its own id.
 DIMENSION_KEYS = {
@@ -45,9 +67,9 @@ def column_names(schema: str) -> list[str]:
     return [column.split()[0] for column in schema.split(",")]
 
 
-def column_types(table: str) -> dict[str, str]:
+def column_types(table: str, schemas: dict[str, str] = SCHEMAS) -> dict[str, str]:
     """The declared columns of a table, in order, with their types."""
-    return dict(column.split() for column in SCHEMAS[table].split(","))
+    return dict(column.split() for column in schemas[table].split(","))
 
 
 def foreign_keys(table: str) -> list[str]:

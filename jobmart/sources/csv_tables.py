@@ -1,16 +1,22 @@
-"""Whole tables as ordinary quoted CSV, for exchanging a star with spreadsheets and data frame tools."""
+"""Whole tables as quoted CSV, for exchanging a star with spreadsheets, data frame and reporting tools."""
 
-from collections.abc import Sequence
-from datetime import datetime
+from collections.abc import Callable, Mapping, Sequence
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobmart.functions.numbers import cast_match, parse_score
-from jobmart.schemas import column_types
-from jobmart.sources import filesystem
+from jobmart.functions.dates import parse_french_day
+from jobmart.functions.numbers import cast_match, parse_id, parse_score
+from jobmart.functions.text import trim
+from jobmart.sources import handoff
+from jobmart.sources.files import Dialect, Files, PackedFiles, files_at, find_entry
 from jobmart.sources.history import History
 from jobmart.sources.tables import FileFormat
+from jobmart.sources.workspace import stage
+from jobmart.sources.zones import Zone
+
+Converter = Callable[[Column], Column]
 
 # Null is written as nothing and the empty string as "", so the two stay apart.
 CSV = FileFormat(
@@ -23,46 +29,70 @@ CSV = FileFormat(
         "ignoreTrailingWhiteSpace": False,
         "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
         "timeZone": "UTC",
-        # Files with quoted line breaks cannot be read in splits, so none may grow large.
+        # Most tools cannot read files with quoted line breaks in splits, so none may grow large.
         "maxRecordsPerFile": 1_000_000,
     },
 )
 
-_CONVERTERS = {
-    # Data frame tools write an id as 7.0 as soon as its column has a gap.
-    "bigint": lambda text: cast_match(text, r"(?U)^\s*+(-?[0-9]++)(?:\.0)?\s*+\z", "bigint"),
-    "double": lambda text: F.coalesce(parse_score(text), text.try_cast("double")),
-    "timestamp": lambda text: text.try_cast("timestamp"),
-    "string": lambda text: text,
-}
+# How a published star writes the values of each type.
+PUBLISHED_CONVERTERS = {"bigint": parse_id, "date": parse_french_day, "double": handoff.parse_note, "string": F.lit}
 
 
-def find_csv_table(spark: SparkSession, folder: str, name: str) -> str | None:
-    """The file or folder ``<name>.csv``, in any case, or the latest export there."""
-    for entry in filesystem.entry_names(spark, folder):
-        if entry.lower() == f"{name}.csv":
-            export = History(spark, f"{folder}/{entry}").latest()
-            return export.folder if export else f"{folder}/{entry}"
-    return None
+def lenient_converter(data_type: str) -> Converter:
+    """Reads a type in the ways that other tools write it."""
+    if data_type == "bigint":
+        # Data frame tools write an id as 7.0 as soon as its column has a gap.
+        return lambda text: cast_match(text, r"(?U)^\s*+(-?[0-9]++)(?:\.0)?\s*+\z", "bigint")
+    if data_type == "double":
+        return lambda text: F.coalesce(parse_score(text), text.try_cast("double"))
+    return lambda text: text.try_cast(data_type)
 
 
-def read_csv_table(spark: SparkSession, location: str, name: str, missing: Sequence[str], now: datetime) -> DataFrame:
-    """CSV files in the declared schema of the table ``name``, plus whether each record is ``overlong``.
+def table_files(spark: SparkSession, folder: str, zone: str, name: str) -> Files:
+    """The CSV files of one table of a star: ``<zone>/<name>/*.csv``, packed in ``star_csv_files`` or below the folder.
 
-    Columns are found by their trimmed header. One that is absent, a value among ``missing`` and a value that does
-    not convert are all null, except that rows without a load time get ``now``.
+    In a folder, the level of the zone may be missing, and a table may also be the file or export ``<name>.csv``.
     """
-    path = filesystem.literal(location)
-    # Spark reads a quoted empty string as null too, unless null is given some other spelling.
-    options = {**CSV.options, "nullValue": "\0"}
-    header = [column.strip() for column in spark.read.options(**options).csv(path).columns]
-    places = [f"_{place}" for place in range(len(header) + 1)]
-    texts = spark.read.options(**options).schema(", ".join(f"{place} string" for place in places)).csv(path)
-
-    def value(column: str, data_type: str) -> Column:
-        text = F.col(places[header.index(column)]) if column in header else F.lit(None).cast("string")
-        converted = _CONVERTERS[data_type](F.when(~text.isin(*missing), text))
-        return (F.coalesce(converted, F.lit(now)) if data_type == "timestamp" else converted).alias(column)
-
-    columns = [value(column, data_type) for column, data_type in column_types(name).items()]
-    return texts.select(*columns, F.isnotnull(places[-1]).alias("overlong"))
+    packed, parent = Zone(spark, folder).table("star_csv_files"), find_entry(spark, folder, zone) or folder
+    if not packed.exists() and (found := find_entry(spark, parent, name) or find_entry(spark, parent, f"{name}.csv")):
+        return files_at(spark, folder, found)
+    path = F.col("file_path")
+    return PackedFiles(packed.read_or_empty().where(path.startswith(f"{zone}/{name}/") & path.endswith(".csv")))
+
+
+def export_notes(spark: SparkSession, folder: str, name: str) -> dict[str, Any]:
+    """What the lake noted when it exported the table to this folder, if it did: its schema and if it was cleaned."""
+    history = History(spark, f"{folder}/{name}.csv")
+    return history.notes(export) if (export := history.latest()) else {}
+
+
+class CsvTable:
+    """The records of some files, each read by its own trimmed header. ``headers`` has a row per file."""
+
+    def __init__(self, files: Files, dialect: Dialect):
+        self._records = stage(files.records(dialect).hint("rebalance"))
+        self.headers = stage(handoff.headers_of(self._records).withColumn("header", F.transform("header", trim)))
+
+    def other_columns(self, columns: Sequence[str]) -> DataFrame:
+        """``file_path`` and ``column_name`` for each name in a header that is not among ``columns``."""
+        others = F.array_except("header", F.lit(columns))
+        return self.headers.select("file_path", F.explode(others).alias("column_name"))
+
+    def typed(self, converters: Mapping[str, Converter], missing: Sequence[str]) -> DataFrame:
+        """Each record's ``file_path``, ``record_no`` and converted columns, and whether it is ``overlong``.
+
+        A column that the file or record lacks, a text among ``missing`` and a text that does not convert are all
+        null. The last kind is kept in ``failures``, a map from the column's name to the text.
+        """
+        texts = handoff.record_values(self._records, self.headers, handoff.places(converters), padded=False)
+        texts = texts.withColumns({f"_{name}": F.when(~F.col(name).isin(*missing), F.col(name)) for name in converters})
+        rows = texts.withColumns({name: convert(F.col(f"_{name}")) for name, convert in converters.items()})
+        failed = F.array(*(F.when(F.isnull(name), F.col(f"_{name}")) for name in converters))
+        failures = F.map_filter(F.map_from_arrays(F.lit(list(converters)), failed), lambda _, text: text.isNotNull())
+        return stage(rows.select("file_path", "record_no", *converters, "overlong", failures.alias("failures")))
+
+
+def failed_values(name: str, typed: DataFrame) -> DataFrame:
+    """One row for each text of a table that did not convert."""
+    failure = F.explode("failures").alias("column_name", "value")
+    return typed.select(F.lit(name).alias("table_name"), "file_path", "record_no", failure)

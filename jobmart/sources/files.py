@@ -1,73 +1,187 @@
 """Files as rows, whether they lie in a folder or are packed into a table of paths and contents."""
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
+from collections.abc import Callable, Iterator
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from jobmart.functions.paths import base_name
 from jobmart.functions.text import decode_utf8
-from jobmart.operators.frames import small_frame
+from jobmart.operators.frames import small_frame, union_all
 from jobmart.operators.numbering import index_in_partition
 from jobmart.sources import filesystem
+from jobmart.sources.history import FOLDER_NAME, History
 from jobmart.sources.tables import MissingTableError
-from jobmart.sources.workspace import checkpoint
+from jobmart.sources.workspace import checkpoint, stage
 from jobmart.sources.zones import Zone
 
+# Files in a folder are cut into records this many lines at a time.
+LINES_PER_CHUNK = 2000
 
-def _folder_reader(spark: SparkSession, name_pattern: str) -> DataFrameReader:
-    return spark.read.options(pathGlobFilter=name_pattern, recursiveFileLookup=True)
+_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}".encode()
+_HIDDEN_BYTES_PER_BATCH = 32 << 20
 
 
-def _below(spark: SparkSession, folder: str, path: Column) -> Column:
-    """A path relative to the folder. Spark reports paths percent-encoded, but with plus signs as they are."""
-    decoded = F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
-    depth = len([segment for segment in filesystem.qualified(spark, folder).split("/") if segment])
-    return F.regexp_replace(decoded, rf"^(?:[^/]+/+){{{depth}}}", "")
+class Dialect(NamedTuple):
+    """How a text falls into records. ``opener`` leaves the ``record`` pattern as a record that goes on leaves it."""
 
+    record: str
+    opener: str = "x"
+    decode: Callable[[str], Column] = decode_utf8
 
-def read_files(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """``file_path`` and ``file_bytes`` of the hand-off files with this name.
+    def cut(self, text: Column) -> Column:
+        return F.regexp_extract_all(text, F.lit(self.record), 0)
 
-    They come from the table ``csv_files`` if the folder has it, else from the files at any depth below the folder.
-    A missing folder has none.
-    """
-    packed = Zone(spark, folder).table("csv_files")
-    if packed.exists() or not filesystem.exists(spark, folder):
-        return packed.read_or_empty().where(F.col("file_path").endswith(f"/{name}"))
-    files = _folder_reader(spark, name).load(filesystem.literal(folder), "binaryFile")
-    return files.select(_below(spark, folder, F.col("_metadata.file_path")), "content").toDF("file_path", "file_bytes")
 
+class PackedFiles(NamedTuple):
+    """Files that are the rows (``file_path``, ``file_bytes``) of a table, and so are small enough to be one value."""
 
-def read_lines(spark: SparkSession, folder: str, name: str, lone_cr_ends_line: bool = False) -> DataFrame:
-    """The non-empty lines of ``read_files`` after the header: ``file_path``, ``line_no`` from 1 and the ``line``'s
-    bytes. Packed files have their lines dealt out evenly; files in a folder are read in splits, at any size."""
-    if Zone(spark, folder).table("csv_files").exists() or not filesystem.exists(spark, folder):
+    files: DataFrame
+
+    def is_empty(self) -> bool:
+        return self.files.isEmpty()
+
+    def lines(self, lone_cr_ends_line: bool = False) -> DataFrame:
+        """``file_path``, ``line_no`` from 1 and the ``line``'s bytes, dealt out evenly."""
         # Latin-1 maps bytes to characters one to one, so the lines can be cut before their encoding is known.
         pieces = F.split(F.decode("file_bytes", "ISO-8859-1"), r"\r\n?|\n" if lone_cr_ends_line else r"\r?\n")
-        lines = read_files(spark, folder, name).select("file_path", F.posexplode(pieces).alias("index", "line"))
+        lines = self.files.select("file_path", F.posexplode(pieces).alias("index", "line"))
         lines = lines.selectExpr("file_path", "index + 1L AS line_no", "encode(line, 'ISO-8859-1') AS line")
-        lines = lines.hint("rebalance")
-    else:
-        lines = _lines_in_splits(spark, folder, name, lone_cr_ends_line)
-    return lines.where("line_no > 1 AND length(line) > 0")
-
-
-def _lines_in_splits(spark: SparkSession, folder: str, name: str, lone_cr_ends_line: bool) -> DataFrame:
-    """A line's number is its place in its split plus the number of lines in the file's earlier splits."""
-    text = _folder_reader(spark, name).text(filesystem.literal(folder), lineSep=None if lone_cr_ends_line else "\n")
-    line = F.col("value").cast("binary")
-    without_cr = F.when(F.endswith(line, F.lit(b"\r")), F.substring(line, 1, F.length(line) - 1)).otherwise(line)
-    lines = checkpoint(
-        text.select(
-            _below(spark, folder, F.col("_metadata.file_path")).alias("file_path"),
+        return lines.hint("rebalance")
+
+    def records(self, dialect: Dialect) -> DataFrame:
+        """``file_path``, ``record_no`` from 0 and the ``record``'s text."""
+        start = F.when(F.startswith("file_bytes", F.lit(_BYTE_ORDER_MARK)), len(_BYTE_ORDER_MARK) + 1).otherwise(1)
+        files = self.files.withColumn("file_bytes", F.substr("file_bytes", start))
+        records = files.select("file_path", F.posexplode(dialect.cut(dialect.decode("file_bytes"))))
+        return records.selectExpr("file_path", "bigint(pos) AS record_no", "col AS record")
+
+
+class FolderFiles(NamedTuple):
+    """The files at any depth below ``location`` whose names match a pattern. They are read in splits, at any size.
+
+    The methods are those of ``PackedFiles``, and paths are given relative to ``root``.
+    """
+
+    spark: SparkSession
+    root: str
+    location: str
+    pattern: str
+
+    def is_empty(self) -> bool:
+        return self._lines_in_splits("\n").isEmpty()
+
+    def lines(self, lone_cr_ends_line: bool = False) -> DataFrame:
+        """A line's number is its place in its split plus the number of lines in the file's earlier splits."""
+        line = F.col("line")
+        without_cr = F.when(F.endswith(line, F.lit(b"\r")), F.substring(line, 1, F.length(line) - 1)).otherwise(line)
+        lines = checkpoint(self._lines_in_splits(None if lone_cr_ends_line else "\n").withColumn("line", without_cr))
+        splits = lines.groupBy("file_path", "split").agg(F.count("*").alias("size"), F.max("index").alias("last"))
+        lines_so_far = F.sum("size").over(Window.partitionBy("file_path").orderBy("split"))
+        shifts = splits.select("file_path", "split", (lines_so_far - F.col("last")).alias("shift"))
+        return lines.join(shifts, ["file_path", "split"]).selectExpr("file_path", "index + shift AS line_no", "line")
+
+    def records(self, dialect: Dialect) -> DataFrame:
+        """Chunks of lines are cut independently. Only the records that cross a chunk's edge are regrouped."""
+        place = F.struct("split", F.expr(f"index div {LINES_PER_CHUNK} AS part")).alias("chunk")
+        texts = self._lines_in_splits("\n").withColumn("text", dialect.decode("line"))
+        chunks = texts.groupBy("file_path", "file_size", place).agg(
+            F.array_join(F.sort_array(F.collect_list(F.struct("index", "text"))).text, "\n").alias("text"),
+            F.sum(F.length("line") + 1).alias("bytes"),
+        )
+        chunks = stage(chunks)
+        chunks = chunks.join(stage(_chunk_states(chunks, dialect)), ["file_path", "chunk"])
+
+        def pieces_of(chunks: DataFrame) -> DataFrame:
+            text = F.concat_ws("", F.when(F.col("entered"), dialect.opener), "text", F.when(F.col("ends_line"), "\n"))
+            pieces = chunks.withColumn("pieces", dialect.cut(text)).withColumn("last", F.size("pieces") - 1)
+            return pieces.select("*", F.posexplode("pieces")).selectExpr(
+                "file_path",
+                "records_before + pos - int(entered) AS record_no",
+                f"if(entered AND pos = 0, substring(col, {len(dialect.opener) + 1}), col) AS record",
+                "if(entered AND pos = 0 OR left_open AND pos = last, chunk, NULL) AS part_in",
+            )
+
+        whole = pieces_of(chunks).where("part_in IS NULL").drop("part_in")
+        parts = pieces_of(chunks.where("entered OR left_open")).where("part_in IS NOT NULL")
+        rejoined = F.array_join(F.sort_array(F.collect_list(F.struct("part_in", "record"))).record, "")
+        return whole.union(parts.groupBy("file_path", "record_no").agg(rejoined))
+
+    def _lines_in_splits(self, separator: str | None) -> DataFrame:
+        """Backups and unfinished writes of the lake's own tables are passed over."""
+        reader = self.spark.read.options(pathGlobFilter=self.pattern, recursiveFileLookup=True)
+
+        def below(folder: str) -> Column:
+            depth = len([segment for segment in filesystem.qualified(self.spark, folder).split("/") if segment])
+            return F.regexp_replace(_decoded("_metadata.file_path"), rf"^(?:[^/]++/*+){{{depth}}}", "")
+
+        text = reader.text(filesystem.literal(self.location), lineSep=separator)
+        return text.where(~below(self.location).rlike(f"(^|/){FOLDER_NAME.pattern}/")).select(
+            below(self.root).alias("file_path"),
+            "_metadata.file_size",
             F.col("_metadata.file_block_start").alias("split"),
             index_in_partition().alias("index"),
-            without_cr.alias("line"),
+            F.col("value").cast("binary").alias("line"),
         )
-    )
-    splits = lines.groupBy("file_path", "split").agg(F.count("*").alias("size"), F.max("index").alias("last"))
-    lines_so_far = F.sum("size").over(Window.partitionBy("file_path").orderBy("split"))
-    shifts = splits.select("file_path", "split", (lines_so_far - F.col("last")).alias("shift"))
-    return lines.join(shifts, ["file_path", "split"]).selectExpr("file_path", "index + shift AS line_no", "line")
+
+
+Files = PackedFiles | FolderFiles
+
+
+def _chunk_states(chunks: DataFrame, dialect: Dialect) -> DataFrame:
+    """Per chunk: whether it is ``entered`` or ``left_open`` within a record, and the ``records_before`` it.
+
+    Each chunk is cut under both assumptions about its start, with a last line "x" that is a record of its own unless
+    an open one swallows it. So a chunk fixes the state, keeps it or flips it, and one pass over these small summaries
+    settles a whole file.
+    """
+    cuts = [dialect.cut(F.concat(F.lit(opener), "text", F.lit("\nx"))) for opener in ("", dialect.opener)]
+    summary = "transform(cuts, cut -> struct(size(cut) AS pieces, element_at(cut, -1) != 'x' AS open))"
+    summaries = chunks.withColumn("cuts", F.array(*cuts)).withColumn("cuts", F.expr(summary)).drop("text")
+    so_far = "OVER (PARTITION BY file_path ORDER BY chunk ROWS UNBOUNDED PRECEDING)"
+    steps = {
+        "flipped": f"count_if(cuts[0].open AND NOT cuts[1].open) {so_far} % 2 = 1",
+        "fixed": f"last(if(cuts[0].open = cuts[1].open, cuts[0].open != flipped, NULL), true) {so_far}",
+        "left_open": "flipped != nvl(fixed, false)",
+        "entered": "lag(left_open, 1, false) OVER (PARTITION BY file_path ORDER BY chunk)",
+        "begun": "cuts[int(entered)].pieces - int(entered) - int(NOT left_open)",
+        "records_before": f"sum(begun) {so_far} - begun",
+        "is_last": f"count(*) {so_far} = count(*) OVER (PARTITION BY file_path)",
+        # The reader drops a byte order mark and the last line end alike, so only a file's size tells if it had one.
+        "ends_line": f"NOT is_last OR file_size - sum(bytes) {so_far} IN (0, {len(_BYTE_ORDER_MARK)})",
+    }
+    for name, expression in steps.items():
+        summaries = summaries.withColumn(name, F.expr(expression))
+    return summaries.select("file_path", "chunk", "entered", "left_open", "records_before", "ends_line")
+
+
+def find_entry(spark: SparkSession, folder: str, name: str) -> str | None:
+    """The file or folder of that name, in any case, directly in a folder."""
+    found = (entry for entry in filesystem.entry_names(spark, folder) if entry.lower() == name.lower())
+    return next((f"{folder}/{entry}" for entry in found), None)
+
+
+def files_at(spark: SparkSession, root: str, location: str) -> FolderFiles:
+    """The files of the latest finished export at a location, or else the CSV files that lie there."""
+    export = History(spark, location).latest()
+    return FolderFiles(spark, root, *((export.folder, "part-*") if export else (location, "*.[cC][sS][vV]")))
+
+
+def handed_over(spark: SparkSession, folder: str, name: str) -> Files:
+    """The hand-off files with this name, from the first that the folder has of: the table ``csv_files``, an export of
+    that name, files at any depth. A missing folder has none."""
+    packed = Zone(spark, folder).table("csv_files")
+    if packed.exists() or not filesystem.exists(spark, folder):
+        return PackedFiles(packed.read_or_empty().where(F.col("file_path").endswith(f"/{name}")))
+    if (export := find_entry(spark, folder, name)) and filesystem.is_folder(spark, export):
+        return files_at(spark, folder, export)
+    return FolderFiles(spark, folder, folder, name)
+
+
+def read_lines(spark: SparkSession, folder: str, name: str, lone_cr_ends_line: bool = False) -> DataFrame:
+    """The non-empty lines after the header of the files ``handed_over``."""
+    return handed_over(spark, folder, name).lines(lone_cr_ends_line).where("line_no > 1 AND length(line) > 0")
 
 
 def read_saved_pages(spark: SparkSession, folder: str) -> DataFrame:
@@ -83,9 +197,26 @@ def read_saved_pages(spark: SparkSession, folder: str) -> DataFrame:
     files = spark.read.load(filesystem.literal(folder), "binaryFile")
     filled = files.select(base_name("path").alias("file_name"), "content")
     # Spark lists empty files but gives them no row, and an empty page is a page too.
-    listed = small_frame(spark, [(path,) for path in files.inputFiles()], "path string")
-    names = listed.select(_below(spark, folder, F.col("path")).alias("file_name"))
-    return filled.union(names.join(filled, "file_name", "left_anti").withColumn("content", F.lit(b"")))
+    names = filesystem.listed_files(files).select(base_name(_decoded("path")).alias("file_name"))
+    empty = names.join(filled, "file_name", "left_anti").withColumn("content", F.lit(b""))
+    return union_all([filled, empty, *_hidden_files(spark, folder)])
+
+
+def _decoded(path: str) -> Column:
+    """Spark reports paths percent-encoded, but with plus signs as they are."""
+    return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+
+
+def _hidden_files(spark: SparkSession, folder: str) -> Iterator[DataFrame]:
+    """No Spark source opens a file whose name starts with _ or a dot, so these strays are fetched in small batches."""
+    paths = filesystem.glob(spark, f"{filesystem.literal(folder)}/[_.]*")
+    paths = [path for path in paths if not filesystem.is_folder(spark, path)]
+    while paths:
+        batch, size = [], 0
+        while paths and size < _HIDDEN_BYTES_PER_BATCH:
+            batch.append((paths[-1].rpartition("/")[2], filesystem.read_bytes(spark, paths.pop())))
+            size += len(batch[-1][1])
+        yield stage(small_frame(spark, batch, "file_name string, content binary"))
 
 
 def html_as_content(web_files: DataFrame) -> DataFrame:

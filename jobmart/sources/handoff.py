@@ -5,7 +5,7 @@ of their own and must be traceable to the line. They are therefore cut up with s
 Records are dealt out evenly before their fields are parsed, so that one large file does not keep one task busy.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from jobmart.functions.dates import parse_french_day
 from jobmart.functions.numbers import cast_match, parse_id
 from jobmart.functions.text import NULL_WORD, Text, decode_utf8, decode_windows_1252, null_if_missing, or_empty, trim
+from jobmart.sources.files import Dialect
 
 METADATA_FIELDS = ("object_id", "type_fichier", "colonne", "valeur")
 
@@ -32,12 +33,15 @@ REVIEW_FIELDS = ("id_avis", "id_note", "date_publication", "inconvenient", "avan
 CONTENT_NAMES = ("contenu_avis", "contenu", "texte", "contenu_avis_fr")
 CONTENT_HINTS = "conten|avis|texte"
 
-_ESCAPED_RECORD = r"(?s)(?:[^\r\n\\]++|\\.?+)++"
 _ESCAPED_FIELDS = r"(?s)^([0-9]{1,18});((?:[^;\\]++|\\.)*+);((?:[^;\\]++|\\.)*+);(.*)"
 
 _QUOTED = r'(?:[^"]++|"")*+'
 _FIELD = rf'(?:"{_QUOTED}"?+)?+[^,\r\n]*+'
-_RECORD = rf"(?=[^\r\n]){_FIELD}(?:,{_FIELD})*+"
+
+# Records that end at the first line end that is not escaped, at the first that is not quoted, or at any.
+ESCAPED = Dialect(r"(?s)(?:[^\r\n\\]++|\\.?+)++")
+QUOTED = Dialect(rf"(?=[^\r\n]){_FIELD}(?:,{_FIELD})*+", opener='"')
+LINES = Dialect(r"(?:[^\r\n]++|\r(?!\n))++")
 
 
 def metadata_rows(lines: DataFrame) -> DataFrame:
@@ -49,19 +53,18 @@ def metadata_rows(lines: DataFrame) -> DataFrame:
     return parsed.select("file_path", "line_no", *METADATA_FIELDS, well_formed.alias("well_formed"))
 
 
-def metadata_records(files: DataFrame) -> DataFrame:
-    """Descriptive metadata files cut at the line ends and semicolons that no backslash escapes, with escapes undone.
+def metadata_records(records: DataFrame) -> DataFrame:
+    """ESCAPED records of descriptive metadata cut at the semicolons that no backslash escapes, with escapes undone.
 
     A ``record`` is ``well_formed`` if it has all four fields and a numeric id. Further semicolons belong to the value.
     """
-    records = F.regexp_extract_all(decode_utf8("file_bytes"), F.lit(_ESCAPED_RECORD), 0)
     fields = {
         name: F.regexp_replace(F.regexp_extract("record", _ESCAPED_FIELDS, group), r"(?s)\\(.)", "$1")
         for group, name in enumerate(METADATA_FIELDS, 1)
     }
     fields |= {"object_id": parse_id(fields["object_id"]), "valeur": F.nullif(fields["valeur"], F.lit(NULL_WORD))}
-    numbered = files.select("file_path", F.posexplode(records).alias("record_no", "record")).where("record_no > 0")
-    return numbered.hint("rebalance").withColumns(fields | {"well_formed": F.rlike("record", F.lit(_ESCAPED_FIELDS))})
+    well_formed = F.rlike("record", F.lit(_ESCAPED_FIELDS))
+    return records.where("record_no > 0").hint("rebalance").withColumns(fields | {"well_formed": well_formed})
 
 
 def offer_rows(lines: DataFrame) -> DataFrame:
@@ -76,6 +79,11 @@ def offer_rows(lines: DataFrame) -> DataFrame:
     )
 
 
+def parse_note(text: Text) -> Column:
+    """A score as files write it: maybe padded, without a sign, and with a decimal point."""
+    return cast_match(trim(text), r"^([0-9]++(?:\.[0-9]++)?)\z", "double")
+
+
 def note_rows(lines: DataFrame) -> DataFrame:
     """Unquoted score lines in Windows-1252, with each score both as written and as a number."""
     written = F.get("fields", 1)
@@ -84,76 +92,71 @@ def note_rows(lines: DataFrame) -> DataFrame:
         "line_no",
         parse_id(F.get("fields", 0)).alias("id_note"),
         written.alias("note_texte"),
-        cast_match(trim(written), r"^([0-9]++(?:\.[0-9]++)?)\z", "double").alias("note"),
+        parse_note(written).alias("note"),
     )
 
 
 def _fields(record: Text) -> Column:
-    """The values of one record of a quoted file."""
+    """The values of one record of a quoted file. A field with nothing in it, not even quotes, is null."""
 
     def unquote(field: Column) -> Column:
         inner, rest = (F.regexp_extract(field, rf'(?s)^"({_QUOTED})"?+(.*)', group) for group in (1, 2))
-        return F.when(field.startswith('"'), F.concat(F.replace(inner, F.lit('""'), F.lit('"')), rest)).otherwise(field)
+        unquoted = F.concat(F.replace(inner, F.lit('""'), F.lit('"')), rest)
+        return F.when(field.startswith('"'), unquoted).when(field != "", field)
 
-    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1), unquote)
+    fields = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f',((?:"{_QUOTED}"?+)?+[^,]*+)'), 1)
+    return F.transform(fields, unquote)
 
 
-def _with_header(files: DataFrame) -> DataFrame:
-    """Quoted files that hold anything, as ``text`` and the array of their ``header`` names."""
-    text = files.select("file_path", F.ltrim(decode_utf8("file_bytes"), F.lit("\N{BYTE ORDER MARK}")).alias("text"))
-    filled = text.where(F.rlike("text", F.lit(r"[^\r\n]")))
-    return filled.withColumn("header", _fields(F.regexp_extract("text", _RECORD, 0)))
+def headers_of(records: DataFrame) -> DataFrame:
+    """For each file that holds anything, its ``file_path`` and the array of its ``header`` names."""
+    return records.where("record_no = 0").select("file_path", F.transform(_fields("record"), or_empty).alias("header"))
 
 
-def _records(files: DataFrame, columns: dict[str, Column]) -> DataFrame:
-    """One row per record after the header, with its ``record_no`` and number of ``fields``.
+def places(names: Iterable[str]) -> dict[str, Column]:
+    return {name: F.array_position("header", name) for name in names}
 
-    ``columns`` says for each column to read where it stands in the file, from 1. A record that is too short gives
-    the empty string; place 0, for a file without the column, gives null.
-    """
-    located = files.withColumns(columns)
-    record = F.posexplode(F.regexp_extract_all("text", F.lit(_RECORD), 0)).alias("record_no", "record")
-    values = {name: F.expr(f"if({name} > 0, coalesce(get(values, int({name}) - 1), ''), NULL)") for name in columns}
-    return (
-        located.select("*", record)
-        .where("record_no > 0")
-        .hint("rebalance")
-        .withColumn("values", _fields("record"))
-        .withColumns(values | {"fields": F.size("values"), "record_no": F.col("record_no").cast("bigint")})
-    )
 
+def record_values(records: DataFrame, files: DataFrame, columns: dict[str, Column], padded: bool = True) -> DataFrame:
+    """The records after the header, with their file's columns and whether they have more fields (``overlong``).
 
-def _places(names: Sequence[str]) -> dict[str, Column]:
-    return {name: F.array_position("header", name) for name in names}
+    ``columns`` says for each column to read where it stands in the file, from 1. Place 0, for a file without the
+    column, gives null. A field that is empty or missing gives the empty string if ``padded``, and else null.
+    """
+    padding = "''" if padded else "NULL"
+    values = {name: F.expr(f"if({name} > 0, nvl(get(values, int({name}) - 1), {padding}), NULL)") for name in columns}
+    located = files.withColumns(columns | {"width": F.size("header")}).drop("header")
+    rows = records.where("record_no > 0").join(located, "file_path").withColumn("values", _fields("record"))
+    return rows.withColumns(values | {"overlong": F.size("values") > F.col("width")})
 
 
-def review_files(files: DataFrame) -> DataFrame:
+def review_files(records: DataFrame) -> DataFrame:
     """Review files with the name of their ``content_column``, null if they have none."""
     known = [F.when(F.array_contains("header", name), name) for name in CONTENT_NAMES]
     likely = F.get(F.filter("header", lambda name: F.lower(name).rlike(CONTENT_HINTS)), 0)
-    return _with_header(files).withColumn("content_column", F.coalesce(*known, likely))
+    return headers_of(records).withColumn("content_column", F.coalesce(*known, likely))
 
 
-def review_records(files: DataFrame) -> DataFrame:
-    """Every record of ``review_files``. One is ``overlong`` if it has more fields than its header."""
-    columns = {"contenu": F.array_position("header", F.col("content_column"))} | _places(REVIEW_FIELDS)
-    records = _records(files.withColumn("width", F.size("header")), columns)
-    return records.selectExpr("file_path", "record_no", "content_column", *columns, "fields > width AS overlong")
+def review_records(records: DataFrame, files: DataFrame) -> DataFrame:
+    """Every record of ``review_files``."""
+    columns = {"contenu": F.array_position("header", F.col("content_column"))} | places(REVIEW_FIELDS)
+    values = record_values(records, files, columns)
+    return values.select("file_path", "record_no", "content_column", *columns, "overlong")
 
 
-def city_files(files: DataFrame) -> DataFrame:
+def city_files(records: DataFrame) -> DataFrame:
     """City files with trimmed headers. One without ``id_ville`` is ``renamed``, or ``rejected`` if too narrow."""
     return (
-        _with_header(files)
+        headers_of(records)
         .withColumn("header", F.transform("header", trim))
         .withColumn("renamed", ~F.array_contains("header", "id_ville"))
         .withColumn("rejected", F.col("renamed") & (F.size("header") < 2))
     )
 
 
-def city_records(files: DataFrame) -> DataFrame:
+def city_records(records: DataFrame, files: DataFrame) -> DataFrame:
     """The records of accepted ``city_files``, read by position where the file is renamed and else by name."""
-    by_name = _places(["id_ville", "ville"])
+    by_name = places(["id_ville", "ville"])
     columns = {name: F.when(F.col("renamed"), place).otherwise(by_name[name]) for place, name in enumerate(by_name, 1)}
-    records = _records(files.where("NOT rejected"), columns)
-    return records.select("file_path", "record_no", *columns, "renamed").fillna("", list(columns))
+    values = record_values(records, files.where("NOT rejected"), columns)
+    return values.select("file_path", "record_no", *columns, "renamed").fillna("", list(columns))

@@ -283,6 +283,20 @@ def _pages(random):
     return {"web_files": files, "metadata_technique": ledger}
 
 
+# Loads refuse a source without any file, so even the lake without rows has these.
+ONLY_HEADERS = {
+    "csv_files": [("lot_0/metadata_descriptives.csv", b"OBJECT_ID;TYPE_FICHIER;colonne;valeur\n")],
+    "star_csv_files": [(f"{zone}/d_note/part-0.csv", b"id_note,note\n") for zone in ("raw", "published")],
+}
+STAR_FILES = {
+    "d_note/part-0.csv": b"\xef\xbb\xbf note , id_note\r\n\xa04.25,10\r\n\r\n\x80,9.0\r\n10,2,extra",
+    "d_note/part-0.csv.bak": b"id_note\n77",
+    "d_ville/part-0.csv": b'ville\n"Pau, ""la"" belle"\nNULL\n""\n"NULL"\n \n',
+    "d_ville/part-1.csv": None,
+    "f_avis/part-0.csv": b"id_avis,date_publication\n1,02/01/2020\n1,02/01/2020\n-2,30/02/2020\n3\n4,01/02/2019",
+}
+
+
 def tables(seed=0):
     random = Random(seed)
     names = NAMES + random.sample(NAMES, len(NAMES))
@@ -300,6 +314,13 @@ def tables(seed=0):
         "stop_words": [("de",), ("la",), ("les",), ("de",)],
         "csv_files": [(f"lot_{n}/{name}", data) for name, files in contents.items() for n, data in enumerate(files)]
         + [("lot_0/old_d_note.csv", b"h\n1,1\n")],
+        "star_csv_files": [
+            (f"{zone}/{path}", data) for zone in ("raw", "published") for path, data in STAR_FILES.items()
+        ],
+        "new_companies": [
+            (company, None, name and name + "e" * (company % 2), size, 1 + company % 3 % 2)
+            for company, name, size in zip([*range(-5, 3), *range(len(companies), 999)], NAMES, cycle(SIZES[::-1]))
+        ],
         "metadata_descriptives": _metadata(random),
         **_facts(random, len(companies)),
         **_pages(random),

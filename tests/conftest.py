@@ -50,9 +50,10 @@ def open_lake(tmp_path_factory):
     def create(name):
         kind, _, seed = name.partition("-")
         if kind in ("awkward", "empty"):
-            return Lake.of(
-                tmp_path_factory.mktemp(kind), **(awkward.tables(int(seed or 0)) if kind == "awkward" else {})
-            )
+            tables = awkward.tables(int(seed or 0)) if kind == "awkward" else awkward.ONLY_HEADERS
+            return Lake.of(tmp_path_factory.mktemp(kind), **tables)
+        if "TEST_DATA_DIR" not in os.environ:
+            pytest.exit(f"set TEST_DATA_DIR to the folder that holds {name}, or choose other --lakes", returncode=4)
         return Lake(os.path.join(os.environ["TEST_DATA_DIR"], name))
 
     def open_once(name):

@@ -1,11 +1,14 @@
 import csv
 import re
 from pathlib import Path
+from random import Random
 
 import pytest
 
+from jobmart.operators.frames import small_frame
 from jobmart.plans import handoff
-from jobmart.schemas import STAR_KEYS
+from jobmart.sources import files as file_sources
+from jobmart.sources.handoff import ESCAPED, LINES, QUOTED
 from jobmart.sources.history import History
 from jobmart.sources.tables import MissingTableError
 from jobmart.sources.zones import Zone
@@ -83,6 +86,7 @@ def test_exported_facts_are_csv_with_headers_and_the_previous_export_stays(spark
     titles = [(row[4],) for rows in tables for row in rows[1:]]
     assert_rows(titles, [(row[4] or "NULL",) for row in awkward_lake.expected("offers_clean")])
     assert len(History(spark, f"{output}/f_offres.csv").commits()) == 2
+    assert handoff.offers_csv_typed_load(spark, output).count() == len(titles)
 
 
 @result_of(handoff.eav_csv_import)
@@ -93,31 +97,28 @@ def test_escaped_metadata_files_are_imported(result, lake):
     assert result.zone.counts["rejected_records"] == records.count(None)
 
 
-def test_exported_metadata_is_imported_as_it_was(spark, awkward_lake, output):
-    handoff.eav_csv_export(spark, awkward_lake.folder, output)
+def test_the_latest_metadata_export_is_imported_as_it_was(spark, awkward_lake, tmp_path, output):
+    for _ in range(2):
+        handoff.eav_csv_export(spark, awkward_lake.folder, f"{tmp_path}/csv")
+    handoff.eav_csv_import(spark, f"{tmp_path}/csv", output)
+    for source, name in ((f"{tmp_path}/mistyped", "metadata_descriptives.csv"), (f"{tmp_path}/csv", "part-*")):
+        with pytest.raises(MissingTableError):
+            handoff.eav_csv_import(spark, source, output, name)
+
     rows = enumerate(sorted(awkward_lake.rows("metadata_descriptives")), 1)
     wanted = [(line_no, *row[1:4], None if row[4] == "NULL" else row[4]) for line_no, row in rows]
-    assert_rows(handoff.eav_csv_import(spark, output, file_name="part-*"), wanted)
-
-
-def test_an_exported_star_is_imported_as_it_was(spark, lake, tmp_path, output):
-    sizes = [(name, len(lake.rows(name))) for name in STAR_KEYS]
-    assert_rows(handoff.star_csv_export(spark, lake.folder, f"{tmp_path}/csv"), sizes)
-    assert_rows(handoff.star_csv_import(spark, f"{tmp_path}/csv", output), [(*size, 0) for size in sizes])
-    for name in STAR_KEYS:
-        assert_rows(Zone(spark, output).read(name), lake.rows(name))
-
-
-def test_a_star_from_another_tool_is_imported(spark, tmp_path, output):
-    records = [' id_note,id_avis ,avantage,source', '3.0,1,"a, b",x', 'N/A,2,NULL', 'x,3,c,x,one too many', '?,4,"",x']
-    (tmp_path / "F_avis.csv").write_text("\r\n".join(records))
-    summary = handoff.star_csv_import(spark, str(tmp_path), output, missing=["NULL", "N/A"])
-
-    assert_rows(summary.where("rows_written > 0"), [("f_avis", 3, 1)])
-    reviews = Zone(spark, output).read("f_avis").where("date_ingestion IS NOT NULL AND inconvenient IS NULL")
-    assert_rows(reviews.select("id_avis", "id_note", "avantage"), [(1, 3, "a, b"), (2, None, None), (4, None, "")])
-
-
-def test_a_folder_without_any_star_table_is_not_imported(spark, tmp_path):
-    with pytest.raises(MissingTableError):
-        handoff.star_csv_import(spark, str(tmp_path))
+    assert_rows(Zone(spark, output).read("metadata_descriptives"), wanted)
+
+
+@pytest.mark.parametrize("dialect", [QUOTED, ESCAPED, LINES], ids=["quoted", "escaped", "lines"])
+def test_records_are_the_same_wherever_a_file_is_split(spark, settings, monkeypatch, tmp_path, dialect):
+    random, pieces = Random(0), ['"', '"', ",", "\n", "\n", "\r\n", "\r", "\\", "x", "é"]
+    files = {f"{n}.csv": "\N{BYTE ORDER MARK}" * (n % 2) + "".join(random.choices(pieces, k=n * 4)) for n in range(30)}
+    for name, text in files.items():
+        (tmp_path / name).write_bytes(text.encode())
+    settings({"spark.sql.files.maxPartitionBytes": "60", "spark.sql.files.openCostInBytes": "1"})
+    monkeypatch.setattr(file_sources, "LINES_PER_CHUNK", 2)
+    contents = [(name, text.encode()) for name, text in files.items()]
+    whole = small_frame(spark, contents, "file_path string, file_bytes binary")
+    in_splits = file_sources.handed_over(spark, str(tmp_path), "*.csv")
+    assert_rows(in_splits.records(dialect), file_sources.PackedFiles(whole).records(dialect))
