@@ -1,8 +1,9 @@
 """A best guess at the date in any free-form text, for reviews whose date has none of the accepted forms.
 
-Unknown words are ignored, and ambiguous numbers are read month first, then day first. Nothing is ever filled in
-from the day of the run: relative dates count back from the review's own load time, and a text that names only a
-month or a year gives that period's first day. A text that spells out an impossible date gives none.
+Clock times, stray numbers and unknown words are ignored, however many there are. Ambiguous numbers are read month
+first, then day first. Nothing is ever filled in from the day of the run: relative dates and missing years count back
+from the review's own load time, and a text that names only a month or a year gives that period's first day. A range
+gives its start, and a text that spells out an impossible date gives none.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -26,25 +27,39 @@ _UNITS = {"jour": "day", "semaine": "week", "mois": "month", "an": "year", "anne
 _UNITS |= {unit: unit for unit in _UNITS.values()}
 
 _MONTH = f"(?<![a-z])({'|'.join(_MONTHS)})(?![a-z])"
-_DAY = "(?<![0-9:])([0-9]{1,2})(?![0-9:])"
+_DAY = "(?<![0-9'])([0-9]{1,2})(?![0-9])"
 _YEAR = "(?<![0-9])((?:19|20)[0-9]{2})(?![0-9])"
+_SHORT_YEAR = "'?([0-9]{2})(?![0-9])"
 _COUNT = f"([0-9]{{1,3}}|{'|'.join(_ARTICLES)})"
-# What may stand between the parts of a date: a few words, or a time of day.
-_FILLER = "(?:[^0-9]|[0-9]{1,2}(?::[0-9]{2}){1,2}){0,40}?"
-
-# What to look for, from the most telling shape to the least; the first that a text has decides. Each pattern comes
-# with what it says: a precision and then either year, month and day, or how many such periods ago.
+_CLOCK_TIME = (
+    r"(?<![0-9])[0-9]{1,2}(?:(?::[0-9]{2}){1,2}(?:\.[0-9]+)?(?: ?[+-][01][0-9]:?[0-9]{2}(?![0-9]))?"
+    r"| ?(?:[ap]\.?m|heures?|h(?:[0-9]{2})?)\b)"
+)
+_DATE_TOKEN = f"{_MONTH}|{_YEAR}|(?<![0-9])(?:(?<![a-z])')?[0-9]{{1,2}}(?![0-9])"
+
+# What to look for, from the most telling shape to the least; the first that a text has decides. A shape is sought in
+# the text or among its date tokens alone. Its pattern comes with what it says: a precision and then either year,
+# month and day, or how many such periods ago.
 _SHAPES = {
-    "year_first": (f"{_YEAR}[-/.]{_DAY}[-/.]{_DAY}", "day $1 $2 $3"),
-    "numbers": (f"{_DAY}[-/. ]{_DAY}[-/. ]({dates.YEAR}|[0-9]{{2}})(?![0-9:])", "day $3 $1 $2"),
-    "compact": ("(?<![0-9])((?:19|20)[0-9]{2})([01][0-9])([0-3][0-9])(?![0-9])", "day $1 $2 $3"),
-    "month_day": (_MONTH + _FILLER + _DAY + _FILLER + _YEAR, "day $3 $1 $2"),
-    "day_month": (_DAY + _FILLER + _MONTH + _FILLER + _YEAR, "day $3 $2 $1"),
-    "ago": (rf"(?:il y a |\b(?=\w+ \w+ ago)){_COUNT} ({'|'.join(_UNITS)})s?\b", "$2 $1"),
-    "named_day": (rf"\b({'|'.join(_NAMED_DAYS)})\b", "day $1"),
-    "month": (_MONTH + _FILLER + _YEAR, "month $2 $1 1"),
-    "month_number": (f"{_DAY}[-/.]{_YEAR}", "month $2 $1 1"),
-    "year": (_YEAR, "year $1 1 1"),
+    "year_first": ("_text", f"{_YEAR}[-/.]{_DAY}[-/.]{_DAY}", "day $1 $2 $3"),
+    "numbers": ("_text", f"{_DAY}[-/. ]{_DAY}[-/. ]({dates.YEAR}|[0-9]{{2}})(?![0-9])", "day $3 $1 $2"),
+    "compact": ("_text", "(?<![0-9])((?:19|20)[0-9]{2})([01][0-9])([0-3][0-9])(?![0-9])", "day $1 $2 $3"),
+    "month_day": ("_tokens", f"{_MONTH} {_DAY} {_YEAR}", "day $3 $1 $2"),
+    "day_month": ("_tokens", f"{_DAY} {_MONTH} {_YEAR}", "day $3 $2 $1"),
+    "year_month_day": ("_tokens", f"{_YEAR} {_MONTH} {_DAY}", "day $1 $2 $3"),
+    "year_day_month": ("_tokens", f"{_YEAR} {_DAY} {_MONTH}", "day $1 $3 $2"),
+    "day_month_short_year": ("_tokens", f"{_DAY} {_MONTH} {_SHORT_YEAR}(?! [a-z])", "day $3 $2 $1"),
+    "month_day_short_year": ("_tokens", f"{_MONTH} {_DAY} {_SHORT_YEAR}", "day $3 $1 $2"),
+    "ago": ("_text", rf"(?:il y a |\b(?=\w+ \w+ ago)){_COUNT} ({'|'.join(_UNITS)})s?\b", "$2 $1"),
+    "named_day": ("_text", rf"\b({'|'.join(_NAMED_DAYS)})\b", "day $1"),
+    "month": ("_tokens", f"{_MONTH} (?:{_YEAR}|'([0-9]{{2}}))", "month $2$3 $1 1"),
+    "year_month": ("_tokens", f"{_YEAR} {_MONTH}", "month $1 $2 1"),
+    "month_number": ("_text", f"{_DAY}[-/.]{_YEAR}", "month $2 $1 1"),
+    "year_month_number": ("_text", f"{_YEAR}[-/.](0?[1-9]|1[0-2])(?![0-9])", "month $1 $2 1"),
+    "day_month_no_year": ("_tokens", f"{_DAY} {_MONTH}", "day none $2 $1"),
+    "month_day_no_year": ("_tokens", f"{_MONTH} {_DAY}", "day none $1 $2"),
+    "year": ("_tokens", _YEAR, "year $1 1 1"),
+    "month_no_year": ("_tokens", _MONTH, "month none $1 1"),
 }
 
 
@@ -53,22 +68,23 @@ def guess_review_dates(reviews: DataFrame) -> DataFrame:
 
     The method is an accepted form, one of the free-text shapes, 'missing' or 'unreadable'.
     """
-    text, said = F.col("_text"), F.col("_said")
+    plain, said = F.translate(F.lower("date_texte"), _ACCENTED, _PLAIN), F.col("_said")
     readings = (
-        F.when(text.rlike(pattern), F.regexp_replace(text, f"^.*?{pattern}.*", f"{shape} {meaning}"))
-        for shape, (pattern, meaning) in _SHAPES.items()
+        F.when(F.col(source).rlike(pattern), F.regexp_replace(source, f"^.*?{pattern}.*", f"{shape} {meaning}"))
+        for shape, (source, pattern, meaning) in _SHAPES.items()
     )
     shape, precision, loaded = said[0], look_up(said[1], _UNITS), dates.utc_day("date_ingestion")
     guess = F.when(F.size(said) == 3, _periods_before(loaded, precision, said[2]))
     guess = guess.otherwise(_spelled_day(shape, said[2], said[3], said[4], loaded))
     return (
         read_review_dates(reviews)
-        .withColumn("_text", F.when(F.isnull("jour"), F.translate(F.lower("date_texte"), _ACCENTED, _PLAIN)))
+        .withColumn("_text", F.when(F.isnull("jour"), F.regexp_replace(plain, _CLOCK_TIME, " ")))
+        .withColumn("_tokens", F.array_join(F.regexp_extract_all("_text", F.lit(_DATE_TOKEN), 0), " "))
         .withColumn("_said", F.split(F.coalesce(*readings), " "))
         .withColumn("jour", F.coalesce("jour", guess))
         .withColumn("method", F.coalesce(F.when(F.isnotnull("jour"), shape), "form"))
         .withColumn("precision", F.when(F.isnotnull("jour"), F.coalesce(precision, F.lit("day"))))
-        .drop("form", "_text", "_said")
+        .drop("form", "_text", "_tokens", "_said")
     )
 
 
@@ -77,12 +93,14 @@ def _number(text: Column, words: dict[str, int]) -> Column:
 
 
 def _spelled_day(shape: Column, year: Column, month: Column, day: Column, loaded: Column) -> Column:
-    """A two-digit year is the latest such year that is not after the load."""
-    latest = F.year(loaded) - F.pmod(F.year(loaded) - year.cast("int"), F.lit(100))
-    full_year = F.when(F.length(year) == 2, latest.cast("string")).otherwise(year)
-    return F.when(shape == "numbers", dates.month_first_date(month, day, full_year)).otherwise(
-        dates.try_make_date(full_year, _number(month, _MONTHS), day)
-    )
+    """A two-digit or missing year is the latest possible one that is not after the load."""
+    number = _number(month, _MONTHS)
+    is_ahead = number * 100 + day.try_cast("int") > F.month(loaded) * 100 + F.dayofmonth(loaded)
+    years_back = F.when(year == "none", is_ahead.cast("int"))
+    years_back = years_back.when(F.length(year) == 2, F.pmod(F.year(loaded) - year.try_cast("int"), F.lit(100)))
+    full_year = F.coalesce((F.year(loaded) - years_back).cast("string"), year)
+    as_spelled = dates.try_make_date(full_year, number, day)
+    return F.when(shape == "numbers", dates.month_first_date(month, day, full_year)).otherwise(as_spelled)
 
 
 def _periods_before(loaded: Column, period: Column, how_many: Column) -> Column:

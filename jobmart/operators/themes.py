@@ -1,65 +1,126 @@
-"""The themes of the pros and cons: the subjects that reviews speak about, and what they say about each.
+"""The themes of the pros and cons: groups of words that reviews use for one subject.
 
-A word cloud mixes subjects with verbs and adverbs. Here a subject is found by French grammar, as a word that is
-often introduced by an article, and it is then described by the words that share its sentences unusually often.
-All of it is counting, so the result is exact and the same on every run.
+Two words belong together if they stand near each other far more often than chance, and do so *in either order*. That
+tells the vocabulary of a subject ("salaire, primes et mutuelle") from set phrases and filler, whose order is fixed.
+Linked words form themes by label propagation, so a word with two meanings joins one theme without uniting both.
+A subject that has just one word is known by French grammar: it opens sentences, after an article.
+
+Every word of every text is counted, singular and plural as one ``stem``, and the result is the same on every run.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from jobmart.functions.literals import look_up
 from jobmart.operators.numbering import top_per_group
-from jobmart.sources.workspace import checkpoint
+from jobmart.sources.workspace import stage
 
 ARTICLES = ("le", "la", "les", "un", "une", "du", "des")
 
-_AFTER_ARTICLE = rf"(?U)\b(?:(?:{'|'.join(ARTICLES)}) |l['’])(\p{{L}}[\p{{L}}\p{{M}}]++)"
+# Words are near each other if they are at most this many telling words apart in one sentence.
+NEARBY_WORDS = 4
+# A count is far above chance at this many times what is expected, and this many standard deviations more.
+LEAST_LIFT, LEAST_DEVIATIONS = 1.5, 4
+# A lone subject opens at least so many sentences, and this share of those that have it.
+LEAST_OPENINGS, LEAST_OPENING_SHARE = 3, 0.2
+PROPAGATION_ROUNDS = 4
+
+_OPENING_SUBJECT = rf"(?U)^\W*+(?:il y a )?(?:(?:{'|'.join(ARTICLES)}) |l['’])([\p{{L}}\p{{M}}]++)"
 _SENTENCE_END = "[.!?;]"
 _BETWEEN_WORDS = r"[^\p{L}\p{M}]++"
 
 
-def find_subjects(texts: DataFrame, unwanted: DataFrame, limit: int) -> Column:
-    """For each ``colonne``, the array of the ``limit`` commonest subjects of its lower-cased ``texte`` values."""
-    introduced = texts.select("colonne", F.explode(F.regexp_extract_all("texte", F.lit(_AFTER_ARTICLE))).alias("mot"))
-    counts = introduced.groupBy("colonne", "mot").count().join(unwanted, "mot", "left_anti")
-    top = top_per_group(counts, ["colonne"], [F.desc("count"), "mot"], limit)
-    return look_up("colonne", dict(top.groupBy("colonne").agg(F.collect_list("mot")).collect()), "array<string>")
+def _stem(word: Column) -> Column:
+    return F.when(F.length(word) > 3, F.rtrim(word, F.lit("sx"))).otherwise(word)
 
 
-def _with_themes(rows: DataFrame, text: str, subjects: Column) -> DataFrame:
-    """Add the text's ``words`` and repeat the row for each ``theme`` among them, and once more with none."""
-    mentioned = F.coalesce(F.array_intersect(subjects, "words"), F.array())
-    with_words = rows.withColumn("words", F.split(text, _BETWEEN_WORDS))
-    return with_words.withColumn("theme", F.explode(F.array_append(mentioned, F.lit(None).cast("string"))))
+def _far_above(count: str, expected: str) -> str:
+    return f"{count} >= greatest({LEAST_LIFT} * {expected}, {expected} + {LEAST_DEVIATIONS} * sqrt({expected} + 1))"
 
 
-def _overall(*alongside: str) -> Column:
-    """The count of the rows without a theme, which stand for all texts."""
-    return F.sum(F.when(F.isnull("theme"), F.col("count"))).over(Window.partitionBy("colonne", *alongside))
+def split_sentences(texts: DataFrame, is_telling: Callable[[Column], Column]) -> DataFrame:
+    """Replace a lower-cased ``texte`` by a row per sentence: its telling ``words``, ``stems`` and ``subject``."""
+    # A single letter is what remains of an elided word like l' or d'.
+    words = F.filter(F.split("sentence", _BETWEEN_WORDS), lambda word: (F.length(word) > 1) & is_telling(word))
+    subject = F.regexp_extract("sentence", _OPENING_SUBJECT, 1)
+    return (
+        texts.withColumn("sentence", F.explode(F.split("texte", _SENTENCE_END)))
+        .withColumns({"words": F.array_except(words, F.lit(list(ARTICLES))), "subject": subject})
+        .withColumn("stems", F.transform("words", _stem))
+        .drop("texte", "sentence")
+    )
 
 
-def theme_weights(texts: DataFrame, subjects: Column, by: str) -> DataFrame:
-    """Per ``theme`` and group: the texts that mention it (``nb_avis``), their share of the group's texts (``poids``)
-    and how that compares with the share over all groups (``indice``)."""
-    counts = _with_themes(texts, "texte", subjects).groupBy("colonne", "theme", by).count()
-    weight = F.col("count") / _overall(by)
-    usual_weight = F.sum("count").over(Window.partitionBy("colonne", "theme")) / _overall()
-    weighed = counts.withColumns({"nb_avis": F.col("count"), "poids": weight, "indice": weight / usual_weight})
-    return weighed.drop("count").where(F.isnotnull("theme"))
+class Themes:
+    """The ``limit`` most used themes of some sentences. ``members`` gives the ``theme`` of each ``stem`` in one.
 
+    A theme is named after its commonest word, and a stem is shown as its commonest spelling, ``mot``.
+    """
 
-def theme_descriptions(texts: DataFrame, subjects: Column, unwanted: DataFrame, limit: int) -> DataFrame:
-    """Per ``theme``, as ``mots``, the words whose count in its sentences most exceeds what chance would give."""
-    sentences = texts.withColumn("sentence", F.explode(F.split("texte", _SENTENCE_END)))
-    words = _with_themes(sentences, "sentence", subjects).select("colonne", "theme", F.explode("words").alias("mot"))
-    # A single letter is what remains of an elided word like l' or d'.
-    telling = words.where((F.length("mot") > 1) & ~F.col("mot").isin(*ARTICLES)).join(unwanted, "mot", "left_anti")
-    counts = checkpoint(telling.groupBy("colonne", "theme", "mot").count())
-    sizes = counts.groupBy("colonne", "theme").agg(F.sum("count").alias("count"))
-    shares = sizes.select("colonne", "theme", (F.col("count") / _overall()).alias("share"))
-    companions = counts.withColumn("uses", _overall("mot")).where("mot != theme").join(shares, ["colonne", "theme"])
-    surplus = companions.withColumn("surplus", F.expr("count - uses * share")).where("surplus > 0")
-    top = top_per_group(surplus, ["colonne", "theme"], [F.desc("surplus"), "mot"], limit)
-    in_order = F.sort_array(F.collect_list(F.struct("position", "mot")))["mot"]
-    return top.groupBy("colonne", "theme").agg(F.array_join(in_order, " ").alias("mots"))
+    def __init__(self, sentences: DataFrame, limit: int):
+        spellings = sentences.select("subject", F.explode("words").alias("mot")).groupBy("mot")
+        spellings = spellings.agg(F.count("*").alias("uses"), F.expr("count_if(mot = subject) AS openings"))
+        totals = ["min_by(mot, struct(-uses, mot)) AS mot", "sum(uses) AS uses", "sum(openings) AS openings"]
+        self._stems = stage(spellings.groupBy(_stem(F.col("mot")).alias("stem")).agg(*map(F.expr, totals)))
+        self._pairs = _nearby_pairs(sentences)
+
+        opens = f"openings >= greatest({LEAST_OPENINGS}, {LEAST_OPENING_SHARE} * uses)"
+        links = self._pairs.where(f"least(before, n - before) >= greatest(n / 10, 2) AND {_far_above('n', 'expected')}")
+        grouped = self._stems.join(_propagated_labels(links), "stem", "left").where(f"label IS NOT NULL OR {opens}")
+        grouped = stage(grouped.withColumn("label", F.coalesce("label", "stem")))
+        commonest = F.expr("min_by(mot, struct(-uses, mot)) AS theme")
+        names = grouped.groupBy("label").agg(commonest, F.sum("uses").alias("n"))
+        self.members = stage(grouped.join(names.orderBy(F.desc("n"), "theme").limit(limit), "label"))
+
+    def descriptions(self, limit: int) -> DataFrame:
+        """Per ``theme``: its commonest words, ``mots``, and the other words that most favour it, ``contexte``."""
+        themed = self.members.select("stem", "theme")
+        around = self._pairs.join(themed, "stem").join(themed.toDF("other", "its_theme"), "other", "left_anti")
+        totals = (F.sum(name).alias(name) for name in ("n", "expected"))
+        around = around.groupBy("theme", F.col("other").alias("stem")).agg(*totals)
+        context = around.where(_far_above("n", "expected")).join(self._stems, "stem")
+
+        def listed(words: DataFrame, weight: str, name: str) -> DataFrame:
+            top = top_per_group(words, ["theme"], [F.expr(weight).desc(), "mot"], limit).groupBy("theme")
+            return top.agg(F.array_join(F.sort_array(F.collect_list(F.struct("position", "mot"))).mot, " ").alias(name))
+
+        return listed(self.members, "uses", "mots").join(listed(context, "n - expected", "contexte"), "theme", "left")
+
+
+def _nearby_pairs(sentences: DataFrame) -> DataFrame:
+    """How often a ``stem`` is near an ``other`` (``n``), how often ``before`` it, and the ``expected`` n."""
+    ordered = sentences.selectExpr("stems", "posexplode(stems) AS (place, stem)")
+    ordered = ordered.selectExpr("stem", f"explode(slice(stems, place + 2, {NEARBY_WORDS})) AS other")
+    swapped = "stack(2, stem, other, 1, other, stem, 0) AS (stem, other, first)"
+    both_ways = ordered.where("stem != other").selectExpr(swapped)
+    pairs = stage(both_ways.groupBy("stem", "other").agg(F.count("*").alias("n"), F.sum("first").alias("before")))
+    reach = stage(pairs.groupBy("stem").agg(F.sum("n").cast("double").alias("reach")))
+    total = reach.agg(F.sum("reach")).first()[0] or 1
+    pairs = pairs.join(reach, "stem").join(reach.toDF("other", "other_reach"), "other")
+    return pairs.withColumn("expected", F.expr("reach * other_reach") / total)
+
+
+def _propagated_labels(links: DataFrame) -> DataFrame:
+    """Each linked ``stem`` takes, round after round, the ``label`` that weighs most among itself and its neighbours."""
+    # Whole weights add up alike in any order.
+    links = links.selectExpr("stem", "other", "ceil(1e6 * n / sqrt(reach * other_reach)) AS weight")
+    links = stage(links.union(links.groupBy("stem").agg(F.col("stem"), F.max("weight"))))
+    labels = links.where("stem = other").selectExpr("stem", "stem AS label")
+    for _ in range(PROPAGATION_ROUNDS):
+        votes = links.join(labels.toDF("other", "label"), "other")
+        votes = votes.groupBy("stem", "label").agg(F.sum("weight").alias("n"))
+        labels = stage(votes.groupBy("stem").agg(F.expr("min_by(label, struct(-n, label)) AS label")))
+    return labels
+
+
+def theme_weights(counts: DataFrame, by: str) -> DataFrame:
+    """From ``nb_avis`` per ``colonne``, ``theme`` and group, where no theme stands for all texts: each theme's share of
+    its group's texts (``poids``) and how that compares with its share over all groups (``indice``)."""
+
+    def all_texts(*alongside: str) -> Column:
+        return F.sum(F.when(F.isnull("theme"), F.col("nb_avis"))).over(Window.partitionBy("colonne", *alongside))
+
+    weight = F.col("nb_avis") / all_texts(by)
+    usual_weight = F.sum("nb_avis").over(Window.partitionBy("colonne", "theme")) / all_texts()
+    return counts.withColumns({"poids": weight, "indice": weight / usual_weight}).where(F.isnotnull("theme"))

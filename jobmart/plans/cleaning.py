@@ -100,7 +100,12 @@ def review_dates_parse(spark: SparkSession, folder: str) -> DataFrame:
     return cleaning.read_review_dates(dates).select("id_avis", "jour", "form")
 
 
-def review_dates_free_text(spark: SparkSession, folder: str) -> DataFrame:
+def review_dates_free_text(spark: SparkSession, folder: str, table: str = "f_avis") -> DataFrame:
     """A best guess at each review's day from any wording, with how it was found and how precise it is."""
-    dates = Zone(spark, folder).read("f_avis").select("id_avis", "date_publication", "date_ingestion").distinct()
+    dates = Zone(spark, folder).read(table).select("id_avis", "date_publication", "date_ingestion").distinct()
     return guess_review_dates(dates).select("id_avis", "date_texte", "jour", "method", "precision")
+
+
+def free_review_dates(spark: SparkSession, folder: str) -> DataFrame:
+    """``review_dates_free_text`` for the freely written reviews of ``f_avis_libres``."""
+    return review_dates_free_text(spark, folder, "f_avis_libres")

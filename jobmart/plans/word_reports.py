@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobmart.operators.themes import find_subjects, theme_descriptions, theme_weights
-from jobmart.operators.words import CLOUD_SIZE, NO_VALUE_TEXTS, commonest_words, unwanted_words
+from jobmart.operators.themes import Themes, split_sentences, theme_weights
+from jobmart.operators.words import CLOUD_SIZE, NO_VALUE_TEXTS, commonest_words, is_telling
 from jobmart.plans.model import Star, stop_words_of
-from jobmart.sources.workspace import checkpoint
+from jobmart.sources.workspace import stage
 
 
 def top_words(spark: SparkSession, folder: str, limit: int = CLOUD_SIZE) -> DataFrame:
@@ -20,24 +20,37 @@ def top_words_by_company(spark: SparkSession, folder: str, limit: int = CLOUD_SI
     return commonest_words(words, ["id_entreprise", "colonne"], limit)
 
 
-def review_themes(spark: SparkSession, folder: str, themes: int = 20, words_per_theme: int = 5) -> DataFrame:
+def review_themes(
+    spark: SparkSession, folder: str, themes: int = 50, words_per_theme: int = 15, table: str = "f_avis"
+) -> DataFrame:
     """The recurring themes of the pros and of the cons, and how much each weighs in each sector.
 
-    One row per ``colonne``, ``theme`` and ``secteur``. A theme is a subject like 'salaire', and ``mots`` is what is
-    typically said about it. ``nb_avis`` counts the sector's reviews that raise it and ``poids`` is their share of
-    those that have such a text. An ``indice`` above 1 means that the sector raises the theme more than sectors do
-    on the whole.
+    One row per ``colonne``, ``theme`` and ``secteur``. ``mots`` are the words that make up the theme, and ``contexte``
+    those that typically come with it. ``nb_avis`` counts the sector's reviews that raise it and ``poids`` is their
+    share of those that have such a text. An ``indice`` above 1 means that the sector raises the theme more than
+    sectors do on the whole.
 
     This needs the raw star, since a published one keeps neither articles nor sentences.
     """
     star = Star(spark, folder)
     if star.zone.cleaned:
         raise ValueError(f"themes are found in a raw star, but {folder} is a cleaned one")
-    opinions = star.opinions(star.with_sector(star.reviews), keep=["secteur"])
-    lowered = F.when(~F.col("texte").isin(*NO_VALUE_TEXTS), F.lower("texte"))
-    texts = checkpoint(opinions.withColumn("texte", lowered)).where(F.isnotnull("texte"))
-    unwanted = unwanted_words(stop_words_of(star.zone))
-    subjects = find_subjects(texts, unwanted, themes)
-    descriptions = theme_descriptions(texts, subjects, unwanted, words_per_theme)
-    described = theme_weights(texts, subjects, "secteur").join(descriptions, ["colonne", "theme"], "left")
-    return described.select("colonne", "theme", "mots", "secteur", "nb_avis", "poids", "indice")
+    opinions = star.opinions(star.zone.read(table).withColumn("review", F.col("id_avis")), ["review", "id_entreprise"])
+    texts = opinions.withColumn("texte", F.when(~F.col("texte").isin(*NO_VALUE_TEXTS), F.lower("texte")))
+    sentences = stage(split_sentences(texts, is_telling(stop_words_of(star.zone))))
+    found = Themes(sentences, themes)
+
+    text = ["review", "id_entreprise", "colonne"]
+    stems = sentences.select(*text, F.explode("stems").alias("stem"))
+    raised = stems.join(found.members, "stem").select(*text, "theme")
+    mentions = raised.unionByName(sentences.select(text), allowMissingColumns=True).distinct()
+    # Counted by company first, so that a company with very many reviews brings only a few rows into the join.
+    by_company = star.with_sector(mentions.groupBy("id_entreprise", "colonne", "theme").count())
+    counts = by_company.groupBy("colonne", "theme", "secteur").agg(F.sum("count").alias("nb_avis"))
+    described = theme_weights(counts, "secteur").join(found.descriptions(words_per_theme), "theme")
+    return described.select("colonne", "theme", "mots", "contexte", "secteur", "nb_avis", "poids", "indice")
+
+
+def free_review_themes(spark: SparkSession, folder: str, themes: int = 50, words_per_theme: int = 15) -> DataFrame:
+    """``review_themes`` for the freely written reviews of ``f_avis_libres``."""
+    return review_themes(spark, folder, themes, words_per_theme, "f_avis_libres")

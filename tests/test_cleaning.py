@@ -42,6 +42,26 @@ FREE_DATES = {
     "en févr. 2020": (date(2020, 2, 1), "month"),
     "11/2019": (date(2019, 11, 1), "month"),
     "printemps 2017": (date(2017, 1, 1), "year"),
+    "March 5 written by a former employee of this company in the year 2020": (date(2020, 3, 5), "day"),
+    "Tue 17 Mar 10am 2020": (date(2020, 3, 17), "day"),
+    "Sun 29 May 12:25 PM 2016": (date(2016, 5, 29), "day"),
+    "le 5 mars à 14h en 2020": (date(2020, 3, 5), "day"),
+    "22h48, le 3/11/2019": (date(2019, 3, 11), "day"),
+    "2020 March 5": (date(2020, 3, 5), "day"),
+    "5 Jan 21": (date(2021, 1, 5), "day"),
+    "3 mars 20": (date(2020, 3, 3), "day"),
+    "09-Sep-19": (date(2019, 9, 9), "day"),
+    "Jul 23, '19": (date(2019, 7, 23), "day"),
+    "réf. 26625, 23 novembre 2018": (date(2018, 11, 23), "day"),
+    "du 21 nov. 2018 au 22 déc. 2019": (date(2018, 11, 21), "day"),
+    "Hier à 10h10": (date(2021, 3, 30), "day"),
+    "le 24 décembre": (date(2020, 12, 24), "day"),
+    "March 31": (date(2021, 3, 31), "day"),
+    "en nov.": (date(2020, 11, 1), "month"),
+    "2020-03": (date(2020, 3, 1), "month"),
+    "2019-2020": (date(2019, 1, 1), "year"),
+    "le 31 juin 2020 à 9h": (None, None),
+    "marché de Noël": (None, None),
     "Feb 30, 2020": (None, None),
     "31/04/2017": (None, None),
     "sans date": (None, None),
@@ -58,7 +78,7 @@ def test_free_text_dates(spark, tmp_path):
     reviews = [
         (number, None, text, None, None, None, None, utc(2021, 3, 31, 23)) for number, text in enumerate(FREE_DATES)
     ]
-    guessed = cleaning.review_dates_free_text(spark, Lake.of(tmp_path, f_avis=reviews * 2).folder)
+    guessed = cleaning.free_review_dates(spark, Lake.of(tmp_path, f_avis_libres=reviews * 2).folder)
     assert_rows(
         guessed.select("id_avis", "jour", "precision"), [(n, *guess) for n, guess in enumerate(FREE_DATES.values())]
     )

@@ -3,15 +3,25 @@ from collections import Counter
 from random import Random
 
 from jobmart.operators.words import NO_VALUE_TEXTS
-from jobmart.plans.word_reports import review_themes
+from jobmart.plans.word_reports import free_review_themes, review_themes
 from tests.support import Lake, assert_rows, result_of, utc
 
-SAID_ABOUT = {"Le salaire": ["bas", "gelé"], "La cantine": ["chère", "fade"], "L'ambiance": ["froide", "tendue"]}
+# Made-up subjects. One word belongs to two of them.
+SUBJECTS = [
+    "salaire prime paie bonus mutuelle tickets".split(),
+    "cantine repas café menu dessert tickets".split(),
+    "train parking trajet métro vélo navette".split(),
+]
+FILLERS = ["pour être honnête", "en fin d'année", "le lundi matin", "malgré tout"]
+
+
+def stem(word):
+    return word.rstrip("sx") if len(word) > 3 else word
 
 
 @result_of(review_themes)
 def test_weights_count_the_reviews_that_raise_each_theme(result, lake):
-    themes = {(row.colonne, row.theme) for row in result}
+    themes = {stem(word): row.theme for row in result for word in row.mots.split()}
     sectors = dict(lake.expected("sector_default_member"))
     sector_of = {row[0]: sectors.get(row[1]) for row in lake.expected("company_dimension_clean")}
     texts, mentions = Counter(), Counter()
@@ -19,8 +29,9 @@ def test_weights_count_the_reviews_that_raise_each_theme(result, lake):
         for column, text in (("avantage", pros), ("inconvenient", cons)):
             if text and text not in NO_VALUE_TEXTS:
                 texts[column, sector_of.get(company)] += 1
-                words = set(re.findall(r"(?:[^\W\d_]|[\N{COMBINING GRAVE ACCENT}-\N{COMBINING TILDE}])+", text.lower()))
-                mentions.update((column, word, sector_of.get(company)) for word in words if (column, word) in themes)
+                words = re.findall(r"(?:[^\W\d_]|[\N{COMBINING GRAVE ACCENT}-\N{COMBINING TILDE}])+", text.lower())
+                raised = {themes[word] for word in map(stem, words) if word in themes}
+                mentions.update((column, theme, sector_of.get(company)) for theme in raised)
 
     def weighed(column, theme, sector):
         weight = mentions[column, theme, sector] / texts[column, sector]
@@ -28,26 +39,29 @@ def test_weights_count_the_reviews_that_raise_each_theme(result, lake):
         all_texts = sum(count for key, count in texts.items() if key[0] == column)
         return column, theme, sector, mentions[column, theme, sector], weight, weight * all_texts / everywhere
 
-    assert_rows([row[:2] + row[3:] for row in result], [weighed(*key) for key in mentions])
+    assert_rows([row[:2] + row[4:] for row in result], [weighed(*key) for key in mentions])
     assert bool(result) == bool(texts)
 
 
-def test_planted_themes_are_found_with_their_words_and_sectors(spark, tmp_path):
-    random, subjects = Random(0), list(SAID_ABOUT)
+def test_planted_themes_are_found_among_frequent_filler(spark, tmp_path):
+    random = Random(0)
 
     def complaint(sector):
-        raised = [subjects[sector], random.choice(subjects)]
-        return " ".join(f"{subject} reste vraiment {random.choice(SAID_ABOUT[subject])}." for subject in raised)
+        lists = [random.sample(words, 3) for words in (SUBJECTS[sector], random.choice(SUBJECTS))]
+        sentences = [f"{a}, {b} et {c} : vraiment {random.choice(['cher', 'flou', 'lent'])}" for a, b, c in lists]
+        sentences += [random.choice(["L'horaire reste flou", "Les horaires varient"]), "Voir le projet"]
+        return " ".join(f"{sentence} {random.choice(FILLERS)}." for sentence in sentences)
 
     lake = Lake.of(
         tmp_path,
-        f_avis=[(n, 1, None, "avis", complaint(n % 3), None, n % 3, utc(2022, 1, 1)) for n in range(300)],
+        f_avis_libres=[(n, 1, None, "avis", complaint(n % 3), None, n % 3, utc(2022, 1, 1)) for n in range(900)],
         d_entreprise=[(n, str(n), "x", None) for n in range(3)],
-        d_secteur=enumerate("abc"),
+        d_secteur=enumerate("012"),
+        stop_words=[("et",), ("en",), ("pour",)],
     )
-    typical = review_themes(spark, lake.folder, words_per_theme=2).where("indice > 1").collect()
-    assert {row.secteur: (row.theme, sorted(row.mots.split()), row.poids) for row in typical} == {
-        "a": ("salaire", ["bas", "gelé"], 1),
-        "b": ("cantine", ["chère", "fade"], 1),
-        "c": ("ambiance", ["froide", "tendue"], 1),
-    }
+    found = free_review_themes(spark, lake.folder).collect()
+    planted = [frozenset(words) - {"tickets"} for words in SUBJECTS]
+    words_of = {row.theme: frozenset(map(stem, row.mots.split())) - {"ticket"} for row in found}
+    assert set(words_of.values()) == {frozenset(map(stem, words)) for words in [*planted, ["horaire"]]}
+    assert all(row.theme in SUBJECTS[int(row.secteur)] and row.poids > 0.9 for row in found if row.indice > 1.3)
+    assert sum(row.indice > 1.3 for row in found) == 3
