@@ -10,7 +10,7 @@ from jobmart.functions.text import first_two_words, or_empty
 from jobmart.operators.frames import union_all
 from jobmart.operators.numbering import number_rows
 from jobmart.operators.records import RECORD_KEY, explode_reviews, record_order
-from jobmart.sources.workspace import checkpoint
+from jobmart.sources.workspace import stage
 
 OFFER_COLUMNS = ("id_offre", "id_entreprise", "id_ville", "id_type_poste", "libelle_emploi", "contenu", "date_posted")
 REVIEW_COLUMNS = ("id_avis", "id_note", "date_publication", "contenu_avis", "inconvenient", "avantage", "id_entreprise")
@@ -35,7 +35,7 @@ def _employer_ids(records: DataFrame, companies: DataFrame, loosely: Callable[[s
     namesakes = spellings.groupBy(loosely("_name").alias("_loose")).agg(F.min_by("_exact", "_earliest").alias("_near"))
     employers = _with_employer(records).select(_EMPLOYER).distinct().withColumn("_loose", loosely("_name"))
     found = employers.join(spellings, _EMPLOYER, "left").join(namesakes, "_loose")
-    return checkpoint(found.select(*_EMPLOYER, F.coalesce("_exact", "_near").alias("id_entreprise")))
+    return stage(found.select(*_EMPLOYER, F.coalesce("_exact", "_near").alias("id_entreprise")))
 
 
 def number_offers(records: DataFrame) -> DataFrame:

@@ -30,6 +30,12 @@ def one_row_each(*variants: dict[str, Column]) -> Column:
     return F.inline(F.array(*structs))
 
 
+def fingerprint(rows: DataFrame) -> str:
+    """Sixteen hex digits that tell these rows from any others, whatever their order."""
+    total = rows.agg(F.sum(F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(28)"))).first()[0]
+    return f"{int(total or 0) % 2**64:016x}"
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Deal the rows of a scan out to all cores if its files would leave most of them idle.
 

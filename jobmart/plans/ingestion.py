@@ -13,7 +13,8 @@ from jobmart.operators.numbering import number_rows
 from jobmart.operators.pages import field_rows, page_kind
 from jobmart.sources.files import content_as_html, read_saved_pages
 from jobmart.sources.landing_zone import ROUTES, LandingZone, ledger_values
-from jobmart.sources.workspace import run_folder
+from jobmart.sources.tables import Table
+from jobmart.sources.workspace import run_folder, stage
 from jobmart.sources.zones import Zone, new_release
 
 
@@ -42,32 +43,55 @@ def curated_zone_extract(spark: SparkSession, folder: str, output: str | None =
 
 
 def extract_pages(spark: SparkSession, folder: str, location: str, label: str = "") -> DataFrame:
-    """Write the curated release and return its descriptive metadata."""
+    """Write the curated release and return its descriptive metadata.
+
+    Pages are parsed where they are read, and only their fields are joined with the ledger. Those of a landing zone
+    are kept in ``parsed_pages`` beside the releases, so that each run parses only what has landed since the last.
+    """
     landing = LandingZone(spark, folder)
-    if landing.ledger.exists():
-        ledger, pages, key = landing.ledger.read(), content_as_html(landing.pages()), "fichier_cible"
+    history = landing.ledger.history
+    if history.commits():
+        ledger, pages, key = landing.ledger.read(), landing.pages(), "fichier_cible"
+        parsed = Table(spark, f"{location}/parsed_pages/{history.commits()[0].token}.parquet")
+        fields = parsed.catch_up(history, lambda runs: parse_pages(content_as_html(landing.pages(runs)), key))
     else:
         source = Zone(spark, folder)
         ledger, pages, key = source.read("metadata_technique"), source.read("web_files"), "file_name"
-    listed = ledger_values(ledger, "fichier_cible").withColumn("file_name", base_name("fichier_cible"))
-    absent = listed.join(pages, key, "left_anti").select("object_id", "fichier_cible")
+        fields = parse_pages(pages, key).unionByName(_misfiled_fields(_listed(ledger), pages))
+    absent = _listed(ledger).join(pages, key, "left_anti").select("object_id", "fichier_cible")
+    present = _listed(ledger).join(pages, key, "left_semi").where(F.isnotnull("type_fichier"))
     with new_release(spark, location, label) as curated:
         metadata, _ = concurrently(
             spark,
-            lambda: curated.add("metadata_descriptives", _describe_pages(listed, pages.select(key, "html"), key)),
+            lambda: curated.add("metadata_descriptives", _describe_pages(present, fields, key)),
             lambda: curated.add("absent_pages", absent),
         )
     return metadata
 
 
-def _describe_pages(listed: DataFrame, pages: DataFrame, key: str) -> DataFrame:
-    """The descriptive metadata of the listed pages. A file that was landed many times is parsed only once."""
-    known = listed.withColumn("type_fichier", page_kind("fichier_cible")).where(F.isnotnull("type_fichier"))
-    present = known.join(pages, key, "left_semi").select(key, "type_fichier", F.col("object_id").alias("landing_id"))
-    kind_order = F.array_position(constant(list(PAGE_RULES), "array<string>"), F.col("type_fichier"))
-    numbered = number_rows(present, [kind_order, "landing_id"], "object_id")
+def parse_pages(pages: DataFrame, key: str) -> DataFrame:
+    """The fields of the pages whose path or name, in the column ``key``, tells their kind."""
+    kinds = pages.select(key, page_kind(key).alias("type_fichier"), "html")
+    return field_rows(spread(kinds.where(F.isnotnull("type_fichier"))))
+
+
+def _listed(ledger: DataFrame) -> DataFrame:
+    named = {"file_name": base_name("fichier_cible"), "type_fichier": page_kind("fichier_cible")}
+    return ledger_values(ledger, "fichier_cible").withColumns(named)
 
-    fields = field_rows(spread(pages).join(numbered.select(key, "type_fichier").distinct(), key))
+
+def _misfiled_fields(listed: DataFrame, files: DataFrame) -> DataFrame:
+    """The fields of the odd files whose folder in the ledger gives them another kind than their name does."""
+    misfiled = listed.where(F.isnotnull("type_fichier") & ~page_kind("file_name").eqNullSafe(F.col("type_fichier")))
+    misfiled = stage(misfiled.select("file_name", "type_fichier").distinct())
+    fields = field_rows(files.select("file_name", "html").join(misfiled, "file_name"))
+    return fields.limit(0) if misfiled.isEmpty() else fields
+
+
+def _describe_pages(listed: DataFrame, fields: DataFrame, key: str) -> DataFrame:
+    """The descriptive metadata of the listed pages. A file that was landed many times is described as often."""
+    kind_order = F.array_position(constant(list(PAGE_RULES), "array<string>"), F.col("type_fichier"))
+    landings = listed.select(key, "type_fichier", F.col("object_id").alias("landing_id"))
+    described = fields.join(number_rows(landings, [kind_order, "landing_id"], "object_id"), [key, "type_fichier"])
     line_no = (F.col("object_id") - 1) * max(map(len, PAGE_RULES.values())) + F.col("field_no") + 1
-    described = fields.join(numbered, [key, "type_fichier"])
     return described.select(line_no.alias("line_no"), "object_id", "type_fichier", "colonne", "valeur")

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobmart.functions.companies import DEFAULT_SECTOR_ID
+from jobmart.operators.frames import fingerprint
 from jobmart.operators.similar_names import DEFAULT_THRESHOLD
 from jobmart.plans.ingestion import extract_pages
 from jobmart.plans.model import Star, stop_words_of
@@ -33,11 +34,12 @@ def pages_to_warehouse(
 ) -> DataFrame:
     """Bring the lake rooted at ``output`` up to date with the saved pages in ``folder``. Returns its companies.
 
-    Each stage is labelled with the release it was made from and is skipped while that stays current. So a stopped
-    run resumes at the stage it was in, and a run that finds no new page changes nothing.
+    Each stage is labelled with all that it was made from and is skipped while that stays current. So a stopped
+    run resumes at the stage it was in, and a run that finds no new page or stop word changes nothing.
     """
     root = output or run_folder(spark, "lake")
     curated, raw_star, production = (f"{root}/{zone}" for zone in ZONE_FOLDERS)
+    stop_words = stop_words_of(Zone(spark, folder))
 
     def extract(label: str) -> None:
         extract_pages(spark, root, curated, label)
@@ -46,7 +48,7 @@ def pages_to_warehouse(
         build_star(Zone(spark, curated).read("metadata_descriptives"), raw_star, label)
 
     def release(label: str) -> None:
-        raw, stop_words = Zone(spark, raw_star), stop_words_of(Zone(spark, folder))
+        raw = Zone(spark, raw_star)
         publish(raw, stop_words, production, threshold, approximate, _free_sector_id(raw), label)
 
     landing = LandingZone(spark, root)
@@ -54,7 +56,7 @@ def pages_to_warehouse(
     extracted = _run_stage(History(spark, curated), landing.ledger.history.latest().token, extract)
     built = _run_stage(History(spark, raw_star), extracted.token, build)
     matched_at = f"{'about' if approximate else 'at'}_{threshold:f}".replace(".", "_")
-    _run_stage(History(spark, production), f"{built.token}_{matched_at}", release)
+    _run_stage(History(spark, production), f"{built.token}_{matched_at}_{fingerprint(stop_words)}", release)
     return _company_overview(Star(spark, production))
 
 

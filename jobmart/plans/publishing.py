@@ -10,7 +10,7 @@ from jobmart.functions.companies import DEFAULT_SECTOR_ID
 from jobmart.operators import cleaning
 from jobmart.operators.frames import concurrently, one_row_each, small_frame, spread, union_all
 from jobmart.operators.periods import calendar
-from jobmart.operators.ratings import with_score_stars
+from jobmart.operators.ratings import rate_companies, with_score_stars
 from jobmart.operators.resolution import find_clusters, remap_companies, survivors, with_match_keys
 from jobmart.operators.similar_names import DEFAULT_THRESHOLD
 from jobmart.operators.words import reduce_opinions
@@ -115,12 +115,14 @@ def semantic_model_refresh(spark: SparkSession, folder: str, output: str | None
     """Write the typed reporting model, with its calendar, ratings and stars. Returns a row about each relationship.
 
     Rows whose key matches no dimension row stay in the model; a dimension with a repeated key fails the refresh.
+    Companies are rated on the reviews that the model keeps, so their stars can be recomputed from its tables.
     """
     star = Star(spark, folder)
+    kept_reviews = star.cleaned(star.reviews, lambda reviews: reviews.where(cleaning.has_content()))
     tables = {
         "f_avis": lambda: star.clean_reviews,
         "f_offres": lambda: star.clean_offers,
-        "d_entreprise": lambda: star.rated_companies,
+        "d_entreprise": lambda: rate_companies(star.companies, kept_reviews, star.notes),
         "d_ville": lambda: star.cities,
         "d_secteur": lambda: star.sectors,
         "d_type_poste": lambda: star.levels,

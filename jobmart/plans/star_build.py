@@ -101,7 +101,8 @@ def offers_fact_build(spark: SparkSession, folder: str) -> DataFrame:
     records = stage(pivot_records(_metadata(spark, folder), fields))
     builders = (facts.number_offers, dimensions.company_members, dimensions.label_members)
     offers, companies, labels = concurrently(spark, *(partial(build, records) for build in builders))
-    cities, levels = label_dimension(labels, "d_ville"), label_dimension(labels, "d_type_poste")
+    # Once stored, the dimensions have a size by which Spark can broadcast them instead of shuffling the texts.
+    cities, levels = (stage(label_dimension(labels, name)) for name in ("d_ville", "d_type_poste"))
     return facts.offer_fact(offers, records, companies, cities, levels)
 
 
@@ -111,7 +112,7 @@ def reviews_fact_build(spark: SparkSession, folder: str) -> DataFrame:
     records = stage(with_reviews(pivot_records(_metadata(spark, folder), fields)))
     builders = (facts.number_reviews, dimensions.company_members, dimensions.note_dimension)
     reviews, companies, notes = concurrently(spark, *(partial(build, records) for build in builders))
-    return facts.review_fact(reviews, records, companies, notes)
+    return facts.review_fact(reviews, records, companies, stage(notes))
 
 
 def company_headquarters(spark: SparkSession, folder: str) -> DataFrame:

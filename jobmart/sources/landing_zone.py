@@ -4,12 +4,13 @@ Pages are packed into Parquet below their route's folder, since billions of tiny
 
     <root>/1_LANDING_ZONE/site=LINKEDIN/kind=EMP/run=<run>/
     <root>/metadata_technique.csv/
+    <root>/landed_paths.parquet/       the ledger's paths alone, so that no run has to parse the whole ledger
 
 A run stores its pages first and then appends to the ledger. Only runs that the ledger knows count as landed, so one
 that stops midway leaves nothing visible and is simply made again.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,7 +22,7 @@ from jobmart.operators.numbering import largest_id, number_rows
 from jobmart.schemas import SCHEMAS
 from jobmart.sources import filesystem
 from jobmart.sources.csv_tables import CSV
-from jobmart.sources.history import APPEND
+from jobmart.sources.history import APPEND, Commit
 from jobmart.sources.tables import FileFormat, Table
 from jobmart.sources.workspace import stage
 
@@ -65,13 +66,14 @@ def route_files(files: DataFrame, routes: Mapping[str, str]) -> DataFrame:
     return routed.withColumn("fichier_cible", F.concat_ws("/", F.lit(LANDING_FOLDER), "site", "kind", "file_name"))
 
 
-def _not_yet_landed(routed: DataFrame, ledger: DataFrame) -> DataFrame:
-    """Settled on paths alone, in joins whose right side is small whenever there is little to land. So a small batch
-    shuffles neither a large ledger nor the content of a large source."""
+def _not_yet_landed(routed: DataFrame, landed: DataFrame) -> DataFrame:
+    """Settled on paths alone. The content then meets only the known paths or the new ones, whichever are fewer, so
+    neither a large first delivery nor a large source with little news has to be shuffled."""
     paths = routed.select("fichier_cible")
-    landed = ledger_values(ledger, "fichier_cible").join(paths, "fichier_cible", "left_semi")
-    new = paths.join(landed.select("fichier_cible").distinct(), "fichier_cible", "left_anti")
-    return routed.join(stage(new), "fichier_cible", "left_semi")
+    known = stage(landed.join(paths, "fichier_cible", "left_semi").distinct())
+    if 2 * known.count() <= paths.count():
+        return routed.join(known, "fichier_cible", "left_anti")
+    return routed.join(stage(paths.join(known, "fichier_cible", "left_anti")), "fichier_cible", "left_semi")
 
 
 class LandingZone:
@@ -81,17 +83,24 @@ class LandingZone:
         self.spark = spark
         self.folder = f"{root}/{LANDING_FOLDER}"
         self.ledger = Table(spark, f"{root}/metadata_technique.csv", SCHEMAS["metadata_technique"], LEDGER_FORMAT)
-
-    def pages(self) -> DataFrame:
-        """Every landed page, once per ``fichier_cible``."""
-        return self._pages_of([commit.token for commit in self.ledger.history.commits()])
+        self._landed_paths = Table(spark, f"{root}/landed_paths.parquet")
+
+    def pages(self, runs: Sequence[Commit] | None = None) -> DataFrame:
+        """Every landed page, once per ``fichier_cible``, or only those that some writes to the ledger landed."""
+        tokens = {run.token for run in (self.ledger.history.writes() if runs is None else runs)}
+        pattern = f"{filesystem.literal(self.folder)}/site=*/kind=*/run={min(tokens) if len(tokens) == 1 else '*'}"
+        folders = [folder for folder in filesystem.glob(self.spark, pattern) if folder.rpartition("=")[2] in tokens]
+        if not folders:
+            return small_frame(self.spark, [], _PAGES_SCHEMA)
+        paths = [filesystem.literal(folder) for folder in folders]
+        return self.spark.read.load(paths, "parquet", _PAGES_SCHEMA, basePath=self.folder)
 
     def land(self, files: DataFrame, routes: Mapping[str, str] = ROUTES, now: datetime | None = None) -> DataFrame:
         """Land the files (``file_name``, ``content``) that the ledger does not list yet; return the new landings."""
         self.ledger.prepare_for(APPEND)
         pending, has_ledger = route_files(files, routes), self.ledger.exists()
         if has_ledger:
-            pending = _not_yet_landed(pending, self.ledger.read())
+            pending = _not_yet_landed(pending, self._landed_paths.catch_up(self.ledger.history, self._paths_of))
         last_id = self._last_id() if has_ledger else 0
 
         run = self.ledger.history.begin(APPEND)
@@ -99,7 +108,7 @@ class LandingZone:
         stored = pending.withColumns({"n_bytes": n_bytes, "run": F.lit(run.token)})
         stored.write.partitionBy("site", "kind", "run").parquet(self.folder, mode="append")
 
-        landed = self._pages_of([run.token]).select("route_no", "file_name", "fichier_cible", "n_bytes")
+        landed = self.pages([run]).select("route_no", "file_name", "fichier_cible", "n_bytes")
         landings = number_rows(landed, ["route_no", "file_name"], "object_id", after=last_id).select(
             "fichier_cible",
             source_path().alias("fichier_source"),
@@ -117,8 +126,5 @@ class LandingZone:
         """As noted by the previous run; only a ledger that came from elsewhere has to be searched."""
         return self.ledger.counts().get("last_id") or largest_id(self.ledger.read(), "object_id")
 
-    def _pages_of(self, runs: list[str]) -> DataFrame:
-        if not filesystem.exists(self.spark, self.folder):
-            return small_frame(self.spark, [], _PAGES_SCHEMA)
-        stored = self.spark.read.schema(_PAGES_SCHEMA).parquet(filesystem.literal(self.folder))
-        return stored.where(F.col("run").isin(runs))
+    def _paths_of(self, runs: list[Commit]) -> DataFrame:
+        return ledger_values(self.ledger.read_commits(*runs), "fichier_cible").drop("object_id")

@@ -77,6 +77,14 @@ def test_a_landing_zone_is_audited_against_its_source(spark, source, output):
     assert_rows(statuses, [("1", "landed"), ("2", "landed"), ("3", "landed"), ("4", "pending"), ("n", "ignored")])
 
 
+def test_names_that_spark_takes_for_hidden_land_too(spark, tmp_path):
+    contents = {"1-INFO-EMP.html": b"a", "_2-INFO-EMP é.html": b"\xff\xfe", ".3-INFO-EMP.html": b""}
+    for name, content in contents.items():
+        (tmp_path / name).write_bytes(content)
+    landings = landing_zone_ingest(spark, str(tmp_path)).select("fichier_source", "n_bytes")
+    assert_rows(landings, [(f"0_SOURCE_WEB/{name}", len(content)) for name, content in contents.items()])
+
+
 def test_routes_can_be_chosen(spark, source):
     landings = landing_zone_ingest(spark, str(source), routes={"*.tx?": "OFFICE/NOTES"})
     assert_rows(landings.select("fichier_cible"), [("1_LANDING_ZONE/OFFICE/NOTES/notes.txt",)])

@@ -5,7 +5,7 @@ import re
 import pytest
 
 from jobmart.operators.resolution import remap_companies
-from jobmart.plans import company_reports, offer_reports, page_fields, quality, star_build, word_reports
+from jobmart.plans import company_reports, ingestion, offer_reports, page_fields, quality, star_build, word_reports
 from jobmart.sources.workspace import stage
 from jobmart.sources.zones import Zone
 from tests.support import Lake, assert_rows, utc
@@ -87,6 +87,29 @@ def test_python_runs_only_to_parse_and_only_once(spark, awkward_lake, query, pyt
     assert not re.search("CartesianProduct|NestedLoopJoin", plan)
 
 
+def shuffles(result):
+    """The partitioning and the columns of each hash exchange that a plan starts out with."""
+    pending = [result._jdf.queryExecution().executedPlan().initialPlan()]
+    while pending:
+        node = pending.pop()
+        pending += [node.children().apply(index) for index in range(node.children().size())]
+        if node.nodeName() == "Exchange" and "hashpartitioning" in (keys := node.outputPartitioning().toString()):
+            yield keys, list(node.schema().fieldNames())
+
+
+def test_pages_are_parsed_before_any_join(spark, settings, awkward_lake, monkeypatch):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(Zone, "add", lambda zone, name, rows: rows)
+    carried = [columns for _, columns in shuffles(ingestion.curated_zone_extract(spark, awkward_lake.folder))]
+    assert carried and not any("html" in columns for columns in carried)
+
+
+@pytest.mark.parametrize("build", [star_build.offers_fact_build, star_build.reviews_fact_build])
+def test_facts_are_not_shuffled_on_level_or_score(spark, settings, awkward_lake, build):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "8k"})
+    assert not any(re.search("type_poste|note", keys) for keys, _ in shuffles(build(spark, awkward_lake.folder)))
+
+
 def test_counting_offers_reads_none_of_their_text(spark, awkward_lake):
     assert "contenu" not in plan_of(offer_reports.offers_growth_monthly_by_sector(spark, awkward_lake.folder))
 

@@ -10,7 +10,7 @@ from jobmart.sources.history import History
 from jobmart.sources.landing_zone import LandingZone
 from jobmart.sources.zones import Zone
 from tests.brute_force import pages, star
-from tests.support import Lake, assert_rows, result_of, stopping_at, utc
+from tests.support import Lake, assert_rows, result_of, stopping_at, utc, write_table
 
 
 def published(lake):
@@ -101,7 +101,10 @@ def test_the_model_has_ratings_and_a_repeated_key_leaves_it_in_place(spark, awkw
 
     model = Zone(spark, output)
     assert len(model.schemas) == 8
-    stars = [(row[0], row[-1]) for row in awkward_lake.expected("company_ratings")]
+    kept = {row[0] for row in awkward_lake.expected("reviews_clean")}
+    tables = {name: awkward_lake.rows(name) for name in ("d_entreprise", "d_note")}
+    rated = Lake.of(tmp_path / "kept", f_avis=[row for row in awkward_lake.rows("f_avis") if row[0] in kept], **tables)
+    stars = [(row[0], row[-1]) for row in rated.expected("company_ratings")]
     assert_rows(model.read("d_entreprise").select("id_entreprise", "etoiles"), stars)
     assert_rows(model.read("d_note"), [row[:-1] for row in awkward_lake.expected("note_stars")])
 
@@ -138,3 +141,9 @@ def test_the_lake_resumes_after_a_stop_and_takes_in_new_pages(spark, tmp_path, o
     assert Zone(spark, f"{output}/curated").counts == {"metadata_descriptives": 47 * 4, "absent_pages": 0}
     assert Zone(spark, f"{output}/raw_star").counts["d_secteur"] == 46
     assert Zone(spark, f"{output}/production").counts["d_secteur"] == 47
+    parsed = sorted((tmp_path / "output/curated/parsed_pages").glob("*/v*"))
+    assert [spark.read.parquet(str(folder)).count() for folder in parsed] == [2 * 4, 45 * 4]
+
+    write_table(source / "stop_words.parquet", "stop_words", [("le",)])
+    pages_to_warehouse(spark, str(source), output)
+    assert releases() == [2, 2, 3]
