@@ -7,6 +7,8 @@ The exact join builds on that in three steps, none of which can lose a pair:
    than the pair has characters to spare. Some segment i is then intact with exactly i unmatched characters before
    it, x of them in the longer name and y = i - x in the shorter, where it therefore stands y - x places later.
    So the shorter name looks up one substring for each partner length and each possible x and y.
+   Lengths with very many names are cut into yet one more segment, which leaves a second one intact in the same way.
+   Looking up both at once takes more look-ups, but each meets only a small fraction of the names.
 2. Letter masks, tested inside the join: a letter that one name has more often than the other cannot match.
 3. The score itself, computed only for the distinct pairs that remain.
 
@@ -26,6 +28,12 @@ from jobmart.sources.workspace import checkpoint
 
 DEFAULT_THRESHOLD = 0.85
 
+# Pairs of segments pay once a length has this many names for each time that they multiply its look-ups.
+NAMES_PER_LOOK_UP = 2000
+
+# The approximate search misses a pair with the fewest common letter pairs this rarely, using at most so many bands.
+WORST_MISS_RATE, MOST_BANDS = 0.05, 160
+
 # Keeps rounding in threshold * length from demanding one matching character too many.
 _SLACK = 1e-9
 
@@ -44,15 +52,29 @@ def similar_names_between(first: DataFrame, second: DataFrame, threshold: float
     return _score(in_order, threshold)
 
 
-def likely_similar_names(
-    names: DataFrame, threshold: float = DEFAULT_THRESHOLD, bands: int = 40, band_size: int = 4
-) -> DataFrame:
-    """Nearly all of ``similar_names``, from far fewer candidates: those that share a MinHash band of letter pairs.
+def similar_to_new_names(known: DataFrame, new: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
+    """The pairs of ``similar_names`` that have a ``new`` name. No two ``known`` names ever meet."""
+    # New names are indexed once, on side 1, and look at both sides.
+    sides = new.selectExpr("name", "stack(2, 1, 1, 2, 0) AS (side, sought)").union(known.selectExpr("name", "0", "1"))
+    return _score(_segment_join(sides, threshold, TILE_ROWS).select("short_name", "long_name"), threshold)
+
+
+def banding(threshold: float) -> tuple[int, int]:
+    """The number and size of MinHash bands: the most selective ones that keep WORST_MISS_RATE.
 
-    Names that share the fraction J of their letter pairs are missed with probability (1 - J^band_size)^bands.
-    With the defaults that is 2 % at J = 0.55, three typos in twenty letters, and 0.002 % at J = 0.7.
+    At worst, as when neighbours are swapped, each unmatched letter spoils three letter pairs. Names that share the
+    fraction J of their letter pairs are missed with probability (1 - J^size)^bands.
     """
+    intact = min(max(1 - 3 * (1 - threshold), 0.1), 0.99)
+    overlap = intact / (2 - intact)
+    choices = ((math.ceil(math.log(WORST_MISS_RATE) / math.log1p(-(overlap**size))), size) for size in range(8, 0, -1))
+    return next(choice for choice in choices if choice[0] <= MOST_BANDS)
+
+
+def likely_similar_names(names: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
+    """Nearly all of ``similar_names``, from far fewer candidates: those that share a MinHash band of letter pairs."""
     _check_threshold(threshold)
+    bands, band_size = banding(threshold)
     names = checkpoint(_with_letter_masks(names).withColumn("bands", minhash_bands("name", bands, band_size)))
     signature = F.explode("bands").alias("signature")
     longer, shorter = (names.select(*_described_as(role), signature) for role in ("long", "short"))
@@ -71,12 +93,19 @@ def _segment_join(names: DataFrame, threshold: float, tile_rows: int) -> DataFra
     _check_threshold(threshold)
     names = checkpoint(_with_letter_masks(names))
     names_by_size = dict(names.groupBy("size").count().collect())
-    cuts = [{"long_size": size, "parts": _parts(size, count, threshold)} for size, count in names_by_size.items()]
-    cuts = constant(cuts, "array<struct<long_size: bigint, parts: bigint>>")
+    longer, shorter = segment_signatures(names, names_by_size, threshold)
+    largest_class = max(names_by_size.values(), default=0)
+    return tiled_join(longer, shorter, "signature", _can_match(F.col("matching")), largest_class, tile_rows)
+
 
+def segment_signatures(names: DataFrame, names_by_size: dict, threshold: float) -> tuple[DataFrame, DataFrame]:
+    """The signatures under which each name is found as the longer of a pair, and those it looks up as the shorter."""
+    cuts = [_cut(size, count, threshold) for size, count in names_by_size.items()]
+    cuts = constant(cuts, "array<struct<long_size: bigint, parts: bigint, paired: boolean>>")
     longer = (
         names.select("*", F.inline(F.filter(cuts, lambda cut: cut.long_size == F.col("size"))))
-        .selectExpr("*", "explode(sequence(0, greatest(parts - 1, 0))) AS part", "0 AS shift")
+        .selectExpr("*", "explode(sequence(0, greatest(parts - 1 - int(paired), 0))) AS part", "0 AS shift")
+        .selectExpr("*", "explode(sequence(part + 1, if(paired, parts - 1, part + 1))) AS part_2", "0 AS shift_2")
         .select(*_described_as("long"), "side", _segment_signature("side"))
     )
     longest_partner = F.col("size") * ((2 - threshold) / threshold) + 1
@@ -87,21 +116,23 @@ def _segment_join(names: DataFrame, threshold: float, tile_rows: int) -> DataFra
         .where("matching <= size")
         .selectExpr("*", "explode(sequence(0, sign(parts) :: int * (long_size - matching))) AS x")
         .selectExpr("*", "explode(sequence(0, sign(parts) :: int * (size - matching))) AS y")
-        .selectExpr("*", "x + y AS part", "y - x AS shift")
+        .selectExpr("*", "explode(sequence(x, if(paired, long_size - matching, x))) AS x_2")
+        .selectExpr("*", "explode(sequence(y, if(paired, size - matching, y))) AS y_2")
+        .selectExpr("*", "x + y AS part", "y - x AS shift", "x_2 + y_2 + 1 AS part_2", "y_2 - x_2 AS shift_2")
         .select(*_described_as("short"), "matching", _segment_signature("sought"))
     )
-    largest_class = max(names_by_size.values(), default=0)
-    return tiled_join(longer, shorter, "signature", _can_match(F.col("matching")), largest_class, tile_rows)
+    return longer, shorter
 
 
-def _parts(size: int, names: int, threshold: float) -> int:
-    """Into how many segments the names of one length are cut.
+def _cut(size: int, names: int, threshold: float) -> dict:
+    """Into how many ``parts`` the names of one length are cut, and whether these are looked up ``paired``.
 
     Zero means that they are found by their length alone. That is cheaper where a length has no more names than
     segments, and keeps a few very long names from causing millions of look-ups.
     """
     spare = max(total - 2 * math.ceil(threshold / 2 * total - _SLACK) for total in (2 * size - 1, 2 * size))
-    return spare + 1 if names > spare + 1 else 0
+    paired = names > max(spare + 1, NAMES_PER_LOOK_UP * (spare / 4 + 1) ** 2)
+    return {"long_size": size, "parts": spare + 1 + paired if names > spare + 1 else 0, "paired": paired}
 
 
 def _fewest_matching(threshold: float) -> Column:
@@ -109,10 +140,16 @@ def _fewest_matching(threshold: float) -> Column:
 
 
 def _segment_signature(side: str) -> Column:
-    """Stands for the substring of ``name`` that lies ``shift`` places after segment ``part`` of a longer name."""
-    start, end = (f"({part} * long_size div parts)" for part in ("part", "(part + 1)"))
-    segment = f"if(parts = 0, '', substring(name, {start} + shift + 1, {end} - {start}))"
-    return F.expr(f"xxhash64({side}, long_size, part, {segment}) AS signature")
+    """Stands for the substring of ``name`` that lies ``shift`` places after segment ``part`` of a longer name, and if
+    segments are paired, for that of ``shift_2`` and ``part_2`` as well."""
+
+    def segment(part: str, shift: str) -> str:
+        # No divisor is zero even in a branch not taken: the JVM may hoist a division out of its loop, past any test.
+        start, end = (f"({edge} * long_size div greatest(parts, 1))" for edge in (part, f"({part} + 1)"))
+        return f"xxhash64({part}, substring(name, {start} + {shift} + 1, {end} - {start}))"
+
+    first, second = f"if(parts = 0, 0, {segment('part', 'shift')})", f"if(paired, {segment('part_2', 'shift_2')}, 0)"
+    return F.expr(f"xxhash64({side}, long_size, {first}, {second}) AS signature")
 
 
 def _on_all_cores(rows: DataFrame, *keys: str) -> DataFrame:

@@ -1,5 +1,7 @@
+from collections import Counter
 from itertools import combinations, product
 from random import Random
+from string import ascii_lowercase
 
 import pytest
 from hypothesis import given
@@ -65,6 +67,27 @@ def test_the_join_loses_no_pair(spark, threshold, tile_rows):
     assert_rows(similar_names(frame(spark, NAMES), threshold, tile_rows), qualifying(shorter_first(NAMES), threshold))
 
 
+@pytest.mark.parametrize("threshold", [0.6, 0.85, 1])
+def test_pairs_of_segments_lose_no_pair(spark, monkeypatch, threshold):
+    monkeypatch.setattr("jobmart.operators.similar_names.NAMES_PER_LOOK_UP", 0)
+    names = misspellings(3, "abcd", [*range(1, 21)] * 3)
+    assert_rows(similar_names(frame(spark, names), threshold), qualifying(shorter_first(names), threshold))
+
+
+def test_minhash_finds_each_kind_of_typo_at_each_length(spark):
+    random, kind_of = Random(4), {}
+    for length, _ in product(range(3, 13), range(150)):
+        name, at = "".join(random.sample(ascii_lowercase, length)), random.randrange(length - 1)
+        one, other = name[at : at + 2]
+        middles = {"swap": other + one, "insertion": f"{one}é{other}", "substitution": f"é{other}"}
+        for kind, middle in middles.items():
+            if qualifying([(name, typo := name[:at] + middle + name[at + 2 :])], 0.85):
+                kind_of[frozenset([name, typo])] = kind, length
+    found = likely_similar_names(frame(spark, set().union(*kind_of))).collect()
+    hits, planted = Counter(kind_of.get(frozenset(row[:2])) for row in found), Counter(kind_of.values())
+    assert len(planted) == 22 and all(hits[case] >= 0.95 * count for case, count in planted.items())
+
+
 def test_the_join_between_two_tables_loses_no_pair(spark):
     first, second = set(NAMES[::2]), set(NAMES[::3])
     found = similar_names_between(frame(spark, first), frame(spark, second), 0.8)
