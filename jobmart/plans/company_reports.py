@@ -12,7 +12,8 @@ from jobmart.operators.similar_names import DEFAULT_THRESHOLD
 from jobmart.plans.model import Star
 from jobmart.plans.offer_reports import count_offers
 from jobmart.plans.star_build import company_headquarters
-from jobmart.sources.workspace import checkpoint
+from jobmart.sources.workspace import stage
+from jobmart.sources.zones import output_zone
 
 _NAMED = ("id_entreprise", "nom_entreprise")
 
@@ -75,14 +76,16 @@ def company_ratings(spark: SparkSession, folder: str) -> DataFrame:
     return rated.select("id_entreprise", "note_entreprise", "note_secteur", "note", "arrondi_note", "etoiles")
 
 
-def company_profiles(spark: SparkSession, folder: str, metadata: str | None = None) -> DataFrame:
-    """Everything known about each company: its sector, size, head office, rating and stars.
+def company_profiles(
+    spark: SparkSession, folder: str, metadata: str | None = None, output: str | None = None
+) -> DataFrame:
+    """Write each company with its sector, size, head office, rating and stars as the table ``company_profiles``.
 
     Head offices come from the company pages in the descriptive metadata, which may lie in another folder.
     """
     star = Star(spark, folder)
-    offices = checkpoint(company_headquarters(spark, metadata or folder).withColumnRenamed("nom_entreprise", "name"))
-    return (
+    offices = stage(company_headquarters(spark, metadata or folder).withColumnRenamed("nom_entreprise", "name"))
+    return output_zone(spark, output, "profiles").table("company_profiles").replace(
         star.rated_companies.join(star.sectors, "id_secteur", "left")
         .join(offices, trim("nom_entreprise") == F.col("name"), "left")
         .fillna(UNKNOWN, ["siege_social", "pays"])

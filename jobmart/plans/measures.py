@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from jobmart.operators.frames import union_all
 from jobmart.operators.ratings import rating_measures, with_score_stars
+from jobmart.operators.selections import selected
 from jobmart.plans.model import Star
 from jobmart.plans.offer_reports import count_offers
 
@@ -27,33 +28,31 @@ def market_measures(
 
     Attributes of the calendar and of companies reach both facts; place and level reach only offers, and a score's
     stars (``etoile``) only reviews. A filter leaves a fact that it does not reach whole. Grouping by an attribute
-    that does not reach a fact leaves that fact's measures null. None among a filter's values selects the unknown.
+    that does not reach a fact leaves that fact's measures null. None among a filter's values selects the unknown,
+    and a filter without values filters nothing.
     """
     star, where = Star(spark, folder), where or {}
     used = {*by, *where}
     if unknown := used - OFFER_ATTRIBUTES - REVIEW_ATTRIBUTES:
         raise ValueError(f"unknown attributes: {', '.join(sorted(unknown))}")
 
-    def selected(fact: DataFrame, reaching: set[str]) -> DataFrame:
+    def reached(fact: DataFrame, reaching: set[str]) -> DataFrame:
         if used & PERIODS.keys():
             fact = fact.withColumns({name: part("jour") for name, part in PERIODS.items()})
         if used & COMPANY_ATTRIBUTES:
             fact = fact.join(star.rated_companies if "etoiles" in used else star.companies, "id_entreprise", "left")
         if "secteur" in used:
             fact = fact.join(star.sectors, "id_secteur", "left")
-        for attribute in reaching & where.keys():
-            chosen = F.col(attribute).isin(*where[attribute])
-            fact = fact.where(chosen | F.isnull(attribute) if None in where[attribute] else chosen)
-        return fact
+        return selected(fact, {attribute: where[attribute] for attribute in reaching & where.keys()})
 
     parts, measures = [], dict.fromkeys(["nb_offres", "nb_avis"], F.lit(None).cast("bigint"))
     measures["avg_note"] = F.lit(None).cast("double")
     if OFFER_ATTRIBUTES.issuperset(by):
-        parts.append(count_offers(selected(star.offers_with("jour", *used - {"secteur"}), OFFER_ATTRIBUTES), *by))
+        parts.append(count_offers(reached(star.offers_with("jour", *used - {"secteur"}), OFFER_ATTRIBUTES), *by))
         measures["nb_offres"] = F.zeroifnull(F.max("nb_offres"))
     if REVIEW_ATTRIBUTES.issuperset(by):
         labels = with_score_stars(star.notes).select("id_note", "etoile")
-        reviews = selected(star.dated_reviews().join(labels, "id_note", "left"), REVIEW_ATTRIBUTES)
+        reviews = reached(star.dated_reviews().join(labels, "id_note", "left"), REVIEW_ATTRIBUTES)
         parts.append(rating_measures(reviews.withColumn("nb_avis", F.lit(1)), star.notes, by))
         measures |= {"nb_avis": F.zeroifnull(F.max("nb_avis")), "avg_note": F.max("note_distincte")}
     if not parts:

@@ -19,7 +19,9 @@ from jobmart.operators.distinct_counts import count_distinct_by_sets, fan_out
 from jobmart.operators.frames import one_row_each, small_frame, union_all
 from jobmart.operators.numbering import number_rows, rank_few, rank_many
 from jobmart.operators.periods import calendar, year_on_year
+from jobmart.operators.selections import other_than
 from jobmart.plans.model import Star
+from jobmart.sources.workspace import stage
 
 # The job level that the funnel and its slicer hide.
 IRRELEVANT_LEVEL = "Non pertinent"
@@ -31,11 +33,6 @@ def count_offers(offers: DataFrame, *by: Column | str) -> DataFrame:
     return offers.groupBy(*by).agg(F.count_distinct("id_offre").alias("nb_offres"))
 
 
-def other_than(column: str, values: Sequence[str]) -> Column:
-    """A filter that hides the values but, unlike SQL's NOT IN, keeps the null group."""
-    return F.isnull(column) | ~F.col(column).isin(*values)
-
-
 def busiest(counts: DataFrame, label: str, among: Column) -> str | None:
     """From ``count_offers``, the eligible label with the most offers, and the smallest among equals."""
     return counts.agg(F.min(F.when(among, F.struct(-F.col("nb_offres"), label)))[label]).first()[0]
@@ -142,6 +139,7 @@ def offers_slicer_cube(spark: SparkSession, folder: str) -> DataFrame:
     subsets = product(*((attribute, None) for attribute in attributes))
     selections = {"".join((name or "-")[0] for name in subset): list(filter(None, subset)) for subset in subsets}
     offers = Star(spark, folder).offers_with("jour", *attributes).withColumn("annee", F.year("jour"))
+    offers = stage(offers.select("id_offre", "id_entreprise", *attributes))
     offer_counts = count_distinct_by_sets(offers, "id_offre", selections, "selection", "nb_offres")
 
     # A company has one sector, so employers are counted within sectors only and then added up across them.

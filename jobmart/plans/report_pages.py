@@ -1,6 +1,10 @@
-"""Whole report pages: every visual of a page under one selection of its slicers. An empty selection filters nothing."""
+"""Whole report pages: every visual of a page under one selection of its slicers and clicks.
+
+An empty selection filters nothing, and None in a selection stands for the null group.
+"""
 
 from collections.abc import Sequence
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -9,25 +13,23 @@ from jobmart.functions.companies import DEFAULT_SECTOR
 from jobmart.functions.dates import month_name
 from jobmart.functions.numbers import STAR, growth
 from jobmart.functions.text import UNKNOWN, fold
+from jobmart.operators.distinct_counts import count_distinct_by_sets
 from jobmart.operators.frames import one_row_each, small_frame, union_all
-from jobmart.operators.words import commonest_words
+from jobmart.operators.numbering import top_per_group
+from jobmart.operators.selections import among, other_than, selected
+from jobmart.operators.words import CLOUD_SIZE, commonest_words
 from jobmart.plans.model import Star
-from jobmart.plans.offer_reports import (
-    IRRELEVANT_LEVEL,
-    PLACEHOLDER_NAMES,
-    busiest,
-    count_offers,
-    other_than,
-    with_total_row,
-)
+from jobmart.plans.offer_reports import IRRELEVANT_LEVEL, PLACEHOLDER_NAMES, busiest, count_offers, with_total_row
 from jobmart.sources.workspace import stage
 
 # The job levels that the archive page lets its reader choose from.
 ARCHIVE_LEVELS = ("Confirmé", "Manager", "Premier emploi", "Stagiaire")
 
 
-def _selected(column: str, values: Sequence[str | None]) -> Column:
-    return F.col(column).isin(*values) if values else F.lit(True)
+def _offer_labels() -> dict[str, Column]:
+    """The label under which an offer shows in each visual of its page that can be clicked."""
+    periods = {"annee": F.year("jour").cast("string"), "mois": month_name(F.month("jour"))}
+    return {"ville": F.col("ville"), "type_poste": F.col("type_poste")} | periods
 
 
 def slicer_values(spark: SparkSession, folder: str) -> DataFrame:
@@ -36,7 +38,7 @@ def slicer_values(spark: SparkSession, folder: str) -> DataFrame:
     choices = {
         "secteur": star.sectors.select("secteur"),
         "type_poste": star.levels.where(other_than("type_poste", [IRRELEVANT_LEVEL])).select("type_poste"),
-        "type_poste_archive": star.levels.where(_selected("type_poste", ARCHIVE_LEVELS)).select("type_poste"),
+        "type_poste_archive": star.levels.where(among("type_poste", ARCHIVE_LEVELS)).select("type_poste"),
         "etoiles": star.rated_companies.select("etoiles"),
     }
     values = union_all(rows.select(F.lit(slicer), "*").toDF("slicer", "value") for slicer, rows in choices.items())
@@ -51,38 +53,40 @@ def offers_page_report(
     levels: Sequence[str] = ("Premier emploi",),
     cities: Sequence[str] = (),
     years: Sequence[int] = (),
+    months: Sequence[str] = (),
 ) -> DataFrame:
     """The offers page: the total, and offers by city, level, year and month.
 
     The page opens on first jobs in the sector with the most offers, which is what ``sectors=None`` selects.
-    ``cities`` and ``years`` stand for clicks on the map and on the bars, which filter the other visuals.
+    ``cities``, ``years`` and ``months`` (by French name) stand for clicks on the map and on the bars.
     """
     star = Star(spark, folder)
     if sectors is None:
         by_sector = count_offers(star.offers_with("secteur"), "secteur")
         sectors = [busiest(by_sector, "secteur", among=F.col("secteur") != DEFAULT_SECTOR)]
-    offers = star.offers_with("jour", "type_poste", "ville", "secteur").withColumn("annee", F.year("jour"))
-    for column, values in {"secteur": sectors, "type_poste": levels, "ville": cities, "annee": years}.items():
-        offers = offers.where(_selected(column, values))
-    labels = {
-        "total": F.lit(None),
-        "ville": F.col("ville"),
-        "type_poste": F.col("type_poste"),
-        "annee": F.col("annee"),
-        "mois": month_name(F.month("jour")),
-    }
-    visuals = one_row_each(*({"visual": F.lit(name), "label": label.cast("string")} for name, label in labels.items()))
-    counts = count_offers(offers.select("id_offre", visuals), "visual", "label")
+    offers = star.offers_with("jour", "type_poste", "ville", "secteur").withColumns(_offer_labels())
+    selection = {"secteur": sectors, "type_poste": levels, "ville": cities, "annee": years, "mois": months}
+    labels = {"total": F.lit(None).cast("string")} | {name: F.col(name) for name in _offer_labels()}
+    visuals = one_row_each(*({"visual": F.lit(name), "label": label} for name, label in labels.items()))
+    counts = count_offers(selected(offers, selection).select("id_offre", visuals), "visual", "label")
     return with_total_row(counts, "visual")
 
 
 def company_page_report(
-    spark: SparkSession, folder: str, stars: Sequence[str] = (STAR * 4,), sectors: Sequence[str] = ()
+    spark: SparkSession,
+    folder: str,
+    stars: Sequence[str] = (STAR * 4,),
+    sectors: Sequence[str] = (),
+    categories: Sequence[str] = (),
+    names: Sequence[str] = (),
 ) -> DataFrame:
-    """The company page: how many companies there are, their size categories, their offers and both word clouds."""
+    """The company page: how many companies there are, their size categories, their offers and both word clouds.
+
+    ``categories`` and ``names`` stand for clicks on the ring of sizes and on the bars of companies.
+    """
     star = Star(spark, folder)
     rated = star.rated_companies.join(star.sectors, "id_secteur", "left")
-    chosen = rated.where(_selected("etoiles", stars) & _selected("secteur", sectors))
+    chosen = selected(rated, {"etoiles": stars, "secteur": sectors, "categorie": categories, "nom_entreprise": names})
     companies = stage(chosen.select("id_entreprise", "nom_entreprise", "categorie"))
     offers = star.offers.join(companies.where(other_than("nom_entreprise", PLACEHOLDER_NAMES)), "id_entreprise")
     reviews = star.reviews.join(companies, "id_entreprise", "left_semi")
@@ -95,6 +99,52 @@ def company_page_report(
     return union_all(visual.toDF("visual", "label", "n") for visual in visuals)
 
 
+def report_cross_filter(spark: SparkSession, folder: str) -> DataFrame:
+    """What the other visuals of the offers and company pages show after each possible click, with no slicer set.
+
+    One row per ``page``, click (``click_visual``, ``click_label``), ``visual`` and ``label``, with its count ``n``.
+    """
+    star = Star(spark, folder)
+    pages = {"offres": _offer_clicks(star), "entreprise": _company_clicks(star)}
+    columns = ("page", "click_visual", "click_label", "visual", "label", "n")
+    return union_all(rows.select(F.lit(page), "*").toDF(*columns) for page, rows in pages.items())
+
+
+def _offer_clicks(star: Star) -> DataFrame:
+    """Two visuals have the same counts whichever is clicked, so each pair of them is counted once."""
+    labels = _offer_labels()
+    offers = stage(star.offers_with("jour", "type_poste", "ville").withColumns(labels).select("id_offre", *labels))
+    sets = {" ".join(pair): [name for name in pair if name in labels] for pair in combinations([*labels, "total"], 2)}
+    counts = count_distinct_by_sets(offers, "id_offre", sets, "pair", "n")
+    label_of = F.map_from_arrays(F.lit(list(labels)), F.array(*labels))
+    first, second = (F.split("pair", " ")[index] for index in (0, 1))
+    one, other = ([visual, F.try_element_at(label_of, visual)] for visual in (first, second))
+    both_ways = F.stack(F.lit(2), *one, *other, *other, *one).alias("clicked", "its_label", "visual", "label")
+    return counts.where(other_than("type_poste", [IRRELEVANT_LEVEL])).select(both_ways, "n").where("clicked != 'total'")
+
+
+def _company_clicks(star: Star) -> DataFrame:
+    """A company is kept by at most two clicks, that on its category and that on its name."""
+    click, sized = ["click_visual", "click_label"], F.col("categorie") != UNKNOWN
+    named = other_than("nom_entreprise", PLACEHOLDER_NAMES)
+    hiring = star.companies.join(star.offers.select("id_entreprise").distinct(), "id_entreprise").where(named)
+    bars = hiring.selectExpr("nom_entreprise AS bar").distinct()
+    by_name = star.companies.join(bars, F.expr("nom_entreprise <=> bar"), "left_semi")
+    clicks = star.companies.where(sized).selectExpr("'categorie' AS click_visual", "categorie AS click_label", "*")
+    clicks = stage(clicks.union(by_name.selectExpr("'offres'", "nom_entreprise", "*")))
+
+    offers = star.offers.join(clicks.where(named).where("click_visual = 'categorie'"), "id_entreprise")
+    words = star.opinion_words(keep=["id_entreprise"]).groupBy("id_entreprise", "colonne", "mot").count()
+    words = stage(words).join(clicks, "id_entreprise").groupBy(*click, "colonne", "mot").agg(F.sum("count").alias("n"))
+    visuals = [
+        clicks.groupBy(*click, F.lit("entreprises"), F.lit(None).cast("string")).count(),
+        clicks.where(sized).where("click_visual = 'offres'").groupBy(*click, F.lit("categorie"), "categorie").count(),
+        count_offers(offers, *click, F.lit("offres"), "nom_entreprise"),
+        top_per_group(words, [*click, "colonne"], [F.desc("n"), "mot"], CLOUD_SIZE).drop("position"),
+    ]
+    return union_all(visual.toDF(*click, "visual", "label", "n") for visual in visuals)
+
+
 def archive_page_report(
     spark: SparkSession, folder: str, year: int = 2021, levels: Sequence[str] = ARCHIVE_LEVELS
 ) -> DataFrame:

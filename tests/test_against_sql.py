@@ -72,6 +72,7 @@ QUERIES = [
     report_pages.offers_page_report,
     report_pages.company_page_report,
     report_pages.archive_page_report,
+    report_pages.report_cross_filter,
     pages.stream_eav_assemble,
     offers.stream_offers_daily,
     offers.stream_offers_current_by_city,
