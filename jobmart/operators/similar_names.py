@@ -8,7 +8,7 @@ The exact join builds on that in three steps, none of which can lose a pair:
    it, x of them in the longer name and y = i - x in the shorter, where it therefore stands y - x places later.
    So the shorter name looks up one substring for each partner length and each possible x and y.
    Lengths with very many names are cut into yet one more segment, which leaves a second one intact in the same way.
-   Looking up both at once takes more look-ups, but each meets only a small fraction of the names.
+   Looking up both at once takes several times the look-ups, but lets far fewer pairs of names meet.
 2. Letter masks, tested inside the join: a letter that one name has more often than the other cannot match.
 3. The score itself, computed only for the distinct pairs that remain.
 
@@ -29,7 +29,7 @@ from jobmart.sources.workspace import checkpoint
 DEFAULT_THRESHOLD = 0.85
 
 # Pairs of segments pay once a length has this many names for each time that they multiply its look-ups.
-NAMES_PER_LOOK_UP = 2000
+NAMES_PER_LOOK_UP = 8000
 
 # The approximate search misses a pair with the fewest common letter pairs this rarely, using at most so many bands.
 WORST_MISS_RATE, MOST_BANDS = 0.05, 160
