@@ -4,6 +4,7 @@ from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +12,8 @@ from jobmart.functions.literals import constant
 from jobmart.sources.workspace import checkpoint
 
 HASH_BUCKETS = 1 << 16
+# Each class is smoothed as if it also had this many average texts.
+SMOOTHING_TEXTS = 20.0
 # One labelled row in this many is held out of training, so that a model's accuracy can be measured.
 HOLD_OUT_EVERY = 5
 
@@ -45,8 +48,11 @@ def classify(rows: DataFrame, label: str) -> tuple[DataFrame, Column]:
     if not sizes:
         return vectors.select(*known, F.lit(None).cast("array<double>").alias("chances")), labels
     training = vectors.where(_TRAINING).withColumn("label", F.array_position(labels, F.col(label)) - 1)
-    # Most buckets are empty, so the usual smoothing would outweigh all that is known of a small class.
-    model = NaiveBayes(rawPredictionCol="", predictionCol="", smoothing=0.02).fit(training)
+    # Smoothing all buckets alike, when most are empty, would outweigh all that is known of a small class.
+    average = training.agg(Summarizer.mean(F.col("features")).alias("features"))
+    average = average.select("features", F.explode(F.lit(list(range(len(sizes))))), F.lit(SMOOTHING_TEXTS))
+    smoothed = training.select("features", "label", F.lit(1.0).alias("weight")).union(average)
+    model = NaiveBayes(rawPredictionCol="", predictionCol="", weightCol="weight", smoothing=1e-6).fit(smoothed)
     return model.transform(vectors).select(*known, vector_to_array("probability").alias("chances")), labels
 
 
