@@ -80,7 +80,8 @@ def guess_review_dates(reviews: DataFrame) -> DataFrame:
         read_review_dates(reviews)
         .withColumn("_text", F.when(F.isnull("jour"), F.regexp_replace(plain, _CLOCK_TIME, " ")))
         .withColumn("_tokens", F.array_join(F.regexp_extract_all("_text", F.lit(_DATE_TOKEN), 0), " "))
-        .withColumn("_said", F.split(F.coalesce(*readings), " "))
+        # The generator keeps Spark from copying all readings, many times over, into any filter on the result.
+        .withColumn("_said", F.explode(F.array(F.split(F.coalesce(*readings), " "))))
         .withColumn("jour", F.coalesce("jour", guess))
         .withColumn("method", F.coalesce(F.when(F.isnotnull("jour"), shape), "form"))
         .withColumn("precision", F.when(F.isnotnull("jour"), F.coalesce(precision, F.lit("day"))))

@@ -82,6 +82,7 @@ def test_free_text_dates(spark, tmp_path):
     assert_rows(
         guessed.select("id_avis", "jour", "precision"), [(n, *guess) for n, guess in enumerate(FREE_DATES.values())]
     )
+    assert guessed.where("method = 'unreadable'").count() == 5
 
 
 @result_of(cleaning.review_dates_free_text)
