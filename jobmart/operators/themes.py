@@ -2,10 +2,11 @@
 
 Two words belong together if they stand near each other far more often than chance, and do so *in either order*. That
 tells the vocabulary of a subject ("salaire, primes et mutuelle") from set phrases and filler, whose order is fixed.
-Linked words form themes by label propagation, so a word with two meanings joins one theme without uniting both.
+Links that a third word confirms form themes by label propagation, so a word with two meanings unites no two themes.
 A subject that has just one word is known by French grammar: it opens sentences, after an article.
 
-Every word of every text is counted, singular and plural as one ``stem``, and the result is the same on every run.
+Every word of every text is counted, and the result is the same on every run. A ``stem`` is a word without its
+accents and plural ending.
 """
 
 from collections.abc import Callable
@@ -27,12 +28,15 @@ LEAST_OPENINGS, LEAST_OPENING_SHARE = 3, 0.2
 PROPAGATION_ROUNDS = 4
 
 _OPENING_SUBJECT = rf"(?U)^\W*+(?:il y a )?(?:(?:{'|'.join(ARTICLES)}) |l['’])([\p{{L}}\p{{M}}]++)"
+# The accented letters of French with their plain forms, followed by the same accents as characters of their own.
+_ACCENTED, _PLAIN = "àâçéèêëîïôùûü\u0300\u0301\u0302\u0308\u0327", "aaceeeeiiouuu"
 _SENTENCE_END = "[.!?;]"
 _BETWEEN_WORDS = r"[^\p{L}\p{M}]++"
 
 
 def _stem(word: Column) -> Column:
-    return F.when(F.length(word) > 3, F.rtrim(word, F.lit("sx"))).otherwise(word)
+    plain = F.translate(word, _ACCENTED, _PLAIN)
+    return F.when(F.length(word) > 3, F.rtrim(plain, F.lit("sx"))).otherwise(plain)
 
 
 def _far_above(count: str, expected: str) -> str:
@@ -101,10 +105,20 @@ def _nearby_pairs(sentences: DataFrame) -> DataFrame:
     return pairs.withColumn("expected", F.expr("reach * other_reach") / total)
 
 
+def _confirmed(links: DataFrame) -> DataFrame:
+    """The links to a word that is also linked with one of the stem's closest companions.
+
+    A function word has many neighbours that have nothing to do with each other, and so keeps none.
+    """
+    closest = top_per_group(links, ["stem"], [F.desc("weight"), "other"], NEARBY_WORDS)
+    closest, onward = closest.selectExpr("stem", "other AS via"), links.selectExpr("stem AS via", "other")
+    return links.join(closest, "stem").join(onward, ["via", "other"], "left_semi").select(links.columns).distinct()
+
+
 def _propagated_labels(links: DataFrame) -> DataFrame:
     """Each linked ``stem`` takes, round after round, the ``label`` that weighs most among itself and its neighbours."""
     # Whole weights add up alike in any order.
-    links = links.selectExpr("stem", "other", "ceil(1e6 * n / sqrt(reach * other_reach)) AS weight")
+    links = _confirmed(stage(links.selectExpr("stem", "other", "ceil(1e6 * n / sqrt(reach * other_reach)) AS weight")))
     links = stage(links.union(links.groupBy("stem").agg(F.col("stem"), F.max("weight"))))
     labels = links.where("stem = other").selectExpr("stem", "stem AS label")
     for _ in range(PROPAGATION_ROUNDS):

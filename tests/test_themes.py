@@ -1,4 +1,5 @@
 import re
+import unicodedata
 from collections import Counter
 from random import Random
 
@@ -16,7 +17,8 @@ FILLERS = ["pour être honnête", "en fin d'année", "le lundi matin", "malgré
 
 
 def stem(word):
-    return word.rstrip("sx") if len(word) > 3 else word
+    plain = "".join(letter for letter in unicodedata.normalize("NFD", word) if not unicodedata.combining(letter))
+    return plain.rstrip("sx") if len(word) > 3 else plain
 
 
 @result_of(review_themes)
