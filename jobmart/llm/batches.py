@@ -5,12 +5,23 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # Working arrays are some tens of times larger than their texts, so this sets the memory of a Python worker.
 SLICE_BYTES = 2 << 20
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Have Spark send texts two slices at a time, unless the session chose otherwise.
+
+    Its own batches are 64 MB, of which the JVM and the Python worker each hold several copies outside the heap.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, 4_000_000)
+
 
 def whole_text(text: Column | str = "text") -> Column:
     """The text as the operators read it: null is empty, and invalid UTF-8 becomes the replacement character."""
@@ -34,18 +45,14 @@ def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iter
             yield batch[part]
 
 
-def over_texts(function: Callable, data_type: str, text: Column | str, *others: Column, once: bool = False) -> Column:
-    """A column computed by ``function`` from slices of whole texts and the same slices of the other columns.
-
-    ``once`` keeps Spark from computing the column again for each later function or filter that uses it.
-    """
+def over_texts(function: Callable, data_type: str, text: Column | str, *others: Column) -> Column:
+    """A column computed by ``function`` from slices of whole texts and the same slices of the other columns."""
 
     def apply(*columns: pa.Array) -> pa.Array:
         parts = slices(pc.binary_length(columns[0]).to_numpy())
         return pa.concat_arrays([function(*(column[part] for column in columns)) for part in parts])
 
-    udf = F.arrow_udf(apply, data_type)
-    return (udf.asNondeterministic() if once else udf)(whole_text(text), *others)
+    return F.arrow_udf(apply, data_type)(whole_text(text), *others)
 
 
 def strings(values: pa.Array) -> list:

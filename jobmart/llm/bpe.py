@@ -35,16 +35,7 @@ class BytePairCodec:
         Special tokens that are written out in a text get their own ids.
         """
         shared = share(self.spark, Encoder(self.vocabulary))
-
-        def encode(texts: pa.Array) -> pa.Array:
-            encoder, tokens, ends = copy(shared.value), array("i"), [0]
-            for text in strings(texts):
-                for start in range(0, len(text), _CHUNK):
-                    tokens += encoder.feed(text[start : start + _CHUNK], final=start + _CHUNK >= len(text))
-                ends.append(len(tokens))
-            return as_lists(np.asarray(tokens), np.diff(ends))
-
-        return over_texts(encode, "array<int>", text, once=True)
+        return over_texts(lambda texts: _encoded(copy(shared.value), texts), "array<int>", text)
 
     def decode(self, ids: Column | str, as_text: bool | None = None) -> Column:
         """The text of an array of ids. Null and unknown ids are skipped, and a null array gives an empty text.
@@ -52,17 +43,37 @@ class BytePairCodec:
         By default this does what the file says: without a decoder, it lists the tokens' spellings. ``as_text``
         gives readable text regardless, lacking only what the vocabulary's normaliser dropped.
         """
-        as_text = self.vocabulary.decodes_bytes if as_text is None else as_text
-        shared = share(self.spark, Decoder(self.vocabulary, as_text))
+        shared = share(self.spark, self._decoder(as_text))
+        return F.arrow_udf(lambda lists: _decoded(copy(shared.value), lists), "string")(ids)
+
+    def round_trip(self, text: Column | str, as_text: bool | None = None) -> Column:
+        """A struct of a text's ``ids`` and what they are ``decoded`` to, from one Python worker instead of two."""
+        shared = share(self.spark, (Encoder(self.vocabulary), self._decoder(as_text)))
+
+        def there_and_back(texts: pa.Array) -> pa.Array:
+            encoder, decoder = map(copy, shared.value)
+            ids = _encoded(encoder, texts)
+            return pa.StructArray.from_arrays([ids, _decoded(decoder, ids)], ["ids", "decoded"])
+
+        return over_texts(there_and_back, "struct<ids: array<int>, decoded: string>", text)
+
+    def _decoder(self, as_text: bool | None) -> Decoder:
+        return Decoder(self.vocabulary, self.vocabulary.decodes_bytes if as_text is None else as_text)
+
 
-        def decode(lists: pa.Array) -> pa.Array:
-            decoder, ends = copy(shared.value), np.cumsum(lists.value_lengths().fill_null(0).to_numpy())
+def _encoded(encoder: Encoder, texts: pa.Array) -> pa.Array:
+    tokens, ends = array("i"), [0]
+    for text in strings(texts):
+        for start in range(0, len(text), _CHUNK):
+            tokens += encoder.feed(text[start : start + _CHUNK], final=start + _CHUNK >= len(text))
+        ends.append(len(tokens))
+    return as_lists(np.asarray(tokens), np.diff(ends))
 
-            def text_of(tokens: np.ndarray) -> str:
-                parts = [decoder.feed(tokens[start : start + _CHUNK].tolist()) for start in range(0, len(tokens), _CHUNK)]
-                return "".join(parts) + decoder.feed([], final=True)
 
-            rows = np.split(lists.flatten().fill_null(-1).to_numpy(), ends[:-1])
-            return pa.array(map(text_of, rows), pa.string(), size=len(lists))
+def _decoded(decoder: Decoder, lists: pa.Array) -> pa.Array:
+    def text_of(tokens: np.ndarray) -> str:
+        parts = [decoder.feed(tokens[start : start + _CHUNK].tolist()) for start in range(0, len(tokens), _CHUNK)]
+        return "".join(parts) + decoder.feed([], final=True)
 
-        return F.arrow_udf(decode, "string")(ids)
+    ends = np.cumsum(lists.value_lengths().fill_null(0).to_numpy())
+    return pa.array(list(map(text_of, np.split(lists.flatten().fill_null(-1).to_numpy(), ends)[:-1])), pa.string())

@@ -7,6 +7,7 @@ The folder holds ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id,
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from jobmart.llm.batches import prefer_small_batches
 from jobmart.llm.bpe import BytePairCodec, tokenizer_file
 from jobmart.llm.decontamination import contamination_report
 from jobmart.llm.jaccard_join import JaccardJoin
@@ -24,6 +25,8 @@ TOKEN_VOCABULARY, PIECE_VOCABULARY = "word_bpe_49k.json", "piece_bpe_32k.model"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """One table of the corpus, in a session that is ready to hand its texts to Python."""
+    prefer_small_batches(spark)
     return spark.read.parquet(filesystem.literal(f"{folder}/{name}.parquet"))
 
 
@@ -45,12 +48,12 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
 def token_digests(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
     """Each document's number of tokens, with digests of its token ids and of the text that they decode to."""
     codec = BytePairCodec(spark, tokenizer_file(TOKEN_VOCABULARY, tokenizers))
-    encoded = spread(read_table(spark, folder, "documents")).select("doc_id", codec.encode("text").alias("ids"))
-    return encoded.select(
+    coded = spread(read_table(spark, folder, "documents")).select("doc_id", codec.round_trip("text").alias("coded"))
+    return coded.select(
         "doc_id",
-        F.size("ids").cast("bigint").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2(codec.decode("ids"), 256).alias("decoded_sha256"),
+        F.size("coded.ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("coded.ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("coded.decoded", 256).alias("decoded_sha256"),
     )
 
 
