@@ -44,9 +44,9 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     A null text has no tokens.
     """
     codec = BytePairCodec(spark, tokenizer_file(TOKEN_VOCABULARY))
-    return docs.withColumn("token_ids", codec.encode("text")).withColumns(
-        {"n_tokens": F.size("token_ids").cast("bigint"), "decoded": codec.decode("token_ids", as_text=True)}
-    )
+    coded = codec.round_trip("text", as_text=True)
+    added = {"token_ids": coded["ids"], "n_tokens": F.size(coded["ids"]).cast("bigint"), "decoded": coded["decoded"]}
+    return docs.withColumns(added)
 
 
 STAGES = [
