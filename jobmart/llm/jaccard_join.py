@@ -81,10 +81,10 @@ class JaccardJoin:
         to_pivots = self._members.select(*_ordered("set_no", "family"))
         links = stage(self._verified(self._rare_candidates().union(to_pivots).union(self._neighbours).distinct()))
         linked = broadcast_if_few(links.select("one", "other", F.lit(True).alias("linked")))
-        united = F.expr("one = other OR linked IS NOT NULL")
+        pair, united = ["one", "other"], F.expr("one = other OR linked IS NOT NULL")
         members = self._members.select("set_no", "size", "family", *_ordered("set_no", "family"))
-        members = members.join(linked, ["one", "other"], "left").select("set_no", "size", "family", united.alias("core"))
-        tiles = self._tiles(members, self._neighbours.join(linked, ["one", "other"], "left").withColumn("united", united))
+        members = members.join(linked, pair, "left").select("set_no", "size", "family", united.alias("core"))
+        tiles = self._tiles(members, self._neighbours.join(linked, pair, "left").withColumn("united", united))
         spanning = tiles.applyInArrow(_tile_verifier(self._percent, spanning=True), "node bigint, root bigint")
         roots = connected_components(spanning.union(links.select("doc_id", "other_id")).union(self.copies()))
         rooted = self._documents.join(roots, F.col("doc_id") == F.col("node"), "left")
@@ -112,7 +112,8 @@ class JaccardJoin:
         """
         members = stage(members.distinct().withColumn("part", F.expr("2 * family + int(core)")))
         weight = F.sum(F.greatest("size", F.lit(_LEAST_SET_TOKENS))).alias("weight")
-        parts = members.groupBy("family", "part", "core").agg(weight).select("family", F.struct("weight", "part", "core"))
+        parts = members.groupBy("family", "part", "core").agg(weight)
+        parts = parts.select("family", F.struct("weight", "part", "core"))
         meetings = neighbours.join(parts.toDF("one", "a"), "one").join(parts.toDF("other", "b"), "other")
         meetings = meetings.where("NOT (united AND a.core AND b.core) AND (one != other OR a <= b)")
         meetings = stage(meetings.selectExpr("greatest(a, b) AS host", "least(a, b) AS guest"))
@@ -139,7 +140,8 @@ def drop_near_duplicates(docs: DataFrame, percent: int = 80, shingle_words: int
 
     Wordless texts and rows without an id belong to no component and all stay. Columns are unchanged.
     """
-    components = stage(JaccardJoin(docs, percent, shingle_words).components().where("component_id < doc_id OR n_rows > 1"))
+    components = JaccardJoin(docs, percent, shingle_words).components()
+    components = stage(components.where("component_id < doc_id OR n_rows > 1"))
     kept = without_keys(docs, F.col("doc_id"), components.select("doc_id"))
     repeated = components.where("component_id = doc_id").select("doc_id")
     if repeated.isEmpty():

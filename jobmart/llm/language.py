@@ -56,7 +56,8 @@ class Pieces:
     @classmethod
     def from_file(cls, path: str) -> "Pieces":
         model = SentencePieceProcessor(model_file=path)
-        ordinary = (n for n in range(len(model)) if not (model.is_control(n) or model.is_unknown(n) or model.is_byte(n)))
+        special = (model.is_control, model.is_unknown, model.is_byte)
+        ordinary = (n for n in range(len(model)) if not any(is_kind(n) for is_kind in special))
         return cls({model.id_to_piece(n).replace("▁", " ").encode() for n in ordinary})
 
     def occurrences(self, symbols: np.ndarray) -> np.ndarray:

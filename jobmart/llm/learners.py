@@ -52,7 +52,13 @@ class BoostedTrees(NamedTuple):
 
     @classmethod
     def fit(
-        cls, features: np.ndarray, labels: np.ndarray, trees: int = 60, depth: int = 3, rate: float = 0.2, bins: int = 64
+        cls,
+        features: np.ndarray,
+        labels: np.ndarray,
+        trees: int = 60,
+        depth: int = 3,
+        rate: float = 0.2,
+        bins: int = 64,
     ) -> "BoostedTrees":
         """Gradient boosting of the logistic loss, with second-order leaf values and splits found on histograms."""
         edges = np.array([_bin_edges(column, bins) for column in features.T])

@@ -70,7 +70,7 @@ class Quantizer(NamedTuple):
 
 
 class VectorIndex(NamedTuple):
-    """``entries`` is a stored table of ``vec_id``, ``embedding``, ``code``, ``scale`` and ``error`` for every vector."""
+    """``entries`` is a stored table of every vector's ``vec_id``, ``embedding``, ``code``, ``scale`` and ``error``."""
 
     quantizer: Quantizer
     entries: DataFrame

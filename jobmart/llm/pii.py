@@ -63,6 +63,7 @@ _SIGNS_OF_DISGUISE = (
     r"| (?:[@.]|dot|point|punkt|punto|arobase|arroba) | at [\w-]+\.\w|plus [0-9]"
     rf"|\b(?:{_DIGIT_NAME})\W*(?:[0-9]|(?:{_DIGIT_NAME})\b)|[0-9]\W*(?:{_DIGIT_NAME})\b)"
 )
+_CHARACTER_REFERENCE = re.compile(r"&(?:#[0-9]{2,7}|#x[0-9a-fA-F]{2,6}|commat|period);")
 _ENDS_LIKE_A_MAILBOX = re.compile(r"[A-Za-z][._0-9][A-Za-z0-9._]*(?<!\.)$")
 
 
@@ -122,7 +123,7 @@ def _ascii_forms() -> dict[str, str]:
 
 
 def _at_sign(match: re.Match) -> str:
-    """A bare "at" before a plain domain is prose ("see it at example.com") unless it stands out or follows a mailbox."""
+    """A bare "at" before a plain domain is prose ("see it at a.com") unless it stands out or follows a mailbox."""
     word, domain = match.groups()
     if word in (None, "@") or not re.fullmatch(r"[A-Za-z0-9.-]+", domain) or word.isupper() and domain.islower():
         return "@"
@@ -138,7 +139,7 @@ class Detector:
         foreign = "".join(character for character in forms if character <= "\uffff") + "\U00010000-\U0001ffff"
         spelled = rf"\b(?:({_DIGIT_NAME})\b(?:(?:-|,? )(?=(?:{_DIGIT_NAME})\b))?|plus (?=[0-9]|(?:{_DIGIT_NAME})\b))"
         self.transducers = [
-            Transducer(re.compile(r"&(?:#[0-9]{2,7}|#x[0-9a-fA-F]{2,6}|commat|period);"), lambda m: html.unescape(m[0])),
+            Transducer(_CHARACTER_REFERENCE, lambda m: html.unescape(m[0])),
             Transducer(re.compile(f"[{foreign}]"), lambda m: forms.get(m[0], m[0])),
             Transducer(re.compile(spelled, flags), lambda m: _DIGIT_OF.get(m[1].lower(), m[0]) if m[1] else "+"),
             Transducer(re.compile(_DISGUISED_AT, flags), _at_sign),
@@ -223,7 +224,7 @@ def personal_data(text: Column | str) -> Column:
 
 
 def redacted(text: Column | str) -> Column:
-    """The text with a mark like ``<EMAIL>`` for each identifier, or for each run of overlapping ones. Null stays null."""
+    """The text with a mark like ``<EMAIL>`` for each identifier or run of overlapping ones. Null stays null."""
     detector = Detector()
 
     def mask(texts: pa.Array) -> pa.Array:

@@ -118,7 +118,7 @@ def shuffled_shards(spark: SparkSession, folder: str, output: str | None = None,
 
 
 def toxicity_scores(spark: SparkSession, folder: str, threshold: float = 0.7) -> DataFrame:
-    """Each document's probability of being toxic, learned from two thirds of the labels. The others are ``held_out``."""
+    """Each document's chance of being toxic, learned from two thirds of the labels; the rest are ``held_out``."""
     docs, held_out = read_table(spark, folder, "documents"), _in_fold(1, 3)
     model = ToxicityModel.fit(docs, read_table(spark, folder, "labels").where(~held_out))
     scored = spread(docs).select("doc_id", held_out.alias("held_out"), model.score(spark).alias("score"))

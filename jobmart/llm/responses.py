@@ -56,7 +56,7 @@ class Message:
 
 
 def content_of(response: Message) -> tuple[str | None, bool]:
-    """The decoded body, or None if it is no text, and whether it is HTML. Raises ValueError if it cannot be unpacked."""
+    """The decoded body (None if it is no text) and whether it is HTML. Raises ValueError if it cannot be unpacked."""
     content_type = (response.field("Content-Type") or "").lower()
     is_html = content_type.startswith(("text/html", "application/xhtml"))
     if content_type and not is_html and not content_type.startswith("text/"):

@@ -110,7 +110,8 @@ class Lexicon(NamedTuple):
 def text_features(lexicon: Lexicon, texts: pa.Array, folds: np.ndarray) -> np.ndarray:
     """A row of FEATURES per text, under the lexicon that leaves out its fold. Fold FOLDS leaves out nothing."""
     words = Words.of(texts)
-    (plain, disguised), spelled, count = plain_words(words.distinct), Characters(words.distinct), np.maximum(words.counts, 1)
+    plain, disguised = plain_words(words.distinct)
+    spelled, count = Characters(words.distinct), np.maximum(words.counts, 1)
     lengths, disguised = spelled.lengths[words.codes], disguised[words.codes]
     kinds = np.strings.isupper(spelled.all), spelled.among("!?"), ~np.strings.isalnum(spelled.all)
     capitals, exclamations, marks = (spelled.count(kind)[words.codes] for kind in kinds)
@@ -124,7 +125,8 @@ def text_features(lexicon: Lexicon, texts: pa.Array, folds: np.ndarray) -> np.nd
     nearness = np.zeros(len(hits))
     for distance in range(_NEARBY_WORDS, 0, -1):
         for places in (np.maximum(hits - distance, 0), np.minimum(hits + distance, len(owners) - 1)):
-            nearness[(you[places] > 0) & (owners[places] == owners[hits]) & (abs(places - hits) == distance)] = 1 / distance
+            in_text = (owners[places] == owners[hits]) & (abs(places - hits) == distance)
+            nearness[in_text & you[places]] = 1 / distance
     return np.column_stack(
         [
             words.sums(listed) / count,

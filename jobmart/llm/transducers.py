@@ -5,7 +5,6 @@ before it only within a distance that depends on the merge list alone.
 """
 
 import codecs
-import heapq
 import json
 import re
 import unicodedata
@@ -183,7 +182,7 @@ class Encoder:
         return tokens
 
     def _read_text(self, text: str, tokens: array, final: bool) -> str:
-        """Encode the pieces that are finished and the stable start of the next. Returns what cannot be normalised yet."""
+        """Encode the finished pieces and the stable start of the next. Returns what cannot be normalised yet."""
         cut = len(text) if final else next((at for at in reversed(range(len(text))) if _stands_alone(text[at])), 0)
         normalised = self._normalised + self.vocabulary.normalised(text[:cut])
         pieces, start = self.vocabulary.pieces(normalised), len(normalised)

@@ -130,7 +130,8 @@ def derive_from(record: bytes) -> list[dict]:
     response["Entity-Digest"] = digests["Payload"]
     if is_html:
         text, response["HTML-Metadata"] = describe_html(text)
-    payload = {"Actual-Content-Length": len(block), "Block-Digest": digests["Block"], "HTTP-Response-Metadata": response}
+    payload = {"Actual-Content-Length": len(block), "Block-Digest": digests["Block"]}
+    payload["HTTP-Response-Metadata"] = response
     envelope = {"Format": source.first_line, "WARC-Header-Metadata": source.as_json(), "Payload-Metadata": payload}
     description = json.dumps({"Envelope": envelope}, ensure_ascii=False, separators=(",", ":"))
 
@@ -153,7 +154,9 @@ def _contradicts(stated: str, content: bytes) -> bool:
     return value != actual.hex() and value != b32encode(actual).decode().lower().rstrip("=")
 
 
-def _derived(source: Message, digests: dict, kind: str, content_type: str, text: str, sibling: str | None = None) -> dict:
+def _derived(
+    source: Message, digests: dict[str, str], kind: str, content_type: str, text: str, sibling: str | None = None
+) -> dict:
     block, (origin, uri, date) = text.encode(errors="replace"), map(source.field, _ORIGIN_FIELDS)
     name = f"{kind} {origin} {uri} {date} {digests['Block']}"
     fields = {

@@ -9,7 +9,9 @@ from tests.llm.corpus import SCHEMAS, Writer, documents
 from tests.support import assert_rows
 
 # A question made up for the tests.
-QUESTION = "Which river flows through the old capital, and how many bridges cross it before it reaches the café by the sea?"
+QUESTION = (
+    "Which river flows through the old capital, and how many bridges cross it before it reaches the café by the sea?"
+)
 
 
 def best_local_score(item, text, stem):
@@ -57,7 +59,8 @@ def test_report_on_reworded_hot_long_and_odd_documents(spark):
     reworded = "which big river runs through the old capital and how many bridge cross it until it reaches the sea"
     texts = [None, "", "Which river flows through it?", f"{writer.prose(90_000)}\n{QUESTION.upper().replace('É', 'E')}"]
     texts += [reworded] + [f"{writer.prose(9)} {QUESTION} {QUESTION}" for _ in range(500)]
-    items = benchmark_of(spark, [(1, QUESTION), (1, QUESTION), (None, QUESTION), (2, None), (3, ""), (4, "river flows")])
+    odd_items = [(None, QUESTION), (2, None), (3, ""), (4, "river flows")]
+    items = benchmark_of(spark, [(1, QUESTION), (1, QUESTION), *odd_items])
     report = {row.doc_id: row[1:] for row in contamination_report(documents(spark, texts), items).collect()}
     assert {report[number] for number in range(3)} == {(False, 0, 0.0, 0, None, None, None)}
     assert report[3] == (True, 2, 1.0, 42, 1, 90_000, 90_021)

@@ -72,7 +72,8 @@ def test_any_allocation_meets_a_partner_that_differs_as_much_as_it_may(percent):
     for shared in range(1, 300):
         union = random.integers(0, 2**64, shared * 100 // percent, np.uint64)
         extra = random.integers(len(union) - shared + 1)
-        tokens, sizes = np.append(union[: shared + extra], union[extra:]), np.array([shared + extra, len(union) - extra])
+        tokens = np.append(union[: shared + extra], union[extra:])
+        sizes = np.array([shared + extra, len(union) - extra])
         sets, placed = bands.placements(sizes)
         band = placed[sets == sizes.argmin()].max()
         assert band in placed[sets == sizes.argmax()]
@@ -98,7 +99,8 @@ def test_a_passage_in_every_document_makes_no_candidates(spark):
 def test_one_row_of_each_group_stays_despite_null_and_repeated_ids(spark, settings):
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     a, b, c = (Writer(seed).prose(100) for seed in range(3))
-    rows = [(5, a), (5, a), (9, f"{a} more"), (None, a), (None, a), (2, b), (2, c), (7, c), (8, b), (3, None), (4, None)]
+    rows = [(5, a), (5, a), (9, f"{a} more"), (None, a), (None, a), (2, b), (2, c), (7, c), (8, b)]
+    rows += [(3, None), (4, None)]
     docs = documents(spark, rows).withColumn("n_rows", F.lit(0))
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns

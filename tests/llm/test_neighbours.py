@@ -14,7 +14,8 @@ def vectors_of(spark, rows):
 
 def test_estimates_are_unbiased_and_their_bounds_hold_and_prune():
     random = np.random.default_rng(0)
-    vectors, queries = random.normal(1, size=(5000, 48)) * random.uniform(0.5, 2, (5000, 1)), random.normal(size=(50, 48))
+    vectors = random.normal(1, size=(5000, 48)) * random.uniform(0.5, 2, (5000, 1))
+    queries = random.normal(size=(50, 48))
     queries /= np.linalg.norm(queries, axis=1, keepdims=True)
     quantizer = Quantizer.around(vectors.mean(axis=0), min_bits=256, seed=1)
     codes, scales, errors = quantizer.encode(vectors)
@@ -46,7 +47,8 @@ def test_ties_among_many_copies_go_to_the_smaller_ids_in_any_blocks(spark):
 
 def test_odd_vectors(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [float("nan"), 1.0], [float("-inf"), 1.0]]
-    rows = [*enumerate(unusable, 10), (None, [9.0, 9.0]), (1, [1.0, 2.0]), (1, [1.0, 2.0]), (2, [-2.0]), (3, [2.0**100, 0.0])]
+    usable = [(1, [1.0, 2.0]), (1, [1.0, 2.0]), (2, [-2.0]), (3, [2.0**100, 0.0])]
+    rows = [*enumerate(unusable, 10), (None, [9.0, 9.0]), *usable]
     rows = vectors_of(spark, rows)
     found = VectorIndex.build(rows).search(rows.where("vec_id != 3"))
     assert_rows(found, [(1, 1, 3, 2.0**100), (1, 2, 2, -2.0), (2, 1, 1, -2.0), (2, 2, 3, -(2.0**101))])

@@ -87,7 +87,7 @@ def test_a_disguised_identifier_is_found_at_its_source_characters(kind, disguise
 
 @pytest.mark.parametrize(
     "prose",
-    ["Read it at example.com.", "At some point in time, look at the dot com years.", "One, two, three, go!", "Привет, мир"],
+    ["Read it at example.com.", "At some point in time, look at the dot com years.", "One, two, three, go!", "Привет"],
 )
 def test_prose_is_left_alone(prose):
     assert spans(prose) == []
@@ -104,7 +104,8 @@ def test_long_runs_are_read_in_linear_time(unit):
 
 
 def test_spans_of_sample_and_odd_documents(spark, tmp_path):
-    texts = [None, "", "+41111111111114 a@b.c", "word " * 100_000 + "a@b.c", *(r["text"] for r in sample_rows("documents"))]
+    texts = [None, "", "+41111111111114 a@b.c", "word " * 100_000 + "a@b.c"]
+    texts += [row["text"] for row in sample_rows("documents")]
     rows = [*enumerate(texts), (None, "1.2.3.4"), (None, "1.2.3.4")]
 
     def expected(doc_id, text):

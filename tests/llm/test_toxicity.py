@@ -67,7 +67,8 @@ def test_the_sample_is_predicted_without_its_held_out_labels(spark, tmp_path):
     assert len(flagged & toxic) >= max(0.7 * len(toxic), 0.9 * len(flagged))
 
     flipped = [(doc_id, 1, label ^ (doc_id in held_out)) for doc_id, label in labels.items()]
-    folder = write_corpus(tmp_path, documents=[(r["doc_id"], r["text"]) for r in sample_rows("documents")], labels=flipped)
+    texts = [(row["doc_id"], row["text"]) for row in sample_rows("documents")]
+    folder = write_corpus(tmp_path, documents=texts, labels=flipped)
     assert_rows(toxicity_scores(spark, folder), scores)
 
 
@@ -78,7 +79,7 @@ def test_unlisted_insults_are_learned_and_odd_texts_scored(spark):
         return " ".join(f"{writer.prose(30)} zorg{writer.choice(['al', 'ish', 'er'])}" for _ in range(words // 30))
 
     texts = [rude(90) if number % 5 == 0 else writer.prose(93) for number in range(300)] + [None]
-    labels = [(number, 1, int(number % 5 == 0 and number < 300)) for number in range(301)] + [(None, 1, 1), (1, 1, None)]
+    labels = [(n, 1, int(n % 5 == 0 and n < 300)) for n in range(301)] + [(None, 1, 1), (1, 1, None)]
     model = ToxicityModel.fit(documents(spark, texts), small_frame(spark, labels * 2, SCHEMAS["labels"]))
     new = [None, "", writer.prose(60_000), rude(90).replace("zorg", "z0rg"), f"{writer.prose(3000)} {rude(60_000)}"]
     scores = dict(documents(spark, new).select("doc_id", model.score(spark)).collect())

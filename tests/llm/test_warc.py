@@ -34,7 +34,8 @@ def opened(row):
     """The header and block of a derived record, after checking its length, digest and end."""
     header, _, rest = row["record"].partition(b"\r\n\r\n")
     fields, block = BytesHeaderParser().parsebytes(header.removeprefix(b"WARC/1.1\r\n")), rest[:-4]
-    assert (int(fields["Content-Length"]), fields["WARC-Block-Digest"], rest[-4:]) == (len(block), sha1(block), b"\r\n\r\n")
+    assert (int(fields["Content-Length"]), fields["WARC-Block-Digest"]) == (len(block), sha1(block))
+    assert rest.endswith(b"\r\n\r\n")
     return fields, block.decode()
 
 
