@@ -18,7 +18,7 @@ from jobmart.sources.workspace import stage
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the classifier, trained on the folder's labelled ones, rejects; null and blank ones too."""
+    """Drop null and blank texts, and those that a classifier trained on the folder's labelled documents rejects."""
     classifier = TextClassifier.fit(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"))
     return keep_good(docs, classifier, document_site())
 
