@@ -25,7 +25,7 @@ NEARBY_WORDS = 4
 LEAST_LIFT, LEAST_DEVIATIONS = 1.5, 4
 # A lone subject opens at least so many sentences, and this share of those that have it.
 LEAST_OPENINGS, LEAST_OPENING_SHARE = 3, 0.2
-PROPAGATION_ROUNDS = 4
+PROPAGATION_PASSES = 4
 
 _OPENING_SUBJECT = rf"(?U)^\W*+(?:il y a )?(?:(?:{'|'.join(ARTICLES)}) |l['’])([\p{{L}}\p{{M}}]++)"
 # The accented letters of French with their plain forms, followed by the same accents as characters of their own.
@@ -116,12 +116,12 @@ def _confirmed(links: DataFrame) -> DataFrame:
 
 
 def _propagated_labels(links: DataFrame) -> DataFrame:
-    """Each linked ``stem`` takes, round after round, the ``label`` that weighs most among itself and its neighbours."""
+    """Each linked ``stem`` takes, pass after pass, the ``label`` that weighs most among itself and its neighbours."""
     # Whole weights add up alike in any order.
     links = _confirmed(stage(links.selectExpr("stem", "other", "ceil(1e6 * n / sqrt(reach * other_reach)) AS weight")))
     links = stage(links.union(links.groupBy("stem").agg(F.col("stem"), F.max("weight"))))
     labels = links.where("stem = other").selectExpr("stem", "stem AS label")
-    for _ in range(PROPAGATION_ROUNDS):
+    for _ in range(PROPAGATION_PASSES):
         votes = links.join(labels.toDF("other", "label"), "other")
         votes = votes.groupBy("stem", "label").agg(F.sum("weight").alias("n"))
         labels = stage(votes.groupBy("stem").agg(F.expr("min_by(label, struct(-n, label)) AS label")))

@@ -107,7 +107,7 @@ class _Crawl:
         key = FACT_KEYS[name]
         arrival = {key: F.col(key) + largest_id(self.star.read(name), key), "date_ingestion": F.lit(datetime.now(UTC))}
         added = self._add(name, self._translated(name).withColumns(arrival))
-        for dimension, reference in zip(LINKS[name], foreign_keys(name)):
-            used = added.select(reference).dropna().distinct()
-            if not used.join(self._extended(dimension), reference, "left_anti").isEmpty():
+        for dimension, foreign_key in zip(LINKS[name], foreign_keys(name)):
+            used = added.select(foreign_key).dropna().distinct()
+            if not used.join(self._extended(dimension), foreign_key, "left_anti").isEmpty():
                 raise IntegrityError(f"appended rows of {name} point to no row of {dimension}")
