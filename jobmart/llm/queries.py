@@ -4,6 +4,8 @@ The folder holds ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id,
 (item_id, text) and ``embeddings`` (vec_id, embedding), each as ``<name>.parquet``.
 """
 
+from importlib import resources
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,6 +32,11 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(filesystem.literal(f"{folder}/{name}.parquet"))
 
 
+def statement(name: str) -> str:
+    """What one of these queries computes, stated a second time as plain DuckDB SQL. The tests compare the two."""
+    return (resources.files("jobmart.llm") / "sql" / f"{name}.sql").read_text("utf-8")
+
+
 def document_site() -> Column:
     """Documents have no URL. Their source stands for the host and their language for the site's section."""
     return F.concat(*(F.concat(F.coalesce(name, F.lit("")), F.lit("/")) for name in ("source", "lang")))
