@@ -15,7 +15,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from jobmart.llm.batches import as_lists, from_lists, over_texts, whole_text
@@ -39,7 +39,7 @@ class JaccardJoin:
 
         masks, digest = ["open_bands", "crowded_bands"], F.unhex(F.sha2("text", 256))
         unsettled = broadcast_if_few(self._documents.where("open_bands != 0").select("doc_id", *masks))
-        self._unsettled = stage(texts.join(unsettled, "doc_id").select("doc_id", *masks, digest.alias("digest")))
+        self._unsettled = stage(texts.select("doc_id", digest.alias("digest")).join(unsettled, "doc_id"))
         merged = [F.min("doc_id").alias("doc_id"), *(F.bit_or(mask).alias(mask) for mask in masks)]
         self._originals = stage(self._unsettled.groupBy("digest").agg(*merged))
 
@@ -104,13 +104,28 @@ class JaccardJoin:
         links = pairs.where(100 * F.col("shared") >= self._percent * union)
         return links.select("one", "other", "doc_id", "other_id", (F.col("shared") / union).alias("similarity"))
 
-    def _tiles(self, members: DataFrame, neighbours: DataFrame):
+    def _within_reach(self, members: DataFrame) -> DataFrame:
+        """The members that could link with even the smallest set of a neighbouring family.
+
+        Tokens that no other member has count towards every union and no intersection. That rules out most fillings
+        of one template and most heavily edited copies, which would otherwise each be compared with their whole crowd.
+        """
+        tokens = self._sets.join(self._members, "set_no", "left_semi").select("set_no", F.explode("tokens"))
+        holders = tokens.groupBy("col").agg(F.count("*").alias("n"), F.max("set_no").alias("set_no"))
+        own = holders.where("n = 1").groupBy("set_no").agg(F.count("*").alias("own"))
+        sizes = self._members.groupBy(F.col("family").alias("other")).agg(F.min("size").alias("size"))
+        around = self._neighbours.selectExpr("stack(2, one, other, other, one) AS (family, other)").join(sizes, "other")
+        smallest = stage(around.groupBy("family").agg(F.min("size").alias("smallest")))
+        bounded = members.join(smallest, "family").join(own, "set_no", "left").fillna(0, ["own"])
+        return bounded.where(f"100 * (size - own) >= {self._percent} * (smallest + own)").select(members.columns)
+
+    def _tiles(self, members: DataFrame, neighbours: DataFrame) -> GroupedData:
         """The sets that remain to be compared, grouped into tiles of one block of hosts and one of guests.
 
         A family has up to two parts, its core and its fringe. Of two parts that must meet, the lighter is the
         guest of the heavier, and all guests of one host share their blocks.
         """
-        members = stage(members.distinct().withColumn("part", F.expr("2 * family + int(core)")))
+        members = stage(self._within_reach(members).distinct().withColumn("part", F.expr("2 * family + int(core)")))
         weight = F.sum(F.greatest("size", F.lit(_LEAST_SET_TOKENS))).alias("weight")
         parts = members.groupBy("family", "part", "core").agg(weight)
         parts = parts.select("family", F.struct("weight", "part", "core"))

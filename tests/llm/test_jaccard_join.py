@@ -1,5 +1,4 @@
 import re
-from importlib import resources
 from itertools import combinations
 
 import numpy as np
@@ -7,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from jobmart.llm.jaccard_join import JaccardJoin, drop_near_duplicates
-from jobmart.llm.queries import near_duplicate_groups
+from jobmart.llm.queries import near_duplicate_groups, statement
 from jobmart.llm.segment_index import census
 from jobmart.llm.segments import Bands, allocate
 from tests.llm.corpus import Writer, documents, plain_sql_rows, sample_folder
@@ -62,8 +61,8 @@ def test_pairs_and_components_equal_brute_force(spark, percent, length):
 
 
 def test_groups_of_the_sample_equal_plain_sql(spark):
-    statement = resources.read_text("jobmart.llm", "sql", "near_duplicate_groups.sql", encoding="utf-8")
-    assert_rows(near_duplicate_groups(spark, sample_folder()), plain_sql_rows(statement, sample_folder()))
+    wanted = plain_sql_rows(statement("near_duplicate_groups"), sample_folder())
+    assert_rows(near_duplicate_groups(spark, sample_folder()), wanted)
 
 
 @pytest.mark.parametrize("percent", [30, 80, 100])
@@ -96,6 +95,22 @@ def test_a_passage_in_every_document_makes_no_candidates(spark):
     assert census(texts, Bands(80), 5).where("open_bands != 0").isEmpty()
 
 
+def test_a_crowd_of_near_copies_and_fillings_is_not_compared_pair_by_pair(spark, monkeypatch):
+    writer, compared, tiles = Writer(7), [], JaccardJoin._tiles
+    template = writer.prose(124)
+    texts = [template + "".join(f" {number}.{word}" for word in range(6 + number % 2 * 20)) for number in range(3000)]
+
+    def counted(*arguments):
+        grouped = tiles(*arguments)
+        compared.extend(tile["count"] for tile in grouped.count().collect())
+        return grouped
+
+    monkeypatch.setattr(JaccardJoin, "_tiles", counted)
+    found = JaccardJoin(documents(spark, texts)).components().select("doc_id", "component_id")
+    assert_rows(found, [(number, number % 2 * number) for number in range(3000)])
+    assert sum(compared) < 100
+
+
 def test_one_row_of_each_group_stays_despite_null_and_repeated_ids(spark, settings):
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     a, b, c = (Writer(seed).prose(100) for seed in range(3))
