@@ -8,6 +8,7 @@ document holds is then aligned with the item by the Smith-Waterman algorithm.
 
 from collections.abc import Iterator
 from itertools import groupby
+from string import punctuation
 from typing import NamedTuple
 
 import numpy as np
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from jobmart.llm.batches import ranges, starts_of, text_slices, whole_text
 from jobmart.llm.bounded import in_blocks, share, without_keys
-from jobmart.llm.words import Words, hashes_of
+from jobmart.llm.words import Words
 
 # The benchmark is indexed and broadcast in blocks of about this much text. Each takes two scans of the corpus.
 BLOCK_BYTES = 8 << 20
@@ -68,8 +69,8 @@ def find_copies(
     schema = ", ".join(map(" ".join, types.items()))
 
     def copies_of(items: pa.Table) -> DataFrame:
-        words, tokens = compared_words(items["text"].combine_chunks())
-        index = share(spark, SeedIndex(items["item_id"], words, tokens, _word_chances(texts, tokens), criteria))
+        words = compared_words(items["text"].combine_chunks())
+        index = share(spark, SeedIndex(items["item_id"], words, _word_chances(texts, words.distinct), criteria))
         return texts.mapInArrow(lambda batches: map(index.value.copies_in, text_slices(batches)), schema)
 
     copies = spark.createDataFrame([], schema).limit(0)
@@ -102,47 +103,55 @@ def _row_key() -> Column:
     return F.xxhash64("doc_id", "text")
 
 
-def compared_words(texts: pa.Array) -> tuple[Words, np.ndarray]:
-    """The words of the texts, and a token for each whose upper half depends only on the word's first letters."""
+def compared_words(texts: pa.Array) -> Words:
     words = Words.of(texts)
-    plain = pc.utf8_lower(pc.utf8_normalize(words.distinct, "NFKD"))
-    rough = pc.invert(pc.ascii_is_alnum(plain))
-    spaced = pc.replace_substring_regex(plain.filter(rough), r"\p{Mn}+", "")
-    spaced = pc.replace_substring_regex(spaced, rf"([{_UNSPACED_SCRIPTS}])|[^\pL\pN\pM]+", r" \1 ")
-    words = words.respelled(pc.replace_with_mask(plain, rough, spaced))
-    stems = pc.utf8_slice_codeunits(words.distinct, 0, _STEM_LETTERS).dictionary_encode()
-    tokens = hashes_of(stems.dictionary)[stems.indices.to_numpy()] << 32 | hashes_of(words.distinct) >> 32
-    return words, tokens[words.codes]
-
-
-def _word_chances(texts: DataFrame, tokens: np.ndarray) -> np.ndarray:
-    """The share of each of these tokens among all words of the corpus, smoothed so that none is 0."""
-    vocabulary, codes = np.unique(tokens, return_inverse=True)
+    return words.respelled(_plain_spellings(words.distinct))
+
+
+def _plain_spellings(words: pa.Array) -> pa.Array:
+    """In lower case, without accents, and with spaces for punctuation and between the signs of unspaced scripts."""
+    plain = pc.ascii_trim(pc.utf8_lower(pc.utf8_normalize(words, "NFKD")), punctuation)
+    # Patterns are slow, so each is applied only to the words that still need it.
+    for pattern, replacement in ((r"\p{Mn}", ""), (rf"([{_UNSPACED_SCRIPTS}])|[^\pL\pN\pM]+", r" \1 ")):
+        rough = pc.invert(pc.ascii_is_alnum(plain))
+        smoothed = pc.replace_substring_regex(plain.filter(rough), pattern, replacement)
+        plain = pc.replace_with_mask(plain, rough, smoothed)
+    return plain
+
+
+def _places_in(words: pa.Array, known: pa.Array) -> np.ndarray:
+    """Where each word stands among the known ones. All others get the place after the last."""
+    return pc.index_in(words, known).fill_null(len(known)).to_numpy().astype(np.int64)
+
+
+def _word_chances(texts: DataFrame, vocabulary: pa.Array) -> np.ndarray:
+    """The share of each of these words among all words of the corpus, smoothed so that none is 0."""
     shared = share(texts.sparkSession, vocabulary)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = pa.array(shared.value)
-        counts = np.zeros(len(known) + 1, np.int64)
+        counts = np.zeros(len(shared.value) + 1, np.int64)
         for batch in text_slices(batches):
-            found = pc.index_in(compared_words(batch["text"])[1], known).fill_null(len(known))
-            counts += np.bincount(found.to_numpy(), minlength=len(counts))
+            written = Words.of(batch["text"])
+            parts = Words.of(_plain_spellings(written.distinct))
+            uses = np.repeat(np.bincount(written.codes), parts.counts)
+            np.add.at(counts, _places_in(parts.distinct, shared.value)[parts.codes], uses)
         yield pa.record_batch({"word": np.flatnonzero(counts), "n": counts[counts > 0]})
 
     totals = texts.select("text").mapInArrow(count, "word bigint, n bigint").groupBy("word").sum("n").toArrow()
     counts = np.zeros(len(vocabulary) + 1)
     counts[totals[0].to_numpy()] = totals[1].to_numpy()
-    return (counts[codes] + 1) / (counts.sum() + 100_000)
+    return (counts[:-1] + 1) / (counts.sum() + 100_000)
 
 
 class SeedIndex:
     """One block of the benchmark: the tokens of its items, and where each seed stands in them."""
 
-    def __init__(self, ids: pa.ChunkedArray, words: Words, tokens: np.ndarray, chances: np.ndarray, criteria: Criteria):
-        self.ids, self.tokens, self.criteria = ids.combine_chunks(), tokens, criteria
-        self.starts, self.lengths = starts_of(words.counts), words.counts
+    def __init__(self, ids: pa.ChunkedArray, words: Words, chances: np.ndarray, criteria: Criteria):
+        self.ids, self.vocabulary, self.criteria = ids.combine_chunks(), words.distinct, criteria
+        self.tokens, self.starts, self.lengths = self._tokens_of(words), starts_of(words.counts), words.counts
         places = np.flatnonzero(words.remaining() >= criteria.seed_words)
-        ngrams, items = words.ngram_hashes(tokens, criteria.seed_words)[places], words.owners()[places]
-        chance = np.prod([chances[places + shift] for shift in range(criteria.seed_words)], axis=0)
+        ngrams, items = words.ngram_hashes(self.tokens, criteria.seed_words)[places], words.owners()[places]
+        chance = np.prod([chances[words.codes[places + shift]] for shift in range(criteria.seed_words)], axis=0)
         _, kinds, holders = np.unique(ngrams, return_inverse=True, return_counts=True)
         template = holders[kinds] > criteria.max_holders
         chosen = (chance <= criteria.max_chance) & ~template
@@ -153,9 +162,14 @@ class SeedIndex:
         self.filter = np.zeros(1 << _FILTER_BITS, bool)
         self.filter[self.seeds >> 64 - _FILTER_BITS] = True
 
+    def _tokens_of(self, words: Words) -> np.ndarray:
+        """A number for each word, whose upper half depends only on the word's first letters."""
+        stems = (pc.utf8_slice_codeunits(some, 0, _STEM_LETTERS) for some in (words.distinct, self.vocabulary))
+        return (_places_in(*stems) << 32 | _places_in(words.distinct, self.vocabulary)).view(np.uint64)[words.codes]
+
     def copies_in(self, batch: pa.RecordBatch) -> pa.RecordBatch:
-        words, tokens = compared_words(batch["text"])
-        starts, found = starts_of(words.counts), []
+        words = compared_words(batch["text"])
+        tokens, starts, found = self._tokens_of(words), starts_of(words.counts), []
         for (doc, item), hits in groupby(self._seed_hits(words, tokens), key=lambda hit: hit[:2]):
             text = tokens[starts[doc] : starts[doc] + words.counts[doc]]
             wanted = self.tokens[self.starts[item] : self.starts[item] + self.lengths[item]]
