@@ -12,7 +12,7 @@ def test_every_stage_takes_effect(spark, tmp_path):
     writer = Writer(8)
     texts = [writer.prose(60 + n) if n % 4 else "BUY!! NOW!! " * (20 + n) for n in range(80)]
     item, letter = writer.prose(30), writer.prose(100)
-    # The address is made up for the test.
+    # The spam and the address are made up for the test.
     planted = [texts[1], f"{texts[2]} More.", f"{writer.prose(80)} {writer.edited(item, 3)}", None, ""]
     rows = [*enumerate([*texts, *planted, f"{letter} jo [at] example [dot] org", writer.prose(40_000)]), (3, texts[3])]
     labels = [(n, int(n % 4 > 0), 0) for n in range(60)]
