@@ -110,8 +110,9 @@ class JaccardJoin:
         Tokens that no other member has count towards every union and no intersection. That rules out most fillings
         of one template and most heavily edited copies, which would otherwise each be compared with their whole crowd.
         """
-        tokens = self._sets.join(self._members, "set_no", "left_semi").select("set_no", F.explode("tokens"))
-        holders = tokens.groupBy("col").agg(F.count("*").alias("n"), F.max("set_no").alias("set_no"))
+        sets = self._sets.join(broadcast_if_few(self._members.select("set_no")), "set_no", "left_semi")
+        tokens = sets.select("set_no", F.explode("tokens").alias("token"))
+        holders = tokens.groupBy("token").agg(F.count("*").alias("n"), F.max("set_no").alias("set_no"))
         own = holders.where("n = 1").groupBy("set_no").agg(F.count("*").alias("own"))
         sizes = self._members.groupBy(F.col("family").alias("other")).agg(F.min("size").alias("size"))
         around = self._neighbours.selectExpr("stack(2, one, other, other, one) AS (family, other)").join(sizes, "other")
