@@ -9,24 +9,28 @@ Rows have a ``vec_id`` and an ``embedding``. Those take no part whose id is null
 or has a null or non-finite component. Shorter vectors count as padded with zeros.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from jobmart.llm.batches import from_lists, ranges, strings
-from jobmart.llm.bounded import in_blocks, share
+from jobmart.llm.bounded import share
 from jobmart.operators.numbering import top_per_group
 from jobmart.sources.workspace import stage
 
-# Queries are broadcast in blocks of about this size, and the index is scanned once for each.
+# Queries that fit one block of this size are broadcast. More of them meet the index in tiles of one block of each.
 BLOCK_BYTES = 32 << 20
 
 # A task estimates this many queries against this many codes at a time, and reranks this many components.
-_TILE_QUERIES, _TILE_CODES, _RERANKED_COMPONENTS = 256, 4096, 1 << 18
+_STEP_QUERIES, _STEP_CODES, _RERANKED_COMPONENTS = 256, 4096, 1 << 18
+
+_FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
+_FOUND_TYPES = "query_id bigint, vec_id bigint, score double"
 
 
 def usable_vectors(rows: DataFrame) -> DataFrame:
@@ -98,17 +102,17 @@ class VectorIndex(NamedTuple):
         A vector with the query's own id is no neighbour. Ties go to the smaller id, and a repeated id counts once,
         with its best score. Bounds are ``confidence`` standard errors wide; infinity makes the search exhaustive.
         """
-        spark, schema = queries.sparkSession, "query_id bigint, vec_id bigint, score double"
-
-        def nearest_to(block: pa.Table) -> DataFrame:
-            vectors = _matrix(block["embedding"], len(self.quantizer.centre))
-            shared = share(spark, (self.quantizer, block["vec_id"].to_numpy(), vectors))
-            return self.entries.mapInArrow(lambda batches: _scan(batches, *shared.value, count, confidence), schema)
-
-        found = spark.createDataFrame([], schema).limit(0)
-        size = 8 * F.greatest(F.size("embedding"), F.lit(len(self.quantizer.centre))) + 24 * count
-        for block in in_blocks(usable_vectors(queries), size, block_bytes):
-            found = found.union(nearest_to(block))
+        dimensions = len(self.quantizer.centre)
+        # Components beyond those of the index would only be multiplied by zero.
+        queries = stage(usable_vectors(queries).withColumn("embedding", F.slice("embedding", 1, dimensions)).distinct())
+        scan = partial(_scan, self.quantizer, count, confidence)
+        query_blocks = _blocks(queries, 8 * dimensions + 24 * count, block_bytes)
+        if query_blocks == 1:
+            shared = share(queries.sparkSession, queries.toArrow())
+            found = self.entries.mapInArrow(lambda batches: scan(shared.value, batches), _FOUND_TYPES)
+        else:
+            entry_blocks = _blocks(self.entries, 8 * dimensions + self.quantizer.rotation.shape[1] // 8, block_bytes)
+            found = _scan_tiles(scan, queries, query_blocks, self.entries.distinct(), entry_blocks)
         best = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
         ranked = top_per_group(best, ["query_id"], [F.desc("score"), "vec_id"], count)
         return ranked.select("query_id", F.col("position").alias("rank"), "vec_id", "score")
@@ -120,6 +124,27 @@ class VectorIndex(NamedTuple):
         return truth.agg(F.expr("nvl(avg(nvl(found, 0)), 1)")).first()[0]
 
 
+def _blocks(staged: DataFrame, row_bytes: int, block_bytes: int) -> int:
+    return max(-(-staged.count() * row_bytes // block_bytes), 1)
+
+
+def _scan_tiles(
+    scan: Callable, queries: DataFrame, query_blocks: int, entries: DataFrame, entry_blocks: int
+) -> DataFrame:
+    """Let every block of queries scan every block of entries, in a task that holds just these two."""
+    blocks = {"query_block": query_blocks, "entry_block": entry_blocks}
+
+    def dealt(rows: DataFrame, own: str, other: str) -> GroupedData:
+        home = f"pmod(xxhash64(vec_id, embedding), {blocks[own]}) AS {own}"
+        return rows.selectExpr("*", home, f"explode(sequence(0L, {blocks[other] - 1}L)) AS {other}").groupBy(*blocks)
+
+    def scan_tile(query_block: pa.Table, entry_block: pa.Table) -> pa.Table:
+        return pa.Table.from_batches(scan(query_block, entry_block.to_batches()), _FOUND)
+
+    tiles = dealt(queries, "query_block", "entry_block").cogroup(dealt(entries, "entry_block", "query_block"))
+    return tiles.applyInArrow(scan_tile, _FOUND_TYPES)
+
+
 class _Shortlists:
     """The best neighbours so far of a few queries: parallel arrays, ordered by query and then best first."""
 
@@ -160,22 +185,18 @@ class _Shortlists:
 
 
 def _scan(
-    batches: Iterator[pa.RecordBatch],
-    quantizer: Quantizer,
-    ids: np.ndarray,
-    queries: np.ndarray,
-    count: int,
-    confidence: float,
+    quantizer: Quantizer, count: int, confidence: float, queries: pa.Table, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Each query's nearest vectors in one partition of the index."""
-    parts = (slice(start, start + _TILE_QUERIES) for start in range(0, len(ids), _TILE_QUERIES))
-    groups = [_Shortlists(ids[part], queries[part], count) for part in parts]
-    for tile in (batch.slice(start, _TILE_CODES) for batch in batches for start in range(0, len(batch), _TILE_CODES)):
-        codes = np.frombuffer(b"".join(strings(tile["code"])), np.uint8).reshape(len(tile), -1)
-        vectors = _matrix(tile["embedding"], len(quantizer.centre))
+    """Each query's nearest vectors in one part of the index."""
+    ids, wanted = queries["vec_id"].to_numpy(), _matrix(queries["embedding"], len(quantizer.centre))
+    parts = (slice(start, start + _STEP_QUERIES) for start in range(0, len(ids), _STEP_QUERIES))
+    groups = [_Shortlists(ids[part], wanted[part], count) for part in parts]
+    for step in (batch.slice(start, _STEP_CODES) for batch in batches for start in range(0, len(batch), _STEP_CODES)):
+        codes = np.frombuffer(b"".join(strings(step["code"])), np.uint8).reshape(len(step), -1)
+        vectors = _matrix(step["embedding"], len(quantizer.centre))
         for group in groups:
-            bounds = quantizer.estimates(group.vectors / group.lengths, codes, tile["scale"].to_numpy())
-            bounds += confidence * tile["error"].to_numpy()
-            group.consider(tile["vec_id"].to_numpy(), vectors, bounds)
+            bounds = quantizer.estimates(group.vectors / group.lengths, codes, step["scale"].to_numpy())
+            bounds += confidence * step["error"].to_numpy()
+            group.consider(step["vec_id"].to_numpy(), vectors, bounds)
     for group in groups:
         yield pa.record_batch({"query_id": group.ids[group.owners], "vec_id": group.found, "score": group.scores})

@@ -45,10 +45,22 @@ def test_ties_among_many_copies_go_to_the_smaller_ids_in_any_blocks(spark):
     assert index.recall(rows.where("vec_id % 50 = 0")) == 1
 
 
-def test_odd_vectors(spark):
+def test_many_queries_meet_the_index_in_tiles_and_find_the_true_neighbours(spark):
+    vectors = np.random.default_rng(2).integers(-9, 10, (600, 12)).astype(float)
+    rows = vectors_of(spark, [*enumerate(vectors.tolist()), *[(5, vectors[5].tolist())] * 300])
+    found = VectorIndex.build(rows).search(rows.where("vec_id % 5 = 0"), count=4, confidence=5, block_bytes=8000)
+    products = vectors @ vectors.T - np.diag(np.full(600, np.inf))
+    nearest = {query: np.argsort(-products[query], kind="stable")[:4].tolist() for query in range(0, 600, 5)}
+    wanted = [(one, rank, other, products[one, other]) for one in nearest for rank, other in enumerate(nearest[one], 1)]
+    assert "FlatMapCoGroupsInArrow" in found._jdf.queryExecution().optimizedPlan().toString()
+    assert sorted(found.collect()) == wanted
+
+
+@pytest.mark.parametrize("block_bytes", [100, 1 << 20])
+def test_odd_vectors(spark, block_bytes):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [float("nan"), 1.0], [float("-inf"), 1.0]]
     usable = [(1, [1.0, 2.0]), (1, [1.0, 2.0]), (2, [-2.0]), (3, [2.0**100, 0.0])]
     rows = [*enumerate(unusable, 10), (None, [9.0, 9.0]), *usable]
     rows = vectors_of(spark, rows)
-    found = VectorIndex.build(rows).search(rows.where("vec_id != 3"))
+    found = VectorIndex.build(rows).search(rows.where("vec_id != 3"), block_bytes=block_bytes)
     assert_rows(found, [(1, 1, 3, 2.0**100), (1, 2, 2, -2.0), (2, 1, 1, -2.0), (2, 2, 3, -(2.0**101))])
