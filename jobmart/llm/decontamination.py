@@ -14,12 +14,14 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobmart.llm.batches import ranges, starts_of, text_slices, whole_text
+from jobmart.llm.batches import over_texts, ranges, starts_of, text_slices, whole_text
 from jobmart.llm.bounded import in_blocks, share, without_keys
 from jobmart.llm.words import Words
+from jobmart.operators.frames import union_all
 
 # The benchmark is indexed and broadcast in blocks of about this much text. Each takes two scans of the corpus.
 BLOCK_BYTES = 8 << 20
@@ -40,6 +42,8 @@ class Criteria(NamedTuple):
     most ``max_holders`` places of the benchmark, which rules out question templates. An item's ``min_seeds`` rarest
     n-grams are seeds regardless. A copy reaches ``min_similarity`` of the item's full score, but needs no more than
     the score of ``enough_words`` equal words, and no less than that of ``least_words`` (or of the whole item).
+    The default of 13 words is the overlap that counts as a leak in Brown et al., "Language Models are Few-Shot
+    Learners" (2020), so an excerpt of a long item is a copy too.
     """
 
     seed_words: int = 3
@@ -47,7 +51,7 @@ class Criteria(NamedTuple):
     max_holders: int = 32
     min_seeds: int = 4
     min_similarity: float = 0.5
-    enough_words: int = 25
+    enough_words: int = 13
     least_words: int = 8
 
     def needed_score(self, item_words: int) -> float:
@@ -64,20 +68,30 @@ def find_copies(
     ``first_word`` up to ``end_word``, counted in compared words from 0. Null ids are passed on. Null texts, and texts
     or items shorter than a seed, match nothing. Repeated items count once; of equal alignments the first is given.
     """
-    spark, texts = docs.sparkSession, docs.select("doc_id", whole_text().alias("text"))
+    return _copies(docs, benchmark, _seed_indexes(docs, benchmark, criteria, block_bytes))
+
+
+def _seed_indexes(docs: DataFrame, benchmark: DataFrame, criteria: Criteria, block_bytes: int) -> list[Broadcast]:
+    """A shared ``SeedIndex`` for each block of the benchmark."""
+    texts, items = docs.select(whole_text().alias("text")), benchmark.select("item_id", whole_text().alias("text"))
+
+    def index_of(block: pa.Table) -> SeedIndex:
+        words = compared_words(block["text"].combine_chunks())
+        return SeedIndex(block["item_id"], words, _word_chances(texts, words.distinct), criteria)
+
+    blocks = in_blocks(items, F.octet_length("text") + 8, block_bytes)
+    return [share(docs.sparkSession, index_of(block)) for block in blocks]
+
+
+def _copies(docs: DataFrame, benchmark: DataFrame, indexes: list[Broadcast]) -> DataFrame:
+    texts = docs.select("doc_id", whole_text().alias("text"))
     types = {"doc_id": dict(docs.dtypes)["doc_id"], "item_id": dict(benchmark.dtypes)["item_id"]} | _ALIGNMENT
     schema = ", ".join(map(" ".join, types.items()))
 
-    def copies_of(items: pa.Table) -> DataFrame:
-        words = compared_words(items["text"].combine_chunks())
-        index = share(spark, SeedIndex(items["item_id"], words, _word_chances(texts, words.distinct), criteria))
+    def copies_of(index: Broadcast) -> DataFrame:
         return texts.mapInArrow(lambda batches: map(index.value.copies_in, text_slices(batches)), schema)
 
-    copies = spark.createDataFrame([], schema).limit(0)
-    items = benchmark.select("item_id", whole_text().alias("text"))
-    for block in in_blocks(items, F.octet_length("text") + 8, block_bytes):
-        copies = copies.union(copies_of(block))
-    return copies
+    return union_all([docs.sparkSession.createDataFrame([], schema).limit(0), *map(copies_of, indexes)])
 
 
 def contamination_report(docs: DataFrame, benchmark: DataFrame, criteria: Criteria = Criteria()) -> DataFrame:
@@ -93,14 +107,19 @@ def contamination_report(docs: DataFrame, benchmark: DataFrame, criteria: Criter
     return report.fillna(0, ["similarity", "score"])
 
 
-def decontaminate(docs: DataFrame, benchmark: DataFrame, criteria: Criteria = Criteria()) -> DataFrame:
-    """The rows whose text copies no item, with all their columns. Ids may be null or repeated."""
-    copies = find_copies(docs.select(_row_key().alias("doc_id"), "text"), benchmark, criteria)
-    return without_keys(docs, _row_key(), copies.select("doc_id"))
-
+def decontaminate(
+    docs: DataFrame, benchmark: DataFrame, criteria: Criteria = Criteria(), block_bytes: int = BLOCK_BYTES
+) -> DataFrame:
+    """The rows whose text copies no item, with all their columns. Ids may be null or repeated.
 
-def _row_key() -> Column:
-    return F.xxhash64("doc_id", "text")
+    If the benchmark is one block, texts are filtered where they are read, and none is shuffled however many go.
+    """
+    indexes = _seed_indexes(docs, benchmark, criteria, block_bytes)
+    if len(indexes) == 1:
+        return docs.where(over_texts(lambda texts: indexes[0].value.are_clean(texts), "boolean", "text"))
+    key = F.xxhash64("doc_id", "text")
+    copies = _copies(docs.select(key.alias("doc_id"), "text"), benchmark, indexes)
+    return without_keys(docs, key, copies.select("doc_id"))
 
 
 def compared_words(texts: pa.Array) -> Words:
@@ -168,7 +187,17 @@ class SeedIndex:
         return (_places_in(*stems) << 32 | _places_in(words.distinct, self.vocabulary)).view(np.uint64)[words.codes]
 
     def copies_in(self, batch: pa.RecordBatch) -> pa.RecordBatch:
-        words = compared_words(batch["text"])
+        docs, items, scores, firsts, ends = self._alignments(batch["text"])
+        alignments = [scores, scores / (MATCH * self.lengths[items]), firsts, ends]
+        ids = [batch["doc_id"].take(docs), self.ids.take(items)]
+        return pa.record_batch(ids + alignments, ["doc_id", "item_id", *_ALIGNMENT])
+
+    def are_clean(self, texts: pa.Array) -> pa.Array:
+        return pa.array(np.bincount(self._alignments(texts)[0], minlength=len(texts)) == 0)
+
+    def _alignments(self, texts: pa.Array) -> np.ndarray:
+        """Five rows with an entry per copy: its text, item, score, first word and end word."""
+        words = compared_words(texts)
         tokens, starts, found = self._tokens_of(words), starts_of(words.counts), []
         for (doc, item), hits in groupby(self._seed_hits(words, tokens), key=lambda hit: hit[:2]):
             text = tokens[starts[doc] : starts[doc] + words.counts[doc]]
@@ -176,10 +205,7 @@ class SeedIndex:
             needed = self.criteria.needed_score(len(wanted))
             if best := _best_copy(wanted, text, [hit[2] for hit in hits], needed):
                 found.append((doc, item, *best))
-        docs, items, scores, firsts, ends = np.array(found, np.int64).reshape(-1, 5).T
-        alignments = [scores, scores / (MATCH * self.lengths[items]), firsts, ends]
-        ids = [batch["doc_id"].take(docs), self.ids.take(items)]
-        return pa.record_batch(ids + alignments, ["doc_id", "item_id", *_ALIGNMENT])
+        return np.array(found, np.int64).reshape(-1, 5).T
 
     def _seed_hits(self, words: Words, tokens: np.ndarray) -> list[list[int]]:
         """Text, item, and the word of the text at which the item would begin, for each seed found; sorted."""

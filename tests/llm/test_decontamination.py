@@ -68,10 +68,20 @@ def test_report_on_reworded_hot_long_and_odd_documents(spark):
     assert {report[number] for number in range(5, 505)} == {(True, 2, 1.0, 42, 1, 9, 30)}
 
 
-def test_only_the_rows_with_a_copy_go(spark):
+def test_an_excerpt_of_a_long_item_is_a_copy_from_thirteen_words_on(spark):
+    item, other_language = Writer(3).words(120), Writer(4, syllables="za xe qi yo")
+    texts = [" ".join([other_language.prose(50), *item[40 : 40 + length], "Zaxe."]) for length in (6, 12, 13, 20)]
+    found = find_copies(documents(spark, texts), benchmark_of(spark, [(0, " ".join(item))]))
+    assert_rows(found.select("doc_id", "first_word", "end_word"), [(2, 50, 63), (3, 50, 70)])
+
+
+@pytest.mark.parametrize("block_bytes", [60, 1 << 20])
+def test_only_the_rows_with_a_copy_go(spark, block_bytes):
     clean = [(1, "Nothing here."), (None, "Nor here."), (2, None), (2, None)]
     docs = documents(spark, [(1, QUESTION), (None, QUESTION), *clean])
-    kept = decontaminate(docs, benchmark_of(spark, [(7, QUESTION)]))
+    items = benchmark_of(spark, [(7, QUESTION), (8, Writer(5).prose(20)), (9, Writer(6).prose(20))])
+    kept = decontaminate(docs, items, block_bytes=block_bytes)
+    assert ("Join" in kept._jdf.queryExecution().optimizedPlan().toString()) == (block_bytes == 60)
     assert kept.columns == docs.columns
     assert_rows(kept.select("doc_id", "text"), clean)
     assert decontaminate(docs, benchmark_of(spark, [(7, None)])).count() == 6
