@@ -44,22 +44,30 @@ _DIGIT_NAMES = (
 # Common top-level domains that are not also English words.
 _TOP_DOMAINS = "com|org|net|edu|gov|info|biz|io|co|eu|uk|fr|de|es|ch|nl|ca|au|ru|jp|cn|br"
 
-_DIGIT_OF = {name: str(digit) for names in _DIGIT_NAMES for digit, name in enumerate(names.split())}
+_DIGIT_OF = {name: str(digit) for names in _DIGIT_NAMES for digit, name in enumerate(names.split())} | {"oh": "0"}
 _DIGIT_NAME = "|".join(_DIGIT_OF)
+_SPOKEN_DIGIT = rf"(?:double |triple )?(?:{_DIGIT_NAME})\b"
+_SPELLED = (
+    rf"\b(?:(?:(double )|(triple ))?({_DIGIT_NAME})\b(?:(?:-|,? )(?={_SPOKEN_DIGIT}))?|plus (?=[0-9]|{_SPOKEN_DIGIT}))"
+)
+_MARK = r"(?:at|dot|[\[({<] ?(?:at|dot|[@.]) ?[\])}>])"
+_WIDELY_SPACED_MARK = rf"(?<![ \t])(?! {_MARK} [^ \t])[ \t]++({_MARK})[ \t]++"
 _BRACKETED = r"[\[({{<] ?(?:{}) ?[\])}}>] ?"
 _BRACKETED_DOT = _BRACKETED.format(r"dot|point|punkt|punto|\.")
 _BRACKETED_AT = _BRACKETED.format("at|arobase|arroba|@")
 _DISGUISED_DOT = (
-    rf" (?:{_BRACKETED_DOT}|dot (?=\w)|(?:point|punkt|punto|\.) (?=[0-9]|(?:{_TOP_DOMAINS})\b))|{_BRACKETED_DOT}|_dot_"
+    rf" (?:{_BRACKETED_DOT}|dot (?=\w)|(?:point|punkt|punto|\.) (?=[0-9]|(?:{_TOP_DOMAINS})\b))|{_BRACKETED_DOT}"
+    "|_dot_|-dot-"
 )
 _SPOKEN_DOMAIN = rf"(?!(?:the|a|this|that) )(?:[a-z0-9-]{{1,63}}(?:\.|{_DISGUISED_DOT})){{1,8}}(?:{_TOP_DOMAINS})\b"
 _DISGUISED_AT = (
     rf" (?:{_BRACKETED_AT}|(?:arobase|arroba) |(at|@) (?=({_SPOKEN_DOMAIN})))|{_BRACKETED_AT}|_at_(?={_SPOKEN_DOMAIN})"
-    rf"|%40(?={_SPOKEN_DOMAIN})"
+    rf"|(?:%40|-at-(?=[a-z0-9]{{1,63}}-dot-))(?={_SPOKEN_DOMAIN})"
 )
 # Without one of these signs no transducer can reveal anything, and Arrow finds them a hundred times faster.
 _SIGNS_OF_DISGUISE = (
-    r"[^\x00-\x7f\xc0-\xff]|(?i:&(?:#|commat|period)|[\[({<] ?(?:[@.]|a[tr]|dot|p[ou])|%40|_(?:at|dot)_"
+    r"[^\x00-\x7f\xc0-\xff]|(?i:&(?:#|commat|period)|[\[({<] ?(?:[@.]|a[tr]|dot|p[ou])|%40|_(?:at|dot)_|-dot-"
+    rf"|(?:\t|  )(?:at|dot)[ \t]| (?:at|dot)(?:\t| [ \t])|(?:double|triple) (?:{_DIGIT_NAME})"
     r"| (?:[@.]|dot|point|punkt|punto|arobase|arroba) | at [\w-]+\.\w|plus [0-9]"
     rf"|\b(?:{_DIGIT_NAME})\W*(?:[0-9]|(?:{_DIGIT_NAME})\b)|[0-9]\W*(?:{_DIGIT_NAME})\b)"
 )
@@ -122,6 +130,12 @@ def _ascii_forms() -> dict[str, str]:
     return forms | dict(_LOOK_ALIKES.split())
 
 
+def _spelled_digits(match: re.Match) -> str:
+    """What "five", "double five", "triple five" or "plus" stands for."""
+    double, triple, name = match.groups()
+    return _DIGIT_OF.get(name.lower(), name) * (3 if triple else 2 if double else 1) if name else "+"
+
+
 def _at_sign(match: re.Match) -> str:
     """A bare "at" before a plain domain is prose ("see it at a.com") unless it stands out or follows a mailbox."""
     word, domain = match.groups()
@@ -137,11 +151,11 @@ class Detector:
         forms, flags = _ascii_forms(), re.IGNORECASE
         # One range for the characters beyond 16 bits keeps the class a fast table.
         foreign = "".join(character for character in forms if character <= "\uffff") + "\U00010000-\U0001ffff"
-        spelled = rf"\b(?:({_DIGIT_NAME})\b(?:(?:-|,? )(?=(?:{_DIGIT_NAME})\b))?|plus (?=[0-9]|(?:{_DIGIT_NAME})\b))"
         self.transducers = [
             Transducer(_CHARACTER_REFERENCE, lambda m: html.unescape(m[0])),
             Transducer(re.compile(f"[{foreign}]"), lambda m: forms.get(m[0], m[0])),
-            Transducer(re.compile(spelled, flags), lambda m: _DIGIT_OF.get(m[1].lower(), m[0]) if m[1] else "+"),
+            Transducer(re.compile(_SPELLED, flags), _spelled_digits),
+            Transducer(re.compile(_WIDELY_SPACED_MARK, flags), lambda m: f" {m[1]} "),
             Transducer(re.compile(_DISGUISED_AT, flags), _at_sign),
             Transducer(re.compile(_DISGUISED_DOT, flags), lambda m: "."),
         ]

@@ -24,6 +24,7 @@ PATTERNS = {
 FRAGMENTS = (
     *"a @ . - + ( ) _ 0 1 25 256 0001 b.cd @x.org 1.2. 3.4 +1 5550100 4111111111111111 é 😀 о ＠ ​".split(),
     *(" ", "\n", " at ", " dot ", "[at]", "(.)", "one ", "Two", " un ", "plus ", "x.com", "&#64;", "%40", " point "),
+    *("\t", "-at-", "-dot-", " oh ", " double "),
 )
 
 
@@ -65,6 +66,9 @@ def test_plain_spans_are_those_of_the_patterns_and_the_screen_hides_nothing(text
         ("email", "jane AT example.com"),
         ("email", "jane @ example . com"),
         ("email", "jane_at_example_dot_com"),
+        ("email", "jane-at-example-dot-com"),
+        ("email", "jane  [at]  example   [dot] org"),
+        ("email", "jane\tat\texample\tdot\tcom"),
         ("email", "jeanne arobase exemple point fr"),
         ("email", "jane&#64;example&#x2e;org"),
         ("email", "jane%40example.org"),
@@ -76,6 +80,9 @@ def test_plain_spans_are_those_of_the_patterns_and_the_screen_hides_nothing(text
         ("card", "four one one one 1111 1111 1111"),
         ("card", "４１１１–１１１１–１１１１–𝟏𝟏𝟏𝟏"),
         ("phone", "plus one two zero two, five five five, zero-one-zero-zero"),
+        ("phone", "+44 two oh seven nine four six oh nine five eight"),
+        ("phone", "+1 two oh two, triple five, oh one double oh"),
+        ("phone", "+1 202 triple five 0100"),
         ("phone", "+33 six zéro un deux trois quatre cinq six sept"),
         ("phone", "+١ ٢٠٢ ٥٥٥ ٠١٠٠"),
     ],
@@ -87,7 +94,14 @@ def test_a_disguised_identifier_is_found_at_its_source_characters(kind, disguise
 
 @pytest.mark.parametrize(
     "prose",
-    ["Read it at example.com.", "At some point in time, look at the dot com years.", "One, two, three, go!", "Привет"],
+    [
+        "Read it at example.com.",
+        "At some point in time, look at the dot com years.",
+        "One, two, three, go!",
+        "Привет",
+        "Oh, a double six! See stay-at-home.org for a polka-dot-dress.",
+        "4111\t1111\t1111\t1111",
+    ],
 )
 def test_prose_is_left_alone(prose):
     assert spans(prose) == []
@@ -98,7 +112,7 @@ def test_a_disguise_extends_an_address_but_not_a_valid_number():
     assert spans("+1 202 555 0100 one day") == [("phone", 0, 15, False)]
 
 
-@pytest.mark.parametrize("unit", ["a", "7", "0.", "+1", "@", "@a.b!", " at a", "one ", "[ ", "+1 (", "a@"])
+@pytest.mark.parametrize("unit", ["a", "7", "0.", "+1", "@", "@a.b!", " at a", "one ", "[ ", "+1 (", "a@", "\tat "])
 def test_long_runs_are_read_in_linear_time(unit):
     assert {span.kind for span in DETECTOR.spans(unit * 100_000)} <= {"ip"}
 
