@@ -3,11 +3,13 @@
 Texts are compared as words in lower case, without punctuation or accents. An item's *seeds* are its word trigrams
 that are too rare to occur by chance, going by the word counts of the whole corpus. Rarity is judged from the single
 words, so an item that leaked into a third of the corpus keeps its seeds. The passage around each seed that a
-document holds is then aligned with the item by the Smith-Waterman algorithm.
+document holds is then aligned with the item by the Smith-Waterman algorithm. A seed counts however many items hold
+it: equal items are indexed once, and items that share a passage share the work of aligning it.
 """
 
-from collections.abc import Iterator
-from itertools import groupby
+from collections.abc import Callable, Iterator
+from functools import lru_cache
+from itertools import chain, groupby, islice
 from string import punctuation
 from typing import NamedTuple
 
@@ -18,7 +20,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobmart.llm.batches import over_texts, ranges, starts_of, text_slices, whole_text
+from jobmart.llm.batches import over_texts, ranges, slices, starts_of, text_slices, whole_text
 from jobmart.llm.bounded import in_blocks, share, without_keys
 from jobmart.llm.words import Words
 from jobmart.operators.frames import union_all
@@ -31,6 +33,8 @@ MATCH, SAME_STEM, MISMATCH, GAP = 2, 1, -1, -1
 
 _STEM_LETTERS = 5
 _FILTER_BITS = 23
+# Seed hits and copies are handled so many at a time, and alignment rows of so many bytes are kept for reuse.
+_AT_A_TIME, _KEPT_ROW_BYTES = 1 << 16, 32 << 20
 _UNSPACED_SCRIPTS = r"\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}"
 _ALIGNMENT = {"score": "bigint", "similarity": "double", "first_word": "bigint", "end_word": "bigint"}
 
@@ -38,17 +42,18 @@ _ALIGNMENT = {"score": "bigint", "similarity": "double", "first_word": "bigint",
 class Criteria(NamedTuple):
     """What makes a seed, and what makes an alignment a copy.
 
-    A seed of ``seed_words`` words is expected at most ``max_chance`` times per word of the corpus and is found in at
-    most ``max_holders`` places of the benchmark, which rules out question templates. An item's ``min_seeds`` rarest
-    n-grams are seeds regardless. A copy reaches ``min_similarity`` of the item's full score, but needs no more than
-    the score of ``enough_words`` equal words, and no less than that of ``least_words`` (or of the whole item).
+    A seed of ``seed_words`` words is expected at most ``max_chance`` times per word of the corpus. Some n-grams are
+    seeds regardless: an item's ``min_seeds`` rarest, as many of those that it shares least with other items, and the
+    rarest of every stretch that is long enough to be a copy, so that no verbatim copy is missed.
+
+    A copy reaches ``min_similarity`` of the item's full score, but needs no more than the score of ``enough_words``
+    equal words, and no less than that of ``least_words`` (or of the whole item).
     The default of 13 words is the overlap that counts as a leak in Brown et al., "Language Models are Few-Shot
     Learners" (2020), so an excerpt of a long item is a copy too.
     """
 
     seed_words: int = 3
     max_chance: float = 1e-7
-    max_holders: int = 32
     min_seeds: int = 4
     min_similarity: float = 0.5
     enough_words: int = 13
@@ -76,8 +81,10 @@ def _seed_indexes(docs: DataFrame, benchmark: DataFrame, criteria: Criteria, blo
     texts, items = docs.select(whole_text().alias("text")), benchmark.select("item_id", whole_text().alias("text"))
 
     def index_of(block: pa.Table) -> SeedIndex:
-        words = compared_words(block["text"].combine_chunks())
-        return SeedIndex(block["item_id"], words, _word_chances(texts, words.distinct), criteria)
+        coded = block["text"].combine_chunks().dictionary_encode()
+        words = compared_words(coded.dictionary)
+        chances = _word_chances(texts, words.distinct)
+        return SeedIndex(block["item_id"], coded.indices.to_numpy(), words, chances, criteria)
 
     blocks = in_blocks(items, F.octet_length("text") + 8, block_bytes)
     return [share(docs.sparkSession, index_of(block)) for block in blocks]
@@ -89,7 +96,7 @@ def _copies(docs: DataFrame, benchmark: DataFrame, indexes: list[Broadcast]) ->
     schema = ", ".join(map(" ".join, types.items()))
 
     def copies_of(index: Broadcast) -> DataFrame:
-        return texts.mapInArrow(lambda batches: map(index.value.copies_in, text_slices(batches)), schema)
+        return texts.mapInArrow(lambda rows: chain.from_iterable(map(index.value.copies_in, text_slices(rows))), schema)
 
     return union_all([docs.sparkSession.createDataFrame([], schema).limit(0), *map(copies_of, indexes)])
 
@@ -162,20 +169,38 @@ def _word_chances(texts: DataFrame, vocabulary: pa.Array) -> np.ndarray:
     return (counts[:-1] + 1) / (counts.sum() + 100_000)
 
 
+def _least_of_each(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Where the least value stands in each of some short ranges, which may overlap."""
+    least = starts
+    for shift in range(1, lengths.max(initial=0)):
+        others = np.where(shift < lengths, starts + shift, starts)
+        least = np.where(values[others] < values[least], others, least)
+    return least
+
+
 class SeedIndex:
-    """One block of the benchmark: the tokens of its items, and where each seed stands in them."""
+    """One block of the benchmark: the tokens of its distinct items, where each seed stands in them, and their ids.
+
+    ``item_of`` says for each of the ``ids`` which text of ``words`` it stands for.
+    """
 
-    def __init__(self, ids: pa.ChunkedArray, words: Words, chances: np.ndarray, criteria: Criteria):
-        self.ids, self.vocabulary, self.criteria = ids.combine_chunks(), words.distinct, criteria
+    def __init__(
+        self, ids: pa.ChunkedArray, item_of: np.ndarray, words: Words, chances: np.ndarray, criteria: Criteria
+    ):
+        self.ids, self.id_counts = ids.combine_chunks().take(np.argsort(item_of)), np.bincount(item_of)
+        self.id_starts, self.vocabulary, self.criteria = starts_of(self.id_counts), words.distinct, criteria
         self.tokens, self.starts, self.lengths = self._tokens_of(words), starts_of(words.counts), words.counts
+        self.needed = np.array([criteria.needed_score(length) for length in words.counts.tolist()])
         places = np.flatnonzero(words.remaining() >= criteria.seed_words)
         ngrams, items = words.ngram_hashes(self.tokens, criteria.seed_words)[places], words.owners()[places]
         chance = np.prod([chances[words.codes[places + shift]] for shift in range(criteria.seed_words)], axis=0)
         _, kinds, holders = np.unique(ngrams, return_inverse=True, return_counts=True)
-        template = holders[kinds] > criteria.max_holders
-        chosen = (chance <= criteria.max_chance) & ~template
-        rarest_first = np.lexsort((chance, template, items))
-        chosen[rarest_first[places - self.starts[items] < criteria.min_seeds]] = True
+        chosen = chance <= criteria.max_chance
+        for best_first in (np.lexsort((chance, items)), np.lexsort((chance, holders[kinds], items))):
+            chosen[best_first[places - self.starts[items] < criteria.min_seeds]] = True
+        copy_words = np.ceil(self.needed / MATCH).astype(np.int64)[items]
+        stretches = np.flatnonzero(words.remaining()[places] >= copy_words)
+        chosen[_least_of_each(chance, stretches, copy_words[stretches] - criteria.seed_words + 1)] = True
         order = np.flatnonzero(chosen)[np.argsort(ngrams[chosen])]
         self.seeds, self.items, self.offsets = ngrams[order], items[order], (places - self.starts[items])[order]
         self.filter = np.zeros(1 << _FILTER_BITS, bool)
@@ -186,66 +211,96 @@ class SeedIndex:
         stems = (pc.utf8_slice_codeunits(some, 0, _STEM_LETTERS) for some in (words.distinct, self.vocabulary))
         return (_places_in(*stems) << 32 | _places_in(words.distinct, self.vocabulary)).view(np.uint64)[words.codes]
 
-    def copies_in(self, batch: pa.RecordBatch) -> pa.RecordBatch:
-        docs, items, scores, firsts, ends = self._alignments(batch["text"])
-        alignments = [scores, scores / (MATCH * self.lengths[items]), firsts, ends]
-        ids = [batch["doc_id"].take(docs), self.ids.take(items)]
-        return pa.record_batch(ids + alignments, ["doc_id", "item_id", *_ALIGNMENT])
+    def copies_in(self, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        """The best copy of each item in each text, once for every id of the item."""
+        best = (
+            (doc, item, *copy)
+            for doc, copies in self._candidates(batch["text"])
+            for item, copy in dict(copies).items()
+        )
+        while some := list(islice(best, _AT_A_TIME)):
+            found = np.array(some, np.int64)
+            starts, counts = self.id_starts[found[:, 1]], self.id_counts[found[:, 1]]
+            for part in slices(counts, _AT_A_TIME):
+                docs, items, scores, firsts, ends = np.repeat(found[part], counts[part], axis=0).T
+                alignments = [scores, scores / (MATCH * self.lengths[items]), firsts, ends]
+                ids = [batch["doc_id"].take(docs), self.ids.take(ranges(starts[part], counts[part]))]
+                yield pa.record_batch(ids + alignments, ["doc_id", "item_id", *_ALIGNMENT])
 
     def are_clean(self, texts: pa.Array) -> pa.Array:
-        return pa.array(np.bincount(self._alignments(texts)[0], minlength=len(texts)) == 0)
+        clean = np.ones(len(texts), bool)
+        clean[[doc for doc, copies in self._candidates(texts) if any(copies)]] = False
+        return pa.array(clean)
 
-    def _alignments(self, texts: pa.Array) -> np.ndarray:
-        """Five rows with an entry per copy: its text, item, score, first word and end word."""
+    def _candidates(self, texts: pa.Array) -> Iterator[tuple[int, Iterator[tuple]]]:
+        """Each text that holds a seed, with its copies, which are aligned only as they are read."""
         words = compared_words(texts)
-        tokens, starts, found = self._tokens_of(words), starts_of(words.counts), []
-        for (doc, item), hits in groupby(self._seed_hits(words, tokens), key=lambda hit: hit[:2]):
-            text = tokens[starts[doc] : starts[doc] + words.counts[doc]]
-            wanted = self.tokens[self.starts[item] : self.starts[item] + self.lengths[item]]
-            needed = self.criteria.needed_score(len(wanted))
-            if best := _best_copy(wanted, text, [hit[2] for hit in hits], needed):
-                found.append((doc, item, *best))
-        return np.array(found, np.int64).reshape(-1, 5).T
-
-    def _seed_hits(self, words: Words, tokens: np.ndarray) -> list[list[int]]:
-        """Text, item, and the word of the text at which the item would begin, for each seed found; sorted."""
+        tokens, starts = self._tokens_of(words), starts_of(words.counts)
         ngrams = words.ngram_hashes(tokens, self.criteria.seed_words)
         places = np.flatnonzero(self.filter[(ngrams >> 64 - _FILTER_BITS).view(np.int64)])
         low, high = (np.searchsorted(self.seeds, ngrams[places], side) for side in ("left", "right"))
-        places, seeds = np.repeat(places, high - low), ranges(low, high - low)
-        docs = np.searchsorted(np.cumsum(words.counts), places, "right")
-        beginnings = places - starts_of(words.counts)[docs] - self.offsets[seeds]
-        return np.unique(np.column_stack([docs, self.items[seeds], beginnings]), axis=0).tolist()
-
-
-def _best_copy(item: np.ndarray, text: np.ndarray, beginnings: list[int], needed: float) -> tuple[int, int, int] | None:
-    """Score, first and end word of the best alignment near any of the beginnings, if it scores what is needed."""
-    passages = []
-    for beginning in beginnings:
-        start, end = max(beginning - len(item), 0), beginning + 2 * len(item)
-        if passages and start <= passages[-1][1]:
-            start = passages.pop()[0]
-        passages.append((start, end))
-    best = None
-    for start, end in passages:
-        passage = text[start:end]
-        if MATCH * np.isin(item >> 32, passage >> 32).sum() >= needed:
-            score, item_end, passage_end = smith_waterman(item, passage)
-            if score >= needed:
-                length = smith_waterman(item[:item_end][::-1], passage[:passage_end][::-1])[2]
-                best, needed = (score, start + passage_end - length, start + passage_end), score + 1
-    return best
-
-
-def smith_waterman(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int]:
-    """The best local alignment's score and where it ends in both. One row of the table is kept at a time."""
-    best, row = (0, 0, 0), np.zeros(len(passage) + 1, np.int64)
-    stems, slope = passage >> 32, GAP * np.arange(len(row))
-    for number, token in enumerate(item, 1):
-        pairing = np.where(passage == token, MATCH, np.where(stems == token >> 32, SAME_STEM, MISMATCH))
-        row[1:] = np.maximum(np.maximum(row[:-1] + pairing, row[1:] + GAP), 0)
-        # With a linear gap cost, skipping words of the passage is a running maximum along the row.
-        row = np.maximum.accumulate(row - slope) + slope
-        if row[end := int(row.argmax())] > best[0]:
-            best = (int(row[end]), number, end)
+        places, low, holders = (values[high > low] for values in (places, low, high - low))
+        bounds = np.searchsorted(places, np.append(starts, len(tokens)))
+        for doc in np.flatnonzero(np.diff(bounds)).tolist():
+            text, hits = tokens[starts[doc] : starts[doc] + words.counts[doc]], slice(*bounds[doc : doc + 2])
+            passages = self._passages(places[hits] - starts[doc], low[hits], holders[hits], len(text))
+            yield doc, self._alignments(text, passages)
+
+    def _passages(self, places: np.ndarray, low: np.ndarray, holders: np.ndarray, text_words: int) -> np.ndarray:
+        """Start, end and item of the passages around the seeds in one text; sorted. Those of an item do not overlap."""
+        starts = ends = np.zeros(0, np.int64)
+        for part in slices(holders, _AT_A_TIME):
+            seeds = ranges(low[part], holders[part])
+            items, beginnings = self.items[seeds], np.repeat(places[part], holders[part]) - self.offsets[seeds]
+            # Passages are widened to round positions, so that items of about one length get the very same one.
+            lengths = self.lengths[items]
+            step = 1 << np.log2(lengths // 2 + 1).astype(np.int64)
+            first, end = (beginnings - lengths) // step * step, -(-(beginnings + 2 * lengths) // step) * step
+            starts = np.sort(np.append(starts, items << 32 | np.maximum(first, 0)))
+            ends = np.sort(np.append(ends, items << 32 | np.minimum(end, text_words)))
+            apart = starts[1:] > ends[:-1]
+            starts, ends = starts[np.append(True, apart)], ends[np.append(apart, True)]
+        passages = np.column_stack([starts & 0xFFFFFFFF, ends & 0xFFFFFFFF, starts >> 32])
+        return passages[np.lexsort(passages.T[::-1])]
+
+    def _alignments(self, text: np.ndarray, passages: np.ndarray) -> Iterator[tuple[int, tuple[int, int, int]]]:
+        """Items with the score, first and end word of a copy. An item comes again only with a better copy."""
+        to_beat = {}
+        for (start, end), group in groupby(map(np.ndarray.tolist, passages), key=lambda passage: passage[:2]):
+            passage = text[start:end]
+            stems = set((passage >> 32).tolist())
+            next_row = lru_cache(_KEPT_ROW_BYTES // passage.nbytes)(_next_row)
+            for *_, item in group:
+                wanted = self.tokens[self.starts[item] : self.starts[item] + self.lengths[item]]
+                needed = max(self.needed[item], to_beat.get(item, 0) + 1)
+                if MATCH * sum(map(stems.__contains__, (wanted >> 32).tolist())) >= needed:
+                    score, item_end, passage_end = smith_waterman(wanted, passage, next_row)
+                    if score >= needed:
+                        length = smith_waterman(wanted[:item_end][::-1], passage[:passage_end][::-1], next_row)[2]
+                        to_beat[item] = score
+                        yield item, (score, start + passage_end - length, start + passage_end)
+
+
+def _next_row(passage: bytes, above: bytes, token: int) -> tuple[bytes, int, int]:
+    """The row of an alignment table for one more word of the item, its best score and where that stands."""
+    words, row = np.frombuffer(passage, np.uint64), np.frombuffer(above, np.int32).copy()
+    pairing = np.where(words == token, MATCH, np.where(words >> 32 == token >> 32, SAME_STEM, MISMATCH))
+    row[1:] = np.maximum(np.maximum(row[:-1] + pairing, row[1:] + GAP), 0)
+    # With a linear gap cost, skipping words of the passage is a running maximum along the row.
+    slope = np.arange(0, GAP * len(row), GAP, np.int32)
+    row = np.maximum.accumulate(row - slope) + slope
+    end = int(row.argmax())
+    return row.tobytes(), int(row[end]), end
+
+
+def smith_waterman(item: np.ndarray, passage: np.ndarray, next_row: Callable = _next_row) -> tuple[int, int, int]:
+    """The best local alignment's score and where it ends in both. One row of the table is kept at a time.
+
+    Rows are bytes so that ``next_row`` can be cached: items that share a run of words then share its rows.
+    """
+    best, words, row = (0, 0, 0), passage.tobytes(), np.zeros(len(passage) + 1, np.int32).tobytes()
+    for number, token in enumerate(item.tolist(), 1):
+        row, score, end = next_row(words, row, token)
+        if score > best[0]:
+            best = (score, number, end)
     return best

@@ -85,3 +85,44 @@ def test_only_the_rows_with_a_copy_go(spark, block_bytes):
     assert kept.columns == docs.columns
     assert_rows(kept.select("doc_id", "text"), clean)
     assert decontaminate(docs, benchmark_of(spark, [(7, None)])).count() == 6
+
+
+@pytest.mark.parametrize("block_bytes", [12_000, 1 << 20])
+def test_a_passage_shared_by_many_items_is_a_copy_of_each(spark, block_bytes):
+    writer, other_language = Writer(7), Writer(8, syllables="za xe qi yo")
+    passage = " ".join(writer.words(60))
+    items = [f"{passage} what{n} when{n} where{n} why{n} who{n} how{n}" for n in range(40)]
+    docs = documents(spark, [f"{other_language.prose(50)} {passage} Zaxe.", other_language.prose(50)])
+    benchmark = benchmark_of(spark, enumerate(items))
+    found = find_copies(docs, benchmark, block_bytes=block_bytes).drop("similarity")
+    assert_rows(found, [(0, n, 120, 50, 110) for n in range(40)])
+    assert_rows(decontaminate(docs, benchmark, block_bytes=block_bytes).select("doc_id"), [(1,)])
+
+
+def test_excerpts_of_a_text_under_many_ids_are_copies_of_each(spark):
+    item = Writer(9).words(130)
+    docs = documents(spark, [" ".join(item[at : at + 13]) for at in range(0, 130, 13)])
+    found = find_copies(docs, benchmark_of(spark, [(n, " ".join(item)) for n in range(40)]))
+    assert_rows(found.select("doc_id", "item_id", "score"), [(doc, n, 26) for doc in range(10) for n in range(40)])
+
+
+def test_items_around_one_passage_keep_their_own_scores(spark):
+    writer = Writer(10)
+    passage = writer.words(30)
+    items = [[*writer.words(n % 9), *passage, *writer.words(n % 13)] for n in range(40)]
+    copies = [writer.edited(" ".join(items[n]), n % 5).split() for n in range(0, 40, 7)]
+    texts = [[*writer.words(20), *copy, *writer.words(20)] for copy in copies]
+    wanted = [
+        (doc, number, best_local_score(item, text, stem=lambda word: word[:5]))
+        for doc, text in enumerate(texts)
+        for number, item in enumerate(items)
+    ]
+    found = find_copies(documents(spark, map(" ".join, texts)), benchmark_of(spark, enumerate(map(" ".join, items))))
+    assert_rows(found.select("doc_id", "item_id", "score"), wanted)
+
+
+def test_a_shared_passage_of_common_words_is_found(spark):
+    passage = " ".join("abcdefghijklm")
+    items = [(n, f"{passage} what{n} when{n} where{n} why{n} who{n} how{n}") for n in range(40)]
+    docs = documents(spark, [passage] * 1000 + [passage[::-1]])
+    assert_rows(decontaminate(docs, benchmark_of(spark, items)).select("doc_id"), [(1000,)])
