@@ -10,6 +10,7 @@ import re
 import unicodedata
 from bisect import bisect_right
 from collections.abc import Callable, Iterator
+from itertools import groupby
 from operator import itemgetter
 from string import ascii_letters, digits
 from typing import NamedTuple
@@ -20,6 +21,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from jobmart.llm.batches import over_texts, strings
+from jobmart.llm.top_domains import TOP_DOMAINS
 
 KINDS = ("email", "ip", "card", "phone")
 
@@ -41,8 +43,13 @@ _DIGIT_NAMES = (
     "null eins zwei drei vier fünf sechs sieben acht neun",
     "cero uno dos tres cuatro cinco seis siete ocho nueve",
 )
-# Common top-level domains that are not also English words.
-_TOP_DOMAINS = "com|org|net|edu|gov|info|biz|io|co|eu|uk|fr|de|es|ch|nl|ca|au|ru|jp|cn|br"
+# Common top-level domains that are not also English words. They tell an address even where the rest could be prose.
+_COMMON_TOP = r"(?:com|org|net|edu|gov|info|biz|io|co|eu|uk|fr|de|es|ch|nl|ca|au|ru|jp|cn|br)\b"
+# Grouped by first letter, so that a search tries only a few of them.
+_ANY_TOP = r"(?:xn--[a-z0-9-]{{1,59}}|{})\b".format(
+    "|".join(f"{first}(?:{'|'.join(top[1:] for top in tops)})" for first, tops in groupby(TOP_DOMAINS, itemgetter(0)))
+)
+_WORDLIKE_COUNTRY = r"(?:ad|ai|al|am|as|at|be|by|do|id|im|in|is|it|me|mr|ms|my|no|pm|so|st|to|tv|us)\b"
 
 _DIGIT_OF = {name: str(digit) for names in _DIGIT_NAMES for digit, name in enumerate(names.split())} | {"oh": "0"}
 _DIGIT_NAME = "|".join(_DIGIT_OF)
@@ -56,10 +63,19 @@ _BRACKETED = r"[\[({{<] ?(?:{}) ?[\])}}>] ?"
 _BRACKETED_DOT = _BRACKETED.format(r"dot|point|punkt|punto|\.")
 _BRACKETED_AT = _BRACKETED.format("at|arobase|arroba|@")
 _DISGUISED_DOT = (
-    rf" (?:{_BRACKETED_DOT}|dot (?=\w)|(?:point|punkt|punto|\.) (?=[0-9]|(?:{_TOP_DOMAINS})\b))|{_BRACKETED_DOT}"
+    rf" (?:{_BRACKETED_DOT}|dot (?=\w)|(?:point|punkt|punto|\.) (?=[0-9]|{_COMMON_TOP}))|{_BRACKETED_DOT}"
     "|_dot_|-dot-"
 )
-_SPOKEN_DOMAIN = rf"(?!(?:the|a|this|that) )(?:[a-z0-9-]{{1,63}}(?:\.|{_DISGUISED_DOT})){{1,8}}(?:{_TOP_DOMAINS})\b"
+_NO_PROSE = rf"(?!(?:the|a|this|that) |(?:each|every|any|another|which) dot {_WORDLIKE_COUNTRY} )"
+_LABEL = rf"(?:[a-z0-9-]{{1,63}}(?:\.|{_DISGUISED_DOT}))"
+_SPOKEN_DOMAIN = rf"{_NO_PROSE}{_LABEL}{{1,8}}{_ANY_TOP}"
+# After a disguised "@", "point" and its like are a dot before any top-level domain, unless that begins a sentence or
+# all of it reads as English ("at some point it").
+_LAST_DOT = (
+    rf"((?: (at|@) | (?:arobase|arroba) |{_BRACKETED_AT}|_at_|%40){_NO_PROSE}{_LABEL}{{0,7}}"
+    rf"(?![0-9]+ )[a-z0-9-]{{1,63}}) (?:punkt |punto |(?:point |\. (?-i:(?![A-Z][a-z])))"
+    rf"(?(2)(?=[a-z]{{2}}\b)(?!{_WORDLIKE_COUNTRY})))(?!{_COMMON_TOP})(?={_ANY_TOP})"
+)
 _DISGUISED_AT = (
     rf" (?:{_BRACKETED_AT}|(?:arobase|arroba) |(at|@) (?=({_SPOKEN_DOMAIN})))|{_BRACKETED_AT}|_at_(?={_SPOKEN_DOMAIN})"
     rf"|(?:%40|-at-(?=[a-z0-9]{{1,63}}-dot-))(?={_SPOKEN_DOMAIN})"
@@ -137,9 +153,14 @@ def _spelled_digits(match: re.Match) -> str:
 
 
 def _at_sign(match: re.Match) -> str:
-    """A bare "at" before a plain domain is prose ("see it at a.com") unless it stands out or follows a mailbox."""
+    """A bare "at" before a plain domain is prose ("see it at a.com"), unless the top-level domain is a common one
+    and the "at" stands out or follows a mailbox."""
     word, domain = match.groups()
-    if word in (None, "@") or not re.fullmatch(r"[A-Za-z0-9.-]+", domain) or word.isupper() and domain.islower():
+    if word in (None, "@") or not re.fullmatch(r"[A-Za-z0-9.-]+", domain):
+        return "@"
+    if not re.search(rf"\.{_COMMON_TOP}", domain, re.IGNORECASE):
+        return match[0]
+    if word.isupper() and domain.islower():
         return "@"
     return "@" if _ENDS_LIKE_A_MAILBOX.search(match.string, max(match.start() - 64, 0), match.start()) else match[0]
 
@@ -156,6 +177,7 @@ class Detector:
             Transducer(re.compile(f"[{foreign}]"), lambda m: forms.get(m[0], m[0])),
             Transducer(re.compile(_SPELLED, flags), _spelled_digits),
             Transducer(re.compile(_WIDELY_SPACED_MARK, flags), lambda m: f" {m[1]} "),
+            Transducer(re.compile(_LAST_DOT, flags), lambda m: f"{m[1]} dot "),
             Transducer(re.compile(_DISGUISED_AT, flags), _at_sign),
             Transducer(re.compile(_DISGUISED_DOT, flags), lambda m: "."),
         ]

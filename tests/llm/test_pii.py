@@ -70,6 +70,9 @@ def test_plain_spans_are_those_of_the_patterns_and_the_screen_hides_nothing(text
         ("email", "jane  [at]  example   [dot] org"),
         ("email", "jane\tat\texample\tdot\tcom"),
         ("email", "jeanne arobase exemple point fr"),
+        ("email", "jeanne arobase exemple point be"),
+        ("email", "mario at example punto it"),
+        ("email", "jan @ example . pl"),
         ("email", "jane&#64;example&#x2e;org"),
         ("email", "jane%40example.org"),
         ("email", "ｊａｎｅ＠ｅｘａｍｐｌｅ．ｏｒｇ"),
@@ -92,11 +95,31 @@ def test_a_disguised_identifier_is_found_at_its_source_characters(kind, disguise
         assert spans(f"{before}{disguise}; then more.") == [(kind, len(before), len(before + disguise), True)]
 
 
+@pytest.mark.parametrize("top", ["pl", "it", "se", "us", "za", "dev", "museum", "xn--p1ai"])
+@pytest.mark.parametrize(
+    "start",
+    [
+        "jan dot nowak at example dot ",
+        "jan at mail.example [dot] ",
+        "jan @ example.",
+        "jan_at_example_dot_",
+        "jan-at-example-dot-",
+        "jan%40example.",
+        "jan [at] example punkt ",
+    ],
+)
+def test_a_disguised_address_may_end_in_any_top_level_domain(start, top):
+    assert spans(f"Mail {start}{top} today.") == [("email", 5, 5 + len(start + top), True)]
+
+
 @pytest.mark.parametrize(
     "prose",
     [
         "Read it at example.com.",
         "At some point in time, look at the dot com years.",
+        "But at some point it broke, and at no point in time did we meet at noon . Today we do.",
+        "Look at each dot in turn, then look at polka dot dresses.",
+        "It fails in step_2 at setup.py again.",
         "One, two, three, go!",
         "Привет",
         "Oh, a double six! See stay-at-home.org for a polka-dot-dress.",
