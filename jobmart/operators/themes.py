@@ -57,12 +57,12 @@ def split_sentences(texts: DataFrame, is_telling: Callable[[Column], Column]) ->
 
 
 class Themes:
-    """The ``limit`` most used themes of some sentences. ``members`` gives the ``theme`` of each ``stem`` in one.
+    """All themes of some sentences, or the ``limit`` most used. ``members`` gives each ``stem``'s ``theme``, if any.
 
     A theme is named after its commonest word, and a stem is shown as its commonest spelling, ``mot``.
     """
 
-    def __init__(self, sentences: DataFrame, limit: int):
+    def __init__(self, sentences: DataFrame, limit: int | None = None):
         spellings = sentences.select("subject", F.explode("words").alias("mot")).groupBy("mot")
         spellings = spellings.agg(F.count("*").alias("uses"), F.expr("count_if(mot = subject) AS openings"))
         totals = ["min_by(mot, struct(-uses, mot)) AS mot", "sum(uses) AS uses", "sum(openings) AS openings"]
@@ -75,7 +75,9 @@ class Themes:
         grouped = stage(grouped.withColumn("label", F.coalesce("label", "stem")))
         commonest = F.expr("min_by(mot, struct(-uses, mot)) AS theme")
         names = grouped.groupBy("label").agg(commonest, F.sum("uses").alias("n"))
-        self.members = stage(grouped.join(names.orderBy(F.desc("n"), "theme").limit(limit), "label"))
+        if limit is not None:
+            names = names.orderBy(F.desc("n"), "theme").limit(limit)
+        self.members = stage(grouped.join(names, "label"))
 
     def descriptions(self, limit: int) -> DataFrame:
         """Per ``theme``: its commonest words, ``mots``, and the other words that most favour it, ``contexte``."""

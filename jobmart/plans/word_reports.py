@@ -21,14 +21,14 @@ def top_words_by_company(spark: SparkSession, folder: str, limit: int = CLOUD_SI
 
 
 def review_themes(
-    spark: SparkSession, folder: str, themes: int = 50, words_per_theme: int = 15, table: str = "f_avis"
+    spark: SparkSession, folder: str, themes: int | None = None, words_per_theme: int = 15, table: str = "f_avis"
 ) -> DataFrame:
     """The recurring themes of the pros and of the cons, and how much each weighs in each sector.
 
     One row per ``colonne``, ``theme`` and ``secteur``. ``mots`` are the words that make up the theme, and ``contexte``
     those that typically come with it. ``nb_avis`` counts the sector's reviews that raise it and ``poids`` is their
     share of those that have such a text. An ``indice`` above 1 means that the sector raises the theme more than
-    sectors do on the whole.
+    sectors do on the whole. Every theme is reported, unless ``themes`` asks for only so many of the most used.
 
     This needs the raw star, since a published one keeps neither articles nor sentences.
     """
@@ -51,6 +51,8 @@ def review_themes(
     return described.select("colonne", "theme", "mots", "contexte", "secteur", "nb_avis", "poids", "indice")
 
 
-def free_review_themes(spark: SparkSession, folder: str, themes: int = 50, words_per_theme: int = 15) -> DataFrame:
+def free_review_themes(
+    spark: SparkSession, folder: str, themes: int | None = None, words_per_theme: int = 15
+) -> DataFrame:
     """``review_themes`` for the freely written reviews of ``f_avis_libres``."""
     return review_themes(spark, folder, themes, words_per_theme, "f_avis_libres")

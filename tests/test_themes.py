@@ -67,3 +67,21 @@ def test_planted_themes_are_found_among_frequent_filler(spark, tmp_path):
     assert set(words_of.values()) == {frozenset(map(stem, words)) for words in [*planted, ["horaire"]]}
     assert all(row.theme in SUBJECTS[int(row.secteur)] and row.poids > 0.9 for row in found if row.indice > 1.3)
     assert sum(row.indice > 1.3 for row in found) == 3
+
+
+def test_the_theme_of_a_small_sector_is_reported_beside_many_commoner_ones(spark, tmp_path):
+    # Made-up subjects of one word each.
+    common = [f"sujet{first}{second}" for first in "abcdef" for second in "abcdefghij"]
+    cons = [(f"Le {subject}.", 0) for subject in common] * 5 + [("La cantine.", 1)] * 3
+    reviews = [(n, 1, None, "avis", text, None, sector, utc(2022, 1, 1)) for n, (text, sector) in enumerate(cons)]
+    lake = Lake.of(
+        tmp_path,
+        f_avis=reviews,
+        f_avis_libres=reviews,
+        d_entreprise=[(n, str(n), "x", None) for n in range(2)],
+        d_secteur=enumerate("01"),
+        stop_words=[("et",)],
+    )
+    wanted = [(subject, "0", 5, 1 / 60) for subject in common] + [("cantine", "1", 3, 1.0)]
+    for report in (review_themes, free_review_themes):
+        assert_rows(report(spark, lake.folder).select("theme", "secteur", "nb_avis", "poids"), wanted)
