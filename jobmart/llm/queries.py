@@ -11,12 +11,14 @@ from pyspark.sql import functions as F
 
 from jobmart.llm.batches import prefer_small_batches
 from jobmart.llm.bpe import BytePairCodec, tokenizer_file
+from jobmart.llm.collocations import mine_collocations, strongest
 from jobmart.llm.decontamination import contamination_report
 from jobmart.llm.jaccard_join import JaccardJoin
 from jobmart.llm.language import LanguageModel, Pieces
 from jobmart.llm.neighbours import VectorIndex
 from jobmart.llm.pii import KINDS, personal_data
 from jobmart.llm.quality import TextClassifier, score_quality
+from jobmart.llm.repetition import repetition_report
 from jobmart.llm.sharding import write_shards
 from jobmart.llm.toxicity import ToxicityModel
 from jobmart.operators.frames import spread
@@ -130,3 +132,13 @@ def toxicity_scores(spark: SparkSession, folder: str, threshold: float = 0.7) ->
     model = ToxicityModel.fit(docs, read_table(spark, folder, "labels").where(~held_out))
     scored = spread(docs).select("doc_id", held_out.alias("held_out"), model.score(spark).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
+
+
+def repetition_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """How much each document repeats itself, and whether the quality rules keep it."""
+    return repetition_report(spread(read_table(spark, folder, "documents"))).drop("spans")
+
+
+def phrase_collocations(spark: SparkSession, folder: str, limit: int = 2000) -> DataFrame:
+    """Each language's strongest collocations, among the phrases of two to four words that it has 30 times or more."""
+    return strongest(mine_collocations(spread(read_table(spark, folder, "documents"))), limit)

@@ -2,6 +2,7 @@
 
 import os
 import random
+import re
 
 import duckdb
 import pyarrow as pa
@@ -78,3 +79,31 @@ def plain_sql_rows(statement, folder):
     for name in SCHEMAS:
         database.read_parquet(f"{folder}/{name}.parquet").create_view(name)
     return database.execute(statement).fetchall()
+
+
+def words_of(text):
+    return re.findall(r"[^\x20\x09-\x0D]+", text or "")
+
+
+def knotty_texts(seed, count):
+    """Made-up texts of one-letter words, built from copies of their own parts so that repeats nest and overlap."""
+    chance, texts = random.Random(seed), []
+    for _ in range(count):
+        letters = "abcdefgh"[: chance.choice([1, 2, 2, 3, 8])]
+        parts = ["".join(chance.choices(letters, k=chance.randint(1, 9))) for _ in range(3)]
+        for _ in range(chance.randint(1, 7)):
+            part = "".join(chance.choices(parts[-3:], k=chance.randint(1, 2)))
+            parts.append((part * 9)[: chance.randint(len(part), len(part) * chance.choice([2, 3, 9]))][:300])
+        texts.append(" ".join(parts[-1] + chance.choice(parts)))
+    return texts
+
+
+def hard_strings(length):
+    """Strings that are known to be hard on string algorithms, as texts of one-letter words."""
+    fibonacci, previous = "ab", "a"
+    while len(fibonacci) < length:
+        fibonacci, previous = fibonacci + previous, fibonacci
+    thue_morse = "".join("ab"[number.bit_count() % 2] for number in range(length))
+    out_of_phase = [(unit * (length // 2 // len(unit)) + unit[0]) * 2 for unit in ("ab", "abc", "aabaabc")]
+    one_mark = ("a" * (length // 3) + "b") * 3
+    return [" ".join(letters) for letters in (fibonacci[:length], thue_morse, "a" * length, one_mark, *out_of_phase)]
