@@ -57,7 +57,8 @@ def score_phrases(counts: DataFrame, absorbed_percent: int = 80) -> DataFrame:
         phrases.join(inner, ["lang", "phrase"], "left")
         .where(stands_alone)
         .withColumn("cut", F.expr("explode(sequence(1, size - 1))"))
-        .selectExpr("*", "substring_index(phrase, ' ', cut) AS head", "substring_index(phrase, ' ', cut - size) AS tail")
+        .withColumn("head", F.expr("substring_index(phrase, ' ', cut)"))
+        .withColumn("tail", F.expr("substring_index(phrase, ' ', cut - size)"))
         .join(counts.selectExpr("lang", "phrase AS head", "count AS l"), ["lang", "head"])
         .join(counts.selectExpr("lang", "phrase AS tail", "count AS r"), ["lang", "tail"])
         .withColumn("score", F.expr("2000000 * a :: decimal(20) div (l :: decimal(20) + r)"))

@@ -12,14 +12,13 @@ n log² n at worst. An empty table gives no rows. Further columns are ignored or
 from functools import partial
 
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobmart.llm.batches import as_lists, over_texts
 from jobmart.llm.symbols import Symbols
 from jobmart.llm.synchronising import all_runs
-from jobmart.llm.words import Words
+from jobmart.llm.words import Words, joined
 
 # Shorter runs, like "very very good", are ordinary language.
 LEAST_RUN_WORDS = 12
@@ -67,5 +66,5 @@ def _find(texts: pa.Array, least_words: int) -> pa.StructArray:
     fields = {"start": symbols.word_number(runs.start), "length": runs.length, "period": runs.period}
     listed = as_lists(pa.StructArray.from_arrays(fields.values(), list(fields)), symbols.per_text(runs.start))
     kept = ~symbols.within(runs.start + runs.period, runs.end)[symbols.word_places]
-    collapsed = pc.binary_join(as_lists(words.distinct.cast(pa.string()).take(words.codes[kept]), words.sums(kept)), " ")
+    collapsed = joined(words.distinct, words.codes[kept], words.sums(kept))
     return pa.StructArray.from_arrays([listed, collapsed], ["runs", "collapsed"])

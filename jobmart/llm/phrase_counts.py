@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from jobmart.llm.batches import as_lists, from_lists, text_slices, whole_text
 from jobmart.llm.bounded import share
 from jobmart.llm.multikey_sort import END, frequent_prefixes
-from jobmart.llm.words import Words, hashes_of, scrambled
+from jobmart.llm.words import Words, hashes_of, joined, scrambled
 from jobmart.sources.workspace import stage
 
 # No phrase runs across punctuation or a line break.
@@ -35,7 +35,7 @@ MOST_CROWDED = 4_000_000
 
 _BUCKETS_PER_TASK = 8
 _PROBES_PER_BUCKET = 64
-_BLOCKS = "bucket bigint, group string, suffixes string, sizes array<tinyint>, crowded array<tinyint>, weights array<int>"
+_BLOCKS = "bucket bigint, group string, suffixes string, sizes array<byte>, crowded array<byte>, weights array<int>"
 
 
 def count_phrases(
@@ -134,7 +134,7 @@ class _Suffixes:
         columns = {
             "bucket": numbers // len(self.groups),
             "group": self.groups.take(numbers % len(self.groups)),
-            "suffixes": _joined(self.vocabulary, codes[codes != END], np.add.reduceat(sizes, starts)),
+            "suffixes": joined(self.vocabulary, codes[codes != END], np.add.reduceat(sizes, starts)),
             "sizes": as_lists(sizes.astype(np.int8), lengths),
             "crowded": as_lists(crowded_words[order], lengths),
             "weights": as_lists(weights, lengths),
@@ -145,21 +145,18 @@ class _Suffixes:
 def _count_bucket(blocks: pa.Table, most_words: int, least_count: int) -> pa.Table:
     words = pc.split_pattern(blocks["suffixes"].combine_chunks(), " ").flatten().dictionary_encode()
     groups = blocks["group"].combine_chunks().dictionary_encode()
-    (sizes, lengths), (crowded, _), (weights, _) = (from_lists(blocks[name]) for name in ("sizes", "crowded", "weights"))
+    (sizes, lengths), (crowded, _), (weights, _) = map(from_lists, blocks.select(["sizes", "crowded", "weights"]))
     keys = np.full((len(sizes), 1 + most_words), END, np.int32)
     keys[:, 0] = np.repeat(groups.indices.to_numpy(), lengths)
     keys[:, 1:][np.arange(most_words) < sizes[:, None]] = words.indices.to_numpy()
     found = frequent_prefixes(keys, weights, 1 + crowded.astype(np.int32), least_count)
     keys, sizes = keys[found.row], (found.length - 1).astype(np.int32)
-    phrases = _joined(words.dictionary, keys[:, 1:][np.arange(most_words) < sizes[:, None]], sizes)
-    return pa.table({"group": groups.dictionary.take(keys[:, 0]), "phrase": phrases, "size": sizes, "count": found.count})
+    phrases = joined(words.dictionary, keys[:, 1:][np.arange(most_words) < sizes[:, None]], sizes)
+    group = groups.dictionary.take(keys[:, 0])
+    return pa.table({"group": group, "phrase": phrases, "size": sizes, "count": found.count})
 
 
 def _is_among(values: np.ndarray, ordered: np.ndarray) -> np.ndarray:
     if not len(ordered):
         return np.zeros(len(values), bool)
     return ordered.take(np.searchsorted(ordered, values), mode="clip") == values
-
-
-def _joined(vocabulary: pa.Array, codes: np.ndarray, lengths: np.ndarray) -> pa.Array:
-    return pc.binary_join(as_lists(vocabulary.cast(pa.string()).take(codes), lengths), " ")

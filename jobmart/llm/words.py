@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from jobmart.llm.batches import ranges, starts_of, strings
+from jobmart.llm.batches import as_lists, ranges, starts_of, strings
 
 # The increment and the two multipliers of the SplitMix64 generator.
 _STEP, _FIRST_MIX, _SECOND_MIX = 0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB
@@ -80,6 +80,11 @@ class Characters:
         return np.isin(self.all.view(np.uint32), list(map(ord, wanted)), kind="sort")
 
 
+def joined(vocabulary: pa.Array, codes: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    """Texts of so many of the coded words each, with single spaces between them."""
+    return pc.binary_join(as_lists(vocabulary.cast(pa.string()).take(codes), lengths), " ")
+
+
 def hashes_of(words: pa.Array) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, strings(words.cast(pa.binary()))), np.uint64, len(words))
 

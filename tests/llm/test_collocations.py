@@ -109,8 +109,8 @@ def test_limits_ties_and_counts_whose_products_pass_64_bits(spark):
     counts |= {"x": 100, "y": 100, "z": 90, "x y": 50, "y z": 40, "x y z": 32}
     rows = [("en", phrase, len(phrase.split()), count) for phrase, count in counts.items()]
     scored = score_phrases(small_frame(spark, rows, "lang string, phrase string, size int, count bigint"))
-    wanted = [("a b", big, 2 * big, 2 * big - 1, 500_000), ("x y", 50, 100, 100, 500_000), ("x y z", 32, 100, 40, 457_142)]
-    assert_rows(scored.drop("lang", "n"), wanted)
+    wanted = [("a b", big, 2 * big, 2 * big - 1, 500_000), ("x y", 50, 100, 100, 500_000)]
+    assert_rows(scored.drop("lang", "n"), [*wanted, ("x y z", 32, 100, 40, 457_142)])
 
 
 def test_a_text_of_twenty_megabytes_is_counted_whole(spark):
