@@ -1,7 +1,7 @@
-"""Small constant lookups as column expressions."""
+"""Small constants, lookups and named values as column expressions."""
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,3 +15,10 @@ def constant(value: Sequence | Mapping, data_type: str) -> Column:
 def look_up(key: Column | str, table: Mapping[str, object], value_type: str = "string") -> Column:
     """The value of ``key`` in a small dict; null if it has none."""
     return F.try_element_at(constant(table, f"map<string, {value_type}>"), key)
+
+
+def once(use: Callable[..., Column], *values: Column) -> Column:
+    """``use(*values)``, with each value standing in the plan, and computed, only once however often it is used."""
+    names = [f"value_{number}" for number in range(len(values))]
+    bound = F.array(F.struct(*(value.alias(name) for value, name in zip(values, names))))
+    return F.transform(bound, lambda computed: use(*(computed[name] for name in names)))[0]

@@ -3,64 +3,20 @@
 Clock times, stray numbers and unknown words are ignored, however many there are. Ambiguous numbers are read month
 first, then day first. Nothing is ever filled in from the day of the run: relative dates and missing years count back
 from the review's own load time, and a text that names only a month or a year gives that period's first day. A range
-gives its start, and a text that spells out an impossible date gives none.
+gives its start, which takes what it lacks from the end. A text that spells out an impossible date gives none.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobmart.functions import dates
-from jobmart.functions.literals import look_up
+from jobmart.functions.date_readings import MONTH_FIRST, ranked_readings
+from jobmart.functions.date_tokens import UNITS, date_tokens
+from jobmart.functions.literals import constant, look_up, once
 from jobmart.operators.cleaning import read_review_dates
 
-_ACCENTED, _PLAIN = "àâéèêîôû’", "aaeeeiou'"
-
-_SPELLINGS = (dates.FRENCH_MONTHS, dates.FRENCH_SHORT_MONTHS, dates.ENGLISH_MONTHS, dates.ENGLISH_SHORT_MONTHS)
-_MONTHS = {"fev": 2} | {
-    name.translate(str.maketrans(_ACCENTED, _PLAIN)): month for name, month in dates.month_numbers(*_SPELLINGS).items()
-}
-# Words that stand for a number of days, weeks, months or years before the load.
-_NAMED_DAYS = {"aujourd'hui": 0, "today": 0, "avant-hier": 2, "hier": 1, "yesterday": 1}
-_ARTICLES = {"un": 1, "une": 1, "a": 1}
-# The units of "il y a 3 jours" and "3 days ago".
-_UNITS = {"jour": "day", "semaine": "week", "mois": "month", "an": "year", "annee": "year"}
-_UNITS |= {unit: unit for unit in _UNITS.values()}
-
-_MONTH = f"(?<![a-z])({'|'.join(_MONTHS)})(?![a-z])"
-_DAY = "(?<![0-9'])([0-9]{1,2})(?![0-9])"
-_YEAR = "(?<![0-9])((?:19|20)[0-9]{2})(?![0-9])"
-_SHORT_YEAR = "'?([0-9]{2})(?![0-9])"
-_COUNT = f"([0-9]{{1,3}}|{'|'.join(_ARTICLES)})"
-_CLOCK_TIME = (
-    r"(?<![0-9])[0-9]{1,2}(?:(?::[0-9]{2}){1,2}(?:\.[0-9]+)?(?: ?[+-][01][0-9]:?[0-9]{2}(?![0-9]))?"
-    r"| ?(?:[ap]\.?m|heures?|h(?:[0-9]{2})?)\b)"
-)
-_DATE_TOKEN = f"{_MONTH}|{_YEAR}|(?<![0-9])(?:(?<![a-z])')?[0-9]{{1,2}}(?![0-9])"
-
-# What to look for, from the most telling shape to the least; the first that a text has decides. A shape is sought in
-# the text or among its date tokens alone. Its pattern comes with what it says: a precision and then either year,
-# month and day, or how many such periods ago.
-_SHAPES = {
-    "year_first": ("_text", f"{_YEAR}[-/.]{_DAY}[-/.]{_DAY}", "day $1 $2 $3"),
-    "numbers": ("_text", f"{_DAY}[-/. ]{_DAY}[-/. ]({dates.YEAR}|[0-9]{{2}})(?![0-9])", "day $3 $1 $2"),
-    "compact": ("_text", "(?<![0-9])((?:19|20)[0-9]{2})([01][0-9])([0-3][0-9])(?![0-9])", "day $1 $2 $3"),
-    "month_day": ("_tokens", f"{_MONTH} {_DAY} {_YEAR}", "day $3 $1 $2"),
-    "day_month": ("_tokens", f"{_DAY} {_MONTH} {_YEAR}", "day $3 $2 $1"),
-    "year_month_day": ("_tokens", f"{_YEAR} {_MONTH} {_DAY}", "day $1 $2 $3"),
-    "year_day_month": ("_tokens", f"{_YEAR} {_DAY} {_MONTH}", "day $1 $3 $2"),
-    "day_month_short_year": ("_tokens", f"{_DAY} {_MONTH} {_SHORT_YEAR}(?! [a-z])", "day $3 $2 $1"),
-    "month_day_short_year": ("_tokens", f"{_MONTH} {_DAY} {_SHORT_YEAR}", "day $3 $1 $2"),
-    "ago": ("_text", rf"(?:il y a |\b(?=\w+ \w+ ago)){_COUNT} ({'|'.join(_UNITS)})s?\b", "$2 $1"),
-    "named_day": ("_text", rf"\b({'|'.join(_NAMED_DAYS)})\b", "day $1"),
-    "month": ("_tokens", f"{_MONTH} (?:{_YEAR}|'([0-9]{{2}}))", "month $2$3 $1 1"),
-    "year_month": ("_tokens", f"{_YEAR} {_MONTH}", "month $1 $2 1"),
-    "month_number": ("_text", f"{_DAY}[-/.]{_YEAR}", "month $2 $1 1"),
-    "year_month_number": ("_text", f"{_YEAR}[-/.](0?[1-9]|1[0-2])(?![0-9])", "month $1 $2 1"),
-    "day_month_no_year": ("_tokens", f"{_DAY} {_MONTH}", "day none $2 $1"),
-    "month_day_no_year": ("_tokens", f"{_MONTH} {_DAY}", "day none $1 $2"),
-    "year": ("_tokens", _YEAR, "year $1 1 1"),
-    "month_no_year": ("_tokens", _MONTH, "month none $1 1"),
-}
+_SECONDS = {"second": 1, "minute": 60, "hour": 3600, "day": 86_400, "week": 604_800}
+_MONTHS = {"month": 1, "year": 12}
 
 
 def guess_review_dates(reviews: DataFrame) -> DataFrame:
@@ -68,43 +24,55 @@ def guess_review_dates(reviews: DataFrame) -> DataFrame:
 
     The method is an accepted form, one of the free-text shapes, 'missing' or 'unreadable'.
     """
-    plain, said = F.translate(F.lower("date_texte"), _ACCENTED, _PLAIN), F.col("_said")
-    readings = (
-        F.when(F.col(source).rlike(pattern), F.regexp_replace(source, f"^.*?{pattern}.*", f"{shape} {meaning}"))
-        for shape, (source, pattern, meaning) in _SHAPES.items()
-    )
-    shape, precision, loaded = said[0], look_up(said[1], _UNITS), dates.utc_day("date_ingestion")
-    guess = F.when(F.size(said) == 3, _periods_before(loaded, precision, said[2]))
-    guess = guess.otherwise(_spelled_day(shape, said[2], said[3], said[4], loaded))
+    best, loaded = F.col("_best"), dates.utc_day("date_ingestion")
+    parts = [F.get(best.parts, number) for number in range(6)]
+    day_first = best.method.isin(*MONTH_FIRST) & (F.greatest(parts[1], parts[4]) > 12)
+
+    def said(year: Column, month: Column, day: Column) -> Column:
+        return F.when(day_first, F.array(year, day, month)).otherwise(F.array(year, month, day))
+
+    load = F.array(F.year(loaded), F.month(loaded), F.dayofmonth(loaded))
+    end = F.when(F.isnull(parts[5]), load).otherwise(once(_completed, said(*parts[3:]), load))
+    spelled = once(lambda start: dates.try_make_date(*_three(start)), once(_completed, said(*parts[:3]), end))
+    unit = F.get(constant(list(UNITS), "array<string>"), parts[1])
+    guess = F.when(best.precision == "", _counted_back(parts[0], unit, parts[2])).when(best.isNotNull(), spelled)
+    precision = F.when(best.precision != "", best.precision).when(unit.isin("week", *_MONTHS), unit).otherwise("day")
     return (
         read_review_dates(reviews)
-        .withColumn("_text", F.when(F.isnull("jour"), F.regexp_replace(plain, _CLOCK_TIME, " ")))
-        .withColumn("_tokens", F.array_join(F.regexp_extract_all("_text", F.lit(_DATE_TOKEN), 0), " "))
+        .withColumn("_tokens", date_tokens(F.when(F.isnull("jour"), F.col("date_texte"))))
         # The generator keeps Spark from copying all readings, many times over, into any filter on the result.
-        .withColumn("_said", F.explode(F.array(F.split(F.coalesce(*readings), " "))))
+        .withColumn("_best", F.explode_outer(F.slice(ranked_readings(F.col("_tokens")), 1, 1)))
         .withColumn("jour", F.coalesce("jour", guess))
-        .withColumn("method", F.coalesce(F.when(F.isnotnull("jour"), shape), "form"))
-        .withColumn("precision", F.when(F.isnotnull("jour"), F.coalesce(precision, F.lit("day"))))
-        .drop("form", "_text", "_tokens", "_said")
+        .withColumn("method", F.coalesce(F.when(F.isnotnull("jour"), best.method), "form"))
+        .withColumn("precision", F.when(F.isnotnull("jour"), precision))
+        .drop("form", "_tokens", "_best")
     )
 
 
-def _number(text: Column, words: dict[str, int]) -> Column:
-    return F.coalesce(look_up(text, words, "int"), text.try_cast("int"))
+def _three(values: Column) -> list[Column]:
+    return [values[place] for place in range(3)]
 
 
-def _spelled_day(shape: Column, year: Column, month: Column, day: Column, loaded: Column) -> Column:
-    """A two-digit or missing year is the latest possible one that is not after the load."""
-    number = _number(month, _MONTHS)
-    is_ahead = number * 100 + day.try_cast("int") > F.month(loaded) * 100 + F.dayofmonth(loaded)
-    years_back = F.when(year == "none", is_ahead.cast("int"))
-    years_back = years_back.when(F.length(year) == 2, F.pmod(F.year(loaded) - year.try_cast("int"), F.lit(100)))
-    full_year = F.coalesce((F.year(loaded) - years_back).cast("string"), year)
-    as_spelled = dates.try_make_date(full_year, number, day)
-    return F.when(shape == "numbers", dates.month_first_date(month, day, full_year)).otherwise(as_spelled)
+def _completed(said: Column, limit: Column) -> Column:
+    """Year, month and day. A missing month, year or century is the latest that does not put them after the limit."""
+    (year, month, day), (limit_year, limit_month, limit_day) = _three(said), _three(limit)
+    month = F.coalesce(month, F.pmod(limit_month - 1 - (day > limit_day).cast("int"), F.lit(12)) + 1)
+    latest = limit_year - (month * 100 + day > limit_month * 100 + limit_day).cast("int")
+    full_year = (
+        F.when(year < 100, limit_year - F.pmod(limit_year - year, F.lit(100)))
+        .when(F.isnotnull(year), year)
+        .when((month == 2) & (day == 29), latest - latest % 4)
+        .otherwise(latest)
+    )
+    return F.array(full_year, month, day)
 
 
-def _periods_before(loaded: Column, period: Column, how_many: Column) -> Column:
-    count = _number(how_many, _NAMED_DAYS | _ARTICLES)
-    days_back = F.date_sub(loaded, count * look_up(period, {"day": 1, "week": 7}, "int"))
-    return F.coalesce(days_back, F.add_months(loaded, -count * look_up(period, {"month": 1, "year": 12}, "int")))
+def _counted_back(count: Column, unit: Column, weekday: Column) -> Column:
+    """The day so many units before the load, or else the last such weekday before it."""
+    loaded = dates.utc_day("date_ingestion")
+    moment = F.timestamp_seconds(F.unix_seconds("date_ingestion") - count * look_up(unit, _SECONDS, "bigint"))
+    return F.coalesce(
+        dates.utc_day(moment),
+        F.add_months(loaded, -count * look_up(unit, _MONTHS, "int")),
+        F.date_sub(loaded, F.pmod(F.weekday(loaded) - weekday - 1, F.lit(7)) + 1),
+    )
