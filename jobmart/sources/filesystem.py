@@ -1,6 +1,7 @@
 """The few file operations that the lake needs, on any file system that Spark can read."""
 
 import re
+import uuid
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
@@ -65,15 +66,34 @@ def read_bytes(spark: SparkSession, location: str) -> bytes:
         stream.close()
 
 
-def write_text(spark: SparkSession, location: str, text: str) -> None:
-    """Create a small file that readers see either whole or not at all."""
-    system, draft = _resolve(spark, f"{location}.draft")
-    stream = system.create(draft, False)
+def claim(spark: SparkSession, folder: str, name: str, text: str) -> bool:
+    """Make a folder that holds one small file, unless it exists. Of several callers with different names, one succeeds.
+
+    The folder is filled under another name and then renamed, which is atomic on local disks and in HDFS. If it has
+    appeared meanwhile, Hadoop moves the draft into it instead, so success is told by where the file ends up.
+    """
+    draft = f"draft-{uuid.uuid4().hex}"
+    beside, inside = f"{folder.rpartition('/')[0]}/{draft}", f"{folder}/{draft}"
+    system, target = _resolve(spark, folder)
+    stream = system.create(_resolve(spark, f"{beside}/{name}")[1], False)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
-    rename(spark, f"{location}.draft", location)
+    if not exists(spark, folder) and system.rename(_resolve(spark, beside)[1], target):
+        if exists(spark, f"{folder}/{name}"):
+            return True
+    remove(spark, beside)
+    remove(spark, inside)
+    if not exists(spark, folder):
+        raise OSError(f"could not create {folder}")
+    return False
+
+
+def remove(spark: SparkSession, own_folder: str) -> None:
+    """Delete a folder that this very run has made, under a random name of its own."""
+    system, path = _resolve(spark, own_folder)
+    system.delete(path, True)
 
 
 def rename(spark: SparkSession, location: str, new_location: str) -> None:

@@ -1,16 +1,22 @@
-"""All-or-nothing writes without renaming or deleting data.
+"""All-or-nothing writes, of which only one can follow any state, without renaming data.
 
-Each write goes to a new numbered folder, which counts only once its marker file exists::
+Each write goes to a new folder, which counts only once it has claimed its number::
 
-    <location>/v000001-full--3f9a1c2e/_COMMIT.json
-    <location>/v000002-append-batch_7-b41d07aa/_COMMIT.json
-    <location>/v000003-full--90c2e6d1/          no marker: a run that stopped, invisible to readers
+    <location>/v000001-full--3f9a1c2e/
+    <location>/v000002-append-batch_7-b41d07aa/
+    <location>/v000003-full--90c2e6d1/                      no claim: a run that stopped, invisible to readers
+    <location>/_commits/000001/v000001-full--3f9a1c2e       notes about the write
+    <location>/_commits/000002/v000002-append-batch_7-b41d07aa
 
-A write labelled ``merged_<n>`` holds the rows of the last n live writes and takes their place. Earlier folders stay as
-backups. A location has one writer at a time.
+A write takes the number after the state that it started from. Of two at the same time the later to finish therefore
+fails, and a run that stops leaves no lock behind.
+
+A write labelled ``merged_<n>`` holds the rows of the last n live writes and takes their place. A full write starts a
+new *version* and makes the previous one a backup; a rollback withdraws the current version.
 """
 
 import json
+import logging
 import re
 import uuid
 from typing import Any, NamedTuple
@@ -19,11 +25,22 @@ from pyspark.sql import SparkSession
 
 from jobmart.sources import filesystem
 
-FULL, APPEND, UPSERT = "full", "append", "upsert"
+log = logging.getLogger(__name__)
+
+FULL, APPEND, UPSERT, ROLLBACK = "full", "append", "upsert", "rollback"
 MERGED = "merged_"
+FOLDER_NAME = re.compile(rf"v(\d+)-({FULL}|{APPEND}|{UPSERT}|{ROLLBACK})-(\w*)-(\w+)")
+
+# The session setting for how many versions are kept besides the current one.
+BACKUPS_SETTING, DEFAULT_BACKUPS = "spark.jobmart.backups", 1
+
+_CLAIMS = "_commits"
+# The folders that this process has begun, by their tokens. No other is ever deleted.
+_own_folders: dict[str, str] = {}
+
 
-_MARKER = "_COMMIT.json"
-FOLDER_NAME = re.compile(rf"v(\d+)-({FULL}|{APPEND}|{UPSERT})-(\w*)-(\w+)")
+class ConcurrentWriteError(RuntimeError):
+    """Another writer changed the location first. Nothing of this write is visible, and it can be made again."""
 
 
 class Commit(NamedTuple):
@@ -35,39 +52,56 @@ class Commit(NamedTuple):
     token: str
     folder: str
 
+    @property
+    def name(self) -> str:
+        return self.folder.rpartition("/")[2]
+
 
 class History:
-    """The finished writes at one location."""
+    """The finished writes at one location. ``backups`` overrides the session's number of versions to keep."""
 
-    def __init__(self, spark: SparkSession, location: str):
+    def __init__(self, spark: SparkSession, location: str, backups: int | None = None):
         self.spark = spark
         self.location = location.rstrip("/")
+        self.backups = int(spark.conf.get(BACKUPS_SETTING, str(DEFAULT_BACKUPS))) if backups is None else backups
+        if self.backups < 0:
+            raise ValueError(f"the number of backups cannot be {self.backups}")
 
     def commits(self) -> list[Commit]:
         """Oldest first."""
         commits = []
-        for marker in filesystem.glob(self.spark, f"{filesystem.literal(self.location)}/v*/{_MARKER}"):
-            folder = marker.removesuffix(f"/{_MARKER}")
-            if name := FOLDER_NAME.fullmatch(folder.rpartition("/")[2]):
-                commits.append(Commit(int(name[1]), name[2], name[3], name[4], folder))
+        for claim in filesystem.glob(self.spark, f"{filesystem.literal(self.location)}/{_CLAIMS}/[0-9]*/v*"):
+            location, _, _, folder = claim.rsplit("/", 3)
+            if name := FOLDER_NAME.fullmatch(folder):
+                commits.append(Commit(int(name[1]), name[2], name[3], name[4], f"{location}/{folder}"))
         return sorted(commits)
 
     def writes(self) -> list[Commit]:
-        """The commits that brought new rows, as opposed to merging earlier ones."""
-        return [commit for commit in self.commits() if not commit.label.startswith(MERGED)]
+        """The commits that brought new rows, as opposed to merging or withdrawing earlier ones."""
+        return [commit for commit in self.commits() if not commit.label.startswith(MERGED) and commit.kind != ROLLBACK]
 
-    def live(self, as_of: Commit | None = None) -> dict[Commit, int]:
-        """The commits that make up the current or an earlier state, oldest first, and the partial writes in each."""
-        live = {}
+    def versions(self, as_of: Commit | None = None) -> list[list[Commit]]:
+        """The commits of each version that has not been withdrawn. The last version is the current one."""
+        versions = []
         for commit in self.commits():
             if as_of and commit.number > as_of.number:
                 break
-            if commit.kind == FULL:
-                live = {commit: 0}
-            elif commit.label.startswith(MERGED):
+            if commit.kind == ROLLBACK:
+                versions.pop()
+            elif commit.kind == FULL or not versions:
+                versions.append([commit])
+            else:
+                versions[-1].append(commit)
+        return versions
+
+    def live(self, as_of: Commit | None = None) -> dict[Commit, int]:
+        """The commits that make up the current or an earlier state, oldest first, and the partial writes in each."""
+        live = {}
+        for commit in (self.versions(as_of) or [[]])[-1]:
+            if commit.label.startswith(MERGED):
                 live[commit] = sum(live.popitem()[1] for _ in range(int(commit.label.removeprefix(MERGED))))
             else:
-                live[commit] = 1
+                live[commit] = int(commit.kind != FULL)
         return live
 
     def latest(self) -> Commit | None:
@@ -76,23 +110,53 @@ class History:
     def find(self, label: str) -> Commit | None:
         return max((commit for commit in self.commits() if commit.label == label), default=None)
 
-    def begin(self, kind: str = FULL, label: str = "") -> Commit:
-        """Choose the folder of the next write."""
-        latest = self.latest()
-        number, token = latest.number + 1 if latest else 1, uuid.uuid4().hex[:12]
+    def next_number(self) -> int:
+        return latest.number + 1 if (latest := self.latest()) else 1
+
+    def begin(self, kind: str = FULL, label: str = "", number: int | None = None) -> Commit:
+        """Choose the folder of a write. One that rests on an earlier look passes the ``next_number`` of that time."""
+        number, token = number or self.next_number(), uuid.uuid4().hex[:12]
         name = f"v{number:06d}-{kind}-{label}-{token}"
         if not FOLDER_NAME.fullmatch(name):
             raise ValueError(f"a label may hold only letters, digits and underscores: {label!r}")
-        return Commit(number, kind, label, token, f"{self.location}/{name}")
+        _own_folders[token] = f"{self.location}/{name}"
+        return Commit(number, kind, label, token, _own_folders[token])
 
     def finish(self, commit: Commit, **notes: Any) -> None:
         """Make a write visible, together with notes about it such as row counts."""
-        filesystem.write_text(self.spark, f"{commit.folder}/{_MARKER}", json.dumps(notes))
+        if not filesystem.claim(self.spark, self._claim_of(commit), commit.name, json.dumps(notes)):
+            self._remove_if_own(commit)
+            raise ConcurrentWriteError(f"another writer changed {self.location} first, so this write was dropped")
+        if commit.kind == FULL and commit.number > self.backups + 1:
+            if left := [old.folder for old in self.expired() if not self._remove_if_own(old)]:
+                log.warning("earlier runs left backups that have expired and may be deleted: %s", ", ".join(left))
+
+    def expired(self) -> list[Commit]:
+        """The writes that are still stored but belong to neither the current version nor a kept backup."""
+        finished = self.commits()
+        kept = {commit for version in self.versions()[-self.backups - 1 :] for commit in version}
+        stored = set(filesystem.entry_names(self.spark, self.location))
+        return [commit for commit in finished if commit not in kept and commit.name in stored]
+
+    def roll_back(self) -> None:
+        """Make the latest backup the current version again."""
+        rollback, versions = self.begin(ROLLBACK), self.versions()
+        if len(versions) < 2 or not all(filesystem.exists(self.spark, commit.folder) for commit in versions[-2]):
+            raise FileNotFoundError(f"{self.location} has no backup to go back to")
+        self.finish(rollback)
 
     def notes(self, commit: Commit) -> dict[str, Any]:
-        return json.loads(filesystem.read_bytes(self.spark, f"{commit.folder}/{_MARKER}"))
+        return json.loads(filesystem.read_bytes(self.spark, f"{self._claim_of(commit)}/{commit.name}"))
 
     def holds_plain_files(self) -> bool:
         """Whether the location is, or directly holds, data that some other tool wrote."""
         names = filesystem.entry_names(self.spark, self.location)
         return any(not name.startswith(("_", ".")) and not FOLDER_NAME.fullmatch(name) for name in names)
+
+    def _claim_of(self, commit: Commit) -> str:
+        return f"{self.location}/{_CLAIMS}/{commit.number:06d}"
+
+    def _remove_if_own(self, commit: Commit) -> bool:
+        if folder := _own_folders.pop(commit.token, None):
+            filesystem.remove(self.spark, folder)
+        return bool(folder)

@@ -10,13 +10,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from jobmart.sources import filesystem
-from jobmart.sources.history import APPEND, FULL, MERGED, UPSERT, Commit, History
+from jobmart.sources.history import APPEND, FOLDER_NAME, FULL, MERGED, UPSERT, Commit, History
 
 log = logging.getLogger(__name__)
 
 # This many partial writes are merged into one, and as many such merges again, and so on. So a read opens few folders,
 # while a row is rewritten only a logarithmic number of times.
 WRITES_PER_MERGE = 16
+# In a release of changes, this column is true for a row that takes its key out of the table.
+DELETED = "_deleted"
 
 
 class FileFormat(NamedTuple):
@@ -35,7 +37,8 @@ class Table:
     """A table at one location: plain files, or the writes recorded in its history.
 
     ``schema`` is the declared schema of plain files. Tables written through this class remember their own.
-    ``earlier`` names further locations of plain files, to which those at this one were added.
+    ``earlier`` names further locations of plain files, to which those at this one were added or, if there is a
+    ``key``, whose rows they replace. A write is refused if another one has come between it and this object's reads.
     """
 
     def __init__(
@@ -45,13 +48,16 @@ class Table:
         schema: str | None = None,
         file_format: FileFormat = PARQUET,
         earlier: Sequence[str] = (),
+        key: Sequence[str] = (),
     ):
         self.spark = spark
         self.location = location
         self.schema = schema
         self.file_format = file_format
         self.earlier = earlier
+        self.key = key
         self.history = History(spark, location)
+        self._next_number: int | None = None
         self._successor = f"{self.history.location}.next"
 
     def exists(self) -> bool:
@@ -59,6 +65,7 @@ class Table:
 
     def read(self, as_of: Commit | None = None) -> DataFrame:
         """The current rows, or those just after an earlier write."""
+        self._next_number = self._next_number or self.history.next_number()
         live = list(self.history.live(as_of))
         return self.read_commits(*live) if live else self._read_plain(self.schema)
 
@@ -75,8 +82,9 @@ class Table:
         notes, folders = self.history.notes(commits[-1]), [commit.folder for commit in commits]
         schema = StructType.fromJson(notes["schema"])
         if commits[-1].kind == UPSERT and len(folders) > 1:
-            return _apply_changes(self._load(folders[:1], schema), self._load(folders[1:], schema), notes["key"])
-        return self._load(folders, schema)
+            base, changes = self._load_writes(folders[:1], schema), self._load_writes(folders[1:], schema)
+            return _apply_changes(base, changes, notes["key"])
+        return self._load_writes(folders, schema)
 
     def read_backup(self) -> DataFrame:
         """The rows as they were before the latest write."""
@@ -107,7 +115,7 @@ class Table:
 
     def catch_up(self, source: History, derive: Callable[[list[Commit]], DataFrame]) -> DataFrame:
         """Append what ``derive`` makes of the source's writes that this table has not seen yet. Returns all rows."""
-        own = self.history.writes()
+        self._next_number, own = self.history.next_number(), self.history.writes()
         seen = int(own[-1].label.removeprefix("up_to_")) if own else 0
         if unseen := [commit for commit in source.writes() if commit.number > seen]:
             self.append(derive(unseen), f"up_to_{unseen[-1].number}")
@@ -124,7 +132,7 @@ class Table:
             self.replace(rows, counts=counts)
             return
         draft = f"{self.history.location}.draft-{uuid.uuid4().hex[:12]}"
-        rows.write.format(self.file_format.name).options(**self.file_format.options).save(draft)
+        self._save(rows, draft)
         self._finish_exchange()
         filesystem.rename(self.spark, draft, self._successor)
         self._finish_exchange()
@@ -139,25 +147,36 @@ class Table:
 
     def prepare_for(self, kind: str) -> None:
         """Merge the latest partial writes if that is due. Rewrite the table whole if this kind cannot follow them."""
+        self._next_number = self._next_number or self.history.next_number()
         live = self.history.live()
         if {commit.kind for commit in live} - {FULL, kind} or not live and self._plain_location():
-            self.replace(self.read())
+            self._rearrange(self.read(), FULL)
             return
         while len(due := list(live)[-WRITES_PER_MERGE:]) == WRITES_PER_MERGE and live[due[0]] == live[due[-1]]:
             key = self.history.notes(due[-1]).get("key")
-            self._write(self.read_commits(*due), kind, f"{MERGED}{len(due)}", dict, key=key)
+            self._rearrange(self.read_commits(*due), kind, f"{MERGED}{len(due)}", key=key)
             live = self.history.live()
 
     def store(self, rows: DataFrame, commit: Commit, counts: Callable[[], dict] = dict, **notes: Any) -> DataFrame:
         """Write the rows of a commit that has begun, finish it and return them as stored."""
-        rows.write.format(self.file_format.name).options(**self.file_format.options).save(commit.folder)
+        self._next_number = None
+        self._save(rows, commit.folder)
         reported = counts()
         self.history.finish(commit, schema=rows.schema.jsonValue(), counts=reported, **notes)
         log.info("wrote %s %s", commit.folder, reported or "")
-        return self._load([commit.folder], rows.schema)
+        return self._load_writes([commit.folder], rows.schema)
 
     def _write(self, rows: DataFrame, kind: str, label: str, counts: Callable[[], dict], **notes: Any) -> DataFrame:
-        return self.store(rows, self.history.begin(kind, label), counts, **notes)
+        return self.store(rows, self.history.begin(kind, label, self._next_number), counts, **notes)
+
+    def _rearrange(self, rows: DataFrame, kind: str, label: str = "", **notes: Any) -> None:
+        """A write that changes no row, so that what was read before it still holds."""
+        commit = self.history.begin(kind, label, self._next_number)
+        self.store(rows, commit, **notes)
+        self._next_number = commit.number + 1
+
+    def _save(self, rows: DataFrame, folder: str) -> None:
+        rows.write.format(self.file_format.name).options(**self.file_format.options).save(folder)
 
     def _plain_location(self) -> str | None:
         if self.history.holds_plain_files():
@@ -167,19 +186,27 @@ class Table:
     def _read_plain(self, schema: str | None) -> DataFrame:
         if not (location := self._plain_location()):
             raise MissingTableError(f"there is no table at {self.location}")
-        return self._load([*self.earlier, location], schema)
+        first, *later = *self.earlier, location
+        if self.key and later:
+            return _apply_changes(self._load([first], schema), self._load(later, schema), self.key)
+        return self._load([first, *later], schema)
+
+    def _load_writes(self, folders: list[str], schema: StructType) -> DataFrame:
+        return self._load(folders, schema, recursiveFileLookup=True)
 
-    def _load(self, folders: list[str], schema: StructType | str | None) -> DataFrame:
+    def _load(self, folders: list[str], schema: StructType | str | None, **options: Any) -> DataFrame:
         paths = [filesystem.literal(folder) for folder in folders]
-        return self.spark.read.load(paths, self.file_format.name, schema, **self.file_format.options)
+        return self.spark.read.load(paths, self.file_format.name, schema, **self.file_format.options, **options)
 
 
-def _apply_changes(base: DataFrame, changes: DataFrame, key: list[str]) -> DataFrame:
+def _apply_changes(base: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
     """Each key's row from the latest upsert that has it, else from the base. Null key values equal each other."""
-    commit_number = F.regexp_extract("_metadata.file_path", r"/v([0-9]+)-[^/]*/[^/]*$", 1).cast("bigint")
+    commit_number = F.regexp_extract("_metadata.file_path", f"^.*/{FOLDER_NAME.pattern}/", 1).cast("bigint")
     newest = changes.withColumn("_commit", commit_number).groupBy(*key)
     newest = newest.agg(F.max_by(F.struct(*changes.columns), "_commit").alias("_row"))
     # The key is taken from the grouping, so that a filter on it reaches the files.
     newest = newest.select(*(column if column in key else f"_row.{column}" for column in changes.columns))
     untouched = base.join(changes, [base[column].eqNullSafe(changes[column]) for column in key], "left_anti")
-    return untouched.unionByName(newest)
+    if DELETED in changes.columns:
+        newest = newest.where(~F.col(DELETED))
+    return untouched.unionByName(newest).drop(DELETED)

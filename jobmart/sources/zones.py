@@ -1,7 +1,7 @@
 """Zones: folders of tables named ``<table>.parquet``, which can be published together as one release."""
 
 import logging
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -19,7 +19,8 @@ class Zone:
     """The tables in a folder or, if it holds releases, in its latest one (or the one given).
 
     A release knows the ``counts`` of its tables' rows, and whether they have been ``cleaned`` already.
-    One that was appended holds only its new rows, and is read together with the releases before it.
+    One that was appended or upserted holds only its new rows, and is read together with the releases before it.
+    In the tables that have ``keys``, those rows replace earlier ones.
     """
 
     def __init__(self, spark: SparkSession, location: str, release: Commit | None = None):
@@ -27,15 +28,18 @@ class Zone:
         *earlier, release = history.live(release) or [None]
         notes = history.notes(release) if release else {}
         self.spark = spark
+        self.release: Commit | None = release
         self.folder = release.folder if release else history.location
         self.earlier = [commit.folder for commit in earlier]
         self.schemas: dict[str, str] = notes.get("schemas", {})
         self.counts: dict[str, int] = notes.get("counts", {})
+        self.keys: dict[str, Sequence[str]] = notes.get("keys", {})
         self.cleaned: bool = notes.get("cleaned", False)
 
     def table(self, name: str) -> Table:
         *earlier, location = (f"{folder}/{name}.parquet" for folder in (*self.earlier, self.folder))
-        return Table(self.spark, location, self.schemas.get(name) or SCHEMAS.get(name), earlier=earlier)
+        schema = self.schemas.get(name) or SCHEMAS.get(name)
+        return Table(self.spark, location, schema, earlier=earlier, key=self.keys.get(name, ()))
 
     def read(self, name: str) -> DataFrame:
         return self.table(name).read()
@@ -56,12 +60,22 @@ def output_zone(spark: SparkSession, output: str | None, job: str) -> Zone:
 
 @contextmanager
 def new_release(
-    spark: SparkSession, location: str, label: str = "", cleaned: bool = False, kind: str = FULL
+    spark: SparkSession,
+    location: str,
+    label: str = "",
+    cleaned: bool = False,
+    kind: str = FULL,
+    number: int | None = None,
+    backups: int | None = None,
 ) -> Iterator[Zone]:
-    """An empty zone that replaces or extends the one at ``location`` if, and only if, the block ends without error."""
-    history = History(spark, location)
-    commit = history.begin(kind, label)
-    release = Zone(spark, commit.folder)
-    yield release
-    history.finish(commit, schemas=release.schemas, counts=release.counts, cleaned=cleaned)
-    log.info("published %s %s", commit.folder, release.counts)
+    """An empty zone that replaces or extends the one at ``location`` if, and only if, the block ends without error.
+
+    It is refused if another release appears meanwhile, or has appeared since ``number`` was the next one.
+    """
+    history = History(spark, location, backups)
+    commit = history.begin(kind, label, number)
+    zone = Zone(spark, commit.folder)
+    zone.release = commit
+    yield zone
+    history.finish(commit, schemas=zone.schemas, counts=zone.counts, keys=zone.keys, cleaned=cleaned)
+    log.info("published %s %s", commit.folder, zone.counts)
