@@ -7,7 +7,7 @@ Spark's XML functions and plain regular expressions. Any string can be read, in
 import re
 from collections import defaultdict
 from collections.abc import Iterator
-from html import unescape
+from html import unescape as resolve_references
 from itertools import chain
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?)?)*+"""
@@ -28,15 +28,26 @@ _VOID_TAGS = frozenset("area base br col embed hr img input link meta param sour
 # How the attributes of a tag like <br /> end. After an unquoted value, a slash belongs to that value.
 _SELF_CLOSING = frozenset(["/", " /", "\t/", "\n/", '"/', "'/"])
 
+_LONG_REFERENCE = re.compile(r"&#([0-9]{8,})")
+
+
+def unescape(text: str) -> str:
+    """Resolve character references. A number beyond Unicode is U+FFFD, even one too long for Python to convert."""
+    if "&#" in text:
+        text = _LONG_REFERENCE.sub(lambda reference: f"&#{reference[1].lstrip('0')[:8] or 0}", text)
+    return resolve_references(text)
+
 
 class Page:
     """A page as flat lists with one place per tag, which costs far less than a tree of objects.
 
     ``tags`` holds its lower-case name, ``markup`` the text of its attributes and ``pieces`` the text that follows it.
     ``ends`` gives the place where the element it opens ends, and ``hidden`` the content of a comment or script.
+    ``failures`` gathers the errors of the rules that read the page.
     """
 
     def __init__(self, html: str):
+        self.failures: list[str] = []
         # The made-up first tag opens the root. Splitting gives six groups and one piece of text for each tag.
         parts = _MARKUP.split(f"<page:>{html}")
         raw_tags, raw_markup, code, tags, self.markup, self.hidden, self.pieces = (parts[at::7] for at in range(1, 8))

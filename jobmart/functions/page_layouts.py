@@ -1,10 +1,12 @@
 """Where each field stands on the three kinds of page. When a site changes its layout, this is the file to edit."""
 
+import json
 import re
 from collections.abc import Callable
 
 from jobmart.functions.markup import Element
-from jobmart.functions.review_json import pack_reviews, parse_object, storable
+from jobmart.functions.page_faults import attempt
+from jobmart.functions.review_json import pack_reviews
 from jobmart.functions.text import WHITE_SPACE
 
 Rule = Callable[[Element], str | None]
@@ -20,6 +22,9 @@ PAGE_PATTERNS = {
 
 _NUMBER = re.compile(r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)")
 _ONE_DECIMAL = re.compile(r"\d\.\d")
+# JSON escapes can spell half a surrogate pair, which UTF-8 cannot store.
+_SURROGATE = re.compile("[\\ud800-\\udfff]")
+_NOT_JSON = object()
 
 
 def inside(tag: str, classes: str = "", nth: int = 1, take: Rule = Element.text) -> Rule:
@@ -46,9 +51,34 @@ def _trimmed_pieces(element: Element) -> str:
     return "".join(piece.strip(WHITE_SPACE) for piece in element.pieces())
 
 
-def _date_posted(script: Element) -> str | None:
-    posted = parse_object(script.code()).get("datePosted")
-    return storable(posted) if isinstance(posted, str) else None
+def _reject_constant(name: str) -> None:
+    raise ValueError(f"{name} is not JSON")
+
+
+def _linked_data(take: Callable[[object], str | None]) -> Rule:
+    """The rule that applies ``take`` to the value in a page's first script of JSON."""
+
+    def parsed(script: Element) -> str | None:
+        try:
+            value = json.loads(script.code(), parse_constant=_reject_constant, parse_int=float)
+        except ValueError:
+            value = _NOT_JSON
+        return take(value)
+
+    return having("script", "type", lambda kind: kind == "application/ld+json", parsed)
+
+
+def _date_posted(value: object) -> str | None:
+    posted = value.get("datePosted") if isinstance(value, dict) else None
+    return _SURROGATE.sub("\N{REPLACEMENT CHARACTER}", posted) if isinstance(posted, str) else None
+
+
+def broken_linked_data(root: Element) -> str | None:
+    """Why a page's script of JSON cannot be read; nothing if it can, or if there is none."""
+    try:
+        return _linked_data(lambda value: "not JSON" if value is _NOT_JSON else None)(root)
+    except RecursionError:
+        return "nested too deeply"
 
 
 # The places where successive layouts of the review page have shown the mean score.
@@ -81,7 +111,11 @@ REVIEW_RULES: dict[str, Rule] = {
 
 
 def page_reviews(root: Element) -> list[dict[str, str | None]]:
-    return [{field: rule(item) for field, rule in REVIEW_RULES.items()} for item in root.select("li", "empReview")]
+    """A rule that fails on one review costs only that field of that review."""
+    return [
+        {field: attempt(rule, item, f"{field} of review {position}") for field, rule in REVIEW_RULES.items()}
+        for position, item in enumerate(root.select("li", "empReview"), 1)
+    ]
 
 
 _value = inside("span", take=Element.opening_text)
@@ -100,7 +134,7 @@ PAGE_RULES: dict[str, dict[str, Rule]] = {
         "ville": inside("span", "topcard__flavor topcard__flavor--bullet"),
         "texte": inside("div", "description__text description__text--rich"),
         "niveau_hierarchique": inside("span", "job-criteria__text job-criteria__text--criteria"),
-        "date_posted": having("script", "type", lambda kind: kind == "application/ld+json", _date_posted),
+        "date_posted": _linked_data(_date_posted),
     },
     REVIEW_PAGE: {
         "nom_entreprise": having("span", "id", lambda name: name == "DivisionsDropdownComponent", _trimmed_pieces),

@@ -16,3 +16,8 @@ def matches_glob(path: Text, pattern: str) -> Column:
 
 def base_name(path: Text) -> Column:
     return F.substring_index(path, "/", -1)
+
+
+def decoded_path(path: Text) -> Column:
+    """Spark reports paths percent-encoded, but with plus signs as they are."""
+    return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))

@@ -1,17 +1,17 @@
 """The JSON value that carries all reviews of a page through the descriptive metadata.
 
-``from_json`` accepts trailing text and turns numbers into strings, so it would invent reviews out of damaged
-values. Reading therefore goes through Python's strict parser.
+It is read in the JVM. On its own, ``from_json`` would invent reviews out of damaged values: it ignores trailing text,
+keeps the readable start, and does not tell a string from a number or an object. So every string first gets a mark as
+its first character, and the value is parsed together with an unmarked end that only whole, valid JSON leads up to.
 """
 
 import json
-import re
 from collections.abc import Iterable, Mapping
 
-import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from jobmart.functions.literals import once
 from jobmart.functions.text import NULL_WORD, Text
 
 # Each field of a review with the keys it is found under. The first is the one written; the rest are older spellings.
@@ -23,29 +23,13 @@ REVIEW_KEYS = {
     "inconvenient": ("inconvenients", "inconvenient", "inconvienet"),
 }
 
-_SURROGATE = re.compile("[\\ud800-\\udfff]")
-
-
-def _reject_constant(name: str) -> None:
-    raise ValueError(f"{name} is not JSON")
-
-
-def parse_object(text: str | None) -> dict:
-    """The members of a valid JSON object; none for anything else."""
-    try:
-        parsed = json.loads(text or "", parse_constant=_reject_constant, parse_int=float)
-    except (ValueError, RecursionError):
-        return {}
-    return parsed if isinstance(parsed, dict) else {}
-
-
-def storable(text: str) -> str:
-    """JSON escapes can spell half a surrogate pair, which UTF-8 cannot store; it becomes U+FFFD."""
-    try:
-        text.encode()
-    except UnicodeEncodeError:
-        return _SURROGATE.sub("\N{REPLACEMENT CHARACTER}", text)
-    return text
+_MARK = "_"
+_STRING = r'"((?:[^"\\]++|\\.)*+"?)'
+_HIGH, _LOW = (rf"\\u(?i:d[{digits}]\p{{XDigit}}{{2}})" for digits in ("89ab", "cdef"))
+# All up to the next escape of half a surrogate pair, which UTF-8 cannot store, and that escape.
+_UP_TO_LONE_SURROGATE = rf"\G((?:[^\\]++|{_HIGH}{_LOW}|(?!{_HIGH}|{_LOW})\\.)*+)(?:{_HIGH}|{_LOW})"
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "maxNumLen": str(2**31 - 1)}
+_REVIEW_SCHEMA = ", ".join(f"{_MARK}{key} string" for keys in REVIEW_KEYS.values() for key in keys)
 
 
 def pack_reviews(reviews: Iterable[Mapping[str, str | None]]) -> str:
@@ -61,29 +45,55 @@ def pack_reviews(reviews: Iterable[Mapping[str, str | None]]) -> str:
     return json.dumps(members, ensure_ascii=False)
 
 
-def _field(member: dict, keys: tuple[str, ...]) -> str | None:
-    for key in keys:
-        value = member.get(key)
-        if value and isinstance(value, str):
-            return None if value == NULL_WORD else storable(value)
-    return None
+def unpack_reviews(packed: Text) -> Column:
+    """The members of a JSON object that are objects, as an array of structs in written order.
+
+    A repeated key counts once, at its first place and with its last value. Each field takes the first of its keys that
+    holds a non-empty string. Anything but a valid object, nested at most 1,000 deep, holds no review.
+    """
 
+    def parsed(member: Column) -> Column:
+        return F.struct(member.key.alias("key"), F.from_json(member.value, _REVIEW_SCHEMA, _STRICT).alias("value"))
 
-def _unpack(packed: str | None) -> list[tuple]:
-    return [
-        (storable(name), *[_field(member, keys) for keys in REVIEW_KEYS.values()])
-        for name, member in parse_object(packed).items()
-        if isinstance(member, dict)
-    ]
+    def review(member: Column) -> Column:
+        fields = (_first_text(member.value, keys).alias(name) for name, keys in REVIEW_KEYS.items())
+        return F.struct(_unmarked(member.key).alias("avis_key"), *fields)
 
+    objects = F.filter(once(_each_key_once, _members(packed)), lambda member: member.value.startswith("{"))
+    return F.coalesce(F.transform(F.transform(objects, parsed), review), F.array())
 
-def unpack_reviews(packed: Text) -> Column:
-    """The reviews in a JSON value as an array of structs, in written order. Broken JSON holds none."""
-    fields = ["avis_key", *REVIEW_KEYS]
 
-    @F.arrow_udf(f"array<struct<{', '.join(f'{field}: string' for field in fields)}>>")
-    def unpacked(values: pa.Array) -> pa.Array:
-        review = pa.struct([(field, pa.string()) for field in fields])
-        return pa.array(map(_unpack, values.to_pylist()), pa.list_(review))
+def _members(packed: Text) -> Column:
+    """The marked ``key`` and the ``value`` of each member as written; null unless the whole text is one object."""
+    mended = F.regexp_replace(packed, _UP_TO_LONE_SURROGATE, "$1\N{REPLACEMENT CHARACTER}")
+    marked = F.regexp_replace(mended, _STRING, f'"{_MARK}$1')
+    followed = F.concat(F.lit('{"items": ['), marked, F.lit(', {"end": ""}]}'))
+    options = _STRICT | {"columnNameOfCorruptRecord": "broken"}
+
+    def if_whole(parsed: Column) -> Column:
+        value, end = F.get(parsed["items"], 0), F.get(parsed["items"], 1)
+        return F.when(F.isnull(parsed.broken) & F.map_contains_key(end, "end"), F.map_entries(value))
+
+    return once(if_whole, F.from_json(followed, "items array<map<string, string>>, broken string", options))
+
+
+def _each_key_once(members: Column) -> Column:
+    def settled(by_key: Column) -> Column:
+        firsts = F.filter(by_key, lambda member, at: ~member.key.eqNullSafe(F.get(by_key, at - 1).key))
+        lasts = F.filter(by_key, lambda member, at: ~member.key.eqNullSafe(F.get(by_key, at + 1).key))
+        placed = F.zip_with(firsts, lasts, lambda first, last: F.array(first.place, last.place))
+        return F.transform(F.sort_array(placed), lambda places: F.get(members, places[1]))
+
+    numbered = F.transform(members, lambda member, at: F.struct(member.key.alias("key"), at.alias("place")))
+    has_repeats = F.size(F.array_distinct(members.key)) < F.size(members)
+    return F.when(has_repeats, once(settled, F.sort_array(numbered))).otherwise(members)
+
+
+def _first_text(review: Column, keys: Iterable[str]) -> Column:
+    values = (review[_MARK + key] for key in keys)
+    text = F.coalesce(*(F.when(value.startswith(_MARK) & (value != _MARK), value) for value in values))
+    return _unmarked(F.when(text != _MARK + NULL_WORD, text))
+
 
-    return unpacked(packed)
+def _unmarked(text: Column) -> Column:
+    return F.substr(text, F.lit(len(_MARK) + 1))

@@ -1,61 +1,73 @@
 """Field extraction from saved pages. Each page is parsed once, where it is read, and nothing is shuffled."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobmart.functions.markup import Page
-from jobmart.functions.page_layouts import PAGE_PATTERNS, PAGE_RULES, REVIEW_RULES, page_reviews
+from jobmart.functions.page_faults import read_fields
+from jobmart.functions.page_layouts import PAGE_PATTERNS, PAGE_RULES, REVIEW_RULES, Rule, page_reviews
 from jobmart.functions.paths import matches_glob
 from jobmart.functions.text import Text
 
+_FIELD = ("colonne", "valeur", "extract_error")
+
 
 def page_kind(path: Text) -> Column:
     """The kind of page that a path names; null if it names none."""
     return F.coalesce(*(F.when(matches_glob(path, pattern), kind) for kind, pattern in PAGE_PATTERNS.items()))
 
 
-def page_fields(kind: Text, html: Text, without: Collection[str] = ()) -> Column:
-    """A map from each field of that kind of page to its value. What a page does not show is null."""
-    rules = {
-        name: [(field, rule) for field, rule in fields.items() if field not in without]
-        for name, fields in PAGE_RULES.items()
-    }
+def page_fields(kind: Text, html: Text, rules: Mapping[str, Mapping[str, Rule]] = PAGE_RULES) -> Column:
+    """An array with the ``colonne``, ``valeur`` and ``extract_error`` of each field of that kind of page.
 
-    def read(name: str, source: str | None) -> list[tuple]:
-        root = Page(source or "").root()
-        return [(field, rule(root)) for field, rule in rules[name]]
+    What a page does not show is null. So is a field whose rule fails, and its error says why; the others are unharmed.
+    """
 
-    @F.arrow_udf("map<string, string>")
+    @F.arrow_udf(_spark_records(_FIELD))
     def extracted(kinds: pa.Array, sources: pa.Array) -> pa.Array:
-        return pa.array(map(read, kinds.to_pylist(), sources.to_pylist()), pa.map_(pa.string(), pa.string()))
+        pages = map(read_fields, sources.to_pylist(), map(rules.get, kinds.to_pylist()))
+        return pa.array(pages, _arrow_records(_FIELD))
 
-    return extracted(kind, html)
+    return extracted(kind, F.make_valid_utf8(html))
 
 
 def field_columns(pages: DataFrame, kind: str, fields: Collection[str]) -> DataFrame:
     """Pages of one kind with ``html`` replaced by one column per field."""
-    values = page_fields(F.lit(kind), "html", without=PAGE_RULES[kind].keys() - set(fields))
-    extracted = pages.withColumn("_values", values)
-    return extracted.withColumns({field: F.col("_values")[field] for field in fields}).drop("html", "_values")
+    read = page_fields(F.lit(kind), "html", {kind: {field: PAGE_RULES[kind][field] for field in fields}})
+    values = {field: F.col("_read")[number].valeur for number, field in enumerate(fields)}
+    return pages.withColumn("_read", read).withColumns(values).drop("html", "_read")
 
 
 def field_rows(pages: DataFrame, without: Collection[str] = ()) -> DataFrame:
-    """Pages with a ``type_fichier``, their ``html`` replaced by rows of ``field_no``, ``colonne`` and ``valeur``."""
-    values = page_fields("type_fichier", "html", without)
-    return pages.select("*", F.posexplode(values).alias("field_no", "colonne", "valeur")).drop("html")
+    """Pages with a ``type_fichier``, their ``html`` replaced by the rows of ``page_fields``, each with its
+    ``field_no``."""
+    rules = {kind: {name: own[name] for name in own if name not in without} for kind, own in PAGE_RULES.items()}
+    fields = pages.select("*", F.posexplode(page_fields("type_fichier", "html", rules)).alias("field_no", "_field"))
+    return fields.select("*", "_field.*").drop("html", "_field")
+
+
+def extraction_errors(fields: DataFrame, *page: str) -> DataFrame:
+    """The failures among ``field_rows``: the columns that name the ``page``, the ``colonne`` and the ``message``."""
+    return fields.where(F.isnotnull("extract_error")).select(*page, "colonne", F.col("extract_error").alias("message"))
 
 
 def review_rows(pages: DataFrame) -> DataFrame:
     """Review pages with ``html`` replaced by one row per review, its ``position`` counted from 1."""
-    fields = list(REVIEW_RULES)
 
-    @F.arrow_udf(f"array<struct<{', '.join(f'{field}: string' for field in fields)}>>")
+    @F.arrow_udf(_spark_records(REVIEW_RULES))
     def reviews(sources: pa.Array) -> pa.Array:
-        review = pa.struct([(field, pa.string()) for field in fields])
-        return pa.array((page_reviews(Page(source or "").root()) for source in sources.to_pylist()), pa.list_(review))
+        found = (read_fields(source, {"reviews": page_reviews})[0].value for source in sources.to_pylist())
+        return pa.array(found, _arrow_records(REVIEW_RULES))
 
-    items = pages.select("*", F.posexplode(reviews("html")).alias("position", "_review"))
+    items = pages.select("*", F.posexplode(reviews(F.make_valid_utf8("html"))).alias("position", "_review"))
     return items.withColumn("position", F.col("position") + 1).select("*", "_review.*").drop("html", "_review")
+
+
+def _spark_records(names: Collection[str]) -> str:
+    return f"array<struct<{', '.join(f'{name}: string' for name in names)}>>"
+
+
+def _arrow_records(names: Collection[str]) -> pa.DataType:
+    return pa.list_(pa.struct([(name, pa.string()) for name in names]))

@@ -10,9 +10,9 @@ from jobmart.functions.page_layouts import PAGE_RULES
 from jobmart.functions.paths import base_name
 from jobmart.operators.frames import concurrently, spread
 from jobmart.operators.numbering import number_rows
-from jobmart.operators.pages import field_rows, page_kind
-from jobmart.sources.files import content_as_html, read_saved_pages
+from jobmart.operators.pages import extraction_errors, field_rows, page_kind
 from jobmart.sources.landing_zone import ROUTES, LandingZone, ledger_values
+from jobmart.sources.saved_pages import content_as_html, saved_pages
 from jobmart.sources.tables import Table
 from jobmart.sources.workspace import run_folder, stage
 from jobmart.sources.zones import Zone, new_release
@@ -30,42 +30,54 @@ def landing_zone_ingest(
     earlier = Zone(spark, folder).table("metadata_technique")
     if earlier.exists() and not landing.ledger.exists():
         landing.ledger.replace(earlier.read())
-    return landing.land(read_saved_pages(spark, folder), routes)
+    return landing.land(saved_pages(spark, folder), routes)
 
 
 def curated_zone_extract(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Turn every page in the ledger into entity-attribute-value rows, numbered by kind of page and landing.
 
     ``folder`` is a landing zone, or holds the tables ``metadata_technique`` and ``web_files``. The release written
-    to ``output`` has ``metadata_descriptives`` and ``absent_pages``, the ledger paths whose file is gone.
+    to ``output`` has ``metadata_descriptives``; ``page_landings``, the landing that each page came from;
+    ``absent_pages``, the ledger paths whose file is gone; and ``extraction_errors``, the fields that are null because
+    their extraction failed. No page stops the job.
     """
-    return extract_pages(spark, folder, output or run_folder(spark, "curated")).drop("line_no")
+    return extract_pages(spark, folder, output or run_folder(spark, "curated")).drop("line_no", "extract_error")
 
 
-def extract_pages(spark: SparkSession, folder: str, location: str, label: str = "") -> DataFrame:
-    """Write the curated release and return its descriptive metadata.
+def read_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    """The ledger of a landing zone, or else the folder's table ``metadata_technique``."""
+    ledger = LandingZone(spark, folder).ledger
+    return ledger.read() if ledger.history.commits() else Zone(spark, folder).read("metadata_technique")
+
+
+def extract_pages(
+    spark: SparkSession, folder: str, location: str, label: str = "", pages_folder: str | None = None
+) -> DataFrame:
+    """Write the curated release and return its descriptive metadata. ``web_files`` may lie in another folder.
 
     Pages are parsed where they are read, and only their fields are joined with the ledger. Those of a landing zone
     are kept in ``parsed_pages`` beside the releases, so that each run parses only what has landed since the last.
     """
-    landing = LandingZone(spark, folder)
+    landing, listed = LandingZone(spark, folder), _listed(read_ledger(spark, folder))
     history = landing.ledger.history
-    if history.commits():
-        ledger, pages, key = landing.ledger.read(), landing.pages(), "fichier_cible"
+    if history.commits() and not pages_folder:
+        pages, key = landing.pages(), "fichier_cible"
         parsed = Table(spark, f"{location}/parsed_pages/{history.commits()[0].token}.parquet")
         fields = parsed.catch_up(history, lambda runs: parse_pages(content_as_html(landing.pages(runs)), key))
     else:
-        source = Zone(spark, folder)
-        ledger, pages, key = source.read("metadata_technique"), source.read("web_files"), "file_name"
-        fields = parse_pages(pages, key).unionByName(_misfiled_fields(_listed(ledger), pages))
-    absent = _listed(ledger).join(pages, key, "left_anti").select("object_id", "fichier_cible")
-    present = _listed(ledger).join(pages, key, "left_semi").where(F.isnotnull("type_fichier"))
+        pages, key = Zone(spark, pages_folder or folder).read("web_files"), "file_name"
+        fields = parse_pages(pages, key).unionByName(_misfiled_fields(listed, pages))
+    absent = listed.join(pages, key, "left_anti").select("object_id", "fichier_cible")
+    numbered = _number_pages(listed.join(pages, key, "left_semi").where(F.isnotnull("type_fichier")))
     with new_release(spark, location, label) as curated:
-        metadata, _ = concurrently(
+        metadata, landings, _ = concurrently(
             spark,
-            lambda: curated.add("metadata_descriptives", _describe_pages(present, fields, key)),
+            lambda: curated.add("metadata_descriptives", _describe_pages(numbered, fields, key)),
+            lambda: curated.add("page_landings", numbered.drop("file_name")),
             lambda: curated.add("absent_pages", absent),
         )
+        landed = metadata.join(landings.drop("type_fichier"), "object_id")
+        curated.add("extraction_errors", extraction_errors(landed, "object_id", "fichier_cible"))
     return metadata
 
 
@@ -88,10 +100,14 @@ def _misfiled_fields(listed: DataFrame, files: DataFrame) -> DataFrame:
     return fields.limit(0) if misfiled.isEmpty() else fields
 
 
-def _describe_pages(listed: DataFrame, fields: DataFrame, key: str) -> DataFrame:
-    """The descriptive metadata of the listed pages. A file that was landed many times is described as often."""
+def _number_pages(listed: DataFrame) -> DataFrame:
+    """The ledger's id becomes ``landing_id``, and ``object_id`` counts the pages by kind and then by landing."""
     kind_order = F.array_position(constant(list(PAGE_RULES), "array<string>"), F.col("type_fichier"))
-    landings = listed.select(key, "type_fichier", F.col("object_id").alias("landing_id"))
-    described = fields.join(number_rows(landings, [kind_order, "landing_id"], "object_id"), [key, "type_fichier"])
+    return number_rows(listed.withColumnRenamed("object_id", "landing_id"), [kind_order, "landing_id"], "object_id")
+
+
+def _describe_pages(numbered: DataFrame, fields: DataFrame, key: str) -> DataFrame:
+    """The descriptive metadata of the numbered pages. A file that was landed many times is described as often."""
     line_no = (F.col("object_id") - 1) * max(map(len, PAGE_RULES.values())) + F.col("field_no") + 1
-    return described.select(line_no.alias("line_no"), "object_id", "type_fichier", "colonne", "valeur")
+    described = fields.join(numbered, [key, "type_fichier"]).withColumn("line_no", line_no)
+    return described.select("line_no", "object_id", "type_fichier", "colonne", "valeur", "extract_error")

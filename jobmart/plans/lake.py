@@ -13,9 +13,9 @@ from jobmart.plans.ingestion import extract_pages
 from jobmart.plans.model import Star, stop_words_of
 from jobmart.plans.publishing import publish
 from jobmart.plans.star_build import build_star
-from jobmart.sources.files import read_saved_pages
 from jobmart.sources.history import Commit, History
 from jobmart.sources.landing_zone import LandingZone
+from jobmart.sources.saved_pages import saved_pages
 from jobmart.sources.workspace import run_folder
 from jobmart.sources.zones import Zone
 
@@ -52,7 +52,7 @@ def pages_to_warehouse(
         publish(raw, stop_words, production, threshold, approximate, _free_sector_id(raw), label)
 
     landing = LandingZone(spark, root)
-    landing.land(read_saved_pages(spark, folder))
+    landing.land(saved_pages(spark, folder))
     extracted = _run_stage(History(spark, curated), landing.ledger.history.latest().token, extract)
     built = _run_stage(History(spark, raw_star), extracted.token, build)
     matched_at = f"{'about' if approximate else 'at'}_{threshold:f}".replace(".", "_")

@@ -1,6 +1,7 @@
 """The fields of each kind of saved page, as plain tables. A bad page gives nulls, never an error.
 
-The folder holds the pages themselves, or the table ``web_files``.
+The folder holds the pages themselves, or the table ``web_files``. Failures are logged on the executors;
+``page_quarantine`` and the jobs that store fields also write them to a table.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,12 +11,12 @@ from jobmart.functions.page_layouts import COMPANY_PAGE, JOB_PAGE, PAGE_PATTERNS
 from jobmart.functions.paths import matches_glob
 from jobmart.operators.frames import spread
 from jobmart.operators.pages import field_columns, review_rows
-from jobmart.sources.files import content_as_html, read_saved_pages
+from jobmart.sources.saved_pages import content_as_html, saved_pages
 
 
 def _pages(spark: SparkSession, folder: str, kind: str) -> DataFrame:
-    pages = read_saved_pages(spark, folder).where(matches_glob("file_name", PAGE_PATTERNS[kind]))
-    return content_as_html(spread(pages))
+    pages = saved_pages(spark, folder).read(matches_glob("file_name", PAGE_PATTERNS[kind]))
+    return content_as_html(spread(pages.drop("modified_at")))
 
 
 def job_page_fields(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,8 +10,8 @@ from jobmart.functions.text import NULL_WORD, UNKNOWN_WORDS, is_blank
 from jobmart.operators.frames import one_row_each, spread, union_all
 from jobmart.operators.pages import field_rows
 from jobmart.schemas import DIMENSION_KEYS, FACT_KEYS, LINKS, column_types
-from jobmart.sources.files import read_saved_pages
 from jobmart.sources.landing_zone import ROUTES, LandingZone, ledger_values
+from jobmart.sources.saved_pages import saved_pages
 from jobmart.sources.zones import Zone
 
 
@@ -30,7 +30,7 @@ def landing_ledger_audit(spark: SparkSession, folder: str, lake: str | None = No
         [
             targets.select(base_name("fichier_cible").alias("file_name"), "landings", "ingestion"),
             sources.select(base_name("fichier_source").alias("file_name"), F.lit(1).alias("begun")),
-            read_saved_pages(spark, folder).select("file_name", F.lit(1).alias("present")),
+            saved_pages(spark, folder).files.select("file_name", F.lit(1).alias("present")),
         ]
     )
     has_route = F.array_contains(F.array(*(matches_glob("file_name", pattern) for pattern in ROUTES)), True)

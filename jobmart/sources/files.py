@@ -1,18 +1,16 @@
 """Files as rows, whether they lie in a folder or are packed into a table of paths and contents."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from jobmart.functions.paths import base_name
+from jobmart.functions.paths import decoded_path
 from jobmart.functions.text import decode_utf8
-from jobmart.operators.frames import small_frame, union_all
 from jobmart.operators.numbering import index_in_partition
 from jobmart.sources import filesystem
 from jobmart.sources.history import FOLDER_NAME, History
-from jobmart.sources.tables import MissingTableError
 from jobmart.sources.workspace import checkpoint, stage
 from jobmart.sources.zones import Zone
 
@@ -20,7 +18,6 @@ from jobmart.sources.zones import Zone
 LINES_PER_CHUNK = 2000
 
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}".encode()
-_HIDDEN_BYTES_PER_BATCH = 32 << 20
 
 
 class Dialect(NamedTuple):
@@ -114,7 +111,7 @@ class FolderFiles(NamedTuple):
 
         def below(folder: str) -> Column:
             depth = len([segment for segment in filesystem.qualified(self.spark, folder).split("/") if segment])
-            return F.regexp_replace(_decoded("_metadata.file_path"), rf"^(?:[^/]++/*+){{{depth}}}", "")
+            return F.regexp_replace(decoded_path("_metadata.file_path"), rf"^(?:[^/]++/*+){{{depth}}}", "")
 
         text = reader.text(filesystem.literal(self.location), lineSep=separator)
         return text.where(~below(self.location).rlike(f"(^|/){FOLDER_NAME.pattern}/")).select(
@@ -182,47 +179,3 @@ def handed_over(spark: SparkSession, folder: str, name: str) -> Files:
 def read_lines(spark: SparkSession, folder: str, name: str, lone_cr_ends_line: bool = False) -> DataFrame:
     """The non-empty lines after the header of the files ``handed_over``."""
     return handed_over(spark, folder, name).lines(lone_cr_ends_line).where("line_no > 1 AND length(line) > 0")
-
-
-def read_saved_pages(spark: SparkSession, folder: str) -> DataFrame:
-    """``file_name`` and the ``content`` bytes of saved pages.
-
-    They come from the table ``web_files`` if the folder has it, else from the files directly in the folder.
-    """
-    packed = Zone(spark, folder).table("web_files")
-    if packed.exists():
-        return html_as_content(packed.read())
-    if not filesystem.exists(spark, folder):
-        raise MissingTableError(f"there are no saved pages at {folder}")
-    files = spark.read.load(filesystem.literal(folder), "binaryFile")
-    filled = files.select(base_name("path").alias("file_name"), "content")
-    # Spark lists empty files but gives them no row, and an empty page is a page too.
-    names = filesystem.listed_files(files).select(base_name(_decoded("path")).alias("file_name"))
-    empty = names.join(filled, "file_name", "left_anti").withColumn("content", F.lit(b""))
-    return union_all([filled, empty, *_hidden_files(spark, folder)])
-
-
-def _decoded(path: str) -> Column:
-    """Spark reports paths percent-encoded, but with plus signs as they are."""
-    return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
-
-
-def _hidden_files(spark: SparkSession, folder: str) -> Iterator[DataFrame]:
-    """No Spark source opens a file whose name starts with _ or a dot, so these strays are fetched in small batches."""
-    paths = filesystem.glob(spark, f"{filesystem.literal(folder)}/[_.]*")
-    paths = [path for path in paths if not filesystem.is_folder(spark, path)]
-    while paths:
-        batch, size = [], 0
-        while paths and size < _HIDDEN_BYTES_PER_BATCH:
-            batch.append((paths[-1].rpartition("/")[2], filesystem.read_bytes(spark, paths.pop())))
-            size += len(batch[-1][1])
-        yield stage(small_frame(spark, batch, "file_name string, content binary"))
-
-
-def html_as_content(web_files: DataFrame) -> DataFrame:
-    return web_files.select("file_name", F.col("html").cast("binary").alias("content"))
-
-
-def content_as_html(pages: DataFrame) -> DataFrame:
-    """Decode ``content`` as UTF-8, with U+FFFD for bytes that are not."""
-    return pages.withColumn("html", decode_utf8("content")).drop("content")

@@ -7,7 +7,8 @@ Pages are packed into Parquet below their route's folder, since billions of tiny
     <root>/landed_paths.parquet/       the ledger's paths alone, so that no run has to parse the whole ledger
 
 A run stores its pages first and then appends to the ledger. Only runs that the ledger knows count as landed, so one
-that stops midway leaves nothing visible and is simply made again.
+that stops midway leaves nothing visible and is simply made again. Of two runs at the same time, the later to
+finish fails, so no id is given twice.
 """
 
 from collections.abc import Mapping, Sequence
@@ -23,6 +24,7 @@ from jobmart.schemas import SCHEMAS
 from jobmart.sources import filesystem
 from jobmart.sources.csv_tables import CSV
 from jobmart.sources.history import APPEND, Commit
+from jobmart.sources.saved_pages import SavedPages
 from jobmart.sources.tables import FileFormat, Table
 from jobmart.sources.workspace import stage
 
@@ -95,17 +97,17 @@ class LandingZone:
         paths = [filesystem.literal(folder) for folder in folders]
         return self.spark.read.load(paths, "parquet", _PAGES_SCHEMA, basePath=self.folder)
 
-    def land(self, files: DataFrame, routes: Mapping[str, str] = ROUTES, now: datetime | None = None) -> DataFrame:
-        """Land the files (``file_name``, ``content``) that the ledger does not list yet; return the new landings."""
+    def land(self, source: SavedPages, routes: Mapping[str, str] = ROUTES, now: datetime | None = None) -> DataFrame:
+        """Land the pages that the ledger does not list yet, reading no others; return the new landings."""
         self.ledger.prepare_for(APPEND)
-        pending, has_ledger = route_files(files, routes), self.ledger.exists()
+        run = self.ledger.history.begin(APPEND)
+        pending, has_ledger = route_files(source.files, routes), self.ledger.exists()
         if has_ledger:
             pending = _not_yet_landed(pending, self._landed_paths.catch_up(self.ledger.history, self._paths_of))
         last_id = self._last_id() if has_ledger else 0
 
-        run = self.ledger.history.begin(APPEND)
         n_bytes = F.coalesce(F.length("content"), F.lit(0)).cast("bigint")
-        stored = pending.withColumns({"n_bytes": n_bytes, "run": F.lit(run.token)})
+        stored = source.fetch(pending).drop("modified_at").withColumns({"n_bytes": n_bytes, "run": F.lit(run.token)})
         stored.write.partitionBy("site", "kind", "run").parquet(self.folder, mode="append")
 
         landed = self.pages([run]).select("route_no", "file_name", "fichier_cible", "n_bytes")

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobmart.functions.dates import offer_day, utc_day
-from jobmart.operators.increments import concerned, latest_versions
+from jobmart.operators.increments import latest_versions
 from jobmart.plans.model import Star
+from jobmart.sources.key_ranges import RangedTable
 from jobmart.sources.tables import Table
 from jobmart.sources.zones import output_zone
 from jobmart.streaming.runner import Pace, read_stream, run_batches, upsert_into
@@ -43,17 +44,18 @@ def stream_offers_current_by_city(
     """
     cities = Star(spark, folder).cities.select("id_ville", "ville")
     root = output_zone(spark, output, "offers").folder
-    placed = Table(spark, f"{root}/offer_cities.parquet", "id_offre bigint, ville string, date_ingestion timestamp")
+    placed_schema = "id_offre bigint, ville string, date_ingestion timestamp"
+    placed = RangedTable(spark, f"{root}/offer_cities.parquet", "id_offre", placed_schema)
     counts = Table(spark, f"{root}/offers_by_city.parquet", "ville string, nb_offres bigint")
 
     def apply(batch: DataFrame, label: str) -> None:
         if not placed.history.find(label):
-            known = concerned(placed.read_or_empty(), batch)
+            known = placed.rows_for(batch)
             before = known.selectExpr("id_offre", "ville AS old_ville", "date_ingestion AS old_ingestion")
             arrived = latest_versions(batch, ["id_ville"]).join(before, "id_offre", "left")
             newer = arrived.where("old_ingestion IS NULL OR date_ingestion > old_ingestion")
             moved = newer.join(cities, "id_ville", "left").drop("first_ingestion")
-            placed.upsert(moved.sortWithinPartitions("id_offre"), ["id_offre"], label)
+            placed.upsert(moved, ["id_offre"], label)
         moves = placed.read_commits(placed.history.find(label))
         steps = moves.selectExpr("stack(2, ville, 1L, old_ville, if(old_ingestion IS NULL, 0L, -1L))")
         totals = counts.read_or_empty().union(steps).groupBy("ville").agg(F.sum("nb_offres").alias("nb_offres"))

@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobmart.operators.frames import spread
-from jobmart.operators.increments import concerned
-from jobmart.operators.pages import field_rows, page_kind
+from jobmart.operators.pages import extraction_errors, field_rows, page_kind
 from jobmart.operators.records import RECORD_KEY, pivot_records
-from jobmart.sources.files import html_as_content
+from jobmart.sources.key_ranges import RangedTable
 from jobmart.sources.landing_zone import LandingZone, ledger_values, source_path
+from jobmart.sources.saved_pages import SavedPages
 from jobmart.sources.workspace import run_folder
 from jobmart.sources.zones import output_zone
-from jobmart.streaming.runner import Pace, append_to, read_stream, run_batches
+from jobmart.streaming.runner import Pace, read_stream, run_batches
 
 
 def stream_landing_ingest(
@@ -19,34 +19,45 @@ def stream_landing_ingest(
 ) -> DataFrame:
     """Land source files as they arrive. The ledger itself keeps a replayed batch from landing twice."""
     landing = LandingZone(spark, output or run_folder(spark, "landing"))
-    files = html_as_content(read_stream(spark, folder, "web_files", pace))
-    run_batches(files, landing.ledger, lambda batch, _: landing.land(batch), pace)
+    files = read_stream(spark, folder, "web_files", pace)
+    run_batches(files, landing.ledger, lambda batch, _: landing.land(SavedPages.packed(batch)), pace)
     landed = ledger_values(landing.ledger.read_or_empty(), "fichier_cible").join(landing.pages(), "fichier_cible")
     return landed.select("fichier_cible", source_path().alias("fichier_source"), "object_id", "n_bytes")
 
 
 def stream_page_extract(spark: SparkSession, folder: str, output: str | None = None, pace: Pace = Pace()) -> DataFrame:
-    """Extract the fields of pages as they arrive and append them to the table ``page_fields``."""
+    """Extract the fields of pages as they arrive and append them to the table ``page_fields``.
+
+    A field whose extraction fails is null and gets a row in the table ``extraction_errors``. The stream goes on.
+    """
     files = read_stream(spark, folder, "web_files", pace)
     pages = files.select("file_name", page_kind("file_name").alias("type_fichier"), "html")
-    target = output_zone(spark, output, "pages").table("page_fields")
-    known = pages.where(F.isnotnull("type_fichier"))
-    return append_to(known, target, pace, finish=lambda batch: field_rows(spread(batch)).drop("field_no"))
+    fields, errors = map(output_zone(spark, output, "pages").table, ("page_fields", "extraction_errors"))
+
+    def apply(batch: DataFrame, label: str) -> None:
+        if not fields.history.find(label):
+            fields.append(field_rows(spread(batch)).drop("field_no"), label)
+        errors.append(extraction_errors(fields.read_commits(fields.history.find(label)), "file_name"), label)
+
+    run_batches(pages.where(F.isnotnull("type_fichier")), errors, apply, pace)
+    extracted = fields.read() if fields.exists() else field_rows(spark.createDataFrame([], pages.schema))
+    return extracted.drop("field_no", "extract_error")
 
 
 def stream_eav_assemble(spark: SparkSession, folder: str, output: str | None = None, pace: Pace = Pace()) -> DataFrame:
     """Keep the table ``page_records`` current while each page's attribute rows arrive scattered over time.
 
     The stream has no state. Each batch is appended to the table ``page_pieces``, from which the records that it
-    touches are then rebuilt.
+    touches are then rebuilt. That table is stored by ranges of ids, and a batch reads only the ranges of its own.
     """
-    pieces, records = map(output_zone(spark, output, "records").table, ("page_pieces", "page_records"))
+    zone = output_zone(spark, output, "records")
+    pieces, records = RangedTable(spark, zone.table("page_pieces").location, "object_id"), zone.table("page_records")
 
     def apply(batch: DataFrame, label: str) -> None:
         if not pieces.history.find(label):
-            pieces.append(batch.sortWithinPartitions("object_id"), label)
+            pieces.append(batch, label)
         arrived = pieces.read_commits(pieces.history.find(label))
-        records.upsert(pivot_records(concerned(pieces.read(), arrived, "object_id")), RECORD_KEY, label)
+        records.upsert(pivot_records(pieces.rows_for(arrived)), RECORD_KEY, label)
 
     lines = read_stream(spark, folder, "metadata_descriptives", pace)
     run_batches(lines, records, apply, pace)

@@ -78,7 +78,7 @@ def test_a_hot_company_is_split_when_facts_are_remapped(spark, as_if_large, lops
         (page_fields.company_page_fields, 1),
         (page_fields.review_page_items, 1),
         (quality.extraction_coverage, 1),
-        (star_build.reviews_json_explode, 1),
+        (star_build.reviews_json_explode, 0),
     ],
 )
 def test_python_runs_only_to_parse_and_only_once(spark, awkward_lake, query, python_steps):

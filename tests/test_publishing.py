@@ -138,7 +138,8 @@ def test_the_lake_resumes_after_a_stop_and_takes_in_new_pages(spark, tmp_path, o
     assert_rows(pages_to_warehouse(spark, str(source), output), warehouse_companies(files, tmp_path / "second"))
     assert releases() == [2, 2, 2]
     assert LandingZone(spark, output).ledger.counts() == {"landings": 45, "last_id": 47}
-    assert Zone(spark, f"{output}/curated").counts == {"metadata_descriptives": 47 * 4, "absent_pages": 0}
+    curated = {"metadata_descriptives": 47 * 4, "page_landings": 47, "absent_pages": 0, "extraction_errors": 0}
+    assert Zone(spark, f"{output}/curated").counts == curated
     assert Zone(spark, f"{output}/raw_star").counts["d_secteur"] == 46
     assert Zone(spark, f"{output}/production").counts["d_secteur"] == 47
     parsed = sorted((tmp_path / "output/curated/parsed_pages").glob("*/v*"))
