@@ -52,7 +52,7 @@ class CompanyMatcher:
         equal = self.names.where("rows > 1").selectExpr("name AS name_a", "name AS name_b", "1d AS score")
         smaller = self.members.selectExpr("name AS name_a", "id_entreprise AS id_a")
         larger = self.members.selectExpr("name AS name_b", "id_entreprise AS id_b")
-        halves = checkpoint(smaller.join(_directed(links, threshold).union(equal), "name_a").drop("name_a"))
+        halves = checkpoint(smaller.join(directed_links(links, threshold).union(equal), "name_a").drop("name_a"))
         pairs = tiled_join(halves, larger, "name_b", F.expr("id_a < id_b"), most_rows_per_key=halves.count())
         return pairs.select("id_a", "id_b", "score")
 
@@ -83,7 +83,7 @@ class CompanyMatcher:
     def clustered_names(self, links: DataFrame, threshold: float) -> DataFrame:
         """``names`` with their ``cluster_id``, the smallest company id that a chain of similar pairs leads to."""
         # The score depends on which name has the smaller id, so a direction links only if some two rows have it.
-        edges = self._with_both_names(_directed(links, threshold)).where("first_id_a < last_id_b")
+        edges = self._with_both_names(directed_links(links, threshold)).where("first_id_a < last_id_b")
         roots = connected_components(edges.select("first_id_a", "first_id_b")).withColumnRenamed("node", "first_id")
         return self.names.join(roots, "first_id", "left").withColumn("cluster_id", F.coalesce("root", "first_id"))
 
@@ -121,7 +121,7 @@ class CompanyMatcher:
         return links
 
 
-def _directed(links: DataFrame, threshold: float) -> DataFrame:
+def directed_links(links: DataFrame, threshold: float) -> DataFrame:
     """One row for each order of two names in which they reach the threshold."""
     both = links.selectExpr("stack(2, name_a, name_b, score_ab, name_b, name_a, score_ba) AS (name_a, name_b, score)")
     return both.where(F.col("score") >= threshold)

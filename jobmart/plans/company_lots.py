@@ -1,27 +1,35 @@
 """Keeping the company clusters current as further lots of companies are delivered.
 
-The store is a series of releases, one per lot, so a stop leaves the old or the new store whole. Each has
+The store is a series of releases, one per lot, so a stop leaves the old or the new store whole. A release holds only
+the rows of the clusters that its lot touched. Read together, as a ``Zone`` does, they give
 
 - ``companies``: every cleaned company so far, with its lot and cluster;
 - ``d_entreprise``: the survivors, and ``company_mapping``: each removed id with the id kept for it;
-- ``name_links``: the similar pairs of names, so that stored names are never compared again;
+- ``names`` and ``one_way_links``: what a lot needs in order not to compare stored names again;
 - ``used_ids``: the ids of all delivered rows, those that the cleaning dropped included.
 """
 
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobmart.operators.cleaning import COMPANY_COLUMNS, clean_companies
-from jobmart.operators.frames import concurrently, union_all
-from jobmart.operators.resolution import CompanyMatcher
-from jobmart.operators.similar_names import DEFAULT_THRESHOLD, similar_names, similar_to_new_names
-from jobmart.sources.history import History
+from jobmart.operators.cluster_growth import StoredClusters, grow_clusters, name_entries, one_way
+from jobmart.operators.frames import concurrently
+from jobmart.operators.resolution import CompanyMatcher, with_match_keys
+from jobmart.operators.similar_names import DEFAULT_THRESHOLD
+from jobmart.sources.history import FULL, UPSERT, History
+from jobmart.sources.tables import DELETED
 from jobmart.sources.workspace import run_folder, stage
 from jobmart.sources.zones import Zone, new_release
 
+# After this many lots the store is written as one release again, so that a read opens few folders.
+LOTS_PER_REWRITE = 32
+
 _CLUSTERING = ("cluster_id", "cluster_size", "kept_id", "first_kept_id")
+_KEYS = dict.fromkeys(("companies", "d_entreprise", "company_mapping"), ("id_entreprise",)) | {"names": ("name",)}
 
 
 def company_dedupe_incremental(
@@ -45,35 +53,54 @@ def merge_company_lot(batch: DataFrame, store: str, lot: int, threshold: float =
     The clusters become those of all companies so far: a newcomer may join clusters or displace a survivor.
     """
     spark, label = batch.sparkSession, f"at_{threshold:f}".replace(".", "_")
-    previous, stored = History(spark, store).latest(), Zone(spark, store)
-    if previous:
-        if previous.label != label:
+    number, stored = History(spark, store).next_number(), Zone(spark, store)
+    if stored.release:
+        if stored.release.label != label:
             raise ValueError(f"the store {store} was built with another threshold than {threshold}")
-        batch = stage(batch.join(stored.read("used_ids"), "id_entreprise", "left_anti"))
+        batch = stage(batch)
+        seen = stored.read("used_ids").join(batch, "id_entreprise", "left_semi")
+        batch = stage(batch.join(seen, "id_entreprise", "left_anti"))
         if batch.isEmpty():
             return
+        if len(stored.earlier) >= LOTS_PER_REWRITE:
+            with new_release(spark, store, label, cleaned=True, number=number) as whole:
+                _add_all(whole, {name: stored.read(name) for name in stored.schemas})
+            number, stored = number + 1, Zone(spark, store)
 
-    def with_stored(name: str, new: DataFrame) -> DataFrame:
-        return union_all([new, stored.read(name).select(new.columns)]) if previous else new
-
-    arrival = {"lot": F.lit(lot).cast("bigint"), "first_kept_id": F.lit(None).cast("bigint")}
-    matcher = CompanyMatcher(with_stored("companies", clean_companies(batch).withColumns(arrival)))
-    names = matcher.names.select("name")
-    if previous:
-        known = stored.read("companies").selectExpr("nom_normalise AS name")
-        found = similar_to_new_names(*(names.join(known, "name", how) for how in ("semi", "anti")), threshold)
+    newcomers = clean_companies(batch).withColumn("lot", F.lit(lot).cast("bigint"))
+    if stored.release:
+        clusters = StoredClusters(*map(stored.read, StoredClusters._fields))
+        members, one_way_links = grow_clusters(clusters, with_match_keys(newcomers), threshold)
     else:
-        found = similar_names(names, threshold)
-
-    with new_release(spark, store, label, cleaned=True) as release:
-        clusters = matcher.clusters(release.add("name_links", with_stored("name_links", found)), threshold)
-        companies = matcher.companies.join(clusters.select("id_entreprise", *_CLUSTERING[:3]), "id_entreprise", "left")
-        alone = {name: F.coalesce(name, "id_entreprise") for name in ("cluster_id", "kept_id")}
-        companies = companies.withColumns(alone).fillna(1, ["cluster_size"])
-        companies = release.add("companies", companies.withColumn("first_kept_id", F.nvl("first_kept_id", "kept_id")))
+        members, one_way_links = _first_clusters(newcomers, threshold)
+
+    kind = UPSERT if stored.release else FULL
+    with new_release(spark, store, label, cleaned=True, kind=kind, number=number) as release:
+        members = members.withColumn("first_kept_id", F.nvl("first_kept_id", "kept_id"))
+        members = members.select(*COMPANY_COLUMNS, "lot", "nom_normalise", "nb_inconnu", *_CLUSTERING)
+        members = release.add("companies", members.sortWithinPartitions("cluster_id"))
+        removed = F.expr("id_entreprise != kept_id")
+        dimension = members.select(*COMPANY_COLUMNS, removed.alias(DELETED))
         tables = {
-            "d_entreprise": companies.where("id_entreprise = kept_id").select(*COMPANY_COLUMNS),
-            "company_mapping": companies.where("id_entreprise != kept_id").select("id_entreprise", "kept_id"),
-            "used_ids": with_stored("used_ids", batch.select("id_entreprise")),
+            "d_entreprise": dimension if stored.release else members.where(~removed).select(*COMPANY_COLUMNS),
+            "company_mapping": members.where(removed).select("id_entreprise", "kept_id"),
+            "names": name_entries(members),
+            "one_way_links": one_way_links,
+            "used_ids": batch.select("id_entreprise"),
         }
-        concurrently(spark, *(partial(release.add, *table) for table in tables.items()))
+        _add_all(release, tables)
+
+
+def _first_clusters(companies: DataFrame, threshold: float) -> tuple[DataFrame, DataFrame]:
+    """What ``grow_clusters`` gives, where nothing is stored yet."""
+    matcher = CompanyMatcher(companies)
+    links = matcher.links(threshold)
+    clusters = matcher.clusters(links, threshold).select("id_entreprise", *_CLUSTERING[:3])
+    alone = {name: F.coalesce(name, "id_entreprise") for name in ("cluster_id", "kept_id")}
+    members = matcher.companies.join(clusters, "id_entreprise", "left").withColumns(alone).fillna(1, ["cluster_size"])
+    return members.withColumn("first_kept_id", F.col("kept_id")), one_way(links, threshold)
+
+
+def _add_all(release: Zone, tables: Mapping[str, DataFrame]) -> None:
+    release.keys = _KEYS
+    concurrently(release.spark, *(partial(release.add, *table) for table in tables.items()))

@@ -2,10 +2,12 @@ import pytest
 
 from jobmart.operators import similar_names
 from jobmart.operators.frames import small_frame
+from jobmart.plans import company_lots
 from jobmart.plans.company_lots import company_dedupe_incremental, merge_company_lot
 from jobmart.schemas import SCHEMAS
 from jobmart.sources.history import History
 from jobmart.sources.zones import Zone
+from tests.brute_force.matching import similarity
 from tests.support import Lake, assert_rows, result_of, stopping_at
 
 
@@ -48,3 +50,31 @@ def test_known_names_are_not_compared_with_each_other(spark):
     known, new = (small_frame(spark, [(f"vertelune {end}",) for end in ends], "name string") for ends in ("bd", "ae"))
     found = similar_names.similar_to_new_names(known, new).selectExpr("right(name_a, 1) || right(name_b, 1)")
     assert_rows(found, zip(["ab", "ad", "ae", "be", "de"]))
+
+
+def test_a_lot_writes_only_the_clusters_that_it_touches(spark, output, monkeypatch):
+    def merge(lot, *companies):
+        merge_company_lot(small_frame(spark, companies, SCHEMAS["d_entreprise"]), output, lot)
+        return Zone(spark, output)
+
+    monkeypatch.setattr(company_lots, "LOTS_PER_REWRITE", 1)
+    merge(0, *((number, None, "abcdefghij"[number // 3] * 12 + "xyz"[number % 3], None) for number in range(30)))
+    store = merge(1, (40, None, "b" * 12, "De 1 à 50 employés"), (41, None, "Vertelune", None), (42, "1", None, None))
+    written = Zone(spark, store.folder).read("companies")
+    written = written.select("id_entreprise", "cluster_id", "kept_id", "first_kept_id")
+    assert_rows(written, [(3, 3, 40, 3), (4, 3, 40, 3), (5, 3, 40, 3), (40, 3, 40, 40), (41,) * 4, (42,) * 4])
+    survivors = {*range(0, 30, 3), 40, 41, 42} - {3}
+    assert_rows(store.read("d_entreprise").select("id_entreprise"), zip(survivors))
+
+    store = merge(2, (-1, None, "VERTELUNE", None))
+    assert len(store.earlier) == 1 and store.counts["companies"] == 2
+    assert_rows(store.read("d_entreprise").select("id_entreprise"), zip(survivors ^ {41, -1}))
+
+
+def test_a_later_lot_completes_a_pair_that_is_similar_in_one_order_only(spark, output):
+    first, second = "aaaaabaa", "aabaaaba"
+    assert similarity(first, second) >= 0.85 > similarity(second, first)
+    for lot, names, mapping in [(0, {1: first, 0: second}, []), (1, {2: second}, [(1, 0), (2, 0)])]:
+        rows = [(number, None, name, None) for number, name in names.items()]
+        merge_company_lot(small_frame(spark, rows, SCHEMAS["d_entreprise"]), output, lot)
+        assert_rows(Zone(spark, output).read("company_mapping"), mapping)
