@@ -38,7 +38,7 @@ def _option(annotation: Any) -> dict[str, Any]:
     if origin is UnionType:
         return _option(get_args(annotation)[0])
     if origin is Sequence:
-        return {"nargs": "*", "type": get_args(annotation)[0]}
+        return {"nargs": "*"} | _option(get_args(annotation)[0])
     return {"action": "store_true"} if origin is bool else {"type": _PARSERS.get(origin, origin)}
 
 

@@ -1,6 +1,7 @@
 """The production zone and the reporting model. Each is a release: all its tables change together, or none does."""
 
 from collections import defaultdict
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -66,10 +67,28 @@ def publish(
     label: str = "",
 ) -> DataFrame:
     """Write the production release of a raw star, and describe its tables."""
-    spark = raw.spark
+    given = read_raw_star(raw)
+    with new_release(raw.spark, location, label, cleaned=True) as release:
+        return add_production_tables(release, given, stop_words, threshold, approximate, default_sector_id)
+
+
+def read_raw_star(raw: Zone) -> dict[str, DataFrame]:
+    """Its seven tables, once each is known to exist with its columns."""
     needed = {name: [column for column in column_types(name) if column != "date_ingestion"] for name in STAR_KEYS}
-    concurrently(spark, *(partial(raw.table(name).require_columns, columns) for name, columns in needed.items()))
-    given = {name: raw.read(name) for name in STAR_KEYS}
+    concurrently(raw.spark, *(partial(raw.table(name).require_columns, columns) for name, columns in needed.items()))
+    return {name: raw.read(name) for name in STAR_KEYS}
+
+
+def add_production_tables(
+    release: Zone,
+    given: Mapping[str, DataFrame],
+    stop_words: DataFrame,
+    threshold: float,
+    approximate: bool,
+    default_sector_id: int = DEFAULT_SECTOR_ID,
+) -> DataFrame:
+    """Fill a release with the cleaned and merged tables of a raw star, and describe them."""
+    spark = release.spark
     companies = cleaning.clean_companies(given["d_entreprise"], default_sector_id)
     lookups = {
         "d_ville": cleaning.clean_places(given["d_ville"]),
@@ -83,16 +102,15 @@ def publish(
         reviews = reduce_opinions(cleaning.clean_reviews(spread(given["f_avis"])), stop_words)
         return {"f_avis": reviews, "f_offres": cleaning.clean_offers(spread(given["f_offres"]))}
 
-    with new_release(spark, location, label, cleaned=True) as release:
-        # Matching is a long chain of small stages, so everything that does not need its result runs meanwhile.
-        small_writes = (partial(release.add, *table) for table in lookups.items())
-        matching = partial(find_clusters, companies, threshold, approximate)
-        clusters, facts, rows_read, *_ = concurrently(spark, matching, clean_facts, sizes.collect, *small_writes)
-        *fact_figures, _ = concurrently(
-            spark,
-            *(partial(_add_remapped, release, name, fact, clusters) for name, fact in facts.items()),
-            partial(release.add, "d_entreprise", survivors(with_match_keys(companies), clusters)),
-        )
+    # Matching is a long chain of small stages, so everything that does not need its result runs meanwhile.
+    small_writes = (partial(release.add, *table) for table in lookups.items())
+    matching = partial(find_clusters, companies, threshold, approximate)
+    clusters, facts, rows_read, *_ = concurrently(spark, matching, clean_facts, sizes.collect, *small_writes)
+    *fact_figures, _ = concurrently(
+        spark,
+        *(partial(_add_remapped, release, name, fact, clusters) for name, fact in facts.items()),
+        partial(release.add, "d_entreprise", survivors(with_match_keys(companies), clusters)),
+    )
     figures = dict(zip(facts, fact_figures)) | {"d_entreprise": (0, release.counts["d_entreprise"])}
     described = [(name, read, release.counts[name], *figures.get(name, (0, None))) for name, read in rows_read]
     schema = "table_name string, rows_read bigint, rows_written bigint, n_remapped bigint, n_companies bigint"
