@@ -38,6 +38,16 @@ def _employer_ids(records: DataFrame, companies: DataFrame, loosely: Callable[[s
     return stage(found.select(*_EMPLOYER, F.coalesce("_exact", "_near").alias("id_entreprise")))
 
 
+def with_offer_company(offers: DataFrame, records: DataFrame, companies: DataFrame) -> DataFrame:
+    """Add ``id_entreprise`` to ``number_offers``."""
+    return offers.join(_employer_ids(records, companies, loosely=F.col), _EMPLOYER, "left")
+
+
+def with_review_company(reviews: DataFrame, records: DataFrame, companies: DataFrame) -> DataFrame:
+    """Add ``id_entreprise`` to ``number_reviews``. Review pages often spell a name in another case."""
+    return reviews.join(_employer_ids(records, companies, loosely=F.lower), _EMPLOYER, "left")
+
+
 def number_offers(records: DataFrame) -> DataFrame:
     """The records that have a title or a description, numbered in ``id_offre`` and still holding their labels."""
     offers = _with_employer(records).where(F.coalesce("libelle_emploi", "texte").isNotNull())
@@ -50,12 +60,8 @@ def offer_fact(
     offers: DataFrame, records: DataFrame, companies: DataFrame, cities: DataFrame, levels: DataFrame
 ) -> DataFrame:
     """``number_offers`` with keys in place of labels. A label that its dimension lacks gives a null key."""
-    return (
-        offers.join(levels, "type_poste", "left")
-        .join(cities, "ville", "left")
-        .join(_employer_ids(records, companies, loosely=F.col), _EMPLOYER, "left")
-        .select(*OFFER_COLUMNS)
-    )
+    labelled = offers.join(levels, "type_poste", "left").join(cities, "ville", "left")
+    return with_offer_company(labelled, records, companies).select(*OFFER_COLUMNS)
 
 
 def number_reviews(records: DataFrame) -> DataFrame:
@@ -85,9 +91,5 @@ def number_reviews(records: DataFrame) -> DataFrame:
 
 
 def review_fact(reviews: DataFrame, records: DataFrame, companies: DataFrame, notes: DataFrame) -> DataFrame:
-    """``number_reviews`` with keys in place of scores and names. Review pages often spell a name in another case."""
-    return (
-        reviews.join(notes, "note", "left")
-        .join(_employer_ids(records, companies, loosely=F.lower), _EMPLOYER, "left")
-        .select(*REVIEW_COLUMNS)
-    )
+    """``number_reviews`` with keys in place of scores and names."""
+    return with_review_company(reviews.join(notes, "note", "left"), records, companies).select(*REVIEW_COLUMNS)
