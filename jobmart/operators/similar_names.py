@@ -7,8 +7,9 @@ The exact join builds on that in three steps, none of which can lose a pair:
    than the pair has characters to spare. Some segment i is then intact with exactly i unmatched characters before
    it, x of them in the longer name and y = i - x in the shorter, where it therefore stands y - x places later.
    So the shorter name looks up one substring for each partner length and each possible x and y.
-   Lengths with very many names are cut into yet one more segment, which leaves a second one intact in the same way.
-   Looking up both at once takes several times the look-ups, but lets far fewer pairs of names meet.
+   For the first such i, the segment before it has at most one unmatched character. So its tail is intact as well, or
+   else its head is, one place to the side. That half joins the signature, which lets far fewer names meet.
+   The borders of segments and halves are chosen from measured substring counts, in ``segment_borders``.
 2. Letter masks, tested inside the join: a letter that one name has more often than the other cannot match.
 3. The score itself, computed only for the distinct pairs that remain.
 
@@ -17,26 +18,27 @@ Every function takes frames of distinct, non-empty ``name`` values and returns e
 """
 
 import math
+from collections import Counter
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobmart.functions.literals import constant
 from jobmart.functions.similarity import minhash_bands, similarity_both_ways
+from jobmart.operators.frames import union_all
 from jobmart.operators.joins import TILE_ROWS, tiled_join
+from jobmart.operators.segment_borders import SLACK, Cut, measured_cuts
 from jobmart.sources.workspace import checkpoint
 
 DEFAULT_THRESHOLD = 0.85
 
-# Pairs of segments pay once a length has this many names for each time that they multiply its look-ups.
-NAMES_PER_LOOK_UP = 8000
+# A side with at most this many signatures broadcasts them, so that the other shuffles only rows that can meet one.
+MOST_BROADCAST_SIGNATURES = 2_000_000
 
 # The approximate search misses a pair with the fewest common letter pairs this rarely, using at most so many bands.
 WORST_MISS_RATE, MOST_BANDS = 0.05, 160
 
-# Keeps rounding in threshold * length from demanding one matching character too many.
-_SLACK = 1e-9
-
 
 def similar_names(names: DataFrame, threshold: float = DEFAULT_THRESHOLD, tile_rows: int = TILE_ROWS) -> DataFrame:
     """All pairs of different names that are at least ``threshold`` similar."""
@@ -92,64 +94,87 @@ def _segment_join(names: DataFrame, threshold: float, tile_rows: int) -> DataFra
     """Candidate pairs, in which the shorter name has ``sought`` the ``side`` of the longer."""
     _check_threshold(threshold)
     names = checkpoint(_with_letter_masks(names))
-    names_by_size = dict(names.groupBy("size").count().collect())
-    longer, shorter = segment_signatures(names, names_by_size, threshold)
+    classes, names_by_size = names.groupBy("size", "side", "sought").count().collect(), Counter()
+    for size, _, _, count in classes:
+        names_by_size[size] += count
+    cuts = measured_cuts(names, names_by_size, threshold)
+    most_indexed, most_sought = _signatures_per_name(cuts, threshold)
+
+    def signatures_of(side: int) -> tuple[DataFrame, DataFrame]:
+        longer = indexed_signatures(names.where(F.col("side") == side), cuts)
+        shorter = sought_signatures(names.where(F.col("sought") == side), cuts, threshold)
+        indexed = sum(most_indexed[row.size] * row["count"] for row in classes if row.side == side)
+        sought = sum(most_sought[row.size] * row["count"] for row in classes if row.sought == side)
+        if min(indexed, sought) > MOST_BROADCAST_SIGNATURES:
+            return longer, shorter
+        return (longer, _screened(shorter, longer)) if indexed <= sought else (_screened(longer, shorter), shorter)
+
+    longer, shorter = map(union_all, zip(*map(signatures_of, {row.sought for row in classes} or {0})))
     largest_class = max(names_by_size.values(), default=0)
     return tiled_join(longer, shorter, "signature", _can_match(F.col("matching")), largest_class, tile_rows)
 
 
-def segment_signatures(names: DataFrame, names_by_size: dict, threshold: float) -> tuple[DataFrame, DataFrame]:
-    """The signatures under which each name is found as the longer of a pair, and those it looks up as the shorter."""
-    cuts = [_cut(size, count, threshold) for size, count in names_by_size.items()]
-    cuts = constant(cuts, "array<struct<long_size: bigint, parts: bigint, paired: boolean>>")
-    longer = (
-        names.select("*", F.inline(F.filter(cuts, lambda cut: cut.long_size == F.col("size"))))
-        .selectExpr("*", "explode(sequence(0, greatest(parts - 1 - int(paired), 0))) AS part", "0 AS shift")
-        .selectExpr("*", "explode(sequence(part + 1, if(paired, parts - 1, part + 1))) AS part_2", "0 AS shift_2")
+def indexed_signatures(names: DataFrame, cuts: Sequence[Cut]) -> DataFrame:
+    """The signatures under which each name is found as the longer of a pair."""
+    return (
+        names.select("*", F.inline(F.filter(_as_column(cuts), lambda cut: cut.long_size == F.col("size"))))
+        .selectExpr("*", "explode(sequence(0, greatest(parts - 1, 0))) AS part", "0 AS shift", "0 AS slip")
+        .selectExpr("*", "explode(if(part = 0, array(false), array(false, true))) AS with_head")
         .select(*_described_as("long"), "side", _segment_signature("side"))
     )
+
+
+def sought_signatures(names: DataFrame, cuts: Sequence[Cut], threshold: float) -> DataFrame:
+    """The signatures that each name looks up as the shorter of a pair."""
     longest_partner = F.col("size") * ((2 - threshold) / threshold) + 1
-    shorter = (
-        names.select("*", F.inline(F.filter(cuts, lambda cut: cut.long_size.between(F.col("size"), longest_partner))))
+    partners = F.filter(_as_column(cuts), lambda cut: cut.long_size.between(F.col("size"), longest_partner))
+    return (
+        names.select("*", F.inline(partners))
         .withColumn("short_size", F.col("size"))
         .withColumn("matching", _fewest_matching(threshold))
         .where("matching <= size")
-        .selectExpr("*", "explode(sequence(0, sign(parts) :: int * (long_size - matching))) AS x")
-        .selectExpr("*", "explode(sequence(0, sign(parts) :: int * (size - matching))) AS y")
-        .selectExpr("*", "explode(sequence(x, if(paired, long_size - matching, x))) AS x_2")
-        .selectExpr("*", "explode(sequence(y, if(paired, size - matching, y))) AS y_2")
-        .selectExpr("*", "x + y AS part", "y - x AS shift", "x_2 + y_2 + 1 AS part_2", "y_2 - x_2 AS shift_2")
+        .selectExpr("*", "explode(sequence(0, least(parts, 1) * (long_size - matching))) AS x")
+        .selectExpr("*", "explode(sequence(0, least(parts, 1) * (size - matching))) AS y")
+        .selectExpr("*", "explode(sequence(-least(y, 1), least(x, 1))) AS slip")
+        .selectExpr("*", "x + y AS part", "y - x AS shift", "slip != 0 AS with_head")
         .select(*_described_as("short"), "matching", _segment_signature("sought"))
     )
-    return longer, shorter
 
 
-def _cut(size: int, names: int, threshold: float) -> dict:
-    """Into how many ``parts`` the names of one length are cut, and whether these are looked up ``paired``.
+def _signatures_per_name(cuts: Sequence[Cut], threshold: float) -> tuple[Counter, Counter]:
+    """By length, the most signatures that a name is found under, and the most that it looks up."""
+    indexed, sought = Counter(), Counter()
+    for cut in cuts:
+        indexed[cut.long_size] = max(2 * cut.parts - 1, 1)
+        for size, long_spare, short_spare in cut.partners(threshold):
+            sought[size] += 3 * (long_spare + 1) * (short_spare + 1) if cut.parts else 1
+    return indexed, sought
 
-    Zero means that they are found by their length alone. That is cheaper where a length has no more names than
-    segments, and keeps a few very long names from causing millions of look-ups.
-    """
-    spare = max(total - 2 * math.ceil(threshold / 2 * total - _SLACK) for total in (2 * size - 1, 2 * size))
-    paired = names > max(spare + 1, NAMES_PER_LOOK_UP * (spare / 4 + 1) ** 2)
-    return {"long_size": size, "parts": spare + 1 + paired if names > spare + 1 else 0, "paired": paired}
+
+def _screened(rows: DataFrame, few: DataFrame) -> DataFrame:
+    return rows.join(F.broadcast(few.select("signature")), "signature", "left_semi")
+
+
+def _as_column(cuts: Sequence[Cut]) -> Column:
+    """The borders get an empty segment in front, to stand before the first, and one behind, for a cut without any."""
+    padded = [{"long_size": cut.long_size, "parts": cut.parts, "borders": [0, 0, *cut.borders, 0, 0]} for cut in cuts]
+    return constant(padded, "array<struct<long_size: bigint, parts: bigint, borders: array<int>>>")
 
 
 def _fewest_matching(threshold: float) -> Column:
-    return F.ceil(F.expr("short_size + long_size") * (threshold / 2) - _SLACK)
+    return F.ceil(F.expr("short_size + long_size") * (threshold / 2) - SLACK)
 
 
 def _segment_signature(side: str) -> Column:
-    """Stands for the substring of ``name`` that lies ``shift`` places after segment ``part`` of a longer name, and if
-    segments are paired, for that of ``shift_2`` and ``part_2`` as well."""
+    """Stands for the substrings of ``name`` that lie ``shift`` places after segment ``part`` of a longer name, and
+    after the tail of the segment before it or, ``slip`` places further, after its head."""
+    head, tail, start, end = (f"borders[int(2 * part + {border})]" for border in (0, 1, 2, 4))
 
-    def segment(part: str, shift: str) -> str:
-        # No divisor is zero even in a branch not taken: the JVM may hoist a division out of its loop, past any test.
-        start, end = (f"({edge} * long_size div greatest(parts, 1))" for edge in (part, f"({part} + 1)"))
-        return f"xxhash64({part}, substring(name, {start} + {shift} + 1, {end} - {start}))"
+    def between(first: str, last: str, shift: str = "shift") -> str:
+        return f"substring(name, {first} + {shift} + 1, {last} - {first})"
 
-    first, second = f"if(parts = 0, 0, {segment('part', 'shift')})", f"if(paired, {segment('part_2', 'shift_2')}, 0)"
-    return F.expr(f"xxhash64({side}, long_size, {first}, {second}) AS signature")
+    half = f"if(with_head, {between(head, tail, 'shift + slip')}, {between(tail, start)})"
+    return F.expr(f"xxhash64({side}, long_size, part, with_head, {half}, {between(start, end)}) AS signature")
 
 
 def _on_all_cores(rows: DataFrame, *keys: str) -> DataFrame:

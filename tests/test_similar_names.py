@@ -8,8 +8,16 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from jobmart.functions.similarity import similarity, similarity_ceilings
+from jobmart.operators import segment_borders
 from jobmart.operators.frames import small_frame
-from jobmart.operators.similar_names import likely_similar_names, similar_names, similar_names_between
+from jobmart.operators.segment_borders import Cut, measured_cuts
+from jobmart.operators.similar_names import (
+    indexed_signatures,
+    likely_similar_names,
+    similar_names,
+    similar_names_between,
+    sought_signatures,
+)
 from tests.brute_force import matching
 from tests.support import assert_rows
 
@@ -68,12 +76,36 @@ def test_the_join_loses_no_pair(spark, threshold, tile_rows):
 
 
 @pytest.mark.parametrize("threshold", [0.6, 0.85, 1])
-def test_pairs_of_segments_lose_no_pair(spark, monkeypatch, threshold):
-    monkeypatch.setattr("jobmart.operators.similar_names.NAMES_PER_LOOK_UP", 0)
+def test_measured_borders_lose_no_pair_even_without_a_broadcast(spark, monkeypatch, threshold):
+    monkeypatch.setattr(segment_borders, "MEASURED_NAMES", 12)
+    monkeypatch.setattr("jobmart.operators.similar_names.MOST_BROADCAST_SIGNATURES", 0)
     names = misspellings(3, "abcd", [*range(1, 21)] * 3)
     assert_rows(similar_names(frame(spark, names), threshold), qualifying(shorter_first(names), threshold))
 
 
+def test_the_join_loses_no_pair_wherever_the_borders_lie(spark, monkeypatch):
+    def scattered(_, names_by_size, threshold):
+        equal = (Cut.equal(size, 1000, threshold) for size in names_by_size)
+        inner = ((size, Random(size).choices(range(size + 1), k=len(borders) - 2)) for size, borders in equal)
+        return [Cut(size, [0, *sorted(borders), size]) for size, borders in inner]
+
+    monkeypatch.setattr("jobmart.operators.similar_names.measured_cuts", scattered)
+    names = misspellings(5, ascii_lowercase, [*range(3, 30)] * 4)
+    assert_rows(similar_names(frame(spark, names), 0.8), qualifying(shorter_first(names), 0.8))
+
+
+def test_measured_borders_keep_names_with_a_common_word_apart(spark):
+    random = Random(6)
+    names = frame(spark, ("".join(random.choices(ascii_lowercase, k=15)) + " services" for _ in range(1000)))
+    names = names.selectExpr("name", "24 AS size", "0 AS mask0", "0 AS mask1", "0 AS side", "0 AS sought")
+
+    def meetings(cuts):
+        met = indexed_signatures(names, cuts).join(sought_signatures(names, cuts, 0.85), "signature")
+        return met.where("short_name != long_name").count()
+
+    assert 20 * meetings(measured_cuts(names, {24: 1000}, 0.85)) < meetings([Cut.equal(24, 1000, 0.85)])
+
+
 def test_minhash_finds_each_kind_of_typo_at_each_length(spark):
     random, kind_of = Random(4), {}
     for length, _ in product(range(3, 13), range(150)):
