@@ -4,10 +4,14 @@ Each language gives every piece a probability, learned by expectation-maximisati
 sum over all its segmentations into pieces. No piece spans two words, so that sum is a product over words, and the
 forward algorithm runs once per distinct word. Only letters are read, in lower case: digits and symbols say more about
 a page's kind than about its language.
+
+Texts and words of any length are read whole. A very long text takes some tens of times its size in its Python worker.
+An empty table gives no rows, and further columns are ignored whatever their names.
 """
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -23,8 +27,11 @@ from jobmart.sources.workspace import stage
 
 UNDETERMINED = "und"
 
-# A longer run of letters, as in scripts without spaces, is read as several words. That bounds a lattice's depth.
-WORD_LETTERS = 100
+# A longer word, as in scripts without spaces, is cut about this often at places that no piece spans. Every
+# segmentation has a border there, so the sum over them is the product of the parts' sums.
+PART_BYTES = 256
+# A part that is still longer than this, like "hahaha...", is swept in blocks of this size.
+BLOCK_BYTES = 4096
 
 # Lattices are built for this many bytes of words at a time, divided by the number of languages scored.
 _LATTICE_CELLS = 1 << 18
@@ -46,6 +53,7 @@ class Pieces:
 
     def __init__(self, pieces: set[bytes]):
         self.spellings = sorted(pieces | {bytes([byte]) for byte in range(256)})
+        self.longest = max(map(len, self.spellings))
         prefixes = {piece[:end] for piece in self.spellings for end in range(len(piece) + 1)}
         nodes = {prefix: node for node, prefix in enumerate(sorted(prefixes, key=lambda prefix: (len(prefix), prefix)))}
         # In this order of nodes the steps (parent, byte) are sorted, and step i leads to node i + 1.
@@ -72,6 +80,19 @@ class Pieces:
             found.append(np.array([starts, starts + len(found) + 1, pieces])[:, pieces >= 0])
         return np.concatenate(found, axis=1)
 
+    def parts(self, word: bytes) -> list[bytes]:
+        """The word, cut at the first place in every PART_BYTES that no piece spans."""
+        cuts = [0]
+        for at in range(PART_BYTES, len(word), _LATTICE_CELLS):
+            first = max(at - self.longest, 0)
+            window = np.frombuffer(word[first : at + _LATTICE_CELLS + self.longest], np.uint8)
+            start, end, _ = self.occurrences(np.append(window.astype(np.int64), 256))
+            entered, left = (np.bincount(places, minlength=len(window) + 1) for places in (start + 1, end))
+            free = first + np.flatnonzero(np.cumsum(entered - left) == 0)
+            free = free[(free >= at) & (free < min(at + _LATTICE_CELLS, len(word)))]
+            cuts += free[np.diff(free // PART_BYTES, prepend=-1) > 0].tolist()
+        return [word[start:end] for start, end in pairwise([*cuts, len(word)])]
+
 
 class Lattice:
     """All segmentations of several words. Nodes lie between bytes, and each occurrence of a piece is an edge."""
@@ -86,40 +107,110 @@ class Lattice:
 
     def log_likelihoods(self, weights: np.ndarray) -> np.ndarray:
         """Per word, the log of the sum over its segmentations, given a log probability (or a row of them) per edge."""
-        return self._sweep(weights, self.start, self.end, self.depth)[self.lasts]
+        return self.forward(weights)[self.lasts]
 
     def edge_posteriors(self, weights: np.ndarray) -> np.ndarray:
         """How likely each edge is to be part of its word's segmentation."""
-        forward = self._sweep(weights, self.start, self.end, self.depth)
-        backward = self._sweep(weights, self.end, self.start, -self.depth)
+        forward, backward = self.forward(weights), self.backward(weights)
         return np.exp(forward[self.start] + weights + backward[self.end] - forward[self.lasts][self.word])
 
-    def _sweep(self, weights: np.ndarray, sources: np.ndarray, targets: np.ndarray, depth: np.ndarray) -> np.ndarray:
-        """The log weight of all paths from one end of its word to each node, one depth at a time for all words."""
-        total = np.zeros((len(depth), *weights.shape[1:]))
-        order = np.argsort(depth[targets] * len(depth) + targets, kind="stable")
-        for edges in np.split(order, np.flatnonzero(np.diff(depth[targets[order]])) + 1):
-            firsts = np.flatnonzero(np.diff(targets[edges], prepend=-1))
-            total[targets[edges[firsts]]] = np.logaddexp.reduceat(total[sources[edges]] + weights[edges], firsts)
-        return total
-
-
-def _lattices(pieces: Pieces, words: list[str], width: int = 1) -> Iterator[tuple[np.ndarray, Lattice]]:
-    """Lattices of bounded size, each with the index in ``words`` of the words that it holds."""
-    parts = [f" {word[at : at + WORD_LETTERS]}".encode() for word in words for at in range(0, len(word), WORD_LETTERS)]
-    owners = np.repeat(np.arange(len(words)), [-(-len(word) // WORD_LETTERS) for word in words])
-    for some in slices(np.array([len(part) for part in parts]), _LATTICE_CELLS // max(width, 1)):
-        yield owners[some], Lattice(pieces, parts[some])
+    def forward(self, weights: np.ndarray, given: np.ndarray = np.zeros(1)) -> np.ndarray:
+        """The log weight of all paths from its word's start to each node. That of the very first nodes is given."""
+        total = np.zeros((len(self.depth), *weights.shape[1:]))
+        total[: len(given)] = given
+        return _swept(total, weights, self.start, self.end, self.depth, self.end >= len(given))
+
+    def backward(self, weights: np.ndarray, given: np.ndarray = np.zeros(1)) -> np.ndarray:
+        """The log weight of all paths from each node to its word's end. That of the very last nodes is given."""
+        total = np.zeros((len(self.depth), *weights.shape[1:]))
+        total[-len(given) :] = given
+        return _swept(total, weights, self.end, self.start, -self.depth, self.start < len(total) - len(given))
+
+
+def _swept(
+    total: np.ndarray, weights: np.ndarray, sources: np.ndarray, targets: np.ndarray, depth: np.ndarray, due: np.ndarray
+) -> np.ndarray:
+    """Fill in the targets of the edges that are due, one depth at a time for all words."""
+    order = np.argsort(depth[targets] * len(depth) + targets, kind="stable")
+    order = order[due[order]]
+    for edges in np.split(order, np.flatnonzero(np.diff(depth[targets[order]])) + 1):
+        firsts = np.flatnonzero(np.diff(targets[edges], prepend=-1))
+        total[targets[edges[firsts]]] = np.logaddexp.reduceat(total[sources[edges]] + weights[edges], firsts)
+    return total
+
+
+class Stretch:
+    """A part too long for one lattice. Its blocks overlap by the longest piece, and hand on the sums at those nodes."""
+
+    def __init__(self, pieces: Pieces, part: bytes):
+        self.pieces, self.part, self.blocks = pieces, part, range(0, len(part), BLOCK_BYTES)
+
+    def log_likelihood(self, log_probabilities: np.ndarray) -> np.ndarray:
+        return self._handed_on(log_probabilities)[-1][-1]
+
+    def expected_counts(self, log_probabilities: np.ndarray) -> np.ndarray:
+        """How often the part's segmentation is expected to use each piece, given the pieces of one language."""
+        *handed, last = self._handed_on(log_probabilities)
+        counts, ahead = np.zeros(len(log_probabilities)), np.zeros(1)
+        for at in reversed(self.blocks):
+            lattice, overlap = self._lattice(at)
+            weights, start, end = log_probabilities[lattice.piece], lattice.start, lattice.end
+            forward, backward = lattice.forward(weights, handed.pop()), lattice.backward(weights, ahead)
+            own = (end > overlap) & (end <= overlap + BLOCK_BYTES)
+            np.add.at(counts, lattice.piece[own], np.exp(forward[start] + weights + backward[end] - last[-1])[own])
+            ahead = backward[overlap:][: self.pieces.longest + 1]
+        return counts
+
+    def _handed_on(self, log_probabilities: np.ndarray) -> list[np.ndarray]:
+        handed = [np.zeros(1)]
+        for lattice, overlap in map(self._lattice, self.blocks):
+            forward = lattice.forward(log_probabilities[lattice.piece], handed[-1])
+            handed.append(forward[: overlap + BLOCK_BYTES + 1][-self.pieces.longest - 1 :].copy())
+        return handed
+
+    def _lattice(self, at: int) -> tuple[Lattice, int]:
+        overlap = min(at, self.pieces.longest)
+        return Lattice(self.pieces, [self.part[at - overlap : at + BLOCK_BYTES + self.pieces.longest]]), overlap
+
+
+def _lattices(pieces: Pieces, words: list[str], width: int = 1) -> Iterator[tuple[np.ndarray, Lattice | Stretch]]:
+    """Lattices of bounded size and stretches, each with the index in ``words`` of the words that it holds parts of."""
+    parts, owners = [f" {word}".encode() for word in words], list(range(len(words)))
+    for owner in [owner for owner, word in enumerate(parts) if len(word) > PART_BYTES]:
+        parts[owner], *rest = pieces.parts(parts[owner])
+        parts += rest
+        owners += [owner] * len(rest)
+    owners, sizes = np.array(owners, np.int64), np.array([len(part) for part in parts], np.int64)
+    yield from ((owners[long], Stretch(pieces, parts[long])) for long in np.flatnonzero(sizes > BLOCK_BYTES))
+    short = np.flatnonzero(sizes <= BLOCK_BYTES)
+    for some in slices(sizes[short], _LATTICE_CELLS // max(width, 1)):
+        yield owners[short[some]], Lattice(pieces, [parts[index] for index in short[some].tolist()])
 
 
 def word_log_likelihoods(pieces: Pieces, log_probabilities: np.ndarray, words: list[str]) -> np.ndarray:
     """One row per word and one column per language."""
     scores = np.zeros((len(words), log_probabilities.shape[1]))
     for owners, lattice in _lattices(pieces, words, scores.shape[1]):
-        np.add.at(scores, owners, lattice.log_likelihoods(log_probabilities[lattice.piece]))
+        if isinstance(lattice, Stretch):
+            scores[owners] += lattice.log_likelihood(log_probabilities)
+        else:
+            np.add.at(scores, owners, lattice.log_likelihoods(log_probabilities[lattice.piece]))
     return scores
 
 
+def expected_pieces(pieces: Pieces, log_probabilities: np.ndarray, counts: pa.RecordBatch) -> np.ndarray:
+    """How often each language is expected to use each piece, in rows of a ``language``, a ``word`` and its ``n``."""
+    expected, language, n = np.zeros(log_probabilities.shape), counts["language"].to_numpy(), counts["n"].to_numpy()
+    for owners, lattice in _lattices(pieces, strings(counts["word"])):
+        if isinstance(lattice, Stretch):
+            expected[:, language[owners]] += n[owners] * lattice.expected_counts(log_probabilities[:, language[owners]])
+        else:
+            rows = owners[lattice.word]
+            cells = lattice.piece * expected.shape[1] + language[rows]
+            np.add.at(expected.ravel(), cells, n[rows] * lattice.edge_posteriors(log_probabilities.flat[cells]))
+    return expected
+
+
 class LanguageModel:
     """``log_probabilities`` has a row per piece and a column per language. Its size is independent of the corpus."""
 
@@ -186,10 +277,7 @@ def _reestimated(counts: DataFrame, pieces: Pieces, log_probabilities: np.ndarra
         pieces, weights = shared.value
         expected = np.zeros(weights.size)
         for batch in text_slices(batches, "word"):
-            for owners, lattice in _lattices(pieces, strings(batch["word"])):
-                rows = owners[lattice.word]
-                cells = lattice.piece * weights.shape[1] + batch["language"].to_numpy()[rows]
-                np.add.at(expected, cells, batch["n"].to_numpy()[rows] * lattice.edge_posteriors(weights.flat[cells]))
+            expected += expected_pieces(pieces, weights, batch).ravel()
         yield pa.record_batch({"cell": np.flatnonzero(expected), "n": expected[expected > 0]})
 
     totals = counts.mapInArrow(expect, "cell bigint, n double").groupBy("cell").sum("n").toArrow()

@@ -1,12 +1,15 @@
 import math
+import re
 import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from jobmart.llm import language
 from jobmart.llm.bpe import tokenizer_file
-from jobmart.llm.language import LanguageModel, Lattice, Pieces, word_log_likelihoods
+from jobmart.llm.language import LanguageModel, Lattice, Pieces, expected_pieces, word_log_likelihoods
 from jobmart.llm.queries import PIECE_VOCABULARY, document_languages
 from jobmart.operators.frames import small_frame
 from tests.llm.corpus import Writer, documents, sample_folder, sample_rows, with_clashing_columns
@@ -40,6 +43,50 @@ def test_expected_piece_counts_equal_enumeration():
     assert np.allclose(np.bincount(lattice.piece, posteriors, len(wanted)), wanted)
 
 
+def plain_sweep(data, weights, pieces=PIECES.spellings):
+    """The log weight of all segmentations of each prefix, one byte after the other."""
+    sums = [0 * weights[0]]
+    for end in range(1, len(data) + 1):
+        ending = [number for number, piece in enumerate(pieces) if data.endswith(piece, 0, end)]
+        sums.append(np.logaddexp.reduce([sums[end - len(pieces[number])] + weights[number] for number in ending]))
+    return sums
+
+
+def long_words(letters):
+    return ["".join(Writer().choices("aabbéz", k=letters)), "ab" * (letters // 2), "z" + "a" * letters + "zbé", "ba"]
+
+
+def test_runs_of_thousands_of_letters_score_as_in_a_plain_forward_algorithm():
+    weights, words = np.log(np.random.default_rng(2).random((len(PIECES.spellings), 2))), long_words(5000)
+    wanted = [plain_sweep(f" {word}".encode(), weights)[-1] for word in words]
+    assert np.allclose(word_log_likelihoods(PIECES, weights, words), wanted, rtol=1e-10)
+
+
+@pytest.mark.parametrize("block_bytes", [4, 7, 50])
+def test_long_runs_teach_what_a_plain_forward_backward_algorithm_does(monkeypatch, block_bytes):
+    for name, size in (("BLOCK_BYTES", block_bytes), ("PART_BYTES", 9), ("_LATTICE_CELLS", 64)):
+        monkeypatch.setattr(language, name, size)
+    weights, words = np.log(np.random.default_rng(3).random((len(PIECES.spellings), 2))), long_words(200)
+    wanted, mirrored = np.zeros(len(weights)), [piece[::-1] for piece in PIECES.spellings]
+    for data in (f" {word}".encode() for word in words):
+        before, after = plain_sweep(data, weights[:, 1]), plain_sweep(data[::-1], weights[:, 1], mirrored)[::-1]
+        for number, piece in enumerate(PIECES.spellings):
+            for start in (start for start in range(len(data)) if data.startswith(piece, start)):
+                wanted[number] += 3 * np.exp(before[start] + weights[number, 1] + after[start + len(piece)] - after[0])
+    found = expected_pieces(PIECES, weights, pa.record_batch({"language": [1] * 4, "word": words, "n": [3] * 4}))
+    assert np.allclose(found[:, 1], wanted) and not found[:, 0].any()
+
+
+def test_whole_texts_get_the_posteriors_of_a_plain_forward_algorithm(spark):
+    weights, priors = np.log(0.5 + np.random.default_rng(4).random((len(PIECES.spellings), 3)) / 50), np.log([3, 2, 2])
+    texts = ["Bébé, 12 ABAB-zq!", Writer().prose(60), " ".join(long_words(300))]
+    model = LanguageModel(PIECES, list("abc"), priors, weights)
+    for number, found in documents(spark, texts).select("doc_id", model.predict(spark)).collect():
+        words = re.findall(r"[^\W\d_]+", texts[number].lower())
+        totals = priors + sum(plain_sweep(f" {word}".encode(), weights)[-1] for word in words)
+        assert found == ("abc"[totals.argmax()], pytest.approx(np.exp(totals.max() - np.logaddexp.reduce(totals))))
+
+
 def test_held_out_documents_of_the_sample(spark):
     truth, found = {row["doc_id"]: row["lang"] for row in sample_rows("documents")}, Counter()
     for row in document_languages(spark, sample_folder()).collect():
