@@ -1,19 +1,22 @@
 """Reading one archived HTTP response: its header fields, its decoded content, and the text and links of its page."""
 
+import codecs
 import re
 import zlib
-from contextlib import suppress
-from html import unescape
+from typing import NamedTuple
 
-from jobmart.functions.markup import Element, Page
+from jobmart.functions.markup import Element, Page, unescape
 
-# A compressed body that grows beyond this is reported instead of being unpacked: it is a decompression bomb.
-_MOST_UNPACKED_BYTES = 1 << 27
+# Bodies are unpacked in steps of this many bytes, so that all steps before some damage are kept.
+_PACKED_STEP = 4096
+_GZIP_START = b"\x1f\x8b"
 
 _HEADER_END = re.compile(rb"\r?\n\r?\n")
 _FOLD = re.compile(r"\r?\n[ \t]+")
 _CHUNK_SIZE = re.compile(rb"(?:\r?\n)?([0-9a-fA-F]{1,12})(?:;[^\r\n]*)?\r?\n")
 _CHARSET = re.compile(r"""charset\s*=\s*["']?([\w.:-]+)""", re.IGNORECASE | re.ASCII)
+_DECLARATION = re.compile(rb"<!--.*?(?:-->|\Z)|<meta\s([^<>]*+)", re.IGNORECASE | re.DOTALL)
+_BYTE_ORDER_MARKS = {codecs.BOM_UTF8: "utf-8", codecs.BOM_UTF16_LE: "utf-16-le", codecs.BOM_UTF16_BE: "utf-16-be"}
 
 # The HTML elements that start a new line of text, those whose text is not shown, and the attributes that link.
 _BLOCKS = (
@@ -55,49 +58,74 @@ class Message:
         return {name: found if len(found) > 1 else found[0] for name, found in values.items()}
 
 
-def content_of(response: Message) -> tuple[str | None, bool]:
-    """The decoded body (None if it is no text) and whether it is HTML. Raises ValueError if it cannot be unpacked."""
+class Content(NamedTuple):
+    """A body as ``text`` (None if it is no text), whether that ``is_html``, and why some of it may be missing."""
+
+    text: str | None = None
+    is_html: bool = False
+    problem: str | None = None
+
+
+def content_of(response: Message, most_unpacked_bytes: int | None = None) -> Content:
+    """All of the body that can be read. One that unpacks to more than a given limit is reported instead."""
     content_type = (response.field("Content-Type") or "").lower()
     is_html = content_type.startswith(("text/html", "application/xhtml"))
     if content_type and not is_html and not content_type.startswith("text/"):
-        return None, False
-    body = response.body
+        return Content()
+    body, chunk_problem = response.body, None
     if "chunked" in (response.field("Transfer-Encoding") or "").lower():
-        body = _without_chunk_sizes(body)
-    body = _unpacked(body, (response.field("Content-Encoding") or "identity").lower())
-    if not content_type and not (is_html := body.lstrip().startswith(b"<")):
-        return None, False
-    # HTML requires a page to declare its encoding within its first 1,024 bytes.
-    declared = _CHARSET.search(content_type) or is_html and _CHARSET.search(body[:1024].decode("latin-1"))
+        body, chunk_problem = _without_chunk_sizes(body)
+    body, problem = _unpacked(body, (response.field("Content-Encoding") or "identity").lower(), most_unpacked_bytes)
+    if problem and not body or not content_type and not (is_html := body.lstrip().startswith(b"<")):
+        return Content(problem=problem)
     try:
-        text = body.decode(declared[1] if declared else "utf-8", "replace")
+        text = body.decode(_encoding(body, content_type, is_html), "replace")
     except (LookupError, UnicodeError):
         text = body.decode("utf-8", "replace")
-    return text.removeprefix("\ufeff"), is_html
+    return Content(text.removeprefix("\ufeff"), is_html, problem or chunk_problem)
+
+
+def _encoding(body: bytes, content_type: str, is_html: bool) -> str:
+    """As in browsers: by a byte order mark, the header or a meta tag anywhere, with Latin-1 meaning Windows-1252."""
+    if marked := [name for mark, name in _BYTE_ORDER_MARKS.items() if body.startswith(mark)]:
+        return marked[0]
+    tags = (tag[1].decode("latin-1") for tag in _DECLARATION.finditer(body if is_html else b"") if tag[1])
+    declared = _CHARSET.search(content_type) or next(filter(None, map(_CHARSET.search, tags)), None)
+    name = codecs.lookup(declared[1] if declared else "utf-8").name
+    return "cp1252" if name in ("ascii", "iso8859-1") else name
 
 
-def _without_chunk_sizes(body: bytes) -> bytes:
+def _without_chunk_sizes(body: bytes) -> tuple[bytes, str | None]:
     """Some crawlers store the joined chunks but keep the header, so a body without sizes stays as it is."""
-    chunks, position = [], 0
+    chunks, position, length = [], 0, 0
     while size := _CHUNK_SIZE.match(body, position):
-        position = size.end() + int(size[1], 16)
+        position = size.end() + (length := int(size[1], 16))
         chunks.append(body[size.end() : position])
-    return b"".join(chunks) if chunks else body
+    return b"".join(chunks) if chunks else body, "incomplete chunked content" if length else None
 
 
-def _unpacked(body: bytes, encoding: str) -> bytes:
-    if encoding == "identity":
-        return body
+def _unpacked(body: bytes, encoding: str, most_bytes: int | None) -> tuple[bytes, str | None]:
+    """All members of a gzip body, or a deflate body with or without its wrapper, and what is wrong with it."""
+    if encoding == "identity" or not body:
+        return body, None
     if encoding not in ("gzip", "x-gzip", "deflate"):
-        raise ValueError("unknown content encoding")
-    unpacker, content = zlib.decompressobj(zlib.MAX_WBITS | 32), b""
-    with suppress(zlib.error):
-        content = unpacker.decompress(body, _MOST_UNPACKED_BYTES)
-    if body and not content and not unpacker.eof:
-        raise ValueError("damaged compressed content")
-    if len(content) == _MOST_UNPACKED_BYTES:
-        raise ValueError("oversized compressed content")
-    return content
+        return b"", "unknown content encoding"
+    has_wrapper = body.startswith(_GZIP_START) or body[0] & 15 == zlib.DEFLATED and int.from_bytes(body[:2]) % 31 == 0
+    window = zlib.MAX_WBITS | 32 if has_wrapper or encoding != "deflate" else -zlib.MAX_WBITS
+    unpacker, content, position = zlib.decompressobj(window), bytearray(), 0
+    while position < len(body) and not unpacker.eof:
+        step = body[position : position + _PACKED_STEP]
+        try:
+            content += unpacker.decompress(step)
+        except zlib.error:
+            break
+        if most_bytes is not None and len(content) > most_bytes:
+            return b"", "oversized compressed content"
+        position += len(step) - len(unpacker.unused_data)
+        if unpacker.eof and body.startswith(_GZIP_START, position):
+            unpacker = zlib.decompressobj(window)
+    is_whole = unpacker.eof and not body[position:].strip(b"\0\r\n ")
+    return bytes(content), None if is_whole else "damaged compressed content"
 
 
 def describe_html(html: str) -> tuple[str, dict]:

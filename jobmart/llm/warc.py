@@ -86,26 +86,38 @@ def write_archives(records: DataFrame, location: str, compression: str = "gzip")
     lines.write.text(location, compression=compression, lineSep=_RECORD_END.decode())
 
 
-def derivatives(records: DataFrame) -> DataFrame:
+def derivatives(records: DataFrame, most_unpacked_bytes: int | None = None) -> DataFrame:
     """The metadata and conversion records for a column ``record`` of whole WARC records. Nothing is shuffled.
 
     Each row has the new ``record``, its main header fields and the response's digests. Records that are no response
     give no row, and repeated ones repeat theirs. ``problem`` notes a response that is cut off, fails its digest or
-    cannot be decompressed. A null or unreadable record gives one row with nothing but a ``problem``.
+    cannot be decompressed whole; its conversion record has what could be read. A null or unreadable record, or one
+    whose derivation fails, gives one row with a ``problem`` and no record, and never stops the job. An empty table
+    gives no rows, and other columns are ignored.
+
+    A body of any size is converted whole, and takes some tens of times its unpacked size in memory. Against
+    decompression bombs, set ``most_unpacked_bytes``: a larger body then gets a ``problem`` and no conversion record.
     """
 
     def derive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "record"):
-            rows = [row for record in strings(batch["record"]) for row in derive_from(record)]
+            rows = [row for record in strings(batch["record"]) for row in derive_from(record, most_unpacked_bytes)]
             yield pa.RecordBatch.from_pylist(rows, _DERIVATIVE)
 
     whole = records.select(F.coalesce(F.col("record").cast("binary"), F.lit(b"")).alias("record"))
     return whole.mapInArrow(derive, from_arrow_schema(_DERIVATIVE))
 
 
-def derive_from(record: bytes) -> list[dict]:
+def derive_from(record: bytes, most_unpacked_bytes: int | None = None) -> list[dict]:
     """The rows that one record gives."""
     source = Message.parse(record)
+    try:
+        return _derivatives_of(source, most_unpacked_bytes)
+    except Exception as error:
+        return [{"refers_to": source.field("WARC-Record-ID"), "problem": f"failed with {error!a}"}]
+
+
+def _derivatives_of(source: Message, most_unpacked_bytes: int | None) -> list[dict]:
     length = source.content_length()
     if not source.first_line.startswith("WARC/") or length is None:
         return [{"problem": "unreadable record"}]
@@ -119,11 +131,8 @@ def derive_from(record: bytes) -> list[dict]:
         digests[name] = stated or digest(content)
         if stated and _contradicts(stated, content):
             problems.append(f"wrong {name.lower()} digest")
-    try:
-        text, is_html = content_of(http)
-    except ValueError as error:
-        text, is_html = None, False
-        problems.append(str(error))
+    text, is_html, problem = content_of(http, most_unpacked_bytes)
+    problems += [problem] * bool(problem)
 
     status = dict(zip(("Version", "Status", "Reason"), http.first_line.split(" ", 2)))
     response = {"Response-Message": status, "Headers": http.as_json(), "Entity-Length": len(http.body)}

@@ -4,13 +4,16 @@ import base64
 import gzip
 import hashlib
 import json
+import zlib
 from email.parser import BytesHeaderParser
 
 import pytest
 
+from jobmart.llm import warc
 from jobmart.llm.warc import derivatives, derive_from, read_archives, write_archives
 from jobmart.operators.frames import small_frame
-from tests.llm.corpus import with_clashing_columns
+from tests.brute_force.pages import Tree
+from tests.llm.corpus import Writer, sample_rows, with_clashing_columns
 from tests.support import assert_rows
 
 PAGE = (
@@ -66,15 +69,61 @@ def test_a_response_gives_linked_metadata_and_text():
         ("Content-Type: text/plain; charset=nonsense", b"<a>\xff", "<a>�"),
         ("Content-Type: text/plain\r\nTransfer-Encoding: chunked", b"2\r\nab\r\n1;x\r\nc\r\n0\r\n\r\n", "abc"),
         ("Content-Type: text/html\r\nContent-Encoding: gzip", gzip.compress(b"<p>packed", mtime=0), "packed"),
+        ("Content-Type: text/html; charset=iso-8859-1", b"\x92\x80", "’€"),
+        ("Content-Type: text/html", b"<!--<meta charset=koi8-r>-->" * 50 + b"<meta charset=latin1>\xe9t\xe9", "été"),
+        ("Content-Type: text/plain; charset=latin1", "été".encode("utf-16"), "été"),
+        ("Content-Type: text/html", b"a&#" + b"9" * 5000 + b";", "a�"),
+        ("Content-Encoding: gzip", gzip.compress(b"<p>one ", mtime=0) + gzip.compress(b"two", mtime=0), "one two"),
+        ("Content-Encoding: deflate", zlib.compress(b"<p>wrapped"), "wrapped"),
+        ("Content-Encoding: deflate", zlib.compress(b"<p>raw", wbits=-15), "raw"),
         ("Server: x", b" <p>sniffed", "sniffed"),
         ("Content-Type: text/html", b"", ""),
         ("Content-Type: image/png", b"\x89PNG", None),
     ],
+    ids=lambda value: ascii(value)[:30],
 )
 def test_bodies_are_decoded_as_their_headers_say(headers, body, text):
     assert [opened(row)[1] for row in derive_from(response(body, headers))[1:]] == [text] * (text is not None)
 
 
+def test_a_body_that_is_cut_off_keeps_its_start_and_is_flagged():
+    text = Writer().prose(9000)
+    packed, headers = gzip.compress(text.encode()), "Content-Type: text/plain\r\n"
+    for body in (packed[: len(packed) // 2], packed[:-8] + bytes(8), packed + packed[:5]):
+        _, conversion = derive_from(response(body, f"{headers}Content-Encoding: gzip"))
+        assert conversion["problem"] == "damaged compressed content"
+        assert text.startswith(kept := opened(conversion)[1]) and len(kept) > len(text) // 3
+    _, conversion = derive_from(response(b"2\r\nab\r\n9\r\nc", f"{headers}Transfer-Encoding: chunked"))
+    assert (opened(conversion)[1], conversion["problem"]) == ("abc", "incomplete chunked content")
+
+
+def test_a_large_body_is_converted_whole_unless_a_limit_is_set():
+    record = response(gzip.compress(b"a" * (1 << 20)) * 130, "Content-Type: text/plain\r\nContent-Encoding: gzip")
+    assert [(row["problem"], row["content_length"]) for row in derive_from(record)][1:] == [(None, 130 << 20)]
+    assert [row["problem"] for row in derive_from(record, 1 << 21)] == ["oversized compressed content"]
+
+
+def test_a_failure_is_reported_for_its_record(monkeypatch):
+    monkeypatch.setattr(warc, "describe_html", lambda html: bytes(1 << 62))
+    assert derive_from(response()) == [{"refers_to": "<urn:test:a>", "problem": "failed with MemoryError()"}]
+
+
+def test_texts_and_links_of_the_sample_equal_those_of_a_full_tree():
+    for page in sample_rows("pages"):
+        root = Tree(page["html"]).root
+        for hidden in (node for tag in ("noscript", "svg", "template") for node in root.find_all(tag)):
+            hidden.children.clear()
+        (_, description), (_, text) = map(opened, derive_from(response(page["html"].encode())))
+        found = json.loads(description)["Envelope"]["Payload-Metadata"]["HTTP-Response-Metadata"]["HTML-Metadata"]
+        assert "".join(text.split()) == "".join("".join(root.pieces()).split())
+        links = [node.attributes["href"] for node in root.find_all("a") if node.attributes.get("href")]
+        assert [link["url"] for link in found["Links"] if link["path"] == "A@/href"] == links
+
+
+def test_an_empty_table_gives_no_rows(spark):
+    assert derivatives(small_frame(spark, [], "record binary")).collect() == []
+
+
 def test_damage_is_reported_and_other_records_are_passed_over(spark):
     records = [None, b"", b"junk", response(kind="request"), response()[:-30], response().replace(b"One", b"Won")]
     records += [response(b"x", "Content-Encoding: gzip"), response(b"<a href=x>word " * 50_000), response(), response()]
