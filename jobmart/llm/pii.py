@@ -2,7 +2,7 @@
 
 A chain of transducers undoes look-alike characters, spelled-out digits and disguises of "@" and ".". Each records
 what it replaced, so that an identifier found in the normalised text is reported at its characters in the source.
-All patterns run in time linear in the text.
+All patterns run in time linear in the text, which is read whole at any length. An empty table gives no rows.
 """
 
 import html
@@ -43,6 +43,17 @@ _DIGIT_NAMES = (
     "null eins zwei drei vier fünf sechs sieben acht neun",
     "cero uno dos tres cuatro cinco seis siete ocho nueve",
 )
+# The names of 10 to 19 and of the further tens, in English and French.
+_TEENS_AND_TENS = (
+    (
+        "ten eleven twelve thirteen fourteen fifteen sixteen seventeen eighteen nineteen",
+        "twenty thirty forty fifty sixty seventy eighty ninety",
+    ),
+    (
+        "dix onze douze treize quatorze quinze seize dix-sept dix-huit dix-neuf",
+        "vingt trente quarante cinquante soixante septante quatre-vingt nonante",
+    ),
+)
 # Common top-level domains that are not also English words. They tell an address even where the rest could be prose.
 _COMMON_TOP = r"(?:com|org|net|edu|gov|info|biz|io|co|eu|uk|fr|de|es|ch|nl|ca|au|ru|jp|cn|br)\b"
 # Grouped by first letter, so that a search tries only a few of them.
@@ -57,6 +68,9 @@ _SPOKEN_DIGIT = rf"(?:double |triple )?(?:{_DIGIT_NAME})\b"
 _SPELLED = (
     rf"\b(?:(?:(double )|(triple ))?({_DIGIT_NAME})\b(?:(?:-|,? )(?={_SPOKEN_DIGIT}))?|plus (?=[0-9]|{_SPOKEN_DIGIT}))"
 )
+_NUMBER_WORD = "|".join([_DIGIT_NAME, "vingts", *(word for row in _TEENS_AND_TENS for word in " ".join(row).split())])
+_LETTERS_AS_DIGITS = r"(?<![A-Za-z])(?:(?<=[0-9])[lIOo]{1,3}+(?![A-Za-z])|[lIOo]{1,3}+(?=[0-9]))"
+_SPACED_OUT = r"(?<![\w.@-])[A-Za-z0-9](?: [A-Za-z0-9._@-](?![\w@])){4,}+"
 _MARK = r"(?:at|dot|[\[({<] ?(?:at|dot|[@.]) ?[\])}>])"
 _WIDELY_SPACED_MARK = rf"(?<![ \t])(?! {_MARK} [^ \t])[ \t]++({_MARK})[ \t]++"
 _BRACKETED = r"[\[({{<] ?(?:{}) ?[\])}}>] ?"
@@ -67,25 +81,28 @@ _DISGUISED_DOT = (
     "|_dot_|-dot-"
 )
 _NO_PROSE = rf"(?!(?:the|a|this|that) |(?:each|every|any|another|which) dot {_WORDLIKE_COUNTRY} )"
-_LABEL = rf"(?:[a-z0-9-]{{1,63}}(?:\.|{_DISGUISED_DOT}))"
-_SPOKEN_DOMAIN = rf"{_NO_PROSE}{_LABEL}{{1,8}}{_ANY_TOP}"
+# A label is read in one way only, and never across another disguised "@". So a domain may have any number of them.
+_NAME = r"(?!(?:at|arobase|arroba) )(?:(?!-dot-|-at-[a-z0-9]{1,63}-dot-)[a-z0-9-]){1,63}+"
+_LABEL = rf"(?:{_NAME}(?:\.|{_DISGUISED_DOT}))"
+_SPOKEN_DOMAIN = rf"{_NO_PROSE}{_LABEL}+{_ANY_TOP}"
 # After a disguised "@", "point" and its like are a dot before any top-level domain, unless that begins a sentence or
 # all of it reads as English ("at some point it").
 _LAST_DOT = (
-    rf"((?: (at|@) | (?:arobase|arroba) |{_BRACKETED_AT}|_at_|%40){_NO_PROSE}{_LABEL}{{0,7}}"
+    rf"((?: (at|@) | (?:arobase|arroba) |{_BRACKETED_AT}|_at_|%40){_NO_PROSE}{_LABEL}*"
     rf"(?![0-9]+ )[a-z0-9-]{{1,63}}) (?:punkt |punto |(?:point |\. (?-i:(?![A-Z][a-z])))"
     rf"(?(2)(?=[a-z]{{2}}\b)(?!{_WORDLIKE_COUNTRY})))(?!{_COMMON_TOP})(?={_ANY_TOP})"
 )
 _DISGUISED_AT = (
     rf" (?:{_BRACKETED_AT}|(?:arobase|arroba) |(at|@) (?=({_SPOKEN_DOMAIN})))|{_BRACKETED_AT}|_at_(?={_SPOKEN_DOMAIN})"
-    rf"|(?:%40|-at-(?=[a-z0-9]{{1,63}}-dot-))(?={_SPOKEN_DOMAIN})"
+    rf"|(?:%40|-at-(?=[a-z0-9]{{1,63}}-dot-)|@ | @)(?={_SPOKEN_DOMAIN})"
 )
 # Without one of these signs no transducer can reveal anything, and Arrow finds them a hundred times faster.
 _SIGNS_OF_DISGUISE = (
-    r"[^\x00-\x7f\xc0-\xff]|(?i:&(?:#|commat|period)|[\[({<] ?(?:[@.]|a[tr]|dot|p[ou])|%40|_(?:at|dot)_|-dot-"
+    r"[^\x00-\x7f\xc0-\xff‘’‚“”„«»…•€£°§©®¡¿]|@ | @|[0-9][lIOo]|[lIOo][0-9]"
+    r"|(?i:&(?:#|commat|period)|[\[({<] ?(?:[@.]|a[tr]|dot|p[ou])|%40|_(?:at|dot)_|-dot-"
     rf"|(?:\t|  )(?:at|dot)[ \t]| (?:at|dot)(?:\t| [ \t])|(?:double|triple) (?:{_DIGIT_NAME})"
     r"| (?:[@.]|dot|point|punkt|punto|arobase|arroba) | at [\w-]+\.\w|plus [0-9]"
-    rf"|\b(?:{_DIGIT_NAME})\W*(?:[0-9]|(?:{_DIGIT_NAME})\b)|[0-9]\W*(?:{_DIGIT_NAME})\b)"
+    rf"|\b(?:{_NUMBER_WORD})\W*(?:[0-9]|et |(?:{_NUMBER_WORD})\b)|[0-9]\W*(?:{_NUMBER_WORD})\b)"
 )
 _CHARACTER_REFERENCE = re.compile(r"&(?:#[0-9]{2,7}|#x[0-9a-fA-F]{2,6}|commat|period);")
 _ENDS_LIKE_A_MAILBOX = re.compile(r"[A-Za-z][._0-9][A-Za-z0-9._]*(?<!\.)$")
@@ -124,7 +141,7 @@ class Transducer(NamedTuple):
         def replace(match: re.Match) -> str:
             nonlocal shift
             new, (start, end) = self.replacement(match), match.span()
-            if not len(new) == end - start == 1:
+            if new != match[0] and not len(new) == end - start == 1:
                 edits.append((start + shift, start + shift + len(new), start, end))
                 shift += len(new) - (end - start)
             return new
@@ -146,6 +163,27 @@ def _ascii_forms() -> dict[str, str]:
     return forms | dict(_LOOK_ALIKES.split())
 
 
+def _two_digit_names() -> dict[str, int]:
+    """The numbers from 10 to 99 by their hyphenated names. French counts on from sixty and eighty up to nineteen."""
+    numbers = {"quatre-vingts": 80}
+    for units, (teens, tens) in zip(_DIGIT_NAMES, _TEENS_AND_TENS):
+        small = units.split() + teens.split()
+        numbers |= dict(zip(small[10:], range(10, 20)))
+        for ten, value in zip(tens.split(), range(20, 100, 10)):
+            numbers[ten] = value
+            for rest in range(1, 20 if ten in ("soixante", "quatre-vingt") else 10):
+                joints = ("-", "-et-") if small[rest] in ("un", "onze") else ("-",)
+                numbers |= {ten + joint + small[rest]: value + rest for joint in joints}
+    return numbers
+
+
+def _spelled_tens() -> Transducer:
+    numbers = _two_digit_names()
+    names = "|".join(name.replace("-", "[- ]") for name in sorted(numbers, key=len, reverse=True))
+    pattern = re.compile(rf"\b(?=(?:{_NUMBER_WORD})\b)(?:{names})\b", re.IGNORECASE)
+    return Transducer(pattern, lambda match: str(numbers.get(match[0].lower().replace(" ", "-"), match[0])))
+
+
 def _spelled_digits(match: re.Match) -> str:
     """What "five", "double five", "triple five" or "plus" stands for."""
     double, triple, name = match.groups()
@@ -175,6 +213,9 @@ class Detector:
         self.transducers = [
             Transducer(_CHARACTER_REFERENCE, lambda m: html.unescape(m[0])),
             Transducer(re.compile(f"[{foreign}]"), lambda m: forms.get(m[0], m[0])),
+            Transducer(re.compile(_SPACED_OUT), lambda m: m[0].replace(" ", "") if "@" in m[0][:-1] else m[0]),
+            Transducer(re.compile(_LETTERS_AS_DIGITS), lambda m: m[0].translate(str.maketrans("lIOo", "1100"))),
+            _spelled_tens(),
             Transducer(re.compile(_SPELLED, flags), _spelled_digits),
             Transducer(re.compile(_WIDELY_SPACED_MARK, flags), lambda m: f" {m[1]} "),
             Transducer(re.compile(_LAST_DOT, flags), lambda m: f"{m[1]} dot "),

@@ -24,7 +24,7 @@ PATTERNS = {
 FRAGMENTS = (
     *"a @ . - + ( ) _ 0 1 25 256 0001 b.cd @x.org 1.2. 3.4 +1 5550100 4111111111111111 é 😀 о ＠ ​".split(),
     *(" ", "\n", " at ", " dot ", "[at]", "(.)", "one ", "Two", " un ", "plus ", "x.com", "&#64;", "%40", " point "),
-    *("\t", "-at-", "-dot-", " oh ", " double "),
+    *("\t", "-at-", "-dot-", " oh ", " double ", "’", "l", "O", " dix ", "vingt"),
 )
 
 
@@ -65,6 +65,12 @@ def test_plain_spans_are_those_of_the_patterns_and_the_screen_hides_nothing(text
         ("email", "jane.doe at example.com"),
         ("email", "jane AT example.com"),
         ("email", "jane @ example . com"),
+        ("email", "jane@ example.com"),
+        ("email", "jane @example.com"),
+        ("email", "j a n e @ e x a m p l e . c o m"),
+        ("email", "jane at " + "part dot " * 12 + "com"),
+        ("email", "jane-at-" + "part-dot-" * 200 + "com"),
+        ("email", "jane at stay-at-home dot org"),
         ("email", "jane_at_example_dot_com"),
         ("email", "jane-at-example-dot-com"),
         ("email", "jane  [at]  example   [dot] org"),
@@ -86,6 +92,9 @@ def test_plain_spans_are_those_of_the_patterns_and_the_screen_hides_nothing(text
         ("phone", "+44 two oh seven nine four six oh nine five eight"),
         ("phone", "+1 two oh two, triple five, oh one double oh"),
         ("phone", "+1 202 triple five 0100"),
+        ("phone", "+1 4l5 555 O132"),
+        ("phone", "plus trente-trois six douze quatre-vingt-dix-sept soixante et onze vingt et un"),
+        ("phone", "+44 twenty seventy-nine forty six oh nine fifty-eight"),
         ("phone", "+33 six zéro un deux trois quatre cinq six sept"),
         ("phone", "+١ ٢٠٢ ٥٥٥ ٠١٠٠"),
     ],
@@ -122,6 +131,7 @@ def test_a_disguised_address_may_end_in_any_top_level_domain(start, top):
         "It fails in step_2 at setup.py again.",
         "One, two, three, go!",
         "Привет",
+        "Thanks @jane, meet me @ noon: 10l of oil, ten or twenty-one items, a b c d e f.",
         "Oh, a double six! See stay-at-home.org for a polka-dot-dress.",
         "4111\t1111\t1111\t1111",
     ],
@@ -140,6 +150,16 @@ def test_long_runs_are_read_in_linear_time(unit):
     assert {span.kind for span in DETECTOR.spans(unit * 100_000)} <= {"ip"}
 
 
+@pytest.mark.parametrize("unit", ["x1 dot ", "x1-dot-", "x1-at-x2-dot-", "arroba dot x1 [.] ", "a ", "@ x1.", "dix "])
+def test_long_chains_of_labels_are_read_in_linear_time(unit):
+    assert {span.kind for span in DETECTOR.spans("jane at " + unit * 20_000)} <= {"email"}
+
+
+def test_typographic_punctuation_is_no_sign_of_disguise(monkeypatch):
+    monkeypatch.setattr(DETECTOR, "transducers", None)
+    assert spans("“It’s «fine»…”, at 5 €") == []
+
+
 def test_spans_of_sample_and_odd_documents(spark, tmp_path):
     texts = [None, "", "+41111111111114 a@b.c", "word " * 100_000 + "a@b.c"]
     texts += [row["text"] for row in sample_rows("documents")]
