@@ -34,8 +34,9 @@ def remove_benchmark_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace identifiers by marks and count ``n_chars`` anew. Every row stays, and a null text stays null."""
-    return docs.withColumn("text", redacted("text")).withColumn("n_chars", F.length("text").cast("bigint"))
+    """Replace identifiers by marks and count any ``n_chars`` anew. Every row stays, and a null text stays null."""
+    masked = docs.withColumn("text", redacted("text"))
+    return masked.withColumn("n_chars", F.length("text").cast("bigint")) if "n_chars" in docs.columns else masked
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
