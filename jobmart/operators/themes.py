@@ -14,6 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from jobmart.operators.frames import fingerprint, union_all
 from jobmart.operators.numbering import top_per_group
 from jobmart.sources.workspace import stage
 
@@ -25,7 +26,6 @@ NEARBY_WORDS = 4
 LEAST_LIFT, LEAST_DEVIATIONS = 1.5, 4
 # A lone subject opens at least so many sentences, and this share of those that have it.
 LEAST_OPENINGS, LEAST_OPENING_SHARE = 3, 0.2
-PROPAGATION_PASSES = 4
 
 _OPENING_SUBJECT = rf"(?U)^\W*+(?:il y a )?(?:(?:{'|'.join(ARTICLES)}) |l['’])([\p{{L}}\p{{M}}]++)"
 # The accented letters of French with their plain forms, followed by the same accents as characters of their own.
@@ -118,16 +118,23 @@ def _confirmed(links: DataFrame) -> DataFrame:
 
 
 def _propagated_labels(links: DataFrame) -> DataFrame:
-    """Each linked ``stem`` takes, pass after pass, the ``label`` that weighs most among itself and its neighbours."""
+    """Each linked ``stem`` takes, pass after pass, the ``label`` that weighs most among itself and its neighbours.
+
+    Passes go on until the labels are as they have been before. Usually they have settled then; stems that would go on
+    trading labels for ever take the smallest of those that they trade.
+    """
     # Whole weights add up alike in any order.
     links = _confirmed(stage(links.selectExpr("stem", "other", "ceil(1e6 * n / sqrt(reach * other_reach)) AS weight")))
     links = stage(links.union(links.groupBy("stem").agg(F.col("stem"), F.max("weight"))))
     labels = links.where("stem = other").selectExpr("stem", "stem AS label")
-    for _ in range(PROPAGATION_PASSES):
+    passes = {}
+    while (state := fingerprint(labels)) not in passes:
+        passes[state] = labels
         votes = links.join(labels.toDF("other", "label"), "other")
         votes = votes.groupBy("stem", "label").agg(F.sum("weight").alias("n"))
         labels = stage(votes.groupBy("stem").agg(F.expr("min_by(label, struct(-n, label)) AS label")))
-    return labels
+    cycle = list(passes.values())[list(passes).index(state) :]
+    return union_all(cycle).groupBy("stem").agg(F.min("label").alias("label"))
 
 
 def theme_weights(counts: DataFrame, by: str) -> DataFrame:

@@ -3,6 +3,8 @@ import unicodedata
 from collections import Counter
 from random import Random
 
+from jobmart.operators import themes
+from jobmart.operators.frames import small_frame
 from jobmart.operators.words import NO_VALUE_TEXTS
 from jobmart.plans.word_reports import free_review_themes, review_themes
 from tests.support import Lake, assert_rows, result_of, utc
@@ -23,7 +25,7 @@ def stem(word):
 
 @result_of(review_themes)
 def test_weights_count_the_reviews_that_raise_each_theme(result, lake):
-    themes = {stem(word): row.theme for row in result for word in row.mots.split()}
+    theme_of = {stem(word): row.theme for row in result for word in row.mots.split()}
     sectors = dict(lake.expected("sector_default_member"))
     sector_of = {row[0]: sectors.get(row[1]) for row in lake.expected("company_dimension_clean")}
     texts, mentions = Counter(), Counter()
@@ -32,7 +34,7 @@ def test_weights_count_the_reviews_that_raise_each_theme(result, lake):
             if text and text not in NO_VALUE_TEXTS:
                 texts[column, sector_of.get(company)] += 1
                 words = re.findall(r"(?:[^\W\d_]|[\N{COMBINING GRAVE ACCENT}-\N{COMBINING TILDE}])+", text.lower())
-                raised = {themes[word] for word in map(stem, words) if word in themes}
+                raised = {theme_of[word] for word in map(stem, words) if word in theme_of}
                 mentions.update((column, theme, sector_of.get(company)) for theme in raised)
 
     def weighed(column, theme, sector):
@@ -85,3 +87,12 @@ def test_the_theme_of_a_small_sector_is_reported_beside_many_commoner_ones(spark
     wanted = [(subject, "0", 5, 1 / 60) for subject in common] + [("cantine", "1", 3, 1.0)]
     for report in (review_themes, free_review_themes):
         assert_rows(report(spark, lake.folder).select("theme", "secteur", "nb_avis", "poids"), wanted)
+
+
+def test_labels_spread_until_they_settle(spark, monkeypatch):
+    """In this chain each word is tied more closely to the one before it, so a label moves one word in each pass."""
+    monkeypatch.setattr(themes, "_confirmed", lambda links: links)
+    chain = [(one, other, 100 - 10 * at, 1.0, 1.0) for at, (one, other) in enumerate(zip("abcdef", "bcdefg"))]
+    links = chain + [(other, one, *rest) for one, other, *rest in chain]
+    links = small_frame(spark, links, "stem string, other string, n bigint, reach double, other_reach double")
+    assert_rows(themes._propagated_labels(links), [(word, "a") for word in "abcdefg"])
