@@ -1,8 +1,8 @@
 """The JSON value that carries all reviews of a page through the descriptive metadata.
 
 It is read in the JVM. On its own, ``from_json`` would invent reviews out of damaged values: it ignores trailing text,
-keeps the readable start, and does not tell a string from a number or an object. So every string first gets a mark as
-its first character, and the value is parsed together with an unmarked end that only whole, valid JSON leads up to.
+keeps the readable start, and does not tell a string from a number or an object. So every string is first marked with
+a leading "_", and the value is parsed together with an unmarked end that only whole, valid JSON leads up to.
 """
 
 import json
@@ -11,8 +11,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from jobmart.functions.literals import once
-from jobmart.functions.text import NULL_WORD, Text
+from jobmart.functions.text import NULL_WORD
 
 # Each field of a review with the keys it is found under. The first is the one written; the rest are older spellings.
 REVIEW_KEYS = {
@@ -23,13 +22,12 @@ REVIEW_KEYS = {
     "inconvenient": ("inconvenients", "inconvenient", "inconvienet"),
 }
 
-_MARK = "_"
 _STRING = r'"((?:[^"\\]++|\\.)*+"?)'
 _HIGH, _LOW = (rf"\\u(?i:d[{digits}]\p{{XDigit}}{{2}})" for digits in ("89ab", "cdef"))
 # All up to the next escape of half a surrogate pair, which UTF-8 cannot store, and that escape.
 _UP_TO_LONE_SURROGATE = rf"\G((?:[^\\]++|{_HIGH}{_LOW}|(?!{_HIGH}|{_LOW})\\.)*+)(?:{_HIGH}|{_LOW})"
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "maxNumLen": str(2**31 - 1)}
-_REVIEW_SCHEMA = ", ".join(f"{_MARK}{key} string" for keys in REVIEW_KEYS.values() for key in keys)
+_STRICT = f"""map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'maxNumLen', '{2**31 - 1}',
+    'columnNameOfCorruptRecord', 'broken')"""
 
 
 def pack_reviews(reviews: Iterable[Mapping[str, str | None]]) -> str:
@@ -45,55 +43,49 @@ def pack_reviews(reviews: Iterable[Mapping[str, str | None]]) -> str:
     return json.dumps(members, ensure_ascii=False)
 
 
-def unpack_reviews(packed: Text) -> Column:
+def unpack_reviews(column: str) -> Column:
     """The members of a JSON object that are objects, as an array of structs in written order.
 
     A repeated key counts once, at its first place and with its last value. Each field takes the first of its keys that
-    holds a non-empty string. Anything but a valid object, nested at most 1,000 deep, holds no review.
+    holds a non-empty string. Anything but a valid object, nested at most about 1,000 deep, holds no review.
     """
+    schema = ", ".join(f"_{key} string" for keys in REVIEW_KEYS.values() for key in keys)
+    fields = ", ".join(f"{_first_text(keys)} AS {name}" for name, keys in REVIEW_KEYS.items())
+    objects = f"filter({_each_key_once(_members(column))}, member -> startswith(member.value, '{{'))"
+    parsed = f"transform({objects}, o -> struct(o.key AS key, from_json(o.value, '{schema}', {_STRICT}) AS value))"
+    reviews = f"transform({parsed}, review -> struct(substr(review.key, 2) AS avis_key, {fields}))"
+    return F.expr(f"coalesce({reviews}, array())")
 
-    def parsed(member: Column) -> Column:
-        return F.struct(member.key.alias("key"), F.from_json(member.value, _REVIEW_SCHEMA, _STRICT).alias("value"))
 
-    def review(member: Column) -> Column:
-        fields = (_first_text(member.value, keys).alias(name) for name, keys in REVIEW_KEYS.items())
-        return F.struct(_unmarked(member.key).alias("avis_key"), *fields)
-
-    objects = F.filter(once(_each_key_once, _members(packed)), lambda member: member.value.startswith("{"))
-    return F.coalesce(F.transform(F.transform(objects, parsed), review), F.array())
-
-
-def _members(packed: Text) -> Column:
+def _members(column: str) -> str:
     """The marked ``key`` and the ``value`` of each member as written; null unless the whole text is one object."""
-    mended = F.regexp_replace(packed, _UP_TO_LONE_SURROGATE, "$1\N{REPLACEMENT CHARACTER}")
-    marked = F.regexp_replace(mended, _STRING, f'"{_MARK}$1')
-    followed = F.concat(F.lit('{"items": ['), marked, F.lit(', {"end": ""}]}'))
-    options = _STRICT | {"columnNameOfCorruptRecord": "broken"}
-
-    def if_whole(parsed: Column) -> Column:
-        value, end = F.get(parsed["items"], 0), F.get(parsed["items"], 1)
-        return F.when(F.isnull(parsed.broken) & F.map_contains_key(end, "end"), F.map_entries(value))
-
-    return once(if_whole, F.from_json(followed, "items array<map<string, string>>, broken string", options))
+    mended = f"regexp_replace(`{column}`, r'{_UP_TO_LONE_SURROGATE}', '$1\N{REPLACEMENT CHARACTER}')"
+    mended = rf"if(contains(`{column}`, r'\u'), {mended}, `{column}`)"
+    followed = f"""'{{"items": [' || regexp_replace({mended}, r'{_STRING}', '"_$1') || ', {{"end": ""}}]}}'"""
+    parsed = f"from_json({followed}, 'items array<map<string, string>>, broken string', {_STRICT})"
+    is_whole = "parsed.broken IS NULL AND map_contains_key(get(parsed.items, 1), 'end')"
+    return _let("parsed", parsed, f"if({is_whole}, map_entries(parsed.items[0]), NULL)")
 
 
-def _each_key_once(members: Column) -> Column:
-    def settled(by_key: Column) -> Column:
-        firsts = F.filter(by_key, lambda member, at: ~member.key.eqNullSafe(F.get(by_key, at - 1).key))
-        lasts = F.filter(by_key, lambda member, at: ~member.key.eqNullSafe(F.get(by_key, at + 1).key))
-        placed = F.zip_with(firsts, lasts, lambda first, last: F.array(first.place, last.place))
-        return F.transform(F.sort_array(placed), lambda places: F.get(members, places[1]))
+def _each_key_once(members: str) -> str:
+    def edges(neighbour: int) -> str:
+        return f"filter(by_key, (entry, i) -> entry.key IS DISTINCT FROM get(by_key, i + {neighbour}).key).place"
 
-    numbered = F.transform(members, lambda member, at: F.struct(member.key.alias("key"), at.alias("place")))
-    has_repeats = F.size(F.array_distinct(members.key)) < F.size(members)
-    return F.when(has_repeats, once(settled, F.sort_array(numbered))).otherwise(members)
+    by_key = "sort_array(transform(members, (member, i) -> struct(member.key AS key, i AS place)))"
+    places = f"sort_array(zip_with({edges(-1)}, {edges(1)}, (earliest, latest) -> array(earliest, latest)))"
+    settled = _let("by_key", by_key, f"transform({places}, places -> members[places[1]])")
+    return _let("members", members, f"if(size(array_distinct(members.key)) < size(members), {settled}, members)")
 
 
-def _first_text(review: Column, keys: Iterable[str]) -> Column:
-    values = (review[_MARK + key] for key in keys)
-    text = F.coalesce(*(F.when(value.startswith(_MARK) & (value != _MARK), value) for value in values))
-    return _unmarked(F.when(text != _MARK + NULL_WORD, text))
+def _first_text(keys: Iterable[str]) -> str:
+    values = (f"review.value._{key}" for key in keys)
+    cases = (
+        f"WHEN {value} = '_{NULL_WORD}' THEN NULL WHEN startswith({value}, '_') AND {value} != '_' THEN {value}"
+        for value in values
+    )
+    return f"substr(CASE {' '.join(cases)} END, 2)"
 
 
-def _unmarked(text: Column) -> Column:
-    return F.substr(text, F.lit(len(_MARK) + 1))
+def _let(name: str, value: str, body: str) -> str:
+    """The body, with the value computed only once however often it uses that name."""
+    return f"transform(array({value}), {name} -> {body})[0]"

@@ -14,6 +14,8 @@ from jobmart.functions.date_readings import MONTH_FIRST, ranked_readings
 from jobmart.functions.date_tokens import UNITS, date_tokens
 from jobmart.functions.literals import constant, look_up, once
 from jobmart.operators.cleaning import read_review_dates
+from jobmart.operators.frames import on_all_cores
+from jobmart.sources.workspace import stage
 
 _SECONDS = {"second": 1, "minute": 60, "hour": 3600, "day": 86_400, "week": 604_800}
 _MONTHS = {"month": 1, "year": 12}
@@ -22,7 +24,8 @@ _MONTHS = {"month": 1, "year": 12}
 def guess_review_dates(reviews: DataFrame) -> DataFrame:
     """Add ``jour``, the ``method`` that found it and its ``precision``: day, week, month or year.
 
-    The method is an accepted form, one of the free-text shapes, 'missing' or 'unreadable'.
+    The method is an accepted form, one of the free-text shapes, 'missing' or 'unreadable'. Wordings repeat far more
+    than reviews do, so each distinct one is read once. Only what depends on the load time is worked out per row.
     """
     best, loaded = F.col("_best"), dates.utc_day("date_ingestion")
     parts = [F.get(best.parts, number) for number in range(6)]
@@ -38,17 +41,21 @@ def guess_review_dates(reviews: DataFrame) -> DataFrame:
     guess = F.when(best.precision == "", _counted_back(parts[0], unit, parts[2])).when(best.isNotNull(), spelled)
     precision = F.when(best.precision != "", best.precision).when(unit.isin("week", *_MONTHS), unit).otherwise("day")
     return (
-        read_review_dates(reviews)
-        .withColumn("_tokens", date_tokens(F.when(F.isnull("jour"), F.col("date_texte"))))
-        # The generator keeps Spark from copying all readings, many times over, into any filter on the result.
-        .withColumn("_best", F.explode_outer(F.slice(ranked_readings(F.col("_tokens")), 1, 1)))
+        reviews.join(_best_readings(reviews.select("date_publication").distinct()), "date_publication", "left")
         .withColumn("jour", F.coalesce("jour", guess))
-        .withColumn("method", F.coalesce(F.when(F.isnotnull("jour"), best.method), "form"))
+        .withColumn("method", F.coalesce(F.when(F.isnotnull("jour"), best.method), "form", F.lit("missing")))
         .withColumn("precision", F.when(F.isnotnull("jour"), precision))
-        .drop("form", "_tokens", "_best")
+        .drop("form", "_best")
     )
 
 
+def _best_readings(wordings: DataFrame) -> DataFrame:
+    """``read_review_dates`` and, where that finds no day, the ``_best`` reading."""
+    read = read_review_dates(on_all_cores(wordings))
+    read = read.withColumn("_tokens", date_tokens(F.when(F.isnull("jour"), F.col("date_texte"))))
+    return stage(read.withColumn("_best", F.get(ranked_readings(F.col("_tokens")), 0)).drop("_tokens"))
+
+
 def _three(values: Column) -> list[Column]:
     return [values[place] for place in range(3)]
 

@@ -45,6 +45,13 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
 
 
+def on_all_cores(rows: DataFrame, *keys: str) -> DataFrame:
+    """For rows that are few in bytes but costly to work on, so that Spark must not merge their partitions by size."""
+    spark = rows.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return rows.repartition(tasks, *keys)
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list:
     """Submit independent Spark actions side by side, so that small ones do not wait for large ones."""
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:

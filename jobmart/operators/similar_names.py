@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from jobmart.functions.literals import constant
 from jobmart.functions.similarity import minhash_bands, similarity_both_ways
-from jobmart.operators.frames import union_all
+from jobmart.operators.frames import on_all_cores, union_all
 from jobmart.operators.joins import TILE_ROWS, tiled_join
 from jobmart.operators.segment_borders import SLACK, Cut, measured_cuts
 from jobmart.sources.workspace import checkpoint
@@ -177,20 +177,13 @@ def _segment_signature(side: str) -> Column:
     return F.expr(f"xxhash64({side}, long_size, part, with_head, {half}, {between(start, end)}) AS signature")
 
 
-def _on_all_cores(rows: DataFrame, *keys: str) -> DataFrame:
-    """Names are few in bytes but costly to work on, so Spark must not merge their partitions by size."""
-    spark = rows.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return rows.repartition(tasks, *keys)
-
-
 def _with_letter_masks(names: DataFrame) -> DataFrame:
     """Add each name's ``size`` and a 128-bit mask in two halves.
 
     Characters fall into 32 classes, of which a to z each have their own. A class has a bit for its first use in the
     name, one for its second, and so on up to the fourth.
     """
-    letters = _on_all_cores(names, "name").selectExpr("*", "explode(split(name, '')) AS letter")
+    letters = on_all_cores(names, "name").selectExpr("*", "explode(split(name, '')) AS letter")
     uses = letters.groupBy(*names.columns, F.expr("ascii(letter) % 32 AS class")).count()
     bits = "shiftleft(shiftleft(1L, int(least(count, 4))) - 1, class % 16 * 4)"
     halves = (F.expr(f"bit_or(if(class div 16 = {half}, {bits}, 0)) AS mask{half}") for half in (0, 1))
@@ -215,6 +208,6 @@ def _can_match(matching: Column) -> Column:
 def _score(candidates: DataFrame, threshold: float) -> DataFrame:
     """Score each distinct pair. The generator keeps Spark from running the scorer again inside the filter."""
     scores = similarity_both_ways("name_a", "name_b", threshold)
-    pairs = _on_all_cores(candidates.toDF("name_a", "name_b"), "name_a", "name_b").distinct()
+    pairs = on_all_cores(candidates.toDF("name_a", "name_b"), "name_a", "name_b").distinct()
     scored = pairs.select("*", F.inline(F.array(scores)))
     return scored.where(F.greatest("score_ab", "score_ba") >= threshold)
