@@ -57,7 +57,7 @@ def grow_clusters(stored: StoredClusters, newcomers: DataFrame, threshold: float
     touched = stored.companies.join(nodes, "cluster_id", "left_semi").drop("cluster_size", "kept_id")
     named = newcomers.join(arrived.selectExpr("name AS nom_normalise", "first_id"), "nom_normalise", "left")
     members = union_all([touched, named.withColumn("cluster_id", F.nvl("first_id", "cluster_id")).drop("first_id")])
-    roots = stage(connected_components(edges).withColumnRenamed("node", "cluster_id"))
+    roots = connected_components(edges).withColumnRenamed("node", "cluster_id")
     members = members.join(roots, "cluster_id", "left").withColumn("cluster_id", F.nvl("root", "cluster_id"))
     members = stage(members.drop("root"))
     best = F.min(F.struct("nb_inconnu", "id_entreprise")).id_entreprise
@@ -71,7 +71,6 @@ def _either_name() -> Column:
 
 def _contracted_edges(names: DataFrame, arrived: DataFrame, known_again: DataFrame, links: DataFrame) -> DataFrame:
     """Pairs of nodes that share a name, or whose names are similar in an order that some two of their rows have."""
-    links = stage(links)
     linked = names.join(links.select(_either_name().alias("name")), "name", "left_semi")
     totals = ["min(first_id) AS first_id", "max(last_id) AS last_id", "min(cluster_id) AS node"]
     entries = stage(union_all([linked, arrived]).groupBy("name").agg(*map(F.expr, totals)))

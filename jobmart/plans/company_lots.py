@@ -57,7 +57,6 @@ def merge_company_lot(batch: DataFrame, store: str, lot: int, threshold: float =
     if stored.release:
         if stored.release.label != label:
             raise ValueError(f"the store {store} was built with another threshold than {threshold}")
-        batch = stage(batch)
         seen = stored.read("used_ids").join(batch, "id_entreprise", "left_semi")
         batch = stage(batch.join(seen, "id_entreprise", "left_anti"))
         if batch.isEmpty():
