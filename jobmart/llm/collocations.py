@@ -10,8 +10,9 @@ without a frequent phrase. Columns other than the text and the language are igno
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from jobmart.llm.bounded import broadcast_if_few
 from jobmart.llm.phrase_counts import BUCKET_SUFFIXES, count_phrases
-from jobmart.operators.numbering import top_per_group
+from jobmart.operators.numbering import number_rows, top_per_group
 from jobmart.sources.workspace import stage
 
 UNKNOWN_LANGUAGE = "und"
@@ -64,13 +65,16 @@ def score_phrases(counts: DataFrame, absorbed_percent: int = 80) -> DataFrame:
         .withColumn("score", F.expr("2000000 * a :: decimal(20) div (l :: decimal(20) + r)"))
     )
     weakest = cuts.groupBy("lang", "phrase", "a").agg(F.min(F.struct("score", "cut", "l", "r")).alias("weakest"))
-    totals = counts.where("size = 0").selectExpr("lang", "count AS n")
+    totals = broadcast_if_few(counts.where("size = 0").selectExpr("lang", "count AS n"))
     return weakest.join(totals, "lang").select("lang", "phrase", "a", "weakest.l", "weakest.r", "n", "weakest.score")
 
 
 def strongest(collocations: DataFrame, limit: int) -> DataFrame:
-    """Each language's first ``limit`` collocations with their ``rank``: by score, then count, then UTF-8 bytes."""
+    """Each language's first ``limit`` collocations with their ``rank``: by score, then count, then UTF-8 bytes.
+
+    The winners of all lots are numbered by a range sort, so not even they meet in one task for each language.
+    """
     order = [F.desc("score"), F.desc("a"), "phrase"]
     dealt = collocations.withColumn("lot", F.pmod(F.hash("phrase"), F.lit(_RANKING_LOTS)))
-    ranked = top_per_group(top_per_group(dealt, ["lang", "lot"], order, limit), ["lang"], order, limit)
-    return ranked.selectExpr("lang", "bigint(position) AS rank", "phrase", "a", "l", "r", "n", "score")
+    ranked = number_rows(top_per_group(dealt, ["lang", "lot"], order, limit), order, "rank", within="lang")
+    return ranked.where(F.col("rank") <= limit).select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
