@@ -5,6 +5,9 @@ that are too rare to occur by chance, going by the word counts of the whole corp
 words, so an item that leaked into a third of the corpus keeps its seeds. The passage around each seed that a
 document holds is then aligned with the item by the Smith-Waterman algorithm. A seed counts however many items hold
 it: equal items are indexed once, and items that share a passage share the work of aligning it.
+
+A text of any length is read whole, and takes some tens of times its size in its Python worker. An empty table of
+documents gives no rows, and an empty benchmark no copies. Other columns are ignored or passed on.
 """
 
 from collections.abc import Callable, Iterator
@@ -50,6 +53,9 @@ class Criteria(NamedTuple):
     equal words, and no less than that of ``least_words`` (or of the whole item).
     The default of 13 words is the overlap that counts as a leak in Brown et al., "Language Models are Few-Shot
     Learners" (2020), so an excerpt of a long item is a copy too.
+
+    An item of fewer than ``least_words`` words may be an everyday phrase, like "none of these". It can be copied only
+    if all its words together are expected at most ``max_item_chance`` times per word of the corpus.
     """
 
     seed_words: int = 3
@@ -58,6 +64,7 @@ class Criteria(NamedTuple):
     min_similarity: float = 0.5
     enough_words: int = 13
     least_words: int = 8
+    max_item_chance: float = 1e-16
 
     def needed_score(self, item_words: int) -> float:
         words = min(max(self.min_similarity * item_words, self.least_words), self.enough_words, item_words)
@@ -201,6 +208,8 @@ class SeedIndex:
         copy_words = np.ceil(self.needed / MATCH).astype(np.int64)[items]
         stretches = np.flatnonzero(words.remaining()[places] >= copy_words)
         chosen[_least_of_each(chance, stretches, copy_words[stretches] - criteria.seed_words + 1)] = True
+        improbable = words.sums(np.log(chances)[words.codes]) <= np.log(criteria.max_item_chance)
+        chosen &= (improbable | (words.counts >= criteria.least_words))[items]
         order = np.flatnonzero(chosen)[np.argsort(ngrams[chosen])]
         self.seeds, self.items, self.offsets = ngrams[order], items[order], (places - self.starts[items])[order]
         self.filter = np.zeros(1 << _FILTER_BITS, bool)

@@ -68,6 +68,12 @@ def test_report_on_reworded_hot_long_and_odd_documents(spark):
     assert {report[number] for number in range(5, 505)} == {(True, 2, 1.0, 42, 1, 9, 30)}
 
 
+def test_a_short_item_is_a_leak_only_if_it_is_improbable_by_chance(spark):
+    items = benchmark_of(spark, enumerate(["none of these", "Which river crosses old Zaxeville?"]))
+    docs = documents(spark, ["I liked none of these shoes."] * 5 + ["Quiz: which river crosses old Zaxeville? None."])
+    assert_rows(find_copies(docs, items).select("doc_id", "item_id"), [(5, 1)])
+
+
 def test_an_excerpt_of_a_long_item_is_a_copy_from_thirteen_words_on(spark):
     item, other_language = Writer(3).words(120), Writer(4, syllables="za xe qi yo")
     texts = [" ".join([other_language.prose(50), *item[40 : 40 + length], "Zaxe."]) for length in (6, 12, 13, 20)]
