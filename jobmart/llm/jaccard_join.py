@@ -8,6 +8,9 @@ are compared by 64-bit hashes, so a pair of texts of 10,000 words is miscounted
 Candidates come from ``segment_index`` and are all verified on the whole sets. Equal texts are matched once. Sets that
 probe only rare lists are paired one by one. The rest gather in *families* around a common subset, and families whose
 lists meet are compared block against block, so that no crowded list is ever expanded into pairs.
+
+A text of any length is read whole, and takes some tens of times its size in its Python worker. An empty table gives no
+rows. Further columns are ignored or passed on, whatever their names.
 """
 
 from functools import partial

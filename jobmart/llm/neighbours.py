@@ -6,7 +6,8 @@ gives an unbiased estimate of any inner product, and a second scalar bounds the
 reaches a query's worst neighbour so far are reranked, on their original components.
 
 Rows have a ``vec_id`` and an ``embedding``. Those take no part whose id is null or whose vector is null, empty, zero
-or has a null or non-finite component. Shorter vectors count as padded with zeros.
+or has a null or non-finite component. Shorter vectors count as padded with zeros. An empty table gives no rows, and
+further columns are ignored, whatever their names.
 """
 
 from collections.abc import Callable, Iterable, Iterator

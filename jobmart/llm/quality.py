@@ -4,6 +4,9 @@ A logistic model of text statistics gives each document's evidence, a log likeli
 hierarchy: a path's share of good documents varies around its host's, and a host's around that of the corpus. How much
 they vary is estimated from all documents by the method of moments (empirical Bayes). A site with few documents is
 thus shrunk towards its parent, and if sites do not differ, they have no say.
+
+A text of any length is read whole, and takes some tens of times its size in its Python worker. An empty table gives no
+rows. Further columns are ignored or passed on, whatever their names.
 """
 
 from typing import NamedTuple

@@ -3,6 +3,9 @@
 Besides a short list of insults, the lexicon holds the words and word beginnings that the labelled texts show to be
 toxic, in whatever language. Training is cross-fitted: a text's features use the lexicon learned from the other folds,
 and the isotonic calibration sees only margins from trees that were not fitted to that text.
+
+A text of any length is read whole, and takes some tens of times its size in its Python worker. An empty table gives no
+rows. Further columns are ignored or passed on, whatever their names.
 """
 
 import re

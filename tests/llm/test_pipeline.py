@@ -42,6 +42,7 @@ def test_every_stage_takes_effect(spark, tmp_path):
         queries.token_digests,
         queries.document_quality,
         queries.document_languages,
+        queries.near_duplicate_groups,
         queries.nearest_embeddings,
         queries.personal_data_spans,
         queries.shuffled_shards,

@@ -38,6 +38,18 @@ def test_the_order_is_random_and_depends_only_on_rows_and_seed(spark, tmp_path):
     assert abs(np.corrcoef(first, range(3000))[0, 1]) < 0.06
 
 
+def test_the_order_equals_scattering_and_shuffling_in_plain_python(spark, output):
+    rows, seed, buckets = spark.range(500), 7, [[] for _ in range(24)]
+    for key, number in sorted(rows.select(F.xxhash64(F.lit(seed), "id"), "id").collect()):
+        buckets[key % len(buckets)].append(number)
+    for index, bucket in enumerate(buckets):
+        draws = np.random.default_rng((seed, index)).integers(range(len(bucket)), len(bucket))
+        for place, other in enumerate(draws):
+            bucket[place], bucket[other] = bucket[other], bucket[place]
+    wanted = [(*divmod(position, 167), number) for position, number in enumerate(sum(buckets, []))]
+    assert_rows(write_shards(rows, output, 3, F.lit(8), seed).select("shard", "slot", "record.id"), wanted)
+
+
 def test_a_row_repeated_throughout_fills_no_bucket(spark, output):
     docs = documents(spark, [(1, "x" * 72)] * 2500 + [(number, "y" * 72) for number in range(500)], clashing=False)
     stored = write_shards(docs, output, 1, F.octet_length("text"), bucket_bytes=20_000)

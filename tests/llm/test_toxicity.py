@@ -1,16 +1,18 @@
 """The insults here are made up for the tests."""
 
 import zlib
+from statistics import fmean
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
+from jobmart.llm import toxicity
 from jobmart.llm.learners import BoostedTrees, Isotonic, logistic_weights, sigmoid
 from jobmart.llm.queries import toxicity_scores
 from jobmart.llm.toxicity import FEATURES, FOLDS, Lexicon, ToxicityModel, plain_word, plain_words, text_features
 from jobmart.operators.frames import small_frame
-from tests.llm.corpus import SCHEMAS, Writer, documents, sample_folder, sample_rows, write_corpus
+from tests.llm.corpus import SCHEMAS, Writer, documents, sample_folder, sample_rows, words_of, write_corpus
 from tests.support import assert_rows
 
 
@@ -36,6 +38,51 @@ def test_features_computed_by_hand():
     assert [unaddressed[name] for name in ("likely_density", "sure_density", "second_person_proximity")] == [0.5, 0, 0]
 
 
+def plain_features(text):
+    words = words_of(text)
+    plain, disguised = [plain_word(word)[0] for word in words], [plain_word(word)[1] for word in words]
+    sure = sum(word in toxicity.INSULTS for word in plain)
+    hits = [place for place, word in enumerate(plain) if word in toxicity.INSULTS or word.startswith("zork")]
+    you = [place for place, word in enumerate(plain) if word in toxicity.SECOND_PERSON]
+    nearness = [max((1 / abs(hit - place) for place in you if abs(hit - place) <= 5), default=0) for hit in hits]
+    shouted = [sum(map(str.isupper, word)) > 1 and all(c.isupper() or not c.isalnum() for c in word) for word in words]
+    count, characters = len(words) or 1, "".join(words) or "a"
+    return [
+        *(sure / count, sure / count, len(hits) / count, sure, len(hits), len(you) / count, fmean(nearness or [0])),
+        *(fmean(map(str.isupper, characters)), sum(shouted) / count, fmean(c in "!?" for c in characters)),
+        *(fmean(not c.isalnum() for c in characters), sum(disguised) / count),
+        *(sum(disguised[hit] for hit in hits) / count, len(words)),
+    ]
+
+
+def walked(trees, row):
+    margin = trees.base
+    for columns, cuts, leaves in zip(trees.columns, trees.cuts, trees.leaves):
+        node = 0
+        while node < len(cuts):
+            node = 2 * node + (2 if row[columns[node]] > cuts[node] else 1)
+        margin += leaves[node - len(cuts)]
+    return margin
+
+
+def test_scores_equal_features_trees_and_calibration_in_plain_python(spark):
+    writer, spices = Writer(3), ["YOU", "you're", "1d10t!!", "Zorkish", "moron?", "WHAT?!"]
+    texts = [None, ""] + [" ".join(writer.choices(spices + writer.words(20), k=size)) for size in range(1, 70)]
+    rows = np.array([plain_features(text) for text in texts])
+    toxic = rows[:, FEATURES.index("likely_density")] + [writer.gauss(0, 0.1) for _ in texts] > 0.12
+    trees = BoostedTrees.fit(rows[::2], toxic[::2], trees=10)
+    margins = np.array([walked(trees, row) for row in rows])
+    model = ToxicityModel(Lexicon.of({"zork*": [1] * (FOLDS + 1)}), trees, Isotonic.fit(margins, toxic))
+
+    def calibrated(margin):
+        """The max-min formula of isotonic regression."""
+        lows, highs = set(margins[margins <= margin]), set(margins[margins >= margin])
+        return max(min(toxic[(margins >= low) & (margins <= high)].mean() for high in highs) for low in lows)
+
+    found = sorted(documents(spark, texts).select("doc_id", model.score(spark)).collect())
+    assert [score for _, score in found] == pytest.approx([calibrated(margin) for margin in margins], abs=1e-9)
+
+
 def test_trees_learn_an_interaction():
     points = np.random.default_rng(0).random((4000, 3))
     labels = (points[:, 0] > 0.3) ^ (points[:, 1] > 0.6)
