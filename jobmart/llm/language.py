@@ -10,7 +10,7 @@ An empty table gives no rows, and further columns are ignored whatever their nam
 """
 
 from collections.abc import Iterator
-from functools import partial
+from functools import cached_property, partial
 from itertools import pairwise
 
 import numpy as np
@@ -35,6 +35,8 @@ BLOCK_BYTES = 4096
 
 # Lattices are built for this many bytes of words at a time, divided by the number of languages scored.
 _LATTICE_CELLS = 1 << 18
+# Most steps through the trie start at one of its first nodes, and are looked up in a table instead of being searched.
+_SHALLOW_NODES = 2048
 # The share of each language's probability that follows all languages together, so that no piece is impossible.
 _BACKOFF = 0.01
 
@@ -73,13 +75,18 @@ class Pieces:
         starts, nodes, found = np.arange(len(symbols)), np.zeros(len(symbols), np.int64), []
         while len(starts):
             wanted = nodes << 9 | symbols[starts + len(found)]
-            steps = np.searchsorted(self.steps, wanted)
-            onward = self.steps[steps] == wanted
-            starts, nodes = starts[onward], steps[onward] + 1
-            pieces = self.piece_at[nodes]
-            found.append(np.array([starts, starts + len(found) + 1, pieces])[:, pieces >= 0])
+            steps, deep = self._shallow_steps.take(wanted, mode="clip"), np.flatnonzero(nodes >= _SHALLOW_NODES)
+            steps[deep] = np.searchsorted(self.steps, wanted[deep])
+            onward = np.flatnonzero(self.steps.take(steps) == wanted)
+            starts, nodes = starts[onward], steps[onward] + np.int64(1)
+            ending = np.flatnonzero(self.piece_at[nodes] >= 0)
+            found.append([starts[ending], starts[ending] + len(found) + 1, self.piece_at[nodes[ending]]])
         return np.concatenate(found, axis=1)
 
+    @cached_property
+    def _shallow_steps(self) -> np.ndarray:
+        return np.searchsorted(self.steps, np.arange(_SHALLOW_NODES << 9)).astype(np.int32)
+
     def parts(self, word: bytes) -> list[bytes]:
         """The word, cut at the first place in every PART_BYTES that no piece spans."""
         cuts = [0]
@@ -133,9 +140,13 @@ def _swept(
     """Fill in the targets of the edges that are due, one depth at a time for all words."""
     order = np.argsort(depth[targets] * len(depth) + targets, kind="stable")
     order = order[due[order]]
-    for edges in np.split(order, np.flatnonzero(np.diff(depth[targets[order]])) + 1):
-        firsts = np.flatnonzero(np.diff(targets[edges], prepend=-1))
-        total[targets[edges[firsts]]] = np.logaddexp.reduceat(total[sources[edges]] + weights[edges], firsts)
+    weights, sources, targets = (values.take(order, axis=0) for values in (weights, sources, targets))
+    firsts = np.flatnonzero(np.diff(targets, prepend=-1, append=-1))
+    nodes = targets[firsts[:-1]]
+    for low, high in pairwise(np.flatnonzero(np.diff(depth[nodes], prepend=len(depth), append=len(depth))).tolist()):
+        edges = slice(firsts[low], firsts[high])
+        paths = total.take(sources[edges], axis=0) + weights[edges]
+        total[nodes[low:high]] = np.logaddexp.reduceat(paths, firsts[low:high] - edges.start)
     return total
 
 
@@ -194,7 +205,7 @@ def word_log_likelihoods(pieces: Pieces, log_probabilities: np.ndarray, words: l
         if isinstance(lattice, Stretch):
             scores[owners] += lattice.log_likelihood(log_probabilities)
         else:
-            np.add.at(scores, owners, lattice.log_likelihoods(log_probabilities[lattice.piece]))
+            np.add.at(scores, owners, lattice.log_likelihoods(log_probabilities.take(lattice.piece, axis=0)))
     return scores
 
 
