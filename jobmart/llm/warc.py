@@ -78,12 +78,16 @@ def _records_in(stream: BinaryIO) -> Iterator[bytes]:
             yield bytes(record)
 
 
-def write_archives(records: DataFrame, location: str, compression: str = "gzip") -> None:
-    """Write the non-null values of ``record`` as WARC files in a new folder, one file per partition."""
+def write_archives(records: DataFrame, location: str, compression: str = "gzip", fast: bool = False) -> None:
+    """Write the non-null values of ``record`` as WARC files in a new folder, one file per partition.
+
+    ``fast`` takes gzip's quickest level, for archives that are read soon and not kept.
+    """
     # The text writer passes bytes on unchanged, and its line separator restores the end of each record.
     content = F.expr(f"string(substring(record, 1, length(record) - {len(_RECORD_END)}))")
     lines = records.where("record IS NOT NULL").select(content)
-    lines.write.text(location, compression=compression, lineSep=_RECORD_END.decode())
+    options = {"zlib.compress.level": "BEST_SPEED"} if fast else {}
+    lines.write.options(**options).text(location, compression=compression, lineSep=_RECORD_END.decode())
 
 
 def derivatives(records: DataFrame, most_unpacked_bytes: int | None = None) -> DataFrame:
