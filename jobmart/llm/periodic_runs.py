@@ -5,7 +5,7 @@ Runs may overlap and lie inside each other. All of them are found, whatever thei
 
 Words are the runs of characters between ASCII white space, numbered from 0, and compare exactly. Every text is read
 whole, on its own and where it lies, so nothing is shuffled and repeated rows give repeated results. A null or empty
-text has no runs. A very long text takes up to 200 bytes a word in its Python worker, and time in proportion to
+text has no runs. A very long text takes up to 250 bytes a word in its Python worker, and time in proportion to
 n log² n at worst. An empty table gives no rows. Further columns are ignored or passed on, whatever their names.
 """
 

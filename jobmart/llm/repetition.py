@@ -5,7 +5,7 @@ limit the share of the text that the union of their spans covers, and the longes
 
 Words are the runs of characters between ASCII white space, and compare exactly. Every text is judged whole, on its
 own and where it is read, so nothing is shuffled and copies of a text get the same verdict. A null or empty text has no
-words and is rejected as short. A very long text takes up to 200 bytes a word in its Python worker. An empty table
+words and is rejected as short. A very long text takes up to 250 bytes a word in its Python worker. An empty table
 gives no rows. Further columns are ignored or passed on, whatever their names.
 """
 

@@ -86,6 +86,11 @@ def test_collapsing_leaves_other_texts_rows_and_columns_alone(spark):
     assert collapse_runs(documents(spark, [])).collect() == run_report(documents(spark, [])).collect() == []
 
 
+def test_a_table_without_any_word(spark):
+    report = run_report(documents(spark, [None, "", " \n"])).drop("doc_id").collect()
+    assert report == [(0, None, None, None, None, [], "")] * 3
+
+
 def test_a_loop_of_twenty_megabytes_is_found_whole(spark):
     period = 800_000
     unit = " ".join(f"w{number:07d}" for number in range(period))

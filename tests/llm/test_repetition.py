@@ -117,6 +117,11 @@ def test_repeated_rows_null_ids_and_an_empty_table(spark):
     assert repetition_report(documents(spark, [])).collect() == drop_repetitive(documents(spark, [])).collect() == []
 
 
+def test_a_table_without_any_word(spark):
+    report = repetition_report(documents(spark, [None, "", " \n"])).drop("doc_id").collect()
+    assert report == [(0, 0, 0, 0, 0, True, False, "short", 0, 0, 0, [])] * 3
+
+
 def test_a_repeat_is_found_across_twenty_megabytes(spark):
     passage, between = numbered("r", 150), 2_400_000
     text = f"{passage} {' '.join(f'u{number:07d}' for number in range(between))} {passage}"
