@@ -11,7 +11,7 @@ from jobmart.functions.paths import base_name
 from jobmart.operators.frames import concurrently, spread
 from jobmart.operators.numbering import number_rows
 from jobmart.operators.pages import extraction_errors, field_rows, page_kind
-from jobmart.sources.landing_zone import ROUTES, LandingZone, ledger_values
+from jobmart.sources.landing_zone import ROUTES, LandingZone, ledger_values, read_ledger
 from jobmart.sources.saved_pages import content_as_html, saved_pages
 from jobmart.sources.tables import Table
 from jobmart.sources.workspace import run_folder, stage
@@ -44,12 +44,6 @@ def curated_zone_extract(spark: SparkSession, folder: str, output: str | None =
     return extract_pages(spark, folder, output or run_folder(spark, "curated")).drop("line_no", "extract_error")
 
 
-def read_ledger(spark: SparkSession, folder: str) -> DataFrame:
-    """The ledger of a landing zone, or else the folder's table ``metadata_technique``."""
-    ledger = LandingZone(spark, folder).ledger
-    return ledger.read() if ledger.history.commits() else Zone(spark, folder).read("metadata_technique")
-
-
 def extract_pages(
     spark: SparkSession, folder: str, location: str, label: str = "", pages_folder: str | None = None
 ) -> DataFrame:

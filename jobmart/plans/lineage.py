@@ -13,9 +13,9 @@ from jobmart.operators.pages import page_kind
 from jobmart.operators.records import pivot_records, with_reviews
 from jobmart.operators.resolution import find_clusters, remap_companies
 from jobmart.operators.similar_names import DEFAULT_THRESHOLD
-from jobmart.plans.ingestion import extract_pages, read_ledger
+from jobmart.plans.ingestion import extract_pages
 from jobmart.plans.publishing import IntegrityError
-from jobmart.sources.landing_zone import ledger_values
+from jobmart.sources.landing_zone import ledger_values, read_ledger
 from jobmart.sources.workspace import run_folder, stage
 from jobmart.sources.zones import Zone, new_release
 
