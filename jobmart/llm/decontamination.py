@@ -6,11 +6,15 @@ words, so an item that leaked into a third of the corpus keeps its seeds. The pa
 document holds is then aligned with the item by the Smith-Waterman algorithm. A seed counts however many items hold
 it: equal items are indexed once, and items that share a passage share the work of aligning it.
 
+*Spaced* trigrams skip a word or two, in the item, the document or both. They find the copies that leave no three words
+in a row, as when every third word is replaced, left out or put in. The passages of many seeds are first aligned side by
+side, just far enough to tell which are copies, so a chance seed or a question stem that all items share costs little.
+
 A text of any length is read whole, and takes some tens of times its size in its Python worker. An empty table of
 documents gives no rows, and an empty benchmark no copies. Other columns are ignored or passed on.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain, groupby, islice
 from string import punctuation
@@ -23,19 +27,17 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from jobmart.llm.alignment import MATCH, Stretches, next_row, reach_scores, smith_waterman
 from jobmart.llm.batches import over_texts, ranges, slices, starts_of, text_slices, whole_text
 from jobmart.llm.bounded import in_blocks, share, without_keys
-from jobmart.llm.words import Words
+from jobmart.llm.words import Words, scrambled
 from jobmart.operators.frames import union_all
 
 # The benchmark is indexed and broadcast in blocks of about this much text. Each takes two scans of the corpus.
 BLOCK_BYTES = 8 << 20
 
-# Alignment scores for an equal word, a word that starts alike, any other word, and a word left out or put in.
-MATCH, SAME_STEM, MISMATCH, GAP = 2, 1, -1, -1
-
 _STEM_LETTERS = 5
-_FILTER_BITS = 23
+_FILTER_BITS, _HASH_BASE = 23, np.uint64(0x9E3779B97F4A7C15)
 # Seed hits and copies are handled so many at a time, and alignment rows of so many bytes are kept for reuse.
 _AT_A_TIME, _KEPT_ROW_BYTES = 1 << 16, 32 << 20
 _UNSPACED_SCRIPTS = r"\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}"
@@ -47,7 +49,8 @@ class Criteria(NamedTuple):
 
     A seed of ``seed_words`` words is expected at most ``max_chance`` times per word of the corpus. Some n-grams are
     seeds regardless: an item's ``min_seeds`` rarest, as many of those that it shares least with other items, and the
-    rarest of every stretch that is long enough to be a copy, so that no verbatim copy is missed.
+    rarest of every stretch that is long enough to be a copy, so that no verbatim copy is missed. Words meet
+    in many more ways once some may be skipped, so a seed that is met in such a way needs ``max_spaced_chance``.
 
     A copy reaches ``min_similarity`` of the item's full score, but needs no more than the score of ``enough_words``
     equal words, and no less than that of ``least_words`` (or of the whole item).
@@ -65,6 +68,12 @@ class Criteria(NamedTuple):
     enough_words: int = 13
     least_words: int = 8
     max_item_chance: float = 1e-16
+    max_spaced_chance: float = 1e-8
+
+    def shapes(self) -> list[tuple[int, ...]]:
+        """Where a seed's words stand: in a row, with a word skipped before the last, and with one before each."""
+        count = self.seed_words
+        return list(dict.fromkeys([tuple(range(count)), (*range(count - 1), count), tuple(range(0, 2 * count, 2))]))
 
     def needed_score(self, item_words: int) -> float:
         words = min(max(self.min_similarity * item_words, self.least_words), self.enough_words, item_words)
@@ -185,10 +194,20 @@ def _least_of_each(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray)
     return least
 
 
+def _shaped_hashes(tokens: np.ndarray, shapes: list[tuple[int, ...]]) -> Iterator[np.ndarray]:
+    """For each shape, a hash of the words that it covers from every place. Equal words hash alike in all shapes."""
+    by_position = [scrambled(np.append(tokens, np.zeros(max(map(max, shapes)), np.uint64)))]
+    while len(by_position) < len(shapes[0]):
+        by_position.append(by_position[-1] * _HASH_BASE)
+    for shape in shapes:
+        yield sum(hashes[shift : shift + len(tokens)] for hashes, shift in zip(by_position, shape))
+
+
 class SeedIndex:
     """One block of the benchmark: the tokens of its distinct items, where each seed stands in them, and their ids.
 
-    ``item_of`` says for each of the ``ids`` which text of ``words`` it stands for.
+    ``item_of`` says for each of the ``ids`` which text of ``words`` it stands for. A document's words in a row look
+    up their hash among the ``seeds``, and its spaced words look up the complement of theirs.
     """
 
     def __init__(
@@ -198,9 +217,30 @@ class SeedIndex:
         self.id_starts, self.vocabulary, self.criteria = starts_of(self.id_counts), words.distinct, criteria
         self.tokens, self.starts, self.lengths = self._tokens_of(words), starts_of(words.counts), words.counts
         self.needed = np.array([criteria.needed_score(length) for length in words.counts.tolist()])
-        places = np.flatnonzero(words.remaining() >= criteria.seed_words)
-        ngrams, items = words.ngram_hashes(self.tokens, criteria.seed_words)[places], words.owners()[places]
-        chance = np.prod([chances[words.codes[places + shift]] for shift in range(criteria.seed_words)], axis=0)
+        improbable = words.sums(np.log(chances)[words.codes]) <= np.log(criteria.max_item_chance)
+        seeds, places = map(np.concatenate, zip(*self._seeds(words, chances)))
+        items = words.owners()[places]
+        order = np.flatnonzero((improbable | (words.counts >= criteria.least_words))[items])
+        order = order[np.argsort(seeds[order])]
+        self.seeds, self.items = seeds[order], items[order].astype(np.int32)
+        self.offsets = (places - self.starts[items])[order].astype(np.int32)
+        self.filter = np.zeros(1 << _FILTER_BITS, bool)
+        self.filter[self.seeds >> 64 - _FILTER_BITS] = True
+
+    def _seeds(self, words: Words, chances: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Keys, and the places among all words of the items to which they lead."""
+        shapes = self.criteria.shapes()
+        for shape, hashes in zip(shapes, _shaped_hashes(self.tokens, shapes)):
+            places = np.flatnonzero(words.remaining() > shape[-1])
+            chance = np.prod([chances[words.codes[places + shift]] for shift in shape], axis=0)
+            rare = places[chance <= self.criteria.max_spaced_chance]
+            plain = places[self._plain_seeds(words, places, hashes[places], chance)] if shape == shapes[0] else rare
+            yield hashes[plain], plain
+            yield ~hashes[rare], rare
+
+    def _plain_seeds(self, words: Words, places: np.ndarray, ngrams: np.ndarray, chance: np.ndarray) -> np.ndarray:
+        """Which of the items' n-grams in a row are seeds."""
+        criteria, items = self.criteria, words.owners()[places]
         _, kinds, holders = np.unique(ngrams, return_inverse=True, return_counts=True)
         chosen = chance <= criteria.max_chance
         for best_first in (np.lexsort((chance, items)), np.lexsort((chance, holders[kinds], items))):
@@ -208,12 +248,7 @@ class SeedIndex:
         copy_words = np.ceil(self.needed / MATCH).astype(np.int64)[items]
         stretches = np.flatnonzero(words.remaining()[places] >= copy_words)
         chosen[_least_of_each(chance, stretches, copy_words[stretches] - criteria.seed_words + 1)] = True
-        improbable = words.sums(np.log(chances)[words.codes]) <= np.log(criteria.max_item_chance)
-        chosen &= (improbable | (words.counts >= criteria.least_words))[items]
-        order = np.flatnonzero(chosen)[np.argsort(ngrams[chosen])]
-        self.seeds, self.items, self.offsets = ngrams[order], items[order], (places - self.starts[items])[order]
-        self.filter = np.zeros(1 << _FILTER_BITS, bool)
-        self.filter[self.seeds >> 64 - _FILTER_BITS] = True
+        return chosen
 
     def _tokens_of(self, words: Words) -> np.ndarray:
         """A number for each word, whose upper half depends only on the word's first letters."""
@@ -242,74 +277,68 @@ class SeedIndex:
         return pa.array(clean)
 
     def _candidates(self, texts: pa.Array) -> Iterator[tuple[int, Iterator[tuple]]]:
-        """Each text that holds a seed, with its copies, which are aligned only as they are read."""
+        """Each text that holds a copy, with its copies, which are aligned in full only as they are read."""
         words = compared_words(texts)
-        tokens, starts = self._tokens_of(words), starts_of(words.counts)
-        ngrams = words.ngram_hashes(tokens, self.criteria.seed_words)
-        places = np.flatnonzero(self.filter[(ngrams >> 64 - _FILTER_BITS).view(np.int64)])
-        low, high = (np.searchsorted(self.seeds, ngrams[places], side) for side in ("left", "right"))
-        places, low, holders = (values[high > low] for values in (places, low, high - low))
-        bounds = np.searchsorted(places, np.append(starts, len(tokens)))
-        for doc in np.flatnonzero(np.diff(bounds)).tolist():
-            text, hits = tokens[starts[doc] : starts[doc] + words.counts[doc]], slice(*bounds[doc : doc + 2])
-            passages = self._passages(places[hits] - starts[doc], low[hits], holders[hits], len(text))
-            yield doc, self._alignments(text, passages)
-
-    def _passages(self, places: np.ndarray, low: np.ndarray, holders: np.ndarray, text_words: int) -> np.ndarray:
-        """Start, end and item of the passages around the seeds in one text; sorted. Those of an item do not overlap."""
+        tokens, borders = self._tokens_of(words), np.append(0, np.cumsum(words.counts))
+        places, low, holders = self._hits(tokens, borders)
+        first_hits = np.searchsorted(places, borders)
+        for some in slices(np.diff(np.append(0, np.cumsum(holders))[first_hits]), _AT_A_TIME):
+            hits = slice(first_hits[some.start], first_hits[some.stop])
+            passages = self._passages(places[hits], low[hits], holders[hits], borders)
+            docs, firsts, ends, items = passages.T
+            wanted = Stretches(self.tokens, self.starts, self.lengths).take(items)
+            offered = Stretches(tokens, borders[docs] + firsts, ends - firsts)
+            copies = passages[reach_scores(wanted, offered, self.needed[items])]
+            copies = copies[np.lexsort(copies.T[::-1])]
+            docs, first_copies = np.unique(copies[:, 0], return_index=True)
+            for doc, own in zip(docs.tolist(), np.split(copies[:, 1:], first_copies[1:])):
+                yield doc, self._alignments(tokens[borders[doc] : borders[doc + 1]], own)
+
+    def _hits(self, tokens: np.ndarray, borders: np.ndarray) -> np.ndarray:
+        """In text order: the places where seeds start, the first of their entries in the index, and how many."""
+        shapes, found = self.criteria.shapes(), []
+        for shape, hashes in zip(shapes, _shaped_hashes(tokens, shapes)):
+            keys = hashes if shape == shapes[0] else ~hashes
+            places = np.flatnonzero(self.filter[(keys >> 64 - _FILTER_BITS).view(np.int64)])
+            places = places[places + shape[-1] < borders[np.searchsorted(borders, places, "right")]]
+            low, high = (np.searchsorted(self.seeds, keys[places], side) for side in ("left", "right"))
+            found.append(np.stack([places, low, high - low])[:, high > low])
+        found = np.hstack(found)
+        return found[:, np.argsort(found[0])]
+
+    def _passages(self, places: np.ndarray, low: np.ndarray, holders: np.ndarray, borders: np.ndarray) -> np.ndarray:
+        """Text, start, end and item of the passages around some seeds. Those of an item do not overlap."""
+        # The texts are laid out with a blank after each, so that the passages of two never merge.
+        origins, owners = borders + np.arange(len(borders)), np.searchsorted(borders, places, "right") - 1
         starts = ends = np.zeros(0, np.int64)
         for part in slices(holders, _AT_A_TIME):
-            seeds = ranges(low[part], holders[part])
-            items, beginnings = self.items[seeds], np.repeat(places[part], holders[part]) - self.offsets[seeds]
+            seeds, docs = ranges(low[part], holders[part]), np.repeat(owners[part], holders[part])
+            items = self.items[seeds].astype(np.int64)
+            beginnings = np.repeat(places[part], holders[part]) - borders[docs] - self.offsets[seeds]
             # Passages are widened to round positions, so that items of about one length get the very same one.
             lengths = self.lengths[items]
             step = 1 << np.log2(lengths // 2 + 1).astype(np.int64)
             first, end = (beginnings - lengths) // step * step, -(-(beginnings + 2 * lengths) // step) * step
-            starts = np.sort(np.append(starts, items << 32 | np.maximum(first, 0)))
-            ends = np.sort(np.append(ends, items << 32 | np.minimum(end, text_words)))
+            first, end = np.maximum(first, 0), np.minimum(end, borders[docs + 1] - borders[docs])
+            starts = np.sort(np.append(starts, items << 32 | origins[docs] + first))
+            ends = np.sort(np.append(ends, items << 32 | origins[docs] + end))
             apart = starts[1:] > ends[:-1]
             starts, ends = starts[np.append(True, apart)], ends[np.append(apart, True)]
-        passages = np.column_stack([starts & 0xFFFFFFFF, ends & 0xFFFFFFFF, starts >> 32])
-        return passages[np.lexsort(passages.T[::-1])]
+        items, starts, ends = starts >> 32, starts & 0xFFFFFFFF, ends & 0xFFFFFFFF
+        docs = np.searchsorted(origins, starts, "right") - 1
+        return np.column_stack([docs, starts - origins[docs], ends - origins[docs], items])
 
     def _alignments(self, text: np.ndarray, passages: np.ndarray) -> Iterator[tuple[int, tuple[int, int, int]]]:
         """Items with the score, first and end word of a copy. An item comes again only with a better copy."""
         to_beat = {}
         for (start, end), group in groupby(map(np.ndarray.tolist, passages), key=lambda passage: passage[:2]):
             passage = text[start:end]
-            stems = set((passage >> 32).tolist())
-            next_row = lru_cache(_KEPT_ROW_BYTES // passage.nbytes)(_next_row)
+            rows = lru_cache(_KEPT_ROW_BYTES // passage.nbytes)(next_row)
             for *_, item in group:
                 wanted = self.tokens[self.starts[item] : self.starts[item] + self.lengths[item]]
-                needed = max(self.needed[item], to_beat.get(item, 0) + 1)
-                if MATCH * sum(map(stems.__contains__, (wanted >> 32).tolist())) >= needed:
-                    score, item_end, passage_end = smith_waterman(wanted, passage, next_row)
-                    if score >= needed:
-                        length = smith_waterman(wanted[:item_end][::-1], passage[:passage_end][::-1], next_row)[2]
+                if to_beat.get(item, 0) < MATCH * len(wanted):
+                    score, item_end, passage_end = smith_waterman(wanted, passage, rows)
+                    if score > to_beat.get(item, 0):
+                        length = smith_waterman(wanted[:item_end][::-1], passage[:passage_end][::-1], rows)[2]
                         to_beat[item] = score
                         yield item, (score, start + passage_end - length, start + passage_end)
-
-
-def _next_row(passage: bytes, above: bytes, token: int) -> tuple[bytes, int, int]:
-    """The row of an alignment table for one more word of the item, its best score and where that stands."""
-    words, row = np.frombuffer(passage, np.uint64), np.frombuffer(above, np.int32).copy()
-    pairing = np.where(words == token, MATCH, np.where(words >> 32 == token >> 32, SAME_STEM, MISMATCH))
-    row[1:] = np.maximum(np.maximum(row[:-1] + pairing, row[1:] + GAP), 0)
-    # With a linear gap cost, skipping words of the passage is a running maximum along the row.
-    slope = np.arange(0, GAP * len(row), GAP, np.int32)
-    row = np.maximum.accumulate(row - slope) + slope
-    end = int(row.argmax())
-    return row.tobytes(), int(row[end]), end
-
-
-def smith_waterman(item: np.ndarray, passage: np.ndarray, next_row: Callable = _next_row) -> tuple[int, int, int]:
-    """The best local alignment's score and where it ends in both. One row of the table is kept at a time.
-
-    Rows are bytes so that ``next_row`` can be cached: items that share a run of words then share its rows.
-    """
-    best, words, row = (0, 0, 0), passage.tobytes(), np.zeros(len(passage) + 1, np.int32).tobytes()
-    for number, token in enumerate(item.tolist(), 1):
-        row, score, end = next_row(words, row, token)
-        if score > best[0]:
-            best = (score, number, end)
-    return best

@@ -1,9 +1,20 @@
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from jobmart.llm.decontamination import Criteria, contamination_report, decontaminate, find_copies, smith_waterman
+from jobmart.llm import decontamination
+from jobmart.llm.alignment import Stretches, reach_scores, smith_waterman
+from jobmart.llm.batches import starts_of
+from jobmart.llm.decontamination import (
+    Criteria,
+    SeedIndex,
+    compared_words,
+    contamination_report,
+    decontaminate,
+    find_copies,
+)
 from jobmart.operators.frames import small_frame
 from tests.llm.corpus import SCHEMAS, Writer, documents
 from tests.support import assert_rows
@@ -37,6 +48,61 @@ def test_alignment_equals_the_full_table(item, text):
     assert score == best_local_score(item, text, stem=lambda token: token >> 32)
 
 
+@pytest.mark.parametrize("stems", [2, 5, 40])
+def test_tables_filled_side_by_side_reach_just_the_scores_of_full_tables(stems):
+    random = np.random.default_rng(stems)
+
+    def stretches():
+        lengths = random.integers(1, 60, 300)
+        tokens = random.integers(stems, size=lengths.sum()) << 32 | random.integers(2, size=lengths.sum())
+        lists = [part.tolist() for part in np.split(tokens, np.cumsum(lengths)[:-1])]
+        return Stretches(tokens.view(np.uint64), starts_of(lengths), lengths), lists
+
+    (items, item_lists), (passages, passage_lists) = stretches(), stretches()
+    scores = np.array([best_local_score(*pair, lambda token: token >> 32) for pair in zip(item_lists, passage_lists)])
+    assert (reach_scores(items, passages, np.maximum(scores, 1)) == (scores > 0)).all()
+    assert not reach_scores(items, passages, scores + 1).any()
+
+
+def test_copies_that_leave_no_three_words_in_a_row_are_found(spark):
+    writer = Writer(11)
+    items = [writer.words(size) for size in (60, 70, 80)]
+    edits = [
+        lambda at, word: ["other"] if at % 3 == 2 else [word],
+        lambda at, word: ["other"] if at % 2 else [word],
+        lambda at, word: [] if at % 3 == 2 else [word],
+        lambda at, word: [word, "other"] if at % 2 else [word],
+        lambda at, word: [word, "other"],
+    ]
+    copies = [[new for pair in enumerate(item) for new in edit(*pair)] for edit in edits for item in items]
+    texts = [[*writer.words(30), *copy, *writer.words(30)] for copy in copies]
+    wanted = [(n, n % 3, best_local_score(items[n % 3], text, lambda word: word[:5])) for n, text in enumerate(texts)]
+    found = find_copies(documents(spark, map(" ".join, texts)), benchmark_of(spark, enumerate(map(" ".join, items))))
+    assert_rows(found.select("doc_id", "item_id", "score"), wanted)
+
+
+def test_a_question_stem_that_all_items_share_starts_no_full_alignment(monkeypatch):
+    writer, stem, aligned = Writer(12), "which one of the following best describes", []
+    items = [" ".join([stem, *writer.choices(writer.vocabulary[:300], k=20)]) for _ in range(2000)]
+    words = compared_words(pa.array(items))
+    ids = np.arange(len(items))
+    index = SeedIndex(pa.chunked_array([ids]), ids, words, np.full(len(words.distinct), 1e-3), Criteria())
+    monkeypatch.setattr(decontamination, "smith_waterman", lambda *pair: aligned.append(1) or smith_waterman(*pair))
+    halves = [" ".join(items[0].split()[:10]), " ".join(items[0].split()[10:20])]
+    clean = [" ".join([stem, *writer.choices(writer.vocabulary[:300], k=200)]) for _ in range(10)]
+    assert all(index.are_clean(pa.array([*halves, "", *clean])).to_pylist()) and not aligned
+    assert index.are_clean(pa.array([*clean, items[7]])).to_pylist() == [True] * 10 + [False]
+
+
+def test_empty_tables_and_a_text_of_twenty_megabytes(spark):
+    items, filler = benchmark_of(spark, [(1, QUESTION)]), f"{Writer(13).prose(50_000)} " * 70
+    assert len(filler) > 20e6
+    found = find_copies(documents(spark, [filler + QUESTION]), items)
+    assert_rows(found, [(0, 1, 42, 1.0, 3_500_000, 3_500_021)])
+    assert contamination_report(documents(spark, [QUESTION]).limit(0), items).isEmpty()
+    assert find_copies(documents(spark, [QUESTION]), items.limit(0)).isEmpty()
+
+
 @pytest.mark.parametrize("block_bytes", [600, 1 << 20])
 def test_seeds_find_what_aligning_everything_finds(spark, block_bytes):
     writer = Writer(1)
