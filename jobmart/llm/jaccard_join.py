@@ -7,7 +7,8 @@ are compared by 64-bit hashes, so a pair of texts of 10,000 words is miscounted
 
 Candidates come from ``segment_index`` and are all verified on the whole sets. Equal texts are matched once. Sets that
 probe only rare lists are paired one by one. The rest gather in *families* around a common subset, and families whose
-lists meet are compared block against block, so that no crowded list is ever expanded into pairs.
+lists meet are compared block against block, so that no crowded list is ever expanded into pairs. Where those blocks
+would take more than linear work, ``crowds`` first tells their sets apart by a second partition of their tokens.
 
 A text of any length is read whole, and takes some tens of times its size in its Python worker. An empty table gives no
 rows. Further columns are ignored or passed on, whatever their names.
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 
 from jobmart.llm.batches import as_lists, from_lists, over_texts, whole_text
 from jobmart.llm.bounded import broadcast_if_few, without_keys
+from jobmart.llm.crowds import sift
 from jobmart.llm.segment_index import census, probe_plans
 from jobmart.llm.segments import Bands, overlaps, shingle_sets
 from jobmart.operators.components import as_stars, connected_components
@@ -30,6 +32,8 @@ from jobmart.sources.workspace import stage
 
 # A block of a family holds about this many tokens. Small sets count as larger, which also bounds its number of sets.
 BLOCK_TOKENS, _LEAST_SET_TOKENS = 1 << 18, 512
+# Crowds are sifted first if their tiles would hold each set more often than this, on average.
+MOST_TILES_PER_SET = 4
 
 
 class JaccardJoin:
@@ -68,10 +72,10 @@ class JaccardJoin:
         Among many near copies of one text the links are quadratic in number; ``components`` avoids listing them.
         """
         members = self._members.select("set_no", "size", "family", F.lit(False).alias("core"))
-        tiles = self._tiles(members, self._neighbours.withColumn("united", F.lit(False)))
+        tiles, sifted = self._crowd_work(members, self._neighbours.withColumn("united", F.lit(False)))
         columns = "doc_id bigint, other_id bigint, similarity double"
         links = tiles.applyInArrow(_tile_verifier(self._percent, spanning=False), columns)
-        links = links.unionByName(self._verified(self._rare_candidates()).select(links.columns))
+        links = links.unionByName(self._verified(self._rare_candidates().union(sifted)).select(links.columns))
         ends = [F.least("doc_id", "other_id").alias("doc_id"), F.greatest("doc_id", "other_id").alias("other_id")]
         return links.where("doc_id != other_id").groupBy(*ends).agg(F.max("similarity").alias("similarity"))
 
@@ -87,9 +91,11 @@ class JaccardJoin:
         pair, united = ["one", "other"], F.expr("one = other OR linked IS NOT NULL")
         members = self._members.select("set_no", "size", "family", *_ordered("set_no", "family"))
         members = members.join(linked, pair, "left").select("set_no", "size", "family", united.alias("core"))
-        tiles = self._tiles(members, self._neighbours.join(linked, pair, "left").withColumn("united", united))
+        neighbours = self._neighbours.join(linked, pair, "left").withColumn("united", united)
+        tiles, sifted = self._crowd_work(members, neighbours)
         spanning = tiles.applyInArrow(_tile_verifier(self._percent, spanning=True), "node bigint, root bigint")
-        roots = connected_components(spanning.union(links.select("doc_id", "other_id")).union(self.copies()))
+        links = links.union(self._verified(sifted)).select("doc_id", "other_id")
+        roots = connected_components(spanning.union(links).union(self.copies()))
         rooted = self._documents.join(roots, F.col("doc_id") == F.col("node"), "left")
         return rooted.select("doc_id", "n_shingles", F.coalesce("root", "doc_id").alias("component_id"), "n_rows")
 
@@ -107,8 +113,29 @@ class JaccardJoin:
         links = pairs.where(100 * F.col("shared") >= self._percent * union)
         return links.select("one", "other", "doc_id", "other_id", (F.col("shared") / union).alias("similarity"))
 
+    def _crowd_work(self, members: DataFrame, neighbours: DataFrame) -> tuple[GroupedData, DataFrame]:
+        """Tiles of sets and pairs of sets that together hold every link between members that is still sought."""
+        weight = F.greatest("size", F.lit(_LEAST_SET_TOKENS))
+        members = self._within_reach(members).distinct()
+        members = stage(members.withColumns({"part": F.expr("2 * family + int(core)"), "weight": weight}))
+        roles, candidates = self._roles(members, neighbours), self._neighbours.limit(0)
+        dealt = roles.selectExpr("weight * if(hosts, columns, rows) AS excess")
+        excess = dealt.union(members.select(-MOST_TILES_PER_SET * F.col("weight"))).agg(F.sum("excess")).first()[0]
+        if (excess or 0) > 0:
+            candidates, tangled = sift(self._with_needs(members))
+            members = stage(members.join(tangled, "set_no", "left_semi"))
+            roles = self._roles(members, neighbours)
+        return self._tiles(members, roles), candidates
+
+    def _with_needs(self, members: DataFrame) -> DataFrame:
+        """The members' sets, each with its ``crowd`` and the tokens ``needed`` to link with the smallest set there."""
+        share = self._percent
+        needed = f"greatest(({share} * (size + smallest) - 1) div {100 + share}, ({share} * size - 1) div 100) + 1"
+        needs = members.groupBy("set_no").agg(F.min(F.expr(needed)).alias("needed"), F.max("crowd").alias("crowd"))
+        return self._sets.select("set_no", "tokens").join(broadcast_if_few(stage(needs)), "set_no")
+
     def _within_reach(self, members: DataFrame) -> DataFrame:
-        """The members that could link with even the smallest set of a neighbouring family.
+        """The members that could link with even the ``smallest`` of the ``crowd`` of sets in neighbouring families.
 
         Tokens that no other member has count towards every union and no intersection. That rules out most fillings
         of one template and most heavily edited copies, which would otherwise each be compared with their whole crowd.
@@ -117,21 +144,21 @@ class JaccardJoin:
         tokens = sets.select("set_no", F.explode("tokens").alias("token"))
         holders = tokens.groupBy("token").agg(F.count("*").alias("n"), F.max("set_no").alias("set_no"))
         own = holders.where("n = 1").groupBy("set_no").agg(F.count("*").alias("own"))
-        sizes = self._members.groupBy(F.col("family").alias("other")).agg(F.min("size").alias("size"))
-        around = self._neighbours.selectExpr("stack(2, one, other, other, one) AS (family, other)").join(sizes, "other")
-        smallest = stage(around.groupBy("family").agg(F.min("size").alias("smallest")))
-        bounded = members.join(smallest, "family").join(own, "set_no", "left").fillna(0, ["own"])
-        return bounded.where(f"100 * (size - own) >= {self._percent} * (smallest + own)").select(members.columns)
+        families = self._members.groupBy(F.col("family").alias("other"))
+        sizes = families.agg(F.min("size").alias("size"), F.count("*").alias("sets"))
+        around = self._neighbours.selectExpr("stack(2, one, other, other, one) AS (family, other)").distinct()
+        around = around.join(sizes, "other").groupBy("family")
+        crowds = stage(around.agg(F.min("size").alias("smallest"), F.sum("sets").alias("crowd")))
+        bounded = members.join(crowds, "family").join(own, "set_no", "left").fillna(0, ["own"])
+        return bounded.where(f"100 * (size - own) >= {self._percent} * (smallest + own)").drop("own")
 
-    def _tiles(self, members: DataFrame, neighbours: DataFrame) -> GroupedData:
-        """The sets that remain to be compared, grouped into tiles of one block of hosts and one of guests.
+    def _roles(self, members: DataFrame, neighbours: DataFrame) -> DataFrame:
+        """Each ``grid`` of so many ``rows`` and ``columns`` of blocks that a ``part`` of a family ``hosts`` or visits.
 
         A family has up to two parts, its core and its fringe. Of two parts that must meet, the lighter is the
         guest of the heavier, and all guests of one host share their blocks.
         """
-        members = stage(self._within_reach(members).distinct().withColumn("part", F.expr("2 * family + int(core)")))
-        weight = F.sum(F.greatest("size", F.lit(_LEAST_SET_TOKENS))).alias("weight")
-        parts = members.groupBy("family", "part", "core").agg(weight)
+        parts = members.groupBy("family", "part", "core").agg(F.sum("weight").alias("weight"))
         parts = parts.select("family", F.struct("weight", "part", "core"))
         meetings = neighbours.join(parts.toDF("one", "a"), "one").join(parts.toDF("other", "b"), "other")
         meetings = meetings.where("NOT (united AND a.core AND b.core) AND (one != other OR a <= b)")
@@ -142,9 +169,13 @@ class JaccardJoin:
 
         grids = meetings.groupBy("host").agg(blocks(F.sum("guest.weight")).alias("columns"))
         grids = grids.withColumn("rows", blocks(F.col("host.weight")))
-        hosting = grids.selectExpr("host.part", "host.part AS grid", "true AS hosts", "rows", "columns")
-        visiting = meetings.join(grids, "host").selectExpr("guest.part", "host.part", "false", "rows", "columns")
-        seats = stage(members.select("set_no", "part").join(hosting.union(visiting), "part"))
+        grid = ["host.part AS grid", "rows", "columns"]
+        hosting = grids.selectExpr("host.part", "host.weight", "true AS hosts", *grid)
+        return hosting.union(meetings.join(grids, "host").selectExpr("guest.part", "guest.weight", "false", *grid))
+
+    def _tiles(self, members: DataFrame, roles: DataFrame) -> GroupedData:
+        """The sets that remain to be compared, grouped into tiles of one block of hosts and one of guests."""
+        seats = stage(members.select("set_no", "part").join(roles.drop("weight"), "part"))
         seats = self._sets.join(broadcast_if_few(seats), "set_no").selectExpr(
             "*",
             "pmod(xxhash64(set_no), if(hosts, rows, columns)) AS own",

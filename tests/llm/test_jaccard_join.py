@@ -5,10 +5,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from jobmart.llm.crowds import sift
 from jobmart.llm.jaccard_join import JaccardJoin, drop_near_duplicates
 from jobmart.llm.queries import near_duplicate_groups, statement
 from jobmart.llm.segment_index import census
 from jobmart.llm.segments import Bands, allocate
+from jobmart.operators.frames import small_frame
 from tests.llm.corpus import Writer, documents, plain_sql_rows, sample_folder
 from tests.support import assert_rows
 
@@ -111,6 +113,44 @@ def test_a_crowd_of_near_copies_and_fillings_is_not_compared_pair_by_pair(spark,
     assert sum(compared) < 100
 
 
+def test_pages_of_one_template_are_told_apart_without_losing_a_link(spark, monkeypatch):
+    writer, random, seated, tiles = Writer(8), np.random.default_rng(8), [], JaccardJoin._tiles
+    parts, fillings = [writer.prose(10) for _ in range(18)], random.integers(30, size=(2000, 17))
+    # Some pages differ from another in a few slots, on both sides of the threshold. Forty are near copies of one.
+    for page in range(100):
+        fillings[page, page % 8 :] = fillings[page + 100, page % 8 :]
+    fillings[200:240, 2:] = fillings[240, 2:]
+    texts = [" ".join(f"{part} v{value}" for part, value in zip(parts, row)) + f" {parts[-1]}" for row in fillings]
+    sets = [shingles(text, 5) for text in texts]
+    close = np.argwhere(np.triu((fillings[:, None] == fillings).sum(axis=2) > 6, 1)).tolist()
+    links = [(a, b, 0) for a, b in close if 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b])]
+
+    def counted(*arguments):
+        grouped = tiles(*arguments)
+        seated.extend(tile["count"] for tile in grouped.count().collect())
+        return grouped
+
+    monkeypatch.setattr(JaccardJoin, "_tiles", counted)
+    found = JaccardJoin(documents(spark, texts), block_tokens=1 << 16).components().select("doc_id", "component_id")
+    assert_rows(found, list(enumerate(smallest_reachable(len(texts), links))))
+    assert len(links) > 800 and sum(seated) < 300
+
+
+def test_sifting_keeps_together_all_sets_that_share_enough(spark):
+    random, needed = np.random.default_rng(9), 18
+    bundles = [random.integers(-(2**63), 2**63, random.integers(1, 5)).tolist() for _ in range(90)]
+    choices = [random.choice(90, random.integers(6, 12), replace=False) for _ in range(300)]
+    choices += [np.append(chosen[random.integers(4) :], random.integers(90)) for chosen in choices]
+    choices += [random.choice(90, 25, replace=False)]
+    sets = [{token for number in chosen for token in bundles[number]} for chosen in choices]
+    rows = [(number, list(tokens), needed, len(sets)) for number, tokens in enumerate(sets)]
+    sifted = sift(small_frame(spark, rows, "set_no bigint, tokens array<bigint>, needed bigint, crowd bigint"))
+    candidates, tangled = set(map(tuple, sifted.candidates.collect())), {row.set_no for row in sifted.tangled.collect()}
+    wanted = {(one, other) for (one, a), (other, b) in combinations(enumerate(sets), 2) if len(a & b) >= needed}
+    assert len(wanted & candidates) > 50 and len(candidates) < 10 * len(sets)
+    assert all(tangled.issuperset(pair) for pair in wanted - candidates)
+
+
 def test_one_row_of_each_group_stays_despite_null_and_repeated_ids(spark, settings):
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     a, b, c = (Writer(seed).prose(100) for seed in range(3))
