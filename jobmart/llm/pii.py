@@ -2,6 +2,7 @@
 
 A chain of transducers undoes look-alike characters, spelled-out digits and disguises of "@" and ".". Each records
 what it replaced, so that an identifier found in the normalised text is reported at its characters in the source.
+No identifier or disguise reaches across a line feed, so only lines with a sign of disguise go through the transducers.
 All patterns run in time linear in the text, which is read whole at any length. An empty table gives no rows.
 """
 
@@ -9,18 +10,19 @@ import html
 import re
 import unicodedata
 from bisect import bisect_right
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import groupby
 from operator import itemgetter
 from string import ascii_letters, digits
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from jobmart.llm.batches import over_texts, strings
+from jobmart.llm.batches import over_texts, starts_of, strings
 from jobmart.llm.top_domains import TOP_DOMAINS
 
 KINDS = ("email", "ip", "card", "phone")
@@ -224,22 +226,45 @@ class Detector:
         ]
 
     def spans_in(self, texts: pa.Array) -> Iterator[list[Span]]:
-        return map(self.spans, strings(texts), strings(pc.match_substring_regex(texts, _SIGNS_OF_DISGUISE)))
+        return map(self.spans, strings(texts), _suspect_stretches(texts))
 
-    def spans(self, text: str, may_be_disguised: bool = True) -> list[Span]:
-        """All plain identifiers and the disguised ones that add to them, by start and then in the order of KINDS."""
-        rewrites, normalised, found = [], text, list(plain_spans(text))
-        for transducer in self.transducers if may_be_disguised else ():
+    def spans(self, text: str, suspect: Iterable[tuple[int, int]] | None = None) -> list[Span]:
+        """All plain identifiers and the disguised ones that add to them, by start and then in the order of KINDS.
+
+        Disguises are sought between each ``suspect`` start and end, by default in the whole text.
+        """
+        found = list(plain_spans(text))
+        stretches = [(0, len(text))] if suspect is None else suspect
+        if revealed := [span for start, end in stretches for span in self._revealed(text[start:end], start)]:
+            plain = {kind: [span for span in found if span.kind == kind] for kind in KINDS}
+            found += [span for span in revealed if not _is_known(span, plain[span.kind])]
+        return sorted(found, key=lambda span: (span.start, KINDS.index(span.kind), span.end))
+
+    def _revealed(self, stretch: str, offset: int) -> Iterator[Span]:
+        """The identifiers of a stretch that the transducers change, at their places in the whole text."""
+        rewrites, normalised = [], stretch
+        for transducer in self.transducers:
             rewrites.append(transducer.rewrite(normalised))
             normalised = rewrites[-1].text
-        if normalised != text:
-            plain = {kind: [span for span in found if span.kind == kind] for kind in KINDS}
+        if normalised != stretch:
             for kind, start, end, _ in plain_spans(normalised):
                 for rewrite in reversed(rewrites):
                     start, end = rewrite.source(start)[0], rewrite.source(end - 1)[1]
-                if not _is_known(span := Span(kind, start, end, True), plain[kind]):
-                    found.append(span)
-        return sorted(found, key=lambda span: (span.start, KINDS.index(span.kind), span.end))
+                yield Span(kind, offset + start, offset + end, True)
+
+
+def _suspect_stretches(texts: pa.Array) -> list[list[tuple[int, int]]]:
+    """For each text, the start and end of every run of lines that show a sign of disguise."""
+    split = pc.split_pattern(texts, "\n")
+    lines, stretches = split.flatten(), [[] for _ in range(len(texts))]
+    suspect = np.flatnonzero(pc.match_substring_regex(lines, _SIGNS_OF_DISGUISE).to_numpy(zero_copy_only=False))
+    lengths, owners = pc.utf8_length(lines).to_numpy(), pc.list_parent_indices(split).to_numpy()[suspect]
+    places = starts_of(lengths + 1)
+    starts = places[suspect] - places[split.offsets.to_numpy()[owners]]
+    for owner, start, end in zip(owners.tolist(), starts.tolist(), (starts + lengths[suspect]).tolist()):
+        own = stretches[owner]
+        own.append((own.pop()[0] if own and own[-1][1] + 1 == start else start, end))
+    return stretches
 
 
 def _masked(text: str, spans: list[Span]) -> str:

@@ -2,6 +2,7 @@
 
 import hashlib
 import re
+from itertools import product
 
 import pyarrow as pa
 import pytest
@@ -53,7 +54,7 @@ def test_plain_spans_are_those_of_the_patterns_and_the_screen_hides_nothing(text
     found = spans(text)
     assert [span[:3] for span in found if not span.disguised] == brute_force(text)
     assert all(0 <= span.start < span.end <= len(text) for span in found)
-    assert found == DETECTOR.spans(text, may_be_disguised=True)
+    assert found == DETECTOR.spans(text, suspect=[(0, len(text))])
 
 
 @pytest.mark.parametrize(
@@ -178,3 +179,27 @@ def test_redaction_masks_overlaps_once_and_keeps_the_rest(spark):
     texts = [None, "", "No one here.", "Mail jаne@example.org or 192[.]0[.]2[.]1, call +41111111111114!"]
     masked = documents(spark, texts).select("doc_id", redacted("text"))
     assert_rows(masked, enumerate([*texts[:3], "Mail <EMAIL> or <IP>, call <PHONE>!"]))
+
+
+def test_undoing_only_suspect_lines_finds_what_undoing_the_whole_text_finds():
+    lines = [
+        "",
+        "Déjà vu, and it’s “plain” prose.",
+        "write to jo@example.com",
+        "𝐣𝐨 [at] example [dot] org\r",
+        "jo at ",
+        "example dot com",
+        "+1 415 555 013",
+        "two",
+        "plus one 4l5 555 O132 – or 10.0.0.1",
+    ]
+    texts = ["\n".join(three) for three in product(lines, repeat=3)]
+    found = list(DETECTOR.spans_in(pa.array(["left out", *texts])[1:]))
+    assert found == [DETECTOR.spans(text) for text in texts]
+    assert sum(span.disguised for spans in found for span in spans) > 400
+
+
+def test_a_disguise_at_the_end_of_twenty_megabytes_is_found():
+    filler = "Nothing but prose on this line.\n" * 650_000
+    (spans,) = DETECTOR.spans_in(pa.array([f"{filler}jo [at] example [dot] org"]))
+    assert spans == [("email", len(filler), len(filler) + 25, True)]
