@@ -34,9 +34,11 @@ def page_fields(kind: Text, html: Text, rules: Mapping[str, Mapping[str, Rule]]
 
 
 def field_columns(pages: DataFrame, kind: str, fields: Collection[str]) -> DataFrame:
-    """Pages of one kind with ``html`` replaced by one column per field."""
+    """Pages of one kind with ``html`` replaced by one column per field, and by the ``extract_error`` of any."""
     read = page_fields(F.lit(kind), "html", {kind: {field: PAGE_RULES[kind][field] for field in fields}})
     values = {field: F.col("_read")[number].valeur for number, field in enumerate(fields)}
+    failures = F.transform("_read", lambda field: F.concat(field.colonne, F.lit(": "), field.extract_error))
+    values["extract_error"] = F.nullif(F.array_join(failures, "; "), F.lit(""))
     return pages.withColumn("_read", read).withColumns(values).drop("html", "_read")
 
 
@@ -54,15 +56,23 @@ def extraction_errors(fields: DataFrame, *page: str) -> DataFrame:
 
 
 def review_rows(pages: DataFrame) -> DataFrame:
-    """Review pages with ``html`` replaced by one row per review, its ``position`` counted from 1."""
+    """Review pages with ``html`` replaced by one row per review, its ``position`` counted from 1.
 
-    @F.arrow_udf(_spark_records(REVIEW_RULES))
-    def reviews(sources: pa.Array) -> pa.Array:
-        found = (read_fields(source, {"reviews": page_reviews})[0].value for source in sources.to_pylist())
-        return pa.array(found, _arrow_records(REVIEW_RULES))
+    A page on which anything failed has one more row, without a position, that holds its ``extract_error``.
+    """
+    columns = ("position", *REVIEW_RULES, "extract_error")
+
+    def rows_of(source: str | None) -> list[dict[str, str | None]]:
+        ((_, reviews, error),) = read_fields(source, {"reviews": page_reviews})
+        rows = [{"position": str(position), **review} for position, review in enumerate(reviews or (), 1)]
+        return [*rows, {"extract_error": error}] if error else rows
+
+    @F.arrow_udf(_spark_records(columns))
+    def extracted(sources: pa.Array) -> pa.Array:
+        return pa.array(map(rows_of, sources.to_pylist()), _arrow_records(columns))
 
-    items = pages.select("*", F.posexplode(reviews(F.make_valid_utf8("html"))).alias("position", "_review"))
-    return items.withColumn("position", F.col("position") + 1).select("*", "_review.*").drop("html", "_review")
+    items = pages.select("*", F.inline(extracted(F.make_valid_utf8("html"))))
+    return items.withColumn("position", F.col("position").cast("int")).drop("html")
 
 
 def _spark_records(names: Collection[str]) -> str:

@@ -1,7 +1,7 @@
 """The fields of each kind of saved page, as plain tables. A bad page gives nulls, never an error.
 
-The folder holds the pages themselves, or the table ``web_files``. Failures are logged on the executors;
-``page_quarantine`` and the jobs that store fields also write them to a table.
+The folder holds the pages themselves, or the table ``web_files``. With ``errors``, a last column ``extract_error``
+says which fields of a page failed and why, so that a failure can be told from a field that the page does not show.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,29 +19,37 @@ def _pages(spark: SparkSession, folder: str, kind: str) -> DataFrame:
     return content_as_html(spread(pages.drop("modified_at")))
 
 
-def job_page_fields(spark: SparkSession, folder: str) -> DataFrame:
+def _reported(rows: DataFrame, errors: bool) -> DataFrame:
+    fields = rows.drop("extract_error")
+    return rows.select(*fields.columns, "extract_error") if errors else fields
+
+
+def job_page_fields(spark: SparkSession, folder: str, errors: bool = False) -> DataFrame:
     """Title, employer, place, description, level and posting date of each job page."""
-    return field_columns(_pages(spark, folder, JOB_PAGE), JOB_PAGE, PAGE_RULES[JOB_PAGE])
+    return _reported(field_columns(_pages(spark, folder, JOB_PAGE), JOB_PAGE, PAGE_RULES[JOB_PAGE]), errors)
 
 
-def company_page_fields(spark: SparkSession, folder: str) -> DataFrame:
+def company_page_fields(spark: SparkSession, folder: str, errors: bool = False) -> DataFrame:
     """Name, head office, staff size and sector of each company page, and whether any of them is missing."""
     fields = PAGE_RULES[COMPANY_PAGE]
     companies = field_columns(_pages(spark, folder, COMPANY_PAGE), COMPANY_PAGE, fields)
-    return companies.withColumn("incomplete", F.exists(F.array(*fields), F.isnull))
+    return _reported(companies.withColumn("incomplete", F.exists(F.array(*fields), F.isnull)), errors)
 
 
-def review_page_fields(spark: SparkSession, folder: str) -> DataFrame:
+def review_page_fields(spark: SparkSession, folder: str, errors: bool = False) -> DataFrame:
     """Company name and mean score of each review page, whichever layout it has."""
-    return field_columns(_pages(spark, folder, REVIEW_PAGE), REVIEW_PAGE, ["nom_entreprise", "note_moy_entreprise"])
+    fields = ["nom_entreprise", "note_moy_entreprise"]
+    return _reported(field_columns(_pages(spark, folder, REVIEW_PAGE), REVIEW_PAGE, fields), errors)
 
 
-def review_page_items(spark: SparkSession, folder: str) -> DataFrame:
-    """Every single review of the review pages, in page order."""
-    return review_rows(_pages(spark, folder, REVIEW_PAGE))
+def review_page_items(spark: SparkSession, folder: str, errors: bool = False) -> DataFrame:
+    """Every single review of the review pages, in page order. A page's errors come in a row without a position."""
+    rows = review_rows(_pages(spark, folder, REVIEW_PAGE))
+    return rows if errors else rows.where(F.isnotnull("position")).drop("extract_error")
 
 
-def review_page_json(spark: SparkSession, folder: str) -> DataFrame:
+def review_page_json(spark: SparkSession, folder: str, errors: bool = False) -> DataFrame:
     """The reviews of each review page, counted and packed into one ordered JSON object."""
     packed = field_columns(_pages(spark, folder, REVIEW_PAGE), REVIEW_PAGE, ["avis"])
-    return packed.select("file_name", F.size(F.json_object_keys("avis")).alias("n_avis"), "avis")
+    count = F.size(F.json_object_keys("avis")).alias("n_avis")
+    return _reported(packed.select("file_name", count, "avis", "extract_error"), errors)
