@@ -1,9 +1,12 @@
-"""Nearest neighbours by inner product, searched through randomly rotated one-bit codes.
+"""Nearest neighbours by inner product, searched through the one-bit codes of ``bit_codes``.
 
-After Gao and Long, "RaBitQ: Quantizing High-Dimensional Vectors with a Theoretical Error Bound" (SIGMOD 2024).
-A vector's code is the signs of its rotated offset from the centre of all vectors. With one correction scalar the code
-gives an unbiased estimate of any inner product, and a second scalar bounds the error. Only vectors whose upper bound
-reaches a query's worst neighbour so far are reranked, on their original components.
+A search has three steps, of which only the last reads an original vector of the index:
+
+1. Floors. Each query estimates the codes of its likeliest cells. Its last neighbour should reach the lower bound that
+   as many vectors reach as it wants neighbours.
+2. Shortlist. A vector is listed for the queries whose floor its upper bound reaches. A query skips the cells in which
+   no vector, given its distance from the centre, could do so.
+3. Reranking. The listed vectors are fetched and scored exactly.
 
 Rows have a ``vec_id`` and an ``embedding``. Those take no part whose id is null or whose vector is null, empty, zero
 or has a null or non-finite component. Shorter vectors count as padded with zeros. An empty table gives no rows, and
@@ -16,84 +19,70 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobmart.llm.batches import from_lists, ranges, strings
+from jobmart.llm.bit_codes import Codes, Quantizer
 from jobmart.llm.bounded import share
+from jobmart.llm.query_blocks import IDENTITY, QueryBlocks, blocks_for
+from jobmart.operators.frames import on_all_cores
 from jobmart.operators.numbering import top_per_group
 from jobmart.sources.workspace import stage
 
-# Queries that fit one block of this size are broadcast. More of them meet the index in tiles of one block of each.
+# A task holds about this much of queries, and in a tile as much of the index.
 BLOCK_BYTES = 32 << 20
+# The centres are fitted on about this much of vectors, chosen by hash. Every vector is then indexed.
+SAMPLE_BYTES = 32 << 20
+# A query takes its floor from this share of the cells. Fewer lower the floor and so lengthen the shortlist.
+PROBED_SHARE = 1 / 8
 
-# A task estimates this many queries against this many codes at a time, and reranks this many components.
-_STEP_QUERIES, _STEP_CODES, _RERANKED_COMPONENTS = 256, 4096, 1 << 18
+# A task makes this many estimates at a time, and multiplies this many components when it reranks.
+_STEP_ESTIMATES, _RERANKED_COMPONENTS = 1 << 20, 1 << 18
 
+_CODE_TYPE = "struct<cell: bigint, code: binary, scale: double, error: double, radius: double>"
 _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
-_FOUND_TYPES = "query_id bigint, vec_id bigint, score double"
+_LISTED = pa.schema(dict.fromkeys([*IDENTITY, "query_block"], pa.int64()) | {"askers": pa.list_(pa.int32())})
 
 
 def usable_vectors(rows: DataFrame) -> DataFrame:
+    """The ``vec_id`` and ``embedding`` of the rows that take part, and a ``digest`` that equal vectors share."""
     finite = "forall(embedding, x -> nvl(abs(x) < double('inf'), false)) AND exists(embedding, x -> x != 0)"
-    return rows.select(F.col("vec_id").cast("bigint"), "embedding").where(f"vec_id IS NOT NULL AND {finite}")
-
-
-def _matrix(vectors: pa.Array | pa.ChunkedArray, dimensions: int) -> np.ndarray:
-    values, lengths = from_lists(vectors)
-    matrix = np.zeros((len(lengths), lengths.max(initial=dimensions)))
-    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = values
-    return matrix[:, :dimensions]
-
+    vectors = rows.select(F.col("vec_id").cast("bigint"), "embedding").where(f"vec_id IS NOT NULL AND {finite}")
+    return vectors.withColumn("digest", F.xxhash64("embedding"))
 
-class Quantizer(NamedTuple):
-    """``rotation`` has orthonormal rows: it pads a vector to one component per bit and rotates it at random."""
 
-    centre: np.ndarray
-    rotation: np.ndarray
+class Shortlist(NamedTuple):
+    """``listed`` names vectors to rerank, each with a ``query_block`` and the places there of its ``askers``."""
 
-    @classmethod
-    def around(cls, centre: np.ndarray, min_bits: int, seed: int) -> "Quantizer":
-        bits = -(-max(min_bits, len(centre)) // 64) * 64
-        return cls(centre, np.linalg.qr(np.random.default_rng(seed).standard_normal((bits, len(centre))))[0].T)
-
-    def encode(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Per vector: its packed signs, the scale of its estimates, and their standard error for a unit query."""
-        rotated = (vectors - self.centre) @ self.rotation
-        bits, length = rotated.shape[1], np.linalg.norm(rotated, axis=1)
-        cosine = np.divide(np.abs(rotated).sum(axis=1), length * bits**0.5, np.ones_like(length), where=length > 0)
-        error = length * np.sqrt(np.maximum(1 / cosine**2 - 1, 0) / (bits - 1))
-        # The added trifle covers the rounding of estimates, which are made in single precision.
-        error += 1e-5 * (length + np.linalg.norm(self.centre))
-        return np.packbits(rotated > 0, axis=1), length / (cosine * bits**0.5), error
-
-    def estimates(self, unit_queries: np.ndarray, codes: np.ndarray, scales: np.ndarray) -> np.ndarray:
-        """Estimated inner products, with a row per query and a column per code."""
-        signs = np.unpackbits(codes, axis=1).astype(np.float32) * 2 - 1
-        estimates = ((unit_queries @ self.rotation).astype(np.float32) @ signs.T) * scales
-        return np.add(estimates, (unit_queries @ self.centre)[:, None], out=estimates)
+    queries: QueryBlocks
+    listed: DataFrame
 
 
 class VectorIndex(NamedTuple):
-    """``entries`` is a stored table of every vector's ``vec_id``, ``embedding``, ``code``, ``scale`` and ``error``."""
+    """``entries`` is a stored table of the distinct ``usable_vectors`` with the columns of their ``Codes``."""
 
     quantizer: Quantizer
     entries: DataFrame
 
     @classmethod
-    def build(cls, rows: DataFrame, min_bits: int = 256, seed: int = 0) -> "VectorIndex":
+    def build(
+        cls, rows: DataFrame, min_bits: int = 256, seed: int = 0, sample_bytes: int = SAMPLE_BYTES
+    ) -> "VectorIndex":
         """Codes have a bit per dimension, but at least ``min_bits``. Errors fall with the root of their length."""
-        vectors = usable_vectors(rows)
-        means = vectors.select(F.posexplode("embedding")).groupBy("pos").avg("col").collect()
-        quantizer = Quantizer.around(np.array([mean for _, mean in sorted(means)]), min_bits, seed)
+        vectors = stage(usable_vectors(rows).distinct())
+        total, dimensions = vectors.selectExpr("count(*)", "nvl(max(size(embedding)), 1)").first()
+        chosen = F.pmod(F.xxhash64(*IDENTITY), F.lit(max(total, 1))) < sample_bytes // (8 * dimensions)
+        sample = vectors.where(chosen).toArrow().sort_by([(name, "ascending") for name in IDENTITY])
+        quantizer = Quantizer.fit(_matrix(sample["embedding"], dimensions), min_bits, seed)
         shared = share(rows.sparkSession, quantizer)
 
         def encode(embeddings: pa.Array) -> pa.Array:
-            codes, scales, errors = shared.value.encode(_matrix(embeddings, len(shared.value.centre)))
-            return pa.StructArray.from_arrays([list(map(bytes, codes)), scales, errors], ["code", "scale", "error"])
+            codes = shared.value.encode(_matrix(embeddings, dimensions))
+            return pa.StructArray.from_arrays(codes._replace(code=list(map(bytes, codes.code))), codes._fields)
 
-        coded = F.arrow_udf(encode, "struct<code: binary, scale: double, error: double>")("embedding").alias("coded")
-        return cls(quantizer, stage(vectors.select("*", coded).select("vec_id", "embedding", "coded.*")))
+        coded = vectors.withColumn("coded", F.arrow_udf(encode, _CODE_TYPE)("embedding"))
+        return cls(quantizer, stage(coded.select(*vectors.columns, "coded.*")))
 
     def search(
         self, queries: DataFrame, count: int = 20, confidence: float = 2.5, block_bytes: int = BLOCK_BYTES
@@ -103,20 +92,33 @@ class VectorIndex(NamedTuple):
         A vector with the query's own id is no neighbour. Ties go to the smaller id, and a repeated id counts once,
         with its best score. Bounds are ``confidence`` standard errors wide; infinity makes the search exhaustive.
         """
-        dimensions = len(self.quantizer.centre)
+        blocks, listed = self.shortlist(queries, count, confidence, block_bytes)
+        fetched = self.entries.select(*IDENTITY, "embedding").join(stage(listed), IDENTITY)
+        if blocks.shared:
+            fetched = on_all_cores(fetched, *IDENTITY)
+        row_bytes = 8 * self.quantizer.dimensions + 4 * F.size("askers")
+        found = blocks.meet(fetched, row_bytes, partial(_reranked, self.quantizer.dimensions, count), _FOUND)
+        return _ranked(found, count).select("query_id", F.col("position").alias("rank"), "vec_id", "score")
+
+    def shortlist(
+        self, queries: DataFrame, count: int = 20, confidence: float = 2.5, block_bytes: int = BLOCK_BYTES
+    ) -> Shortlist:
+        """What ``search`` reranks, chosen from the codes alone."""
+        dimensions = self.quantizer.dimensions
         # Components beyond those of the index would only be multiplied by zero.
         queries = stage(usable_vectors(queries).withColumn("embedding", F.slice("embedding", 1, dimensions)).distinct())
-        scan = partial(_scan, self.quantizer, count, confidence)
-        query_blocks = _blocks(queries, 8 * dimensions + 24 * count, block_bytes)
-        if query_blocks == 1:
-            shared = share(queries.sparkSession, queries.toArrow())
-            found = self.entries.mapInArrow(lambda batches: scan(shared.value, batches), _FOUND_TYPES)
-        else:
-            entry_blocks = _blocks(self.entries, 8 * dimensions + self.quantizer.rotation.shape[1] // 8, block_bytes)
-            found = _scan_tiles(scan, queries, query_blocks, self.entries.distinct(), entry_blocks)
-        best = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
-        ranked = top_per_group(best, ["query_id"], [F.desc("score"), "vec_id"], count)
-        return ranked.select("query_id", F.col("position").alias("rank"), "vec_id", "score")
+        blocks = blocks_for(queries.count() * (8 * dimensions + 24 * count), block_bytes)
+        # Equal vectors tie, so only their smallest ids can be neighbours. One of those may be the query's own.
+        codes = top_per_group(self.entries.drop("embedding"), ["digest"], ["vec_id"], count + 1).drop("position")
+        codes = stage(on_all_cores(codes, *IDENTITY).sortWithinPartitions("cell"))
+        code_bytes = F.lit(self.quantizer.bits // 8 + 8 * (len(codes.columns) - 1))
+
+        probe = partial(_lower_bounds, self.quantizer, count, confidence)
+        bounds = _ranked(QueryBlocks(queries, blocks, block_bytes).meet(codes, code_bytes, probe, _FOUND), count)
+        floors = bounds.where(F.col("position") == count).selectExpr("query_id AS vec_id", "score AS floor")
+        floored = QueryBlocks(stage(queries.join(floors, "vec_id", "left")), blocks, block_bytes)
+        sift = partial(_listed, self.quantizer, confidence)
+        return Shortlist(floored, floored.meet(codes, code_bytes, sift, _LISTED))
 
     def recall(self, queries: DataFrame, count: int = 20, confidence: float = 2.5) -> float:
         """The share of the true neighbours, as an exhaustive search gives them, that ``search`` finds."""
@@ -125,79 +127,140 @@ class VectorIndex(NamedTuple):
         return truth.agg(F.expr("nvl(avg(nvl(found, 0)), 1)")).first()[0]
 
 
-def _blocks(staged: DataFrame, row_bytes: int, block_bytes: int) -> int:
-    return max(-(-staged.count() * row_bytes // block_bytes), 1)
+def _ranked(found: DataFrame, count: int) -> DataFrame:
+    best = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
+    return top_per_group(best, ["query_id"], [F.desc("score"), "vec_id"], count)
 
 
-def _scan_tiles(
-    scan: Callable, queries: DataFrame, query_blocks: int, entries: DataFrame, entry_blocks: int
-) -> DataFrame:
-    """Let every block of queries scan every block of entries, in a task that holds just these two."""
-    blocks = {"query_block": query_blocks, "entry_block": entry_blocks}
+def _matrix(vectors: pa.Array | pa.ChunkedArray, dimensions: int) -> np.ndarray:
+    values, lengths = from_lists(vectors)
+    matrix = np.zeros((len(lengths), dimensions))
+    matrix[np.arange(dimensions) < lengths[:, None]] = values
+    return matrix
 
-    def dealt(rows: DataFrame, own: str, other: str) -> GroupedData:
-        home = f"pmod(xxhash64(vec_id, embedding), {blocks[own]}) AS {own}"
-        return rows.selectExpr("*", home, f"explode(sequence(0L, {blocks[other] - 1}L)) AS {other}").groupBy(*blocks)
 
-    def scan_tile(query_block: pa.Table, entry_block: pa.Table) -> pa.Table:
-        return pa.Table.from_batches(scan(query_block, entry_block.to_batches()), _FOUND)
+def _pieces(rows: np.ndarray, most: int) -> list[np.ndarray]:
+    return np.array_split(rows, blocks_for(len(rows), max(most, 1)))
 
-    tiles = dealt(queries, "query_block", "entry_block").cogroup(dealt(entries, "entry_block", "query_block"))
-    return tiles.applyInArrow(scan_tile, _FOUND_TYPES)
 
+class _Leaders:
+    """The best vectors so far of a block of queries: parallel arrays, ordered by query and then best first."""
 
-class _Shortlists:
-    """The best neighbours so far of a few queries: parallel arrays, ordered by query and then best first."""
+    def __init__(self, ids: np.ndarray, count: int):
+        self.ids, self.count, self.worst = ids, count, np.full(len(ids), -np.inf)
+        self.held, self.waiting = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))], 0
 
-    def __init__(self, ids: np.ndarray, vectors: np.ndarray, count: int):
-        self.ids, self.vectors, self.count = ids, vectors, count
-        self.lengths = np.maximum(np.linalg.norm(vectors, axis=1), np.finfo(float).tiny)[:, None]
-        self.owners, self.found, self.scores = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)
-        self.worst = np.full((len(ids), 1), -np.inf)
+    def offer(self, askers: np.ndarray, found: np.ndarray, scores: np.ndarray) -> None:
+        good = (scores >= self.worst[askers]) & (found != self.ids[askers])
+        self.held.append((askers[good], found[good], scores[good]))
+        self.waiting += np.count_nonzero(good)
+        if self.waiting > 2 * self.count * len(self.ids):
+            self._merge()
 
-    def consider(self, ids: np.ndarray, vectors: np.ndarray, upper_bounds: np.ndarray) -> None:
-        """Rerank the vectors whose bound, given for unit queries, could earn them a place."""
-        waiting = self.ids[:, None] != ids
-        if np.isinf(self.worst).any() and len(ids) > (first := 2 * self.count):
-            # The likeliest few go first, to give the others something to beat.
-            columns = np.argpartition(upper_bounds, -first, axis=1)[:, -first:].ravel()
-            rows = np.repeat(np.arange(len(self.ids)), first)
-            others = waiting[rows, columns]
-            self._rerank(rows[others], columns[others], ids, vectors)
-            waiting[rows, columns] = False
-        self._rerank(*np.nonzero(waiting & (upper_bounds >= self.worst / self.lengths)), ids, vectors)
+    def batch(self) -> pa.RecordBatch:
+        askers, found, scores = self._merge()
+        return pa.record_batch([self.ids[askers], found, scores], schema=_FOUND)
 
-    def _rerank(self, rows: np.ndarray, columns: np.ndarray, ids: np.ndarray, vectors: np.ndarray) -> None:
-        scores, step = np.empty(len(rows)), _RERANKED_COMPONENTS // vectors.shape[1] + 1
-        for start in range(0, len(rows), step):
-            products = self.vectors[rows[start : start + step]] * vectors[columns[start : start + step]]
-            # Adding strictly from left to right gives equal vectors equal scores wherever they stand.
-            scores[start : start + step] = np.cumsum(products, axis=1, out=products)[:, -1]
-        good = scores >= self.worst[rows, 0]
-        owners, found = np.append(self.owners, rows[good]), np.append(self.found, ids[columns[good]])
-        scores = np.append(self.scores, scores[good])
-        order = np.lexsort((-scores, found, owners))
-        order = order[(np.diff(owners[order], prepend=-1) != 0) | (np.diff(found[order], prepend=0) != 0)]
-        order = order[np.lexsort((-scores[order], owners[order]))]
-        places = ranges(0, np.bincount(owners[order]))
+    def _merge(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        askers, found, scores = map(np.concatenate, zip(*self.held))
+        order = np.lexsort((-scores, found, askers))
+        order = order[(np.diff(askers[order], prepend=-1) != 0) | (np.diff(found[order], prepend=0) != 0)]
+        order = order[np.lexsort((-scores[order], askers[order]))]
+        places = ranges(0, np.bincount(askers[order]))
         last, order = order[places == self.count - 1], order[places < self.count]
-        self.worst[owners[last], 0] = scores[last]
-        self.owners, self.found, self.scores = owners[order], found[order], scores[order]
-
-
-def _scan(
+        self.worst[askers[last]] = scores[last]
+        self.held, self.waiting = [(askers[order], found[order], scores[order])], 0
+        return self.held[0]
+
+
+class _Step(NamedTuple):
+    """Some ``rows`` of a batch that lie in one cell, estimated for the ``askers`` that look into it."""
+
+    askers: np.ndarray
+    rows: np.ndarray
+    codes: Codes
+    to_centre: np.ndarray
+    to_offsets: np.ndarray
+
+
+class _Estimator:
+    """A block of queries, scaled to unit length, that meets codes cell by cell."""
+
+    def __init__(self, quantizer: Quantizer, queries: pa.Table):
+        vectors = _matrix(queries["embedding"], quantizer.dimensions)
+        self.quantizer, self.lengths = quantizer, np.maximum(np.linalg.norm(vectors, axis=1), np.finfo(float).tiny)
+        self.units = vectors / self.lengths[:, None]
+
+    def steps(self, batch: pa.RecordBatch, looks: Callable[[np.ndarray, float], np.ndarray]) -> Iterator[_Step]:
+        """``looks`` picks a cell's queries by their products with its centre and the most that an offset can add."""
+        packed = np.frombuffer(b"".join(strings(batch["code"])), np.uint8).reshape(-1, self.quantizer.bits // 8)
+        codes = Codes(*(packed if name == "code" else batch[name].to_numpy() for name in Codes._fields))
+        for cell in np.unique(codes.cell):
+            members, to_centre = np.flatnonzero(codes.cell == cell), self.units @ self.quantizer.centres[cell]
+            askers = np.flatnonzero(looks(to_centre, (codes.radius[members] + codes.error[members]).max()))
+            if not len(askers):
+                continue
+            units = self.units[askers].astype(np.float32)
+            for rows in _pieces(members, _STEP_ESTIMATES // max(len(askers), self.quantizer.bits)):
+                own = codes.take(rows)
+                yield _Step(askers, rows, own, to_centre[askers], self.quantizer.offset_estimates(units, own))
+
+    def least_probed(self) -> np.ndarray:
+        """Per query, a product that only the centres of its likeliest cells reach."""
+        centres = self.quantizer.centres
+        products = (units @ centres.T for units in _pieces(self.units, _STEP_ESTIMATES // len(centres)))
+        least = np.concatenate([np.quantile(some, 1 - PROBED_SHARE, axis=1, method="lower") for some in products])
+        return least - 1e-9 * np.abs(least)
+
+
+def _lower_bounds(
     quantizer: Quantizer, count: int, confidence: float, queries: pa.Table, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Each query's nearest vectors in one part of the index."""
-    ids, wanted = queries["vec_id"].to_numpy(), _matrix(queries["embedding"], len(quantizer.centre))
-    parts = (slice(start, start + _STEP_QUERIES) for start in range(0, len(ids), _STEP_QUERIES))
-    groups = [_Shortlists(ids[part], wanted[part], count) for part in parts]
-    for step in (batch.slice(start, _STEP_CODES) for batch in batches for start in range(0, len(batch), _STEP_CODES)):
-        codes = np.frombuffer(b"".join(strings(step["code"])), np.uint8).reshape(len(step), -1)
-        vectors = _matrix(step["embedding"], len(quantizer.centre))
-        for group in groups:
-            bounds = quantizer.estimates(group.vectors / group.lengths, codes, step["scale"].to_numpy())
-            bounds += confidence * step["error"].to_numpy()
-            group.consider(step["vec_id"].to_numpy(), vectors, bounds)
-    for group in groups:
-        yield pa.record_batch({"query_id": group.ids[group.owners], "vec_id": group.found, "score": group.scores})
+    """Each query's greatest lower bounds among the codes of its likeliest cells."""
+    estimator, leaders = _Estimator(quantizer, queries), _Leaders(queries["vec_id"].to_numpy(), count)
+    least = estimator.least_probed()
+    for batch in batches:
+        ids = batch["vec_id"].to_numpy()
+        for step in estimator.steps(batch, lambda to_centre, _: to_centre >= least):
+            bounds = np.minimum(step.to_offsets - confidence * step.codes.error, step.codes.radius)
+            kept = min(count + 1, len(step.rows))
+            columns = np.argpartition(bounds, -kept, axis=1)[:, -kept:]
+            best = np.take_along_axis(bounds, columns, axis=1) + step.to_centre[:, None]
+            best *= estimator.lengths[step.askers, None]
+            leaders.offer(np.repeat(step.askers, kept), ids[step.rows[columns.ravel()]], best.ravel())
+    yield leaders.batch()
+
+
+def _listed(
+    quantizer: Quantizer, confidence: float, queries: pa.Table, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """The codes whose upper bound reaches the floor of some query. A query without a floor asks for all."""
+    estimator = _Estimator(quantizer, queries)
+    floors = queries["floor"].fill_null(-np.inf).to_numpy() / estimator.lengths
+    for batch in batches:
+        for step in estimator.steps(batch, lambda to_centre, reach: to_centre + reach >= floors):
+            bounds = np.add(step.to_offsets, confidence * step.codes.error, out=step.to_offsets)
+            columns, places = np.nonzero((bounds >= (floors[step.askers] - step.to_centre)[:, None]).T)
+            if len(columns):
+                starts = np.flatnonzero(np.diff(columns, prepend=-1))
+                offsets = pa.array(np.append(starts, len(columns)), pa.int32())
+                askers = pa.ListArray.from_arrays(offsets, step.askers[places].astype(np.int32))
+                named = batch.select(IDENTITY).take(step.rows[columns[starts]]).columns
+                block = pa.repeat(queries["query_block"][0], len(starts))
+                yield pa.record_batch([*named, block, askers], schema=_LISTED)
+
+
+def _reranked(
+    dimensions: int, count: int, queries: pa.Table, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Each query's nearest among the fetched vectors that it asked for."""
+    wanted, leaders = _matrix(queries["embedding"], dimensions), _Leaders(queries["vec_id"].to_numpy(), count)
+    for batch in batches:
+        ids, vectors = batch["vec_id"].to_numpy(), _matrix(batch["embedding"], dimensions)
+        askers, lengths = from_lists(batch["askers"])
+        owners, most = np.repeat(np.arange(len(ids)), lengths), _RERANKED_COMPONENTS // dimensions
+        for places, rows in zip(_pieces(askers, most), _pieces(owners, most)):
+            products = wanted[places] * vectors[rows]
+            # Adding strictly from left to right gives equal vectors equal scores wherever they stand.
+            leaders.offer(places, ids[rows], np.cumsum(products, axis=1, out=products)[:, -1])
+    yield leaders.batch()

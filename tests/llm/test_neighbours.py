@@ -1,7 +1,8 @@
 import numpy as np
 import pytest
 
-from jobmart.llm.neighbours import Quantizer, VectorIndex
+from jobmart.llm.bit_codes import Quantizer
+from jobmart.llm.neighbours import VectorIndex
 from jobmart.llm.queries import nearest_embeddings
 from jobmart.operators.frames import small_frame
 from tests.llm.corpus import SCHEMAS, with_clashing_columns, write_corpus
@@ -17,10 +18,11 @@ def test_estimates_are_unbiased_and_their_bounds_hold_and_prune():
     vectors = random.normal(1, size=(5000, 48)) * random.uniform(0.5, 2, (5000, 1))
     queries = random.normal(size=(50, 48))
     queries /= np.linalg.norm(queries, axis=1, keepdims=True)
-    quantizer = Quantizer.around(vectors.mean(axis=0), min_bits=256, seed=1)
-    codes, scales, errors = quantizer.encode(vectors)
-    estimates, truth = quantizer.estimates(queries, codes, scales), queries @ vectors.T
-    assert codes.shape == (5000, 32) and abs(((estimates - truth) / errors).mean()) < 0.02
+    quantizer = Quantizer.fit(vectors, min_bits=256, seed=1)
+    codes = quantizer.encode(vectors)
+    estimates = queries @ quantizer.centres[codes.cell].T + quantizer.offset_estimates(queries, codes)
+    errors, truth = codes.error, queries @ vectors.T
+    assert codes.code.shape == (5000, 32) and abs(((estimates - truth) / errors).mean()) < 0.02
     assert np.mean(truth <= estimates + 2.5 * errors) > 0.99
     assert np.mean(estimates + 2.5 * errors >= np.sort(truth)[:, [-20]]) < 0.05
 
@@ -64,3 +66,44 @@ def test_odd_vectors(spark, block_bytes):
     rows = vectors_of(spark, rows)
     found = VectorIndex.build(rows).search(rows.where("vec_id != 3"), block_bytes=block_bytes)
     assert_rows(found, [(1, 1, 3, 2.0**100), (1, 2, 2, -2.0), (2, 1, 1, -2.0), (2, 2, 3, -(2.0**101))])
+
+
+def reranked_pairs(shortlist):
+    return shortlist.listed.selectExpr("sum(size(askers))").first()[0]
+
+
+@pytest.mark.parametrize("block_bytes", [60_000, 1 << 20])
+def test_clustered_vectors_are_shortlisted_without_reading_any_of_them(spark, block_bytes):
+    random = np.random.default_rng(3)
+    vectors = random.normal(size=(12, 32))[random.integers(12, size=6000)] + random.normal(0, 0.01, (6000, 32))
+    vectors = vectors.astype(np.float32).astype(float)
+    rows = vectors_of(spark, list(enumerate(vectors.tolist())))
+    index, queries = VectorIndex.build(rows), rows.where("vec_id % 50 = 0")
+    only_codes = index._replace(entries=index.entries.drop("embedding"))
+    assert reranked_pairs(only_codes.shortlist(queries, block_bytes=block_bytes)) < 120 * 500 / 3
+    plan = index.shortlist(queries, block_bytes=block_bytes).listed._jdf.queryExecution().optimizedPlan().toString()
+    scans = [line for line in plan.splitlines() if "Relation" in line and "code#" in line]
+    assert scans and not any("embedding" in scan for scan in scans)
+    assert ("FlatMapCoGroupsInArrow" in plan) == (block_bytes == 60_000)
+
+    products = vectors[::50] @ vectors.T
+    products[np.arange(120), np.arange(120) * 50] = -np.inf
+    truth = {(query * 50, vec_id) for query, row in enumerate(products) for vec_id in np.argsort(-row)[:20]}
+    found = {(row.query_id, row.vec_id) for row in index.search(queries, block_bytes=block_bytes).collect()}
+    assert len(found) == len(truth) and len(found & truth) >= 0.99 * len(truth)
+
+
+def test_a_crowd_of_copies_does_not_lengthen_the_shortlist(spark):
+    rows = vectors_of(spark, [(n, [3.0, 4.0]) for n in range(3000)])
+    assert reranked_pairs(VectorIndex.build(rows).shortlist(rows.where("vec_id % 50 = 0"), count=5)) == 60 * 6
+
+
+def test_an_index_fitted_on_no_sample_still_holds_every_vector(spark):
+    rows = vectors_of(spark, [(n, [float(n), 1.0]) for n in range(1, 200)])
+    found = VectorIndex.build(rows, sample_bytes=0).search(rows.where("vec_id = 199"), count=2)
+    assert_rows(found.drop("score"), [(199, 1, 198), (199, 2, 197)])
+
+
+def test_no_vectors_or_no_queries_give_no_rows(spark):
+    some, none = vectors_of(spark, [(1, [1.0, 2.0]), (2, [2.0, 1.0])]), vectors_of(spark, [(1, None)]).limit(0)
+    assert VectorIndex.build(none).search(some).isEmpty() and VectorIndex.build(some).search(none).isEmpty()
