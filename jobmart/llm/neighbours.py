@@ -26,7 +26,7 @@ from jobmart.llm.batches import from_lists, ranges, strings
 from jobmart.llm.bit_codes import Codes, Quantizer
 from jobmart.llm.bounded import share
 from jobmart.llm.query_blocks import IDENTITY, QueryBlocks, blocks_for
-from jobmart.operators.frames import on_all_cores
+from jobmart.operators.frames import spread
 from jobmart.operators.numbering import top_per_group
 from jobmart.sources.workspace import stage
 
@@ -93,9 +93,7 @@ class VectorIndex(NamedTuple):
         with its best score. Bounds are ``confidence`` standard errors wide; infinity makes the search exhaustive.
         """
         blocks, listed = self.shortlist(queries, count, confidence, block_bytes)
-        fetched = self.entries.select(*IDENTITY, "embedding").join(stage(listed), IDENTITY)
-        if blocks.shared:
-            fetched = on_all_cores(fetched, *IDENTITY)
+        fetched = spread(self.entries.select(*IDENTITY, "embedding")).join(stage(listed), IDENTITY)
         row_bytes = 8 * self.quantizer.dimensions + 4 * F.size("askers")
         found = blocks.meet(fetched, row_bytes, partial(_reranked, self.quantizer.dimensions, count), _FOUND)
         return _ranked(found, count).select("query_id", F.col("position").alias("rank"), "vec_id", "score")
@@ -110,7 +108,7 @@ class VectorIndex(NamedTuple):
         blocks = blocks_for(queries.count() * (8 * dimensions + 24 * count), block_bytes)
         # Equal vectors tie, so only their smallest ids can be neighbours. One of those may be the query's own.
         codes = top_per_group(self.entries.drop("embedding"), ["digest"], ["vec_id"], count + 1).drop("position")
-        codes = stage(on_all_cores(codes, *IDENTITY).sortWithinPartitions("cell"))
+        codes = spread(stage(codes)).sortWithinPartitions("cell")
         code_bytes = F.lit(self.quantizer.bits // 8 + 8 * (len(codes.columns) - 1))
 
         probe = partial(_lower_bounds, self.quantizer, count, confidence)
