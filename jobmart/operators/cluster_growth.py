@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from jobmart.operators.components import connected_components
 from jobmart.operators.frames import union_all
+from jobmart.operators.joins import rows_with_ids
 from jobmart.operators.resolution import directed_links
 from jobmart.operators.similar_names import similar_to_new_names
 from jobmart.sources.workspace import stage
@@ -54,7 +55,7 @@ def grow_clusters(stored: StoredClusters, newcomers: DataFrame, threshold: float
     edges = _contracted_edges(stored.names, arrived, known_again, directed_links(found.union(waking), threshold))
 
     nodes = edges.select(F.explode(F.array(*edges.columns)).alias("cluster_id"))
-    touched = stored.companies.join(nodes, "cluster_id", "left_semi").drop("cluster_size", "kept_id")
+    touched = rows_with_ids(stored.companies, nodes).drop("cluster_size", "kept_id")
     named = newcomers.join(arrived.selectExpr("name AS nom_normalise", "first_id"), "nom_normalise", "left")
     members = union_all([touched, named.withColumn("cluster_id", F.nvl("first_id", "cluster_id")).drop("first_id")])
     roots = connected_components(edges).withColumnRenamed("node", "cluster_id")

@@ -1,4 +1,7 @@
-"""Joins that stay balanced when one key holds a large share of the rows."""
+"""Joins that stay balanced when one key holds a large share of the rows, or that read little of a large table."""
+
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,6 +11,9 @@ from jobmart.sources.workspace import stage
 # A key with more rows than this on the left of a many-to-many join is cut into tiles.
 TILE_ROWS = 2000
 
+# Sought ids are described to a scan by at most this many spans, found from about 2 ** _BIN_BITS bins of equal width.
+MOST_SPANS, _BIN_BITS = 64, 12
+
 
 def tiled_join(
     left: DataFrame, right: DataFrame, key: str, condition: Column, most_rows_per_key: int, tile_rows: int = TILE_ROWS
@@ -39,3 +45,27 @@ def _deal_to_tiles(rows: DataFrame, crowded: DataFrame, key: str, own: str, ever
         F.pmod(F.hash(*rows.columns), side).alias(own),
         F.explode(F.sequence(F.lit(0), side - 1)).alias(every),
     )
+
+
+def rows_with_ids(stored: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows that have one of the whole numbers in the only column of ``ids``, which is read three times.
+
+    Spans that cover the ids are pushed down to the files. If those are sorted by that column, Parquet skips the row
+    groups and pages in between, so an old and a new id do not cause a scan of everything.
+    """
+    (name,) = ids.columns
+    covered = reduce(or_, (F.col(name).between(*span) for span in covering_spans(ids)), F.lit(False))
+    return stored.where(covered).join(ids, name, "left_semi")
+
+
+def covering_spans(ids: DataFrame, most_spans: int = MOST_SPANS) -> list[tuple[int, int]]:
+    """The first and last value of spans that hold all non-null ids and leave out the widest gaps between them."""
+    ids = ids.toDF("id").dropna()
+    low, high = ids.agg(F.min("id"), F.max("id")).first()
+    if low is None:
+        return []
+    bin_of = F.shiftright("id", max((high - low).bit_length() - _BIN_BITS, 0))
+    _, firsts, lasts = zip(*sorted(ids.groupBy(bin_of).agg(F.min("id"), F.max("id")).collect()))
+    widest_first = sorted(range(1, len(firsts)), key=lambda place: lasts[place - 1] - firsts[place])
+    cuts = sorted(widest_first[: most_spans - 1])
+    return [(firsts[start], lasts[end - 1]) for start, end in zip([0, *cuts], [*cuts, len(firsts)])]
