@@ -49,18 +49,25 @@ def landing_ledger_audit(spark: SparkSession, folder: str, lake: str | None = No
     )
 
 
-def extraction_coverage(spark: SparkSession, folder: str) -> DataFrame:
-    """Per kind of page and year, how often each field could not be extracted. A jump reveals a layout change."""
+def extraction_coverage(spark: SparkSession, folder: str, errors: bool = False) -> DataFrame:
+    """Per kind of page and year, how often each field could not be extracted. A jump reveals a layout change.
+
+    With ``errors``, ``n_failed`` tells how many of the missing values are due to a rule that failed, and
+    ``first_failure`` gives the ``file_name`` and ``extract_error`` of the first such page by name.
+    """
     kinds = F.array(*(F.when(matches_glob("file_name", pattern), kind) for kind, pattern in PAGE_PATTERNS.items()))
     pages = spread(Zone(spark, folder).read("web_files")).select(
-        F.explode(F.array_compact(kinds)).alias("type_fichier"), F.year(utc_day("modified_at")).alias("annee"), "html"
-    )
-    return (
-        field_rows(pages, without=["avis"])
-        .groupBy("type_fichier", "annee", "colonne")
-        .agg(F.count("*").alias("n_pages"), F.count_if(is_blank("valeur")).alias("n_missing"))
-        .withColumn("missing_share", F.expr("n_missing / n_pages"))
+        F.explode(F.array_compact(kinds)).alias("type_fichier"),
+        F.year(utc_day("modified_at")).alias("annee"),
+        "file_name",
+        "html",
     )
+    total, missing = F.count("*"), F.count_if(is_blank("valeur"))
+    measures = [total.alias("n_pages"), missing.alias("n_missing"), (missing / total).alias("missing_share")]
+    if errors:
+        failure = F.when(F.isnotnull("extract_error"), F.struct("file_name", "extract_error"))
+        measures += [F.count("extract_error").alias("n_failed"), F.min(failure).alias("first_failure")]
+    return field_rows(pages, without=["avis"]).groupBy("type_fichier", "annee", "colonne").agg(*measures)
 
 
 def star_orphan_keys(spark: SparkSession, folder: str) -> DataFrame:
