@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobmart.operators.frames import union_all
+from jobmart.operators.joins import rows_with_keys
 from jobmart.sources.workspace import stage
 
 _ROW = ["table_name", "row_id"]
@@ -18,19 +19,18 @@ def changed_ids(before: Mapping[str, DataFrame], after: Mapping[str, DataFrame],
     ``changed_columns`` names the columns whose set of values differs; it is empty if only repeats or combinations do.
     A table that ``before`` lacks was empty, and a column that one side lacks is null there.
 
-    Rows are compared by their SHA-256 digests, so only the values of changed ids are shuffled. Every step is a count,
-    however many rows an id has.
+    Rows are compared by their SHA-256 digests, so hardly any values but those of changed ids are shuffled. Every step
+    is a count, however many rows an id has.
     """
     rows = union_all(_as_values(name, id_column, before.get(name), after[name]) for name, id_column in ids.items())
     sides = [F.count_if(~F.col("is_after")).alias("n_before"), F.count_if("is_after").alias("n_after")]
-    distinct_rows = rows.groupBy(*_ROW, F.unhex(F.sha2(F.to_json("values"), 256))).agg(*sides)
+    distinct_rows = rows.groupBy(*_ROW, "digest").agg(*sides)
     totals = ["sum(n_before) AS n_before", "sum(n_after) AS n_after", "bool_or(n_before != n_after) AS differs"]
     change = F.when(F.col("n_before") == 0, "added").when(F.col("n_after") == 0, "removed").otherwise("changed")
     changes = stage(distinct_rows.groupBy(_ROW).agg(*map(F.expr, totals)).where("differs").withColumn("change", change))
 
     changed = changes.where("change = 'changed'")
-    same_id = [rows[column].eqNullSafe(changed[column]) for column in _ROW]
-    values = rows.join(changed, same_id, "left_semi").select(*_ROW, "is_after", F.explode("values"))
+    values = rows_with_keys(rows, changed.select(_ROW)).select(*_ROW, "is_after", F.explode("values"))
     one_sided = values.groupBy(*_ROW, "key", "value").agg(*sides).where("n_before = 0 OR n_after = 0")
     described = union_all([changed, one_sided.select(*_ROW, "key")]).groupBy(_ROW).agg(
         *(F.max(name).alias(name) for name in ("change", "n_before", "n_after")),
@@ -45,4 +45,6 @@ def _as_values(name: str, id_column: str, before: DataFrame | None, after: DataF
     columns = [column for column in both.columns if column != "_is_after"]
     values = F.map_from_arrays(F.lit(columns), F.array(*(both[column].cast("string") for column in columns)))
     row_id = both[id_column].cast("bigint")
-    return both.select(F.lit(name), row_id, "_is_after", values).toDF(*_ROW, "is_after", "values")
+    # The rows of a new table are all added, whatever they hold.
+    digest = F.lit(b"") if before is None else F.unhex(F.sha2(F.to_json(values), 256))
+    return both.select(F.lit(name), row_id, "_is_after", values, digest).toDF(*_ROW, "is_after", "values", "digest")

@@ -14,6 +14,12 @@ TILE_ROWS = 2000
 # Sought ids are described to a scan by at most this many spans, found from about 2 ** _BIN_BITS bins of equal width.
 MOST_SPANS, _BIN_BITS = 64, 12
 
+# A table of a few numbers a row is broadcast up to this many rows.
+MOST_BROADCAST_ROWS = 2_000_000
+
+# Sought keys are described to all tasks by a bitmap of 2 ** _BITMAP_BITS bits, however many there are.
+_BITMAP_BITS = 26
+
 
 def tiled_join(
     left: DataFrame, right: DataFrame, key: str, condition: Column, most_rows_per_key: int, tile_rows: int = TILE_ROWS
@@ -47,6 +53,25 @@ def _deal_to_tiles(rows: DataFrame, crowded: DataFrame, key: str, own: str, ever
     )
 
 
+def broadcast_if_few(rows: DataFrame) -> DataFrame:
+    """Count a narrow, stored table and mark it for broadcast if it is short. Spark would go by its files' size."""
+    return F.broadcast(rows) if rows.count() <= MOST_BROADCAST_ROWS else rows
+
+
+def rows_with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that equal one of ``keys`` in its columns, nulls included. The keys are read twice.
+
+    With too many keys to broadcast, a semi-join shuffles every row. A bitmap of their hashes stops most others first.
+    """
+    bit = F.pmod(F.xxhash64(*keys.columns), 1 << _BITMAP_BITS)
+    word, mask = F.shiftright(bit, 6), F.call_function("shiftleft", F.lit(1).cast("bigint"), (bit % 64).cast("int"))
+    bitmap = keys.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+    is_set = (word == F.col("_word")) & (mask.bitwiseAND(F.col("_bits")) != 0)
+    sought = keys.toDF(*(f"_sought_{name}" for name in keys.columns))
+    is_sought = [F.col(name).eqNullSafe(F.col(other)) for name, other in zip(keys.columns, sought.columns)]
+    return rows.join(F.broadcast(bitmap), is_set, "left_semi").join(sought, is_sought, "left_semi")
+
+
 def rows_with_ids(stored: DataFrame, ids: DataFrame) -> DataFrame:
     """The rows that have one of the whole numbers in the only column of ``ids``, which is read three times.
 

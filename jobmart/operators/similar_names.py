@@ -13,6 +13,9 @@ The exact join builds on that in three steps, none of which can lose a pair:
 2. Letter masks, tested inside the join: a letter that one name has more often than the other cannot match.
 3. The score itself, computed only for the distinct pairs that remain.
 
+The first two steps run in ``name_tiles``, which shuffles names instead of their signatures, and lets only pairs with a
+long enough common subsequence out. Signatures are shuffled only for a length that would need too many tiles.
+
 Every function takes frames of distinct, non-empty ``name`` values and returns each pair once, as ``name_a``,
 ``name_b``, ``score_ab`` and ``score_ba``. A pair is kept if either order of its names reaches the threshold.
 """
@@ -21,18 +24,22 @@ import math
 from collections import Counter
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from jobmart.functions.literals import constant
 from jobmart.functions.similarity import minhash_bands, similarity_both_ways
 from jobmart.operators.frames import on_all_cores, union_all
 from jobmart.operators.joins import TILE_ROWS, tiled_join
+from jobmart.operators.name_tiles import TILE_NAMES, tiled_candidates
 from jobmart.operators.segment_borders import SLACK, Cut, measured_cuts
 from jobmart.sources.workspace import checkpoint
 
 DEFAULT_THRESHOLD = 0.85
 
+# With more rows of tiles than this for a length, the copies of a name would outnumber its look-ups there.
+MOST_TILE_ROWS = 32
+
 # A side with at most this many signatures broadcasts them, so that the other shuffles only rows that can meet one.
 MOST_BROADCAST_SIGNATURES = 2_000_000
 
@@ -40,7 +47,7 @@ MOST_BROADCAST_SIGNATURES = 2_000_000
 WORST_MISS_RATE, MOST_BANDS = 0.05, 160
 
 
-def similar_names(names: DataFrame, threshold: float = DEFAULT_THRESHOLD, tile_rows: int = TILE_ROWS) -> DataFrame:
+def similar_names(names: DataFrame, threshold: float = DEFAULT_THRESHOLD, tile_rows: int = TILE_NAMES) -> DataFrame:
     """All pairs of different names that are at least ``threshold`` similar."""
     candidates = _segment_join(names.selectExpr("name", "0 AS side", "0 AS sought"), threshold, tile_rows)
     return _score(candidates.select("short_name", "long_name"), threshold)
@@ -49,7 +56,7 @@ def similar_names(names: DataFrame, threshold: float = DEFAULT_THRESHOLD, tile_r
 def similar_names_between(first: DataFrame, second: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """All similar pairs of a ``name_a`` from ``first`` and a different ``name_b`` from ``second``."""
     both = first.selectExpr("name", "0 AS side", "1 AS sought").union(second.selectExpr("name", "1", "0"))
-    candidates = _segment_join(both, threshold, TILE_ROWS)
+    candidates = _segment_join(both, threshold, TILE_NAMES)
     in_order = candidates.selectExpr("if(side = 0, long_name, short_name)", "if(side = 0, short_name, long_name)")
     return _score(in_order, threshold)
 
@@ -58,7 +65,7 @@ def similar_to_new_names(known: DataFrame, new: DataFrame, threshold: float = DE
     """The pairs of ``similar_names`` that have a ``new`` name. No two ``known`` names ever meet."""
     # New names are indexed once, on side 1, and look at both sides.
     sides = new.selectExpr("name", "stack(2, 1, 1, 2, 0) AS (side, sought)").union(known.selectExpr("name", "0", "1"))
-    return _score(_segment_join(sides, threshold, TILE_ROWS).select("short_name", "long_name"), threshold)
+    return _score(_segment_join(sides, threshold, TILE_NAMES).select("short_name", "long_name"), threshold)
 
 
 def banding(threshold: float) -> tuple[int, int]:
@@ -93,11 +100,24 @@ def _check_threshold(threshold: float) -> None:
 def _segment_join(names: DataFrame, threshold: float, tile_rows: int) -> DataFrame:
     """Candidate pairs, in which the shorter name has ``sought`` the ``side`` of the longer."""
     _check_threshold(threshold)
-    names = checkpoint(_with_letter_masks(names))
+    names = checkpoint(names.withColumn("size", F.length("name")))
     classes, names_by_size = names.groupBy("size", "side", "sought").count().collect(), Counter()
     for size, _, _, count in classes:
         names_by_size[size] += count
     cuts = measured_cuts(names, names_by_size, threshold)
+    crowded = [cut for cut in cuts if names_by_size[cut.long_size] > MOST_TILE_ROWS * tile_rows]
+    candidates = tiled_candidates(names, classes, [cut for cut in cuts if cut not in crowded], threshold, tile_rows)
+    if not crowded:
+        return candidates
+    joined = _signature_join(names, classes, crowded, threshold, min(tile_rows, TILE_ROWS))
+    return candidates.union(joined.select(candidates.columns))
+
+
+def _signature_join(
+    names: DataFrame, classes: Sequence[Row], cuts: Sequence[Cut], threshold: float, tile_rows: int
+) -> DataFrame:
+    """The candidate pairs whose longer name has one of the ``cuts``, with a fixed number of shuffled rows a name."""
+    names = checkpoint(_with_letter_masks(names.drop("size")))
     most_indexed, most_sought = _signatures_per_name(cuts, threshold)
 
     def signatures_of(side: int) -> tuple[DataFrame, DataFrame]:
@@ -109,9 +129,9 @@ def _segment_join(names: DataFrame, threshold: float, tile_rows: int) -> DataFra
             return longer, shorter
         return (longer, _screened(shorter, longer)) if indexed <= sought else (_screened(longer, shorter), shorter)
 
-    longer, shorter = map(union_all, zip(*map(signatures_of, {row.sought for row in classes} or {0})))
-    largest_class = max(names_by_size.values(), default=0)
-    return tiled_join(longer, shorter, "signature", _can_match(F.col("matching")), largest_class, tile_rows)
+    longer, shorter = map(union_all, zip(*map(signatures_of, {row.sought for row in classes})))
+    all_names = sum(row["count"] for row in classes)
+    return tiled_join(longer, shorter, "signature", _can_match(F.col("matching")), all_names, tile_rows)
 
 
 def indexed_signatures(names: DataFrame, cuts: Sequence[Cut]) -> DataFrame:

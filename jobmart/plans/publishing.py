@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from jobmart.functions.companies import DEFAULT_SECTOR_ID
 from jobmart.operators import cleaning
 from jobmart.operators.frames import concurrently, one_row_each, small_frame, spread, union_all
+from jobmart.operators.joins import broadcast_if_few
 from jobmart.operators.periods import calendar
 from jobmart.operators.ratings import rate_companies, with_score_stars
 from jobmart.operators.resolution import find_clusters, remap_companies, survivors, with_match_keys
@@ -119,8 +120,8 @@ def add_production_tables(
 
 def _add_remapped(release: Zone, name: str, fact: DataFrame, clusters: DataFrame) -> tuple[int, int]:
     """Write a fact with merged companies and check it as stored. Counts its remapped rows and its companies."""
-    seen = Observation()
-    remapped = remap_companies(fact, clusters).observe(seen, F.count_if("replaced").alias("replaced"))
+    seen, removed = Observation(), broadcast_if_few(clusters.where("removed"))
+    remapped = remap_companies(fact, removed).observe(seen, F.count_if("replaced").alias("replaced"))
     used = release.add(name, remapped.select(fact.columns)).select("id_entreprise").distinct()
     checked = used.join(clusters.select("id_entreprise", "removed"), "id_entreprise", "left")
     companies, stale = checked.selectExpr("count(id_entreprise)", "count_if(removed)").first()

@@ -126,6 +126,18 @@ def assert_rows(found, wanted):
     assert len(found) == len(wanted), f"found {len(found)} rows, wanted {len(wanted)}"
 
 
+def shuffled(result, metric):
+    """The sum of a metric over the shuffles of a frame that has been collected."""
+    total, pending = 0, [result._jdf.queryExecution().executedPlan().executedPlan()]
+    while pending:
+        node = pending.pop()
+        children = [node.children().apply(index) for index in range(node.children().size())]
+        pending += [node.plan()] if node.nodeName().endswith("QueryStage") else children
+        if node.nodeName() == "Exchange":
+            total += node.metrics().apply(metric).value()
+    return total
+
+
 class Stopped(Exception):
     """Stands for a job being killed."""
 
