@@ -1,3 +1,6 @@
+from random import Random
+from string import ascii_lowercase
+
 import pytest
 
 from jobmart.operators import similar_names
@@ -8,7 +11,7 @@ from jobmart.schemas import SCHEMAS
 from jobmart.sources.history import History
 from jobmart.sources.zones import Zone
 from tests.brute_force.matching import similarity
-from tests.support import Lake, assert_rows, result_of, stopping_at
+from tests.support import Lake, assert_rows, result_of, shuffled, stopping_at
 
 
 @result_of(company_dedupe_incremental)
@@ -52,6 +55,18 @@ def test_known_names_are_not_compared_with_each_other(spark):
     assert_rows(found, zip(["ab", "ad", "ae", "be", "de"]))
 
 
+def test_a_large_lot_shuffles_no_look_ups_of_the_stored_names(spark, monkeypatch):
+    monkeypatch.setattr(similar_names, "MOST_BROADCAST_SIGNATURES", 0)
+    random = Random(3)
+    names = ["".join(random.choices(ascii_lowercase, k=20 + number % 10)) for number in range(1200)]
+    pairs = [(names[0][1:], names[0]), (names[1], names[1] + "s"), (names[-1][1:], names[-1])]
+    lot = [*names[1000:], pairs[0][0], pairs[1][1], pairs[2][0]]
+    known, new = (small_frame(spark, list(zip(side)), "name string") for side in (names[:1000], lot))
+    found = similar_names.similar_to_new_names(known, new).select("name_a", "name_b")
+    assert_rows(found.collect(), pairs)
+    assert 0 < shuffled(found, "shuffleRecordsWritten") < 15 * len(names)
+
+
 def test_a_lot_writes_only_the_clusters_that_it_touches(spark, output, monkeypatch):
     def merge(lot, *companies):
         merge_company_lot(small_frame(spark, companies, SCHEMAS["d_entreprise"]), output, lot)
