@@ -1,5 +1,6 @@
 """Small helpers for shaping and running DataFrames."""
 
+import math
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
@@ -52,6 +53,11 @@ def on_all_cores(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(tasks, *keys)
 
 
+def tasks_for(rows: DataFrame, rows_per_task: int) -> int:
+    """How many tasks keep all cores busy and give none more than about ``rows_per_task``. The rows are counted."""
+    return max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(rows.count() / rows_per_task))
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list:
     """Submit independent Spark actions side by side, so that small ones do not wait for large ones."""
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobmart.functions.text import Text, or_empty, replace_each
-from jobmart.operators.frames import small_frame
+from jobmart.operators.frames import small_frame, tasks_for
 from jobmart.operators.numbering import top_per_group
 
 OPINIONS = ("avantage", "inconvenient")
@@ -22,6 +22,10 @@ EXTRA_STOP_WORDS = ("telques", "telque", "assez", "être", "chez")
 # Stop words become part of the plan. A language has a few hundred, so a table this long is something else.
 MOST_STOP_WORDS = 50_000
 
+# Spark sizes tasks by compressed texts, whose counted words take some twenty times that room. So reviews are dealt out
+# by number instead, in batches that each lie in one task and are named by the column BATCH.
+REVIEWS_PER_TASK, BATCHES_PER_TASK, BATCH = 50_000, 16, "_batch"
+
 
 def cloud_words(cleaned: str) -> Column:
     """The lower-case words of a cleaned review text, without punctuation and digits.
@@ -57,7 +61,31 @@ def reduce_opinions(reviews: DataFrame, stop_words: DataFrame) -> DataFrame:
     return reviews.withColumns({name: F.array_join(F.filter(cloud_words(name), telling), " ") for name in OPINIONS})
 
 
-def commonest_words(words: DataFrame, group: Sequence[str], limit: int = CLOUD_SIZE) -> DataFrame:
-    """From one row per occurrence of a ``mot``, each group's commonest words with their count ``n``."""
-    counts = words.groupBy(*group, "mot").agg(F.count("*").alias("n"))
+def review_tasks(reviews: DataFrame) -> int:
+    """How many tasks the words of these reviews are counted in."""
+    return tasks_for(reviews, REVIEWS_PER_TASK)
+
+
+def in_batches(reviews: DataFrame, tasks: int) -> DataFrame:
+    """Deal reviews out to so many tasks, and add their BATCH. All deliveries of a review are in the same one."""
+    return reviews.withColumn(BATCH, F.pmod(F.hash("id_avis"), BATCHES_PER_TASK * tasks)).repartition(tasks, BATCH)
+
+
+def count_words(words: DataFrame, group: Sequence[str], tasks: int | None = None) -> DataFrame:
+    """From one row per occurrence of a ``mot``, its count ``n`` in each group.
+
+    Where there are ever more groups as reviews are added, pass their ``review_tasks`` and keep their BATCH. Each batch
+    is then counted where it lies, so that a frequent word swamps no task, and so many tasks add the counts up.
+    """
+    keys = [*group, "mot"]
+    if tasks is None:
+        return words.groupBy(keys).agg(F.count("*").alias("n"))
+    return words.groupBy(BATCH, *keys).count().repartition(tasks, *keys).groupBy(keys).agg(F.sum("count").alias("n"))
+
+
+def commonest_words(
+    words: DataFrame, group: Sequence[str], limit: int = CLOUD_SIZE, tasks: int | None = None
+) -> DataFrame:
+    """Each group's commonest words with their count ``n``. The other arguments are those of ``count_words``."""
+    counts = count_words(words, group, tasks)
     return top_per_group(counts, group, [F.desc("n"), "mot"], limit).select(*group, "position", "mot", "n")

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from jobmart.functions.dates import in_calendar, offer_day
 from jobmart.operators import cleaning
-from jobmart.operators.frames import small_frame, spread
+from jobmart.operators.frames import one_row_each, small_frame, spread
 from jobmart.operators.ratings import rate_companies
-from jobmart.operators.words import OPINIONS, cloud_words, split_words, unwanted_words
+from jobmart.operators.words import BATCH, OPINIONS, cloud_words, in_batches, review_tasks, split_words, unwanted_words
 from jobmart.sources.zones import Zone
 
 log = logging.getLogger(__name__)
@@ -109,10 +109,14 @@ class Star:
         return self.cleaned(once, cleaning.read_review_dates).withColumn("jour", in_calendar(day))
 
     def opinions(self, reviews: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-        """The cleaned ``texte`` of the pros and of the cons (``colonne``), once for each review that has content."""
+        """The cleaned ``texte`` of the pros and of the cons (``colonne``), once for each review that has content.
+
+        ``keep`` names columns of the reviews, or the BATCH that each was dealt to.
+        """
         with_content = self.cleaned(reviews, lambda rows: rows.where(cleaning.has_content()))
-        once = with_content.select("id_avis", *keep, *OPINIONS).distinct()
-        texts = once.unpivot(list(keep), OPINIONS, "colonne", "texte")
+        needed = with_content.select("id_avis", *(name for name in keep if name != BATCH), *OPINIONS)
+        once = in_batches(needed, review_tasks(reviews)).distinct()
+        texts = once.select(*keep, one_row_each(*({"colonne": F.lit(name), "texte": F.col(name)} for name in OPINIONS)))
         return self.cleaned(texts, lambda rows: cleaning.clean_review_texts(rows, ["texte"]))
 
     def opinion_words(self, reviews: DataFrame | None = None, keep: Sequence[str] = ()) -> DataFrame:

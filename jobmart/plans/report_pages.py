@@ -17,7 +17,7 @@ from jobmart.operators.distinct_counts import count_distinct_by_sets
 from jobmart.operators.frames import one_row_each, small_frame, union_all
 from jobmart.operators.numbering import top_per_group
 from jobmart.operators.selections import among, other_than, selected
-from jobmart.operators.words import CLOUD_SIZE, commonest_words
+from jobmart.operators.words import BATCH, CLOUD_SIZE, commonest_words, count_words, review_tasks
 from jobmart.plans.model import Star
 from jobmart.plans.offer_reports import IRRELEVANT_LEVEL, PLACEHOLDER_NAMES, busiest, count_offers, with_total_row
 from jobmart.sources.workspace import stage
@@ -134,8 +134,7 @@ def _company_clicks(star: Star) -> DataFrame:
     clicks = stage(clicks.union(by_name.selectExpr("'offres'", "nom_entreprise", "*")))
 
     offers = star.offers.join(clicks.where(named).where("click_visual = 'categorie'"), "id_entreprise")
-    words = star.opinion_words(keep=["id_entreprise"]).groupBy("id_entreprise", "colonne", "mot").count()
-    words = stage(words).join(clicks, "id_entreprise").groupBy(*click, "colonne", "mot").agg(F.sum("count").alias("n"))
+    words = _clicked_words(star, clicks, [*click, "colonne", "mot"])
     visuals = [
         clicks.groupBy(*click, F.lit("entreprises"), F.lit(None).cast("string")).count(),
         clicks.where(sized).where("click_visual = 'offres'").groupBy(*click, F.lit("categorie"), "categorie").count(),
@@ -145,6 +144,20 @@ def _company_clicks(star: Star) -> DataFrame:
     return union_all(visual.toDF(*click, "visual", "label", "n") for visual in visuals)
 
 
+def _clicked_words(star: Star, clicks: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The count ``n`` of each word after each click.
+
+    Categories are few, so each task adds theirs up first. Names have about as many counts as companies do, so theirs
+    are added up in a number of tasks that grows with the reviews.
+    """
+    tasks, total = review_tasks(star.reviews), F.sum("n").alias("n")
+    counts = count_words(star.opinion_words(keep=["id_entreprise", BATCH]), ["id_entreprise", "colonne"], tasks)
+    counts = stage(counts).repartition(tasks, "id_entreprise")
+    by_category = counts.join(clicks.where("click_visual = 'categorie'"), "id_entreprise")
+    by_name = counts.join(clicks.where("click_visual = 'offres'"), "id_entreprise").repartition(tasks, *keys)
+    return union_all(words.groupBy(*keys).agg(total) for words in (by_category, by_name))
+
+
 def archive_page_report(
     spark: SparkSession, folder: str, year: int = 2021, levels: Sequence[str] = ARCHIVE_LEVELS
 ) -> DataFrame:
