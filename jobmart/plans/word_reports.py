@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobmart.operators.themes import Themes, split_sentences, theme_weights
-from jobmart.operators.words import CLOUD_SIZE, NO_VALUE_TEXTS, commonest_words, is_telling
+from jobmart.operators.words import BATCH, CLOUD_SIZE, NO_VALUE_TEXTS, commonest_words, is_telling, review_tasks
 from jobmart.plans.model import Star, stop_words_of
 from jobmart.sources.workspace import stage
 
@@ -16,8 +16,9 @@ def top_words(spark: SparkSession, folder: str, limit: int = CLOUD_SIZE) -> Data
 
 def top_words_by_company(spark: SparkSession, folder: str, limit: int = CLOUD_SIZE) -> DataFrame:
     """Both word clouds of every company, as shown when it is clicked."""
-    words = Star(spark, folder).opinion_words(keep=["id_entreprise"]).where(F.isnotnull("id_entreprise"))
-    return commonest_words(words, ["id_entreprise", "colonne"], limit)
+    star = Star(spark, folder)
+    words = star.opinion_words(keep=["id_entreprise", BATCH]).where(F.isnotnull("id_entreprise"))
+    return commonest_words(words, ["id_entreprise", "colonne"], limit, review_tasks(star.reviews))
 
 
 def review_themes(
