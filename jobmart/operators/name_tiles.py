@@ -3,6 +3,9 @@
 A name looks up hundreds of signatures, but has only a few partner lengths. So the names of each length are dealt to the
 rows of a grid, and those that may be the shorter of a pair with them to its columns. Every pair lies in exactly one
 tile, which joins and sifts its names as ``similar_names`` describes, a bounded number of meetings at a time.
+
+Names travel in bundles: many of one length, end to end in one string. So the copies for all those tiles cost only their
+letters, and Spark sorts and converts one row for thousands of them.
 """
 
 import math
@@ -21,6 +24,8 @@ from jobmart.operators.segment_borders import Cut
 
 # A tile has about this many names on either side at most. A long name counts once for every _NAME_SIZE characters.
 TILE_NAMES, _NAME_SIZE = 150_000, 32
+# Either side of a full tile is made of about this many bundles, which is enough for them to be dealt out evenly.
+_TILE_BUNDLES = 64
 # A tile works on about this many look-ups, and then meetings, at a time.
 _STEP = 1 << 17
 # Common subsequences are measured in words of _WORD_BITS bits, for names that fit into _MOST_WORDS of them.
@@ -28,6 +33,7 @@ _WORD_BITS, _MOST_WORDS = 63, 4
 _LETTER_CLASSES = 32
 _BASE, _MIX = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 
+_CLASS = ["size", "side", "sought"]
 _TILE = ["long_size", "long_side", "tile_row", "tile_column"]
 _ROUTES = "size int, side int, sought int, long_size int, long_side int, indexed boolean, blocks int, copies int"
 
@@ -47,23 +53,39 @@ def tiled_candidates(
         if not (indexed.num_rows and seekers.num_rows):
             return
         cut, sizes = cut_of[tile["long_size"][0].as_py()], set(seekers["size"].unique().to_pylist())
-        index = _Index(indexed["name"], cut)
+        index = _Index("".join(indexed["names"].to_pylist()), cut)
         for size, long_spare, short_spare in cut.partners(threshold):
             if size in sizes:
-                shorter = seekers["name"].filter(pc.equal(seekers["size"], size))
+                shorter = "".join(seekers["names"].filter(pc.equal(seekers["size"], size)).to_pylist())
                 for short, long in index.candidates(shorter, long_spare, short_spare):
                     side = pa.repeat(tile["long_side"][0], len(long))
                     yield pa.record_batch({"short_name": short, "long_name": long, "side": side})
 
     routes = dict(route for cut in cuts for route in _routes(classes, cut, threshold, tile_names))
-    routed = names.join(F.broadcast(small_frame(spark, list(routes), _ROUTES)), ["size", "side", "sought"])
-    copies = routed.selectExpr("*", "pmod(hash(name), blocks) AS own", "explode(sequence(0, copies - 1)) AS every")
+    routed = _bundles(names, classes, tile_names).join(F.broadcast(small_frame(spark, list(routes), _ROUTES)), _CLASS)
+    own = F.pmod(F.hash(*_CLASS) + F.col("bundle"), "blocks").alias("own")
+    copies = routed.select("*", own, F.expr("explode(sequence(0, copies - 1)) AS every"))
     places = {"tile_row": F.expr("if(indexed, own, every)"), "tile_column": F.expr("if(indexed, every, own)")}
     tasks = max(spark.sparkContext.defaultParallelism, math.ceil(2 * sum(routes.values()) / TILE_NAMES))
-    dealt = copies.withColumns(places).select(*_TILE, "indexed", "size", "name").repartition(tasks, *_TILE)
+    dealt = copies.withColumns(places).select(*_TILE, "indexed", "size", "names").repartition(tasks, *_TILE)
     return dealt.groupBy(_TILE).applyInArrow(search, "short_name string, long_name string, side int")
 
 
+def _bundles(names: DataFrame, classes: Sequence[Row], tile_names: int) -> DataFrame:
+    """The ``names`` of each class, strung together in bundles of about equal size that are numbered from 0."""
+
+    def bundles_of(row: Row) -> int:
+        return math.ceil(math.ceil(row.size / _NAME_SIZE) * row["count"] * _TILE_BUNDLES / tile_names)
+
+    counts = [(row.size, row.side, row.sought, bundles_of(row)) for row in classes]
+    counts = small_frame(names.sparkSession, counts, "size int, side int, sought int, bundles bigint")
+    numbered = names.join(F.broadcast(counts), _CLASS).withColumn("bundle", F.pmod(F.hash("name"), "bundles"))
+    all_names = sum(row["count"] for row in classes)
+    tasks = max(names.sparkSession.sparkContext.defaultParallelism, math.ceil(all_names / TILE_NAMES))
+    dealt = numbered.repartition(tasks, *_CLASS, "bundle")
+    return dealt.groupBy(*_CLASS, "bundle").agg(F.concat_ws("", F.collect_list("name")).alias("names"))
+
+
 def _routes(classes: Sequence[Row], cut: Cut, threshold: float, tile_names: int) -> Iterator[tuple[tuple, int]]:
     """How each class is dealt to the grids of one length, as a row of _ROUTES, and how many copies that makes."""
     partner_sizes, weight = {size for size, _, _ in cut.partners(threshold)}, math.ceil(cut.long_size / _NAME_SIZE)
@@ -81,9 +103,10 @@ def _routes(classes: Sequence[Row], cut: Cut, threshold: float, tile_names: int)
 class _Names:
     """Names of one length. ``classes`` of letters, hashed ``prefixes`` and letter ``masks`` have a column for each."""
 
-    def __init__(self, names: pa.ChunkedArray):
-        self.names = names.to_numpy()
-        letters = np.frombuffer("".join(self.names).encode("utf-32-le"), np.uint32).reshape(len(names), -1).T.copy()
+    def __init__(self, bundle: str, size: int):
+        self.bundle, self.size = bundle, size
+        self.names = names = np.frombuffer(bundle.encode("utf-32-le"), f"<U{size}")
+        letters = names.view("<u4").reshape(-1, size).T.copy()
         self.classes = (letters % _LETTER_CLASSES).astype(np.uint8)
         powers = np.cumprod(np.full((len(letters), 1), _BASE), axis=0)
         self.prefixes = np.zeros((len(letters) + 1, len(names)), np.uint64)
@@ -92,6 +115,9 @@ class _Names:
         uses = np.bincount(cells.ravel(), minlength=_LETTER_CLASSES * len(names)).reshape(len(names), -1)
         self.masks = np.packbits(np.hstack([uses > times for times in range(4)]), axis=1).view(np.uint64).T.copy()
 
+    def spelled(self, numbers: np.ndarray) -> list[str]:
+        return [self.bundle[start : start + self.size] for start in (numbers * self.size).tolist()]
+
     def signatures(
         self, cut: Cut, part: np.ndarray, with_head: np.ndarray, shift: np.ndarray | int = 0, slip: np.ndarray | int = 0
     ) -> np.ndarray:
@@ -111,8 +137,9 @@ class _Names:
 class _Index(_Names):
     """The longer names of a tile, listed by the leading bits of their signatures."""
 
-    def __init__(self, names: pa.ChunkedArray, cut: Cut):
-        super().__init__(names)
+    def __init__(self, bundle: str, cut: Cut):
+        super().__init__(bundle, cut.long_size)
+        names = self.names
         signatures = self.signatures(cut, *np.divmod([0, *range(2, 2 * cut.parts)], 2)).ravel()
         self.cut, self.bits = cut, len(signatures).bit_length() + 1
         slots = self._slots(signatures)
@@ -126,15 +153,14 @@ class _Index(_Names):
             word, bit = divmod(place, _WORD_BITS)
             self.places[word, classes + _LETTER_CLASSES * np.arange(len(names))] |= np.uint64(1 << bit)
 
-    def candidates(
-        self, names: pa.ChunkedArray, long_spare: int, short_spare: int
-    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Shorter ``names`` of one length and indexed ones, of which so many characters may stay unmatched."""
+    def candidates(self, bundle: str, long_spare: int, short_spare: int) -> Iterator[tuple[list[str], list[str]]]:
+        """Shorter names from the ``bundle`` and indexed ones, of which so many characters may stay unmatched."""
+        size = self.size - long_spare + short_spare
         most_x, most_y = (long_spare, short_spare) if self.cut.parts else (0, 0)
         x, y, slip = look_ups = np.mgrid[: most_x + 1, : most_y + 1, -1:2].reshape(3, -1)
         x, y, slip = look_ups[:, (-y <= slip) & (slip <= x)]
-        for first in range(0, len(names), step := max(_STEP // len(x), 1)):
-            shorter = _Names(names[first : first + step])
+        for first in range(0, len(bundle), step := size * max(_STEP // max(len(x), size), 1)):
+            shorter = _Names(bundle[first : first + step], size)
             slots = self._slots(shorter.signatures(self.cut, x + y, slip != 0, y - x, slip))
             for short, long in self._meetings(shorter, slots, short_spare):
                 own, other = shorter.masks.take(short, axis=1), self.masks.take(long, axis=1)
@@ -148,7 +174,7 @@ class _Index(_Names):
                     close = self._common(shorter, short, long) >= self.cut.long_size - long_spare
                     short, long = short[close], long[close]
                 if len(long):
-                    yield shorter.names[short], self.names[long]
+                    yield shorter.spelled(short), self.spelled(long)
 
     def _slots(self, signatures: np.ndarray) -> np.ndarray:
         return (signatures >> np.uint64(64 - self.bits)).view(np.int64)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from jobmart.functions.companies import count_unknown, matching_name
 from jobmart.operators.components import connected_components
 from jobmart.operators.frames import union_all
-from jobmart.operators.joins import tiled_join
+from jobmart.operators.joins import rows_with_keys, tiled_join
 from jobmart.operators.numbering import number_rows
 from jobmart.operators.similar_names import likely_similar_names, similar_names, similar_names_between
 from jobmart.sources.workspace import checkpoint, stage
@@ -27,7 +27,7 @@ class CompanyMatcher:
 
     ``names`` has one row per non-empty normalised ``name``: how many ``rows`` bear it, their ``first_id`` and
     ``last_id``, and the ``best`` of them, which has the fewest unknown attributes and then the smallest id.
-    Methods take the similar ``links`` between those names as an argument, so that one search serves many uses.
+    Methods take the similar ``links`` between those names, or their ``edges``, so that one search serves many uses.
     """
 
     def __init__(self, companies: DataFrame):
@@ -56,20 +56,37 @@ class CompanyMatcher:
         pairs = tiled_join(halves, larger, "name_b", F.expr("id_a < id_b"), most_rows_per_key=halves.count())
         return pairs.select("id_a", "id_b", "score")
 
-    def pair_counts(self, links: DataFrame) -> DataFrame:
+    def edges(self, links: DataFrame) -> DataFrame:
+        """The links with the ``rows`` and ``first_id`` of either name, and the highest threshold that they ``reach``.
+
+        The score depends on which name has the smaller id, so an order counts only if some two rows have it.
+        """
+        for end in "ab":
+            columns = [f"{column} AS {column}_{end}" for column in ("name", "rows", "first_id", "last_id")]
+            links = links.join(self.names.selectExpr(*columns), f"name_{end}")
+        scores = (F.when(F.expr(f"first_id_{a} < last_id_{b}"), F.col(f"score_{a}{b}")) for a, b in ("ab", "ba"))
+        return links.withColumn("reach", F.greatest(*scores)).drop("last_id_a", "last_id_b")
+
+    def nodes(self, edges: DataFrame) -> DataFrame:
+        """Each name's first id as a ``node``, with its ``rows`` and the highest ``reach`` of its edges, or 0."""
+        ends = edges.selectExpr("explode(array(first_id_a, first_id_b)) AS node", "0L AS rows", "reach")
+        names = self.names.selectExpr("first_id AS node", "rows", "0d AS reach")
+        return names.union(ends).groupBy("node").agg(F.sum("rows").alias("rows"), F.max("reach").alias("reach"))
+
+    def pair_counts(self, edges: DataFrame) -> DataFrame:
         """How many ``company_pairs`` there are (``n_pairs``, to be summed) for each ``score``, without listing them."""
         equal = self.names.selectExpr("1d AS score", "rows * (rows - 1) div 2 AS n_pairs")
-        either_way = self._with_both_names(links.where("score_ab = score_ba"))
-        either_way = either_way.selectExpr("score_ab AS score", "rows_a * rows_b AS n_pairs")
-        return union_all([equal, either_way, self._ordered_pair_counts(links.where("score_ab != score_ba"))])
+        either_way = edges.where("score_ab = score_ba").selectExpr("score_ab AS score", "rows_a * rows_b AS n_pairs")
+        by_order = edges.where("score_ab != score_ba").select("name_a", "name_b", "score_ab", "score_ba")
+        return union_all([equal, either_way, self._ordered_pair_counts(by_order)])
 
     def _ordered_pair_counts(self, links: DataFrame) -> DataFrame:
         """Where the score depends on the order of two names, count in how many pairs name_a has the smaller id.
 
         That is the Mann-Whitney statistic of the two lists of ids, which follows from their ranks when merged.
         """
-        ids = self.members.select("name", "id_entreprise")
-        merged = ids.join(links.withColumn("name", F.explode(F.array("name_a", "name_b"))), "name")
+        ends = links.withColumn("name", F.explode(F.array("name_a", "name_b")))
+        merged = rows_with_keys(self.members.select("name", "id_entreprise"), ends.select("name")).join(ends, "name")
         ranked = number_rows(merged, ["name_a", "name_b", "id_entreprise"], "rank")
         sums = ranked.groupBy(*links.columns).agg(
             F.expr("count_if(name = name_a) AS rows_a"),
@@ -82,9 +99,7 @@ class CompanyMatcher:
 
     def clustered_names(self, links: DataFrame, threshold: float) -> DataFrame:
         """``names`` with their ``cluster_id``, the smallest company id that a chain of similar pairs leads to."""
-        # The score depends on which name has the smaller id, so a direction links only if some two rows have it.
-        edges = self._with_both_names(directed_links(links, threshold)).where("first_id_a < last_id_b")
-        roots = connected_components(edges.select("first_id_a", "first_id_b")).withColumnRenamed("node", "first_id")
+        roots = _roots(self.edges(links), threshold).withColumnRenamed("node", "first_id")
         return self.names.join(roots, "first_id", "left").withColumn("cluster_id", F.coalesce("root", "first_id"))
 
     def clusters(self, links: DataFrame, threshold: float) -> DataFrame:
@@ -114,11 +129,17 @@ class CompanyMatcher:
         closest = F.expr("min_by(best.id_entreprise, struct(-score, best)) AS id_entreprise")
         return matches.groupBy("name").agg(closest, F.max("score").alias("score"))
 
-    def _with_both_names(self, links: DataFrame) -> DataFrame:
-        for end in "ab":
-            columns = [f"{column} AS {column}_{end}" for column in ("name", "rows", "first_id", "last_id")]
-            links = links.join(self.names.selectExpr(*columns), f"name_{end}")
-        return links
+
+def cluster_sizes(nodes: DataFrame, edges: DataFrame, threshold: float) -> DataFrame:
+    """The ``size`` of each cluster of a matcher's nodes and edges. Only the ids of linked names are shuffled."""
+    is_linked = F.col("reach") >= threshold
+    linked = nodes.where(is_linked).join(_roots(edges, threshold), "node", "left")
+    merged = linked.groupBy(F.coalesce("root", "node")).agg(F.sum("rows").alias("size"))
+    return merged.select("size").union(nodes.where(~is_linked).select("rows"))
+
+
+def _roots(edges: DataFrame, threshold: float) -> DataFrame:
+    return connected_components(edges.where(F.col("reach") >= threshold).select("first_id_a", "first_id_b"))
 
 
 def directed_links(links: DataFrame, threshold: float) -> DataFrame:

@@ -15,7 +15,14 @@ from jobmart.functions.page_layouts import JOB_PAGE
 from jobmart.operators.frames import concurrently, small_frame, union_all
 from jobmart.operators.numbering import number_rows
 from jobmart.operators.records import pivot_records
-from jobmart.operators.resolution import CompanyMatcher, find_clusters, remap_companies, survivors, with_match_keys
+from jobmart.operators.resolution import (
+    CompanyMatcher,
+    cluster_sizes,
+    find_clusters,
+    remap_companies,
+    survivors,
+    with_match_keys,
+)
 from jobmart.operators.similar_names import DEFAULT_THRESHOLD
 from jobmart.plans.model import Star
 from jobmart.schemas import FACT_KEYS, column_names
@@ -62,11 +69,12 @@ def company_dedupe(
     star.zone.table("d_entreprise").require_columns(["id_entreprise", "nom_entreprise"])
     matcher = CompanyMatcher(star.companies)
     links = matcher.links(threshold, approximate)
-    clusters, (pairs,) = concurrently(
-        spark,
-        lambda: matcher.clusters(links, threshold),
-        lambda: matcher.pair_counts(links).where(F.col("score") >= threshold).agg(F.sum("n_pairs")).first(),
-    )
+
+    def count_pairs() -> tuple:
+        by_score = matcher.pair_counts(stage(matcher.edges(links)))
+        return by_score.where(F.col("score") >= threshold).agg(F.sum("n_pairs")).first()
+
+    clusters, (pairs,) = concurrently(spark, lambda: matcher.clusters(links, threshold), count_pairs)
     merged = clusters.selectExpr("count_if(NOT removed) AS clusters", "count_if(removed) AS rows_removed").first()
     counts = {"pairs": pairs or 0} | merged.asDict()
     target = output_zone(spark, output, "companies").table("d_entreprise")
@@ -126,16 +134,20 @@ def company_match_across_sources(spark: SparkSession, folder: str, threshold: fl
 def company_threshold_sweep(
     spark: SparkSession, folder: str, percentages: Sequence[int] = (80, 85, 90, 95, 100)
 ) -> DataFrame:
-    """How many pairs, clusters and removed companies each threshold would give. Names are searched only once."""
+    """How many pairs, clusters and removed companies each threshold would give.
+
+    Names are searched, and turned into a graph of ids, only once. Each threshold then takes its part of that graph.
+    """
     matcher = CompanyMatcher(Star(spark, folder).companies)
-    links = matcher.links(min(percentages) / 100)
+    edges = stage(matcher.edges(matcher.links(min(percentages) / 100)))
+    nodes = stage(matcher.nodes(edges))
 
     def count_pairs() -> tuple:
         reaching = (F.sum(F.when(F.col("score") >= percentage / 100, F.col("n_pairs"))) for percentage in percentages)
-        return matcher.pair_counts(links).agg(*reaching).first()
+        return matcher.pair_counts(edges).agg(*reaching).first()
 
     def count_clusters(percentage: int) -> tuple:
-        sizes = matcher.clustered_names(links, percentage / 100).groupBy("cluster_id").agg(F.sum("rows").alias("size"))
+        sizes = cluster_sizes(nodes, edges, percentage / 100)
         return sizes.where("size > 1").selectExpr("count(*)", "sum(size - 1)", "max(size)").first()
 
     pairs, *clusters = concurrently(spark, count_pairs, *(partial(count_clusters, value) for value in percentages))
