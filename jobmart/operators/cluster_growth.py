@@ -14,6 +14,7 @@ from jobmart.operators.components import connected_components
 from jobmart.operators.frames import union_all
 from jobmart.operators.joins import rows_with_ids
 from jobmart.operators.resolution import directed_links
+from jobmart.operators.segment_borders import KeptCuts
 from jobmart.operators.similar_names import similar_to_new_names
 from jobmart.sources.workspace import stage
 
@@ -41,7 +42,9 @@ def one_way(links: DataFrame, threshold: float) -> DataFrame:
     return links.where(F.least("score_ab", "score_ba") < threshold)
 
 
-def grow_clusters(stored: StoredClusters, newcomers: DataFrame, threshold: float) -> tuple[DataFrame, DataFrame]:
+def grow_clusters(
+    stored: StoredClusters, newcomers: DataFrame, threshold: float, cuts: KeptCuts | None = None
+) -> tuple[DataFrame, DataFrame]:
     """All members of the clusters that have a newcomer, and the one-way links that the newcomers add.
 
     Members get their new ``cluster_id``, ``cluster_size`` and ``kept_id``. No other stored company is touched.
@@ -50,7 +53,7 @@ def grow_clusters(stored: StoredClusters, newcomers: DataFrame, threshold: float
     arrived = stage(name_entries(newcomers))
     known_again = stage(stored.names.join(arrived, "name", "left_semi"))
     unknown = arrived.join(known_again, "name", "left_anti").select("name")
-    found = stage(similar_to_new_names(stored.names.select("name"), unknown, threshold))
+    found = stage(similar_to_new_names(stored.names.select("name"), unknown, threshold, cuts))
     waking = stored.one_way_links.withColumn("name", _either_name()).join(arrived, "name", "left_semi").drop("name")
     edges = _contracted_edges(stored.names, arrived, known_again, directed_links(found.union(waking), threshold))
 

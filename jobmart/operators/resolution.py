@@ -4,6 +4,8 @@ The work is done on distinct normalised names. A name shared by a million rows c
 pairs of rows are spelled out only by ``company_pairs``, whose purpose is to list them.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from jobmart.operators.components import connected_components
 from jobmart.operators.frames import union_all
 from jobmart.operators.joins import rows_with_keys, tiled_join
 from jobmart.operators.numbering import number_rows
+from jobmart.operators.segment_borders import KeptCuts
 from jobmart.operators.similar_names import likely_similar_names, similar_names, similar_names_between
 from jobmart.sources.workspace import checkpoint, stage
 
@@ -42,9 +45,9 @@ class CompanyMatcher:
             )
         )
 
-    def links(self, threshold: float, approximate: bool = False) -> DataFrame:
+    def links(self, threshold: float, approximate: bool = False, kept: KeptCuts | None = None) -> DataFrame:
         """The similar pairs of names: all of them or, for far less work on a large dimension, nearly all."""
-        search = likely_similar_names if approximate else similar_names
+        search = likely_similar_names if approximate else partial(similar_names, kept=kept)
         return checkpoint(search(self.names.select("name"), threshold))
 
     def company_pairs(self, links: DataFrame, threshold: float) -> DataFrame:

@@ -63,12 +63,42 @@ def fewest_matching(total_size: int, threshold: float) -> int:
     return math.ceil(threshold / 2 * total_size - SLACK)
 
 
-def measured_cuts(names: DataFrame, names_by_size: Mapping[int, int], threshold: float) -> list[Cut]:
-    """The cut for each ``size`` of a ``name``. Each length is measured in a task of its own, with its partners."""
+class KeptCuts:
+    """Cuts that serve one search after another. A length is measured again only once its names have doubled.
+
+    ``measured`` lists each measured length, how many names it had then, and its borders. It can be stored as JSON.
+    """
+
+    def __init__(self, measured: Sequence[Sequence] = ()):
+        self.measured = list(measured)
+
+    def cuts_for(self, names: DataFrame, names_by_size: Mapping[int, int], threshold: float) -> list[Cut]:
+        valid = [
+            (size, count, borders)
+            for size, count, borders in self.measured
+            if 0 < names_by_size.get(size, 0) < 2 * count
+            and len(borders) == len(Cut.equal(size, names_by_size[size], threshold).borders)
+        ]
+        kept = [Cut(size, borders) for size, _, borders in valid]
+        cuts = measured_cuts(names, names_by_size, threshold, kept)
+        fresh = (cut for cut in cuts if cut not in kept and _worth_measuring(cut, names_by_size))
+        self.measured = [*valid, *((size, names_by_size[size], borders) for size, borders in fresh)]
+        return cuts
+
+
+def _worth_measuring(cut: Cut, names_by_size: Mapping[int, int]) -> bool:
+    return cut.parts > 1 and cut.long_size <= LONGEST_MEASURED and names_by_size[cut.long_size] >= MEASURED_NAMES
+
+
+def measured_cuts(
+    names: DataFrame, names_by_size: Mapping[int, int], threshold: float, kept: Sequence[Cut] = ()
+) -> list[Cut]:
+    """The cut for each ``size`` of a ``name``. Each length not ``kept`` is measured in a task, with its partners."""
     cuts = {size: Cut.equal(size, count, threshold) for size, count in names_by_size.items()}
+    cuts |= {cut.long_size: cut for cut in kept}
     long_sizes = [[] for _ in range(LONGEST_MEASURED + 1)]
     for cut in cuts.values():
-        if cut.parts > 1 and cut.long_size <= LONGEST_MEASURED and names_by_size[cut.long_size] >= MEASURED_NAMES:
+        if cut not in kept and _worth_measuring(cut, names_by_size):
             for size, _, _ in cut.partners(threshold):
                 long_sizes[size].append(cut.long_size)
     if not any(long_sizes):

@@ -18,6 +18,7 @@ long enough common subsequence out. Signatures are shuffled only for a length th
 
 Every function takes frames of distinct, non-empty ``name`` values and returns each pair once, as ``name_a``,
 ``name_b``, ``score_ab`` and ``score_ba``. A pair is kept if either order of its names reaches the threshold.
+Searches over a growing set of names can share their ``kept`` cuts, which saves measuring them and changes no pair.
 """
 
 import math
@@ -32,7 +33,7 @@ from jobmart.functions.similarity import minhash_bands, similarity_both_ways
 from jobmart.operators.frames import on_all_cores, union_all
 from jobmart.operators.joins import TILE_ROWS, tiled_join
 from jobmart.operators.name_tiles import TILE_NAMES, tiled_candidates
-from jobmart.operators.segment_borders import SLACK, Cut, measured_cuts
+from jobmart.operators.segment_borders import SLACK, Cut, KeptCuts, measured_cuts
 from jobmart.sources.workspace import checkpoint
 
 DEFAULT_THRESHOLD = 0.85
@@ -47,9 +48,11 @@ MOST_BROADCAST_SIGNATURES = 2_000_000
 WORST_MISS_RATE, MOST_BANDS = 0.05, 160
 
 
-def similar_names(names: DataFrame, threshold: float = DEFAULT_THRESHOLD, tile_rows: int = TILE_NAMES) -> DataFrame:
+def similar_names(
+    names: DataFrame, threshold: float = DEFAULT_THRESHOLD, tile_rows: int = TILE_NAMES, kept: KeptCuts | None = None
+) -> DataFrame:
     """All pairs of different names that are at least ``threshold`` similar."""
-    candidates = _segment_join(names.selectExpr("name", "0 AS side", "0 AS sought"), threshold, tile_rows)
+    candidates = _segment_join(names.selectExpr("name", "0 AS side", "0 AS sought"), threshold, tile_rows, kept)
     return _score(candidates.select("short_name", "long_name"), threshold)
 
 
@@ -61,11 +64,13 @@ def similar_names_between(first: DataFrame, second: DataFrame, threshold: float
     return _score(in_order, threshold)
 
 
-def similar_to_new_names(known: DataFrame, new: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
+def similar_to_new_names(
+    known: DataFrame, new: DataFrame, threshold: float = DEFAULT_THRESHOLD, kept: KeptCuts | None = None
+) -> DataFrame:
     """The pairs of ``similar_names`` that have a ``new`` name. No two ``known`` names ever meet."""
     # New names are indexed once, on side 1, and look at both sides.
     sides = new.selectExpr("name", "stack(2, 1, 1, 2, 0) AS (side, sought)").union(known.selectExpr("name", "0", "1"))
-    return _score(_segment_join(sides, threshold, TILE_NAMES).select("short_name", "long_name"), threshold)
+    return _score(_segment_join(sides, threshold, TILE_NAMES, kept).select("short_name", "long_name"), threshold)
 
 
 def banding(threshold: float) -> tuple[int, int]:
@@ -97,14 +102,14 @@ def _check_threshold(threshold: float) -> None:
         raise ValueError(f"the similarity threshold must be above 0 and at most 1, not {threshold}")
 
 
-def _segment_join(names: DataFrame, threshold: float, tile_rows: int) -> DataFrame:
+def _segment_join(names: DataFrame, threshold: float, tile_rows: int, kept: KeptCuts | None = None) -> DataFrame:
     """Candidate pairs, in which the shorter name has ``sought`` the ``side`` of the longer."""
     _check_threshold(threshold)
     names = checkpoint(names.withColumn("size", F.length("name")))
     classes, names_by_size = names.groupBy("size", "side", "sought").count().collect(), Counter()
     for size, _, _, count in classes:
         names_by_size[size] += count
-    cuts = measured_cuts(names, names_by_size, threshold)
+    cuts = (kept.cuts_for if kept else measured_cuts)(names, names_by_size, threshold)
     crowded = [cut for cut in cuts if names_by_size[cut.long_size] > MOST_TILE_ROWS * tile_rows]
     candidates = tiled_candidates(names, classes, [cut for cut in cuts if cut not in crowded], threshold, tile_rows)
     if not crowded:

@@ -7,6 +7,8 @@ the rows of the clusters that its lot touched. Read together, as a ``Zone`` does
 - ``d_entreprise``: the survivors, and ``company_mapping``: each removed id with the id kept for it;
 - ``names`` and ``one_way_links``: what a lot needs in order not to compare stored names again;
 - ``used_ids``: the ids of all delivered rows, those that the cleaning dropped included.
+
+Each release also notes where the names are cut into segments, so that the next lot need not measure that again.
 """
 
 from collections.abc import Mapping
@@ -19,6 +21,7 @@ from jobmart.operators.cleaning import COMPANY_COLUMNS, clean_companies
 from jobmart.operators.cluster_growth import StoredClusters, grow_clusters, name_entries, one_way
 from jobmart.operators.frames import concurrently
 from jobmart.operators.resolution import CompanyMatcher, with_match_keys
+from jobmart.operators.segment_borders import KeptCuts
 from jobmart.operators.similar_names import DEFAULT_THRESHOLD
 from jobmart.sources.history import FULL, UPSERT, History
 from jobmart.sources.tables import DELETED
@@ -64,17 +67,20 @@ def merge_company_lot(batch: DataFrame, store: str, lot: int, threshold: float =
         if len(stored.earlier) >= LOTS_PER_REWRITE:
             with new_release(spark, store, label, cleaned=True, number=number) as whole:
                 _add_all(whole, {name: stored.read(name) for name in stored.schemas})
+                whole.hints = stored.hints
             number, stored = number + 1, Zone(spark, store)
 
     newcomers = clean_companies(batch).withColumn("lot", F.lit(lot).cast("bigint"))
+    cuts = KeptCuts(stored.hints.get("cuts", ()))
     if stored.release:
         clusters = StoredClusters(*map(stored.read, StoredClusters._fields))
-        members, one_way_links = grow_clusters(clusters, with_match_keys(newcomers), threshold)
+        members, one_way_links = grow_clusters(clusters, with_match_keys(newcomers), threshold, cuts)
     else:
-        members, one_way_links = _first_clusters(newcomers, threshold)
+        members, one_way_links = _first_clusters(newcomers, threshold, cuts)
 
     kind = UPSERT if stored.release else FULL
     with new_release(spark, store, label, cleaned=True, kind=kind, number=number) as release:
+        release.hints = {"cuts": cuts.measured}
         members = members.withColumn("first_kept_id", F.nvl("first_kept_id", "kept_id"))
         members = members.select(*COMPANY_COLUMNS, "lot", "nom_normalise", "nb_inconnu", *_CLUSTERING)
         members = release.add("companies", members.sortWithinPartitions("cluster_id"))
@@ -90,10 +96,10 @@ def merge_company_lot(batch: DataFrame, store: str, lot: int, threshold: float =
         _add_all(release, tables)
 
 
-def _first_clusters(companies: DataFrame, threshold: float) -> tuple[DataFrame, DataFrame]:
+def _first_clusters(companies: DataFrame, threshold: float, cuts: KeptCuts) -> tuple[DataFrame, DataFrame]:
     """What ``grow_clusters`` gives, where nothing is stored yet."""
     matcher = CompanyMatcher(companies)
-    links = matcher.links(threshold)
+    links = matcher.links(threshold, kept=cuts)
     clusters = matcher.clusters(links, threshold).select("id_entreprise", *_CLUSTERING[:3])
     alone = {name: F.coalesce(name, "id_entreprise") for name in ("cluster_id", "kept_id")}
     members = matcher.companies.join(clusters, "id_entreprise", "left").withColumns(alone).fillna(1, ["cluster_size"])

@@ -21,6 +21,7 @@ class Zone:
     A release knows the ``counts`` of its tables' rows, and whether they have been ``cleaned`` already.
     One that was appended or upserted holds only its new rows, and is read together with the releases before it.
     In the tables that have ``keys``, those rows replace earlier ones.
+    Its ``hints`` are small JSON values that save the next release some work. No row depends on them.
     """
 
     def __init__(self, spark: SparkSession, location: str, release: Commit | None = None):
@@ -35,6 +36,7 @@ class Zone:
         self.counts: dict[str, int] = notes.get("counts", {})
         self.keys: dict[str, Sequence[str]] = notes.get("keys", {})
         self.cleaned: bool = notes.get("cleaned", False)
+        self.hints: dict = notes.get("hints", {})
 
     def table(self, name: str) -> Table:
         *earlier, location = (f"{folder}/{name}.parquet" for folder in (*self.earlier, self.folder))
@@ -77,5 +79,5 @@ def new_release(
     zone = Zone(spark, commit.folder)
     zone.release = commit
     yield zone
-    history.finish(commit, schemas=zone.schemas, counts=zone.counts, keys=zone.keys, cleaned=cleaned)
+    history.finish(commit, schemas=zone.schemas, counts=zone.counts, keys=zone.keys, cleaned=cleaned, hints=zone.hints)
     log.info("published %s %s", commit.folder, zone.counts)

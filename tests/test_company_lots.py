@@ -3,7 +3,7 @@ from string import ascii_lowercase
 
 import pytest
 
-from jobmart.operators import similar_names
+from jobmart.operators import segment_borders, similar_names
 from jobmart.operators.frames import small_frame
 from jobmart.plans import company_lots
 from jobmart.plans.company_lots import company_dedupe_incremental, merge_company_lot
@@ -12,6 +12,7 @@ from jobmart.sources.history import History
 from jobmart.sources.zones import Zone
 from tests.brute_force.matching import similarity
 from tests.support import Lake, assert_rows, result_of, shuffled, stopping_at
+from tests.test_similar_names import frame, misspellings, qualifying, shorter_first
 
 
 @result_of(company_dedupe_incremental)
@@ -67,6 +68,29 @@ def test_a_large_lot_shuffles_no_look_ups_of_the_stored_names(spark, monkeypatch
     assert 0 < shuffled(found, "shuffleRecordsWritten") < 15 * len(names)
 
 
+def test_a_lot_measures_borders_again_only_once_the_names_have_doubled(spark, output, monkeypatch):
+    sample, samples, random = segment_borders.top_per_group, [], Random(4)
+    monkeypatch.setattr(segment_borders, "top_per_group", lambda *given: samples.append(given) or sample(*given))
+    monkeypatch.setattr(segment_borders, "MEASURED_NAMES", 12)
+    monkeypatch.setattr(company_lots, "LOTS_PER_REWRITE", 0)
+    names = ["".join(random.choices(ascii_lowercase, k=12)) for _ in range(40)]
+    lots = [enumerate(names[:20]), [(100, names[3][1:])], [*enumerate(names[20:], 20), (101, names[5][:-1])]]
+    for lot, (companies, measured) in enumerate(zip(lots, [1, 1, 2])):
+        rows = [(number, None, name, None) for number, name in companies]
+        merge_company_lot(small_frame(spark, rows, SCHEMAS["d_entreprise"]), output, lot)
+        assert len(samples) == measured
+    assert_rows(Zone(spark, output).read("company_mapping"), [(100, 3), (101, 5)])
+
+
+def test_cuts_kept_from_a_higher_threshold_lose_no_pair(spark, monkeypatch):
+    monkeypatch.setattr(segment_borders, "MEASURED_NAMES", 12)
+    names, kept = misspellings(8, ascii_lowercase, [12, 13] * 8), segment_borders.KeptCuts()
+    for threshold in (0.9, 0.7, 0.7):
+        found = similar_names.similar_names(frame(spark, names), threshold, kept=kept)
+        assert_rows(found, qualifying(shorter_first(names), threshold))
+        assert kept.measured
+
+
 def test_a_lot_writes_only_the_clusters_that_it_touches(spark, output, monkeypatch):
     def merge(lot, *companies):
         merge_company_lot(small_frame(spark, companies, SCHEMAS["d_entreprise"]), output, lot)
