@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from jobmart.operators.frames import union_all
@@ -19,32 +19,58 @@ def changed_ids(before: Mapping[str, DataFrame], after: Mapping[str, DataFrame],
     ``changed_columns`` names the columns whose set of values differs; it is empty if only repeats or combinations do.
     A table that ``before`` lacks was empty, and a column that one side lacks is null there.
 
-    Rows are compared by their SHA-256 digests, so hardly any values but those of changed ids are shuffled. Every step
-    is a count, however many rows an id has.
+    Rows are compared by their SHA-256 digests, so hardly any values but those of changed ids are shuffled, and only
+    tables that have such ids are read a second time. Every step is a count, however many rows an id has.
     """
-    rows = union_all(_as_values(name, id_column, before.get(name), after[name]) for name, id_column in ids.items())
-    sides = [F.count_if(~F.col("is_after")).alias("n_before"), F.count_if("is_after").alias("n_after")]
-    distinct_rows = rows.groupBy(*_ROW, "digest").agg(*sides)
+    logs = []
+    if new := {name: after[name].select(ids[name]) for name in ids if name not in before}:
+        logs.append(_all_added(new))
+    if shared := {name: _as_values(name, ids[name], before[name], after[name]) for name in ids if name in before}:
+        logs.append(_compared(shared))
+    return union_all(logs).select(*_ROW, "change", "n_before", "n_after", "changed_columns")
+
+
+def _all_added(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """From each table's ids alone. They share one aggregation, as Spark would run several in the same tasks."""
+    ids = union_all(rows.select(F.lit(name), rows[0].cast("bigint")).toDF(*_ROW) for name, rows in tables.items())
+    counts = ids.groupBy(_ROW).agg(F.count("*").alias("n_after"))
+    known = {"change": F.lit("added"), "n_before": F.lit(0).cast("bigint")}
+    return counts.withColumns(known | {"changed_columns": F.lit(None).cast("string")})
+
+
+def _compared(tables: Mapping[str, DataFrame]) -> DataFrame:
+    distinct_rows = union_all(tables.values()).groupBy(*_ROW, "digest").agg(*_sides())
     totals = ["sum(n_before) AS n_before", "sum(n_after) AS n_after", "bool_or(n_before != n_after) AS differs"]
     change = F.when(F.col("n_before") == 0, "added").when(F.col("n_after") == 0, "removed").otherwise("changed")
-    changes = stage(distinct_rows.groupBy(_ROW).agg(*map(F.expr, totals)).where("differs").withColumn("change", change))
+    changes = distinct_rows.groupBy(_ROW).agg(*map(F.expr, totals)).where("differs").withColumn("change", change)
+    seen, is_changed = Observation(), F.col("change") == "changed"
+    changes = stage(changes.drop("differs").observe(seen, F.collect_set(F.when(is_changed, F.col("table_name")))))
+    (changed_tables,) = seen.get.values()
 
-    changed = changes.where("change = 'changed'")
+    log = changes.where(~is_changed).withColumn("changed_columns", F.lit(None).cast("string"))
+    if not changed_tables:
+        return log
+    rows = union_all(rows for name, rows in tables.items() if name in changed_tables)
+    # The changed ids are needed several times, and are mostly few beside the added ones.
+    return union_all([_with_changed_columns(stage(changes.where(is_changed)), rows), log])
+
+
+def _with_changed_columns(changed: DataFrame, rows: DataFrame) -> DataFrame:
     values = rows_with_keys(rows, changed.select(_ROW)).select(*_ROW, "is_after", F.explode("values"))
-    one_sided = values.groupBy(*_ROW, "key", "value").agg(*sides).where("n_before = 0 OR n_after = 0")
-    described = union_all([changed, one_sided.select(*_ROW, "key")]).groupBy(_ROW).agg(
+    one_sided = values.groupBy(*_ROW, "key", "value").agg(*_sides()).where("n_before = 0 OR n_after = 0")
+    return union_all([changed, one_sided.select(*_ROW, "key")]).groupBy(_ROW).agg(
         *(F.max(name).alias(name) for name in ("change", "n_before", "n_after")),
         F.array_join(F.sort_array(F.collect_set("key")), ",").alias("changed_columns"),
     )
-    return union_all([described, changes.where("change != 'changed'").drop("differs")])
 
 
-def _as_values(name: str, id_column: str, before: DataFrame | None, after: DataFrame) -> DataFrame:
-    sides = {False: before, True: after}
-    both = union_all(rows.withColumn("_is_after", F.lit(side)) for side, rows in sides.items() if rows is not None)
+def _sides() -> list[Column]:
+    return [F.count_if(~F.col("is_after")).alias("n_before"), F.count_if("is_after").alias("n_after")]
+
+
+def _as_values(name: str, id_column: str, before: DataFrame, after: DataFrame) -> DataFrame:
+    both = union_all(rows.withColumn("_is_after", F.lit(side)) for side, rows in {False: before, True: after}.items())
     columns = [column for column in both.columns if column != "_is_after"]
     values = F.map_from_arrays(F.lit(columns), F.array(*(both[column].cast("string") for column in columns)))
-    row_id = both[id_column].cast("bigint")
-    # The rows of a new table are all added, whatever they hold.
-    digest = F.lit(b"") if before is None else F.unhex(F.sha2(F.to_json(values), 256))
+    row_id, digest = both[id_column].cast("bigint"), F.unhex(F.sha2(F.to_json(values), 256))
     return both.select(F.lit(name), row_id, "_is_after", values, digest).toDF(*_ROW, "is_after", "values", "digest")

@@ -1,8 +1,9 @@
 """The production zone and the reporting model. Each is a release: all its tables change together, or none does."""
 
 from collections import defaultdict
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -39,6 +40,14 @@ class IntegrityError(ValueError):
     """Written tables failed a check, so their release was not published."""
 
 
+class MergedCompanies(NamedTuple):
+    """The ``clusters`` of a company dimension, the companies ``removed`` in them and the rows that are ``kept``."""
+
+    clusters: DataFrame
+    removed: DataFrame
+    kept: DataFrame
+
+
 def production_zone_publish(
     spark: SparkSession,
     folder: str,
@@ -69,8 +78,13 @@ def publish(
 ) -> DataFrame:
     """Write the production release of a raw star, and describe its tables."""
     given = read_raw_star(raw)
+    sizes = union_all(rows.selectExpr(f"'{name}' AS name", "count(*)") for name, rows in given.items())
     with new_release(raw.spark, location, label, cleaned=True) as release:
-        return add_production_tables(release, given, stop_words, threshold, approximate, default_sector_id)
+        fill = partial(add_production_tables, release, given, stop_words, threshold, approximate, default_sector_id)
+        figures, rows_read = concurrently(raw.spark, fill, sizes.collect)
+    described = [(name, read, release.counts[name], *figures.get(name, (0, None))) for name, read in rows_read]
+    schema = "table_name string, rows_read bigint, rows_written bigint, n_remapped bigint, n_companies bigint"
+    return small_frame(raw.spark, described, schema)
 
 
 def read_raw_star(raw: Zone) -> dict[str, DataFrame]:
@@ -80,6 +94,14 @@ def read_raw_star(raw: Zone) -> dict[str, DataFrame]:
     return {name: raw.read(name) for name in STAR_KEYS}
 
 
+def merge_companies(given: DataFrame, threshold: float, approximate: bool, default_sector_id: int) -> MergedCompanies:
+    """Clean a raw company dimension and find its clusters of similar names."""
+    companies = cleaning.clean_companies(given, default_sector_id)
+    clusters = find_clusters(companies, threshold, approximate)
+    removed = broadcast_if_few(clusters.where("removed"))
+    return MergedCompanies(clusters, removed, survivors(with_match_keys(companies), clusters))
+
+
 def add_production_tables(
     release: Zone,
     given: Mapping[str, DataFrame],
@@ -87,17 +109,19 @@ def add_production_tables(
     threshold: float,
     approximate: bool,
     default_sector_id: int = DEFAULT_SECTOR_ID,
-) -> DataFrame:
-    """Fill a release with the cleaned and merged tables of a raw star, and describe them."""
+    merge: Callable[..., MergedCompanies] = merge_companies,
+) -> dict[str, tuple[int, int]]:
+    """Fill a release with the cleaned and merged tables of a raw star.
+
+    Returns for each table with company ids how many of its rows were remapped, and how many companies it has.
+    """
     spark = release.spark
-    companies = cleaning.clean_companies(given["d_entreprise"], default_sector_id)
     lookups = {
         "d_ville": cleaning.clean_places(given["d_ville"]),
         "d_secteur": cleaning.with_default_sector(given["d_secteur"], default_sector_id),
         "d_type_poste": given["d_type_poste"],
         "d_note": given["d_note"],
     }
-    sizes = union_all(rows.selectExpr(f"'{name}' AS name", "count(*)") for name, rows in given.items())
 
     def clean_facts() -> dict[str, DataFrame]:
         reviews = reduce_opinions(cleaning.clean_reviews(spread(given["f_avis"])), stop_words)
@@ -105,25 +129,22 @@ def add_production_tables(
 
     # Matching is a long chain of small stages, so everything that does not need its result runs meanwhile.
     small_writes = (partial(release.add, *table) for table in lookups.items())
-    matching = partial(find_clusters, companies, threshold, approximate)
-    clusters, facts, rows_read, *_ = concurrently(spark, matching, clean_facts, sizes.collect, *small_writes)
+    matching = partial(merge, given["d_entreprise"], threshold, approximate, default_sector_id)
+    merged, facts, *_ = concurrently(spark, matching, clean_facts, *small_writes)
     *fact_figures, _ = concurrently(
         spark,
-        *(partial(_add_remapped, release, name, fact, clusters) for name, fact in facts.items()),
-        partial(release.add, "d_entreprise", survivors(with_match_keys(companies), clusters)),
+        *(partial(_add_remapped, release, name, fact, merged) for name, fact in facts.items()),
+        partial(release.add, "d_entreprise", merged.kept),
     )
-    figures = dict(zip(facts, fact_figures)) | {"d_entreprise": (0, release.counts["d_entreprise"])}
-    described = [(name, read, release.counts[name], *figures.get(name, (0, None))) for name, read in rows_read]
-    schema = "table_name string, rows_read bigint, rows_written bigint, n_remapped bigint, n_companies bigint"
-    return small_frame(spark, described, schema)
+    return dict(zip(facts, fact_figures)) | {"d_entreprise": (0, release.counts["d_entreprise"])}
 
 
-def _add_remapped(release: Zone, name: str, fact: DataFrame, clusters: DataFrame) -> tuple[int, int]:
+def _add_remapped(release: Zone, name: str, fact: DataFrame, merged: MergedCompanies) -> tuple[int, int]:
     """Write a fact with merged companies and check it as stored. Counts its remapped rows and its companies."""
-    seen, removed = Observation(), broadcast_if_few(clusters.where("removed"))
-    remapped = remap_companies(fact, removed).observe(seen, F.count_if("replaced").alias("replaced"))
+    seen = Observation()
+    remapped = remap_companies(fact, merged.removed).observe(seen, F.count_if("replaced").alias("replaced"))
     used = release.add(name, remapped.select(fact.columns)).select("id_entreprise").distinct()
-    checked = used.join(clusters.select("id_entreprise", "removed"), "id_entreprise", "left")
+    checked = used.join(merged.clusters.select("id_entreprise", "removed"), "id_entreprise", "left")
     companies, stale = checked.selectExpr("count(id_entreprise)", "count_if(removed)").first()
     if stale:
         raise IntegrityError(f"{name} still points to {stale} removed companies")

@@ -4,17 +4,19 @@ A release's log is written to ``<zone>/change_logs/`` before the release appears
 it. A stop leaves the current release and its backups whole, and the later of two writers fails and changes nothing.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import UTC, datetime
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from jobmart.functions.companies import DEFAULT_SECTOR_ID
 from jobmart.operators.differences import changed_ids
 from jobmart.operators.frames import small_frame
 from jobmart.operators.similar_names import DEFAULT_THRESHOLD
 from jobmart.plans.model import stop_words_of
-from jobmart.plans.publishing import add_production_tables, read_raw_star
+from jobmart.plans.publishing import MergedCompanies, add_production_tables, merge_companies, read_raw_star
 from jobmart.schemas import FACT_KEYS, STAR_KEYS
 from jobmart.sources import filesystem
 from jobmart.sources.history import DEFAULT_BACKUPS, Commit, ConcurrentWriteError, History
@@ -71,7 +73,8 @@ def release_history(
     companies = star["d_entreprise"]
     newcomers = raw.table("new_companies").read_or_empty().join(companies, "id_entreprise", "left_anti")
     states.append(star | {"d_entreprise": companies.union(newcomers.select(companies.columns))})
-    releases = [publish_star(state, stop_words, zone, backups) for state in states]
+    merge_once = cache(merge_companies)
+    releases = [publish_star(state, stop_words, zone, backups, merge=merge_once) for state in states]
     return change_logs(spark, zone, releases[1:])
 
 
@@ -82,13 +85,17 @@ def publish_star(
     backups: int = DEFAULT_BACKUPS,
     threshold: float = DEFAULT_THRESHOLD,
     approximate: bool = False,
+    merge: Callable[..., MergedCompanies] = merge_companies,
 ) -> Commit:
-    """Write the production tables of a raw star and their change log, and make them the zone's current release."""
+    """Write the production tables of a raw star and their change log, and make them the zone's current release.
+
+    Releases that share a cached ``merge`` match their companies only once if they are given the very same frame.
+    """
     spark = stop_words.sparkSession
     try:
         with new_release(spark, zone, cleaned=True, backups=backups) as tables:
             previous, log_folder = Zone(spark, zone), _log_folder(zone, tables.release)
-            add_production_tables(tables, star, stop_words, threshold, approximate)
+            add_production_tables(tables, star, stop_words, threshold, approximate, DEFAULT_SECTOR_ID, merge)
             before, after = ({name: state.read(name) for name in state.schemas} for state in (previous, tables))
             changes = changed_ids(before, after, STAR_KEYS).withColumn("release_no", F.lit(tables.release.number))
             changes.write.parquet(log_folder)
