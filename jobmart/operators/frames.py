@@ -53,9 +53,13 @@ def on_all_cores(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(tasks, *keys)
 
 
-def tasks_for(rows: DataFrame, rows_per_task: int) -> int:
-    """How many tasks keep all cores busy and give none more than about ``rows_per_task``. The rows are counted."""
-    return max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(rows.count() / rows_per_task))
+def tasks_for(rows: DataFrame, rows_per_task: int, weight: str | None = None) -> int:
+    """How many tasks keep all cores busy and give none more than about ``rows_per_task``.
+
+    The rows are counted. If there is a ``weight`` column, each stands for so many.
+    """
+    total = (rows.agg(F.sum(weight)).first()[0] or 0) if weight else rows.count()
+    return max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(total / rows_per_task))
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from jobmart.functions.text import Text, or_empty, replace_each
 from jobmart.operators.frames import small_frame, tasks_for
 from jobmart.operators.numbering import top_per_group
+from jobmart.sources.workspace import stage
 
 OPINIONS = ("avantage", "inconvenient")
 CLOUD_SIZE = 50
@@ -25,6 +26,8 @@ MOST_STOP_WORDS = 50_000
 # Spark sizes tasks by compressed texts, whose counted words take some twenty times that room. So reviews are dealt out
 # by number instead, in batches that each lie in one task and are named by the column BATCH.
 REVIEWS_PER_TASK, BATCHES_PER_TASK, BATCH = 50_000, 16, "_batch"
+# True for the reviews of a group that is too large for one batch.
+SPLIT = "_split"
 
 
 def cloud_words(cleaned: str) -> Column:
@@ -61,14 +64,33 @@ def reduce_opinions(reviews: DataFrame, stop_words: DataFrame) -> DataFrame:
     return reviews.withColumns({name: F.array_join(F.filter(cloud_words(name), telling), " ") for name in OPINIONS})
 
 
-def review_tasks(reviews: DataFrame) -> int:
-    """How many tasks the words of these reviews are counted in."""
-    return tasks_for(reviews, REVIEWS_PER_TASK)
+def review_tasks(reviews: DataFrame, weight: str | None = None) -> int:
+    """How many tasks the words of these reviews are counted in. A row may stand for ``weight`` reviews."""
+    return tasks_for(reviews, REVIEWS_PER_TASK, weight)
 
 
-def in_batches(reviews: DataFrame, tasks: int) -> DataFrame:
-    """Deal reviews out to so many tasks, and add their BATCH. All deliveries of a review are in the same one."""
-    return reviews.withColumn(BATCH, F.pmod(F.hash("id_avis"), BATCHES_PER_TASK * tasks)).repartition(tasks, BATCH)
+def in_batches(reviews: DataFrame, tasks: int, by: Sequence[str] = ("id_avis",)) -> DataFrame:
+    """Deal reviews out to so many tasks, and add their BATCH. Rows that agree in ``by`` are in the same one."""
+    return reviews.withColumn(BATCH, F.pmod(F.hash(*by), BATCHES_PER_TASK * tasks)).repartition(tasks, BATCH)
+
+
+class ReviewGroups:
+    """Keeps the reviews that share a ``key`` in one batch, so that their words are counted and ranked where they lie.
+
+    ``sizes`` has the ``count`` of each key's reviews. A group with more than a batch's share is SPLIT into parts of
+    that size, whose counts still have to be added up. The list of those groups is left to Spark to broadcast or not.
+    """
+
+    def __init__(self, sizes: DataFrame, key: str, tasks: int):
+        parts = F.ceil(F.col("count") * BATCHES_PER_TASK / REVIEWS_PER_TASK)
+        self.large = stage(sizes.select(F.col(key).alias("_large"), parts.alias("_parts")).where("_parts > 1"))
+        self.key, self.tasks = key, tasks
+
+    def deal(self, reviews: DataFrame) -> DataFrame:
+        """``in_batches`` by group, with the column SPLIT. All deliveries of a review are in the same part."""
+        sized = reviews.join(self.large, F.col(self.key).eqNullSafe(F.col("_large")), "left")
+        parts = sized.withColumns({SPLIT: F.isnotnull("_parts"), "_part": F.pmod(F.hash("id_avis"), "_parts")})
+        return in_batches(parts, self.tasks, [self.key, "_part"]).select(*reviews.columns, SPLIT, BATCH)
 
 
 def count_words(words: DataFrame, group: Sequence[str], tasks: int | None = None) -> DataFrame:

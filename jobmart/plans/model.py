@@ -12,7 +12,17 @@ from jobmart.functions.dates import in_calendar, offer_day
 from jobmart.operators import cleaning
 from jobmart.operators.frames import one_row_each, small_frame, spread
 from jobmart.operators.ratings import rate_companies
-from jobmart.operators.words import BATCH, OPINIONS, cloud_words, in_batches, review_tasks, split_words, unwanted_words
+from jobmart.operators.words import (
+    BATCH,
+    OPINIONS,
+    SPLIT,
+    ReviewGroups,
+    cloud_words,
+    in_batches,
+    review_tasks,
+    split_words,
+    unwanted_words,
+)
 from jobmart.sources.zones import Zone
 
 log = logging.getLogger(__name__)
@@ -108,20 +118,23 @@ class Star:
         day = F.col("date_publication" if self.zone.cleaned else "jour")
         return self.cleaned(once, cleaning.read_review_dates).withColumn("jour", in_calendar(day))
 
-    def opinions(self, reviews: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    def opinions(self, reviews: DataFrame, keep: Sequence[str] = (), groups: ReviewGroups | None = None) -> DataFrame:
         """The cleaned ``texte`` of the pros and of the cons (``colonne``), once for each review that has content.
 
-        ``keep`` names columns of the reviews, or the BATCH that each was dealt to.
+        ``keep`` names columns of the reviews, or the BATCH that each was dealt to. With ``groups``, it must name their
+        key and may name SPLIT.
         """
         with_content = self.cleaned(reviews, lambda rows: rows.where(cleaning.has_content()))
-        needed = with_content.select("id_avis", *(name for name in keep if name != BATCH), *OPINIONS)
-        once = in_batches(needed, review_tasks(reviews)).distinct()
+        needed = with_content.select("id_avis", *(name for name in keep if name not in (BATCH, SPLIT)), *OPINIONS)
+        once = (groups.deal(needed) if groups else in_batches(needed, review_tasks(reviews))).distinct()
         texts = once.select(*keep, one_row_each(*({"colonne": F.lit(name), "texte": F.col(name)} for name in OPINIONS)))
         return self.cleaned(texts, lambda rows: cleaning.clean_review_texts(rows, ["texte"]))
 
-    def opinion_words(self, reviews: DataFrame | None = None, keep: Sequence[str] = ()) -> DataFrame:
+    def opinion_words(
+        self, reviews: DataFrame | None = None, keep: Sequence[str] = (), groups: ReviewGroups | None = None
+    ) -> DataFrame:
         """One row for each ``mot`` that the word clouds count in the ``opinions`` of all or some reviews."""
-        return self.words_of(self.opinions(self.reviews if reviews is None else reviews, keep), keep)
+        return self.words_of(self.opinions(self.reviews if reviews is None else reviews, keep, groups), keep)
 
     def words_of(self, texts: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         """``opinion_words`` for ``opinions`` that are at hand already."""

@@ -17,10 +17,10 @@ from jobmart.operators.distinct_counts import count_distinct_by_sets
 from jobmart.operators.frames import one_row_each, small_frame, union_all
 from jobmart.operators.numbering import top_per_group
 from jobmart.operators.selections import among, other_than, selected
-from jobmart.operators.words import BATCH, CLOUD_SIZE, commonest_words, count_words, review_tasks
+from jobmart.operators.words import BATCH, CLOUD_SIZE, SPLIT, ReviewGroups, commonest_words, count_words, review_tasks
 from jobmart.plans.model import Star
 from jobmart.plans.offer_reports import IRRELEVANT_LEVEL, PLACEHOLDER_NAMES, busiest, count_offers, with_total_row
-from jobmart.sources.workspace import stage
+from jobmart.sources.workspace import stage, stage_apart
 
 # The job levels that the archive page lets its reader choose from.
 ARCHIVE_LEVELS = ("Confirmé", "Manager", "Premier emploi", "Stagiaire")
@@ -134,28 +134,52 @@ def _company_clicks(star: Star) -> DataFrame:
     clicks = stage(clicks.union(by_name.selectExpr("'offres'", "nom_entreprise", "*")))
 
     offers = star.offers.join(clicks.where(named).where("click_visual = 'categorie'"), "id_entreprise")
-    words = _clicked_words(star, clicks, [*click, "colonne", "mot"])
     visuals = [
         clicks.groupBy(*click, F.lit("entreprises"), F.lit(None).cast("string")).count(),
         clicks.where(sized).where("click_visual = 'offres'").groupBy(*click, F.lit("categorie"), "categorie").count(),
         count_offers(offers, *click, F.lit("offres"), "nom_entreprise"),
-        top_per_group(words, [*click, "colonne"], [F.desc("n"), "mot"], CLOUD_SIZE).drop("position"),
+        _clicked_words(star, clicks, [*click, "colonne", "mot"]),
     ]
     return union_all(visual.toDF(*click, "visual", "label", "n") for visual in visuals)
 
 
 def _clicked_words(star: Star, clicks: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The count ``n`` of each word after each click.
+    """The commonest words after each click, with their count ``n``.
 
-    Categories are few, so each task adds theirs up first. Names have about as many counts as companies do, so theirs
-    are added up in a number of tasks that grows with the reviews.
+    Reviews are dealt out by their company's name, so the clouds of most names are complete in one batch and are cut to
+    size there. Only the counts of categories and of names that were split are shuffled to be added up.
     """
-    tasks, total = review_tasks(star.reviews), F.sum("n").alias("n")
-    counts = count_words(star.opinion_words(keep=["id_entreprise", BATCH]), ["id_entreprise", "colonne"], tasks)
-    counts = stage(counts).repartition(tasks, "id_entreprise")
-    by_category = counts.join(clicks.where("click_visual = 'categorie'"), "id_entreprise")
-    by_name = counts.join(clicks.where("click_visual = 'offres'"), "id_entreprise").repartition(tasks, *keys)
-    return union_all(words.groupBy(*keys).agg(total) for words in (by_category, by_name))
+    words, tasks = _words_by_click(star, clicks)
+    batch_cloud, order = ["complete", BATCH, "by_name", "click_label", "colonne"], [F.desc("n"), "mot"]
+    position = F.row_number().over(Window.partitionBy(batch_cloud).orderBy(*order))
+    counts = count_words(words, batch_cloud).withColumn("position", position)
+    counts = counts.where(~F.col("complete") | (F.col("position") <= CLOUD_SIZE)).drop(BATCH, "position")
+    counts = stage_apart(counts, "complete").withColumn("click_visual", F.expr("if(by_name, 'offres', 'categorie')"))
+
+    by_category = counts.where("NOT complete AND NOT by_name")
+    by_name = counts.where("NOT complete AND by_name").repartition(tasks, *keys)
+    added_up = union_all(parts.groupBy(*keys).agg(F.sum("n").alias("n")) for parts in (by_category, by_name))
+    clouds = [counts.where("complete"), top_per_group(added_up, keys[:-1], order, CLOUD_SIZE)]
+    return union_all(rows.select(*keys, "n") for rows in clouds)
+
+
+def _words_by_click(star: Star, clicks: DataFrame) -> tuple[DataFrame, int]:
+    """One row for each word and each click that keeps it, and the number of tasks that they lie in.
+
+    A click is ``by_name`` or on a category, and is ``complete`` if all its words are in the same BATCH.
+    """
+    by_name = F.collect_list(F.col("click_visual") == "offres").alias("by_name")
+    companies = stage(clicks.groupBy("id_entreprise", "nom_entreprise", "categorie").agg(by_name))
+    sizes = stage(star.reviews.groupBy("id_entreprise").count())
+    name_sizes = sizes.join(companies, "id_entreprise").groupBy("nom_entreprise").agg(F.sum("count").alias("count"))
+    names = ReviewGroups(name_sizes, "nom_entreprise", review_tasks(sizes, "count"))
+
+    words = star.opinion_words(star.reviews.join(companies, "id_entreprise"), [*companies.columns, BATCH, SPLIT], names)
+    click = {
+        "click_label": F.expr("if(by_name, nom_entreprise, categorie)"),
+        "complete": F.col("by_name") & ~F.col(SPLIT),
+    }
+    return words.withColumn("by_name", F.explode("by_name")).withColumns(click), names.tasks
 
 
 def archive_page_report(

@@ -3,8 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from jobmart.operators.frames import union_all
 from jobmart.operators.themes import Themes, split_sentences, theme_weights
-from jobmart.operators.words import BATCH, CLOUD_SIZE, NO_VALUE_TEXTS, commonest_words, is_telling, review_tasks
+from jobmart.operators.words import (
+    BATCH,
+    CLOUD_SIZE,
+    NO_VALUE_TEXTS,
+    SPLIT,
+    ReviewGroups,
+    commonest_words,
+    is_telling,
+    review_tasks,
+)
 from jobmart.plans.model import Star, stop_words_of
 from jobmart.sources.workspace import stage
 
@@ -15,10 +25,17 @@ def top_words(spark: SparkSession, folder: str, limit: int = CLOUD_SIZE) -> Data
 
 
 def top_words_by_company(spark: SparkSession, folder: str, limit: int = CLOUD_SIZE) -> DataFrame:
-    """Both word clouds of every company, as shown when it is clicked."""
+    """Both word clouds of every company, as shown when it is clicked.
+
+    Reviews are dealt out by company, so words are shuffled only for the companies that are too large for one batch.
+    """
     star = Star(spark, folder)
-    words = star.opinion_words(keep=["id_entreprise", BATCH]).where(F.isnotnull("id_entreprise"))
-    return commonest_words(words, ["id_entreprise", "colonne"], limit, review_tasks(star.reviews))
+    sizes = stage(star.reviews.groupBy("id_entreprise").count())
+    companies = ReviewGroups(sizes, "id_entreprise", review_tasks(sizes, "count"))
+    words = star.opinion_words(keep=["id_entreprise", BATCH, SPLIT], groups=companies)
+    words, cloud = words.where(F.isnotnull("id_entreprise")), ["id_entreprise", "colonne"]
+    whole = commonest_words(words.where(~F.col(SPLIT)), [BATCH, *cloud], limit).drop(BATCH)
+    return union_all([whole, commonest_words(words.where(SPLIT), cloud, limit, companies.tasks)])
 
 
 def review_themes(

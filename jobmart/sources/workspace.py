@@ -46,3 +46,10 @@ def stage(rows: DataFrame) -> DataFrame:
     location = run_folder(rows.sparkSession, "stage")
     rows.write.parquet(location)
     return rows.sparkSession.read.schema(rows.schema).parquet(location)
+
+
+def stage_apart(rows: DataFrame, by: str) -> DataFrame:
+    """``stage`` with a folder for each of the few values of the column ``by``: a filter on it skips the others."""
+    location = run_folder(rows.sparkSession, "stage")
+    rows.write.partitionBy(by).parquet(location)
+    return rows.sparkSession.read.schema(rows.schema).parquet(location)
